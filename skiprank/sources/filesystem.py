@@ -1,0 +1,50 @@
+"""The few file operations that jobs need, through the session's Hadoop configuration."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self.filesystem.exists(self.hadoop_path)
+
+    def is_file(self) -> bool:
+        return self.filesystem.getFileStatus(self.hadoop_path).isFile()
+
+    def children(self) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self.filesystem.listStatus(self.hadoop_path)]
+
+    def data_files(self) -> Iterator[str]:
+        """The names of the files that Spark would read here, listed only as far as consumed."""
+        pending = [self.hadoop_path]
+        while pending:
+            entries = self.filesystem.listStatusIterator(pending.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                name = entry.getPath().getName()
+                if name.startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    yield name
+
+    def signature(self) -> str:
+        """A text that changes when files here are added, removed or rewritten."""
+        summary = self.filesystem.getContentSummary(self.hadoop_path)
+        modified = self.filesystem.getFileStatus(self.hadoop_path).getModificationTime()
+        return f"{self.hadoop_path} {summary.getFileCount()} {summary.getLength()} {modified}"
+
+    def touch(self) -> None:
+        """Create an empty file, failing if it exists."""
+        self.filesystem.create(self.hadoop_path, False).close()
