@@ -1,0 +1,104 @@
+"""A linear ranking model and its scaler. Both are a few numbers per feature, applied as literals."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from skiprank.errors import InputError
+from skiprank.functions.numbers import total, without_noise
+from skiprank.plans.sizing import local_frame
+from skiprank.schemas import MODEL, SCALER, SCORE, diff_name, require_columns
+
+# A feature that varies less than this is constant and is left unscaled.
+_LEAST_DEVIATION = 1e-12
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """The mean and scale of each feature, in order. A fitted one knows how many rows it saw."""
+
+    features: tuple[str, ...]
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+    documents: int | None = field(default=None, compare=False)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
+        """Take means and population deviations. Without rows they are 0 and 1."""
+        values = [F.col(feature).cast("double") for feature in features]
+        # Merging partial sums can leave a large constant with a tiny deviation, but no range.
+        varied = [F.when(F.max(value) > F.min(value), F.stddev_pop(value)) for value in values]
+        documents, means, deviations = rows.agg(
+            F.count("*"), F.array(*map(F.avg, values)), F.array(*varied)
+        ).first()
+        scales = (d if d and d >= _LEAST_DEVIATION else 1.0 for d in deviations)
+        return cls(tuple(features), tuple(m or 0.0 for m in means), tuple(scales), documents)
+
+    def standardize(self, rows: DataFrame) -> DataFrame:
+        """Replace every feature by ``(value - mean) / scale``."""
+        require_columns(rows, self.features, "the input of the scaler")
+        parts = zip(self.features, self.means, self.scales, strict=True)
+        return rows.withColumns({f: (F.col(f) - mean) / scale for f, mean, scale in parts})
+
+    def scale_differences(self, differences: DataFrame) -> DataFrame:
+        """Turn raw differences into those of standardized features. The means cancel."""
+        parts = zip(map(diff_name, self.features), self.scales, strict=True)
+        return differences.withColumns({d: without_noise(F.col(d) / scale) for d, scale in parts})
+
+    def rows(self) -> list[tuple]:
+        ordinals = range(1, len(self.features) + 1)
+        return list(zip(self.features, ordinals, self.means, self.scales, strict=True))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return local_frame(spark, self.rows(), SCALER)
+
+
+@dataclass(frozen=True)
+class RankModel:
+    """One weight per standardized feature. There is no intercept: it would change no order."""
+
+    scaler: Scaler
+    weights: tuple[float, ...]
+
+    @classmethod
+    def from_rows(cls, rows: Iterable[Row], what: str) -> Self:
+        """Build a model from the rows of its table, in any order."""
+        rows = list(rows)
+        if not rows:
+            raise InputError(f"{what} has no weights")
+        if any(row[name] is None for row in rows for name in MODEL.names):
+            raise InputError(f"{what} lacks a feature name, mean, scale or weight")
+        if any(row.scale <= 0 for row in rows) or len({row.feature for row in rows}) < len(rows):
+            raise InputError(f"{what} repeats a feature or has a scale that is not positive")
+        ordered = sorted((r.ordinal, r.feature, r.mean, r.scale, r.weight) for r in rows)
+        _, features, means, scales, weights = zip(*ordered, strict=True)
+        return cls(Scaler(features, means, scales), weights)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.scaler.features
+
+    def contributions(self) -> dict[str, Column]:
+        """What each feature adds to a document's score."""
+        return {f: weight * (F.col(f) - mean) / scale for f, _, mean, scale, weight in self.rows()}
+
+    def score(self) -> Column:
+        return total(self.contributions().values())
+
+    def with_score(self, rows: DataFrame, name: str = SCORE) -> DataFrame:
+        """Score every row, refusing an input that lacks one of the model's features."""
+        require_columns(rows, self.features, "the input of the model")
+        return rows.withColumn(name, self.score())
+
+    def margin(self) -> Column:
+        """How far the preferred document outscores the other, from their raw differences."""
+        return total(w * F.col(diff_name(f)) / scale for f, _, _, scale, w in self.rows())
+
+    def rows(self) -> list[tuple]:
+        return [(*row, w) for row, w in zip(self.scaler.rows(), self.weights, strict=True)]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return local_frame(spark, self.rows(), MODEL)
