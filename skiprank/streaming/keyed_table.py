@@ -1,0 +1,83 @@
+"""Upserts into Parquet, one published snapshot per micro-batch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skiprank.plans.scratch import materialize
+from skiprank.plans.sizing import local_frame, lookup_table
+from skiprank.schemas import LONG
+from skiprank.sources.snapshots import Snapshot, publish, snapshots
+
+_BATCH = "batch_id"
+_FULL, _CHANGES = "full", "changes"
+
+
+class KeyedTable:
+    """A table in which a batch replaces all rows of the keys that it changes.
+
+    A batch writes only those keys. After ``max_changes`` such batches one writes the whole table,
+    which bounds what a reader has to combine.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        max_changes: int = 20,
+    ):
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._keys, self._max_changes = list(keys), max_changes
+
+    def read(self) -> DataFrame:
+        return self._combined(self._live())
+
+    def upsert(
+        self, batch_id: int, arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """For the keys in ``arrived``, store what ``merge`` makes of it and their stored rows.
+
+        A batch that was applied before is ignored.
+        """
+        live = self._live()
+        if live and live[-1].number >= batch_id:
+            return
+        if live:
+            rows, tag = self._merged_with(live, materialize(arrived, "arrived"), merge)
+        else:
+            rows, tag = merge(arrived), _FULL
+        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast(LONG).alias(_BATCH))
+        publish(self._spark, self._folder, stamped.write.parquet, tag=tag, number=batch_id)
+
+    def _merged_with(
+        self, live: list[Snapshot], arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, str]:
+        stored = self._combined(live)
+        touched = lookup_table(arrived.select(*self._keys).distinct(), "touched-keys")
+        earlier = stored.join(touched, self._keys, "left_semi").select(*arrived.columns)
+        changed = merge(earlier.union(arrived))
+        if len(live) <= self._max_changes:
+            return changed, _CHANGES
+        return stored.join(touched, self._keys, "left_anti").unionByName(changed), _FULL
+
+    def _live(self) -> list[Snapshot]:
+        """The last full snapshot and the changes since."""
+        published = snapshots(self._spark, self._folder)
+        fulls = [place for place, snapshot in enumerate(published) if snapshot.tag == _FULL]
+        return published[fulls[-1] :] if fulls else []
+
+    def _combined(self, live: list[Snapshot]) -> DataFrame:
+        if not live:
+            return local_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(T.StructType([*self._schema, T.StructField(_BATCH, LONG)]))
+        rows = reader.parquet(live[0].path)
+        if len(live) > 1:
+            changes = reader.parquet(*(snapshot.path for snapshot in live[1:]))
+            newest = changes.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH))
+            current = changes.join(newest, [*self._keys, _BATCH], "left_semi")
+            rows = rows.join(newest, self._keys, "left_anti").unionByName(current)
+        return rows.select(*self._schema.names)
