@@ -80,7 +80,7 @@ class Groups:
         salted = materialize(rows.withColumn(_SALT, salt), "salted")
         parts = salted.groupBy(*group, _SALT).agg(*_sums(totals))
         sums = parts.withColumns({name: F.sum(name).over(whole_group) for name in totals})
-        return salted.join(sums, [*group, _SALT]).drop(_SALT)
+        return salted.drop(*totals).join(sums, [*group, _SALT]).drop(_SALT)
 
     def with_running_totals(
         self,
