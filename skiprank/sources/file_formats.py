@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.labels import query_from_file_name
 from skiprank.functions.numbers import is_decimal, parse_decimal, parse_flag, parse_integer
-from skiprank.functions.text import text_array
+from skiprank.functions.text import or_empty, text_array
 from skiprank.learning.model import RankModel
 from skiprank.operators.features import NEVER_FEATURES
 from skiprank.plans.sizing import collect_settings
@@ -124,8 +124,9 @@ def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFr
 
 def _query() -> Column:
     """A file is named after its query. The part files that Spark writes hold it in a column."""
-    written = F.when(F.col("file_name").startswith("part-"), field_named("query"))
-    return F.coalesce(written, query_from_file_name("file_name")).alias("query")
+    is_part = F.col("file_name").startswith("part-") & F.array_contains("header", "query")
+    in_column = F.when(is_part, or_empty(field_named("query")))
+    return in_column.otherwise(query_from_file_name("file_name")).alias("query")
 
 
 def _document_columns() -> list[Column]:

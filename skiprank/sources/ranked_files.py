@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from skiprank.functions.labels import path_label
 from skiprank.plans.limits import FILE_ROWS, core_count, task_count
+from skiprank.schemas import DOC_ID
 from skiprank.sources.snapshots import publish
 from skiprank.sources.tables import CSV_DIALECT
 
@@ -32,12 +33,15 @@ def publish_rankings(ranked: DataFrame, folder: str) -> str:
 
 
 def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> DataFrame:
-    """Read published rankings with declared types. CSV cannot tell '' from null: both are null."""
+    """Read published rankings with declared types.
+
+    CSV cannot tell '' from null. Both return as null, except in the keys, which are never null.
+    """
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     # By default every list's folder would be listed by a task of its own.
     configured = spark.conf.get(_LISTING_TASKS)
     spark.conf.set(_LISTING_TASKS, min(int(configured), core_count(spark)))
     try:
-        return reader.csv(snapshot, recursiveFileLookup=True)
+        return reader.csv(snapshot, recursiveFileLookup=True).fillna("", ["query", DOC_ID])
     finally:
         spark.conf.set(_LISTING_TASKS, configured)
