@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize, scratch_folder
 from skiprank.plans.tasks import apply_per_group, split_by_size
 from skiprank.schemas import NOT_PREFERRED, PREFERENCE, PREFERRED
@@ -27,9 +28,9 @@ def shortest_chains(wins: DataFrame) -> DataFrame:
     """
     small, large = split_by_size(materialize(wins, "wins"), "query")
     size = F.count("*").over(Window.partitionBy("query"))
-    shared = small.withColumn(
-        "shares", F.least(F.ceil(size / _WINS_PER_SHARE), F.lit(_MAX_SHARES))
-    ).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    most = min(_MAX_SHARES, 2 * task_count(wins.sparkSession))
+    shared = small.withColumn("shares", F.least(F.ceil(size / _WINS_PER_SHARE), F.lit(most)))
+    shared = shared.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     chains = apply_per_group(shared, ["query", "share"], _search_in_memory, _SCHEMA)
     return chains if large is None else chains.unionByName(_search_by_joins(large))
 

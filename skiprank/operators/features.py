@@ -5,6 +5,7 @@ different features under different queries.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class CandidateLists:
     """
 
     def __init__(self, candidates: DataFrame, key: str, member: str, codes: CodeBook):
-        self._key, self._member, self._columns = key, member, candidates.columns
+        self._member, self._columns = member, candidates.columns
         spelled = {_SEARCHED[field]: codes.text(field) for field in CODED_FIELDS}
         self._rows = materialize(candidates.withColumns(spelled), "candidates")
         self.groups = Groups.measure(self._rows, key, _WEIGHTING_COST)
@@ -62,14 +63,16 @@ class CandidateLists:
         The count is of query words found anywhere in the field, so 'in' counts for 'urine'.
         """
         texts = {similarity_name(field): [field] for field in TEXT_FIELDS}
-        counts = {
-            count_name(field): F.size(contained_in(F.lower(column), "_words")).cast("long")
-            for field, column in _SEARCHED.items()
-        }
+        lowered = F.array(*map(F.lower, _SEARCHED.values()))
+        found = F.zip_with(
+            lowered,
+            F.array_repeat(words(F.lower("query")), len(TEXT_FIELDS)),
+            lambda text, query_words: F.size(contained_in(text, query_words)).cast("long"),
+        )
         return (
             self._joined_with_cosines({**texts, BASELINE: baseline_fields})
-            .withColumn("_words", words(F.lower("query")))
-            .withColumns(counts)
+            .withColumn("_found", found)
+            .withColumns({count_name(f): F.get("_found", i) for i, f in enumerate(TEXT_FIELDS)})
             .select(*self._columns, *FEATURES)
         )
 
@@ -79,70 +82,73 @@ class CandidateLists:
 
     def term_weights(self, query_member: int | str) -> DataFrame:
         """Each member's unit-length weights per field. The query stands as ``query_member``."""
-        key, member = self._key, self._member
-        counted = self._tokens().groupBy(
-            key,
-            F.get(text_array(TEXT_FIELDS), "field").alias("field_name"),
-            F.coalesce(member, F.lit(query_member)).alias(member),
-            "corpus_size",
-            "term",
-        )
-        terms = counted.agg(F.count("*").alias("tf"))
-        terms = self._with_totals(terms, {"df": F.lit(1)}, "field_name", "term")
-        terms = terms.withColumn("weight", F.col("tf") * idf("df", "corpus_size"))
-        squares = {"squares": F.col("weight") * F.col("weight")}
-        terms = self._with_totals(terms, squares, "field_name", member)
-        unit_weight = (F.col("weight") / F.sqrt("squares")).alias("weight")
-        return terms.select(key, "field_name", member, "term", "tf", "df", unit_weight)
+        weights = partial(_term_weights, member=self._member, query_member=query_member)
+        return self.groups.separately(self._rows, weights)
 
     def _joined_with_cosines(self, texts: Mapping[str, Sequence[str]]) -> DataFrame:
-        # A candidate without tokens has no cosine yet, and scores 0.
-        joined = self._rows.join(self._cosines(texts), [self._key, self._member], "left")
+        compute = partial(_cosines, member=self._member, texts=texts)
+        # There is a cosine per candidate, however small the planner's estimate may be.
+        cosines = self.groups.separately(self._rows, compute).hint("merge")
+        # A candidate without tokens has none, and scores 0.
+        joined = self._rows.join(cosines, [self.groups.key, self._member], "left")
         return joined.fillna(0.0, list(texts))
 
-    def _cosines(self, texts: Mapping[str, Sequence[str]]) -> DataFrame:
-        """All cosines from one table of terms: a joined text's counts are its fields' summed."""
-        key, member = self._key, self._member
-        is_query = F.isnull(member)
-        per_field = (F.count_if(F.col("field") == i).alias(f) for i, f in enumerate(TEXT_FIELDS))
-        query_tf = F.when(is_query, F.col(TEXT_FIELDS[0]))
-        tf = {f"tf_{name}": query_tf.otherwise(total(map(F.col, texts[name]))) for name in texts}
-        terms = (
-            self._tokens()
-            .groupBy(key, member, "corpus_size", "term")
-            .agg(*per_field)
-            .withColumns({**tf, "query_tf": query_tf})
-        )
-        df = {f"df_{name}": (F.col(f"tf_{name}") > 0).cast("int") for name in texts}
-        terms = self._with_totals(terms, {**df, "query_tf": F.col("query_tf")}, "term")
-
-        sums = []
-        for name in texts:
-            rarity, count = idf(f"df_{name}", "corpus_size"), F.col(f"tf_{name}")
-            weighted = count * rarity * rarity
-            sums.append(F.sum(weighted * F.col("query_tf")).alias(f"dot_{name}"))
-            sums.append(F.sqrt(F.sum(weighted * count)).alias(f"length_{name}"))
-        vectors = terms.groupBy(key, member).agg(*sums)
-
-        query_lengths = {f"query_{n}": F.when(is_query, F.col(f"length_{n}")) for n in texts}
-        cosines = (
-            F.try_divide(f"dot_{n}", F.col(f"length_{n}") * F.col(f"query_{n}")).alias(n)
-            for n in texts
-        )
-        return self._with_totals(vectors, query_lengths).select(key, member, *cosines)
-
-    def _tokens(self) -> DataFrame:
-        """One row per token. The query is the member null, with its text in every field."""
-        key, member = self._key, self._member
-        documents = self._rows.select(key, member, F.array(*_SEARCHED.values()).alias("texts"))
-        queries = self._rows.select(key, "query").distinct()
-        queries = queries.select(key, F.array_repeat("query", len(TEXT_FIELDS)).alias("texts"))
-        corpus = documents.unionByName(queries, allowMissingColumns=True)
-        return (
-            self._with_totals(self.groups.spread(corpus, member), {"corpus_size": F.lit(1)})
-            .select(key, member, "corpus_size", F.posexplode("texts").alias("field", "text"))
-            .select(key, member, "corpus_size", "field", F.explode(tokens("text")).alias("term"))
-        )
 
-    def _with_totals(self, rows: DataFrame, sums: Mapping[str, Column], *within: str) -> DataFrame:
-        return self.groups.with_totals(rows, sums, self._member, within)
+def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
+    """One row per token. The query is the member null, with its text in every field."""
+    key = lists.key
+    documents = rows.select(key, member, F.array(*_SEARCHED.values()).alias("texts"))
+    queries = rows.select(key, "query").distinct()
+    queries = queries.select(key, F.array_repeat("query", len(TEXT_FIELDS)).alias("texts"))
+    corpus = lists.spread(documents.unionByName(queries, allowMissingColumns=True), member)
+    return (
+        lists.with_totals(corpus, {"corpus_size": F.lit(1)}, member)
+        .select(key, member, "corpus_size", F.posexplode("texts").alias("field", "text"))
+        .select(key, member, "corpus_size", "field", F.explode(tokens("text")).alias("term"))
+    )
+
+
+def _term_weights(rows: DataFrame, lists: Groups, member: str, query_member: int | str) -> DataFrame:
+    counted = _tokens(rows, lists, member).fillna({member: query_member})
+    terms = counted.groupBy(*counted.columns).agg(F.count("*").alias("tf"))
+    terms = lists.with_totals(terms, {"df": F.lit(1)}, member, ["field", "term"])
+    terms = terms.withColumn("weight", F.col("tf") * idf("df", "corpus_size"))
+    squares = {"squares": F.col("weight") * F.col("weight")}
+    return lists.with_totals(terms, squares, member, ["field", member]).select(
+        lists.key,
+        F.get(text_array(TEXT_FIELDS), "field").alias("field_name"),
+        member,
+        "term",
+        "tf",
+        "df",
+        (F.col("weight") / F.sqrt("squares")).alias("weight"),
+    )
+
+
+def _cosines(
+    rows: DataFrame, lists: Groups, member: str, texts: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """All cosines from one table of terms: a joined text's counts are the sums of its fields'."""
+    key, is_query = lists.key, F.isnull(member)
+    per_field = (F.count_if(F.col("field") == i).alias(f) for i, f in enumerate(TEXT_FIELDS))
+    terms = _tokens(rows, lists, member).groupBy(key, member, "corpus_size", "term").agg(*per_field)
+    # This repeats the query in a joined text, which a cosine does not notice.
+    tf = {name: total(map(F.col, fields)) for name, fields in texts.items()}
+    frequencies = {f"df_{name}": (tf[name] > 0).cast("int") for name in texts}
+    frequencies["query_tf"] = F.when(is_query, F.col(TEXT_FIELDS[0]))
+    terms = lists.with_totals(terms, frequencies, member, ["term"])
+
+    rarities = {f"idf_{n}": F.when(tf[n] > 0, idf(f"df_{n}", "corpus_size")) for n in texts}
+    sums = []
+    for name, fields in texts.items():
+        rarity = F.col(f"idf_{name}")
+        weight, query_weight = tf[name] * rarity, len(fields) * F.col("query_tf") * rarity
+        sums.append(F.sum(weight * query_weight).alias(f"dot_{name}"))
+        sums.append(F.sqrt(F.sum(weight * weight)).alias(f"length_{name}"))
+    vectors = terms.withColumns(rarities).groupBy(key, member).agg(*sums)
+
+    query_lengths = {f"query_{n}": F.when(is_query, F.col(f"length_{n}")) for n in texts}
+    cosines = (
+        F.try_divide(f"dot_{n}", F.col(f"length_{n}") * F.col(f"query_{n}")).alias(n) for n in texts
+    )
+    return lists.with_totals(vectors, query_lengths, member).select(key, member, *cosines)

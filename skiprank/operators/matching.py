@@ -40,12 +40,8 @@ class SpecimenRule:
             return F.lit(True)
         return contains_any(F.lower(system), text_array(self.required_words))
 
-    def names_in(self, query: Column | str) -> Column:
-        """The query's last word and, if it has one, that word's abbreviation."""
-        specimen = last_word(F.lower(query))
-        return F.array_compact(
-            F.array(specimen, F.try_element_at(text_map(self.abbreviations), specimen))
-        )
+    def abbreviation(self, specimen: Column) -> Column:
+        return F.try_element_at(text_map(self.abbreviations), specimen)
 
 
 SPELLED_OUT_SPECIMENS = SpecimenRule()
@@ -54,25 +50,30 @@ SPELLED_OUT_SPECIMENS = SpecimenRule()
 def match(
     queries: DataFrame, catalog: DataFrame, rule: SpecimenRule = SPELLED_OUT_SPECIMENS
 ) -> DataFrame:
-    """One row per row of ``queries`` and matching entry, with the keywords that hit in ``hits``.
+    """One row per row of ``queries`` and entry that matches it.
 
-    An entry matches when its system contains the query's specimen and its component contains any
-    of the query's keywords. Both tests are on substrings and ignore case.
+    An entry matches when its system contains the query's last word or that word's abbreviation,
+    and its component contains any of the query's keywords. All tests ignore case.
     """
-    wanted = queries.withColumns(
-        {"_specimens": rule.names_in("query"), "_keywords": keywords("query")}
-    ).withColumn("_keyword", F.explode("_keywords"))
+    specimen = last_word(F.lower("query"))
+    wanted = queries.select("*", F.posexplode(keywords("query")).alias("_place", "_keyword"))
+    wanted = wanted.withColumns(
+        {
+            "_specimen": specimen,
+            "_abbreviation": rule.abbreviation(specimen),
+            "_earlier_keywords": F.slice(keywords("query"), 1, F.col("_place")),
+        }
+    )
     entries = catalog.select(*DOCUMENT_COLUMNS).where(rule.admits("system"))
     entries = across_cores(entries, DOC_ID).withColumns(
         {"_system": F.lower("system"), "_component": F.lower("component")}
     )
     return (
         containment_join(entries, "_component", wanted, "_keyword", _KEYWORD_ANCHOR)
-        .where(contains_any("_system", "_specimens"))
-        .withColumn("hits", contained_in("_component", "_keywords"))
-        # An entry arrives once per keyword that hits. Keeping the first saves a shuffle.
-        .where(F.col("_keyword") == F.get("hits", 0))
-        .select(*queries.columns, *DOCUMENT_COLUMNS, "hits")
+        .where(F.contains("_system", "_specimen") | F.contains("_system", "_abbreviation"))
+        # An entry arrives once per keyword that it contains. Keeping the first saves a shuffle.
+        .where(~contains_any("_component", "_earlier_keywords"))
+        .select(*queries.columns, *DOCUMENT_COLUMNS)
     )
 
 
@@ -90,8 +91,15 @@ def pool(matches: DataFrame) -> DataFrame:
 
 def keyword_counts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each keyword of each query: how many matches it finds, and how many it alone finds."""
-    found = match(queries, catalog).groupBy("query_id", "query", "hits").count()
-    nothing = queries.select("query_id", "query", text_array([]), F.lit(0))
+    asked = queries.withColumn("keywords", keywords("query"))
+    hits = contained_in("lowered", "keywords").alias("hits")
+    found = (
+        match(asked, catalog)
+        .groupBy("query_id", "keywords", F.lower("component").alias("lowered"))
+        .count()
+        .select("query_id", "keywords", hits, "count")
+    )
+    nothing = asked.select("query_id", "keywords", text_array([]), F.lit(0))
     hit = F.array_contains("hits", F.col("keyword"))
 
     def matches_where(condition: Column) -> Column:
@@ -99,7 +107,7 @@ def keyword_counts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
 
     return (
         found.union(nothing)
-        .withColumn("keyword", F.explode(keywords("query")))
+        .withColumn("keyword", F.explode("keywords"))
         .groupBy("query_id", "keyword")
         .agg(
             F.sum("count").alias("matches"),

@@ -23,11 +23,14 @@ def sheet_order(score: str) -> list[Column | str]:
 
 def rank(rows: DataFrame, **scores: str) -> DataFrame:
     """Rank each query's distinct rows. Each keyword names a position column and its score."""
-    groups = Groups.measure(rows, "query")
-    ranked = groups.gather(rows).distinct()
-    for position, score in scores.items():
-        ranked = groups.with_position(ranked, best_first(score), position)
-    return ranked
+
+    def ranked(part: DataFrame, groups: Groups) -> DataFrame:
+        part = groups.gather(part).distinct()
+        for position, score in scores.items():
+            part = groups.with_position(part, best_first(score), position)
+        return part
+
+    return Groups.measure(rows, "query").separately(rows, ranked)
 
 
 def leaders(scored: DataFrame, k: int = TOP_K) -> DataFrame:

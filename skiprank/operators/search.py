@@ -9,7 +9,7 @@ just the terms it shares with the query at hand.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiprank.functions.numbers import idf
+from skiprank.functions.numbers import NOISE, idf
 from skiprank.functions.text import text_array, tokens
 from skiprank.operators.codes import CodeBook
 from skiprank.operators.ranking import TOP_K, best_first
@@ -19,37 +19,38 @@ from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import across_cores, lookup_table, measured
 from skiprank.schemas import DOC_ID, TEXT_FIELDS
 
-DEFAULT_QUALITY = 0.9
-
 # Room for one term of ordinary length in a broadcast vocabulary.
 _TERM_BYTES = 80
 
 
 class TextSearch:
-    """Search ``documents`` (``doc_id``, ``text``) for ``queries`` (``query_id``, ``query``)."""
+    """Search the ``text`` of documents with a ``doc_id`` for queries (``query_id``, ``query``)."""
 
-    def __init__(self, documents: DataFrame, queries: DataFrame):
+    def __init__(self, documents: DataFrame, text: Column | str, queries: DataFrame):
         self._corpus_size = F.lit(documents.count() + 1).cast("long")
+        asked = _term_counts(queries, "query_id", "query")
+        vocabulary = _vocabulary(across_cores(documents, "doc_id"), text, asked)
+        vocabulary, fits = measured(vocabulary, "vocabulary")
         # With a document's rows in one task, counting and scoring its terms need no shuffle.
         documents = documents.repartition(task_count(documents.sparkSession), "doc_id")
-        asked = _term_counts(queries, "query_id", "query")
-        vocabulary, fits = measured(_vocabulary(documents, asked), "vocabulary")
-        postings = _with_frequencies(_term_counts(documents, "doc_id", "text"), vocabulary, fits)
+        postings = _with_frequencies(_term_counts(documents, "doc_id", text), vocabulary, fits)
         self._documents = self._document_vectors(postings)
         self._query_terms = lookup_table(self._query_vectors(asked, vocabulary), "query-terms")
 
-    def best(self, k: int = TOP_K) -> DataFrame:
-        """Each query's ``k`` best documents among all that share a term with it."""
+    def exhaustive(self, k: int = TOP_K) -> DataFrame:
+        """Each query's ``k`` best documents, from scoring all that share a term with it.
+
+        This suits long queries, whose many rare terms leave little to prune.
+        """
         postings = self._documents.select("doc_id", "squares", F.inline("shared"))
         return _leaders(_cosines(postings.join(self._query_terms, "term")), k)
 
-    def nearly_best(self, k: int = TOP_K, quality: float = DEFAULT_QUALITY) -> DataFrame:
-        """Like ``best``, but every score is only promised to reach ``quality`` of the true one.
+    def pruned(self, k: int = TOP_K, quality: float = 1.0) -> DataFrame:
+        """The same from fewer candidates; or, at a ``quality`` below 1, that share of each score.
 
         First the ``k`` documents in which each term weighs most are scored, which sets a bar per
-        query. Common terms that together cannot lift any other document over ``bar / quality``
-        then bring in no candidates (Turtle and Flood's MaxScore, 1995). With ``quality`` 1 the
-        scores are those of ``best``.
+        query. Common terms that together cannot lift any other document to ``bar / quality`` then
+        bring in no candidates (Turtle and Flood's MaxScore, 1995).
         """
         documents = materialize(self._documents, "document-vectors")
         postings = documents.select("doc_id", "least_squares", F.inline("shared")).select(
@@ -109,7 +110,7 @@ class TextSearch:
             ceilings.join(self._query_terms, "term")
             .join(bars, "query_id")
             .withColumn("reachable", reachable)
-            .where(F.col("reachable") * quality > F.col("bar"))
+            .where(F.col("reachable") * quality > F.col("bar") - 2 * NOISE)
             .select("query_id", "term")
         )
 
@@ -140,14 +141,14 @@ def term_statistics(catalog: DataFrame, codes: CodeBook) -> DataFrame:
     )
 
 
-def _term_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
+def _term_counts(texts: DataFrame, key: str, text: Column | str) -> DataFrame:
     terms = texts.select(key, F.explode(tokens(text)).alias("term"))
     return terms.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
-def _vocabulary(documents: DataFrame, asked: DataFrame) -> DataFrame:
+def _vocabulary(documents: DataFrame, text: Column | str, asked: DataFrame) -> DataFrame:
     """Document frequencies. Most terms occur once, and are left out unless a query has them."""
-    held = F.explode(F.array_distinct(tokens("text")))
+    held = F.explode(F.array_distinct(tokens(text)))
     return (
         documents.select(held.alias("term"), F.lit(False).alias("asked"))
         .union(asked.select("term", F.lit(True)))

@@ -5,8 +5,8 @@ result lists, and a bottleneck for a hot query. ``Groups.measure`` finds the hea
 sample of the key column; the methods then split just those groups, with identical results.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
+from skiprank.plans.sizing import measured
 
 Order = Sequence[Column | str]
 
@@ -45,6 +46,18 @@ class Groups:
         largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), key)
         return cls(key, tuple(row[key] for row in largest.limit(_MAX_HEAVY_KEYS).collect()))
 
+    def separately(
+        self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]
+    ) -> DataFrame:
+        """Run a computation of several steps on the light and the heavy groups apart.
+
+        The light groups then keep their cheaper plan, at the price of reading ``rows`` twice.
+        """
+        if not self.heavy:
+            return compute(rows, self)
+        light = compute(rows.where(~self._is_heavy()), replace(self, heavy=()))
+        return light.unionByName(compute(rows.where(self._is_heavy()), self))
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once, so that the per-group steps that follow need no shuffle.
 
@@ -76,8 +89,11 @@ class Groups:
             return rows.withColumns(
                 {name: F.sum(value).over(whole_group) for name, value in totals.items()}
             )
-        salt = F.pmod(F.xxhash64(member), self._salts(rows))
-        salted = materialize(rows.withColumn(_SALT, salt), "salted")
+        rows = materialize(rows, "summands")
+        sums, fits = measured(rows.groupBy(*group).agg(*_sums(totals)), "totals")
+        if fits:
+            return rows.drop(*totals).join(F.broadcast(sums), group)
+        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), self._salts(rows)))
         parts = salted.groupBy(*group, _SALT).agg(*_sums(totals))
         sums = parts.withColumns({name: F.sum(name).over(whole_group) for name in totals})
         return salted.drop(*totals).join(sums, [*group, _SALT]).drop(_SALT)

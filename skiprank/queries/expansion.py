@@ -8,6 +8,7 @@ from skiprank.operators import matching, query_sets
 from skiprank.operators.query_sets import Vocabulary
 from skiprank.operators.sheets import as_cell_columns, uncovered_queries
 from skiprank.plans.groups import with_ordinal
+from skiprank.plans.scratch import materialize
 from skiprank.queries.tables import load, new_output, paths_of
 from skiprank.schemas import DOC_ID, TEXT_FIELDS
 
@@ -69,7 +70,7 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "click_log").select("query").distinct()
+    return materialize(load(spark, data_dir, "click_log").select("query").distinct(), "searched")
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,18 +13,18 @@ from skiprank.schemas import BASELINE, DOC_ID, SCORE
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten most similar catalog entries."""
-    return _catalog_search(spark, data_dir).best().withColumnRenamed("doc_id", DOC_ID)
+    return _catalog_search(spark, data_dir).pruned().withColumnRenamed("doc_id", DOC_ID)
 
 
 def approx_catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten entries per query that reach 90% of the best scores, from far fewer candidates."""
-    return _catalog_search(spark, data_dir).nearly_best().withColumnRenamed("doc_id", DOC_ID)
+    return _catalog_search(spark, data_dir).pruned(quality=0.9).withColumnRenamed("doc_id", DOC_ID)
 
 
 def long_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten prose documents most similar to each passage, by the same weighting."""
     passages = load(spark, data_dir, "benchmark").toDF("query_id", "query")
-    found = TextSearch(load(spark, data_dir, "documents"), passages).best()
+    found = TextSearch(load(spark, data_dir, "documents"), "text", passages).exhaustive()
     return found.withColumnRenamed("query_id", "item_id")
 
 
@@ -42,5 +42,5 @@ def catalog_search_reranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog_search(spark: SparkSession, data_dir: str) -> TextSearch:
     text = code_book(spark, data_dir).combined_text()
-    entries = load(spark, data_dir, "lab_catalog").select(DOC_ID, text).toDF("doc_id", "text")
-    return TextSearch(entries, load(spark, data_dir, "search_queries"))
+    entries = load(spark, data_dir, "lab_catalog").withColumnRenamed(DOC_ID, "doc_id")
+    return TextSearch(entries, text, load(spark, data_dir, "search_queries"))

@@ -29,18 +29,14 @@ def catalog_records(files: CsvFiles) -> DataFrame:
 
 def click_records(files: CsvFiles) -> DataFrame:
     """Click logs: a file is one shown list, named after its query, with the top result first."""
-    features = (
-        (parse_integer if kind == LONG else parse_decimal)(field_named(name)).alias(name)
+    texts = (field_named(name).alias(name) for name in (*FEATURE_TYPES, "clicked"))
+    position = F.col("record_no").alias("position")
+    features = {
+        name: (parse_integer if kind == LONG else parse_decimal)(F.col(name))
         for name, kind in FEATURE_TYPES.items()
-    )
-    return files.records.select(
-        "file_id",
-        F.col("record_no").alias("position"),
-        _query(),
-        *_document_columns(),
-        *features,
-        parse_flag(field_named("clicked")).alias("clicked"),
-    )
+    }
+    records = files.records.select("file_id", position, _query(), *_document_columns(), *texts)
+    return records.withColumns({**features, "clicked": parse_flag(F.col("clicked"))})
 
 
 def pair_records(files: CsvFiles) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import local_frame
+from skiprank.plans.sizing import local_frame, splittable
 from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, schema_of
 from skiprank.sources.filesystem import Location
 
@@ -57,7 +57,8 @@ class ClickArchive:
     def whole_lists(self, new: DataFrame) -> DataFrame:
         """All rows so far of the lists that ``new`` rows belong to."""
         nearby = self._read().where(_covering_ranges(new))
-        return materialize(nearby.join(new.select("list_id").distinct(), "list_id", "semi"), "lists")
+        touched = splittable(new.select("list_id").distinct())
+        return materialize(nearby.join(touched, "list_id", "left_semi"), "lists")
 
     def _read(self) -> DataFrame:
         if not Location(self._spark, self._table).exists():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import local_frame, lookup_table
+from skiprank.plans.sizing import local_frame, lookup_table, splittable
 from skiprank.schemas import LONG
 from skiprank.sources.snapshots import Snapshot, publish, snapshots
 
@@ -77,7 +77,7 @@ class KeyedTable:
         rows = reader.parquet(live[0].path)
         if len(live) > 1:
             changes = reader.parquet(*(snapshot.path for snapshot in live[1:]))
-            newest = changes.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH))
+            newest = splittable(changes.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH)))
             current = changes.join(newest, [*self._keys, _BATCH], "left_semi")
             rows = rows.join(newest, self._keys, "left_anti").unionByName(current)
         return rows.select(*self._schema.names)

@@ -10,7 +10,7 @@ from skiprank.operators.features import CandidateLists, numeric_features
 from skiprank.operators.search import TextSearch
 from skiprank.queries.search import approx_catalog_search
 from skiprank.queries.search_sql import CATALOG_SEARCH, CATALOG_SIMILARITIES
-from tests.support import duck, frame, tuples
+from tests.support import assert_same_table, duck, frame, tuples
 
 
 def test_counts_and_similarities_of_a_worked_example(spark):
@@ -59,7 +59,7 @@ def test_pruning_at_full_quality_loses_nothing(spark, any_plan):
 
     search = TextSearch(
         frame(spark, texts(600, 12), "doc_id long, text string"),
+        "text",
         frame(spark, texts(40, 8), "query_id long, query string"),
     )
-    exact, pruned = tuples(search.best(3)), tuples(search.nearly_best(3, quality=1.0))
-    assert [row[3] for row in pruned] == pytest.approx([row[3] for row in exact])
+    assert_same_table(search.pruned(3).toArrow(), search.exhaustive(3).toArrow())
