@@ -9,7 +9,7 @@ from skiprank.jobs.stages import Stages
 from skiprank.jobs.training import Recipe, train
 from skiprank.jobs.worksheets import checked_outline, expand
 from skiprank.learning.experiments import fit_model
-from skiprank.learning.model import RankModel, Scaler
+from skiprank.model import RankModel, Scaler
 from skiprank.operators.clicks import count_votes, skip_above
 from skiprank.operators.codes import CodeBook
 from skiprank.operators.differences import FeatureLookup, mirror

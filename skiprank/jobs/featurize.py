@@ -46,18 +46,21 @@ def build_feature_rankings(
     output: str,
     code_phrases: str | None = None,
     baseline_fields: tuple[str, ...] = TEXT_FIELDS,
+    csv_files: bool = True,
 ) -> DataFrame:
     """Compute the nine text features of every sheet's candidates and rank them by the baseline.
 
-    Writes the table ``features`` and, in ``rankings``, one CSV file per query. Of sheets whose
-    queries share a file name the last one counts. Unusable sheets go to ``rejected_sheets``.
+    Writes the table ``features`` and, in ``rankings``, one CSV file per query; switch the files off
+    for millions of queries, as later jobs read the table just as well. Of sheets whose queries
+    share a file name the last one counts. Unusable sheets go to ``rejected_sheets``.
     """
     if not baseline_fields or not set(baseline_fields) <= set(TEXT_FIELDS):
         raise InputError(f"the baseline's fields must be some of {', '.join(TEXT_FIELDS)}")
     rows, codes = read_table(spark, sheets, SHEET_ROWS), read_codes(spark, code_phrases)
     ranked = rank_sheets(rows, checked_outline(rows, output), codes, baseline_fields)
     ranked = publish_table(ranked, f"{output}/features")
-    publish_rankings(ranked.select(*_FILE_COLUMNS), f"{output}/rankings")
+    if csv_files:
+        publish_rankings(ranked.select(*_FILE_COLUMNS), f"{output}/rankings")
     return ranked
 
 

@@ -84,7 +84,7 @@ def build_difference_dataset(
 def clicks_to_training_rows(
     spark: SparkSession, clicks: str, features: str, output: str
 ) -> DataFrame:
-    """Write ``training_rows``: each distinct preference in a click log, mirrored, with its votes."""
+    """Write ``training_rows``: a click log's distinct preferences, mirrored, with their votes."""
     click_log, lookup = read_table(spark, clicks, CLICK_LOG), read_lookup(spark, features)
     rows = mirror(lookup.differences(count_votes(skip_above(click_log))), lookup.features)
     rows = rows.select(*PREFERENCE, "label", "votes", *map(diff_name, lookup.features))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.evaluation import pair_accuracy, replay_clicks
 from skiprank.operators.features import numeric_features

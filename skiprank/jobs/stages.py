@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skiprank.learning.model import RankModel
-from skiprank.sources.filesystem import Location
+from skiprank.filesystem import Location
+from skiprank.model import RankModel
 from skiprank.sources.snapshots import publish, snapshots
 from skiprank.sources.tables import locate
 

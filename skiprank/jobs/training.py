@@ -11,8 +11,8 @@ from skiprank.errors import InputError
 from skiprank.functions.draws import DEFAULT_SEED
 from skiprank.learning import experiments
 from skiprank.learning.experiments import C_GRID, GridSearch, cross_validate, scale_pairs
-from skiprank.learning.model import RankModel, Scaler
 from skiprank.learning.svm import ROWS_PER_PAIR, training_set
+from skiprank.model import RankModel, Scaler
 from skiprank.operators.differences import FeatureLookup, mirror
 from skiprank.operators.sampling import FOLDS, TEST_SHARE, Holdout, fold_of, hold_out
 from skiprank.plans.scratch import materialize, materialize_with
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a model is chosen and tested. ``split_by`` is 'pair_id', or 'query' for unseen queries."""
+    """How a model is chosen and tested. ``split_by`` is 'pair_id' or 'query'."""
 
     grid: Sequence[float] = C_GRID
     folds: int = FOLDS

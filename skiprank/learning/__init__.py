@@ -1 +1 @@
-"""The ranking model, and the iterative fits that learn from preferences and clicks."""
+"""The iterative fits that learn from preferences and clicks."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import NOISE
-from skiprank.learning.model import RankModel, Scaler
 from skiprank.learning.svm import ROWS_PER_PAIR, Fit, Outcome, Problem, TrainingSet, training_set
+from skiprank.model import RankModel, Scaler
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.sampling import ASSUMED_CURVE, FOLDS, PositionCurve

@@ -119,7 +119,7 @@ class TrainingSet:
 
 @contextmanager
 def training_set(differences: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
-    """Cache one row of scaled differences per pair, with its ``cell`` and ``votes`` if it has them."""
+    """Cache each pair's scaled differences, with its ``cell`` and ``votes`` if it has them."""
     defaults = {"cell": 0, "votes": 1}
     missing = {name: F.lit(n) for name, n in defaults.items() if name not in differences.columns}
     columns = (F.col(name).cast("double") for name in (*defaults, *map(diff_name, features)))

@@ -1,4 +1,4 @@
-"""A linear ranking model and its scaler. Both are a few numbers per feature, applied as literals."""
+"""A linear ranking model and its scaler: a few numbers per feature, applied as literals."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field

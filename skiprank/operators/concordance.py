@@ -8,10 +8,16 @@ from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize
 from skiprank.schemas import BASELINE, DOC_ID, SCORE
 
+# A document is counted once per bit of its rank, so groups are split earlier than for a ranking.
+_COUNTING_COST = 4
+
 
 def kendall_tau(scored: DataFrame) -> DataFrame:
     """How far each query's order by learned score agrees with its order by the baseline."""
-    groups = Groups.measure(scored, "query", cost=4)
+    return Groups.measure(scored, "query", _COUNTING_COST).separately(scored, _tau)
+
+
+def _tau(scored: DataFrame, groups: Groups) -> DataFrame:
     scores = comparable(BASELINE).alias("baseline"), comparable(SCORE).alias("learned")
     cells = (
         groups.gather(scored.select("query", DOC_ID, *scores))
@@ -29,7 +35,8 @@ def kendall_tau(scored: DataFrame) -> DataFrame:
         totals.join(_discordant(cells, totals, groups), "query")
         .join(_ties(cells, "baseline"), "query")
         .join(_ties(cells, "learned"), "query")
-        .withColumns({n: F.col(n) - F.col("double_ties") for n in ("baseline_ties", "learned_ties")})
+        .withColumn("baseline_ties", F.col("baseline_ties") - F.col("double_ties"))
+        .withColumn("learned_ties", F.col("learned_ties") - F.col("double_ties"))
     )
     baseline_ties, learned_ties = F.col("baseline_ties"), F.col("learned_ties")
     untied = _pairs_among(F.col("documents")) - baseline_ties - learned_ties - F.col("double_ties")

@@ -46,7 +46,7 @@ def _group_in_memory(arcs: pa.Table) -> pa.Table:
 
 
 def _walk(start: str, arcs: Mapping[str, list[str]], seen: set[str]) -> Iterator[str]:
-    """The unseen documents reachable from ``start``, in the order a depth-first walk leaves them."""
+    """The unseen documents reachable from ``start``, as a depth-first walk leaves them."""
     if start in seen:
         return
     seen.add(start)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skiprank.errors import InputError
 from skiprank.functions.numbers import unsigned_zero
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import splittable
+from skiprank.plans.sizing import lookup_table, splittable
 from skiprank.schemas import DOC_ID, FEATURES, NOT_PREFERRED, PREFERRED, diff_name, require_columns
 
 SCOPES = ("query", "document")
@@ -43,11 +43,16 @@ class FeatureLookup:
         first = first_per_document(complete, features).drop("query", "queries")
         return cls(materialize(first, "documents"), tuple(features), ())
 
+    @classmethod
+    def for_batch(cls, rows: DataFrame, features: Sequence[str], pairs: DataFrame) -> Self:
+        """A look-up for few pairs. If their ids can be broadcast, ``rows`` is only scanned."""
+        named = lookup_table(_named_documents(pairs, ["query"]), "named-documents")
+        return cls.of(rows.join(named, named.columns, "left_semi"), features)
+
     def named_by(self, pairs: DataFrame) -> Self:
         """The look-up narrowed to the rows that some pair names, at either end."""
-        ends = pairs.select(*self.context, F.explode(F.array(PREFERRED, NOT_PREFERRED)))
-        key = [*self.context, DOC_ID]
-        return replace(self, rows=self.rows.join(ends.toDF(*key).distinct(), key, "left_semi"))
+        named = _named_documents(pairs, self.context)
+        return replace(self, rows=self.rows.join(named, named.columns, "left_semi"))
 
     def differences(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose documents are both known, with preferred minus other per feature."""
@@ -101,3 +106,8 @@ def mirror(differences: DataFrame, features: Sequence[str]) -> DataFrame:
     labelled = differences.withColumn("label", F.explode(F.lit([1, -1]).cast("array<bigint>")))
     names = map(diff_name, features)
     return labelled.withColumns({n: unsigned_zero(F.col("label") * F.col(n)) for n in names})
+
+
+def _named_documents(pairs: DataFrame, context: Sequence[str]) -> DataFrame:
+    either_end = F.explode(F.array(PREFERRED, NOT_PREFERRED)).alias(DOC_ID)
+    return pairs.select(*context, either_end).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import NOISE, comparable, credit
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.differences import mirror
 from skiprank.plans.groups import Groups
 from skiprank.plans.sizing import local_frame

@@ -7,7 +7,7 @@ different features under different queries.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,7 +108,9 @@ def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
     )
 
 
-def _term_weights(rows: DataFrame, lists: Groups, member: str, query_member: int | str) -> DataFrame:
+def _term_weights(
+    rows: DataFrame, lists: Groups, member: str, query_member: int | str
+) -> DataFrame:
     counted = _tokens(rows, lists, member).fillna({member: query_member})
     terms = counted.groupBy(*counted.columns).agg(F.count("*").alias("tf"))
     terms = lists.with_totals(terms, {"df": F.lit(1)}, member, ["field", "term"])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import comparable, unsigned_zero
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.plans.groups import Groups, top_k
 from skiprank.schemas import BASELINE, DOC_ID, SCORE, diff_name
 
@@ -12,7 +12,7 @@ TOP_K = 10
 
 
 def best_first(score: str, *tie_breakers: str) -> list[Column | str]:
-    """The order of every ranking: highest score first, ties by document id unless told otherwise."""
+    """The order of every ranking: highest score first, ties by default by document id."""
     return [comparable(score).desc(), *(tie_breakers or (DOC_ID,))]
 
 

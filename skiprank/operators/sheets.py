@@ -1,4 +1,4 @@
-"""Worksheets as a table of raw rows: a banner with the query, a header, and one row per document."""
+"""Worksheets as a table of raw rows: a banner with the query, a header, then the documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -38,7 +38,7 @@ def feature_quantiles(
 
 
 def daily_reach(click_log: DataFrame) -> DataFrame:
-    """Distinct queries, documents and combinations per day, and for 'all' from the same sketches."""
+    """Distinct queries, documents and combinations per day, and merged for the period 'all'."""
     counted = {"queries": ["query"], "documents": [DOC_ID], "combinations": ["query", DOC_ID]}
     # Values are hashed first because the sketch would ignore an empty text.
     daily = click_log.groupBy(F.col("logged_at").cast("date").alias("day")).agg(

@@ -12,7 +12,7 @@ def contests(pairs: DataFrame) -> DataFrame:
 
 
 def tally(pairs: DataFrame) -> DataFrame:
-    """The wins of either side for each unordered pair, its ``winner``, and if it is ``contested``."""
+    """Per unordered pair: either side's wins, the ``winner``, and whether it is ``contested``."""
     first_wins = F.col(PREFERRED) < F.col(NOT_PREFERRED)
     a_wins, b_wins = F.col("a_wins"), F.col("b_wins")
     winner = F.when(a_wins > b_wins, F.col("doc_a")).when(b_wins > a_wins, F.col("doc_b"))

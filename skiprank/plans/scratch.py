@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skiprank.errors import InputError
-from skiprank.sources.filesystem import Location
+from skiprank.filesystem import Location
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

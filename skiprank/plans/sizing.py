@@ -64,7 +64,9 @@ def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     An input of many files is read in parallel anyway and is not shuffled.
     """
     cores = core_count(rows.sparkSession)
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)
+    # Counted in the JVM, since the public method would fetch every file's name one by one.
+    files = len(rows._jdf.inputFiles())
+    return rows if files >= cores else rows.repartition(cores, *keys)
 
 
 def _value_bytes(field: T.StructField) -> Column:

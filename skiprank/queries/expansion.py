@@ -29,6 +29,13 @@ def expand_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_cell_columns(worksheets.expand_dataset(spark, *inputs, new_output(spark)))
 
 
+def expand_with_own_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worksheets that list only their own query's matches, abbreviated specimens included."""
+    inputs = paths_of(data_dir, "query_vocab", "lab_catalog", "sheet_rows")
+    options = {"shared_pool": False, "specimen_filter": False}
+    return as_cell_columns(worksheets.expand_dataset(spark, *inputs, new_output(spark), **options))
+
+
 def skip_existing_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searched queries that still need a worksheet."""
     return uncovered_queries(_searched(spark, data_dir), load(spark, data_dir, "sheet_rows"))

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skiprank.jobs import featurize, ingest, preferences
-from skiprank.queries.tables import new_output, path_of
+from skiprank.operators.ranking import TOP_K, best_first
+from skiprank.plans.groups import top_k
+from skiprank.queries.tables import new_output, path_of, saved_model
+from skiprank.schemas import DOC_ID, SCORE
 from skiprank.sources import file_formats
 from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.models import load_models
@@ -46,6 +49,15 @@ def model_file_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_formats.missing_features(_feature_files(spark, data_dir), models)
 
 
+def rank_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered feature file's ten best records, of those the current model can score."""
+    model = saved_model(spark, data_dir)
+    records = file_formats.feature_records(_feature_files(spark, data_dir), model.features)
+    scored = model.with_score(records).dropna(subset=[DOC_ID, SCORE])
+    best = top_k(scored, "file_id", best_first(SCORE, DOC_ID, "record_no"), TOP_K)
+    return best.select("file_id", "position", "query", "record_no", DOC_ID, SCORE)
+
+
 def export_ranked_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features, written as one ordered CSV file per query and read back."""
     features = path_of(data_dir, "feature_rows")

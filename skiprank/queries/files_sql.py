@@ -89,6 +89,17 @@ FROM (SELECT *, NOT list_contains(header, feature) AS missing FROM rank_models,
 GROUP BY 1, 2, 3
 """
 
+RANK_FEATURE_FILES = f"""
+WITH scored AS (
+    SELECT file_id, query, position AS record_no, loinc_num,
+        sum(weight * (value - mean) / scale ORDER BY ordinal) AS ranking_score
+    FROM ({FEATURE_FILES_UNION}) JOIN rank_models USING (feature)
+    WHERE model = 'current' AND loinc_num IS NOT NULL GROUP BY ALL HAVING count(value) = 9)
+SELECT file_id, {place("file_id", "ranking_score", "loinc_num, record_no")} AS position,
+    * EXCLUDE (file_id)
+FROM scored QUALIFY position <= 10
+"""
+
 EXPORT_RANKED_FILES = f"""
 SELECT query, {place("query", "ranking_score_baseline")} AS position,
     replace(lower(query), ' ', '_') AS slug, loinc_num, {each("nullif(@, '') AS @", TEXTS)},

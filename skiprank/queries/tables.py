@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skiprank import schemas
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.codes import CodeBook
 from skiprank.plans.scratch import scratch_folder
 from skiprank.schemas import LONG, STRING, schema_of

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skiprank.functions.text import last_word
 from skiprank.jobs import end_to_end, training
 from skiprank.learning import experiments
-from skiprank.learning.model import Scaler
 from skiprank.learning.svm import fit_per_group
+from skiprank.model import Scaler
 from skiprank.operators.differences import FeatureLookup
 from skiprank.queries.tables import load, new_output, path_of, paths_of, saved_model
 
@@ -17,6 +17,12 @@ def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_ranker(spark, *_stored(data_dir), new_output(spark))
 
 
+def train_for_unseen_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with each query's own features, tested on queries that training never saw."""
+    options = {"feature_scope": "query", "split_by": "query"}
+    return training.train_ranker(spark, *_stored(data_dir), new_output(spark), **options)
+
+
 def ranksvm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model fitted on all stored preferences, with the objective it reaches."""
     return training.fit_ranker(spark, *_stored(data_dir), new_output(spark))

@@ -1,6 +1,6 @@
 """The four kinds of CSV file as typed tables: catalog exports, rankings, click logs and pairs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skiprank.functions.labels import query_from_file_name
 from skiprank.functions.numbers import is_decimal, parse_decimal, parse_flag, parse_integer
 from skiprank.functions.text import or_empty, text_array
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.features import NEVER_FEATURES
 from skiprank.plans.sizing import collect_settings
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE
@@ -92,15 +92,17 @@ def column_profile(files: CsvFiles) -> DataFrame:
     )
 
 
-def feature_records(files: CsvFiles) -> DataFrame:
-    """Feature files as one wide table of all their numeric columns."""
+def numeric_columns(files: CsvFiles) -> list[str]:
+    """The columns that hold nothing but numbers, in the order of the headers."""
     numeric = column_profile(files).where(F.col("is_feature") & (F.col("column_name") != "query"))
     found = collect_settings(numeric.select("place", "column_name"), "feature columns")
-    return files.records.select(
-        _query(),
-        *_document_columns(),
-        *(parse_decimal(field_named(name)).alias(name) for _, name in sorted(found)),
-    )
+    return [name for _, name in sorted(found)]
+
+
+def feature_records(files: CsvFiles, numbers: Sequence[str]) -> DataFrame:
+    """Feature files as one wide table, with the named columns read as numbers."""
+    values = (parse_decimal(field_named(name)).alias(name) for name in numbers)
+    return files.records.select("file_id", "record_no", _query(), *_document_columns(), *values)
 
 
 def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFrame:

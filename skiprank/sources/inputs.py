@@ -19,7 +19,7 @@ from skiprank.schemas import (
     schema_of,
 )
 from skiprank.sources.csv_files import CsvFiles
-from skiprank.sources.file_formats import feature_records
+from skiprank.sources.file_formats import feature_records, numeric_columns
 from skiprank.sources.tables import locate, read_all_columns, read_table
 
 
@@ -32,7 +32,8 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of features, or a folder of per-query CSV files, with all its features."""
     found, kind = locate(spark, path)
     if kind == "csv":
-        return feature_records(CsvFiles.from_folder(spark, found))
+        files = CsvFiles.from_folder(spark, found)
+        return feature_records(files, numeric_columns(files)).drop("file_id", "record_no")
     rows = spark.read.parquet(found)
     conform(rows, schema_of(query=STRING, loinc_num=STRING), f"input {path}")
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiprank.functions.labels import path_label
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.plans.sizing import collect_settings, local_frame
 from skiprank.schemas import MODEL, NAMED_MODELS, conform
 from skiprank.sources.snapshots import publish

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from skiprank.sources.filesystem import Location
+from skiprank.filesystem import Location
 
 log = logging.getLogger(__name__)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.errors import InputError
+from skiprank.filesystem import Location
 from skiprank.functions.labels import CSV_ENDING
 from skiprank.schemas import conform
-from skiprank.sources.filesystem import Location
 from skiprank.sources.snapshots import current_path, publish
 
 # RFC 4180 quoting. Spark's defaults would escape with a backslash and trim padded fields.

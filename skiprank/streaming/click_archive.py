@@ -1,16 +1,17 @@
 """The click stream, landed by day with every shown result exactly once."""
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skiprank.filesystem import Location
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import local_frame, splittable
 from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, schema_of
-from skiprank.sources.filesystem import Location
 
 LATE_AFTER_HOURS = 24
 
@@ -51,7 +52,9 @@ class ClickArchive:
         stored = self._read().where(same_days)
         new = rows.distinct().join(stored, ["list_id", "position"], "left_anti")
         files = new.hint("rebalance", "log_day").sortWithinPartitions("log_day", "list_id")
-        files.write.partitionBy("log_day").parquet(self._table, mode="append")
+        # Under a shared attempt number, a commit would also take in what a killed run had staged.
+        writer = files.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy("log_day").parquet(self._table, mode="append")
         return self._read().where(same_days & (F.col("batch_id") == batch_id))
 
     def whole_lists(self, new: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ class ClickArchive:
 
 
 def _covering_ranges(rows: DataFrame) -> Column:
-    """A few ranges that hold all list ids of ``rows``. Parquet skips the row groups outside them."""
+    """A few ranges that hold all list ids of ``rows``. Parquet skips the other row groups."""
     list_id = F.col("list_id")
     low, high = rows.agg(F.min(list_id), F.max(list_id)).first()
     if low is None:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import credit
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.differences import FeatureLookup
+from skiprank.plans.scratch import materialize
 from skiprank.schemas import (
     BASELINE,
     CLICK_LOG,
@@ -18,6 +19,7 @@ from skiprank.schemas import (
     STRING,
     UTC_TIME,
     diff_name,
+    require_columns,
     schema_of,
 )
 from skiprank.streaming.click_archive import ClickArchive
@@ -94,8 +96,9 @@ class ModelMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, features: DataFrame, model: RankModel):
         self.folder = folder
-        self._model = model
-        self._lookup = FeatureLookup.of(features, list(dict.fromkeys([*model.features, BASELINE])))
+        self._features, self._model = features, model
+        self._needed = list(dict.fromkeys([*model.features, BASELINE]))
+        require_columns(features, self._needed, "the feature input")
         self._archive = ClickArchive(spark, folder)
         # Credits are multiples of a half, so their sums are exact in any order.
         schema = schema_of(shown_day=DATE, pairs=LONG, model_credit=DOUBLE, baseline_credit=DOUBLE)
@@ -109,7 +112,9 @@ class ModelMonitor:
             .groupBy(*PREFERENCE, day.alias("shown_day"))
             .agg(F.count("*").alias("pairs"))
         )
-        credits = self._lookup.differences(preferences).withColumns(
+        preferences = materialize(preferences, "preferences")
+        lookup = FeatureLookup.for_batch(self._features, self._needed, preferences)
+        credits = lookup.differences(preferences).withColumns(
             {
                 "model_credit": pairs * credit(self._model.margin()),
                 "baseline_credit": pairs * credit(F.col(diff_name(BASELINE))),

@@ -56,13 +56,13 @@ class KeyedTable:
     def _merged_with(
         self, live: list[Snapshot], arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, str]:
-        stored = self._combined(live)
         touched = lookup_table(arrived.select(*self._keys).distinct(), "touched-keys")
-        earlier = stored.join(touched, self._keys, "left_semi").select(*arrived.columns)
+        earlier = self._combined(live, touched).select(*arrived.columns)
         changed = merge(earlier.union(arrived))
         if len(live) <= self._max_changes:
             return changed, _CHANGES
-        return stored.join(touched, self._keys, "left_anti").unionByName(changed), _FULL
+        unchanged = self._combined(live).join(touched, self._keys, "left_anti")
+        return unchanged.unionByName(changed), _FULL
 
     def _live(self) -> list[Snapshot]:
         """The last full snapshot and the changes since."""
@@ -70,14 +70,19 @@ class KeyedTable:
         fulls = [place for place, snapshot in enumerate(published) if snapshot.tag == _FULL]
         return published[fulls[-1] :] if fulls else []
 
-    def _combined(self, live: list[Snapshot]) -> DataFrame:
+    def _combined(self, live: list[Snapshot], only: DataFrame | None = None) -> DataFrame:
+        """The current rows of all keys, or of those in ``only``."""
         if not live:
             return local_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(T.StructType([*self._schema, T.StructField(_BATCH, LONG)]))
-        rows = reader.parquet(live[0].path)
+        rows = self._stored(live[:1], only)
         if len(live) > 1:
-            changes = reader.parquet(*(snapshot.path for snapshot in live[1:]))
+            changes = self._stored(live[1:], only)
             newest = splittable(changes.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH)))
             current = changes.join(newest, [*self._keys, _BATCH], "left_semi")
             rows = rows.join(newest, self._keys, "left_anti").unionByName(current)
         return rows.select(*self._schema.names)
+
+    def _stored(self, parts: list[Snapshot], only: DataFrame | None) -> DataFrame:
+        stamped = T.StructType([*self._schema, T.StructField(_BATCH, LONG)])
+        rows = self._spark.read.schema(stamped).parquet(*(snapshot.path for snapshot in parts))
+        return rows if only is None else rows.join(only, self._keys, "left_semi")

@@ -5,11 +5,11 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.learning.model import RankModel
 from skiprank.learning.svm import ROWS_PER_PAIR, Problem, training_set
+from skiprank.model import RankModel
 from skiprank.operators.clicks import count_votes
 from skiprank.operators.differences import FeatureLookup
-from skiprank.schemas import LONG, PAIRS, PREFERENCE
+from skiprank.schemas import LONG, PAIRS, PREFERENCE, require_columns
 from skiprank.sources.snapshots import publish, snapshots
 
 # How far the mean hinge loss may lie above the least possible before the model is refitted.
@@ -41,8 +41,8 @@ class OnlineRanker:
 
     def __init__(self, spark: SparkSession, folder: str, features: DataFrame, start: RankModel):
         self.folder = folder
-        self._spark, self._start = spark, start
-        self._lookup = FeatureLookup.of(features, start.features)
+        require_columns(features, start.features, "the feature input")
+        self._spark, self._features, self._start = spark, features, start
         self._models, self._history = f"{folder}/model", f"{folder}/differences"
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +51,8 @@ class OnlineRanker:
         model, progress = self._load()
         history = self._record(batch, batch_id)
         hinge = F.col("votes") * F.greatest(1.0 - model.margin(), F.lit(0.0))
-        pairs, loss = self._spark.read.parquet(history[-1]).agg(F.sum("votes"), F.sum(hinge)).first()
+        arrived = self._spark.read.parquet(history[-1])
+        pairs, loss = arrived.agg(F.sum("votes"), F.sum(hinge)).first()
         if pairs:
             progress = replace(progress, pairs=progress.pairs + pairs, loss=progress.loss + loss)
         if progress.loss - progress.loss_floor > ALLOWED_EXCESS * progress.pairs:
@@ -81,7 +82,8 @@ class OnlineRanker:
         recorded = snapshots(self._spark, self._history)
         paths = [snapshot.path for snapshot in recorded]
         if not recorded or recorded[-1].number < batch_id:
-            writer = self._lookup.differences(count_votes(batch)).drop(*PREFERENCE).write
+            lookup = FeatureLookup.for_batch(self._features, self._start.features, batch)
+            writer = lookup.differences(count_votes(batch)).drop(*PREFERENCE).write
             paths.append(publish(self._spark, self._history, writer.parquet, number=batch_id))
         return paths
 

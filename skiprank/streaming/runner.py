@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skiprank.errors import InputError
+from skiprank.filesystem import Location
 from skiprank.plans.scratch import scratch_scope
-from skiprank.sources.filesystem import Location
 from skiprank.sources.snapshots import current_path
 from skiprank.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.learning.model import RankModel
+from skiprank.model import RankModel
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.ranking import TOP_K, leaders
 from skiprank.plans.groups import first_row

@@ -1,4 +1,4 @@
-"""A small set of the standard tables, dense with awkward rows. All of it is made up for the tests."""
+"""Small standard tables, dense with awkward rows. All of it is made up for the tests."""
 
 import csv
 import io
@@ -15,7 +15,7 @@ QUERIES = [
     "glucose in blood",
     "Glucose in Blood",
     "glucose_in blood",
-    " urea in\turine ",
+    " urea\u00a0in\turine ",
     "amine amine serum",
     'a/b, "c" \\ ../%41 検体 plasma',
     "a very long query whose sheet name is cut, one",
@@ -29,7 +29,7 @@ NAMES = [
     "GLUCOSE glucose in Serum or Plasma",
     'Urea, "fasting"\nin Urine',
     "line\r\nbreak and lone\rreturn",
-    "  Écréatinine_2 в крови\t",
+    "\u00a0 Écréatinine_2 в крови\t",
     "# not a comment \\",
     "amine " * 900,
     "C",
@@ -43,7 +43,7 @@ SYSTEMS = [
     "Bld",
     "Ser/Plas",
     "Serum/Plasma",
-    " BLD / Urine\t",
+    " BLD\u00a0/ Urine\t",
     "Ser//Ur/",
     "Bld^Pack",
     "x/X/x",
@@ -122,7 +122,7 @@ def _sheets(chance, catalog):
 
     sheets = [[[f"Query: {query}"], [], header, *body(6)] for query in QUERIES]
     sheets += [
-        [["Query: Query: glucose in blood "], ["note"], ["My LOINC_NUM", "b"], *body(70)],
+        [["Query:\u00a0Query: glucose in blood "], ["note"], ["My LOINC_NUM", "b"], *body(70)],
         [["Query: Glucose in blood"], header, [None], [""]],
         [["query: lower case"], header, *body(2)],
         [["Query: no header"], list(catalog[0])],

@@ -32,7 +32,7 @@ def test_reach_is_within_five_percent(spark, folder):
             count(DISTINCT (query, loinc_num))
         FROM (SELECT *, logged_at::DATE::VARCHAR AS day FROM click_log) GROUP BY ROLLUP (day)"""
     )
-    estimates = {period: counts for period, *counts in tuples(clicks.approx_daily_reach(spark, folder))}
+    estimates = {p: counts for p, *counts in tuples(clicks.approx_daily_reach(spark, folder))}
     assert estimates == {p: pytest.approx(n, rel=0.05, abs=2) for p, *n in exact.fetchall()}
 
 

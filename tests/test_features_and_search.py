@@ -1,5 +1,6 @@
 """Text features on a worked example, and the promise of the approximate search."""
 
+import math
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from skiprank.operators.features import CandidateLists, numeric_features
 from skiprank.operators.search import TextSearch
 from skiprank.queries.search import approx_catalog_search
 from skiprank.queries.search_sql import CATALOG_SEARCH, CATALOG_SIMILARITIES
+from skiprank.schemas import LONG, STRING, TEXT_FIELDS, schema_of
 from tests.support import assert_same_table, duck, frame, tuples
 
 
@@ -31,6 +33,18 @@ def test_counts_and_similarities_of_a_worked_example(spark):
     assert columns["system_similarity"] == [0.0] * 4
 
 
+def test_empty_and_repeated_texts_belong_to_the_corpus(spark, any_plan):
+    systems = ["Bld"] * 13 + ["Ser/Plas"] * 50 + ["Bld^BPU", "", " ", None]
+    rows = [(1, n, "glucose in blood", "", "", system, "") for n, system in enumerate(systems)]
+    schema = schema_of(list=LONG, row=LONG, query=STRING, **dict.fromkeys(TEXT_FIELDS, STRING))
+    lists = CandidateLists(frame(spark, rows, schema), "list", "row", STANDARD_CODES)
+    # Of 68 members, 14 hold 'blood' and only the query holds its other two tokens.
+    common, rare = math.log(69 / 15) + 1, math.log(69 / 2) + 1
+    expected = [common / math.hypot(common, rare, rare)] * 13 + [0.0] * 54
+    scored = tuples(lists.with_similarities({"cosine": ["system"]}), "row", "cosine")
+    assert [cosine for _, cosine in scored] == pytest.approx(expected)
+
+
 def test_numeric_columns_are_features_unless_they_only_keep_the_books(spark):
     schema = "loinc_num long, b double, position long, clicked int, note string, a int"
     assert numeric_features(frame(spark, [], schema)) == ("b", "a")

@@ -1,5 +1,7 @@
 """Column expressions on hand-worked cases."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from skiprank.operators.codes import STANDARD_CODES
 from tests.support import frame
 
 CASES = {
-    "strip": (text.strip, {"  a\tb \n": "a\tb", " ": "", "a": "a", None: None}),
-    "words": (text.words, {" a b,\tc ": ["a", "b,", "c"], " ": []}),
+    "strip": (text.strip, {"\u00a0 a\tb \n": "a\tb", "\u2003": "", "a": "a", None: None}),
+    "words": (text.words, {" a\u00a0b,\tc ": ["a", "b,", "c"], " ": []}),
     "last_word": (text.last_word, {"Urea in Urine\t": "Urine", " ": "", None: ""}),
     "tokens": (
         text.tokens,
@@ -22,11 +24,11 @@ CASES = {
     "sheet_name": (labels.sheet_name, {"😀" * 40: "😀" * 31}),
     "query_from_banner": (
         labels.query_from_banner,
-        {" Query:Query: A  b ": "A  b", "query: a": "query: a", "Query: ": None, None: None},
+        {" Query:Query:\u00a0A  b ": "A  b", "query: a": "query: a", "Query: ": None, None: None},
     ),
     "parse_decimal": (
         numbers.parse_decimal,
-        {"-1.5e-3": -0.0015, "1.": 1.0, "+.5": 0.5, " 1": None, "1\n": None, "NaN": None, ".": None},
+        {"-2e-3": -0.002, "1.": 1.0, "+.5": 0.5, " 1": None, "1\n": None, "NaN": None, ".": None},
     ),
     "parse_integer": (numbers.parse_integer, {"+07": 7, "1.0": None, "9" * 20: None, "٣": None}),
     "parse_flag": (numbers.parse_flag, {"tRUE": True, "FALSE": False, "1": None, "true ": None}),
@@ -57,7 +59,7 @@ def test_path_labels_are_safe_and_tell_all_texts_apart(spark):
     texts = ["a b", "a_b", "A b", "../..", "", "検" * 500, "検" * 501]
     made = list(apply(spark, labels.path_label, texts).values())
     assert len(set(made)) == len(texts)
-    assert all(label.isascii() and len(label) < 120 and not set(label) & set("/.") for label in made)
+    assert all(re.fullmatch("[a-z0-9_-]{1,120}", label) for label in made)
 
 
 def test_draws_are_uniform_and_differ_by_seed_and_purpose(spark):

@@ -49,7 +49,8 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, odd, tmp_path):
     learning = {"pairs": out / "pairs", "features": out / "rankings"}
     assert run("build-difference-dataset", **learning, output=out / "raw") == 0
     assert run("train-ranker", **learning, grid=1, output=out) == 0
-    assert run("rank-with-saved-model", model=out / "model", features=out / "features", output=out) == 0
+    serving = {"model": out / "model", "features": out / "features"}
+    assert run("rank-with-saved-model", **serving, output=out) == 0
 
     reasons = {reason for (reason,) in tuples(published(spark, out / "rejected_sheets"), "reason")}
     assert reasons == {"no_query", "no_header", "no_candidates"}

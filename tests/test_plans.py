@@ -56,7 +56,7 @@ def test_running_totals_equal_a_sequential_sum(spark, any_plan, skewed):
     result = Groups.measure(rows, "key").with_running_totals(rows, order, totals, ["part"])
     expected = []
     for group in {(key, part) for key, _, part, _ in skewed}:
-        own = sorted((-value, member) for key, member, part, value in skewed if (key, part) == group)
+        own = sorted((-value, m) for key, m, part, value in skewed if (key, part) == group)
         sums = accumulate(-value for value, _ in own)
         expected += [(m, place, s) for place, ((_, m), s) in enumerate(zip(own, sums), 1)]
     assert tuples(result, "member", "position", "so_far") == sorted(expected)

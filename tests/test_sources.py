@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from skiprank.errors import InputError
 from skiprank.jobs import ingest
 from skiprank.jobs.featurize import export_ranked_files
-from skiprank.learning.model import RankModel, Scaler
+from skiprank.model import RankModel, Scaler
 from skiprank.plans.limits import FILE_ROWS
 from skiprank.queries.tables import path_of
-from skiprank.schemas import CATALOG, MODEL, UTC_TIME, conform, schema_of
+from skiprank.schemas import CATALOG, MODEL, PREFERENCE, UTC_TIME, conform, schema_of
 from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.inputs import read_features, read_pairs
 from skiprank.sources.models import load_model, save_model
@@ -24,7 +24,8 @@ from skiprank.sources.tables import publish_table, read_table
 from tests.odd_tables import csv_text
 from tests.support import frame, published, settings, tuples, write_table
 
-PIECES = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", " ", "﻿"]
+# Made up for the tests: everything that a CSV reader or writer might mishandle.
+PIECES = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "\u00a0", "\ufeff"]
 
 
 def awkward_text(chance):
@@ -113,7 +114,7 @@ def test_feature_files_give_their_numeric_columns_in_order(spark, tmp_path):
 
 
 def test_pairs_without_ids_are_numbered_in_sorted_order(spark, tmp_path):
-    (tmp_path / "p.csv").write_text("query,preferred_doc_id,not_preferred_doc_id\nq,b,a\nq,a,\nq,b,a")
+    (tmp_path / "p.csv").write_text(",".join(PREFERENCE) + "\nq,b,a\nq,a,\nq,b,a")
     numbered = [(1, "q", "a", None), (2, "q", "b", "a"), (3, "q", "b", "a")]
     assert tuples(read_pairs(spark, str(tmp_path))) == numbered
 

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the arrival order, batching and failures."""
 
 import random
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -75,6 +76,16 @@ def test_a_stopped_stream_resumes_to_the_batch_result(spark, odd, tmp_path, sink
     assert_same_table(result.toArrow(), duck(odd).sql(statement).to_arrow_table())
 
 
+def test_what_a_killed_write_left_behind_is_not_landed(spark, odd, tmp_path):
+    batch = load(spark, odd, "click_log")
+    ClickArchive(spark, f"{tmp_path}/first").update(batch, 0)
+    staged = tmp_path / "second/clicks/_temporary/0/task_202501010000_0001_m_000000"
+    shutil.copytree(tmp_path / "first/clicks", staged)
+    archive = ClickArchive(spark, f"{tmp_path}/second")
+    archive.update(batch, 0)
+    assert archive.result().count() == batch.distinct().count()
+
+
 def test_a_stopped_online_ranker_counts_no_pair_twice(spark, odd, tmp_path):
     features, start = load(spark, odd, "feature_rows"), saved_model(spark, odd)
 

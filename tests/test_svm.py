@@ -105,7 +105,8 @@ def test_a_grid_search_can_be_reproduced_from_what_it_writes(spark, odd, tmp_pat
     fits = published(spark, tmp_path / "fold_weights").toPandas().groupby(["c", "fold"])
     assert len(scores) == 20 and set(scores.total_rows) == {2 * len(x)}
     for score in scores.itertuples():
-        weights, held_out = weights_of(fits.get_group((score.c, score.fold))), rows.fold == score.fold
+        weights = weights_of(fits.get_group((score.c, score.fold)))
+        held_out = rows.fold == score.fold
         assert_near_minimum(x[~held_out], weights, 2 * score.c, score.objective)
         assert score.held_out_rows == 2 * held_out.sum()
         assert score.accuracy == pytest.approx(accuracy(x[held_out], weights))
