@@ -38,10 +38,11 @@ def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> D
     CSV cannot tell '' from null. Both return as null, except in the keys, which are never null.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    keys = [name for name in schema.names if name in ("query", DOC_ID)]
     # By default every list's folder would be listed by a task of its own.
     configured = spark.conf.get(_LISTING_TASKS)
     spark.conf.set(_LISTING_TASKS, min(int(configured), core_count(spark)))
     try:
-        return reader.csv(snapshot, recursiveFileLookup=True).fillna("", ["query", DOC_ID])
+        return reader.csv(snapshot, recursiveFileLookup=True).fillna("", keys)
     finally:
         spark.conf.set(_LISTING_TASKS, configured)

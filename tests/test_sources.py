@@ -25,7 +25,7 @@ from tests.odd_tables import csv_text
 from tests.support import frame, published, settings, tuples, write_table
 
 # Made up for the tests: everything that a CSV reader or writer might mishandle.
-PIECES = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "\u00a0", "\ufeff"]
+PIECES = [*'aé😀 ,"\n\r\t\\#\u00a0\ufeff', '""', "\r\n"]
 
 
 def awkward_text(chance):
