@@ -1,15 +1,19 @@
 """The few file operations that jobs need, through the session's Hadoop configuration."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from skiprank.errors import InputError
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(path)
         self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -39,6 +43,15 @@ class Location:
                 else:
                     yield name
 
+    def require_visible_names(self) -> None:
+        """Refuse a local folder in which Java, for want of a UTF-8 locale, would overlook files."""
+        encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        if self.filesystem.getScheme() != "file" or encoding == "UTF-8":
+            return
+        for path in Path(self.hadoop_path.toUri().getPath()).rglob("*"):
+            if not path.name.isascii():
+                raise InputError(f"Spark cannot see {path}; start it with LC_ALL=C.UTF-8")
+
     def signature(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
         summary = self.filesystem.getContentSummary(self.hadoop_path)

@@ -69,14 +69,14 @@ def build_difference_dataset(
     if their whole query has none.
     """
     preferences, lookup = read_pairs(spark, pairs), read_lookup(spark, features)
-    skipped = lookup.unresolved(preferences)
+    usable, skipped = lookup.differences_and_unresolved(preferences)
     skipped = set_aside(skipped, f"{output}/skipped_pairs", "pairs have no features")
     unknown = skipped.where(F.col("reason") == "unknown_query").groupBy("query")
     unknown = unknown.agg(F.count("*").alias("pairs"))
     set_aside(unknown, f"{output}/skipped_queries", "queries have no features")
 
     differences = list(map(diff_name, lookup.features))
-    rows = mirror(lookup.differences(preferences), lookup.features)
+    rows = mirror(usable, lookup.features)
     publish_csv(rows.select(*differences, "label"), f"{output}/training_rows")
     return rows.select("pair_id", "label", "query", *differences)
 

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.plans.sizing import lookup_table
+from skiprank.plans.scratch import materialize_with
+from skiprank.plans.sizing import fits_broadcast, lookup_table
+
+_START_LENGTH = 4
 
 
 def containment_join(
@@ -18,15 +21,23 @@ def containment_join(
     """
     anchor = F.substring(needle, 1, anchor_length)
     anchored = needles.where(F.col(needle).isNotNull()).withColumn("_anchor", anchor)
-    anchored = lookup_table(anchored, "needles")
-    lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [anchor_length]
-    offered = F.array_distinct(F.concat(*(_substrings(text, n) for n in sorted(lengths))))
-    return (
-        texts.withColumn("_anchor", F.explode(offered))
-        .join(anchored, "_anchor")
-        .where(F.contains(text, needle))
-        .drop("_anchor")
-    )
+    measures = fits_broadcast(anchored), F.collect_set(F.length("_anchor"))
+    anchored, fits, lengths = materialize_with(anchored, "needles", *measures)
+    lengths = sorted(lengths) or [anchor_length]
+    substrings = F.array_distinct(F.concat(*(_substrings(text, length) for length in lengths)))
+    offers = texts.withColumn("_anchor", F.explode(substrings))
+    if fits:
+        met = offers.join(F.broadcast(anchored), "_anchor")
+    else:
+        met = _plausible(offers, anchored).join(anchored.hint("merge"), "_anchor")
+    return met.where(F.contains(text, needle)).drop("_anchor")
+
+
+def _plausible(offers: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Spare the shuffle the many substrings that do not even start like any anchor."""
+    start = F.substring("_anchor", 1, _START_LENGTH)
+    starts = lookup_table(anchored.select(start.alias("_start")).distinct(), "anchor-starts")
+    return offers.join(starts, start == F.col("_start"), "left_semi")
 
 
 def _substrings(text: str, length: int) -> Column:

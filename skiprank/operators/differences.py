@@ -56,37 +56,47 @@ class FeatureLookup:
 
     def differences(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose documents are both known, with preferred minus other per feature."""
+        return self._looked_up(pairs, "inner").drop("reason")
+
+    def unresolved(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that ``differences`` skips, with the ``reason``."""
+        return self._skipped(self._looked_up(pairs, "left"), pairs.columns)
+
+    def differences_and_unresolved(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both, from looking the pairs up once."""
+        looked_up = materialize(self._looked_up(pairs, "left"), "looked-up-pairs")
+        usable = looked_up.where(F.isnull("reason")).drop("reason")
+        return usable, self._skipped(looked_up, pairs.columns)
+
+    def _looked_up(self, pairs: DataFrame, how: str) -> DataFrame:
+        joined = pairs
+        for end in (PREFERRED, NOT_PREFERRED):
+            side = self.rows.select(
+                *self.context,
+                F.col(DOC_ID).alias(end),
+                F.lit(True).alias(f"{end}_known"),
+                *(F.col(f).cast("double").alias(f"{end}_{i}") for i, f in enumerate(self.features)),
+            )
+            joined = joined.join(side, [*self.context, end], how)
         differences = (
             (F.col(f"{PREFERRED}_{i}") - F.col(f"{NOT_PREFERRED}_{i}")).alias(diff_name(feature))
             for i, feature in enumerate(self.features)
         )
-        return self._with_both_ends(pairs, "inner").select(*pairs.columns, *differences)
-
-    def unresolved(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that ``differences`` skips, with the ``reason``."""
         lacks_preferred, lacks_other = (F.isnull(f"{e}_known") for e in (PREFERRED, NOT_PREFERRED))
-        skipped = self._with_both_ends(pairs, "left").where(lacks_preferred | lacks_other)
         reason = (
             F.when(lacks_preferred & lacks_other, "both_unknown")
             .when(lacks_preferred, "preferred_unknown")
-            .otherwise("not_preferred_unknown")
+            .when(lacks_other, "not_preferred_unknown")
         )
+        return joined.select(*pairs.columns, *differences, reason.alias("reason"))
+
+    def _skipped(self, looked_up: DataFrame, columns: Sequence[str]) -> DataFrame:
+        skipped, reason = looked_up.where(F.isnotnull("reason")), F.col("reason")
         if self.context:
             queries = self.rows.select("query").distinct().withColumn("_known", F.lit(True))
             skipped = skipped.join(splittable(queries), "query", "left")
             reason = F.when(F.isnull("_known"), "unknown_query").otherwise(reason)
-        return skipped.select(*pairs.columns, reason.alias("reason"))
-
-    def _with_both_ends(self, pairs: DataFrame, how: str) -> DataFrame:
-        for end in (PREFERRED, NOT_PREFERRED):
-            side = self.rows.select(
-                *self.context,
-                F.col(DOC_ID).alias(end),
-                F.lit(True).alias(f"{end}_known"),
-                *(F.col(f).cast("double").alias(f"{end}_{i}") for i, f in enumerate(self.features)),
-            )
-            pairs = pairs.join(side, [*self.context, end], how)
-        return pairs
+        return skipped.select(*columns, reason.alias("reason"))
 
 
 def first_per_document(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -44,12 +44,9 @@ def daily_reach(click_log: DataFrame) -> DataFrame:
     daily = click_log.groupBy(F.col("logged_at").cast("date").alias("day")).agg(
         *(F.hll_sketch_agg(F.xxhash64(*of), _REGISTER_BITS).alias(n) for n, of in counted.items())
     )
-    periods = F.array(F.col("day").cast("string"), F.lit("all"))
-    return (
-        daily.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
-    )
+    whole_log = daily.agg(F.lit("all"), *map(F.hll_union_agg, counted))
+    periods = daily.select(F.col("day").cast("string").alias("period"), *counted).union(whole_log)
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def heavy_queries(click_log: DataFrame, share: float = 0.01) -> DataFrame:

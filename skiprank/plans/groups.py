@@ -71,13 +71,16 @@ class Groups:
         return rows.repartition(task_count(rows.sparkSession), *columns)
 
     def join(self, rows: DataFrame, side: DataFrame, member: str, how: str = "inner") -> DataFrame:
-        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated."""
+        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated.
+
+        Both sides grow with the data, so neither is broadcast, however well its files compress.
+        """
         if not self.heavy:
-            return rows.join(side, self.key, how)
+            return rows.join(side.hint("merge"), self.key, how)
         salts = self._salts(rows)
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), salts))
         repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [self.key, _SALT], how).drop(_SALT)
+        return salted.join(repeated.hint("merge"), [self.key, _SALT], how).drop(_SALT)
 
     def with_totals(
         self, rows: DataFrame, totals: Mapping[str, Column], member: str, within: Sequence[str] = ()

@@ -33,11 +33,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_with(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows``, and compute one aggregate over them in the same pass."""
+def materialize_with(rows: DataFrame, label: str, *aggregates: Column) -> tuple[Any, ...]:
+    """Materialize ``rows``, and return them followed by aggregates computed in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")), label)
-    return stored, observation.get["value"]
+    names = [f"aggregate_{number}" for number in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+    stored = materialize(rows.observe(observation, *named), label)
+    observed = observation.get
+    return stored, *(observed[name] for name in names)
 
 
 @contextmanager

@@ -32,11 +32,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate over ``rows``: whether their size in memory allows a broadcast."""
+    size = F.sum(total(_value_bytes(field) for field in rows.schema))
+    return F.coalesce(size, F.lit(0)) <= BROADCAST_BYTES.get(rows.sparkSession)
+
+
 def measured(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
-    """Materialize ``rows``, and tell whether their size in memory allows a broadcast."""
-    row_bytes = total(_value_bytes(field) for field in rows.schema)
-    stored, size = materialize_with(rows, label, F.sum(row_bytes))
-    return stored, (size or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
+    """Materialize ``rows``, and tell whether they may be broadcast."""
+    return materialize_with(rows, label, fits_broadcast(rows))
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:

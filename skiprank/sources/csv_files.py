@@ -11,8 +11,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skiprank.filesystem import Location
 from skiprank.functions.labels import CSV_ENDING
 from skiprank.plans.groups import Groups
+from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import across_cores
 from skiprank.schemas import DELIVERED_FILES
@@ -22,6 +24,8 @@ from skiprank.sources.tables import locate, read_table
 # quoted pieces side by side. Possessive repeats keep the matching linear for any length.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# A short record, for telling from a file's size whether it may have too many for one task.
+_RECORD_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -46,20 +50,20 @@ class CsvFiles:
 
     @classmethod
     def from_contents(cls, files: DataFrame) -> Self:
-        """Parse a table that holds each file's whole ``content`` in one row."""
-        first = F.regexp_extract("content", _RECORD, 0)
-        header = F.when(first != "", _fields(first)).otherwise(F.array()).alias("header")
-        lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-        records = (
-            across_cores(files, "file_id")
-            .select("file_id", "file_name", header, "content")
-            .select("file_id", "file_name", "header", lines.alias("record_no", "line"))
-        )
-        return cls(files.select("file_id", "file_name", header), _body(records))
+        """Parse a table that holds each file's whole ``content`` in one row.
+
+        The task that reads a large file only cuts it into records; many tasks then parse those.
+        """
+        spark = files.sparkSession
+        is_large = F.octet_length("content") > _RECORD_BYTES * GROUP_ROWS.get(spark)
+        small = _cut(across_cores(files.where(~is_large), "file_id"))
+        large = _cut(files.where(is_large)).repartition(task_count(spark), "file_id", "record_no")
+        return cls(files.select("file_id", "file_name", _header()), _body(small.union(large)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Parse files of any size. A large file is read in splits, by many tasks."""
+        Location(spark, folder).require_visible_names()
         reader = spark.read.options(pathGlobFilter=f"*{CSV_ENDING}", recursiveFileLookup=True)
         encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         lines = reader.text(folder, lineSep="\n").select(
@@ -101,6 +105,17 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(line, ","))
 
 
+def _header() -> Column:
+    first = F.regexp_extract("content", _RECORD, 0)
+    return F.when(first != "", _fields(first)).otherwise(F.array()).alias("header")
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    headed = files.select("file_id", "file_name", _header(), "content")
+    return headed.select("file_id", "file_name", "header", lines.alias("record_no", "line"))
+
+
 def _body(records: DataFrame) -> DataFrame:
     below_header = records.where(F.col("record_no") > 0)
     record_no, fields = F.col("record_no").cast("long"), _fields(F.col("line")).alias("fields")

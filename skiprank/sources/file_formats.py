@@ -1,5 +1,6 @@
 """The four kinds of CSV file as typed tables: catalog exports, rankings, click logs and pairs."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from skiprank.plans.sizing import collect_settings
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE
 from skiprank.sources.csv_files import CsvFiles, field_at, field_named
 
+log = logging.getLogger(__name__)
+
 # The folders under which each kind is delivered.
 CATALOG_FOLDER = "catalog"
 FEATURE_FOLDER = "feature_rankings"
@@ -94,9 +97,13 @@ def column_profile(files: CsvFiles) -> DataFrame:
 
 def numeric_columns(files: CsvFiles) -> list[str]:
     """The columns that hold nothing but numbers, in the order of the headers."""
-    numeric = column_profile(files).where(F.col("is_feature") & (F.col("column_name") != "query"))
-    found = collect_settings(numeric.select("place", "column_name"), "feature columns")
-    return [name for _, name in sorted(found)]
+    profile = column_profile(files).where(~F.col("column_name").isin("query", *NEVER_FEATURES))
+    profile = profile.select("place", "column_name", "non_numeric")
+    found = sorted(collect_settings(profile, "columns"))
+    for _, name, faults in found:
+        if faults:
+            log.warning("column %s is not a feature: %d value(s) are not numbers", name, faults)
+    return [name for _, name, faults in found if not faults]
 
 
 def feature_records(files: CsvFiles, numbers: Sequence[str]) -> DataFrame:
@@ -122,7 +129,7 @@ def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFr
 
 def _query() -> Column:
     """A file is named after its query. The part files that Spark writes hold it in a column."""
-    is_part = F.col("file_name").startswith("part-") & F.array_contains("header", "query")
+    is_part = F.col("file_name").rlike(r"^part-\d{5,}-") & F.array_contains("header", "query")
     in_column = F.when(is_part, or_empty(field_named("query")))
     return in_column.otherwise(query_from_file_name("file_name")).alias("query")
 

@@ -26,8 +26,10 @@ def locate(spark: SparkSession, path: str) -> tuple[str, str]:
     if found is None:
         raise InputError(f"input {path} does not exist")
     for name in Location(spark, found).data_files():
-        if name.endswith((CSV_ENDING, ".parquet")):
-            return found, name.rpartition(".")[2]
+        if name.endswith(CSV_ENDING):
+            return found, "csv"
+        if name.endswith(".parquet") or found.endswith(".parquet"):
+            return found, "parquet"
     raise InputError(f"input {path} holds no CSV file and no Parquet file")
 
 

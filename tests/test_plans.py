@@ -109,7 +109,7 @@ def test_a_whole_table_is_numbered_without_a_single_partition(spark):
 
 
 @pytest.mark.parametrize("anchor_length", [1, 3, 31])
-def test_containment_join_equals_brute_force(spark, anchor_length):
+def test_containment_join_equals_brute_force(spark, any_plan, anchor_length):
     chance = random.Random(2)
     texts, needles = (
         sorted({"".join(chance.choices("ab.\n😀", k=chance.randrange(most))) for _ in range(80)})
