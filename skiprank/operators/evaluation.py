@@ -1,7 +1,8 @@
 """How well models and single features agree with what users preferred."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from skiprank.schemas import BASELINE, DOC_ID, LONG, STRING, diff_name, schema_o
 
 NDCG_DEPTH = 10
 
+_FLAGS = "array<array<boolean>>"
+
 
 def predictions(differences: DataFrame, model: RankModel) -> DataFrame:
     """The model's ``margin`` and ``prediction`` for both mirrored rows of every pair."""
@@ -93,13 +96,10 @@ def replay_clicks(
         .join(scored, ["query", DOC_ID])
         .select("list_id", "position", "clicked", *scores)
     )
-    each_model = F.posexplode(F.array(*scores).cast("array<double>")).alias("model_no", "score")
-    replayed = lists.gather(shown).distinct().select("list_id", "position", "clicked", each_model)
-    ranked = lists.with_position(replayed, [F.desc("score"), "position"], "rank", ["model_no"])
 
     rank = F.col("rank")
     per_list = (
-        ranked.where("clicked")
+        lists.separately(shown, partial(_click_ranks, scores=list(scores)))
         .groupBy("list_id", "model_no")
         .agg(
             F.count("*").alias("clicks"),
@@ -119,6 +119,29 @@ def replay_clicks(
     return _for_every_model(per_model, models).fillna(0, ["lists"])
 
 
+def _click_ranks(shown: DataFrame, lists: Groups, scores: Sequence[str]) -> DataFrame:
+    """The ``rank`` of every click in its list under each score, which ``model_no`` numbers."""
+    shown = lists.gather(shown).distinct()
+    if lists.heavy:
+        each_model = F.posexplode(F.array(*scores).cast("array<double>")).alias("model_no", "score")
+        rows = shown.select("list_id", "position", "clicked", each_model)
+        ranked = lists.with_position(rows, [F.desc("score"), "position"], "rank", ["model_no"])
+    else:
+        # Sorting short lists as arrays is several times faster than sorting all their rows.
+        result = F.struct("position", "clicked", *((-F.col(n)).alias(n) for n in scores))
+        results = F.col("results")
+        orders = (F.arrays_zip(results[n], results["position"], results["clicked"]) for n in scores)
+        flags = F.array(*(F.sort_array(order)["clicked"] for order in orders))
+        ranked = (
+            shown.groupBy("list_id")
+            .agg(F.collect_list(result).alias("results"))
+            .select("list_id", F.posexplode(flags.cast(_FLAGS)).alias("model_no", "flags"))
+            .select("list_id", "model_no", F.posexplode("flags").alias("above", "clicked"))
+            .withColumn("rank", F.col("above") + 1)
+        )
+    return ranked.where("clicked").select("list_id", "model_no", "rank")
+
+
 def _for_every_model(per_model: DataFrame, models: Mapping[str, RankModel]) -> DataFrame:
     """Name the models, and keep those that had no rows to be measured on."""
     schema = schema_of(model_no=LONG, model=STRING)

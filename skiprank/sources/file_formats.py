@@ -11,6 +11,7 @@ from skiprank.functions.numbers import is_decimal, parse_decimal, parse_flag, pa
 from skiprank.functions.text import or_empty, text_array
 from skiprank.model import RankModel
 from skiprank.operators.features import NEVER_FEATURES
+from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import collect_settings
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE
 from skiprank.sources.csv_files import CsvFiles, field_at, field_named
@@ -27,7 +28,7 @@ PAIR_FOLDER = "pairs"
 def catalog_records(files: CsvFiles) -> DataFrame:
     """Catalog exports, whose columns have upper-case names."""
     columns = (field_named(name.upper()).alias(name) for name in DOCUMENT_COLUMNS)
-    return files.records.select("file_id", "record_no", *columns)
+    return _parsed_once(files.records.select("file_id", "record_no", *columns))
 
 
 def click_records(files: CsvFiles) -> DataFrame:
@@ -52,9 +53,10 @@ def pair_records(files: CsvFiles) -> DataFrame:
         .otherwise("ok")
     )
     texts = (field_at(place).alias(name) for place, name in enumerate(PREFERENCE))
-    return files.records.select(
+    records = files.records.select(
         "file_id", "record_no", *texts, label.alias("label"), status.alias("status")
     )
+    return _parsed_once(records)
 
 
 def feature_values(files: CsvFiles) -> DataFrame:
@@ -108,8 +110,9 @@ def numeric_columns(files: CsvFiles) -> list[str]:
 
 def feature_records(files: CsvFiles, numbers: Sequence[str]) -> DataFrame:
     """Feature files as one wide table, with the named columns read as numbers."""
-    values = (parse_decimal(field_named(name)).alias(name) for name in numbers)
-    return files.records.select("file_id", "record_no", _query(), *_document_columns(), *values)
+    texts = (field_named(name).alias(name) for name in numbers)
+    records = files.records.select("file_id", "record_no", _query(), *_document_columns(), *texts)
+    return _parsed_once(records.withColumns({n: parse_decimal(F.col(n)) for n in numbers}))
 
 
 def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFrame:
@@ -127,6 +130,11 @@ def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFr
     )
 
 
+def _parsed_once(records: DataFrame) -> DataFrame:
+    """Store records that will be filtered: a pushed-down filter would parse each line again."""
+    return materialize(records, "records")
+
+
 def _query() -> Column:
     """A file is named after its query. The part files that Spark writes hold it in a column."""
     is_part = F.col("file_name").rlike(r"^part-\d{5,}-") & F.array_contains("header", "query")

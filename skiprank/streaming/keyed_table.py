@@ -30,7 +30,9 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 20,
     ):
-        self._spark, self._folder, self._schema = spark, folder, schema
+        # Hidden, so that a batch job cannot mistake the newest changes for the whole table.
+        self._folder = f"{folder}/_batches"
+        self._spark, self._schema = spark, schema
         self._keys, self._max_changes = list(keys), max_changes
 
     def read(self) -> DataFrame:

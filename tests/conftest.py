@@ -12,7 +12,6 @@ def session():
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

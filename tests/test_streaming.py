@@ -121,7 +121,7 @@ def test_a_keyed_table_replaces_changed_keys_and_rewrites_itself_now_and_then(sp
     for batch_id, keys in [(0, "ab"), (1, "b"), (1, "b"), (2, ""), (3, "bc"), (4, "c")]:
         table.upsert(batch_id, frame(spark, [(key, 1) for key in keys], schema), summed)
     assert tuples(table.read()) == [("a", 1), ("b", 3), ("c", 2)]
-    tags = [snapshot.tag for snapshot in snapshots(spark, str(tmp_path))]
+    tags = [snapshot.tag for snapshot in snapshots(spark, f"{tmp_path}/_batches")]
     assert tags == ["full", "changes", "changes", "full", "changes"]
 
 

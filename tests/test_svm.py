@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -15,6 +16,7 @@ from skiprank import queries
 from skiprank.errors import InputError
 from skiprank.jobs import training as jobs
 from skiprank.learning.hinge import Descent, trial_sums
+from skiprank.learning.svm import Problem, training_set
 from skiprank.queries import shared_sql, streams, training
 from skiprank.queries.pairs_sql import FIRST_ROW_PER_DOCUMENT, SCALED_DIFFERENCES, SCALER_STATS
 from skiprank.queries.tables import paths_of, saved_model
@@ -98,6 +100,15 @@ def test_a_fit_on_all_pairs(spark, request, folder, tmp_path):
     assert load_model(spark, f"{tmp_path}/model").weights == tuple(fitted.weight)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, odd):
+    rows = spark.createDataFrame(pa.Table.from_pandas(stored_rows(odd)[DIFFERENCES]))
+    with training_set(rows, FEATURES) as pairs:
+        (before,) = pairs.fit([Problem()])
+        spark.catalog.clearCache()
+        (after,) = pairs.fit([Problem()])
+    assert after.weights == pytest.approx(before.weights)
+
+
 def test_a_grid_search_can_be_reproduced_from_what_it_writes(spark, odd, tmp_path):
     scores = jobs.choose_c(spark, *stored_inputs(odd), str(tmp_path)).toPandas()
     rows = stored_rows(odd).merge(published(spark, tmp_path / "folds").toPandas())
