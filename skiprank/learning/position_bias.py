@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.operators.clicks import exposures
@@ -42,8 +42,8 @@ def examination_by_position(click_log: DataFrame, iterations: int = ITERATIONS)
     return fitted.withColumn("relative_examination", F.try_divide("examination", top))
 
 
-def _explained(own, other, clicks, shown):
-    """How many of a cell's rows had the event with chance ``own``. Works on arrays and columns."""
+def _explained[T: (np.ndarray, Column)](own: T, other: T, clicks: T, shown: T) -> T:
+    """How many of a cell's rows had the event with chance ``own``, given their clicks."""
     return clicks + (shown - clicks) * own * (1 - other) / (1 - own * other + _TINY)
 
 

@@ -9,7 +9,7 @@ documents can move at once, and with momentum for as long as a document keeps it
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.errors import ConvergenceError
@@ -43,8 +43,10 @@ def _from_both_sides(tallies: DataFrame) -> DataFrame:
     return tallies.select("query", F.inline(F.array(*(F.struct(*s).cast(record) for s in sides))))
 
 
-def _surprises(won, lost, own, other):
-    """Wins and losses, each weighted by how unlikely it was. Works on arrays and columns.
+def _surprises[T: (np.ndarray, Column)](
+    won: T | int, lost: T | int, own: T, other: T | int
+) -> tuple[T, T]:
+    """Wins and losses, each weighted by how unlikely it was.
 
     Their difference is actual minus expected wins, so they balance at the fitted strengths.
     """

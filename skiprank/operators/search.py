@@ -3,7 +3,11 @@
 Each query is scored as if it alone had been added to the collection, which makes its own terms a
 little less rare and so changes the length of every document that shares one. The collection is
 still weighted only once: a document's length is computed without any query, and corrected for
-just the terms it shares with the query at hand.
+just the terms it shares with the query at hand. Summing over those terms,
+
+    cosine = sum(tf * gain) / sqrt(squares - sum(tf^2 * discount))
+
+where ``squares`` belongs to the document, and ``gain`` and ``discount`` to the query's term.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,12 +70,16 @@ class TextSearch:
         candidates = others.union(seeded.select("query_id", "doc_id"))
         return _leaders(self._scores(candidates, documents), k)
 
-    def _idf(self, queries_holding: int) -> Column:
-        return idf(F.col("df") + queries_holding, self._corpus_size)
+    def _rarities(self) -> tuple[Column, Column]:
+        """A term's inverse document frequency if the query lacks it, and if the query has it."""
+        return idf("df", self._corpus_size), idf(F.col("df") + 1, self._corpus_size)
 
     def _document_vectors(self, postings: DataFrame) -> DataFrame:
-        """Per document: its terms that any query has, and its squared length with and without."""
-        alone, lessened = F.col("tf") * self._idf(0), F.col("tf") * self._idf(1)
+        """Per document: the terms ``shared`` with any query, and its squared length.
+
+        ``least_squares`` is that length under a query that has all of its terms.
+        """
+        alone, lessened = (F.col("tf") * rarity for rarity in self._rarities())
         vectors = postings.groupBy("doc_id").agg(
             F.sum(alone * alone).alias("squares"),
             F.sum(lessened * lessened).alias("least_squares"),
@@ -81,7 +89,7 @@ class TextSearch:
 
     def _query_vectors(self, asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
         """Per query term: what one occurrence adds to a dot product and takes from a length."""
-        alone, lessened = self._idf(0), self._idf(1)
+        alone, lessened = self._rarities()
         weight = F.col("tf") * lessened
         unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("query_id")))
         vectors = asked.join(vocabulary.where("asked"), "term").select(
@@ -97,6 +105,11 @@ class TextSearch:
     def _essential_terms(
         self, champions: DataFrame, seeded: DataFrame, k: int, quality: float
     ) -> DataFrame:
+        """Each query's terms without those that, all together, cannot reach its bar.
+
+        In an unscored document a term has no more impact than in its last champion, and a cosine
+        never exceeds the length of the part of the query that the document shares.
+        """
         last = F.col("position") == k
         ceilings = champions.where(last).select("term", "impact")
         bars = seeded.where(last).select("query_id", F.col("score").alias("bar"))

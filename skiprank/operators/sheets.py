@@ -17,7 +17,7 @@ HEAD_ROWS = 3
 
 def outline(sheet_rows: DataFrame) -> DataFrame:
     """One row per sheet: its ``query``, its ``header_row`` and a ``status``, 'ok' if usable."""
-    is_header = F.lower(_first_cell()).contains(DOC_ID)
+    cell, row_no = F.col("first_cell"), F.col("row_no")
     status = (
         F.when(F.isnull("query"), "no_query")
         .when(F.isnull("header_row"), "no_header")
@@ -25,11 +25,12 @@ def outline(sheet_rows: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        sheet_rows.groupBy("sheet_id")
+        sheet_rows.select("sheet_id", "row_no", _first_cell().alias("first_cell"))
+        .groupBy("sheet_id")
         .agg(
-            labels.query_from_banner(F.min_by(_first_cell(), "row_no")).alias("query"),
-            F.min(F.when(is_header, F.col("row_no"))).alias("header_row"),
-            F.max(F.when(_first_cell() != "", F.col("row_no"))).alias("last_filled_row"),
+            labels.query_from_banner(F.min_by(cell, row_no)).alias("query"),
+            F.min(F.when(F.lower(cell).contains(DOC_ID), row_no)).alias("header_row"),
+            F.max(F.when(cell != "", row_no)).alias("last_filled_row"),
         )
         .select("sheet_id", "query", "header_row", status.alias("status"))
     )

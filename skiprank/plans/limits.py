@@ -22,7 +22,8 @@ GROUP_ROWS = Limit("spark.skiprank.groupRows", 100_000)
 IN_MEMORY_ROWS = Limit("spark.skiprank.inMemoryRows", 500_000)
 # A ranking with more rows than this is written as several files.
 FILE_ROWS = Limit("spark.skiprank.fileRows", 5_000_000)
-# A side of a join that measures more than this is shuffled instead of broadcast.
+# A side of a join that measures more than this is shuffled instead of broadcast. The sums that
+# an iterative method fetches in one pass stay below it too.
 BROADCAST_BYTES = Limit("spark.skiprank.broadcastBytes", 32 * 2**20)
 
 

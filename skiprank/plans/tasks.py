@@ -17,6 +17,11 @@ from skiprank.plans.scratch import materialize
 # Task functions travel with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(skiprank)
 
+# Adds what a block contributes to an array of sums, in place: ``add(sums, block)``.
+Adder = Callable[[np.ndarray, np.ndarray], None]
+
+_BLOCK_SCHEMA = "width long, values binary"
+
 
 class Blocks:
     """A table cached as matrices of doubles, for methods that sum over it again and again."""
@@ -24,26 +29,15 @@ class Blocks:
     def __init__(self, matrices: DataFrame):
         self._matrices = matrices
 
-    def total(self, add: Callable[[np.ndarray, np.ndarray], None], shape: tuple) -> np.ndarray:
-        """One pass: each task calls ``add(sums, block)`` on its blocks, and the sums are merged."""
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                for width, values in zip(batch["width"].to_pylist(), batch["values"], strict=True):
-                    add(sums, np.frombuffer(values.as_buffer()).reshape(-1, width))
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"slot": slots, "value": sums.ravel()[slots]})
-
+    def total(self, add: Adder, shape: tuple[int, ...]) -> np.ndarray:
+        """One pass over all blocks. Each task returns nothing but its array of sums."""
         spark = self._matrices.sparkSession
-        tasks, size = core_count(spark), int(np.prod(shape))
-        parts = self._matrices.coalesce(tasks).mapInArrow(task, "slot long, value double")
-        if 16 * size * tasks > BROADCAST_BYTES.get(spark):
-            parts = parts.groupBy("slot").agg(F.sum("value").alias("value"))
-        fetched = parts.toArrow()
-        merged = np.zeros(size)
-        np.add.at(merged, fetched["slot"].to_numpy(), fetched["value"].to_numpy())
-        return merged.reshape(shape)
+        tasks = core_count(spark)
+        parts = _sum_per_task(self._matrices.coalesce(tasks), add, shape)
+        fetchable = max(1, BROADCAST_BYTES.get(spark) // max(1, np.zeros(shape).nbytes))
+        if tasks > fetchable:
+            parts = _sum_per_task(parts.repartition(fetchable), _add_part, shape)
+        return _sum(parts.toArrow().to_batches(), _add_part, shape)
 
 
 @contextmanager
@@ -56,13 +50,9 @@ def cached_blocks(
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in pack(batch):
-                values = block.astype(np.float64).tobytes()
-                yield pa.record_batch({"width": [block.shape[1]], "values": [values]})
+        return (_encoded(block) for batch in batches for block in pack(batch))
 
-    matrices = rows.mapInArrow(task, "width long, values binary")
-    matrices.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    matrices = rows.mapInArrow(task, _BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield Blocks(matrices)
     finally:
@@ -88,3 +78,27 @@ def apply_per_group(
     """Run an Arrow function on each group, on all cores. The groups must be of checked size."""
     spread = rows.repartition(task_count(rows.sparkSession), *keys)
     return spread.groupBy(*keys).applyInArrow(solve, schema)
+
+
+def _encoded(block: np.ndarray) -> pa.RecordBatch:
+    values = block.astype(np.float64).tobytes()
+    return pa.record_batch({"width": [block.shape[1]], "values": [values]})
+
+
+def _sum(batches: Iterable[pa.RecordBatch], add: Adder, shape: tuple[int, ...]) -> np.ndarray:
+    sums = np.zeros(shape)
+    for batch in batches:
+        for width, values in zip(batch["width"].to_pylist(), batch["values"], strict=True):
+            add(sums, np.frombuffer(values.as_buffer()).reshape(-1, width))
+    return sums
+
+
+def _sum_per_task(matrices: DataFrame, add: Adder, shape: tuple[int, ...]) -> DataFrame:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _encoded(_sum(batches, add, shape).reshape(-1, 1))
+
+    return matrices.mapInArrow(task, _BLOCK_SCHEMA)
+
+
+def _add_part(sums: np.ndarray, part: np.ndarray) -> None:
+    sums += part.reshape(sums.shape)

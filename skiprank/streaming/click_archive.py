@@ -2,6 +2,8 @@
 
 import operator
 import secrets
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,14 +50,13 @@ class ClickArchive:
                 "batch_id": F.lit(batch_id).cast(LONG),
             }
         )
-        same_days = F.col("log_day").isin(rows.agg(F.collect_set("log_day")).first()[0])
-        stored = self._read().where(same_days)
-        new = rows.distinct().join(stored, ["list_id", "position"], "left_anti")
+        (days,) = rows.agg(F.collect_set("log_day")).first()
+        new = rows.distinct().join(self._read(days), ["list_id", "position"], "left_anti")
         files = new.hint("rebalance", "log_day").sortWithinPartitions("log_day", "list_id")
         # Under a shared attempt number, a commit would also take in what a killed run had staged.
         writer = files.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy("log_day").parquet(self._table, mode="append")
-        return self._read().where(same_days & (F.col("batch_id") == batch_id))
+        return self._read(days).where(F.col("batch_id") == batch_id)
 
     def whole_lists(self, new: DataFrame) -> DataFrame:
         """All rows so far of the lists that ``new`` rows belong to."""
@@ -63,10 +64,15 @@ class ClickArchive:
         touched = splittable(new.select("list_id").distinct())
         return materialize(nearby.join(touched, "list_id", "left_semi"), "lists")
 
-    def _read(self) -> DataFrame:
-        if not Location(self._spark, self._table).exists():
+    def _read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of all days, or of some without even listing the others' files."""
+        stored = {n for n in Location(self._spark, self._table).children() if "log_day=" in n}
+        if days is not None:
+            stored &= {f"log_day={day}" for day in days}
+        if not stored:
             return local_frame(self._spark, [], _SCHEMA)
-        return self._spark.read.schema(_SCHEMA).parquet(self._table).select(*_SCHEMA.names)
+        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._table)
+        return reader.parquet(*(f"{self._table}/{n}" for n in sorted(stored))).select(_SCHEMA.names)
 
 
 def _covering_ranges(rows: DataFrame) -> Column:
