@@ -12,6 +12,9 @@ from skiprank.sources.tables import CSV_DIALECT
 
 # With a fixed line ending, the line breaks inside quoted fields are kept as they are.
 _DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
+# Tasks move their own files into place, instead of the job moving every list's folder in turn.
+# That is safe, because nobody reads a snapshot before it is published.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -29,7 +32,8 @@ def publish_rankings(ranked: DataFrame, folder: str) -> str:
         .repartition(task_count(spark), "list")
         .sortWithinPartitions("list", "position")
     )
-    return publish(spark, folder, files.write.partitionBy("list").options(**_DIALECT).csv)
+    writer = files.write.partitionBy("list").options(**_DIALECT, **_COMMIT_IN_TASKS)
+    return publish(spark, folder, writer.csv)
 
 
 def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> DataFrame:

@@ -1,8 +1,11 @@
 """Every query that SQL can state gives the rows of its DuckDB statement, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skiprank import queries
+from skiprank.plans.scratch import scratch_scope
 from tests.support import LARGE_DATA_PLANS, assert_same_table, duck, settings, sql_of
 
 STATED = {name: query for name, query in queries.by_name().items() if sql_of(query)}
@@ -31,23 +34,47 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 def check(spark, name, folder):
-    result = STATED[name](spark, folder)
-    assert_same_table(result.toArrow(), duck(folder).sql(sql_of(STATED[name])).to_arrow_table())
+    with scratch_scope(spark):
+        result = STATED[name](spark, folder)
+        assert_same_table(result.toArrow(), duck(folder).sql(sql_of(STATED[name])).to_arrow_table())
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
+def check_side_by_side(request, spark, names, folder):
+    """On small tables a query leaves most cores idle, so the selected ones run together."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [name for name in names if any(t.callspec.params["name"] == name for t in tests)]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in selected}
+
+
+@pytest.fixture(scope="module")
+def standard_checks(request, session, tables):
+    return check_side_by_side(request, session, STATED, tables)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(request, session, odd):
+    return check_side_by_side(request, session, STATED, odd)
+
+
+@pytest.fixture(scope="module")
+def large_plan_checks(request, session, odd):
+    with settings(session, LARGE_DATA_PLANS):
+        return check_side_by_side(request, session, SIZE_AWARE, odd)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_standard_tables(spark, tables, name):
-    check(spark, name, tables)
+def test_on_the_standard_tables(standard_checks, name):
+    standard_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd, name):
-    check(spark, name, odd)
+def test_on_odd_rows(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_with_the_plans_for_large_data(spark, odd, name):
-    with settings(spark, LARGE_DATA_PLANS):
-        check(spark, name, odd)
+def test_with_the_plans_for_large_data(large_plan_checks, name):
+    large_plan_checks[name].result()
