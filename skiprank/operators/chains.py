@@ -18,7 +18,8 @@ _SCHEMA = f"query string, {PREFERRED} string, {NOT_PREFERRED} string, hops long"
 # that each take a share of the starting points.
 _WINS_PER_SHARE = 500
 _MAX_SHARES = 64
-_BATCH_ROWS = 50_000
+# A search reaches no more documents than the graph has wins, which bounds a batch of results.
+_BATCH_ROWS = 1_000_000
 
 
 def shortest_chains(wins: DataFrame) -> DataFrame:
@@ -39,26 +40,30 @@ def _search_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     wins = pa.Table.from_batches(list(batches))
     query, share, shares = (wins[name][0].as_py() for name in ("query", "share", "shares"))
     beaten = defaultdict(set)
-    for winner, loser in zip(wins[PREFERRED].to_pylist(), wins[NOT_PREFERRED].to_pylist()):
+    for winner, loser in zip(wins[PREFERRED].to_numpy(), wins[NOT_PREFERRED].to_numpy()):
         beaten[winner].add(loser)
-    chains = (
-        (query, start, end, hops)
-        for start in sorted(beaten)[share::shares]
-        for hops, ends in _levels(start, beaten)
-        for end in ends
-    )
-    for rows in batched(chains, _BATCH_ROWS):
-        yield pa.record_batch([pa.array(column) for column in zip(*rows)], [*PREFERENCE, "hops"])
+    for starts in batched(sorted(beaten)[share::shares], max(1, _BATCH_ROWS // len(wins))):
+        reached = {start: _hops_from(start, beaten) for start in starts}
+        yield pa.record_batch(
+            {
+                "query": pa.repeat(query, sum(map(len, reached.values()))),
+                PREFERRED: [start for start, ends in reached.items() for _ in ends],
+                NOT_PREFERRED: [end for ends in reached.values() for end in ends],
+                "hops": [hops for ends in reached.values() for hops in ends.values()],
+            }
+        )
 
 
-def _levels(start: str, beaten: Mapping[str, set[str]]) -> Iterator[tuple[int, set[str]]]:
-    seen, level = {start}, {start}
+def _hops_from(start: str, beaten: Mapping[str, set[str]]) -> dict[str, int]:
+    """A breadth-first search, a whole level at a time."""
+    reached, level = {start: 0}, {start}
     for hops in count(1):
-        level = set().union(*(beaten.get(document, ()) for document in level)) - seen
+        level = set().union(*(beaten.get(document, ()) for document in level)).difference(reached)
         if not level:
-            return
-        seen |= level
-        yield hops, level
+            break
+        reached |= dict.fromkeys(level, hops)
+    del reached[start]
+    return reached
 
 
 def _search_by_joins(wins: DataFrame) -> DataFrame:

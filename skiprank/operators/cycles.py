@@ -29,7 +29,7 @@ def cycle_groups(preferences: DataFrame) -> DataFrame:
 def _group_in_memory(arcs: pa.Table) -> pa.Table:
     """Kosaraju's method: walk the graph, then its reverse, starting from the last to finish."""
     onward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(arcs[PREFERRED].to_pylist(), arcs[NOT_PREFERRED].to_pylist()):
+    for source, target in zip(arcs[PREFERRED].to_numpy(), arcs[NOT_PREFERRED].to_numpy()):
         onward[source].append(target)
         backward[target].append(source)
     walked, grouped = set(), set()
