@@ -18,17 +18,8 @@ from skiprank.operators.query_sets import MAX_QUERIES
 from skiprank.operators.ranking import sheet_order
 from skiprank.operators.sampling import flag_as_clicked
 from skiprank.plans.groups import Groups
-from skiprank.schemas import (
-    CATALOG,
-    CLICK_LOG,
-    DOC_ID,
-    FEATURE_ROWS,
-    FEATURES,
-    SCORE,
-    SHEET_ROWS,
-    VOCABULARY,
-)
-from skiprank.sources.inputs import read_codes, with_pair_ids
+from skiprank.schemas import CATALOG, CLICK_LOG, DOC_ID, FEATURES, SCORE, SHEET_ROWS, VOCABULARY
+from skiprank.sources.inputs import read_codes, read_feature_rows, with_pair_ids
 from skiprank.sources.tables import publish_table, read_table
 
 
@@ -47,7 +38,7 @@ def clicks_to_reranked_sheets(
     rerun with the same inputs and settings resumes at the first that is unfinished.
     """
     click_log = read_table(spark, clicks, CLICK_LOG)
-    lookup = FeatureLookup.of(read_table(spark, features, FEATURE_ROWS))
+    lookup = FeatureLookup.of(read_feature_rows(spark, features))
     sheet_rows, codes = read_table(spark, sheets, SHEET_ROWS), read_codes(spark, code_phrases)
     stages = Stages(spark, output, [clicks, features, sheets, code_phrases], c=c)
 

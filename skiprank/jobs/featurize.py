@@ -12,15 +12,8 @@ from skiprank.operators.codes import CodeBook
 from skiprank.operators.features import CandidateLists
 from skiprank.operators.ranking import rank, sheet_order
 from skiprank.operators.upkeep import one_row_per_document, replace_lists
-from skiprank.schemas import (
-    BASELINE,
-    DOCUMENT_COLUMNS,
-    FEATURE_ROWS,
-    FEATURES,
-    SHEET_ROWS,
-    TEXT_FIELDS,
-)
-from skiprank.sources.inputs import read_codes
+from skiprank.schemas import BASELINE, DOCUMENT_COLUMNS, FEATURES, SHEET_ROWS, TEXT_FIELDS
+from skiprank.sources.inputs import read_codes, read_feature_rows
 from skiprank.sources.ranked_files import publish_rankings, read_rankings
 from skiprank.sources.snapshots import current_path
 from skiprank.sources.tables import publish_table, read_table
@@ -69,7 +62,7 @@ def export_ranked_files(spark: SparkSession, features: str, output: str) -> Data
 
     Returns what the files hold.
     """
-    ranked = rank(read_table(spark, features, FEATURE_ROWS), position=BASELINE)
+    ranked = rank(read_feature_rows(spark, features), position=BASELINE)
     ranked = ranked.select(*_FILE_COLUMNS)
     written = read_rankings(spark, publish_rankings(ranked, f"{output}/rankings"), ranked.schema)
     return written.select("query", "position", _slug(), *_FILE_COLUMNS[2:])
@@ -83,7 +76,7 @@ def refresh_feature_store(
     The store starts as a copy of the feature input; later runs continue from the stored copy.
     """
     store = f"{output}/features"
-    stored = read_table(spark, store if current_path(spark, store) else features, FEATURE_ROWS)
+    stored = read_feature_rows(spark, store if current_path(spark, store) else features)
     rows, codes = read_table(spark, sheets, SHEET_ROWS), read_codes(spark, code_phrases)
     featurized = _latest_lists(rows, checked_outline(rows, output), codes).with_features()
     return publish_table(replace_lists(stored, one_row_per_document(featurized)), store)

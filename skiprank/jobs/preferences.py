@@ -30,11 +30,10 @@ def flag_rankings(
 
     Writes ``click_logs``, one CSV file per query, which ``build_preference_pairs`` reads.
     """
-    rows = read_features(spark, features)
-    require_columns(rows, [BASELINE], f"input {features}")
-    if "position" not in rows.columns:
-        rows = rank(rows, position=BASELINE)
-    ranked = rows.withColumn("position", F.col("position").cast("long"))
+    ranked = read_features(spark, features)
+    if "position" not in ranked.columns:
+        require_columns(ranked, [BASELINE], f"input {features}")
+        ranked = rank(ranked, position=BASELINE)
     flagged = flag_as_clicked(ranked, PositionCurve(top_rate, depth), seed)
     return read_rankings(spark, publish_rankings(flagged, f"{output}/click_logs"), flagged.schema)
 

@@ -13,6 +13,7 @@ from skiprank.operators import sheets as worksheets
 from skiprank.operators.matching import MAX_MATCHES, SPELLED_OUT_SPECIMENS, SpecimenRule
 from skiprank.operators.query_sets import MAX_QUERIES, Vocabulary, count_by_last_word
 from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.sizing import splittable
 from skiprank.schemas import (
     CATALOG,
     DOCUMENT_COLUMNS,
@@ -106,12 +107,19 @@ def lay_out_sheets(spark: SparkSession, features: str, output: str) -> DataFrame
     return publish_table(worksheets.lay_out(documents), f"{output}/sheets")
 
 
-def merge_workbooks(spark: SparkSession, sheets: str, output: str) -> DataFrame:
+def merge_workbooks(
+    spark: SparkSession, sheets: str, output: str, more_sheets: str | None = None
+) -> DataFrame:
     """Write the original sheets and the added ones that none covers to ``sheets``.
 
-    Returns ``decisions``, which tells for every sheet whether it was kept.
+    A second input, such as an expansion's, adds the sheets whose ids the first one lacks. Returns
+    ``decisions``, which tells for every sheet whether it was kept.
     """
     rows = read_table(spark, sheets, SHEET_ROWS)
+    if more_sheets:
+        known = splittable(rows.select("sheet_id").distinct())
+        more = read_table(spark, more_sheets, SHEET_ROWS)
+        rows = rows.union(more.join(known, "sheet_id", "left_anti"))
     decisions = publish_table(worksheets.merge_decisions(rows), f"{output}/decisions")
     covered = decisions.where(~F.col("kept"))
     publish_table(rows.join(covered, "sheet_id", "left_anti"), f"{output}/sheets")

@@ -122,8 +122,7 @@ def training_set(differences: DataFrame, features: Sequence[str]) -> Iterator[Tr
     """Cache each pair's scaled differences, with its ``cell`` and ``votes`` if it has them."""
     defaults = {"cell": 0, "votes": 1}
     missing = {name: F.lit(n) for name, n in defaults.items() if name not in differences.columns}
-    columns = (F.col(name).cast("double") for name in (*defaults, *map(diff_name, features)))
-    rows = differences.withColumns(missing).select(*columns)
+    rows = differences.withColumns(missing).select(*defaults, *map(diff_name, features))
     # Every pass waits for its slowest task, so the pairs are dealt out evenly first.
     with cached_blocks(rows.repartition(task_count(rows.sparkSession)), _pack) as blocks:
         yield TrainingSet(blocks, features)

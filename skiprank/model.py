@@ -28,11 +28,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Take means and population deviations. Without rows they are 0 and 1."""
-        values = [F.col(feature).cast("double") for feature in features]
         # Merging partial sums can leave a large constant with a tiny deviation, but no range.
-        varied = [F.when(F.max(value) > F.min(value), F.stddev_pop(value)) for value in values]
+        varied = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in features]
         documents, means, deviations = rows.agg(
-            F.count("*"), F.array(*map(F.avg, values)), F.array(*varied)
+            F.count("*"), F.array(*map(F.avg, features)).cast("array<double>"), F.array(*varied)
         ).first()
         scales = (d if d and d >= _LEAST_DEVIATION else 1.0 for d in deviations)
         return cls(tuple(features), tuple(m or 0.0 for m in means), tuple(scales), documents)

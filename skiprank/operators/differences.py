@@ -69,20 +69,17 @@ class FeatureLookup:
         return usable, self._skipped(looked_up, pairs.columns)
 
     def _looked_up(self, pairs: DataFrame, how: str) -> DataFrame:
-        joined = pairs
+        values = (F.col(feature).cast("double") for feature in self.features)
+        known, joined = self.rows.select(*self.context, DOC_ID, F.lit(True), *values), pairs
         for end in (PREFERRED, NOT_PREFERRED):
-            side = self.rows.select(
-                *self.context,
-                F.col(DOC_ID).alias(end),
-                F.lit(True).alias(f"{end}_known"),
-                *(F.col(f).cast("double").alias(f"{end}_{i}") for i, f in enumerate(self.features)),
-            )
-            joined = joined.join(side, [*self.context, end], how)
+            key = [*self.context, end]
+            side = known.toDF(*key, f"has_{end}", *(f"{end}_{f}" for f in self.features))
+            joined = joined.join(side, key, how)
         differences = (
-            (F.col(f"{PREFERRED}_{i}") - F.col(f"{NOT_PREFERRED}_{i}")).alias(diff_name(feature))
-            for i, feature in enumerate(self.features)
+            (F.col(f"{PREFERRED}_{f}") - F.col(f"{NOT_PREFERRED}_{f}")).alias(diff_name(f))
+            for f in self.features
         )
-        lacks_preferred, lacks_other = (F.isnull(f"{e}_known") for e in (PREFERRED, NOT_PREFERRED))
+        lacks_preferred, lacks_other = (F.isnull(f"has_{e}") for e in (PREFERRED, NOT_PREFERRED))
         reason = (
             F.when(lacks_preferred & lacks_other, "both_unknown")
             .when(lacks_preferred, "preferred_unknown")

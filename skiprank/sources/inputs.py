@@ -7,10 +7,13 @@ from skiprank.errors import InputError
 from skiprank.operators.codes import STANDARD_CODES, CodeBook
 from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.features import numeric_features
-from skiprank.plans.groups import with_ordinal
+from skiprank.plans.groups import first_row, with_ordinal
 from skiprank.plans.scratch import materialize
 from skiprank.schemas import (
     CODE_PHRASES,
+    FEATURE_ROWS,
+    FEATURE_TYPES,
+    LONG,
     PAIRS,
     PREFERENCE,
     PREFERENCE_TYPES,
@@ -29,14 +32,27 @@ def read_codes(spark: SparkSession, path: str | None) -> CodeBook:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of features, or a folder of per-query CSV files, with all its features."""
+    """A Parquet table of features, or a folder of per-query CSV files, with all its features.
+
+    A ranking may list a document twice under its query; the upper row then stands for it.
+    """
     found, kind = locate(spark, path)
-    if kind == "csv":
-        files = CsvFiles.from_folder(spark, found)
-        return feature_records(files, numeric_columns(files)).drop("file_id", "record_no")
-    rows = spark.read.parquet(found)
-    conform(rows, schema_of(query=STRING, loinc_num=STRING), f"input {path}")
-    return rows
+    key = schema_of(query=STRING, loinc_num=STRING)
+    if kind == "parquet":
+        rows = spark.read.parquet(found)
+        conform(rows, key, f"input {path}")
+        return first_row(rows, key.names, ["position"]) if "position" in rows.columns else rows
+    files = CsvFiles.from_folder(spark, found)
+    records = feature_records(files, numeric_columns(files)).dropna(subset=key.names)
+    place = ["record_no", "file_id"]
+    types = {**FEATURE_TYPES, "position": LONG}
+    typed = {name: F.col(name).try_cast(types[name]) for name in records.columns if name in types}
+    return first_row(records, key.names, place).drop(*place).withColumns(typed)
+
+
+def read_feature_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A feature input as exactly the query, the document and the nine text features."""
+    return conform(read_features(spark, path), FEATURE_ROWS, f"input {path}")
 
 
 def read_lookup(spark: SparkSession, path: str, scope: str = "query") -> FeatureLookup:

@@ -75,7 +75,7 @@ def test_every_new_sheet_holds_the_whole_pool(spark, odd):
         assert rows == [(f"Query: {query}", "", "", "", ""), ("",) * 5, DOCUMENT_COLUMNS, *body]
 
 
-def test_sheets_of_own_matches_read_back_as_candidates(spark, tmp_path):
+def test_sheets_of_own_matches_read_back_and_merge_with_the_originals(spark, tmp_path):
     terms = [("template", "{component} {system}"), ("system", "blood")]
     terms += [("component", "urea"), ("component", "zinc")]
     catalog = [(f"{n}-1", None, "Urea", "Bld", "") for n in range(5)]
@@ -98,6 +98,11 @@ def test_sheets_of_own_matches_read_back_as_candidates(spark, tmp_path):
     ]
     assert tuples(published(spark, tmp_path / "out/report")) == [("blood", 2, 3)]
 
+    for first in ("sheets.parquet", "merged/sheets"):
+        inputs = (str(tmp_path / name) for name in (first, "merged", "out/sheets"))
+        decisions = merge_workbooks(spark, *inputs)
+        assert tuples(decisions, "sheet_id", "row_count") == [(70, 1), (71, 5), (72, 4)]
+
 
 def test_the_limits_bound_the_pool(spark, tiny_tables, tmp_path):
     inputs = paths_of(tiny_tables, "query_vocab", "lab_catalog", "sheet_rows")

@@ -46,6 +46,7 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, odd, tmp_path):
     assert run("build-feature-rankings", sheets=path_of(odd, "sheet_rows"), output=out) == 0
     assert run("flag-rankings", features=out / "rankings", output=out) == 0
     assert run("build-preference-pairs", files=out / "click_logs", output=out) == 0
+    assert run("ingest-click-files", files=out / "click_logs", output=out) == 0
     learning = {"pairs": out / "pairs", "features": out / "rankings"}
     assert run("build-difference-dataset", **learning, output=out / "raw") == 0
     assert run("train-ranker", **learning, grid=1, output=out) == 0
@@ -54,6 +55,8 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, odd, tmp_path):
 
     reasons = {reason for (reason,) in tuples(published(spark, out / "rejected_sheets"), "reason")}
     assert reasons == {"no_query", "no_header", "no_candidates"}
+    clicks = published(spark, out / "clicks")
+    assert clicks.dropna(subset=[*FEATURES, "clicked"]).count() == clicks.count()
     assert published(spark, out / "raw/skipped_pairs").isEmpty()
     rows = spark.read.csv(current_path(spark, f"{out}/raw/training_rows"), header=True)
     assert rows.columns == [*map(diff_name, FEATURES), "label"]

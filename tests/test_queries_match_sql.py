@@ -1,12 +1,14 @@
 """Every query that SQL can state gives the rows of its DuckDB statement, by a plan that scales."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skiprank import queries
 from skiprank.plans.scratch import scratch_scope
-from tests.support import LARGE_DATA_PLANS, assert_same_table, duck, settings, sql_of
+from skiprank.queries.tables import SCHEMAS, path_of
+from tests.support import LARGE_DATA_PLANS, assert_same_table, duck, settings, sql_of, write_table
 
 STATED = {name: query for name, query in queries.by_name().items() if sql_of(query)}
 # The queries that choose another plan when a group or a side of a join is large.
@@ -59,6 +61,15 @@ def odd_checks(request, session, odd):
     return check_side_by_side(request, session, STATED, odd)
 
 
+@pytest.fixture(scope="module")
+def empty_checks(request, session, odd, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        write_table(path_of(folder, name), [], schema)
+    shutil.copy(path_of(odd, "rank_models"), folder)
+    return check_side_by_side(request, session, STATED, str(folder))
+
+
 @pytest.fixture(scope="module")
 def large_plan_checks(request, session, odd):
     with settings(session, LARGE_DATA_PLANS):
@@ -75,6 +86,11 @@ def test_on_odd_rows(odd_checks, name):
     odd_checks[name].result()
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_AWARE)
 def test_with_the_plans_for_large_data(large_plan_checks, name):
     large_plan_checks[name].result()

@@ -105,9 +105,9 @@ def test_a_csv_catalog_keeps_ids_as_text_and_finds_columns_in_any_case(spark, tm
     assert tuples(entries) == [("1975-2", 'a "b",\nc', " Urea ", "Bld", None)]
 
 
-def test_feature_files_give_their_numeric_columns_in_order(spark, tmp_path):
+def test_feature_files_give_each_documents_first_row_and_the_numeric_columns(spark, tmp_path):
     (tmp_path / "a_b.csv").write_text("loinc_num,z,note,a,clicked\n1-1,1,x,2.5,1\n")
-    (tmp_path / "c.csv").write_text("loinc_num,z,note,a\n2-2,3,7,\n")
+    (tmp_path / "c.csv").write_text("loinc_num,z,note,a\n2-2,3,7,\n2-2,0,0,0\n,4,4,4\n")
     features = read_features(spark, str(tmp_path))
     assert features.columns[-3:] == ["property", "z", "a"]
     assert tuples(features, "query", "z", "a") == [("a b", 1.0, 2.5), ("c", 3.0, None)]
