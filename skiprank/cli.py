@@ -61,6 +61,7 @@ JOBS = (
     training.fit_ranker,
     training.choose_c,
     training.ablate_fields,
+    ranking.standardize_features,
     ranking.compare_on_pairs,
     ranking.compare_on_clicks,
     streams.stream_click_ingest,

@@ -11,7 +11,7 @@ from skiprank.operators.features import numeric_features
 from skiprank.operators.ranking import TOP_K, leaders, rank
 from skiprank.schemas import CLICK_LOG, DOC_ID, SCORE, require_columns
 from skiprank.sources.inputs import read_features, read_pairs
-from skiprank.sources.models import CURRENT_MODEL, load_model, load_models
+from skiprank.sources.models import CURRENT_MODEL, load_model, load_models, load_scaler
 from skiprank.sources.tables import publish_table, read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,19 @@ def rank_with_saved_model(
     return publish_table(ranked, f"{output}/ranking") if output else ranked
 
 
+def standardize_features(
+    spark: SparkSession, scaler: str, features: str, output: str | None = None
+) -> DataFrame:
+    """Put stored features on the scales of a saved scaler or model.
+
+    With an output folder, the result is also written to ``standardized``.
+    """
+    saved = load_scaler(spark, scaler)
+    rows = saved.standardize(read_features(spark, features))
+    rows = rows.select("query", DOC_ID, *saved.features).distinct()
+    return publish_table(rows, f"{output}/standardized") if output else rows
+
+
 def compare_on_pairs(spark: SparkSession, models: str, pairs: str, features: str) -> DataFrame:
     """Measure every saved model's accuracy and hinge loss on stored preferences."""
     rows = read_features(spark, features)

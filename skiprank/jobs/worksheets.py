@@ -50,8 +50,7 @@ def expand(
     rule: SpecimenRule = SPELLED_OUT_SPECIMENS,
 ) -> Expansion:
     """Choose queries, draw entries for each, and lay out those that have no original sheet."""
-    selection = Vocabulary(vocabulary).select(max_queries, seed)
-    chosen = materialize(selection.where("chosen").select("query"), "chosen-queries")
+    chosen = materialize(Vocabulary(vocabulary).choose(max_queries, seed), "chosen-queries")
     drawn = matching.cap(matching.match(chosen, catalog, rule), "query", max_matches, seed)
     drawn = materialize(drawn.select("query", *DOCUMENT_COLUMNS), "drawn-entries")
     pool, pool_size = materialize_with(drawn.drop("query").distinct(), "pool", F.count("*"))

@@ -1,5 +1,6 @@
 """Studies that take several fits: choosing C, leaving out fields, and replaying past weeks."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
@@ -30,6 +31,8 @@ from skiprank.schemas import (
     similarity_name,
 )
 
+log = logging.getLogger(__name__)
+
 C_GRID = (0.1, 1.0, 10.0, 100.0)
 # What each fit of the ablation goes without.
 ABLATIONS = {
@@ -53,6 +56,8 @@ def fit_model(scaler: Scaler, scaled: DataFrame, c: float = 1.0) -> tuple[RankMo
     with training_set(scaled, scaler.features) as pairs:
         (fit,) = pairs.fit([Problem(c)])
         (outcome,) = pairs.evaluate([fit], [None])
+    if not outcome.pairs:
+        log.warning("no pair has features for both of its documents, so all weights are 0")
     return RankModel(scaler, fit.weights), fit, outcome
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.learning.hinge import DEFAULT_TOLERANCE, Descent, sum_count, trial_sums
-from skiprank.plans.limits import task_count
+from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import local_frame
 from skiprank.plans.tasks import Blocks, apply_per_group, cached_blocks, split_by_size
@@ -133,8 +133,8 @@ def fit_per_group(
 ) -> DataFrame:
     """One fit for each text value of ``key``, as one row per value and feature.
 
-    A group that fits in memory is solved inside one task. The others are spread over the cluster
-    and share their passes.
+    A small group is solved inside one task. Large ones are spread over the cluster and share
+    their passes.
     """
     spark = differences.sparkSession
     columns = [diff_name(feature) for feature in features]
@@ -155,7 +155,8 @@ def fit_per_group(
         rows = report(table[key][0].as_py(), len(x), descent.objective, descent.weights.tolist())
         return pa.table([pa.array(column) for column in zip(*rows)], names)
 
-    small, large = split_by_size(materialize(differences.select(key, *columns), "groups"), key)
+    stored = materialize(differences.select(key, *columns), "grouped-pairs")
+    small, large = split_by_size(stored, key, GROUP_ROWS)
     fitted = apply_per_group(small, [key], solve, schema)
     if large is None:
         return fitted

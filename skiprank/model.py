@@ -1,6 +1,6 @@
 """A linear ranking model and its scaler: a few numbers per feature, applied as literals."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -36,6 +36,19 @@ class Scaler:
         scales = (d if d and d >= _LEAST_DEVIATION else 1.0 for d in deviations)
         return cls(tuple(features), tuple(m or 0.0 for m in means), tuple(scales), documents)
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[Row], what: str) -> Self:
+        """Build a scaler from the rows of its table, in any order."""
+        if not rows:
+            raise InputError(f"{what} has no features")
+        if any(row[name] is None for row in rows for name in SCALER.names):
+            raise InputError(f"{what} lacks a feature's name, ordinal, mean or scale")
+        if any(row.scale <= 0 for row in rows) or len({row.feature for row in rows}) < len(rows):
+            raise InputError(f"{what} repeats a feature or has a scale that is not positive")
+        ordered = sorted((row.ordinal, row.feature, row.mean, row.scale) for row in rows)
+        _, features, means, scales = zip(*ordered, strict=True)
+        return cls(features, means, scales)
+
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Replace every feature by ``(value - mean) / scale``."""
         require_columns(rows, self.features, "the input of the scaler")
@@ -63,18 +76,12 @@ class RankModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row], what: str) -> Self:
+    def from_rows(cls, rows: Sequence[Row], what: str) -> Self:
         """Build a model from the rows of its table, in any order."""
-        rows = list(rows)
-        if not rows:
-            raise InputError(f"{what} has no weights")
-        if any(row[name] is None for row in rows for name in MODEL.names):
-            raise InputError(f"{what} lacks a feature name, mean, scale or weight")
-        if any(row.scale <= 0 for row in rows) or len({row.feature for row in rows}) < len(rows):
-            raise InputError(f"{what} repeats a feature or has a scale that is not positive")
-        ordered = sorted((r.ordinal, r.feature, r.mean, r.scale, r.weight) for r in rows)
-        _, features, means, scales, weights = zip(*ordered, strict=True)
-        return cls(Scaler(features, means, scales), weights)
+        scaler, weights = Scaler.from_rows(rows, what), {row.feature: row.weight for row in rows}
+        if None in weights.values():
+            raise InputError(f"{what} lacks a feature's weight")
+        return cls(scaler, tuple(weights[feature] for feature in scaler.features))
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -41,23 +41,41 @@ class Vocabulary:
             .distinct()
         )
 
-    def select(self, max_queries: int = MAX_QUERIES, seed: int = DEFAULT_SEED) -> DataFrame:
-        """All queries, with a working set of at most ``max_queries`` marked as ``chosen``.
+    def choose(self, max_queries: int = MAX_QUERIES, seed: int = DEFAULT_SEED) -> DataFrame:
+        """A working set of about ``max_queries`` queries.
 
         The originals are always chosen. Each system draws an equal share of the rest among the new
         queries that mention it, and any shortfall is drawn from those left. A query that two
         systems draw uses up both draws.
         """
+        return self._picks(max_queries, seed).select("query").union(self._of_kind("original"))
+
+    def select(self, max_queries: int = MAX_QUERIES, seed: int = DEFAULT_SEED) -> DataFrame:
+        """All queries, each marked with whether ``choose`` takes it, and why."""
+        original = F.col("query").isin(self.originals)
+        is_drawn, is_topped_up = F.isnotnull("drawn_for"), F.isnotnull("topped_up")
+        return (
+            self.new_queries()
+            .union(self._of_kind("original"))
+            .join(self._picks(max_queries, seed), "query", "left")
+            .select(
+                "query",
+                original.alias("original"),
+                or_empty("drawn_for").alias("drawn_for"),
+                is_topped_up.alias("topped_up"),
+                (original | is_drawn | is_topped_up).alias("chosen"),
+            )
+        )
+
+    def _picks(self, max_queries: int, seed: int) -> DataFrame:
         needed = max_queries - len(self.originals)
         quota = max(1, needed // max(1, len(self.systems)))
         new = self.new_queries()
 
         mentioned = contained_in("query", text_array(self.systems))
         strata = new.withColumn("system", F.explode(mentioned))
-        order = [draw(seed, "stratum", "system", "query"), "query"]
-        draws, draw_count = materialize_with(
-            top_k(strata, "system", order, quota), "draws", F.count("*")
-        )
+        draws = top_k(strata, "system", [draw(seed, "stratum", "system", "query"), "query"], quota)
+        draws, draw_count = materialize_with(draws, "draws", F.count("*"))
         drawn = draws.groupBy("query").agg(
             F.array_join(F.sort_array(F.collect_list("system")), ",").alias("drawn_for")
         )
@@ -67,21 +85,7 @@ class Vocabulary:
             .limit(max(0, needed - draw_count))
             .withColumn("topped_up", F.lit(True))
         )
-        picked = drawn.unionByName(topped_up, allowMissingColumns=True)
-
-        original = F.col("query").isin(self.originals)
-        is_drawn, is_topped_up = F.isnotnull("drawn_for"), F.isnotnull("topped_up")
-        return (
-            new.union(self._of_kind("original"))
-            .join(picked, "query", "left")
-            .select(
-                "query",
-                original.alias("original"),
-                or_empty("drawn_for").alias("drawn_for"),
-                is_topped_up.alias("topped_up"),
-                (original | is_drawn | is_topped_up).alias("chosen"),
-            )
-        )
+        return drawn.unionByName(topped_up, allowMissingColumns=True)
 
     def _of_kind(self, kind: str) -> DataFrame:
         return self._terms.where(F.col("kind") == kind).select("term").distinct()

@@ -18,7 +18,7 @@ class Limit:
 
 # A group with more rows than this is split over many tasks.
 GROUP_ROWS = Limit("spark.skiprank.groupRows", 100_000)
-# An iterative method holds a group in a task's memory only up to this many rows.
+# A query's preference graph is solved in a task's memory only up to this many edges.
 IN_MEMORY_ROWS = Limit("spark.skiprank.inMemoryRows", 500_000)
 # A ranking with more rows than this is written as several files.
 FILE_ROWS = Limit("spark.skiprank.fileRows", 5_000_000)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import skiprank
-from skiprank.plans.limits import BROADCAST_BYTES, IN_MEMORY_ROWS, core_count, task_count
+from skiprank.plans.limits import BROADCAST_BYTES, IN_MEMORY_ROWS, Limit, core_count, task_count
 from skiprank.plans.scratch import materialize
 
 # Task functions travel with their code, so executors need not have the package installed.
@@ -59,13 +59,15 @@ def cached_blocks(
         matrices.unpersist()
 
 
-def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit in a task's memory from those that do not, by exact count.
+def split_by_size(
+    rows: DataFrame, key: str, limit: Limit = IN_MEMORY_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups that one task can hold from those above the limit, by exact count.
 
-    The second result is ``None`` when every group fits.
+    The second result is ``None`` when there are none.
     """
     sizes = rows.groupBy(key).count()
-    oversized = sizes.where(F.col("count") > IN_MEMORY_ROWS.get(rows.sparkSession)).select(key)
+    oversized = sizes.where(F.col("count") > limit.get(rows.sparkSession)).select(key)
     if oversized.isEmpty():
         return rows, None
     oversized = materialize(oversized, "oversized")

@@ -8,7 +8,6 @@ from skiprank.operators.bootstrap import mean_gain_interval
 from skiprank.operators.concordance import kendall_tau
 from skiprank.operators.differences import FeatureLookup
 from skiprank.queries.tables import load, new_output, path_of, paths_of, saved_model
-from skiprank.schemas import DOC_ID, FEATURES
 from skiprank.sources.models import load_models, models_table, save_models
 
 
@@ -36,8 +35,8 @@ def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features on the current model's scales."""
-    rows = _features(spark, data_dir).select("query", DOC_ID, *FEATURES).distinct()
-    return saved_model(spark, data_dir).scaler.standardize(rows)
+    inputs = paths_of(data_dir, "rank_models", "feature_rows")
+    return ranking_jobs.standardize_features(spark, *inputs)
 
 
 def feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:

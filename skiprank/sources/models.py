@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skiprank.functions.labels import path_label
-from skiprank.model import RankModel
+from skiprank.model import RankModel, Scaler
 from skiprank.plans.sizing import collect_settings, local_frame
-from skiprank.schemas import MODEL, NAMED_MODELS, conform
+from skiprank.schemas import MODEL, NAMED_MODELS, SCALER, conform
 from skiprank.sources.snapshots import publish
 from skiprank.sources.tables import read_all_columns, read_table
 
@@ -23,10 +24,12 @@ def save_model(spark: SparkSession, model: RankModel, folder: str) -> str:
 
 def load_model(spark: SparkSession, path: str, name: str = CURRENT_MODEL) -> RankModel:
     """Load a saved model. If the path holds several, ``name`` picks one."""
-    table, what = read_all_columns(spark, path, NAMED_MODELS), f"model {path}"
-    if "model" in table.columns:
-        table, what = table.where(F.col("model") == name), f"model {name!r} of {path}"
-    return RankModel.from_rows(collect_settings(conform(table, MODEL, what), "features"), what)
+    return RankModel.from_rows(*_saved_rows(spark, path, name, MODEL))
+
+
+def load_scaler(spark: SparkSession, path: str, name: str = CURRENT_MODEL) -> Scaler:
+    """Load a scaler that was saved alone or as part of a model."""
+    return Scaler.from_rows(*_saved_rows(spark, path, name, SCALER))
 
 
 def models_table(spark: SparkSession, models: Mapping[str, RankModel]) -> DataFrame:
@@ -48,3 +51,13 @@ def load_models(spark: SparkSession, path: str) -> dict[str, RankModel]:
     for row in collect_settings(read_table(spark, path, NAMED_MODELS), "model weights"):
         rows[row.model].append(row)
     return {n: RankModel.from_rows(rows[n], f"model {n!r} of {path}") for n in sorted(rows)}
+
+
+def _saved_rows(
+    spark: SparkSession, path: str, name: str, schema: StructType
+) -> tuple[list[Row], str]:
+    """The saved rows, and what to call them in an error."""
+    table, what = read_all_columns(spark, path, NAMED_MODELS), f"model {path}"
+    if "model" in table.columns:
+        table, what = table.where(F.col("model") == name), f"model {name!r} of {path}"
+    return collect_settings(conform(table, schema, what), "features"), what

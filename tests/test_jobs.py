@@ -9,14 +9,14 @@ from skiprank.errors import InputError
 from skiprank.jobs import end_to_end
 from skiprank.jobs.featurize import refresh_feature_store
 from skiprank.jobs.ingest import upsert_catalog
-from skiprank.jobs.ranking import rank_with_saved_model
+from skiprank.jobs.ranking import rank_with_saved_model, standardize_features
 from skiprank.jobs.stages import Stages
 from skiprank.queries import shared_sql
 from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.clicks_sql import CLICKS_TO_TRAINING_ROWS
 from skiprank.queries.sheets_sql import BUILD_FEATURE_RANKINGS
 from skiprank.queries.tables import path_of, paths_of
-from skiprank.schemas import FEATURES, VOCABULARY, diff_name
+from skiprank.schemas import DOUBLE, FEATURES, LONG, PAIRS, STRING, VOCABULARY, diff_name, schema_of
 from skiprank.sources.inputs import read_pairs
 from skiprank.sources.models import load_model
 from skiprank.sources.snapshots import current_path, snapshots
@@ -160,3 +160,16 @@ def test_the_full_ranking_keeps_all_columns_and_needs_all_features(spark, odd):
     assert tuples(best) == tuples(full.where("position <= 2"), *best.columns)
     with pytest.raises(InputError, match="name_length"):
         rank_with_saved_model(spark, models, features, model_name="legacy")
+
+
+def test_a_saved_scaler_standardizes_rows_that_it_was_not_fitted_on(spark, tmp_path):
+    rows = [("q", "a", 1, 5.0), ("q", "b", 3, 5.0), ("q", "unpaired", 9, 7.0)]
+    schema = schema_of(query=STRING, loinc_num=STRING, varied=LONG, constant=DOUBLE)
+    features = write_table(tmp_path / "f.parquet", rows, schema)
+    pairs = write_table(tmp_path / "p.parquet", [(1, "q", "a", "b"), (2, "q", "a", None)], PAIRS)
+    assert run("fit-scaler", pairs=pairs, features=features, output=tmp_path) == 0
+    scaled = standardize_features(spark, f"{tmp_path}/scaler", features)
+    assert tuples(scaled, "varied", "constant") == [(-1, 0), (1, 0), (7, 2)]
+    with pytest.raises(InputError, match="lacks the column.* constant"):
+        fewer = write_table(tmp_path / "g.parquet", [], schema[:3])
+        standardize_features(spark, f"{tmp_path}/scaler", fewer)

@@ -167,7 +167,9 @@ def test_a_saved_model_loads_unchanged_and_a_broken_one_not_at_all(spark, odd, t
     model = RankModel(Scaler(("b", "a"), (0.1, -2.0), (1 / 3, 5.0)), (1e-300, -0.7))
     save_model(spark, model, str(tmp_path / "model"))
     assert load_model(spark, str(tmp_path / "model")) == model
-    with pytest.raises(InputError, match="'unheard of' .* has no weights"):
+    with pytest.raises(InputError, match="'unheard of' .* has no features"):
         load_model(spark, path_of(odd, "rank_models"), "unheard of")
-    with pytest.raises(InputError, match="lacks a feature name, mean, scale or weight"):
+    with pytest.raises(InputError, match="lacks a feature's weight"):
+        load_model(spark, write_table(tmp_path / "w.parquet", [("a", 1, 0.0, 1.0, None)], MODEL))
+    with pytest.raises(InputError, match="lacks a feature's name, ordinal, mean or scale"):
         load_model(spark, write_table(tmp_path / "m.parquet", [("a", 1, 0.0, None, 1.0)], MODEL))
