@@ -78,6 +78,9 @@ JOBS = (
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skiprank", description="Learning to rank from clicks.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
@@ -95,9 +98,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, master, shown_rows = (options.pop(name) for name in ("job", "master", "show"))
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skiprank").setLevel(logging.INFO)
-    spark = build_session(master)
+    spark = build_session(master, settings)
     try:
         with scratch_scope(spark):
             result = job(spark, **options)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.plans.scratch import materialize_with
-from skiprank.plans.sizing import fits_broadcast, lookup_table
+from skiprank.plans.sizing import fits_broadcast, lookup_table, shuffled
 
 _START_LENGTH = 4
 
@@ -29,7 +29,7 @@ def containment_join(
     if fits:
         met = offers.join(F.broadcast(anchored), "_anchor")
     else:
-        met = _plausible(offers, anchored).join(anchored.hint("merge"), "_anchor")
+        met = _plausible(offers, anchored).join(shuffled(anchored), "_anchor")
     return met.where(F.contains(text, needle)).drop("_anchor")
 
 

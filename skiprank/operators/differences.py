@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skiprank.errors import InputError
 from skiprank.functions.numbers import unsigned_zero
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import lookup_table, splittable
+from skiprank.plans.sizing import lookup_table, shuffled, splittable
 from skiprank.schemas import DOC_ID, FEATURES, NOT_PREFERRED, PREFERRED, diff_name, require_columns
 
 SCOPES = ("query", "document")
@@ -52,7 +52,7 @@ class FeatureLookup:
     def named_by(self, pairs: DataFrame) -> Self:
         """The look-up narrowed to the rows that some pair names, at either end."""
         named = _named_documents(pairs, self.context)
-        return replace(self, rows=self.rows.join(named, named.columns, "left_semi"))
+        return replace(self, rows=self.rows.join(shuffled(named), named.columns, "left_semi"))
 
     def differences(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose documents are both known, with preferred minus other per feature."""
@@ -74,7 +74,7 @@ class FeatureLookup:
         for end in (PREFERRED, NOT_PREFERRED):
             key = [*self.context, end]
             side = known.toDF(*key, f"has_{end}", *(f"{end}_{f}" for f in self.features))
-            joined = joined.join(side, key, how)
+            joined = joined.join(shuffled(side), key, how)
         differences = (
             (F.col(f"{PREFERRED}_{f}") - F.col(f"{NOT_PREFERRED}_{f}")).alias(diff_name(f))
             for f in self.features

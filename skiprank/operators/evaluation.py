@@ -12,7 +12,7 @@ from skiprank.functions.numbers import NOISE, comparable, credit
 from skiprank.model import RankModel
 from skiprank.operators.differences import mirror
 from skiprank.plans.groups import Groups
-from skiprank.plans.sizing import local_frame
+from skiprank.plans.sizing import local_frame, shuffled
 from skiprank.schemas import BASELINE, DOC_ID, LONG, STRING, diff_name, schema_of
 
 NDCG_DEPTH = 10
@@ -93,7 +93,7 @@ def replay_clicks(
     lists = Groups.measure(click_log, "list_id", cost=max(1, len(models)))
     shown = (
         click_log.where(F.isnotnull("clicked"))
-        .join(scored, ["query", DOC_ID])
+        .join(shuffled(scored), ["query", DOC_ID])
         .select("list_id", "position", "clicked", *scores)
     )
 

@@ -16,6 +16,7 @@ from skiprank.functions.text import contained_in, text_array, tokens, words
 from skiprank.operators.codes import CodeBook
 from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize
+from skiprank.plans.sizing import shuffled
 from skiprank.schemas import (
     BASELINE,
     CODED_FIELDS,
@@ -87,9 +88,8 @@ class CandidateLists:
 
     def _joined_with_cosines(self, texts: Mapping[str, Sequence[str]]) -> DataFrame:
         compute = partial(_cosines, member=self._member, texts=texts)
-        # There is a cosine per candidate, however small the planner's estimate may be.
-        cosines = self.groups.separately(self._rows, compute).hint("merge")
-        # A candidate without tokens has none, and scores 0.
+        cosines = shuffled(self.groups.separately(self._rows, compute))
+        # A candidate without tokens has no cosine, and scores 0.
         joined = self._rows.join(cosines, [self.groups.key, self._member], "left")
         return joined.fillna(0.0, list(texts))
 

@@ -20,7 +20,7 @@ from skiprank.operators.ranking import TOP_K, best_first
 from skiprank.plans.groups import top_k
 from skiprank.plans.limits import BROADCAST_BYTES, task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import across_cores, lookup_table, measured
+from skiprank.plans.sizing import across_cores, lookup_table, measured, shuffled
 from skiprank.schemas import DOC_ID, TEXT_FIELDS
 
 # Room for one term of ordinary length in a broadcast vocabulary.
@@ -131,7 +131,7 @@ class TextSearch:
         """The exact cosine of each distinct ``query_id`` and ``doc_id`` in ``candidates``."""
         return _cosines(
             candidates.distinct()
-            .join(documents, "doc_id")
+            .join(shuffled(documents), "doc_id")
             .select("query_id", "doc_id", "squares", F.inline("shared"))
             .join(self._query_terms, ["query_id", "term"])
         )

@@ -8,7 +8,7 @@ from skiprank.functions.text import or_empty
 from skiprank.operators.ranking import sheet_order
 from skiprank.plans.groups import first_row
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import splittable
+from skiprank.plans.sizing import shuffled, splittable
 from skiprank.schemas import BASELINE, DOC_ID, DOCUMENT_COLUMNS, FEATURE_ROWS, TEXT_FIELDS
 
 
@@ -33,7 +33,7 @@ def stale_lists(features: DataFrame, catalog: DataFrame) -> DataFrame:
     texts = F.array(*map(or_empty, TEXT_FIELDS))
     stored = features.select("query", DOC_ID, texts.alias("stored")).distinct()
     return (
-        stored.join(catalog.select(DOC_ID, texts.alias("current")), DOC_ID, "left")
+        stored.join(shuffled(catalog.select(DOC_ID, texts.alias("current"))), DOC_ID, "left")
         .groupBy("query")
         .agg(
             F.count("*").alias("documents"),

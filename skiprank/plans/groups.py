@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import measured
+from skiprank.plans.sizing import measured, shuffled
 
 Order = Sequence[Column | str]
 
@@ -71,16 +71,13 @@ class Groups:
         return rows.repartition(task_count(rows.sparkSession), *columns)
 
     def join(self, rows: DataFrame, side: DataFrame, member: str, how: str = "inner") -> DataFrame:
-        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated.
-
-        Both sides grow with the data, so neither is broadcast, however well its files compress.
-        """
+        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated."""
         if not self.heavy:
-            return rows.join(side.hint("merge"), self.key, how)
+            return rows.join(shuffled(side), self.key, how)
         salts = self._salts(rows)
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), salts))
         repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated.hint("merge"), [self.key, _SALT], how).drop(_SALT)
+        return salted.join(shuffled(repeated), [self.key, _SALT], how).drop(_SALT)
 
     def with_totals(
         self, rows: DataFrame, totals: Mapping[str, Column], member: str, within: Sequence[str] = ()
@@ -99,7 +96,7 @@ class Groups:
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), self._salts(rows)))
         parts = salted.groupBy(*group, _SALT).agg(*_sums(totals))
         sums = parts.withColumns({name: F.sum(name).over(whole_group) for name in totals})
-        return salted.drop(*totals).join(sums, [*group, _SALT]).drop(_SALT)
+        return salted.drop(*totals).join(shuffled(sums), [*group, _SALT]).drop(_SALT)
 
     def with_running_totals(
         self,

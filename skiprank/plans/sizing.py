@@ -50,7 +50,15 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     to split hot keys.
     """
     stored, fits = measured(rows, label)
-    return F.broadcast(stored) if fits else stored.hint("merge")
+    return F.broadcast(stored) if fits else shuffled(stored)
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark a join whose sides both grow with the data, so that neither is broadcast.
+
+    Spark would go by file size, and repetitive Parquet can be a hundred times larger in memory.
+    """
+    return side.hint("merge")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
