@@ -16,6 +16,8 @@ DEFAULT_TOLERANCE = 0.002
 # Shares of the Newton step that one pass over the rows tries side by side. With 0 among them, a
 # step never makes the loss worse.
 _STEP_SHARES = np.array([1.0, 0.5, 0.15, 0.0])
+# All shares shrink by this factor when none of them helped, and grow back when the longest won.
+_REACH_FACTOR = 5
 _NARROWING = 0.3
 _MAX_STEPS = 300
 
@@ -63,47 +65,54 @@ class Descent:
 
     def advance(self, sums: np.ndarray, used: np.ndarray | bool = True) -> None:
         """Move to the best trial and plan the next. Features not ``used`` keep their weight 0."""
-        points, width = self.trials[:, :-1], self.trials[0, -1]
-        sums = self.cost * sums
-        smooth = (points**2).sum(axis=1) / 2 + sums[:, 1]
-        # Of steps that are equally good up to summation noise, the longest is taken.
-        chosen = int(np.argmax(smooth <= smooth.min() * (1.0 + 1e-13)))
-        point, size = points[chosen], points.shape[1]
-        (hinge, _, slope), pull, drift, bend = np.split(sums[chosen], [3, 3 + size, 3 + 2 * size])
-        pull, bend = pull * used, bend.reshape(size, size)
+        chosen = self._best_trial(self.cost * sums[:, 1])
+        point, width = self.trials[chosen, :-1], self.trials[chosen, -1]
+        size = len(point)
+        parts = np.split(self.cost * sums[chosen], [3, 3 + size, 3 + 2 * size])
+        (hinge, _, slope), pull, drift, bend = parts
+        pull, drift, bend = pull * used, drift * used, bend.reshape(size, size)
 
         objective = point @ point / 2 + hinge
+        self._record(point, objective, dual_objective=slope - pull @ pull / 2)
+
+        gradient, varying = point - pull, used & (bend.diagonal() > 0)
+        smoothing_gap = hinge - slope + point @ pull
+        centred = gradient @ _newton_step(gradient, bend, varying) <= smoothing_gap
+        if centred and smoothing_gap > 0.5 * self.tolerance * objective:
+            # Narrow the hinge, and aim at where that will move the minimum.
+            gradient = gradient - (1.0 - _NARROWING) * drift
+            width *= _NARROWING
+        steps = np.outer(self._reach * _STEP_SHARES, _newton_step(gradient, bend, varying))
+        self.trials = np.column_stack([point - steps, np.full(len(steps), width)])
+
+    def _best_trial(self, smooth_losses: np.ndarray) -> int:
+        """Of the trials that are best up to summation noise, the one with the longest step."""
+        smooth = (self.trials[:, :-1] ** 2).sum(axis=1) / 2 + smooth_losses
+        chosen = int(np.argmax(smooth <= smooth.min() * (1.0 + 1e-13)))
+        if _STEP_SHARES[chosen] == 0:
+            self._reach /= _REACH_FACTOR
+        elif _STEP_SHARES[chosen] == 1:
+            self._reach = min(1.0, self._reach * _REACH_FACTOR)
+        return chosen
+
+    def _record(self, point: np.ndarray, objective: float, dual_objective: float) -> None:
         if objective < self.objective:
             self.weights, self.objective = point + 0.0, float(objective)
-        self.lower_bound = max(self.lower_bound, float(slope - pull @ pull / 2))
+        self.lower_bound = max(self.lower_bound, float(dual_objective))
         self._steps += 1
-        if self.done:
-            return
-        if self._steps >= _MAX_STEPS:
+        if self._steps >= _MAX_STEPS and not self.done:
             raise ConvergenceError(
                 f"the SVM objective {self.objective} stays above its bound {self.lower_bound}"
             )
 
-        inverse = _inverse_curvature(bend, used & (bend.diagonal() > 0))
-        gradient = point - pull
-        smoothing_gap = hinge - slope + point @ pull
-        centred = gradient @ inverse @ gradient <= smoothing_gap
-        if centred and smoothing_gap > 0.5 * self.tolerance * objective:
-            # Narrow the hinge, and aim at where that will move the minimum.
-            gradient = gradient - (1.0 - _NARROWING) * drift * used
-            width *= _NARROWING
-        if chosen == len(_STEP_SHARES) - 1:
-            self._reach *= 0.2
-        elif chosen == 0:
-            self._reach = min(1.0, self._reach * 5)
-        steps = np.outer(self._reach * _STEP_SHARES, inverse @ gradient)
-        self.trials = np.column_stack([point - steps, np.full(len(steps), width)])
 
+def _newton_step(gradient: np.ndarray, bend: np.ndarray, varying: np.ndarray) -> np.ndarray:
+    """Solve ``(I + bend) step = gradient``.
 
-def _inverse_curvature(bend: np.ndarray, varying: np.ndarray) -> np.ndarray:
-    """The inverse of ``I + bend`` on the varying features, stable even if some are collinear."""
-    inverse = np.eye(len(bend))
-    block = np.ix_(varying, varying)
-    values, vectors = np.linalg.eigh(bend[block])
-    inverse[block] = (vectors / (1.0 + np.maximum(values, 0.0))) @ vectors.T
-    return inverse
+    Over very many rows ``bend`` dwarfs the identity, which is all that keeps collinear features
+    solvable. In the eigenbasis the two are added without loss.
+    """
+    values, vectors = np.linalg.eigh(bend[np.ix_(varying, varying)])
+    step = gradient.copy()
+    step[varying] = vectors @ (gradient[varying] @ vectors / (1.0 + np.maximum(values, 0.0)))
+    return step

@@ -77,6 +77,11 @@ def test_separable_collinear_and_badly_scaled_rows_converge(seed, size, log_cost
     assert descent.lower_bound <= descent.objective * (1 + 1e-9)
 
 
+def test_collinear_features_converge_at_the_weight_of_a_trillion_pairs():
+    x = np.outer([1, 1, 1, 1, -1], np.random.default_rng(0).normal(size=9))
+    assert descend(x, 2e14).objective == pytest.approx(2 * 2e14, rel=0.002)
+
+
 def test_the_fit_is_at_least_as_good_as_mllibs(spark, odd):
     x = stored_rows(odd)[DIFFERENCES].to_numpy()
     mirrored = [(label, Vectors.dense(row * (2 * label - 1))) for row in x for label in (1.0, 0.0)]
