@@ -52,17 +52,17 @@ def check_side_by_side(request, spark, names, folder):
 
 
 @pytest.fixture(scope="module")
-def standard_checks(request, session, tables):
+def standard_runs(request, session, tables):
     return check_side_by_side(request, session, STATED, tables)
 
 
 @pytest.fixture(scope="module")
-def odd_checks(request, session, odd):
+def odd_runs(request, session, odd):
     return check_side_by_side(request, session, STATED, odd)
 
 
 @pytest.fixture(scope="module")
-def empty_checks(request, session, odd, tmp_path_factory):
+def empty_runs(request, session, odd, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in SCHEMAS.items():
         write_table(path_of(folder, name), [], schema)
@@ -71,26 +71,26 @@ def empty_checks(request, session, odd, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def large_plan_checks(request, session, odd):
+def large_plan_runs(request, session, odd):
     with settings(session, LARGE_DATA_PLANS):
         return check_side_by_side(request, session, SIZE_AWARE, odd)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_standard_tables(standard_checks, name):
-    standard_checks[name].result()
+def test_on_the_standard_tables(standard_runs, name):
+    standard_runs[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(odd_checks, name):
-    odd_checks[name].result()
+def test_on_odd_rows(odd_runs, name):
+    odd_runs[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(empty_checks, name):
-    empty_checks[name].result()
+def test_on_empty_tables(empty_runs, name):
+    empty_runs[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_with_the_plans_for_large_data(large_plan_checks, name):
-    large_plan_checks[name].result()
+def test_with_the_plans_for_large_data(large_plan_runs, name):
+    large_plan_runs[name].result()
