@@ -93,7 +93,7 @@ def deal(
 
     limit = GROUP_ROWS.get(keys.sparkSession)
     wanted = {name for name, _ in cuts}
-    buckets = Groups("bucket", tuple(b for b, n in histogram if b in wanted and n > limit))
+    buckets = Groups("bucket", heavy=any(b in wanted and n > limit for b, n in histogram))
     placed = buckets.with_position(tickets.where(F.col("bucket").isin(*wanted)), ["lot", key])
     found = placed.where(F.col("position").isin(*(place for _, place in cuts))).collect()
     last = {(row.bucket, row.position): (F.lit(row.lot), F.lit(row[key])) for row in found}

@@ -6,7 +6,7 @@ sample of the key column; the methods then split just those groups, with identic
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 
 from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import measured, shuffled
+from skiprank.plans.sizing import lookup_table, measured, shuffled
 
 Order = Sequence[Column | str]
 
-# Only the largest groups are listed, so any other holds less than 1/4096 of the rows.
-_MAX_HEAVY_KEYS = 4096
 # The sample is as dense as it takes to see a group at the limit this many times.
 _SIGHTINGS = 100
 _MAX_SALTS = 1024
+_HEAVY_KEY = "_heavy_key"
 _SALT = "_salt"
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping column, never null, and those of its values that have too many rows for a task."""
+    """A grouping column, never null, and whether any of its groups has too many rows for a task.
+
+    ``heavy_keys`` is the table of those groups. Without it, ``heavy`` speaks for all groups.
+    """
 
     key: str
-    heavy: tuple = ()
+    heavy: bool = False
+    heavy_keys: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, cost: int = 1) -> Self:
@@ -43,8 +46,8 @@ class Groups:
         limit = max(1, GROUP_ROWS.get(rows.sparkSession) // cost)
         fraction = min(1.0, _SIGHTINGS / limit)
         sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), key)
-        return cls(key, tuple(row[key] for row in largest.limit(_MAX_HEAVY_KEYS).collect()))
+        keys = sizes.where(F.col("count") > limit * fraction).select(F.col(key).alias(_HEAVY_KEY))
+        return cls(key) if keys.isEmpty() else cls(key, True, lookup_table(keys, "heavy-keys"))
 
     def separately(
         self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]
@@ -53,10 +56,11 @@ class Groups:
 
         The light groups then keep their cheaper plan, at the price of reading ``rows`` twice.
         """
-        if not self.heavy:
+        if self.heavy_keys is None:
             return compute(rows, self)
-        light = compute(rows.where(~self._is_heavy()), replace(self, heavy=()))
-        return light.unionByName(compute(rows.where(self._is_heavy()), self))
+        light = compute(self._with_heavy_keys(rows, "left_anti"), Groups(self.key))
+        heavy = compute(self._with_heavy_keys(rows, "left_semi"), Groups(self.key, heavy=True))
+        return light.unionByName(heavy)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once, so that the per-group steps that follow need no shuffle.
@@ -74,9 +78,8 @@ class Groups:
         """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated."""
         if not self.heavy:
             return rows.join(shuffled(side), self.key, how)
-        salts = self._salts(rows)
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), salts))
-        repeated = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = self._salted(rows, lambda salts: F.pmod(F.xxhash64(member), salts))
+        repeated = self._salted(side, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(shuffled(repeated), [self.key, _SALT], how).drop(_SALT)
 
     def with_totals(
@@ -93,7 +96,7 @@ class Groups:
         sums, fits = measured(rows.groupBy(*group).agg(*_sums(totals)), "totals")
         if fits:
             return rows.drop(*totals).join(F.broadcast(sums), group)
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), self._salts(rows)))
+        salted = self._salted(rows, lambda salts: F.pmod(F.xxhash64(member), salts))
         parts = salted.groupBy(*group, _SALT).agg(*_sums(totals))
         sums = parts.withColumns({name: F.sum(name).over(whole_group) for name in totals})
         return salted.drop(*totals).join(shuffled(sums), [*group, _SALT]).drop(_SALT)
@@ -106,13 +109,12 @@ class Groups:
         within: Sequence[str] = (),
     ) -> DataFrame:
         """Add the sums of ``totals``, never null, from the group's first row up to each row."""
-        group = [self.key, *within]
-        if not self.heavy:
-            return _running_totals(rows, group, order, totals)
-        rows = materialize(rows, "unordered")
-        light = _running_totals(rows.where(~self._is_heavy()), group, order, totals)
-        heavy = _sliced_running_totals(rows.where(self._is_heavy()), group, order, totals)
-        return light.unionByName(heavy)
+
+        def compute(part: DataFrame, groups: Groups) -> DataFrame:
+            plan = _sliced_running_totals if groups.heavy else _running_totals
+            return plan(part, [self.key, *within], order, totals)
+
+        return self.separately(materialize(rows, "unordered") if self.heavy else rows, compute)
 
     def with_position(
         self, rows: DataFrame, order: Order, name: str = "position", within: Sequence[str] = ()
@@ -120,12 +122,37 @@ class Groups:
         """Number each group's rows from 1. ``order`` must leave no ties."""
         return self.with_running_totals(rows, order, {name: F.lit(1)}, within)
 
-    def _is_heavy(self) -> Column:
-        return F.col(self.key).isin(*self.heavy)
+    def _with_heavy_keys(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.heavy_keys, F.col(self.key) == F.col(_HEAVY_KEY), how)
+
+    def _salted(self, rows: DataFrame, salt_among: Callable[[Column], Column]) -> DataFrame:
+        """Add a salt, chosen among many in a heavy group and among one in a light group."""
+        salts = _salt_count(rows)
+        if self.heavy_keys is not None:
+            rows = self._with_heavy_keys(rows, "left")
+            salts = F.when(F.isnull(_HEAVY_KEY), 1).otherwise(salts)
+        return rows.withColumn(_SALT, salt_among(salts)).drop(_HEAVY_KEY)
+
+
+def with_group_stats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    stats: Mapping[str, Column],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates over its group to each row, and keep the groups for which ``having`` holds.
 
-    def _salts(self, rows: DataFrame) -> Column:
-        count = min(_MAX_SALTS, 4 * task_count(rows.sparkSession))
-        return F.when(self._is_heavy(), count).otherwise(1).cast("long")
+    It needs no knowledge of hot keys. Every row is salted by ``member``, and a group's aggregates
+    are sent back to just those salts that its rows have. ``rows`` is read twice.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), _salt_count(rows)))
+    named = (value.alias(name) for name, value in stats.items())
+    summary = salted.groupBy(*keys).agg(*named, F.collect_set(_SALT).alias(_SALT))
+    if having is not None:
+        summary = summary.where(having)
+    repeated = summary.withColumn(_SALT, F.explode(_SALT))
+    return salted.join(shuffled(repeated), [*keys, _SALT]).drop(_SALT)
 
 
 def top_k(rows: DataFrame, key: str, order: Order, k: int, name: str = "position") -> DataFrame:
@@ -155,6 +182,10 @@ def with_ordinal(rows: DataFrame, order: Order, name: str = "ordinal") -> DataFr
     return _sliced_running_totals(one_group, ["_all"], order, {name: F.lit(1)}).drop("_all")
 
 
+def _salt_count(rows: DataFrame) -> Column:
+    return F.lit(min(_MAX_SALTS, 4 * task_count(rows.sparkSession))).cast("long")
+
+
 def _sums(totals: Mapping[str, Column]) -> list[Column]:
     return [F.sum(value).alias(name) for name, value in totals.items()]
 

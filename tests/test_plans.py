@@ -13,7 +13,7 @@ from skiprank import queries
 from skiprank.errors import InputError
 from skiprank.operators.containment import containment_join
 from skiprank.operators.differences import FeatureLookup
-from skiprank.plans.groups import Groups, top_k, with_ordinal
+from skiprank.plans.groups import Groups, top_k, with_group_stats, with_ordinal
 from skiprank.plans.limits import BROADCAST_BYTES, GROUP_ROWS
 from skiprank.plans.scratch import materialize, scratch_scope
 from skiprank.plans.sizing import MAX_SETTING_ROWS, collect_settings, lookup_table, splittable
@@ -44,9 +44,25 @@ def final_plan(rows):
 
 def test_only_large_groups_are_heavy(spark, skewed):
     rows = frame(spark, skewed, SCHEMA)
-    assert Groups.measure(rows, "key").heavy == ()
+    assert not Groups.measure(rows, "key").heavy
     with settings(spark, {GROUP_ROWS.key: "50"}):
-        assert Groups.measure(rows, "key").heavy == ("hot", "warm")
+        assert tuples(Groups.measure(rows, "key").heavy_keys) == [("hot",), ("warm",)]
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(100_010).withColumn("key", (F.col("id") / 20).cast("long"))
+    with settings(spark, {GROUP_ROWS.key: "15"}):
+        groups = Groups.measure(rows, "key")
+    plans = groups.separately(rows, lambda part, own: part.withColumn("split", F.lit(own.heavy)))
+    assert tuples(plans.drop("id").distinct()) == [(key, key < 5000) for key in range(5001)]
+
+
+def test_group_stats_reach_each_row_of_the_kept_groups_once(spark, skewed):
+    stats = {"size": F.count("*"), "first": F.min("member")}
+    rows = frame(spark, skewed, SCHEMA)
+    result = with_group_stats(rows, ["key"], "member", stats, F.col("size") > 5)
+    expected = [(n, 400, 0) for n in range(400)] + [(n, 60, 400) for n in range(400, 460)]
+    assert tuples(result, "member", "size", "first") == expected
 
 
 def test_running_totals_equal_a_sequential_sum(spark, any_plan, skewed):
