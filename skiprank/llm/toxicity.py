@@ -28,7 +28,8 @@ from skiprank.plans.scratch import materialize_with
 from skiprank.plans.sizing import lookup_table, shuffled
 
 _CLASSES = ("toxic", "ordinary")
-_TRIGRAMS = "before int, previous int, word int, is_toxic boolean"
+_TOTALS = ("all_toxic", "all_ordinary")
+_TRIGRAMS = "before int, bigram long, is_toxic boolean"
 # The word that stands before a text's first.
 _START = 0
 # A bigram's contexts are counted with a sketch of 32 registers.
@@ -196,7 +197,7 @@ def _shifted(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _pair(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (previous.astype(np.int64) << 32) + word
+    return previous.astype(np.int64) << 32 | word.view(np.uint32)
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,36 +206,42 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in in_portions(batch["text"]):
             word, lengths = _word_ids(texts)
             previous = _shifted(word, lengths)
-            columns = [_shifted(previous, lengths), previous, word, is_toxic[rows].repeat(lengths)]
-            yield pa.record_batch(columns, ["before", "previous", "word", "is_toxic"])
+            before, labels = _shifted(previous, lengths), is_toxic[rows].repeat(lengths)
+            yield pa.record_batch(
+                {"before": before, "bigram": _pair(previous, word), "is_toxic": labels}
+            )
 
 
 def _continuation_counts(examples: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Counts per class for bigrams, for words (``previous`` null) and for contexts (``word`` null).
+    """Counts per class for bigrams and, with ``previous`` null, for words.
 
-    The second result is the sum over all words, per class.
+    A word's row also has the totals of the bigrams that begin with it. The second result is the sum
+    over all words, per class.
     """
     in_class = {"toxic": F.col("is_toxic"), "ordinary": ~F.col("is_toxic")}
     contexts = (
         F.approx_count_distinct(F.when(belongs, F.col("before")), _CONTEXT_COUNT_ERROR).alias(name)
         for name, belongs in in_class.items()
     )
-    bigrams = examples.mapInArrow(_trigrams, _TRIGRAMS).groupBy("previous", "word").agg(*contexts)
+    bigrams = examples.mapInArrow(_trigrams, _TRIGRAMS).groupBy("bigram").agg(*contexts)
 
-    nothing = F.lit(None).cast("int")
-    seen = ((F.col(name) > 0).cast("long").alias(name) for name in _CLASSES)
+    def level(*values: Column) -> Column:
+        names = "previous", "word", *_CLASSES, *_TOTALS
+        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
+
+    previous, word = (F.shiftright(F.shiftleft("bigram", n), 32).cast("int") for n in (0, 32))
+    count, nothing, zeros = list(map(F.col, _CLASSES)), F.lit(None), [F.lit(0)] * len(_CLASSES)
     levels = F.array(
-        F.struct("previous", "word", *_CLASSES),
-        F.struct(nothing.alias("previous"), "word", *seen),
-        F.struct("previous", nothing.alias("word"), *_CLASSES),
+        level(previous, word, *count, *zeros),
+        level(nothing, word, *(F.least(n, F.lit(1)) for n in count), *zeros),
+        level(nothing, previous, *zeros, *count),
     )
     # Most bigrams were seen in a single context, which is no evidence for either class.
-    needed = F.isnull("previous") | F.isnull("word") | (F.greatest(*_CLASSES) > 1)
     counts = (
         bigrams.select(F.inline(levels))
-        .where(needed)
+        .where(F.isnull("previous") | (F.greatest(*_CLASSES) > 1))
         .groupBy("previous", "word")
-        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *_TOTALS)))
     )
     over_words = (F.sum(F.when(F.isnull("previous"), F.col(name))) for name in _CLASSES)
     counts, *class_totals = materialize_with(counts, "continuations", *over_words)
@@ -245,14 +252,14 @@ def _telling_expressions(
     counts: DataFrame, class_totals: list[int], smoothing: Smoothing
 ) -> DataFrame:
     """The expressions that keep their own counts, with the totals that these are shares of."""
-    totals = [f"all_{name}" for name in _CLASSES]
     words = counts.where(F.isnull("previous"))
-    contexts = counts.where(F.isnull("word")).drop("word").toDF("previous", *totals)
-    expressions = words.withColumns(dict(zip(totals, map(F.lit, class_totals)))).unionByName(
-        counts.dropna().join(shuffled(contexts), "previous")
+    # What follows a word that only one class uses cannot be compared between the classes.
+    contexts = words.where(F.least(*_TOTALS) > 0).select(F.col("word").alias("previous"), *_TOTALS)
+    expressions = words.withColumns(dict(zip(_TOTALS, map(F.lit, class_totals)))).unionByName(
+        counts.drop(*_TOTALS).join(shuffled(contexts), "previous")
     )
 
-    hits, trials = ([F.col(name).cast("double") for name in names] for names in (_CLASSES, totals))
+    hits, trials = ([F.col(name).cast("double") for name in names] for names in (_CLASSES, _TOTALS))
     apart = total(map(_binomial_log_likelihood, hits, trials))
     evidence = 2 * (apart - _binomial_log_likelihood(total(hits), total(trials)))
     rates = hits[0] * trials[1], hits[1] * trials[0]
