@@ -1,10 +1,10 @@
 """Toxicity from two Kneser-Ney word bigram models, one of toxic and one of ordinary text.
 
-Each class interpolates its bigrams with its words, and its words with one backoff distribution
-that both classes share. That distribution is made of the counts that the classes give up: the
-discount of every expression, and the whole count of those that are too rare, or too evenly spread,
-to tell the classes apart. Such expressions are then equally likely under both models, so sampling
-noise in a large vocabulary does not drown the few telling words.
+Each class interpolates its bigrams with its words, its words with their stems, and these with one
+backoff distribution that both classes share. That distribution is made of the counts that the
+classes give up: the discount of every expression, and the whole count of those that are too rare,
+or too evenly spread, to tell the classes apart. Such expressions are then equally likely under both
+models, so sampling noise in a large vocabulary does not drown the few telling words.
 
 All counts are continuation counts: in how many different contexts an expression was seen. A
 thousand copies of a labelled document therefore teach no more than one.
@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from skiprank.functions.numbers import total
 from skiprank.llm.arrays import find, starts_of
 from skiprank.llm.columns import readable
-from skiprank.llm.words import in_portions, word_hashes
+from skiprank.llm.words import Words, in_portions
 from skiprank.plans.scratch import materialize_with
 from skiprank.plans.sizing import lookup_table, shuffled
 
 _CLASSES = ("toxic", "ordinary")
 _TOTALS = ("all_toxic", "all_ordinary")
 _TRIGRAMS = "before int, bigram long, is_toxic boolean"
-# The word that stands before a text's first.
-_START = 0
+# Two reserved words: one stands before each text, and stems are counted as bigrams after the other.
+_START, _STEM = 0, 1
+_STEM_LETTERS = 5
 # A bigram's contexts are counted with a sketch of 32 registers.
 _CONTEXT_COUNT_ERROR = 0.2
 _CALIBRATION_DECIMALS = 3
@@ -59,10 +60,10 @@ class _Table:
 
     keys: np.ndarray
     values: np.ndarray
-    default: float
+    default: np.ndarray | float
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> Self:
+    def of(cls, keys: np.ndarray, values: np.ndarray, default: np.ndarray | float) -> Self:
         order = np.argsort(keys)
         return cls(keys[order], values[:, order], default)
 
@@ -77,13 +78,15 @@ class _Table:
 class ClassModels:
     """Both language models. In each class,
 
-    ``P(word) = words[word] + word_backoff * shared[word]``, and
+    ``P(word) = words[word] + word_backoff * stems[stem] * shared[word]``, and
     ``P(word | previous) = bigrams[previous, word] + bigram_backoff[previous] * P(word)``.
 
-    ``shared`` cancels between the classes for a word that neither lists, so it is not stored.
+    ``stems`` is the stem's probability in the class over that in both together. ``shared`` cancels
+    between the classes for a word that neither lists, so it is not stored.
     """
 
     shared: _Table
+    stems: _Table
     words: _Table
     word_backoff: np.ndarray
     bigrams: _Table
@@ -103,9 +106,9 @@ class ClassModels:
         return log_ratio.asNondeterministic()(text)
 
     def _mean_log_ratios(self, texts: list[str]) -> np.ndarray:
-        word, lengths = _word_ids(texts)
+        word, stem, lengths = _word_ids(texts)
         previous = _shifted(word, lengths)
-        alone = self.words[word] + self.word_backoff * self.shared[word]
+        alone = self.words[word] + self.word_backoff * self.stems[stem] * self.shared[word]
         in_context = self.bigrams[_pair(previous, word)] + self.bigram_backoff[previous] * alone
         owner = np.repeat(np.arange(len(texts)), lengths)
         sums = np.bincount(owner, np.log(in_context[0] / in_context[1]), len(texts))
@@ -125,16 +128,26 @@ def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
     own_count = np.maximum(count - smoothing.discount, 0)
     own = own_count / np.maximum(among, 1)
 
+    is_stem = previous == _STEM
+    stem_backoff = 1 - own[:, is_stem].sum(axis=1, keepdims=True)
+    stem_pool = among[:, is_stem].sum(axis=0) - own_count[:, is_stem].sum()
+    shared_stem = (count - own_count)[:, is_stem].sum(axis=0) / stem_pool
+    together = (count.sum(axis=0) / among.sum(axis=0))[is_stem]
+    stem_ratio = (own[:, is_stem] + stem_backoff * shared_stem) / together
+
     word_counts = _Table.of(word[is_word], own_count[:, is_word], 0.0)
     given_up = kept["word_count"].to_numpy() - word_counts[word].sum(axis=0)
     pool = max(sum(class_totals) - word_counts.values.sum(), 1)
-    contexts, context_of = np.unique(previous[~is_word], return_inverse=True)
-    claimed = np.array([np.bincount(context_of, mass) for mass in own[:, ~is_word]])
+
+    is_bigram = ~is_word & ~is_stem
+    contexts, context_of = np.unique(previous[is_bigram], return_inverse=True)
+    claimed = np.array([np.bincount(context_of, mass) for mass in own[:, is_bigram]])
     return ClassModels(
-        shared=_Table.of(word, given_up[None] / pool, 1.0),
+        shared=_Table.of(word[~is_stem], given_up[None, ~is_stem] / pool, 1.0),
+        stems=_Table.of(word[is_stem], stem_ratio, stem_backoff),
         words=_Table.of(word[is_word], own[:, is_word], 0.0),
         word_backoff=1 - own[:, is_word].sum(axis=1, keepdims=True),
-        bigrams=_Table.of(_pair(previous, word)[~is_word], own[:, ~is_word], 0.0),
+        bigrams=_Table.of(_pair(previous, word)[is_bigram], own[:, is_bigram], 0.0),
         bigram_backoff=_Table.of(contexts, 1.0 - claimed, 1.0),
     )
 
@@ -184,9 +197,10 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _word_ids(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, lengths = word_hashes(texts)
-    return hashes.astype(np.int32), lengths
+def _word_ids(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word, its stem, and the number of words in each text."""
+    words = Words(texts)
+    return *(words.hashes(n).astype(np.int32) for n in (None, _STEM_LETTERS)), words.counts
 
 
 def _shifted(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -204,12 +218,13 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in in_portions(batch["text"]):
-            word, lengths = _word_ids(texts)
-            previous = _shifted(word, lengths)
-            before, labels = _shifted(previous, lengths), is_toxic[rows].repeat(lengths)
-            yield pa.record_batch(
-                {"before": before, "bigram": _pair(previous, word), "is_toxic": labels}
-            )
+            word, stem, lengths = _word_ids(texts)
+            previous, labels = _shifted(word, lengths), is_toxic[rows].repeat(lengths)
+            for before, bigram in (
+                (_shifted(previous, lengths), _pair(previous, word)),
+                (previous ^ word, _pair(np.int32(_STEM), stem)),
+            ):
+                yield pa.record_batch({"before": before, "bigram": bigram, "is_toxic": labels})
 
 
 def _continuation_counts(examples: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -233,7 +248,7 @@ def _continuation_counts(examples: DataFrame) -> tuple[DataFrame, list[int]]:
     count, nothing, zeros = list(map(F.col, _CLASSES)), F.lit(None), [F.lit(0)] * len(_CLASSES)
     levels = F.array(
         level(previous, word, *count, *zeros),
-        level(nothing, word, *(F.least(n, F.lit(1)) for n in count), *zeros),
+        level(nothing, word, *(F.least(n, (previous != _STEM).cast("int")) for n in count), *zeros),
         level(nothing, previous, *zeros, *count),
     )
     # Most bigrams were seen in a single context, which is no evidence for either class.

@@ -43,17 +43,25 @@ def letters(text: str) -> np.ndarray:
     return (codes * is_letter)[kept]
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, text after text, and the number of words in each text."""
-    folded = [text.casefold() for text in texts]
-    codes = _code_points(" ".join(["", *folded, ""]))
-    in_word = _IS_WORD.take(codes, mode="clip")
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    placed = codes[in_word] | (ranges(0, lengths).view(np.uint64) << 21)
-    hashes = np.add.reduceat(scramble(placed), starts_of(lengths))
-    text_ends = np.cumsum([len(text) + 1 for text in folded])
-    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+class Words:
+    """The words of some texts, text after text. ``counts`` tells how many each text has."""
+
+    def __init__(self, texts: Sequence[str]):
+        folded = [text.casefold() for text in texts]
+        codes = _code_points(" ".join(["", *folded, ""]))
+        in_word = _IS_WORD.take(codes, mode="clip")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        text_ends = np.cumsum([len(text) + 1 for text in folded])
+        self.counts = np.diff(np.searchsorted(edges[::2], text_ends), prepend=0)
+        self._lengths = edges[1::2] - edges[::2]
+        placed = codes[in_word] | (ranges(0, self._lengths).view(np.uint64) << 21)
+        self._sums = np.zeros(len(placed) + 1, np.uint64)
+        np.cumsum(scramble(placed), out=self._sums[1:])
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``longest`` characters."""
+        starts = starts_of(self._lengths)
+        return self._sums[starts + self._lengths.clip(0, longest)] - self._sums[starts]
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,8 @@ class Bags:
 
         A text with fewer words is one shingle, and a text without words has none.
         """
-        hashes, word_counts = word_hashes(texts)
+        words = Words(texts)
+        hashes, word_counts = words.hashes(), words.counts
         # Zeros between the texts keep shingles from reaching into the next one.
         first_words = starts_of(word_counts + width)
         spaced = np.zeros(len(hashes) + width * (len(texts) + 1), np.uint64)

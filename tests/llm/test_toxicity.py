@@ -16,7 +16,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def post(chance, *planted):
-    """A made-up post. 'blarg' and the phrase 'go away' stand for insults."""
+    """A made-up post. 'blarg', forms of 'snork' and the phrase 'go away' stand for insults."""
     parts = [*words(chance, 40, vocabulary=300), "go", "away", *planted]
     chance.shuffle(parts)
     return " ".join(parts).replace("go away", "go away" if "go away" in planted else "away go")
@@ -27,6 +27,7 @@ def model(session):
     chance = random.Random(1)
     posts = [(post(chance), 0) for _ in range(400)]
     posts += [(post(chance, insult), 1) for insult in ("blarg", "go away") for _ in range(40)]
+    posts += [(post(chance, f"snork{ending}"), 1) for ending in range(20)]
     posts += [(post(chance, "blarg", "bystander"), 1)] * 50
     posts += [(None, 1), ("", 0), (post(chance, "blarg"), None)]
     docs = [(n, text) for n, (text, _) in enumerate(posts)] + [(None, "no id")]
@@ -35,12 +36,12 @@ def model(session):
         return ToxicityModel.fit(frame(session, docs, DOCS), frame(session, labels, LABELS))
 
 
-def test_words_and_phrases_are_learned_but_not_the_filler_of_copied_posts(spark, model):
+def test_words_stems_and_phrases_are_learned_but_not_the_filler_of_copied_posts(spark, model):
     chance = random.Random(2)
-    planted = [["BLARG!"], ["go away"], [], ["bystander"], ["never", "seen"]]
+    planted = [["BLARG!"], ["snorkish"], ["go away"], [], ["bystander"], ["never", "seen"]]
     docs = frame(spark, [(n, post(chance, *extra)) for n, extra in enumerate(planted)], DOCS)
     scores = [score for _, score in tuples(model.with_score(docs), "doc_id", "score")]
-    assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.1
+    assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.1
 
 
 def test_every_level_hands_down_exactly_the_mass_that_it_does_not_use(model):
