@@ -16,7 +16,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +28,11 @@ from skiprank.plans.sizing import lookup_table, shuffled
 
 _CLASSES = ("toxic", "ordinary")
 _TOTALS = ("all_toxic", "all_ordinary")
-_TRIGRAMS = "before int, bigram long, is_toxic boolean"
-# Two reserved words: one stands before each text, and stems are counted as bigrams after the other.
-_START, _STEM = 0, 1
+_TOKENS = "before int, previous int, word int, stem int, is_toxic boolean"
+# Reserved words. One stands before each text, and the others name the lower levels of the model.
+_START, _WORD, _STEM, _CONTEXT = range(4)
 _STEM_LETTERS = 5
-# A bigram's contexts are counted with a sketch of 32 registers.
+# An expression's contexts are counted with a sketch of 32 registers.
 _CONTEXT_COUNT_ERROR = 0.2
 _CALIBRATION_DECIMALS = 3
 _CALIBRATION_STEPS = 100
@@ -117,10 +116,18 @@ class ClassModels:
 
 def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
     """Count all ``examples``, which have ``text`` and ``is_toxic``."""
-    counts, class_totals = _continuation_counts(examples)
-    kept = _telling_expressions(counts, class_totals, smoothing).toArrow()
-    is_word = pc.is_null(kept["previous"]).to_numpy()
-    previous, word = (kept[name].fill_null(_START).to_numpy() for name in ("previous", "word"))
+    tokens = examples.mapInArrow(_tokens, _TOKENS)
+    counts, level_totals = _lower_levels(tokens)
+    expressions = _bigrams(tokens, counts)
+    for level, totals in level_totals.items():
+        own_rows = counts.where(F.col("previous") == level)
+        expressions = expressions.union(own_rows.select("*", *map(F.lit, totals)))
+    word_count = total(map(F.col, _CLASSES)).alias("word_count")
+    words = counts.where(F.col("previous") == _WORD).select("word", word_count)
+    kept = _most_telling(expressions, smoothing).join(shuffled(words), "word", "left").toArrow()
+
+    previous, word = kept["previous"].to_numpy(), kept["word"].to_numpy()
+    is_word, is_stem = previous == _WORD, previous == _STEM
     count, among = (
         np.array([kept[prefix + name].to_numpy() for name in _CLASSES], float)
         for prefix in ("", "all_")
@@ -128,7 +135,6 @@ def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
     own_count = np.maximum(count - smoothing.discount, 0)
     own = own_count / np.maximum(among, 1)
 
-    is_stem = previous == _STEM
     stem_backoff = 1 - own[:, is_stem].sum(axis=1, keepdims=True)
     stem_pool = among[:, is_stem].sum(axis=0) - own_count[:, is_stem].sum()
     shared_stem = (count - own_count)[:, is_stem].sum(axis=0) / stem_pool
@@ -137,7 +143,7 @@ def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
 
     word_counts = _Table.of(word[is_word], own_count[:, is_word], 0.0)
     given_up = kept["word_count"].to_numpy() - word_counts[word].sum(axis=0)
-    pool = max(sum(class_totals) - word_counts.values.sum(), 1)
+    pool = max(sum(level_totals[_WORD]) - word_counts.values.sum(), 1)
 
     is_bigram = ~is_word & ~is_stem
     contexts, context_of = np.unique(previous[is_bigram], return_inverse=True)
@@ -214,77 +220,79 @@ def _pair(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return previous.astype(np.int64) << 32 | word.view(np.uint32)
 
 
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in in_portions(batch["text"]):
             word, stem, lengths = _word_ids(texts)
-            previous, labels = _shifted(word, lengths), is_toxic[rows].repeat(lengths)
-            for before, bigram in (
-                (_shifted(previous, lengths), _pair(previous, word)),
-                (previous ^ word, _pair(np.int32(_STEM), stem)),
-            ):
-                yield pa.record_batch({"before": before, "bigram": bigram, "is_toxic": labels})
+            previous = _shifted(word, lengths)
+            yield pa.record_batch(
+                [_shifted(previous, lengths), previous, word, stem, is_toxic[rows].repeat(lengths)],
+                ["before", "previous", "word", "stem", "is_toxic"],
+            )
 
 
-def _continuation_counts(examples: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Counts per class for bigrams and, with ``previous`` null, for words.
-
-    A word's row also has the totals of the bigrams that begin with it. The second result is the sum
-    over all words, per class.
-    """
+def _count_contexts(sightings: DataFrame) -> DataFrame:
+    """Per ``previous`` and ``word``, the number of different values of ``before`` in each class."""
     in_class = {"toxic": F.col("is_toxic"), "ordinary": ~F.col("is_toxic")}
     contexts = (
         F.approx_count_distinct(F.when(belongs, F.col("before")), _CONTEXT_COUNT_ERROR).alias(name)
         for name, belongs in in_class.items()
     )
-    bigrams = examples.mapInArrow(_trigrams, _TRIGRAMS).groupBy("bigram").agg(*contexts)
-
-    def level(*values: Column) -> Column:
-        names = "previous", "word", *_CLASSES, *_TOTALS
-        return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
-
-    previous, word = (F.shiftright(F.shiftleft("bigram", n), 32).cast("int") for n in (0, 32))
-    count, nothing, zeros = list(map(F.col, _CLASSES)), F.lit(None), [F.lit(0)] * len(_CLASSES)
-    levels = F.array(
-        level(previous, word, *count, *zeros),
-        level(nothing, word, *(F.least(n, (previous != _STEM).cast("int")) for n in count), *zeros),
-        level(nothing, previous, *zeros, *count),
-    )
-    # Most bigrams were seen in a single context, which is no evidence for either class.
-    counts = (
-        bigrams.select(F.inline(levels))
-        .where(F.isnull("previous") | (F.greatest(*_CLASSES) > 1))
-        .groupBy("previous", "word")
-        .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *_TOTALS)))
+    return sightings.groupBy("previous", "word").agg(*contexts)
+
+
+def _lower_levels(tokens: DataFrame) -> tuple[DataFrame, dict[int, list[int]]]:
+    """Count words, stems, what follows each word, and the bigrams of toxic text.
+
+    The second result has the sums over all words and over all stems, per class.
+    """
+    before, previous, word, stem = map(F.col, ("before", "previous", "word", "stem"))
+    levels = (
+        (F.lit(_WORD), word, previous),
+        (F.lit(_STEM), stem, F.hash(previous, word)),
+        (F.lit(_CONTEXT), previous, F.hash(before, word)),
+        (F.when(F.col("is_toxic"), previous), word, before),
     )
-    over_words = (F.sum(F.when(F.isnull("previous"), F.col(name))) for name in _CLASSES)
-    counts, *class_totals = materialize_with(counts, "continuations", *over_words)
-    return counts, [count or 0 for count in class_totals]
-
-
-def _telling_expressions(
-    counts: DataFrame, class_totals: list[int], smoothing: Smoothing
-) -> DataFrame:
-    """The expressions that keep their own counts, with the totals that these are shares of."""
-    words = counts.where(F.isnull("previous"))
-    # What follows a word that only one class uses cannot be compared between the classes.
-    contexts = words.where(F.least(*_TOTALS) > 0).select(F.col("word").alias("previous"), *_TOTALS)
-    expressions = words.withColumns(dict(zip(_TOTALS, map(F.lit, class_totals)))).unionByName(
-        counts.drop(*_TOTALS).join(shuffled(contexts), "previous")
+    stacked = F.stack(F.lit(len(levels)), *(column for level in levels for column in level))
+    sightings = tokens.select(stacked.alias("previous", "word", "before"), "is_toxic").dropna()
+    sums = (
+        F.zeroifnull(F.sum(F.when(previous == level, F.col(name))))
+        for level in (_WORD, _STEM)
+        for name in _CLASSES
     )
+    counts, *totals = materialize_with(_count_contexts(sightings), "continuations", *sums)
+    return counts, {_WORD: totals[:2], _STEM: totals[2:]}
+
 
+def _bigrams(tokens: DataFrame, counts: DataFrame) -> DataFrame:
+    """Count the bigrams that can make a text toxic or excuse it, with their contexts' totals.
+
+    These are the few that toxic text repeats, and all that follow a mostly toxic word.
+    """
+    previous, toxic = F.col("previous"), F.col("toxic")
+    is_context = previous == _CONTEXT
+    matters = F.when(is_context, toxic > F.col("ordinary")).otherwise(toxic > 1)
+    watched = counts.where(matters & ~previous.isin(_WORD, _STEM))
+    watched = lookup_table(watched.select(F.xxhash64(previous, "word").alias("key")), "bigrams")
+    keys = F.array(F.xxhash64(previous, "word"), F.xxhash64(F.lit(_CONTEXT), previous))
+    sightings = tokens.withColumn("key", F.explode(keys)).join(watched, "key", "left_semi")
+    contexts = counts.where(is_context).drop("previous").toDF("previous", *_TOTALS)
+    return _count_contexts(sightings).join(shuffled(contexts), "previous")
+
+
+def _most_telling(expressions: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The expressions that keep counts of their own."""
     hits, trials = ([F.col(name).cast("double") for name in names] for names in (_CLASSES, _TOTALS))
     apart = total(map(_binomial_log_likelihood, hits, trials))
     evidence = 2 * (apart - _binomial_log_likelihood(total(hits), total(trials)))
     rates = hits[0] * trials[1], hits[1] * trials[0]
     lopsided = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
-    best = (
+    return (
         expressions.where(lopsided & (evidence >= smoothing.min_evidence))
         .orderBy(evidence.desc(), "previous", "word")
         .limit(smoothing.max_expressions)
     )
-    return words.select("word", total(hits).alias("word_count")).join(F.broadcast(best), "word")
 
 
 def _binomial_log_likelihood(hits: Column, trials: Column) -> Column:
