@@ -24,7 +24,7 @@ from skiprank.llm.arrays import find, starts_of
 from skiprank.llm.columns import readable
 from skiprank.llm.words import Words, in_portions
 from skiprank.plans.scratch import materialize_with
-from skiprank.plans.sizing import lookup_table, shuffled
+from skiprank.plans.sizing import lookup_table, measured, shuffled
 
 _CLASSES = ("toxic", "ordinary")
 _TOTALS = ("all_toxic", "all_ordinary")
@@ -274,11 +274,16 @@ def _bigrams(tokens: DataFrame, counts: DataFrame) -> DataFrame:
     is_context = previous == _CONTEXT
     matters = F.when(is_context, toxic > F.col("ordinary")).otherwise(toxic > 1)
     watched = counts.where(matters & ~previous.isin(_WORD, _STEM))
-    watched = lookup_table(watched.select(F.xxhash64(previous, "word").alias("key")), "bigrams")
-    keys = F.array(F.xxhash64(previous, "word"), F.xxhash64(F.lit(_CONTEXT), previous))
-    sightings = tokens.withColumn("key", F.explode(keys)).join(watched, "key", "left_semi")
+    watched, fits = measured(watched.select(F.xxhash64(previous, "word").alias("key")), "bigrams")
+    key = F.explode(F.array(F.xxhash64(previous, "word"), F.xxhash64(F.lit(_CONTEXT), previous)))
+    if fits:
+        found = tokens.withColumn("key", key).join(F.broadcast(watched), "key", "left_semi")
+        bigrams = _count_contexts(found)
+    else:
+        counted = _count_contexts(tokens).withColumn("key", key)
+        bigrams = counted.join(shuffled(watched), "key", "left_semi").drop("key").distinct()
     contexts = counts.where(is_context).drop("previous").toDF("previous", *_TOTALS)
-    return _count_contexts(sightings).join(shuffled(contexts), "previous")
+    return bigrams.join(shuffled(contexts), "previous")
 
 
 def _most_telling(expressions: DataFrame, smoothing: Smoothing) -> DataFrame:

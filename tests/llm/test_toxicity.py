@@ -10,7 +10,7 @@ from skiprank.llm import queries
 from skiprank.llm.toxicity import ToxicityModel
 from skiprank.plans.scratch import scratch_scope
 from tests.llm.prose import DOCS, words
-from tests.support import frame, tuples
+from tests.support import LARGE_DATA_PLANS, frame, settings, tuples
 
 LABELS = "doc_id long, toxic int"
 
@@ -22,8 +22,8 @@ def post(chance, *planted):
     return " ".join(parts).replace("go away", "go away" if "go away" in planted else "away go")
 
 
-@pytest.fixture(scope="module")
-def model(session):
+@pytest.fixture(scope="module", params=[{}, LARGE_DATA_PLANS], ids=["broadcast", "shuffled"])
+def model(request, session):
     chance = random.Random(1)
     posts = [(post(chance), 0) for _ in range(400)]
     posts += [(post(chance, insult), 1) for insult in ("blarg", "go away") for _ in range(40)]
@@ -32,7 +32,7 @@ def model(session):
     posts += [(None, 1), ("", 0), (post(chance, "blarg"), None)]
     docs = [(n, text) for n, (text, _) in enumerate(posts)] + [(None, "no id")]
     labels = [(n, label) for n, (_, label) in enumerate(posts)] * 2 + [(None, 1), (-1, 1)]
-    with scratch_scope(session):
+    with scratch_scope(session), settings(session, request.param):
         return ToxicityModel.fit(frame(session, docs, DOCS), frame(session, labels, LABELS))
 
 
