@@ -3,7 +3,3 @@
 
 class InputError(ValueError):
     """An input is missing, lacks a column, or cannot serve the job it was given to."""
-
-
-class ConvergenceError(RuntimeError):
-    """An iterative fit ran out of iterations before it reached the promised accuracy."""

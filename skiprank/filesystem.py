@@ -1,18 +1,23 @@
 """The few file operations that jobs need, through the session's Hadoop configuration."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from skiprank.errors import InputError
+from skiprank.functions.labels import CSV_ENDING
+
+# Spark and Hadoop pass over names that start like this.
+_HIDDEN = ("_", ".")
 
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(path)
         self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,20 +34,47 @@ class Location:
         return [entry.getPath().getName() for entry in self.filesystem.listStatus(self.hadoop_path)]
 
     def data_files(self) -> Iterator[str]:
-        """The names of the files that Spark would read here, listed only as far as consumed."""
+        """The names of the visible files and all CSV files here, listed as far as consumed."""
         pending = [self.hadoop_path]
         while pending:
             entries = self.filesystem.listStatusIterator(pending.pop())
             while entries.hasNext():
                 entry = entries.next()
                 name = entry.getPath().getName()
-                if name.startswith(("_", ".")):
+                if name.startswith(_HIDDEN) and not name.endswith(CSV_ENDING):
                     continue
                 if entry.isDirectory():
                     pending.append(entry.getPath())
                 else:
                     yield name
 
+    def hidden_files(self, ending: str) -> list[str]:
+        """The paths of the files with this ending that Spark passes over in visible folders."""
+        if self.is_file():
+            name = self.hadoop_path.getName()
+            return [str(self.hadoop_path)] * (name.startswith(_HIDDEN) and name.endswith(ending))
+        found, level = [], re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self.hadoop_path))
+        while len(self._glob(level)):
+            entries = self._glob(f"{level}/[_.]*")
+            found += [str(entry.getPath()) for entry in entries if entry.isFile()]
+            level += "/[!_.]*"
+        return [path for path in found if path.endswith(ending)]
+
+    def uri(self) -> str:
+        return self.filesystem.makeQualified(self.hadoop_path).toUri().toString()
+
+    def copy_to(self, target: "Location") -> None:
+        ends = self.filesystem, self.hadoop_path, target.filesystem, target.hadoop_path
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self.filesystem.getConf())
+
+    def put_in_place_of(self, target: "Location") -> None:
+        """Make this file the new content of ``target``, in one step where the file system can."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self.filesystem.getConf())
+        context.rename(self.hadoop_path, target.hadoop_path, options)
+
     def require_visible_names(self) -> None:
         """Refuse a local folder in which Java, for want of a UTF-8 locale, would overlook files."""
         encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
@@ -58,6 +90,11 @@ class Location:
         modified = self.filesystem.getFileStatus(self.hadoop_path).getModificationTime()
         return f"{self.hadoop_path} {summary.getFileCount()} {summary.getLength()} {modified}"
 
-    def touch(self) -> None:
-        """Create an empty file, failing if it exists."""
-        self.filesystem.create(self.hadoop_path, False).close()
+    def create(self, content: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        stream = self.filesystem.create(self.hadoop_path, False)
+        stream.write(content.encode())
+        stream.close()
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self.filesystem.globStatus(self._jvm.org.apache.hadoop.fs.Path(pattern)) or []

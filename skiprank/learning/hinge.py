@@ -4,12 +4,15 @@ The hinge is replaced by the smooth ``(z + sqrt(z^2 + width^2)) / 2`` and minimi
 while the width shrinks (after Chapelle, "Training a Support Vector Machine in the Primal", 2007).
 A step needs only sums over the rows, which any number of tasks can add up. The smooth loss's
 slopes are a feasible point of the SVM's dual, so the same sums also bound the true minimum from
-below, and a fit stops when it has proved its accuracy.
+below, and a fit stops when it has proved its accuracy. Should rounding keep it from that proof, it
+warns and ends with its best weights, whose objective and bound tell how good they are.
 """
 
+import logging
+
 import numpy as np
 
-from skiprank.errors import ConvergenceError
+log = logging.getLogger(__name__)
 
 DEFAULT_TOLERANCE = 0.002
 
@@ -60,9 +63,13 @@ class Descent:
         self._steps = 0
 
     @property
-    def done(self) -> bool:
+    def proved(self) -> bool:
         return self.objective <= self.lower_bound * (1.0 + self.tolerance)
 
+    @property
+    def done(self) -> bool:
+        return self.proved or self._steps >= _MAX_STEPS
+
     def advance(self, sums: np.ndarray, used: np.ndarray | bool = True) -> None:
         """Move to the best trial and plan the next. Features not ``used`` keep their weight 0."""
         chosen = self._best_trial(self.cost * sums[:, 1])
@@ -100,10 +107,8 @@ class Descent:
             self.weights, self.objective = point + 0.0, float(objective)
         self.lower_bound = max(self.lower_bound, float(dual_objective))
         self._steps += 1
-        if self._steps >= _MAX_STEPS and not self.done:
-            raise ConvergenceError(
-                f"the SVM objective {self.objective} stays above its bound {self.lower_bound}"
-            )
+        if self.done and not self.proved:
+            log.warning("objective %g stays above its bound %g", self.objective, self.lower_bound)
 
 
 def _newton_step(gradient: np.ndarray, bend: np.ndarray, varying: np.ndarray) -> np.ndarray:

@@ -1,28 +1,40 @@
 """Bradley-Terry strengths of each query's documents, from their wins and losses alone.
 
 A document of strength s beats one of strength t with chance s / (s + t). One imaginary win and
-one imaginary loss against strength 1 keep unbeaten and winless documents finite. The update is
-Newman's ("Efficient computation of rankings from pairwise comparisons", 2023), halved so that all
-documents can move at once, and with momentum for as long as a document keeps its direction.
+one imaginary loss against strength 1 keep unbeaten and winless documents finite.
+
+A query that fits in a task is solved by Newton steps. A larger one takes Newman's update
+("Efficient computation of rankings from pairwise comparisons", 2023), which needs only two joins,
+halved so that all documents can move at once, and with momentum while a document keeps its course.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.errors import ConvergenceError
+from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize, materialize_with
 from skiprank.plans.tasks import apply_per_group, split_by_size
 from skiprank.schemas import DOC_ID
 
+log = logging.getLogger(__name__)
+
 # A fit ends when every document's expected wins are within this share of its actual wins.
 TOLERANCE = 0.005
 
 _MOMENTUM = 0.7
-_MAX_ITERATIONS = 20_000
-_UNSETTLED = f"the strengths have not settled after {_MAX_ITERATIONS} iterations"
+_MAX_ITERATIONS = 2000
+_UNSETTLED = "the strengths of %s have not settled; the last ones are returned"
+# The largest logarithm of a strength at which two strengths can still be added and divided.
+_LOG_RANGE = 350
+# Along a long chain of one-sided votes exact strengths leave that range. This many further
+# imaginary games per real win pull them in, and move expected wins by no more than this share.
+_PULL = 0.004
+_LONGEST_STEP = 2.0
 _SCHEMA = f"query string, {DOC_ID} string, wins long, losses long, strength double"
 
 
@@ -43,9 +55,9 @@ def _from_both_sides(tallies: DataFrame) -> DataFrame:
     return tallies.select("query", F.inline(F.array(*(F.struct(*s).cast(record) for s in sides))))
 
 
-def _surprises[T: (np.ndarray, Column)](
-    won: T | int, lost: T | int, own: T, other: T | int
-) -> tuple[T, T]:
+def _surprises(
+    won: Column | int, lost: Column | int, own: Column, other: Column | int
+) -> tuple[Column, Column]:
     """Wins and losses, each weighted by how unlikely it was.
 
     Their difference is actual minus expected wins, so they balance at the fitted strengths.
@@ -58,23 +70,61 @@ def _fit_in_memory(records: pa.Table) -> pa.Table:
     own, other = (pc.index_in(records[n], documents).to_numpy() for n in (DOC_ID, "opponent"))
     won, lost = records["won"].to_numpy(), records["lost"].to_numpy()
     wins, losses = (np.bincount(own, counts).astype(np.int64) for counts in (won, lost))
-    strength, velocity = np.ones(len(documents)), np.zeros(len(documents))
+    for pull in (0, _PULL):
+        logs = _log_strengths(own, other, won + lost, wins, 1 + pull * wins)
+        if np.abs(logs).max() <= _LOG_RANGE:
+            break
+    query = pa.repeat(records["query"][0], len(documents))
+    columns = [query, documents, wins, losses, np.exp(logs.clip(-2 * _LOG_RANGE, 2 * _LOG_RANGE))]
+    return pa.table(columns, ["query", DOC_ID, "wins", "losses", "strength"])
+
+
+def _log_strengths(
+    own: np.ndarray, other: np.ndarray, games: np.ndarray, wins: np.ndarray, imaginary: np.ndarray
+) -> np.ndarray:
+    """Newton steps, shortened so that no gap between two opponents changes too much at once."""
+    logs = np.zeros(len(wins))
     for _ in range(_MAX_ITERATIONS):
-        real = _surprises(won, lost, strength[own], strength[other])
-        imaginary = _surprises(1, 1, strength, 1)
-        up, down = (np.bincount(own, r) + i for r, i in zip(real, imaginary, strict=True))
-        if np.all(np.abs(up - down) <= TOLERANCE * (wins + 1)):
-            query = pa.repeat(records["query"][0], len(documents))
-            names = ["query", DOC_ID, "wins", "losses", "strength"]
-            return pa.table([query, documents, wins, losses, strength], names)
-        step = np.log(up / down) / 2
-        velocity = step + np.where(velocity * step > 0, _MOMENTUM * velocity, 0.0)
-        strength = strength * np.exp(velocity)
-    raise ConvergenceError(_UNSETTLED)
+        lead = np.tanh((logs[own] - logs[other]) / 2)
+        excess = np.bincount(own, games * (1 + lead) / 2) - wins + imaginary * np.tanh(logs / 2)
+        if np.all(np.abs(excess) <= TOLERANCE * (wins + 1)):
+            return logs
+        # The imaginary games take a parabola that lies above their loss, so any step is safe there.
+        anchoring = imaginary / np.maximum(np.abs(logs), 2)
+        step = _solve(own, other, games * (1 - lead * lead) / 4, anchoring, excess)
+        logs -= step / max(1, np.abs(step[own] - step[other]).max() / _LONGEST_STEP)
+    log.warning(_UNSETTLED, "a query")
+    return logs
+
+
+def _solve(
+    own: np.ndarray, other: np.ndarray, ties: np.ndarray, anchoring: np.ndarray, goal: np.ndarray
+) -> np.ndarray:
+    """Solve a weighted Laplacian plus a diagonal by preconditioned conjugate gradients."""
+    diagonal = np.bincount(own, ties) + anchoring
+    solution, residual = np.zeros(len(goal)), goal.copy()
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    for _ in range(2 * len(goal)):
+        image = diagonal * direction - np.bincount(own, ties * direction[other])
+        length = size / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        size, last_size = residual @ (residual / diagonal), size
+        if size <= 1e-8 * first_size:
+            break
+        direction = residual / diagonal + size / last_size * direction
+    return solution
 
 
 def _fit_by_joins(records: DataFrame) -> DataFrame:
-    records = materialize(records, "records")
+    def node(end: str) -> Column:
+        return F.struct("query", F.col(end).alias("document"))
+
+    ends = node(DOC_ID).alias("own"), node("opponent").alias("opponent")
+    records = materialize(records.select(*ends, "won", "lost"), "records")
+    # Both ends have the same hubs, but each join needs them under its own column.
+    own_hubs, opposing_hubs = (Groups.measure(records, end) for end in ("own", "opponent"))
     document = ["query", DOC_ID]
     strength, velocity = F.col("strength"), F.col("velocity")
     real = _surprises(F.col("won"), F.col("lost"), strength, F.col("other"))
@@ -84,13 +134,13 @@ def _fit_by_joins(records: DataFrame) -> DataFrame:
     next_velocity = step + F.when(velocity * step > 0, _MOMENTUM * velocity).otherwise(0.0)
     worst_error = F.max(F.abs(F.col("up") - F.col("down")) / (F.col("wins") + 1))
 
-    state = records.select(*document, F.lit(1.0).alias("strength"), F.lit(0.0).alias("velocity"))
-    state = state.distinct()
+    state = records.select("own.*").distinct().toDF(*document)
+    state = state.withColumns({"strength": F.lit(1.0), "velocity": F.lit(0.0)})
     for _ in range(_MAX_ITERATIONS):
-        opponents = state.select(*document, "strength").toDF("query", "opponent", "other")
+        opponents = state.select(node(DOC_ID), "strength").toDF("opponent", "other")
+        facing = opposing_hubs.join(records, opponents, "own")
         balances = (
-            records.join(state, document)
-            .join(opponents, ["query", "opponent"])
+            own_hubs.join(facing, state.withColumn("own", node(DOC_ID)), "opponent")
             .groupBy(*state.columns)
             .agg(
                 F.sum("won").alias("wins"),
@@ -101,10 +151,12 @@ def _fit_by_joins(records: DataFrame) -> DataFrame:
         )
         balances, error = materialize_with(balances, "strengths", worst_error)
         if error <= TOLERANCE:
-            return balances.select(*document, "wins", "losses", "strength")
+            break
         state = balances.select(
             *document,
             (strength * F.exp(next_velocity)).alias("strength"),
             next_velocity.alias("velocity"),
         )
-    raise ConvergenceError(_UNSETTLED)
+    else:
+        log.warning(_UNSETTLED, "the largest queries")
+    return balances.select(*document, "wins", "losses", "strength")

@@ -24,7 +24,7 @@ from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import local_frame
 from skiprank.plans.tasks import Blocks, apply_per_group, cached_blocks, split_by_size
-from skiprank.schemas import DOUBLE, LONG, STRING, diff_name, schema_of
+from skiprank.schemas import DOUBLE, LONG, STRING, diff_column, diff_name, schema_of
 
 ROWS_PER_PAIR = 2
 
@@ -122,7 +122,7 @@ def training_set(differences: DataFrame, features: Sequence[str]) -> Iterator[Tr
     """Cache each pair's scaled differences, with its ``cell`` and ``votes`` if it has them."""
     defaults = {"cell": 0, "votes": 1}
     missing = {name: F.lit(n) for name, n in defaults.items() if name not in differences.columns}
-    rows = differences.withColumns(missing).select(*defaults, *map(diff_name, features))
+    rows = differences.withColumns(missing).select(*defaults, *map(diff_column, features))
     # Every pass waits for its slowest task, so the pairs are dealt out evenly first.
     with cached_blocks(rows.repartition(task_count(rows.sparkSession)), _pack) as blocks:
         yield TrainingSet(blocks, features)
@@ -155,7 +155,7 @@ def fit_per_group(
         rows = report(table[key][0].as_py(), len(x), descent.objective, descent.weights.tolist())
         return pa.table([pa.array(column) for column in zip(*rows)], names)
 
-    stored = materialize(differences.select(key, *columns), "grouped-pairs")
+    stored = materialize(differences.select(key, *map(diff_column, features)), "grouped-pairs")
     small, large = split_by_size(stored, key, GROUP_ROWS)
     fitted = apply_per_group(small, [key], solve, schema)
     if large is None:

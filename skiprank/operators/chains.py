@@ -1,13 +1,15 @@
 """Preferences that follow from others: the transitive closure of each query's direct wins."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import batched, count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skiprank.operators.digraph import Digraph, numbered
+from skiprank.plans.groups import Groups
 from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize, scratch_folder
 from skiprank.plans.tasks import apply_per_group, split_by_size
@@ -20,6 +22,8 @@ _WINS_PER_SHARE = 500
 _MAX_SHARES = 64
 # A search reaches no more documents than the graph has wins, which bounds a batch of results.
 _BATCH_ROWS = 1_000_000
+# A chain that arrives at a hub is continued by each of its wins, so hubs are split early.
+_HUB_COST = 100
 
 
 def shortest_chains(wins: DataFrame) -> DataFrame:
@@ -39,33 +43,22 @@ def shortest_chains(wins: DataFrame) -> DataFrame:
 def _search_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wins = pa.Table.from_batches(list(batches))
     query, share, shares = (wins[name][0].as_py() for name in ("query", "share", "shares"))
-    beaten = defaultdict(set)
-    for winner, loser in zip(wins[PREFERRED].to_numpy(), wins[NOT_PREFERRED].to_numpy()):
-        beaten[winner].add(loser)
-    for starts in batched(sorted(beaten)[share::shares], max(1, _BATCH_ROWS // len(wins))):
-        reached = {start: _hops_from(start, beaten) for start in starts}
+    documents, winner, loser = numbered(wins)
+    graph = Digraph(len(documents), winner, loser)
+    own = np.flatnonzero(np.bincount(winner))[share::shares]
+    for starts in map(np.array, batched(own, max(1, _BATCH_ROWS // len(wins)))):
+        hops = graph.hops_from(starts)
+        start, end = np.nonzero(hops > 0)
         yield pa.record_batch(
             {
-                "query": pa.repeat(query, sum(map(len, reached.values()))),
-                PREFERRED: [start for start, ends in reached.items() for _ in ends],
-                NOT_PREFERRED: [end for ends in reached.values() for end in ends],
-                "hops": [hops for ends in reached.values() for hops in ends.values()],
+                "query": pa.repeat(query, len(start)),
+                PREFERRED: documents.take(starts[start]),
+                NOT_PREFERRED: documents.take(end),
+                "hops": hops[start, end],
             }
         )
 
 
-def _hops_from(start: str, beaten: Mapping[str, set[str]]) -> dict[str, int]:
-    """A breadth-first search, a whole level at a time."""
-    reached, level = {start: 0}, {start}
-    for hops in count(1):
-        level = set().union(*(beaten.get(document, ()) for document in level)).difference(reached)
-        if not level:
-            break
-        reached |= dict.fromkeys(level, hops)
-    del reached[start]
-    return reached
-
-
 def _search_by_joins(wins: DataFrame) -> DataFrame:
     """Extend only the chains found last, and append the new ones to a stored table."""
     spark = wins.sparkSession
@@ -77,12 +70,17 @@ def _search_by_joins(wins: DataFrame) -> DataFrame:
         newest = known.where(F.col("hops") == hops)
         if newest.isEmpty():
             return known
-        onward = known.where(F.col("hops") == 1).withColumnRenamed(PREFERRED, "via")
+        onward = known.where(F.col("hops") == 1).select(_via(PREFERRED), NOT_PREFERRED)
+        arriving = newest.select("query", PREFERRED, _via(NOT_PREFERRED))
         found = (
-            newest.select("query", PREFERRED, F.col(NOT_PREFERRED).alias("via"))
-            .join(onward, ["query", "via"])
+            Groups.measure(arriving, "via", _HUB_COST)
+            .join(arriving, onward, PREFERRED)
             .where(F.col(PREFERRED) != F.col(NOT_PREFERRED))
             .select(*PREFERENCE)
             .distinct()
             .join(known, list(PREFERENCE), "left_anti")
         )
+
+
+def _via(end: str) -> Column:
+    return F.struct("query", F.col(end).alias("document")).alias("via")

@@ -3,11 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.plans.groups import with_ordinal
+from skiprank.operators.digraph import Digraph, numbered
+from skiprank.plans.groups import Groups, with_ordinal
 from skiprank.plans.scratch import materialize, materialize_with
 from skiprank.plans.sizing import splittable
 from skiprank.plans.tasks import apply_per_group, split_by_size
@@ -27,25 +29,43 @@ def cycle_groups(preferences: DataFrame) -> DataFrame:
 
 
 def _group_in_memory(arcs: pa.Table) -> pa.Table:
+    """Two array searches find the busiest document's group, which mostly holds nearly all arcs."""
+    documents, source, target = numbered(arcs)
+    nodes = len(documents)
+    traffic = np.bincount(source, minlength=nodes) * np.bincount(target, minlength=nodes)
+    onward, backward = (
+        Digraph(nodes, *ends).hops_from(traffic.argmax(keepdims=True))[0] >= 0
+        for ends in ((source, target), (target, source))
+    )
+    group = np.where(onward & backward, np.argmax(onward & backward), np.arange(nodes))
+
+    # Any other circle lies wholly before, behind or beside that group.
+    side, may_circle = onward + 2 * backward, (traffic > 0) & ~(onward & backward)
+    left = may_circle[source] & may_circle[target] & (side[source] == side[target])
+    for members in _strong_components(source[left].tolist(), target[left].tolist()):
+        group[members] = min(members)
+    return pa.table(
+        {
+            "query": pa.repeat(arcs["query"][0], nodes),
+            DOC_ID: documents,
+            "group_id": documents.take(group),
+            "group_size": np.bincount(group)[group],
+        }
+    )
+
+
+def _strong_components(sources: list[int], targets: list[int]) -> Iterator[list[int]]:
     """Kosaraju's method: walk the graph, then its reverse, starting from the last to finish."""
     onward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(arcs[PREFERRED].to_numpy(), arcs[NOT_PREFERRED].to_numpy()):
+    for source, target in zip(sources, targets, strict=True):
         onward[source].append(target)
         backward[target].append(source)
     walked, grouped = set(), set()
     finished = [document for start in onward for document in _walk(start, onward, walked)]
-    groups = [sorted(_walk(start, backward, grouped)) for start in reversed(finished)]
-    return pa.table(
-        {
-            "query": pa.repeat(arcs["query"][0], len(finished)),
-            DOC_ID: [document for group in groups for document in group],
-            "group_id": [group[0] for group in groups for _ in group],
-            "group_size": [len(group) for group in groups for _ in group],
-        }
-    )
+    return filter(None, (list(_walk(start, backward, grouped)) for start in reversed(finished)))
 
 
-def _walk(start: str, arcs: Mapping[str, list[str]], seen: set[str]) -> Iterator[str]:
+def _walk(start: int, arcs: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
     """The unseen documents reachable from ``start``, as a depth-first walk leaves them."""
     if start in seen:
         return
@@ -100,6 +120,7 @@ def _least_relatives(arcs: DataFrame) -> DataFrame:
     """
     both_ways = arcs.union(arcs.select(-F.col("target"), -F.col("source")))
     nodes = both_ways.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    hubs = Groups.measure(both_ways, "source")
     labels, previous = nodes.withColumn("label", F.col("node")), None
     while True:
         # Labels only ever shrink, so an unchanged sum means that none has changed.
@@ -108,11 +129,9 @@ def _least_relatives(arcs: DataFrame) -> DataFrame:
         if current == previous:
             break
         previous = current
-        inherited = (
-            both_ways.union(labels.select("label", "node"))
-            .join(labels.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-        )
+        offered = labels.withColumnRenamed("node", "source")
+        ways = both_ways.union(labels.select("label", "node"))
+        inherited = hubs.join(ways, offered, "target").groupBy(F.col("target").alias("node"))
         labels = inherited.agg(F.min_by("label", F.abs("label")).alias("label"))
     relatives = labels.groupBy(F.abs("node").alias("node")).agg(
         F.max("label").alias("ancestor"), (-F.min("label")).alias("descendant")

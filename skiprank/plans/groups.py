@@ -176,10 +176,15 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def with_ordinal(rows: DataFrame, order: Order, name: str = "ordinal") -> DataFrame:
-    """Number a whole table from 1 without passing it through one task."""
-    one_group = rows.withColumn("_all", F.lit(0))
-    return _sliced_running_totals(one_group, ["_all"], order, {name: F.lit(1)}).drop("_all")
+def with_ordinal(
+    rows: DataFrame, order: Order, name: str = "ordinal", at_most: int | None = None
+) -> DataFrame:
+    """Number a whole table from 1, in many tasks unless it has ``at_most`` few enough for one."""
+    is_small = at_most is not None and at_most <= GROUP_ROWS.get(rows.sparkSession)
+    plan = _running_totals if is_small else _sliced_running_totals
+    # Spark would fold a plain constant away, and then warn of a window without a key.
+    one_group = rows.withColumn("_all", F.explode(F.array(F.lit(0))))
+    return plan(one_group, ["_all"], order, {name: F.lit(1)}).drop("_all")
 
 
 def _salt_count(rows: DataFrame) -> Column:

@@ -20,8 +20,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.skiprank.groupRows", 100_000)
 # A query's preference graph is solved in a task's memory only up to this many edges.
 IN_MEMORY_ROWS = Limit("spark.skiprank.inMemoryRows", 500_000)
-# A ranking with more rows than this is written as several files.
-FILE_ROWS = Limit("spark.skiprank.fileRows", 5_000_000)
+# An iterative method gives each task about this much of its cached rows to sum.
+PASS_BYTES = Limit("spark.skiprank.passBytes", 128 * 2**20)
 # A side of a join that measures more than this is shuffled instead of broadcast. The sums that
 # an iterative method fetches in one pass stay below it too.
 BROADCAST_BYTES = Limit("spark.skiprank.broadcastBytes", 32 * 2**20)

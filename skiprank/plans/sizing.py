@@ -1,6 +1,7 @@
 """Broadcasts and collects that stand behind a check of their size."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from skiprank.functions.numbers import total
 from skiprank.plans.limits import BROADCAST_BYTES, core_count
 from skiprank.plans.scratch import materialize_with
 
-# Dictionaries, templates and model weights configure a job and become literals in its plan.
+# Templates, column names and a model's weights configure a job and become literals in its plan.
 MAX_SETTING_ROWS = 10_000
 
 
@@ -32,6 +33,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of at least one table."""
+    return reduce(lambda rows, more: rows.unionByName(more), tables)
+
+
 def fits_broadcast(rows: DataFrame) -> Column:
     """An aggregate over ``rows``: whether their size in memory allows a broadcast."""
     size = F.sum(total(_value_bytes(field) for field in rows.schema))

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import skiprank
-from skiprank.plans.limits import BROADCAST_BYTES, IN_MEMORY_ROWS, Limit, core_count, task_count
+from skiprank.plans.limits import (
+    BROADCAST_BYTES,
+    IN_MEMORY_ROWS,
+    PASS_BYTES,
+    Limit,
+    core_count,
+    task_count,
+)
 from skiprank.plans.scratch import materialize
 
 # Task functions travel with their code, so executors need not have the package installed.
@@ -27,15 +34,18 @@ class Blocks:
     """A table cached as matrices of doubles, for methods that sum over it again and again."""
 
     def __init__(self, matrices: DataFrame):
+        spark = matrices.sparkSession
+        size = matrices.agg(F.sum(F.length("values"))).first()[0] or 0
         self._matrices = matrices
+        # The data decides, so that a pass asks for more executors and a lost task costs little.
+        self.tasks = max(core_count(spark), size // PASS_BYTES.get(spark))
 
     def total(self, add: Adder, shape: tuple[int, ...]) -> np.ndarray:
         """One pass over all blocks. Each task returns nothing but its array of sums."""
         spark = self._matrices.sparkSession
-        tasks = core_count(spark)
-        parts = _sum_per_task(self._matrices.coalesce(tasks), add, shape)
+        parts = _sum_per_task(self._matrices.coalesce(self.tasks), add, shape)
         fetchable = max(1, BROADCAST_BYTES.get(spark) // max(1, np.zeros(shape).nbytes))
-        if tasks > fetchable:
+        if self.tasks > fetchable:
             parts = _sum_per_task(parts.repartition(fetchable), _add_part, shape)
         return _sum(parts.toArrow().to_batches(), _add_part, shape)
 

@@ -40,6 +40,15 @@ def diff_name(feature: str) -> str:
     return f"{feature}_diff"
 
 
+def quoted(name: str) -> str:
+    """How Spark is told a column whose name comes from the data, and may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def diff_column(feature: str) -> Column:
+    return F.col(quoted(diff_name(feature)))
+
+
 def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
@@ -98,14 +107,14 @@ def conform(rows: DataFrame, schema: T.StructType, what: str) -> DataFrame:
 def _widened(found: T.StructField, wanted: T.DataType, what: str) -> Column | str:
     name, kind = found.name, found.dataType
     if kind.simpleString() == wanted.simpleString():
-        return name
+        return quoted(name)
     if wanted == UTC_TIME and isinstance(kind, T.TimestampType):
         # A plain cast would give the wall clock of the session's zone.
         epoch = F.lit("1970-01-01").cast(UTC_TIME)
         return F.timestamp_add("MICROSECOND", F.unix_micros(name), epoch).alias(name)
     narrower = {LONG: T.IntegralType, DOUBLE: T.NumericType}.get(wanted, T.NullType)
     if isinstance(kind, (narrower, T.NullType)):
-        return F.col(name).cast(wanted)
+        return F.col(quoted(name)).cast(wanted)
     raise InputError(
         f"{what} has {name} as {kind.simpleString()}, but it must be {wanted.simpleString()}"
     )

@@ -1,39 +1,41 @@
 """Rankings as one headed CSV file per list, top result first."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skiprank.filesystem import Location
 from skiprank.functions.labels import path_label
-from skiprank.plans.limits import FILE_ROWS, core_count, task_count
+from skiprank.plans.limits import task_count
 from skiprank.schemas import DOC_ID
 from skiprank.sources.snapshots import publish
 from skiprank.sources.tables import CSV_DIALECT
 
-# With a fixed line ending, the line breaks inside quoted fields are kept as they are.
-_DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 # Tasks move their own files into place, instead of the job moving every list's folder in turn.
 # That is safe, because nobody reads a snapshot before it is published.
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark names the files, so this marker beside them declares that the query stands in a column.
+_QUERY_MARKER = "_query_in_column"
 
 
 def publish_rankings(ranked: DataFrame, folder: str) -> str:
-    """Write each query's rows to ``list=<label>/``, and return the snapshot's path.
-
-    One file is the work of one task, so a list of more than ``FILE_ROWS`` rows continues in
-    ``list=<label>-00001/`` and so on.
-    """
+    """Write each query's rows to one file in ``list=<label>/``, and return the snapshot's path."""
     spark = ranked.sparkSession
-    volume = F.floor((F.col("position") - 1) / FILE_ROWS.get(spark))
-    continuation = F.when(volume > 0, F.format_string("%05d", volume))
     files = (
-        ranked.withColumn("list", F.concat_ws("-", path_label("query"), continuation))
+        ranked.withColumn("list", path_label("query"))
         .repartition(task_count(spark), "list")
         .sortWithinPartitions("list", "position")
     )
-    writer = files.write.partitionBy("list").options(**_DIALECT, **_COMMIT_IN_TASKS)
-    return publish(spark, folder, writer.csv)
+
+    def write(path: str) -> None:
+        files.write.partitionBy("list").options(**CSV_DIALECT, **_COMMIT_IN_TASKS).csv(path)
+        Location(spark, f"{path}/{_QUERY_MARKER}").create()
+
+    return publish(spark, folder, write)
+
+
+def has_query_column(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder was written by ``publish_rankings``."""
+    return Location(spark, f"{folder}/{_QUERY_MARKER}").exists()
 
 
 def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> DataFrame:
@@ -41,12 +43,6 @@ def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> D
 
     CSV cannot tell '' from null. Both return as null, except in the keys, which are never null.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
     keys = [name for name in schema.names if name in ("query", DOC_ID)]
-    # By default every list's folder would be listed by a task of its own.
-    configured = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(configured), core_count(spark)))
-    try:
-        return reader.csv(snapshot, recursiveFileLookup=True).fillna("", keys)
-    finally:
-        spark.conf.set(_LISTING_TASKS, configured)
+    return reader.csv(snapshot, recursiveFileLookup=True).fillna("", keys)

@@ -19,7 +19,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from skiprank.errors import InputError
 from skiprank.filesystem import Location
+from skiprank.functions.labels import CSV_ENDING
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,19 @@ def current_path(spark: SparkSession, path: str) -> str | None:
     return path if Location(spark, path).exists() else None
 
 
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The current data of an input and its format, 'csv' or 'parquet'."""
+    found = current_path(spark, path)
+    if found is None:
+        raise InputError(f"input {path} does not exist")
+    for name in Location(spark, found).data_files():
+        if name.endswith(CSV_ENDING):
+            return found, "csv"
+        if name.endswith(".parquet") or found.endswith(".parquet"):
+            return found, "parquet"
+    raise InputError(f"input {path} holds no CSV file and no Parquet file")
+
+
 def publish(
     spark: SparkSession,
     folder: str,
@@ -70,6 +85,6 @@ def publish(
     name = f"{number:06d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
     path = f"{folder}/{name}"
     write(path)
-    Location(spark, f"{folder}/{_MARKERS}/{name}").touch()
+    Location(spark, f"{folder}/{_MARKERS}/{name}").create()
     log.info("published %s", path)
     return path

@@ -13,8 +13,9 @@ from skiprank import queries
 from skiprank.errors import InputError
 from skiprank.operators.containment import containment_join
 from skiprank.operators.differences import FeatureLookup
+from skiprank.plans import tasks
 from skiprank.plans.groups import Groups, top_k, with_group_stats, with_ordinal
-from skiprank.plans.limits import BROADCAST_BYTES, GROUP_ROWS
+from skiprank.plans.limits import BROADCAST_BYTES, GROUP_ROWS, PASS_BYTES
 from skiprank.plans.scratch import materialize, scratch_scope
 from skiprank.plans.sizing import MAX_SETTING_ROWS, collect_settings, lookup_table, splittable
 from tests.support import frame, settings, tuples
@@ -190,3 +191,17 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
         inside = stored_file()
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_a_pass_over_much_data_has_more_tasks_than_there_are_cores(spark, monkeypatch):
+    def count_tasks(sums, block):
+        sums[:] = 1, sums[1] + block.sum()
+
+    monkeypatch.setattr(tasks, "core_count", lambda spark: 2)
+    numbers = spark.range(0, 16_000, 1, 16)
+    for pass_bytes, expected in (("8000", 16), ("1000000", 2)):
+        with (
+            settings(spark, {PASS_BYTES.key: pass_bytes}),
+            tasks.cached_blocks(numbers, lambda rows: [rows["id"].to_numpy()[:, None]]) as blocks,
+        ):
+            assert list(blocks.total(count_tasks, (2,))) == [expected, sum(range(16_000))]

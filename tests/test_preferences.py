@@ -99,3 +99,14 @@ def test_strengths_explain_the_wins_of_the_standard_pairs(spark, tables):
 def test_strengths_settle_on_a_chain_of_one_sided_votes(spark):
     rows = [("q", f"d{n}", f"d{n + 1}") for n in range(20)] * 300
     assert_balanced(fit_strengths(votes.tally(frame(spark, rows, PREFERENCES))).collect(), rows)
+
+
+@pytest.mark.parametrize("links, count", [(150, 100_000), (400, 1_000_000)])
+def test_strengths_settle_on_a_long_chain_of_very_many_votes(spark, links, count):
+    tallies = [("q", f"d{n:03d}", f"d{n + 1:03d}", count, 0) for n in range(links)]
+    schema = "query string, doc_a string, doc_b string, a_wins long, b_wins long"
+    fitted = tuples(fit_strengths(frame(spark, tallies, schema)))
+    for place, (_, _, wins, _, own) in enumerate(fitted):
+        others = [fitted[n][-1] for n in (place - 1, place + 1) if 0 <= n <= links]
+        expected = 2 * own / (own + 1) + sum(count * (own / (own + other)) for other in others)
+        assert expected == pytest.approx(wins + 1, rel=0.01)
