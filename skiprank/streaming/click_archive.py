@@ -1,38 +1,38 @@
-"""The click stream, landed by day with every shown result exactly once."""
+"""The click stream, landed in partitions with every shown result exactly once."""
 
-import operator
 import secrets
 from collections.abc import Iterable
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.filesystem import Location
-from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import local_frame, splittable
-from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, schema_of
+from skiprank.plans.sizing import local_frame
+from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, STRING, schema_of
 
 LATE_AFTER_HOURS = 24
 
-_SCHEMA = T.StructType([*CLICK_LOG, *schema_of(log_day=DATE, late=BOOLEAN, batch_id=LONG)])
-_ID_RANGES = 32
+# Lists without a time of showing are kept in runs of neighbouring ids, dealt over a few partitions.
+_UNDATED_RUN_BITS = 16
+_UNDATED_PARTITIONS = 64
 
 
 class ClickArchive:
     """A plain Parquet table, partitioned by ``log_day``, to which batches append their new rows.
 
-    A repeated row has the same ``logged_at`` as its original, so a batch is checked against just
-    the days that it holds. The same check makes a replayed or half-written batch harmless.
+    A repeated row falls into the same partition as its original, so a batch is checked against just
+    the partitions that it touches. The same check makes a replayed or half-written batch harmless.
     """
 
     input_schema = CLICK_LOG
+    _subfolder, _partition, _partition_type = "clicks", "log_day", DATE
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._spark, self._table = spark, f"{folder}/clicks"
+        self._spark, self._table = spark, f"{folder}/{self._subfolder}"
+        added = schema_of(**{self._partition: self._partition_type}, late=BOOLEAN, batch_id=LONG)
+        self._schema = T.StructType([*CLICK_LOG, *added])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.land(batch, batch_id)
@@ -41,46 +41,52 @@ class ClickArchive:
         return self._read().drop("batch_id")
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch, and return those of its rows that no earlier batch had."""
+        """Store the batch, and return the partitions that it touches.
+
+        Each row has the ``batch_id`` that first brought it.
+        """
         deadline = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), "shown_at")
+        partition = self._partition
         rows = batch.withColumns(
             {
-                "log_day": F.col("logged_at").cast(DATE),
+                partition: self._partition_of_row(),
                 "late": F.col("logged_at") > deadline,
                 "batch_id": F.lit(batch_id).cast(LONG),
             }
         )
-        (days,) = rows.agg(F.collect_set("log_day")).first()
-        new = rows.distinct().join(self._read(days), ["list_id", "position"], "left_anti")
-        files = new.hint("rebalance", "log_day").sortWithinPartitions("log_day", "list_id")
+        (touched,) = rows.agg(F.collect_set(F.col(partition).cast(STRING))).first()
+        new = rows.distinct().join(self._read(touched), ["list_id", "position"], "left_anti")
+        files = new.hint("rebalance", partition).sortWithinPartitions(partition, "list_id")
         # Under a shared attempt number, a commit would also take in what a killed run had staged.
         writer = files.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy("log_day").parquet(self._table, mode="append")
-        return self._read(days).where(F.col("batch_id") == batch_id)
-
-    def whole_lists(self, new: DataFrame) -> DataFrame:
-        """All rows so far of the lists that ``new`` rows belong to."""
-        nearby = self._read().where(_covering_ranges(new))
-        touched = splittable(new.select("list_id").distinct())
-        return materialize(nearby.join(touched, "list_id", "left_semi"), "lists")
-
-    def _read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of all days, or of some without even listing the others' files."""
-        stored = {n for n in Location(self._spark, self._table).children() if "log_day=" in n}
-        if days is not None:
-            stored &= {f"log_day={day}" for day in days}
+        writer.partitionBy(partition).parquet(self._table, mode="append")
+        return self._read(touched)
+
+    def _partition_of_row(self) -> Column:
+        return F.col("logged_at").cast(DATE)
+
+    def _read(self, only: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of some without even listing the others' files."""
+        prefix = f"{self._partition}="
+        stored = {n for n in Location(self._spark, self._table).children() if n.startswith(prefix)}
+        if only is not None:
+            stored &= {prefix + value for value in only}
         if not stored:
-            return local_frame(self._spark, [], _SCHEMA)
-        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._table)
-        return reader.parquet(*(f"{self._table}/{n}" for n in sorted(stored))).select(_SCHEMA.names)
-
-
-def _covering_ranges(rows: DataFrame) -> Column:
-    """A few ranges that hold all list ids of ``rows``. Parquet skips the other row groups."""
-    list_id = F.col("list_id")
-    low, high = rows.agg(F.min(list_id), F.max(list_id)).first()
-    if low is None:
-        return F.lit(False)
-    bucket = F.width_bucket(list_id, F.lit(low), F.lit(high), _ID_RANGES)
-    ranges = rows.groupBy(bucket).agg(F.min(list_id), F.max(list_id)).collect()
-    return reduce(operator.or_, (list_id.between(first, last) for _, first, last in ranges))
+            return local_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._table)
+        paths = (f"{self._table}/{name}" for name in sorted(stored))
+        return reader.parquet(*paths).select(self._schema.names)
+
+
+class ListArchive(ClickArchive):
+    """The same, partitioned by the day of showing, which all rows of a list share.
+
+    However late a row comes, the rest of its list is then in the partition that it touches.
+    """
+
+    _subfolder, _partition, _partition_type = "lists", "shown_day", STRING
+
+    def _partition_of_row(self) -> Column:
+        run = F.pmod(F.shiftright("list_id", _UNDATED_RUN_BITS), _UNDATED_PARTITIONS)
+        day = F.col("shown_at").cast(DATE).cast(STRING)
+        return F.coalesce(day, F.format_string("undated-%d", run))

@@ -8,6 +8,7 @@ from skiprank.model import RankModel
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.differences import FeatureLookup
 from skiprank.plans.scratch import materialize
+from skiprank.plans.sizing import splittable
 from skiprank.schemas import (
     BASELINE,
     CLICK_LOG,
@@ -22,7 +23,7 @@ from skiprank.schemas import (
     require_columns,
     schema_of,
 )
-from skiprank.streaming.click_archive import ClickArchive
+from skiprank.streaming.click_archive import ClickArchive, ListArchive
 from skiprank.streaming.keyed_table import KeyedTable
 
 
@@ -41,8 +42,8 @@ class DailyClickRates:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("late")
-        known = self._archive.land(batch, batch_id).dropna(subset=["shown_at", "clicked"])
-        counts = known.select(
+        new = self._archive.land(batch, batch_id).where(F.col("batch_id") == batch_id)
+        counts = new.dropna(subset=["shown_at", "clicked"]).select(
             F.col("shown_at").cast(DATE).alias("shown_day"),
             "query",
             (~late).cast(LONG).alias("shown"),
@@ -68,7 +69,7 @@ class PreferenceVotes:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._archive = ClickArchive(spark, folder)
+        self._archive = ListArchive(spark, folder)
         schema = schema_of(**PREFERENCE_TYPES, votes=LONG, last_logged_at=UTC_TIME)
         self._table = KeyedTable(spark, f"{folder}/votes", schema, PREFERENCE)
 
@@ -99,7 +100,7 @@ class ModelMonitor:
         self._features, self._model = features, model
         self._needed = list(dict.fromkeys([*model.features, BASELINE]))
         require_columns(features, self._needed, "the feature input")
-        self._archive = ClickArchive(spark, folder)
+        self._archive = ListArchive(spark, folder)
         # Credits are multiples of a half, so their sums are exact in any order.
         schema = schema_of(shown_day=DATE, pairs=LONG, model_credit=DOUBLE, baseline_credit=DOUBLE)
         self._table = KeyedTable(spark, f"{folder}/days", schema, ["shown_day"])
@@ -135,10 +136,12 @@ class ModelMonitor:
         return credits.groupBy("shown_day").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _new_pairs(archive: ClickArchive, batch: DataFrame, batch_id: int, carry: str) -> DataFrame:
+def _new_pairs(archive: ListArchive, batch: DataFrame, batch_id: int, carry: str) -> DataFrame:
     """The preferences that this batch completes: those whose later row it brought."""
-    new = archive.land(batch, batch_id)
+    days = archive.land(batch, batch_id)
     if batch_id == 0:
-        return skip_above(new, carry=[carry])
-    pairs = skip_above(archive.whole_lists(new), carry=["batch_id", carry])
+        return skip_above(days, carry=[carry])
+    touched = splittable(days.where(F.col("batch_id") == batch_id).select("list_id").distinct())
+    lists = materialize(days.join(touched, "list_id", "left_semi"), "lists")
+    pairs = skip_above(lists, carry=["batch_id", carry])
     return pairs.where(F.greatest("preferred_batch_id", "not_preferred_batch_id") == batch_id)

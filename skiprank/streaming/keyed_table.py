@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skiprank.plans.scratch import materialize
+from skiprank.plans.scratch import materialize_with
 from skiprank.plans.sizing import local_frame, lookup_table, splittable
-from skiprank.schemas import LONG
+from skiprank.schemas import LONG, schema_of
 from skiprank.sources.snapshots import Snapshot, publish, snapshots
 
-_BATCH = "batch_id"
+_BATCH, _BUCKET = "batch_id", "key_bucket"
+_BUCKETS = 256
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -19,7 +20,8 @@ class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it changes.
 
     A batch writes only those keys. After ``max_changes`` such batches one writes the whole table,
-    which bounds what a reader has to combine.
+    which bounds what a reader has to combine. It clusters the rows by a hash bucket of their key,
+    so that a later batch skips the files and pages of the buckets that it does not touch.
     """
 
     def __init__(
@@ -49,17 +51,25 @@ class KeyedTable:
         if live and live[-1].number >= batch_id:
             return
         if live:
-            rows, tag = self._merged_with(live, materialize(arrived, "arrived"), merge)
+            rows, tag = self._merged_with(live, arrived, merge)
         else:
             rows, tag = merge(arrived), _FULL
-        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast(LONG).alias(_BATCH))
+        stamps = F.lit(batch_id).cast(LONG).alias(_BATCH), self._bucket().alias(_BUCKET)
+        stamped = rows.select(*self._schema.names, *stamps)
+        if live and tag == _FULL:
+            stamped = stamped.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
         publish(self._spark, self._folder, stamped.write.parquet, tag=tag, number=batch_id)
 
     def _merged_with(
         self, live: list[Snapshot], arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, str]:
+        arrived, buckets = materialize_with(arrived, "arrived", F.collect_set(self._bucket()))
         touched = lookup_table(arrived.select(*self._keys).distinct(), "touched-keys")
-        earlier = self._combined(live, touched).select(*arrived.columns)
+
+        def only_touched(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col(_BUCKET).isin(*buckets)).join(touched, self._keys, "left_semi")
+
+        earlier = self._combined(live, only_touched).select(*arrived.columns)
         changed = merge(earlier.union(arrived))
         if len(live) <= self._max_changes:
             return changed, _CHANGES
@@ -72,8 +82,11 @@ class KeyedTable:
         fulls = [place for place, snapshot in enumerate(published) if snapshot.tag == _FULL]
         return published[fulls[-1] :] if fulls else []
 
-    def _combined(self, live: list[Snapshot], only: DataFrame | None = None) -> DataFrame:
-        """The current rows of all keys, or of those in ``only``."""
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), _BUCKETS)
+
+    def _combined(self, live: list[Snapshot], only: Callable | None = None) -> DataFrame:
+        """The current rows of all keys, or of those that ``only`` selects."""
         if not live:
             return local_frame(self._spark, [], self._schema)
         rows = self._stored(live[:1], only)
@@ -84,7 +97,7 @@ class KeyedTable:
             rows = rows.join(newest, self._keys, "left_anti").unionByName(current)
         return rows.select(*self._schema.names)
 
-    def _stored(self, parts: list[Snapshot], only: DataFrame | None) -> DataFrame:
-        stamped = T.StructType([*self._schema, T.StructField(_BATCH, LONG)])
+    def _stored(self, parts: list[Snapshot], only: Callable | None) -> DataFrame:
+        stamped = T.StructType([*self._schema, *schema_of(**{_BATCH: LONG, _BUCKET: LONG})])
         rows = self._spark.read.schema(stamped).parquet(*(snapshot.path for snapshot in parts))
-        return rows if only is None else rows.join(only, self._keys, "left_semi")
+        return only(rows) if only else rows

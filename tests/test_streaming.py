@@ -76,6 +76,27 @@ def test_a_stopped_stream_resumes_to_the_batch_result(spark, odd, tmp_path, sink
     assert_same_table(result.toArrow(), duck(odd).sql(statement).to_arrow_table())
 
 
+def test_ten_batches_with_late_rows_read_only_the_days_they_touch(spark, tiny_tables, tmp_path):
+    log = pq.read_table(path_of(tiny_tables, "click_log")).sort_by("logged_at")
+    assert log["shown_at"].null_count
+    votes, size = PreferenceVotes(spark, str(tmp_path)), len(log) // 10 + 1
+    for number in range(10):
+        batch = log[number * size : (number + 1) * size]
+        days = {f"shown_day={at.date()}" for at in batch["shown_at"].drop_null().to_pylist()}
+        files = tmp_path.glob("lists/shown_day=2*/*.parquet")
+        untouched = {file: file.read_bytes() for file in files if file.parent.name not in days}
+        # Corrupted on purpose, so that opening one of these files would fail the batch.
+        for file in untouched:
+            file.write_bytes(b"not a Parquet file")
+        pq.write_table(batch, tmp_path / f"{number}.parquet")
+        votes.update(spark.read.parquet(f"{tmp_path}/{number}.parquet"), number)
+        for file, content in untouched.items():
+            file.write_bytes(content)
+    assert len(untouched) > 20
+    expected = duck(tiny_tables).sql(streams_sql.STREAM_PREFERENCE_VOTES).to_arrow_table()
+    assert_same_table(votes.result().toArrow(), expected)
+
+
 def test_what_a_killed_write_left_behind_is_not_landed(spark, odd, tmp_path):
     batch = load(spark, odd, "click_log")
     ClickArchive(spark, f"{tmp_path}/first").update(batch, 0)
