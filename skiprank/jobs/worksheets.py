@@ -50,7 +50,8 @@ def expand(
     rule: SpecimenRule = SPELLED_OUT_SPECIMENS,
 ) -> Expansion:
     """Choose queries, draw entries for each, and lay out those that have no original sheet."""
-    chosen = materialize(Vocabulary(vocabulary).choose(max_queries, seed), "chosen-queries")
+    chosen = Vocabulary(vocabulary).choose(max_queries, seed)
+    chosen, count = materialize_with(chosen, "chosen-queries", F.count("*"))
     drawn = matching.cap(matching.match(chosen, catalog, rule), "query", max_matches, seed)
     drawn = materialize(drawn.select("query", *DOCUMENT_COLUMNS), "drawn-entries")
     pool, pool_size = materialize_with(drawn.drop("query").distinct(), "pool", F.count("*"))
@@ -58,7 +59,7 @@ def expand(
     new = worksheets.uncovered_queries(chosen, sheet_rows).select("query")
     last_sheet_id = sheet_rows.agg(F.max("sheet_id")).first()[0] or 0
     if shared_pool:
-        laid_out = worksheets.lay_out_shared(new, pool, last_sheet_id)
+        laid_out = worksheets.lay_out_shared(new, pool, last_sheet_id, max(count, pool_size))
     else:
         laid_out = worksheets.lay_out(drawn.join(new, "query", "left_semi"), last_sheet_id)
     return Expansion(chosen, pool_size, laid_out)

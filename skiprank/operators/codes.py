@@ -1,6 +1,6 @@
 """Spelling out the catalog's abbreviations, and reporting where that falls short."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,40 +9,64 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.text import or_empty, strip, text_array, text_map
 from skiprank.operators.matching import SPELLED_OUT_SPECIMENS, SpecimenRule
-from skiprank.plans.sizing import collect_settings
-from skiprank.schemas import CODED_FIELDS, DOC_ID, TEXT_FIELDS
+from skiprank.plans.sizing import local_frame, lookup_table
+from skiprank.schemas import CODE_PHRASES, CODED_FIELDS, DOC_ID, TEXT_FIELDS
+
+# The column that holds each field as it is searched, once a code book has spelled it out.
+SEARCHED = {field: f"{field}_text" if field in CODED_FIELDS else field for field in TEXT_FIELDS}
+
+# A literal map is searched from its start, so a longer book is joined instead.
+_LITERAL_PHRASES = 200
 
 
 @dataclass(frozen=True)
 class CodeBook:
-    """For each coded field, the phrase that each lower-case code stands for."""
+    """The phrase that each lower-case code stands for: per coded field, or as a table."""
 
-    phrases: Mapping[str, Mapping[str, str]]
+    phrases: Mapping[str, Mapping[str, str]] | DataFrame
 
     @classmethod
     def from_table(cls, code_phrases: DataFrame) -> Self:
-        phrases: dict[str, dict[str, str]] = {field: {} for field in CODED_FIELDS}
-        for row in sorted(collect_settings(code_phrases, "code phrases")):
-            if row.field_name in phrases:
-                phrases[row.field_name][row.code] = row.phrase
-        return cls(phrases)
-
-    def text(self, field: str) -> Column:
-        """The field as it is searched, never null: 'Ser/Plas' becomes 'serum plasma'."""
-        if field not in self.phrases:
-            return or_empty(field)
+        rows = sorted(code_phrases.limit(_LITERAL_PHRASES + 1).collect())
+        if len(rows) > _LITERAL_PHRASES:
+            return cls(code_phrases)
+        return cls({f: {r.code: r.phrase for r in rows if r.field_name == f} for f in CODED_FIELDS})
+
+    def spell_out(self, rows: DataFrame, fields: Sequence[str] = CODED_FIELDS) -> DataFrame:
+        """Add each field as it is searched, never null: 'Ser/Plas' becomes 'serum plasma'."""
+        if not isinstance(self.phrases, DataFrame):
+            return rows.withColumns({SEARCHED[field]: self._looked_up(field) for field in fields})
+        for field in fields:
+            texts = lookup_table(self._joined(rows, field), "spelled-codes")
+            rows = rows.join(texts, or_empty(field) == F.col("_coded")).drop("_coded")
+        return rows
+
+    def unknown(self, codes: DataFrame) -> DataFrame:
+        """The rows whose ``code`` is neither a code nor a phrase of their ``field_name``."""
+        table = self.phrases
+        if not isinstance(table, DataFrame):
+            rows = ((field, *entry) for field, own in table.items() for entry in own.items())
+            table = local_frame(codes.sparkSession, rows, CODE_PHRASES)
+        known = table.select("field_name", F.explode(F.array("code", "phrase")).alias("code"))
+        return codes.join(known, ["field_name", "code"], "left_anti")
+
+    def _looked_up(self, field: str) -> Column:
         known = text_map(self.phrases[field])
         spelled = F.transform(_codes(field), lambda c: F.coalesce(F.try_element_at(known, c), c))
         return F.array_join(spelled, " ")
 
-    def combined_text(self) -> Column:
-        """All four fields as one text."""
-        return strip(F.concat_ws(" ", *map(self.text, TEXT_FIELDS)))
-
-    def unknown_codes(self, field: str) -> Column:
-        """The distinct pieces of the field that are neither a code nor a phrase."""
-        known = self.phrases[field]
-        return F.array_except(_codes(field), text_array(["", *known, *known.values()]))
+    def _joined(self, rows: DataFrame, field: str) -> DataFrame:
+        """Each distinct value of the field, as ``_coded``, with its text."""
+        own = self.phrases.where(F.col("field_name") == field)
+        words = F.collect_list(F.struct("place", F.coalesce("phrase", "code").alias("word")))
+        return (
+            rows.select(or_empty(field).alias("_coded"))
+            .distinct()
+            .select("_coded", F.posexplode(_codes("_coded")).alias("place", "code"))
+            .join(own.groupBy("code").agg(F.max("phrase").alias("phrase")), "code", "left")
+            .groupBy("_coded")
+            .agg(F.array_join(F.sort_array(words)["word"], " ").alias(SEARCHED[field]))
+        )
 
 
 # The usual specimen and property abbreviations, for jobs that are given no table of their own.
@@ -66,17 +90,22 @@ STANDARD_CODES = CodeBook(
 )
 
 
+def combined_text() -> Column:
+    """All four fields of spelled-out rows as one text."""
+    return strip(F.concat_ws(" ", *map(or_empty, SEARCHED.values())))
+
+
 def normalized_texts(catalog: DataFrame, codes: CodeBook) -> DataFrame:
     """Each entry's spelled-out fields and the combined text on which it is searched."""
-    spelled = (codes.text(field).alias(f"{field}_text") for field in CODED_FIELDS)
-    return catalog.select(DOC_ID, *spelled, codes.combined_text().alias("combined_text"))
+    spelled = (SEARCHED[field] for field in CODED_FIELDS)
+    return codes.spell_out(catalog).select(DOC_ID, *spelled, combined_text().alias("combined_text"))
 
 
 def count_unknown_codes(catalog: DataFrame, codes: CodeBook) -> DataFrame:
     """The codes that the book lacks, with the number of entries that use each."""
-    unknown = F.array(*map(codes.unknown_codes, CODED_FIELDS))
-    by_field = F.map_from_arrays(text_array(CODED_FIELDS), unknown)
-    return (
+    used = F.array(*(F.array_except(_codes(field), text_array([""])) for field in CODED_FIELDS))
+    by_field = F.map_from_arrays(text_array(CODED_FIELDS), used)
+    return codes.unknown(
         catalog.select(F.explode(by_field).alias("field_name", "codes"))
         .select("field_name", F.explode("codes").alias("code"))
         .groupBy("field_name", "code")
@@ -94,7 +123,7 @@ def specimen_outcomes(
         .when(rule.admits("system_text"), "lost_abbreviated")
         .otherwise("dropped")
     )
-    spelled = systems.select("system", codes.text("system").alias("system_text"), "entries")
+    spelled = codes.spell_out(systems, ["system"]).select("system", "system_text", "entries")
     return spelled.withColumn("outcome", outcome)
 
 

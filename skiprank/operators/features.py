@@ -13,13 +13,12 @@ from pyspark.sql import types as T
 
 from skiprank.functions.numbers import idf, total
 from skiprank.functions.text import contained_in, text_array, tokens, words
-from skiprank.operators.codes import CodeBook
+from skiprank.operators.codes import SEARCHED, CodeBook
 from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import shuffled
+from skiprank.plans.sizing import lookup_table, shuffled
 from skiprank.schemas import (
     BASELINE,
-    CODED_FIELDS,
     DOCUMENT_COLUMNS,
     FEATURES,
     SCORE,
@@ -35,8 +34,6 @@ BOOKKEEPING = ("file_id", "list_id", "query_id", "sheet_id", "row_no", "position
 
 # Weighting a candidate's terms is this many times the work of ranking it.
 _WEIGHTING_COST = 4
-# The column that holds each field as it is searched.
-_SEARCHED = {field: f"_{field}" if field in CODED_FIELDS else field for field in TEXT_FIELDS}
 
 
 def numeric_features(rows: DataFrame) -> tuple[str, ...]:
@@ -54,8 +51,7 @@ class CandidateLists:
 
     def __init__(self, candidates: DataFrame, key: str, member: str, codes: CodeBook):
         self._member, self._columns = member, candidates.columns
-        spelled = {_SEARCHED[field]: codes.text(field) for field in CODED_FIELDS}
-        self._rows = materialize(candidates.withColumns(spelled), "candidates")
+        self._rows = materialize(codes.spell_out(candidates), "candidates")
         self.groups = Groups.measure(self._rows, key, _WEIGHTING_COST)
 
     def with_features(self, baseline_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -64,7 +60,7 @@ class CandidateLists:
         The count is of query words found anywhere in the field, so 'in' counts for 'urine'.
         """
         texts = {similarity_name(field): [field] for field in TEXT_FIELDS}
-        lowered = F.array(*map(F.lower, _SEARCHED.values()))
+        lowered = F.array(*map(F.lower, SEARCHED.values()))
         found = F.zip_with(
             lowered,
             F.array_repeat(words(F.lower("query")), len(TEXT_FIELDS)),
@@ -97,13 +93,17 @@ class CandidateLists:
 def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
     """One row per token. The query is the member null, with its text in every field."""
     key = lists.key
-    documents = rows.select(key, member, F.array(*_SEARCHED.values()).alias("texts"))
+    documents = rows.select(key, member, F.array(*SEARCHED.values()).alias("texts"))
     queries = rows.select(key, "query").distinct()
     queries = queries.select(key, F.array_repeat("query", len(TEXT_FIELDS)).alias("texts"))
-    corpus = lists.spread(documents.unionByName(queries, allowMissingColumns=True), member)
+    corpus = documents.unionByName(queries, allowMissingColumns=True)
+    if lists.heavy:
+        sizes = rows.groupBy(key).agg((F.count("*") + 1).alias("corpus_size"))
+        corpus = lists.spread(corpus.join(lookup_table(sizes, "list-sizes"), key), member)
+    else:
+        corpus = lists.with_totals(lists.spread(corpus, member), {"corpus_size": F.lit(1)}, member)
     return (
-        lists.with_totals(corpus, {"corpus_size": F.lit(1)}, member)
-        .select(key, member, "corpus_size", F.posexplode("texts").alias("field", "text"))
+        corpus.select(key, member, "corpus_size", F.posexplode("texts").alias("field", "text"))
         .select(key, member, "corpus_size", "field", F.explode(tokens("text")).alias("term"))
     )
 

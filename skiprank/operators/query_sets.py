@@ -16,29 +16,34 @@ MAX_QUERIES = 50
 class Vocabulary:
     """The words that queries are made of, from a table of ``kind`` and ``term``.
 
-    Templates and systems are settings and become literals; components may be any number.
+    Templates and systems are settings and become literals; components and originals may be any
+    number.
     """
 
     def __init__(self, terms: DataFrame):
         self._terms = terms
-        shapes = terms.where(F.col("kind").isin("template", "system", "original")).distinct()
-        settings = sorted(collect_settings(shapes, "templates, systems and original queries"))
-        self.templates, self.systems, self.originals = (
-            [row.term for row in settings if row.kind == kind]
-            for kind in ("template", "system", "original")
+        shapes = terms.where(F.col("kind").isin("template", "system")).distinct()
+        settings = sorted(collect_settings(shapes, "templates and systems"))
+        self.templates, self.systems = (
+            [row.term for row in settings if row.kind == kind] for kind in ("template", "system")
         )
+        self._originals = self._of_kind("original").toDF("query")
 
     def new_queries(self) -> DataFrame:
         """Every template filled with every component and system, without the original queries."""
+        return self._all_queries().where(~F.col("original")).select("query")
+
+    def _all_queries(self) -> DataFrame:
         with_component = F.replace("template", F.lit("{component}"), F.col("term"))
         query = F.replace(with_component, F.lit("{system}"), F.col("system"))
         return (
             self._of_kind("component")
             .withColumn("template", F.explode(text_array(self.templates)))
             .withColumn("system", F.explode(text_array(self.systems)))
-            .select(query.alias("query"))
-            .where(~F.col("query").isin(self.originals))
-            .distinct()
+            .select(query.alias("query"), F.lit(False).alias("original"))
+            .union(self._terms.where(F.col("kind") == "original").select("term", F.lit(True)))
+            .groupBy("query")
+            .agg(F.bool_or("original").alias("original"))
         )
 
     def choose(self, max_queries: int = MAX_QUERIES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -48,19 +53,18 @@ class Vocabulary:
         queries that mention it, and any shortfall is drawn from those left. A query that two
         systems draw uses up both draws.
         """
-        return self._picks(max_queries, seed).select("query").union(self._of_kind("original"))
+        return self._picks(max_queries, seed).select("query").union(self._originals)
 
     def select(self, max_queries: int = MAX_QUERIES, seed: int = DEFAULT_SEED) -> DataFrame:
         """All queries, each marked with whether ``choose`` takes it, and why."""
-        original = F.col("query").isin(self.originals)
+        original = F.col("original")
         is_drawn, is_topped_up = F.isnotnull("drawn_for"), F.isnotnull("topped_up")
         return (
-            self.new_queries()
-            .union(self._of_kind("original"))
+            self._all_queries()
             .join(self._picks(max_queries, seed), "query", "left")
             .select(
                 "query",
-                original.alias("original"),
+                original,
                 or_empty("drawn_for").alias("drawn_for"),
                 is_topped_up.alias("topped_up"),
                 (original | is_drawn | is_topped_up).alias("chosen"),
@@ -68,7 +72,7 @@ class Vocabulary:
         )
 
     def _picks(self, max_queries: int, seed: int) -> DataFrame:
-        needed = max_queries - len(self.originals)
+        needed = max_queries - self._originals.count()
         quota = max(1, needed // max(1, len(self.systems)))
         new = self.new_queries()
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import NOISE, idf
 from skiprank.functions.text import text_array, tokens
-from skiprank.operators.codes import CodeBook
+from skiprank.operators.codes import SEARCHED, CodeBook
 from skiprank.operators.ranking import TOP_K, best_first
-from skiprank.plans.groups import top_k
+from skiprank.plans.groups import Groups, top_k
 from skiprank.plans.limits import BROADCAST_BYTES, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import across_cores, lookup_table, measured, shuffled
@@ -25,6 +25,10 @@ from skiprank.schemas import DOC_ID, TEXT_FIELDS
 
 # Room for one term of ordinary length in a broadcast vocabulary.
 _TERM_BYTES = 80
+# Postings are graded into this many levels, so that a bound on them can be a join key.
+_LEVELS = 16
+# Pairs meet a little before they must, at this share of the bar, so that far fewer need scoring.
+_MEETING_SHARE = 0.8
 
 
 class TextSearch:
@@ -38,37 +42,51 @@ class TextSearch:
         # With a document's rows in one task, counting and scoring its terms need no shuffle.
         documents = documents.repartition(task_count(documents.sparkSession), "doc_id")
         postings = _with_frequencies(_term_counts(documents, "doc_id", text), vocabulary, fits)
-        self._documents = self._document_vectors(postings)
+        self._documents = materialize(self._document_vectors(postings), "document-vectors")
         self._query_terms = lookup_table(self._query_vectors(asked, vocabulary), "query-terms")
 
     def exhaustive(self, k: int = TOP_K) -> DataFrame:
-        """Each query's ``k`` best documents, from scoring all that share a term with it.
-
-        This suits long queries, whose many rare terms leave little to prune.
-        """
+        """Each query's ``k`` best documents, from scoring all that share a term with it."""
         postings = self._documents.select("doc_id", "squares", F.inline("shared"))
         return _leaders(_cosines(postings.join(self._query_terms, "term")), k)
 
     def pruned(self, k: int = TOP_K, quality: float = 1.0) -> DataFrame:
-        """The same from fewer candidates; or, at a ``quality`` below 1, that share of each score.
+        """The same from ``candidates``; or, at a ``quality`` below 1, that share of each score."""
+        return _leaders(self._scores(self.candidates(k, quality)), k)
+
+    def candidates(self, k: int = TOP_K, quality: float = 1.0) -> DataFrame:
+        """The pairs of query and document that no bound can rule out of the top ``k``.
 
         First the ``k`` documents in which each term weighs most are scored, which sets a bar per
-        query. Common terms that together cannot lift any other document to ``bar / quality`` then
-        bring in no candidates (Turtle and Flood's MaxScore, 1995).
+        query. A query and a document then meet on a term only if that term and all commoner ones
+        could together lift the document to ``bar / quality``. Two bounds decide this: the terms'
+        greatest impacts (Turtle and Flood's MaxScore, 1995), and the lengths of both vectors on
+        those terms (Anastasiu and Karypis's L2AP, 2014). So pairs meet on rare terms alone, and
+        they stay if these and the bound on all others reach the bar.
         """
-        documents = materialize(self._documents, "document-vectors")
-        postings = documents.select("doc_id", "least_squares", F.inline("shared")).select(
-            "doc_id", "term", (F.col("tf") / F.sqrt("least_squares")).alias("impact")
+        length = F.sqrt("least_squares")
+        postings = self._documents.select("doc_id", "least_squares", F.inline("shared")).select(
+            "doc_id",
+            "term",
+            (F.col("tf") / length).alias("impact"),
+            (F.sqrt("commoner") / length).alias("commoner_length"),
+            F.least(F.ceil(_LEVELS * F.sqrt("so_far") / length), F.lit(_LEVELS)).alias("level"),
         )
         champions = top_k(postings, "term", [F.desc("impact"), "doc_id"], k)
-        champions = materialize(champions, "champions")
+        champions = materialize(champions.drop("commoner_length", "level"), "champions")
         seeds = champions.join(self._query_terms, "term").select("query_id", "doc_id")
-        seeded = materialize(_leaders(self._scores(seeds, documents), k), "seeded")
-
-        essential = lookup_table(self._essential_terms(champions, seeded, k, quality), "essential")
-        others = postings.join(essential, "term").select("query_id", "doc_id")
-        candidates = others.union(seeded.select("query_id", "doc_id"))
-        return _leaders(self._scores(candidates, documents), k)
+        seeded = materialize(_leaders(self._scores(seeds.distinct()), k), "seeded")
+
+        essential, fits = measured(self._essential_terms(champions, seeded, k, quality), "terms")
+        postings = postings.withColumn("grade", F.struct("term", "level"))
+        if fits:
+            met = postings.join(F.broadcast(essential), "grade")
+        else:
+            met = Groups.measure(postings, "grade").join(postings, essential, "doc_id")
+        rest = F.least(F.col("commoner_length") * F.col("rest_length"), "rest_impact")
+        enough = F.sum(F.col("gain") * F.col("impact")) + F.min(rest) > F.max("bar")
+        others = met.groupBy("query_id", "doc_id").agg(enough.alias("enough")).where("enough")
+        return others.drop("enough").union(seeded.select("query_id", "doc_id")).distinct()
 
     def _rarities(self) -> tuple[Column, Column]:
         """A term's inverse document frequency if the query lacks it, and if the query has it."""
@@ -77,13 +95,18 @@ class TextSearch:
     def _document_vectors(self, postings: DataFrame) -> DataFrame:
         """Per document: the terms ``shared`` with any query, and its squared length.
 
-        ``least_squares`` is that length under a query that has all of its terms.
+        ``least_squares`` is that length under a query that has all of its terms. Each shared term
+        has the part of it that falls to the ``commoner`` shared terms, and ``so_far`` with its own.
         """
         alone, lessened = (F.col("tf") * rarity for rarity in self._rarities())
+        own = F.when(F.col("asked"), lessened * lessened)
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "term")
+        postings = postings.withColumn("so_far", F.sum(own).over(commonest_first))
+        entry = F.struct("term", "tf", "so_far", (F.col("so_far") - own).alias("commoner"))
         vectors = postings.groupBy("doc_id").agg(
             F.sum(alone * alone).alias("squares"),
             F.sum(lessened * lessened).alias("least_squares"),
-            F.collect_list(F.when(F.col("asked"), F.struct("term", "tf"))).alias("shared"),
+            F.collect_list(F.when(F.col("asked"), entry)).alias("shared"),
         )
         return vectors.where(F.size("shared") > 0)
 
@@ -105,45 +128,52 @@ class TextSearch:
     def _essential_terms(
         self, champions: DataFrame, seeded: DataFrame, k: int, quality: float
     ) -> DataFrame:
-        """Each query's terms without those that, all together, cannot reach its bar.
+        """Each query's terms, once for every level of postings with which they can reach its bar.
 
-        In an unscored document a term has no more impact than in its last champion, and a cosine
-        never exceeds the length of the part of the query that the document shares.
+        In an unscored document a term has no more impact than in its last champion.
         """
         last = F.col("position") == k
         ceilings = champions.where(last).select("term", "impact")
-        bars = seeded.where(last).select("query_id", F.col("score").alias("bar"))
+        bar = ((F.col("score") - 2 * NOISE) / quality).alias("bar")
         commonest_first = Window.partitionBy("query_id").orderBy(F.desc("df"), "term")
-        reachable = F.least(
-            F.sum(F.col("gain") * F.col("impact")).over(commonest_first),
-            F.sqrt(F.sum(F.col("unit") * F.col("unit")).over(commonest_first)),
-        )
+        impact, square = F.col("gain") * F.col("impact"), F.col("unit") * F.col("unit")
+        meeting = _MEETING_SHARE * F.col("bar")
+        lowest = F.floor(_LEVELS * meeting / F.sqrt("squares")) + 1
         # A term or query with fewer than k documents has been scored in full already.
         return (
             ceilings.join(self._query_terms, "term")
-            .join(bars, "query_id")
-            .withColumn("reachable", reachable)
-            .where(F.col("reachable") * quality > F.col("bar") - 2 * NOISE)
-            .select("query_id", "term")
+            .join(seeded.where(last).select("query_id", bar), "query_id")
+            .withColumn("impacts", F.sum(impact).over(commonest_first))
+            .withColumn("squares", F.sum(square).over(commonest_first))
+            .where((F.col("impacts") > meeting) & (lowest <= _LEVELS))
+            .withColumn("level", F.explode(F.sequence(lowest, F.lit(_LEVELS))))
+            .select(
+                "query_id",
+                F.struct("term", "level").alias("grade"),
+                "gain",
+                "bar",
+                (F.col("impacts") - impact).alias("rest_impact"),
+                F.sqrt(F.col("squares") - square).alias("rest_length"),
+            )
         )
 
-    def _scores(self, candidates: DataFrame, documents: DataFrame) -> DataFrame:
-        """The exact cosine of each distinct ``query_id`` and ``doc_id`` in ``candidates``."""
+    def _scores(self, candidates: DataFrame) -> DataFrame:
+        """The exact cosine of each ``query_id`` and ``doc_id`` in ``candidates``."""
+        terms = F.arrays_zip("shared.term", "shared.tf").alias("terms")
         return _cosines(
-            candidates.distinct()
-            .join(shuffled(documents), "doc_id")
-            .select("query_id", "doc_id", "squares", F.inline("shared"))
+            candidates.join(shuffled(self._documents.select("doc_id", "squares", terms)), "doc_id")
+            .select("query_id", "doc_id", "squares", F.inline("terms"))
             .join(self._query_terms, ["query_id", "term"])
         )
 
 
 def term_statistics(catalog: DataFrame, codes: CodeBook) -> DataFrame:
     """Each field's vocabulary, with occurrences, document frequencies and their inverses."""
-    fields = F.map_from_arrays(text_array(TEXT_FIELDS), F.array(*map(codes.text, TEXT_FIELDS)))
+    fields = F.map_from_arrays(text_array(TEXT_FIELDS), F.array(*SEARCHED.values()))
     # Listing a field's tokens once with and once without repeats gives both counts in one sum.
     listings = F.create_map(F.lit(True), "tokens", F.lit(False), F.array_distinct("tokens"))
     return (
-        across_cores(catalog, DOC_ID)
+        codes.spell_out(across_cores(catalog, DOC_ID))
         .select(F.explode(fields).alias("field_name", "text"))
         .withColumn("tokens", tokens("text"))
         .select("field_name", F.explode(listings).alias("repeats", "terms"))

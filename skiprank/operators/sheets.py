@@ -7,8 +7,8 @@ from skiprank.functions import labels
 from skiprank.functions.text import text_array
 from skiprank.operators.containment import containment_join
 from skiprank.plans.groups import Groups, first_row, with_ordinal
-from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import collect_settings, splittable
+from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.sizing import fits_broadcast, shuffled, splittable
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS
 
 # The banner, a blank row and the header.
@@ -98,14 +98,20 @@ def lay_out(documents: DataFrame, after_sheet_id: int = 0) -> DataFrame:
     return _sheet_rows(sheets, groups.with_position(on_sheets, [DOC_ID]))
 
 
-def lay_out_shared(queries: DataFrame, pool: DataFrame, after_sheet_id: int = 0) -> DataFrame:
-    """One sheet for each of a working set of queries, all with the same ``pool`` of documents."""
-    texts = sorted(row.query for row in collect_settings(queries, "queries that share a pool"))
-    each_query = F.posexplode(text_array(texts)).alias("place", "query")
-    sheet_id = F.col("place").cast("long") + 1 + after_sheet_id
-    sheets = queries.sparkSession.range(0, 1, 1, 1).select(each_query)
-    placed = with_ordinal(pool, [DOC_ID], "position").select("*", each_query)
-    return _sheet_rows(*(rows.withColumn("sheet_id", sheet_id) for rows in (sheets, placed)))
+def lay_out_shared(
+    queries: DataFrame, pool: DataFrame, after_sheet_id: int = 0, at_most: int | None = None
+) -> DataFrame:
+    """One sheet for each of the distinct queries, all with the same ``pool`` of documents.
+
+    ``at_most`` is a known bound on the rows of both tables, which lets small ones be numbered fast.
+    """
+    sheets = _numbered(queries, after_sheet_id, at_most)
+    sheets, fits, count = materialize_with(sheets, "sheets", fits_broadcast(sheets), F.count("*"))
+    sheet_ids = F.sequence(F.lit(after_sheet_id + 1).cast("long"), F.lit(after_sheet_id + count))
+    placed = with_ordinal(pool, [DOC_ID], "position", at_most)
+    placed = placed.withColumn("sheet_id", F.explode(sheet_ids))
+    named = F.broadcast(sheets) if fits else shuffled(sheets)
+    return _sheet_rows(sheets, placed.join(named, "sheet_id"))
 
 
 def as_cell_columns(laid_out: DataFrame) -> DataFrame:
@@ -153,8 +159,8 @@ def _first_cell() -> Column:
     return F.get("cells", 0)
 
 
-def _numbered(queries: DataFrame, after_sheet_id: int) -> DataFrame:
-    numbered = with_ordinal(queries, ["query"])
+def _numbered(queries: DataFrame, after_sheet_id: int, at_most: int | None = None) -> DataFrame:
+    numbered = with_ordinal(queries, ["query"], at_most=at_most)
     return numbered.select("query", (F.col("ordinal") + after_sheet_id).alias("sheet_id"))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skiprank.operators.codes import combined_text
 from skiprank.operators.features import CandidateLists
 from skiprank.operators.matching import match
 from skiprank.operators.ranking import TOP_K, best_first
@@ -24,14 +25,14 @@ def approx_catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten prose documents most similar to each passage, by the same weighting."""
     passages = load(spark, data_dir, "benchmark").toDF("query_id", "query")
-    found = TextSearch(load(spark, data_dir, "documents"), "text", passages).exhaustive()
+    found = TextSearch(load(spark, data_dir, "documents"), "text", passages).pruned()
     return found.withColumnRenamed("query_id", "item_id")
 
 
 def catalog_search_reranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's matching entries, featurized, and the saved model's ten best of them."""
     matches = match(load(spark, data_dir, "search_queries"), load(spark, data_dir, "lab_catalog"))
-    lists = CandidateLists(matches.drop("hits"), "query_id", DOC_ID, code_book(spark, data_dir))
+    lists = CandidateLists(matches, "query_id", DOC_ID, code_book(spark, data_dir))
     shown = (DOC_ID, "long_common_name", SCORE)
     scored = saved_model(spark, data_dir).with_score(lists.with_features())
     scored = scored.select("query_id", *shown, BASELINE)
@@ -41,6 +42,6 @@ def catalog_search_reranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog_search(spark: SparkSession, data_dir: str) -> TextSearch:
-    text = code_book(spark, data_dir).combined_text()
     entries = load(spark, data_dir, "lab_catalog").withColumnRenamed(DOC_ID, "doc_id")
-    return TextSearch(entries, text, load(spark, data_dir, "search_queries"))
+    entries = code_book(spark, data_dir).spell_out(entries)
+    return TextSearch(entries, combined_text(), load(spark, data_dir, "search_queries"))

@@ -118,3 +118,13 @@ def test_merging_a_merged_workbook_changes_nothing(spark, odd, tmp_path):
     assert tuples(merged) == tuples(kept)
     assert merge_workbooks(spark, f"{tmp_path}/sheets", str(tmp_path)).where("NOT kept").isEmpty()
     assert tuples(published(spark, tmp_path / "sheets")) == tuples(merged)
+
+
+def test_any_number_of_originals_is_chosen_and_laid_out(spark, any_plan):
+    originals = [f"q{n:05d}" for n in range(20_000)]
+    terms = [("original", query) for query in originals]
+    terms += [("component", "q00001"), ("system", ""), ("template", "{component}{system}")]
+    chosen = Vocabulary(frame(spark, terms, VOCABULARY)).choose()
+    pool = frame(spark, [("1-1", *[None] * 4)], CATALOG)
+    rows = sheets.lay_out_shared(chosen, pool, 7, at_most=20_000).where("row_no = 4")
+    assert tuples(rows, "sheet_id", "query") == list(enumerate(originals, 8))

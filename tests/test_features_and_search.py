@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skiprank.operators.codes import STANDARD_CODES
+from skiprank.operators.codes import STANDARD_CODES, CodeBook, count_unknown_codes, normalized_texts
 from skiprank.operators.features import CandidateLists, numeric_features
 from skiprank.operators.search import TextSearch
 from skiprank.queries.search import approx_catalog_search
 from skiprank.queries.search_sql import CATALOG_SEARCH, CATALOG_SIMILARITIES
+from skiprank.queries.tables import load
 from skiprank.schemas import LONG, STRING, TEXT_FIELDS, schema_of
 from tests.support import assert_same_table, duck, frame, tuples
 
@@ -77,3 +78,18 @@ def test_pruning_at_full_quality_loses_nothing(spark, any_plan):
         frame(spark, texts(40, 8), "query_id long, query string"),
     )
     assert_same_table(search.pruned(3).toArrow(), search.exhaustive(3).toArrow())
+
+
+def test_long_queries_are_scored_against_few_documents(spark, tables):
+    passages = load(spark, tables, "benchmark").toDF("query_id", "query")
+    documents = load(spark, tables, "documents")
+    candidates = TextSearch(documents, "text", passages).candidates()
+    assert candidates.count() < 0.2 * passages.count() * documents.count()
+
+
+def test_a_long_code_book_gives_the_texts_of_a_short_one(spark, any_plan, odd):
+    catalog, phrases = load(spark, odd, "lab_catalog"), load(spark, odd, "code_phrases")
+    unused = spark.range(20_000).selectExpr("'system'", "concat('unused', id)", "'no such code'")
+    short, long = CodeBook.from_table(phrases), CodeBook.from_table(phrases.union(unused))
+    for report in (normalized_texts, count_unknown_codes):
+        assert tuples(report(catalog, long)) == tuples(report(catalog, short))
