@@ -38,13 +38,13 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 JOBS = (
     worksheets.expand_dataset,
     featurize.build_feature_rankings,
-    preferences.flag_rankings,
     preferences.build_preference_pairs,
     preferences.build_difference_dataset,
     training.train_ranker,
     ranking.rank_with_saved_model,
     end_to_end.clicks_to_reranked_sheets,
     end_to_end.catalog_to_trained_ranker,
+    ingest.audit_files,
     ingest.ingest_catalog_files,
     ingest.ingest_click_files,
     ingest.ingest_pair_files,
@@ -55,12 +55,15 @@ JOBS = (
     worksheets.merge_workbooks,
     featurize.export_ranked_files,
     featurize.refresh_feature_store,
+    featurize.repair_feature_store,
+    preferences.publish_training_set,
     preferences.pair_click_log,
     preferences.clicks_to_training_rows,
     training.fit_scaler,
     training.fit_ranker,
     training.choose_c,
     training.ablate_fields,
+    ranking.rank_feature_files,
     ranking.standardize_features,
     ranking.compare_on_pairs,
     ranking.compare_on_clicks,

@@ -6,14 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skiprank.errors import InputError
 from skiprank.functions.labels import slug
+from skiprank.jobs.reporting import set_aside
 from skiprank.jobs.worksheets import checked_outline
 from skiprank.operators import sheets as worksheets
+from skiprank.operators import upkeep
 from skiprank.operators.codes import CodeBook
+from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.features import CandidateLists
 from skiprank.operators.ranking import rank, sheet_order
-from skiprank.operators.upkeep import one_row_per_document, replace_lists
-from skiprank.schemas import BASELINE, DOCUMENT_COLUMNS, FEATURES, SHEET_ROWS, TEXT_FIELDS
-from skiprank.sources.inputs import read_codes, read_feature_rows
+from skiprank.plans.scratch import materialize
+from skiprank.schemas import (
+    BASELINE,
+    CATALOG,
+    DOCUMENT_COLUMNS,
+    FEATURES,
+    REVISIONS,
+    SHEET_ROWS,
+    TEXT_FIELDS,
+)
+from skiprank.sources.inputs import read_codes, read_feature_rows, read_pairs
 from skiprank.sources.ranked_files import publish_rankings, read_rankings
 from skiprank.sources.snapshots import current_path
 from skiprank.sources.tables import publish_table, read_table
@@ -79,7 +90,34 @@ def refresh_feature_store(
     stored = read_feature_rows(spark, store if current_path(spark, store) else features)
     rows, codes = read_table(spark, sheets, SHEET_ROWS), read_codes(spark, code_phrases)
     featurized = _latest_lists(rows, checked_outline(rows, output), codes).with_features()
-    return publish_table(replace_lists(stored, one_row_per_document(featurized)), store)
+    fresh = upkeep.one_row_per_document(featurized)
+    return publish_table(upkeep.replace_lists(stored, fresh), store)
+
+
+def repair_feature_store(
+    spark: SparkSession,
+    features: str,
+    pairs: str,
+    catalog: str,
+    revisions: str,
+    output: str,
+    code_phrases: str | None = None,
+) -> DataFrame:
+    """Carry catalog revisions into the store ``features``, and add the documents that pairs name.
+
+    Affected lists are replaced whole and all at once. The store starts as a copy of the feature
+    input; later runs continue from the stored copy. ``skipped_pairs`` still lack features.
+    """
+    store = f"{output}/features"
+    stored = read_feature_rows(spark, store if current_path(spark, store) else features)
+    preferences, codes = read_pairs(spark, pairs), read_codes(spark, code_phrases)
+    deciding = upkeep.deciding_revisions(read_table(spark, revisions, REVISIONS))
+    entries = upkeep.revised_catalog(read_table(spark, catalog, CATALOG), deciding)
+    repaired = upkeep.repaired_lists(stored, preferences, materialize(entries, "catalog"), codes)
+    repaired = publish_table(repaired, store)
+    lacking = FeatureLookup.of(repaired).unresolved(preferences)
+    set_aside(lacking, f"{output}/skipped_pairs", "pairs still have no features")
+    return repaired
 
 
 def _latest_lists(sheet_rows: DataFrame, outline: DataFrame, codes: CodeBook) -> CandidateLists:

@@ -1,36 +1,55 @@
 """Loading delivered files and revisions into tables.
 
 ``files`` is a folder of CSV files, or a Parquet table that holds one delivered file per row.
+Files with broken quoting go to ``broken_files``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.jobs.reporting import set_aside
+from skiprank.functions.labels import CSV_ENDING
+from skiprank.jobs.reporting import open_files, set_aside
 from skiprank.operators.upkeep import deciding_revisions, revised_catalog
-from skiprank.schemas import CATALOG, DOC_ID, REVISIONS
+from skiprank.schemas import CATALOG, DELIVERED_FILES, DOC_ID, REVISIONS
 from skiprank.sources import file_formats as formats
 from skiprank.sources.csv_files import CsvFiles
-from skiprank.sources.snapshots import current_path
+from skiprank.sources.listing import FolderListing
+from skiprank.sources.snapshots import current_path, locate
 from skiprank.sources.tables import publish_table, read_table
 
 
+def audit_files(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Account in ``audit`` for every delivered file: its records, its faults and its successor.
+
+    A folder is audited with its subfolders, whose names tell what kind of file each should hold.
+    """
+    found, kind = locate(spark, files)
+    if kind == "csv":
+        deliveries = FolderListing(spark, found).files().withColumn("modified_at", F.lit(0))
+        parsed = CsvFiles.from_folder(spark, found)
+    else:
+        deliveries = read_table(spark, found, DELIVERED_FILES)
+        parsed = CsvFiles.from_contents(deliveries.where(F.col("file_name").endswith(CSV_ENDING)))
+    set_aside(parsed.broken, f"{output}/broken_files", "files have broken quoting")
+    return publish_table(formats.audit(deliveries, parsed), f"{output}/audit")
+
+
 def ingest_catalog_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load catalog exports into ``catalog``; records without an id go to ``rejected``."""
-    records = formats.catalog_records(CsvFiles.open(spark, files, formats.CATALOG_FOLDER))
+    records = formats.catalog_records(open_files(spark, files, formats.CATALOG_FOLDER, output))
     set_aside(records.where(F.isnull(DOC_ID)), f"{output}/rejected", "records have no id")
     return publish_table(records.where(F.isnotnull(DOC_ID)), f"{output}/catalog")
 
 
 def ingest_click_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load per-query click logs into the typed table ``clicks``, with query and position."""
-    records = formats.click_records(CsvFiles.open(spark, files, formats.CLICK_FOLDER))
+    records = formats.click_records(open_files(spark, files, formats.CLICK_FOLDER, output))
     return publish_table(records, f"{output}/clicks")
 
 
 def ingest_pair_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load preference files into ``pairs``; records unfit for training go to ``quarantine``."""
-    records = formats.pair_records(CsvFiles.open(spark, files, formats.PAIR_FOLDER))
+    records = formats.pair_records(open_files(spark, files, formats.PAIR_FOLDER, output))
     fit = F.col("status") == "ok"
     unfit = set_aside(records.where(~fit), f"{output}/quarantine", "records are unfit for training")
     return publish_table(records.where(fit), f"{output}/pairs").union(unfit)
@@ -38,7 +57,7 @@ def ingest_pair_files(spark: SparkSession, files: str, output: str) -> DataFrame
 
 def ingest_feature_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load feature files with differing columns into the long table ``feature_values``."""
-    values = formats.feature_values(CsvFiles.open(spark, files, formats.FEATURE_FOLDER))
+    values = formats.feature_values(open_files(spark, files, formats.FEATURE_FOLDER, output))
     return publish_table(values, f"{output}/feature_values")
 
 

@@ -3,57 +3,92 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.functions.draws import DEFAULT_SEED
-from skiprank.jobs.reporting import set_aside
+from skiprank.jobs.reporting import open_files, set_aside
 from skiprank.operators.clicks import count_votes, skip_above
 from skiprank.operators.differences import mirror
-from skiprank.operators.ranking import rank
-from skiprank.operators.sampling import ASSUMED_CURVE, PositionCurve, flag_as_clicked
 from skiprank.plans.scratch import materialize
-from skiprank.schemas import BASELINE, CLICK_LOG, DOC_ID, PREFERENCE, diff_name, require_columns
+from skiprank.schemas import (
+    CLICK_LOG,
+    DOC_ID,
+    DOUBLE,
+    FEATURES,
+    LONG,
+    PREFERENCE,
+    STRING,
+    diff_column,
+    diff_name,
+    schema_of,
+)
 from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.file_formats import CLICK_FOLDER, click_records
-from skiprank.sources.inputs import read_features, read_lookup, read_pairs
-from skiprank.sources.ranked_files import publish_rankings, read_rankings
-from skiprank.sources.tables import publish_csv, publish_table, read_table
-
-
-def flag_rankings(
-    spark: SparkSession,
-    features: str,
-    output: str,
-    top_rate: float = ASSUMED_CURVE.top_rate,
-    depth: int = ASSUMED_CURVE.depth,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Flag rows of each baseline ranking by position, to stand in for clicks not yet observed.
+from skiprank.sources.inputs import read_lookup, read_pairs
+from skiprank.sources.tables import publish_csv, publish_table, read_table, write_csv_in_place
 
-    Writes ``click_logs``, one CSV file per query, which ``build_preference_pairs`` reads.
-    """
-    ranked = read_features(spark, features)
-    if "position" not in ranked.columns:
-        require_columns(ranked, [BASELINE], f"input {features}")
-        ranked = rank(ranked, position=BASELINE)
-    flagged = flag_as_clicked(ranked, PositionCurve(top_rate, depth), seed)
-    return read_rankings(spark, publish_rankings(flagged, f"{output}/click_logs"), flagged.schema)
+TRAINING_SET = schema_of(
+    file_name=STRING,
+    preferred_position=LONG,
+    not_preferred_position=LONG,
+    label=LONG,
+    query=STRING,
+    **dict.fromkeys(map(diff_name, FEATURES), DOUBLE),
+)
 
 
 def build_preference_pairs(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Turn per-query click log files into the CSV table ``pairs``.
 
-    Each click beats every result skipped above it. ``files_without_clicks`` lists the others.
+    Each click beats every result skipped above it. ``files_without_clicks`` lists the others,
+    and ``broken_files`` those that cannot be parsed.
     """
-    logs = CsvFiles.open(spark, files, CLICK_FOLDER)
+    logs = open_files(spark, files, CLICK_FOLDER, output)
     shown = click_records(logs).select("file_id", "position", "query", DOC_ID, "clicked")
     shown = materialize(shown, "shown")
-    clicked = shown.where("clicked").select("file_id").distinct()
-    silent = logs.headers.select("file_id", "file_name").join(clicked, "file_id", "left_anti")
-    set_aside(silent, f"{output}/files_without_clicks", "files have no clicks")
+    _report_files_without_clicks(logs, shown, output)
     pairs = skip_above(shown, "file_id")
     publish_csv(pairs.select(*PREFERENCE, "label"), f"{output}/pairs")
     return pairs
 
 
+def publish_training_set(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Turn click log files, with the features logged in them, into plain CSV training rows.
+
+    The files lie directly in the output folder under fixed names, so any tool can read them, and a
+    rerun gives them new content. Files without clicks, broken files and pairs that lack a feature
+    are listed under ``_reports``. Returns what the folder then holds.
+    """
+    logs = open_files(spark, files, CLICK_FOLDER, f"{output}/_reports")
+    write_training_set(logs, output)
+    return read_training_set(spark, output)
+
+
+def write_training_set(logs: CsvFiles, output: str) -> None:
+    """Write the mirrored, unscaled differences of each click and each result skipped above it."""
+    values = F.array(*FEATURES).cast("array<double>").alias("values")
+    kept = "file_id", "file_name", "position", "query", DOC_ID, "clicked", values
+    shown = materialize(click_records(logs, "file_name").select(*kept), "shown")
+    _report_files_without_clicks(logs, shown, f"{output}/_reports")
+
+    differences = F.zip_with("preferred_values", "not_preferred_values", lambda a, b: a - b)
+    pairs = skip_above(shown, "file_id", ["file_name", "values"]).select(
+        F.col("preferred_file_name").alias("file_name"),
+        "preferred_position",
+        "not_preferred_position",
+        "query",
+        differences.alias("differences"),
+    )
+    pairs, lacking = materialize(pairs, "pairs"), F.exists("differences", F.isnull)
+    skipped = pairs.where(lacking).drop("differences")
+    set_aside(skipped, f"{output}/_reports/skipped_pairs", "pairs lack a feature")
+    named = {diff_name(feature): F.get("differences", n) for n, feature in enumerate(FEATURES)}
+    rows = mirror(pairs.where(~lacking).withColumns(named), FEATURES)
+    write_csv_in_place(rows.select(*TRAINING_SET.names), output, "training-rows")
+
+
+def read_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every CSV file under the folder."""
+    return read_table(spark, folder, TRAINING_SET).fillna("", ["query"])
+
+
 def pair_click_log(spark: SparkSession, clicks: str, output: str) -> DataFrame:
     """Turn a click log with many lists per query into the table ``pairs``."""
     return publish_table(skip_above(read_table(spark, clicks, CLICK_LOG)), f"{output}/pairs")
@@ -74,7 +109,7 @@ def build_difference_dataset(
     unknown = unknown.agg(F.count("*").alias("pairs"))
     set_aside(unknown, f"{output}/skipped_queries", "queries have no features")
 
-    differences = list(map(diff_name, lookup.features))
+    differences = list(map(diff_column, lookup.features))
     rows = mirror(usable, lookup.features)
     publish_csv(rows.select(*differences, "label"), f"{output}/training_rows")
     return rows.select("pair_id", "label", "query", *differences)
@@ -86,5 +121,11 @@ def clicks_to_training_rows(
     """Write ``training_rows``: a click log's distinct preferences, mirrored, with their votes."""
     click_log, lookup = read_table(spark, clicks, CLICK_LOG), read_lookup(spark, features)
     rows = mirror(lookup.differences(count_votes(skip_above(click_log))), lookup.features)
-    rows = rows.select(*PREFERENCE, "label", "votes", *map(diff_name, lookup.features))
+    rows = rows.select(*PREFERENCE, "label", "votes", *map(diff_column, lookup.features))
     return publish_table(rows, f"{output}/training_rows")
+
+
+def _report_files_without_clicks(logs: CsvFiles, shown: DataFrame, output: str) -> None:
+    clicked = shown.where("clicked").select("file_id").distinct()
+    silent = logs.headers.select("file_id", "file_name").join(clicked, "file_id", "left_anti")
+    set_aside(silent, f"{output}/files_without_clicks", "files have no clicks")

@@ -1,17 +1,23 @@
 """Applying and comparing saved models."""
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skiprank.jobs.reporting import open_files, set_aside
 from skiprank.model import RankModel
 from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.evaluation import pair_accuracy, replay_clicks
 from skiprank.operators.features import numeric_features
-from skiprank.operators.ranking import TOP_K, leaders, rank
-from skiprank.schemas import CLICK_LOG, DOC_ID, SCORE, require_columns
+from skiprank.operators.ranking import TOP_K, best_first, leaders, rank
+from skiprank.plans.groups import top_k
+from skiprank.plans.sizing import shuffled, union_all
+from skiprank.schemas import CLICK_LOG, DOC_ID, SCORE, quoted, require_columns
+from skiprank.sources.file_formats import FEATURE_FOLDER, feature_records, missing_features
 from skiprank.sources.inputs import read_features, read_pairs
-from skiprank.sources.models import CURRENT_MODEL, load_model, load_models, load_scaler
+from skiprank.sources.models import CURRENT_MODEL, load_model, load_scaler, model_batches
 from skiprank.sources.tables import publish_table, read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +47,34 @@ def rank_with_saved_model(
     return publish_table(ranked, f"{output}/ranking") if output else ranked
 
 
+def rank_feature_files(
+    spark: SparkSession, model: str, files: str, output: str, k: int = TOP_K
+) -> DataFrame:
+    """Score delivered feature files, and write each file's ``k`` best records to ``ranking``.
+
+    Files that lack a column of the model go to ``refused_files``. The other files' records without
+    an id or with a feature that is no number go to ``refused_records``. Both tell the reason.
+    """
+    saved, delivered = load_model(spark, model), open_files(spark, files, FEATURE_FOLDER, output)
+    unfit = missing_features(delivered, {"": saved}).where(~F.col("can_score"))
+    lacks = F.concat(F.lit("missing_column: "), "missing_features").alias("reason")
+    unfit = unfit.select("file_id", "file_name", lacks)
+    unfit = set_aside(unfit, f"{output}/refused_files", "files lack a feature of the model")
+
+    scored = saved.with_score(feature_records(delivered, saved.features))
+    faulty = F.concat_ws(",", *(F.when(F.isnull(quoted(f)), f) for f in saved.features))
+    reason = F.when(F.isnull(DOC_ID), "no_id").otherwise(F.concat(F.lit("not_a_number: "), faulty))
+    refused = scored.where(F.isnull(DOC_ID) | F.isnull(SCORE))
+    refused = refused.select("file_id", "record_no", DOC_ID, reason.alias("reason"))
+    refused = refused.join(shuffled(unfit), "file_id", "left_anti")
+    set_aside(refused, f"{output}/refused_records", "records cannot be scored")
+
+    usable = scored.dropna(subset=[DOC_ID, SCORE])
+    best = top_k(usable, "file_id", best_first(SCORE, DOC_ID, "record_no"), k)
+    best = best.select("file_id", "position", "query", "record_no", DOC_ID, SCORE)
+    return publish_table(best, f"{output}/ranking")
+
+
 def standardize_features(
     spark: SparkSession, scaler: str, features: str, output: str | None = None
 ) -> DataFrame:
@@ -50,7 +84,7 @@ def standardize_features(
     """
     saved = load_scaler(spark, scaler)
     rows = saved.standardize(read_features(spark, features))
-    rows = rows.select("query", DOC_ID, *saved.features).distinct()
+    rows = rows.select("query", DOC_ID, *map(quoted, saved.features)).distinct()
     return publish_table(rows, f"{output}/standardized") if output else rows
 
 
@@ -59,21 +93,25 @@ def compare_on_pairs(spark: SparkSession, models: str, pairs: str, features: str
     rows = read_features(spark, features)
     lookup = FeatureLookup.of(rows, numeric_features(rows))
     differences = lookup.differences(read_pairs(spark, pairs))
-    return pair_accuracy(differences, _applicable(load_models(spark, models), rows))
+    measures = (pair_accuracy(differences, batch) for batch in _applicable(models, rows))
+    return union_all(measures)
 
 
 def compare_on_clicks(spark: SparkSession, models: str, clicks: str, features: str) -> DataFrame:
     """Measure how high every saved model would have placed the clicks of a log."""
-    rows = read_features(spark, features)
-    usable = _applicable(load_models(spark, models), rows)
-    return replay_clicks(read_table(spark, clicks, CLICK_LOG), rows, usable)
-
-
-def _applicable(models: dict[str, RankModel], rows: DataFrame) -> dict[str, RankModel]:
-    available, usable = numeric_features(rows), {}
-    for name, model in models.items():
-        if missing := [feature for feature in model.features if feature not in available]:
-            log.warning("model %r is refused: the features lack %s", name, ", ".join(missing))
-        else:
-            usable[name] = model
-    return usable
+    rows, click_log = read_features(spark, features), read_table(spark, clicks, CLICK_LOG)
+    measures = (replay_clicks(click_log, rows, batch) for batch in _applicable(models, rows))
+    return union_all(measures)
+
+
+def _applicable(models: str, rows: DataFrame) -> Iterator[dict[str, RankModel]]:
+    """The saved models in batches, without those that need a feature which ``rows`` lacks."""
+    available = numeric_features(rows)
+    for batch in model_batches(rows.sparkSession, models):
+        usable = {}
+        for name, model in batch.items():
+            if missing := [feature for feature in model.features if feature not in available]:
+                log.warning("model %r is refused: the features lack %s", name, ", ".join(missing))
+            else:
+                usable[name] = model
+        yield usable

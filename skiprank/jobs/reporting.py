@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.tables import publish_table
 
 log = logging.getLogger(__name__)
@@ -16,3 +17,10 @@ def set_aside(rows: DataFrame, folder: str, what: str) -> DataFrame:
     stored = publish_table(rows.observe(counted, F.count("*").alias("rows")), folder)
     log.info("%d %s, listed in %s", counted.get["rows"], what, folder)
     return stored
+
+
+def open_files(spark: SparkSession, path: str, delivered_as: str, output: str) -> CsvFiles:
+    """Open CSV files, and quarantine those that cannot be parsed in ``broken_files``."""
+    files = CsvFiles.open(spark, path, delivered_as)
+    set_aside(files.broken, f"{output}/broken_files", "files have broken quoting")
+    return files

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skiprank.filesystem import Location
 from skiprank.model import RankModel
-from skiprank.sources.snapshots import publish, snapshots
-from skiprank.sources.tables import locate
+from skiprank.sources.snapshots import locate, publish, snapshots
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from skiprank.model import RankModel, Scaler
 from skiprank.operators.differences import FeatureLookup, mirror
 from skiprank.operators.sampling import FOLDS, TEST_SHARE, Holdout, fold_of, hold_out
 from skiprank.plans.scratch import materialize, materialize_with
-from skiprank.schemas import DOUBLE, LONG, PREFERENCE, diff_name
+from skiprank.schemas import DOUBLE, LONG, PREFERENCE, diff_column, diff_name
 from skiprank.sources.inputs import read_lookup, read_pairs
 from skiprank.sources.models import save_model
 from skiprank.sources.tables import publish_table
@@ -40,6 +40,11 @@ class Recipe:
         if self.folds < 2 or not self.grid or min(self.grid) <= 0:
             raise InputError("cross-validation needs two or more folds and positive values of C")
 
+    def keys(self, pairs: DataFrame) -> DataFrame:
+        """What the test split and the folds alike deal out, each value once."""
+        keys = pairs.select(self.split_by)
+        return keys if self.split_by == "pair_id" else keys.distinct()
+
 
 @dataclass(frozen=True)
 class Training:
@@ -58,9 +63,7 @@ def train(pairs: DataFrame, lookup: FeatureLookup, recipe: Recipe) -> Training:
     Pairs are split before they are mirrored, and the scaler sees only the training side's
     documents, so nothing about the test side reaches the model.
     """
-    keys = pairs.select(recipe.split_by)
-    keys = keys if recipe.split_by == "pair_id" else keys.distinct()
-    holdout = hold_out(keys, recipe.test_share, recipe.seed)
+    holdout = hold_out(recipe.keys(pairs), recipe.test_share, recipe.seed)
     in_training = ~holdout.is_test
     scaler = Scaler.fit(lookup.named_by(pairs.where(in_training)).rows, lookup.features)
     scaled = scaler.scale_differences(lookup.differences(pairs))
@@ -69,7 +72,7 @@ def train(pairs: DataFrame, lookup: FeatureLookup, recipe: Recipe) -> Training:
         raise InputError("no training pair has features for both of its documents")
 
     training_side = scaled.where(in_training)
-    fold = fold_of(training_side.select("pair_id"), recipe.folds, recipe.seed)
+    fold = fold_of(recipe.keys(training_side), recipe.folds, recipe.seed)
     test_cell = recipe.folds
     cells = scaled.withColumn("cell", F.when(in_training, fold).otherwise(test_cell))
     with training_set(cells, scaler.features) as cached:
@@ -77,7 +80,7 @@ def train(pairs: DataFrame, lookup: FeatureLookup, recipe: Recipe) -> Training:
         (tested,) = cached.evaluate([search.best_fit], [{test_cell}])
 
     rows = mirror(training_side, scaler.features)
-    rows = rows.select("pair_id", "label", fold.alias("fold"), *map(diff_name, scaler.features))
+    rows = rows.select("pair_id", "label", fold.alias("fold"), *map(diff_column, scaler.features))
     model = RankModel(scaler, search.best_fit.weights)
     return Training(model, search, holdout, tested.accuracy, rows)
 

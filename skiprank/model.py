@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skiprank.errors import InputError
 from skiprank.functions.numbers import total, without_noise
 from skiprank.plans.sizing import local_frame
-from skiprank.schemas import MODEL, SCALER, SCORE, diff_name, require_columns
+from skiprank.schemas import MODEL, SCALER, SCORE, diff_column, diff_name, quoted, require_columns
 
 # A feature that varies less than this is constant and is left unscaled.
 _LEAST_DEVIATION = 1e-12
@@ -28,10 +28,11 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Take means and population deviations. Without rows they are 0 and 1."""
+        names = list(map(quoted, features))
         # Merging partial sums can leave a large constant with a tiny deviation, but no range.
-        varied = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in features]
+        varied = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in names]
         documents, means, deviations = rows.agg(
-            F.count("*"), F.array(*map(F.avg, features)).cast("array<double>"), F.array(*varied)
+            F.count("*"), F.array(*map(F.avg, names)).cast("array<double>"), F.array(*varied)
         ).first()
         scales = (d if d and d >= _LEAST_DEVIATION else 1.0 for d in deviations)
         return cls(tuple(features), tuple(m or 0.0 for m in means), tuple(scales), documents)
@@ -53,12 +54,13 @@ class Scaler:
         """Replace every feature by ``(value - mean) / scale``."""
         require_columns(rows, self.features, "the input of the scaler")
         parts = zip(self.features, self.means, self.scales, strict=True)
-        return rows.withColumns({f: (F.col(f) - mean) / scale for f, mean, scale in parts})
+        return rows.withColumns({f: (F.col(quoted(f)) - mean) / scale for f, mean, scale in parts})
 
     def scale_differences(self, differences: DataFrame) -> DataFrame:
         """Turn raw differences into those of standardized features. The means cancel."""
-        parts = zip(map(diff_name, self.features), self.scales, strict=True)
-        return differences.withColumns({d: without_noise(F.col(d) / scale) for d, scale in parts})
+        parts = zip(self.features, self.scales, strict=True)
+        scaled = {diff_name(f): without_noise(diff_column(f) / scale) for f, scale in parts}
+        return differences.withColumns(scaled)
 
     def rows(self) -> list[tuple]:
         ordinals = range(1, len(self.features) + 1)
@@ -89,7 +91,7 @@ class RankModel:
 
     def contributions(self) -> dict[str, Column]:
         """What each feature adds to a document's score."""
-        return {f: weight * (F.col(f) - mean) / scale for f, _, mean, scale, weight in self.rows()}
+        return {f: w * (F.col(quoted(f)) - mean) / scale for f, _, mean, scale, w in self.rows()}
 
     def score(self) -> Column:
         return total(self.contributions().values())
@@ -101,7 +103,7 @@ class RankModel:
 
     def margin(self) -> Column:
         """How far the preferred document outscores the other, from their raw differences."""
-        return total(w * F.col(diff_name(f)) / scale for f, _, _, scale, w in self.rows())
+        return total(w * diff_column(f) / scale for f, _, _, scale, w in self.rows())
 
     def rows(self) -> list[tuple]:
         return [(*row, w) for row, w in zip(self.scaler.rows(), self.weights, strict=True)]

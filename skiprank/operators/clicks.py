@@ -133,3 +133,32 @@ def lift(click_log: DataFrame) -> DataFrame:
         )
         .withColumn("lift", F.try_divide("clicks", "expected_clicks"))
     )
+
+
+def cascade_estimates(click_log: DataFrame) -> DataFrame:
+    """Per query and document, the rates of users who read from the top until they are satisfied.
+
+    A result is examined unless it lies below its list's last click, and that click satisfied
+    (Chapelle and Zhang's simplified dynamic Bayesian network, 2009). Rates are not smoothed.
+    """
+    lists = Groups.measure(click_log, "list_id")
+    known = click_log.where(F.isnotnull("clicked"))
+    rows = lists.gather(known.select("list_id", "position", "query", DOC_ID, "clicked")).distinct()
+    ends = known.where("clicked").groupBy("list_id").agg(F.max("position").alias("last_click"))
+    position, last_click = F.col("position"), F.col("last_click")
+    counts = (
+        lists.join(rows, ends, "position", "left")
+        .groupBy("query", DOC_ID)
+        .agg(
+            F.count("*").alias("shown"),
+            F.count_if(F.isnull(last_click) | (position <= last_click)).alias("examined"),
+            F.count_if("clicked").alias("clicks"),
+            F.count_if(position == last_click).alias("last_clicks"),
+        )
+    )
+    rates = {
+        "attractiveness": F.try_divide("clicks", "examined"),
+        "satisfaction": F.try_divide("last_clicks", "clicks"),
+        "relevance": F.try_divide("last_clicks", "examined"),
+    }
+    return counts.withColumns(rates)

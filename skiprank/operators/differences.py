@@ -11,7 +11,16 @@ from skiprank.errors import InputError
 from skiprank.functions.numbers import unsigned_zero
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table, shuffled, splittable
-from skiprank.schemas import DOC_ID, FEATURES, NOT_PREFERRED, PREFERRED, diff_name, require_columns
+from skiprank.schemas import (
+    DOC_ID,
+    FEATURES,
+    NOT_PREFERRED,
+    PREFERRED,
+    diff_column,
+    diff_name,
+    quoted,
+    require_columns,
+)
 
 SCOPES = ("query", "document")
 
@@ -37,7 +46,8 @@ class FeatureLookup:
         if scope not in SCOPES:
             raise InputError(f"the feature scope must be one of {SCOPES}, not {scope!r}")
         require_columns(rows, ["query", DOC_ID, *features], "the feature input")
-        complete = rows.select("query", DOC_ID, *features).dropna()
+        columns = ["query", DOC_ID, *map(quoted, features)]
+        complete = rows.select(columns).dropna(subset=columns)
         if scope == "query":
             return cls(complete.distinct(), tuple(features), ("query",))
         first = first_per_document(complete, features).drop("query", "queries")
@@ -46,12 +56,12 @@ class FeatureLookup:
     @classmethod
     def for_batch(cls, rows: DataFrame, features: Sequence[str], pairs: DataFrame) -> Self:
         """A look-up for few pairs. If their ids can be broadcast, ``rows`` is only scanned."""
-        named = lookup_table(_named_documents(pairs, ["query"]), "named-documents")
+        named = lookup_table(named_documents(pairs, ["query"]), "named-documents")
         return cls.of(rows.join(named, named.columns, "left_semi"), features)
 
     def named_by(self, pairs: DataFrame) -> Self:
         """The look-up narrowed to the rows that some pair names, at either end."""
-        named = _named_documents(pairs, self.context)
+        named = named_documents(pairs, self.context)
         return replace(self, rows=self.rows.join(shuffled(named), named.columns, "left_semi"))
 
     def differences(self, pairs: DataFrame) -> DataFrame:
@@ -69,15 +79,16 @@ class FeatureLookup:
         return usable, self._skipped(looked_up, pairs.columns)
 
     def _looked_up(self, pairs: DataFrame, how: str) -> DataFrame:
-        values = (F.col(feature).cast("double") for feature in self.features)
+        values = (F.col(quoted(feature)).cast("double") for feature in self.features)
         known, joined = self.rows.select(*self.context, DOC_ID, F.lit(True), *values), pairs
+        numbers = range(len(self.features))
         for end in (PREFERRED, NOT_PREFERRED):
             key = [*self.context, end]
-            side = known.toDF(*key, f"has_{end}", *(f"{end}_{f}" for f in self.features))
+            side = known.toDF(*key, f"has_{end}", *(f"{end}_{n}" for n in numbers))
             joined = joined.join(shuffled(side), key, how)
         differences = (
-            (F.col(f"{PREFERRED}_{f}") - F.col(f"{NOT_PREFERRED}_{f}")).alias(diff_name(f))
-            for f in self.features
+            (F.col(f"{PREFERRED}_{n}") - F.col(f"{NOT_PREFERRED}_{n}")).alias(diff_name(feature))
+            for n, feature in enumerate(self.features)
         )
         lacks_preferred, lacks_other = (F.isnull(f"has_{e}") for e in (PREFERRED, NOT_PREFERRED))
         reason = (
@@ -98,6 +109,7 @@ class FeatureLookup:
 
 def first_per_document(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each document's row under its smallest query, and the number of ``queries`` it has."""
+    features = list(map(quoted, features))
     return (
         rows.select(DOC_ID, "query", *features)
         .distinct()
@@ -111,10 +123,11 @@ def first_per_document(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
 def mirror(differences: DataFrame, features: Sequence[str]) -> DataFrame:
     """Two rows per pair: as it is with ``label`` 1, and reversed with -1."""
     labelled = differences.withColumn("label", F.explode(F.lit([1, -1]).cast("array<bigint>")))
-    names = map(diff_name, features)
-    return labelled.withColumns({n: unsigned_zero(F.col("label") * F.col(n)) for n in names})
+    signed = {diff_name(f): unsigned_zero(F.col("label") * diff_column(f)) for f in features}
+    return labelled.withColumns(signed)
 
 
-def _named_documents(pairs: DataFrame, context: Sequence[str]) -> DataFrame:
+def named_documents(pairs: DataFrame, context: Sequence[str]) -> DataFrame:
+    """The distinct documents at either end of the pairs, each with the columns ``context``."""
     either_end = F.explode(F.array(PREFERRED, NOT_PREFERRED)).alias(DOC_ID)
     return pairs.select(*context, either_end).distinct()

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.labels import slug
 from skiprank.functions.text import or_empty
+from skiprank.operators.codes import CodeBook
+from skiprank.operators.differences import named_documents
+from skiprank.operators.features import CandidateLists
 from skiprank.operators.ranking import sheet_order
 from skiprank.plans.groups import first_row
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import shuffled, splittable
+from skiprank.plans.sizing import lookup_table, shuffled, splittable, union_all
 from skiprank.schemas import BASELINE, DOC_ID, DOCUMENT_COLUMNS, FEATURE_ROWS, TEXT_FIELDS
 
 
@@ -44,6 +47,32 @@ def stale_lists(features: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def repaired_lists(
+    store: DataFrame, pairs: DataFrame, catalog: DataFrame, codes: CodeBook
+) -> DataFrame:
+    """Each query's stored and paired documents that the catalog has, with current features.
+
+    ``added`` marks the documents that only the pairs name. A list that gains one, or is stale, is
+    ``recomputed`` as a whole from the catalog's texts; the others keep their stored rows.
+    """
+    key = ["query", DOC_ID]
+    wanted = store.select(*key, F.lit(False).alias("added")).union(
+        named_documents(pairs, ["query"]).withColumn("added", F.lit(True))
+    )
+    wanted = wanted.groupBy(*key).agg(F.every("added").alias("added"))
+    due = materialize(wanted.join(shuffled(catalog.select(*DOCUMENT_COLUMNS)), DOC_ID), "due-lists")
+    outdated = stale_lists(store, catalog).select("query").union(due.where("added").select("query"))
+    outdated = lookup_table(outdated.distinct(), "outdated-lists")
+
+    candidates = due.join(outdated, "query", "left_semi").withColumn("list", F.col("query"))
+    fresh = CandidateLists(candidates, "list", DOC_ID, codes).with_features()
+    kept = store.join(outdated, "query", "left_anti").distinct().withColumn("added", F.lit(False))
+    return union_all(
+        rows.select(*FEATURE_ROWS.names, "added", F.lit(rows is fresh).alias("recomputed"))
+        for rows in (kept, fresh)
+    )
+
+
 def one_row_per_document(featurized: DataFrame) -> DataFrame:
     """Of a document that stands on a sheet more than once, the row that ranks best."""
     return first_row(featurized, ["sheet_id", DOC_ID], sheet_order(BASELINE))

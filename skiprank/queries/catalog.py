@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skiprank.jobs import featurize
 from skiprank.jobs.ingest import upsert_catalog
 from skiprank.operators import codes, upkeep
 from skiprank.operators.search import term_statistics
 from skiprank.queries.tables import code_book, load, new_output, paths_of
+from skiprank.schemas import TEXT_FIELDS
 
 
 def normalize_catalog_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +43,13 @@ def stale_feature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.stale_lists(load(spark, data_dir, "feature_rows"), revised)
 
 
+def repair_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features after the revisions, and with all documents that preferences name."""
+    names = "feature_rows", "stored_pairs", "lab_catalog", "catalog_revisions", "code_phrases"
+    *inputs, phrases = paths_of(data_dir, *names)
+    store = featurize.repair_feature_store(spark, *inputs, new_output(spark), phrases)
+    return store.drop(*TEXT_FIELDS)
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "lab_catalog")

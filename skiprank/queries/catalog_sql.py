@@ -1,6 +1,6 @@
 """DuckDB statements of the catalog queries' results."""
 
-from skiprank.queries.shared_sql import TEXTS, each, spelled, strip, tokens
+from skiprank.queries.shared_sql import FEATURES, TEXTS, each, featurized, spelled, strip, tokens
 
 NORMALIZE_CATALOG_TEXT = f"""
 SELECT loinc_num, system_text, property_text, combined_text FROM {spelled("lab_catalog")}
@@ -53,3 +53,19 @@ FROM (SELECT DISTINCT * FROM feature_rows) f
     LEFT JOIN ({CATALOG_UPSERT}) c ON c.loinc_num = f.loinc_num
 GROUP BY query HAVING changed + removed > 0
 """
+
+REPAIR_FEATURE_STORE = f"""
+WITH stored AS (SELECT DISTINCT * FROM feature_rows),
+    due AS (
+        SELECT w.query, c.*, s.query IS NULL AS added,
+            bool_or(s.query IS NULL) OVER (PARTITION BY w.query)
+                OR w.query IN (SELECT query FROM ({STALE_FEATURE_LISTS})) AS recomputed
+        FROM (SELECT query, loinc_num FROM stored
+              UNION SELECT query, unnest([preferred_doc_id, not_preferred_doc_id])
+              FROM stored_pairs) w
+            JOIN ({CATALOG_UPSERT}) c ON c.loinc_num = w.loinc_num
+            LEFT JOIN stored s ON s.query = w.query AND s.loinc_num = w.loinc_num),
+    {featurized("due", "query", "loinc_num")}
+SELECT query, loinc_num, {each("if(recomputed, f.@, s.@) AS @", FEATURES)}, added, recomputed
+FROM featurized f LEFT JOIN stored s USING (query, loinc_num)
+"""

@@ -1,14 +1,12 @@
 """What the click log holds: preferences, faults, position effects and its size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skiprank.jobs import preferences
 from skiprank.learning.position_bias import examination_by_position
 from skiprank.operators import clicks, sketches
 from skiprank.operators.ranking import rank
 from skiprank.operators.sampling import sample_by_position
-from skiprank.plans.scratch import materialize
 from skiprank.queries.tables import load, new_output, path_of, paths_of
 from skiprank.schemas import BASELINE, DOC_ID
 
@@ -44,6 +42,11 @@ def document_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.lift(_log(spark, data_dir))
 
 
+def cascade_click_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document attracts and satisfies users who stop after their last click."""
+    return clicks.cascade_estimates(_log(spark, data_dir))
+
+
 def position_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each position is to be looked at, apart from what was shown there."""
     return examination_by_position(_log(spark, data_dir))
@@ -55,13 +58,6 @@ def position_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_by_position(rank(scores, position=BASELINE)).drop(BASELINE)
 
 
-def pairs_from_flagged_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in preferences: each row of that sample over each unsampled row above it."""
-    flagged = position_weighted_sample(spark, data_dir).withColumnRenamed("sampled", "clicked")
-    lists = flagged.where(F.col("probability") > 0).withColumn("list", F.col("query"))
-    return clicks.skip_above(materialize(lists, "flagged"), "list").drop("list")
-
-
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct queries, documents and combinations, per day and overall."""
     return sketches.daily_reach(_log(spark, data_dir))

@@ -60,3 +60,14 @@ WITH RECURSIVE {_KNOWN},
 SELECT *, examination / first(examination) OVER (ORDER BY position) AS relative_examination
 FROM final
 """
+
+CASCADE_CLICK_ESTIMATES = f"""
+WITH {_KNOWN}
+SELECT query, loinc_num, count(*) AS shown,
+    count(*) FILTER (last IS NULL OR position <= last) AS examined,
+    count(*) FILTER (clicked) AS clicks, count(*) FILTER (position = last) AS last_clicks,
+    clicks / nullif(examined, 0) AS attractiveness, last_clicks / nullif(clicks, 0) AS satisfaction,
+    last_clicks / nullif(examined, 0) AS relevance
+FROM (SELECT *, max(position) FILTER (clicked) OVER (PARTITION BY list_id) AS last FROM known)
+GROUP BY 1, 2
+"""

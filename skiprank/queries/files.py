@@ -1,15 +1,20 @@
 """Delivered CSV files in, and ranking files out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skiprank.jobs import featurize, ingest, preferences
-from skiprank.operators.ranking import TOP_K, best_first
-from skiprank.plans.groups import top_k
-from skiprank.queries.tables import new_output, path_of, saved_model
-from skiprank.schemas import DOC_ID, SCORE
+from skiprank.jobs import featurize, ingest, preferences, ranking
+from skiprank.plans.groups import first_row
+from skiprank.plans.sizing import union_all
+from skiprank.queries.tables import load, new_output, path_of, paths_of
 from skiprank.sources import file_formats
-from skiprank.sources.csv_files import CsvFiles
-from skiprank.sources.models import load_models
+from skiprank.sources.csv_files import CsvFiles, delivered
+from skiprank.sources.models import model_batches
+
+
+def csv_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file with its records, its faults, and whether a newer one replaces it."""
+    return ingest.audit_files(spark, path_of(data_dir, "csv_files"), new_output(spark))
 
 
 def catalog_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +38,16 @@ def build_preference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferences.build_preference_pairs(spark, files, new_output(spark))
 
 
+def republish_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set at one path, published from each log's oldest and then its newest file."""
+    logs = delivered(load(spark, data_dir, "csv_files"), file_formats.CLICK_FOLDER)
+    output = new_output(spark)
+    for direction in (F.asc, F.desc):
+        versions = first_row(logs, ["file_name"], [direction("modified_at"), direction("file_id")])
+        preferences.write_training_set(CsvFiles.from_contents(versions), output)
+    return preferences.read_training_set(spark, output)
+
+
 def feature_files_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every feature file, whichever columns each file has."""
     return file_formats.feature_values(_feature_files(spark, data_dir))
@@ -45,17 +60,15 @@ def feature_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_file_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved model can score which feature file, and what is missing otherwise."""
-    models = load_models(spark, path_of(data_dir, "rank_models"))
-    return file_formats.missing_features(_feature_files(spark, data_dir), models)
+    files = _feature_files(spark, data_dir)
+    batches = model_batches(spark, path_of(data_dir, "rank_models"))
+    return union_all(file_formats.missing_features(files, models) for models in batches)
 
 
 def rank_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered feature file's ten best records, of those the current model can score."""
-    model = saved_model(spark, data_dir)
-    records = file_formats.feature_records(_feature_files(spark, data_dir), model.features)
-    scored = model.with_score(records).dropna(subset=[DOC_ID, SCORE])
-    best = top_k(scored, "file_id", best_first(SCORE, DOC_ID, "record_no"), TOP_K)
-    return best.select("file_id", "position", "query", "record_no", DOC_ID, SCORE)
+    inputs = paths_of(data_dir, "rank_models", "csv_files")
+    return ranking.rank_feature_files(spark, *inputs, new_output(spark))
 
 
 def export_ranked_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """DuckDB statements of the file queries' results."""
 
-from skiprank.queries.shared_sql import FEATURES, TEXTS, csv_records, each, place
+from skiprank.queries.shared_sql import (
+    FEATURES,
+    MIRRORED_DIFFERENCES,
+    SIGNS,
+    TEXTS,
+    csv_records,
+    each,
+    place,
+)
 
 _DOCUMENT = ["loinc_num", *TEXTS]
 _NOT_FEATURES = each("'@'", [*_DOCUMENT, "clicked"])
@@ -106,3 +114,39 @@ SELECT query, {place("query", "ranking_score_baseline")} AS position,
     {each("@", FEATURES)}
 FROM (SELECT DISTINCT * FROM feature_rows)
 """
+
+REPUBLISH_TRAINING_SET = f"""
+WITH {_CLICKS},
+    newest AS (
+        SELECT file_id, file_name FROM headers QUALIFY
+            row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, file_id DESC) = 1),
+    complete AS (
+        FROM clicks JOIN newest USING (file_id)
+        WHERE {each("@ IS NOT NULL", ["loinc_num", *FEATURES], " AND ")})
+SELECT a.file_name, a.position AS preferred_position, b.position AS not_preferred_position,
+    sign AS label, a.query, {MIRRORED_DIFFERENCES}
+FROM complete a JOIN complete b USING (file_id), {SIGNS}
+WHERE a.clicked AND NOT b.clicked AND b.position < a.position
+"""
+
+CSV_FOLDER_AUDIT = f"""
+WITH {csv_records("%")},
+    counts AS (
+        SELECT h.file_id, h.header, count(record_no) AS records,
+            count(*) FILTER (len(fields) < len(h.header)) AS short_records,
+            count(*) FILTER (len(fields) > len(h.header)) AS long_records
+        FROM headers h LEFT JOIN records USING (file_id) GROUP BY ALL)
+SELECT file_id, folder, file_name,
+    CASE WHEN header IS NULL THEN 'other_ending' WHEN header = [] THEN 'empty'
+        WHEN NOT list_has_all(header, CASE folder
+            WHEN 'click_logs' THEN ['loinc_num', 'clicked']
+            WHEN 'feature_rankings' THEN ['loinc_num']
+            WHEN 'pairs' THEN ['query', 'preferred_doc_id', 'not_preferred_doc_id']
+            WHEN 'catalog' THEN [{each("upper('@')", _DOCUMENT)}] ELSE [] END) THEN 'missing_column'
+        WHEN records = 0 THEN 'no_records' WHEN short_records + long_records > 0 THEN 'ragged'
+        ELSE 'ok' END AS status,
+    records, short_records, long_records,
+    row_number() OVER (PARTITION BY folder, file_name ORDER BY modified_at DESC, file_id DESC) > 1
+        AS superseded
+FROM csv_files LEFT JOIN counts USING (file_id)
+"""

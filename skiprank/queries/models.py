@@ -8,7 +8,7 @@ from skiprank.operators.bootstrap import mean_gain_interval
 from skiprank.operators.concordance import kendall_tau
 from skiprank.operators.differences import FeatureLookup
 from skiprank.queries.tables import load, new_output, path_of, paths_of, saved_model
-from skiprank.sources.models import load_models, models_table, save_models
+from skiprank.sources.models import load_models, save_models
 
 
 def rank_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's features by signed weight, after saving and loading the models."""
     folder = new_output(spark)
-    save_models(spark, load_models(spark, path_of(data_dir, "rank_models")), folder)
-    return ranking.rank_weights(models_table(spark, load_models(spark, folder)))
+    save_models(load_models(spark, path_of(data_dir, "rank_models")), folder)
+    return ranking.rank_weights(load_models(spark, folder))
 
 
 def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

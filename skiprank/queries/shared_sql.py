@@ -91,7 +91,7 @@ def featurized(source: str, key: str, member: str) -> str:
 def csv_records(folder: str) -> str:
     """Common table expressions ``headers`` and ``records`` of one folder's files."""
     return rf"""
-    files AS (SELECT * FROM csv_files WHERE folder = '{folder}' AND file_name LIKE '%.csv'),
+    files AS (SELECT * FROM csv_files WHERE folder LIKE '{folder}' AND file_name LIKE '%.csv'),
     lines AS (
         SELECT file_id, unnest(found) AS line, generate_subscripts(found, 1) - 1 AS record_no
         FROM (SELECT *, regexp_extract_all(content, '("[^"]*"|[^"\r\n])+') AS found FROM files)),

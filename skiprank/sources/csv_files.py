@@ -11,33 +11,41 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.filesystem import Location
+from skiprank.errors import InputError
 from skiprank.functions.labels import CSV_ENDING
 from skiprank.plans.groups import Groups
 from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import across_cores
-from skiprank.schemas import DELIVERED_FILES
-from skiprank.sources.tables import locate, read_table
+from skiprank.plans.sizing import across_cores, lookup_table
+from skiprank.schemas import DELIVERED_FILES, conform
+from skiprank.sources.listing import FolderListing
+from skiprank.sources.snapshots import locate
+
+BROKEN_QUOTING = "broken_quoting"
 
 # Line breaks and commas end a record or a field only outside quotes. A doubled quote reads as two
 # quoted pieces side by side. Possessive repeats keep the matching linear for any length.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# Quoting is well formed if every field is wholly in quotes or has none.
+_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"\r?|[^",\n]*+)(?:[,\n]|\z))*+\z'
 # A short record, for telling from a file's size whether it may have too many for one task.
 _RECORD_BYTES = 40
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Files as two tables.
+    """Files as three tables.
 
     ``headers`` has each file's ``file_id``, ``file_name`` and ``header``, an array that is empty
     for an empty file. ``records`` adds each record's ``record_no``, from 1, and its ``fields``.
+    A file with a stray or unclosed quote has no certain records. It is in neither table, but in
+    ``broken``, with a ``reason``.
     """
 
     headers: DataFrame
     records: DataFrame
+    broken: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, delivered_as: str) -> Self:
@@ -45,8 +53,8 @@ class CsvFiles:
         found, kind = locate(spark, path)
         if kind == "csv":
             return cls.from_folder(spark, found)
-        files = delivered(read_table(spark, found, DELIVERED_FILES), delivered_as)
-        return cls.from_contents(files)
+        deliveries = conform(spark.read.parquet(found), DELIVERED_FILES, f"input {path}")
+        return cls.from_contents(delivered(deliveries, delivered_as))
 
     @classmethod
     def from_contents(cls, files: DataFrame) -> Self:
@@ -54,30 +62,39 @@ class CsvFiles:
 
         The task that reads a large file only cuts it into records; many tasks then parse those.
         """
-        spark = files.sparkSession
+        spark, is_broken = files.sparkSession, _is_misquoted(F.col("content"))
+        files, broken = files.where(~is_broken), _with_reason(files.where(is_broken))
         is_large = F.octet_length("content") > _RECORD_BYTES * GROUP_ROWS.get(spark)
         small = _cut(across_cores(files.where(~is_large), "file_id"))
         large = _cut(files.where(is_large)).repartition(task_count(spark), "file_id", "record_no")
-        return cls(files.select("file_id", "file_name", _header()), _body(small.union(large)))
+        headers = files.select("file_id", "file_name", _header())
+        return cls(headers, _body(small.union(large)), broken)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Parse files of any size. A large file is read in splits, by many tasks."""
-        Location(spark, folder).require_visible_names()
-        reader = spark.read.options(pathGlobFilter=f"*{CSV_ENDING}", recursiveFileLookup=True)
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        lines = reader.text(folder, lineSep="\n").select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.url_decode(encoded_name).alias("file_name"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            "value",
-        )
+        """Parse files of any name and size. A large file is read in splits, by many tasks."""
+        listing = FolderListing(spark, folder, CSV_ENDING)
+        lines, names = listing.lines(), listing.files().drop("folder")
         files = Groups.measure(lines, "file_id")
+        lines = materialize(_with_quote_state(lines, files), "csv-lines")
+        broken = lookup_table(_misquoted_files(lines), "broken-files")
+        lines = lines.join(broken, "file_id", "left_anti")
         records = materialize(_joined_lines(lines, files), "csv-records")
-        headers = records.where(F.col("record_no") == 0).select(
-            "file_id", "file_name", _fields(F.col("line")).alias("header")
+
+        header = F.coalesce(_fields(F.col("line")), F.array()).alias("header")
+        headers = (
+            names.join(broken, "file_id", "left_anti")
+            .join(records.where(F.col("record_no") == 0), "file_id", "left")
+            .select("file_id", "file_name", header)
         )
-        return cls(headers, _body(files.join(records.drop("file_name"), headers, "record_no")))
+        body = _body(files.join(records, headers, "record_no"))
+        return cls(headers, body, _with_reason(names.join(broken, "file_id")))
+
+    def intact(self, what: str) -> Self:
+        """The files, for a reader that cannot do without any of them."""
+        if broken := self.broken.first():
+            raise InputError(f"{what} has broken quoting in {broken.file_name}")
+        return self
 
 
 def delivered(files: DataFrame, folder: str) -> DataFrame:
@@ -122,13 +139,35 @@ def _body(records: DataFrame) -> DataFrame:
     return below_header.select("file_id", "file_name", "header", record_no, fields)
 
 
-def _joined_lines(lines: DataFrame, files: Groups) -> DataFrame:
-    """Lines into numbered records: a line continues a record if an odd number of quotes precede."""
+def _is_misquoted(text: Column) -> Column:
+    return F.isnotnull(text) & text.contains('"') & ~text.rlike(_WELL_QUOTED)
+
+
+def _with_reason(files: DataFrame) -> DataFrame:
+    return files.select("file_id", "file_name", F.lit(BROKEN_QUOTING).alias("reason"))
+
+
+def _with_quote_state(lines: DataFrame, files: Groups) -> DataFrame:
+    """Whether each line ``continues`` a quoted field, and whether it leaves one ``open``."""
     quotes = F.regexp_count("value", F.lit('"'))
-    continues = (F.col("quotes") - quotes) % 2 == 1
     counted = files.with_running_totals(lines, ["place"], {"quotes": quotes})
-    filled = counted.where(continues | ~F.col("value").isin("", "\r"))
+    state = {"continues": (F.col("quotes") - quotes) % 2 == 1, "open": F.col("quotes") % 2 == 1}
+    return counted.withColumns(state).drop("quotes")
+
+
+def _misquoted_files(lines: DataFrame) -> DataFrame:
+    """Judged line by line, before a stray quote could join the rest of its file into one record."""
+    before, after = (F.when(F.col(state), '"').otherwise("") for state in ("continues", "open"))
+    unclosed = F.count_if("open") > F.count_if("continues")
+    is_broken = F.bool_or(_is_misquoted(F.concat(before, "value", after))) | unclosed
+    return lines.groupBy("file_id").agg(is_broken.alias("broken")).where("broken").drop("broken")
+
+
+def _joined_lines(lines: DataFrame, files: Groups) -> DataFrame:
+    """Lines into numbered records."""
+    continues = F.col("continues")
+    filled = lines.where(continues | ~F.col("value").isin("", "\r"))
     numbered = files.with_running_totals(filled, ["place"], {"starts": (~continues).cast("int")})
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    records = numbered.groupBy("file_id", "file_name", (F.col("starts") - 1).alias("record_no"))
+    records = numbered.groupBy("file_id", (F.col("starts") - 1).alias("record_no"))
     return records.agg(F.regexp_replace(text, r"\r\z", "").alias("line"))

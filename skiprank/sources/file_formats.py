@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.functions.labels import query_from_file_name
+from skiprank.functions.labels import CSV_ENDING, query_from_file_name
 from skiprank.functions.numbers import is_decimal, parse_decimal, parse_flag, parse_integer
 from skiprank.functions.text import or_empty, text_array
 from skiprank.model import RankModel
 from skiprank.operators.features import NEVER_FEATURES
+from skiprank.plans.groups import with_group_stats
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import collect_settings
-from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE
+from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE, quoted
 from skiprank.sources.csv_files import CsvFiles, field_at, field_named
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,13 @@ CATALOG_FOLDER = "catalog"
 FEATURE_FOLDER = "feature_rankings"
 CLICK_FOLDER = "click_logs"
 PAIR_FOLDER = "pairs"
+# The header names without which a file of each kind is of no use.
+REQUIRED_COLUMNS = {
+    CATALOG_FOLDER: tuple(map(str.upper, DOCUMENT_COLUMNS)),
+    FEATURE_FOLDER: (DOC_ID,),
+    CLICK_FOLDER: (DOC_ID, "clicked"),
+    PAIR_FOLDER: PREFERENCE,
+}
 
 
 def catalog_records(files: CsvFiles) -> DataFrame:
@@ -31,7 +39,7 @@ def catalog_records(files: CsvFiles) -> DataFrame:
     return _parsed_once(files.records.select("file_id", "record_no", *columns))
 
 
-def click_records(files: CsvFiles) -> DataFrame:
+def click_records(files: CsvFiles, *carried: str) -> DataFrame:
     """Click logs: a file is one shown list, named after its query, with the top result first."""
     texts = (field_named(name).alias(name) for name in (*FEATURE_TYPES, "clicked"))
     position = F.col("record_no").alias("position")
@@ -39,7 +47,8 @@ def click_records(files: CsvFiles) -> DataFrame:
         name: (parse_integer if kind == LONG else parse_decimal)(F.col(name))
         for name, kind in FEATURE_TYPES.items()
     }
-    records = files.records.select("file_id", position, _query(), *_document_columns(), *texts)
+    place = "file_id", *carried, position
+    records = files.records.select(*place, _query(), *_document_columns(), *texts)
     return records.withColumns({**features, "clicked": parse_flag(F.col("clicked"))})
 
 
@@ -108,11 +117,17 @@ def numeric_columns(files: CsvFiles) -> list[str]:
     return [name for _, name, faults in found if not faults]
 
 
-def feature_records(files: CsvFiles, numbers: Sequence[str]) -> DataFrame:
-    """Feature files as one wide table, with the named columns read as numbers."""
+def feature_records(
+    files: CsvFiles, numbers: Sequence[str], query_in_column: bool = False
+) -> DataFrame:
+    """Feature files as one wide table, with the named columns read as numbers.
+
+    A file is named after its query, unless the caller knows that the files hold it in a column.
+    """
+    query = or_empty(field_named("query")).alias("query") if query_in_column else _query()
     texts = (field_named(name).alias(name) for name in numbers)
-    records = files.records.select("file_id", "record_no", _query(), *_document_columns(), *texts)
-    return _parsed_once(records.withColumns({n: parse_decimal(F.col(n)) for n in numbers}))
+    records = files.records.select("file_id", "record_no", query, *_document_columns(), *texts)
+    return _parsed_once(records.withColumns({n: parse_decimal(F.col(quoted(n))) for n in numbers}))
 
 
 def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFrame:
@@ -130,16 +145,48 @@ def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFr
     )
 
 
+def audit(deliveries: DataFrame, files: CsvFiles) -> DataFrame:
+    """Each delivery's ``status``, its counts of records, and whether a later one supersedes it.
+
+    ``deliveries`` lists files of any ending, and ``files`` holds those of them that are CSV.
+    """
+    width = F.size("fields") - F.size("header")
+    counts = {
+        "records": F.count("*"),
+        "short_records": F.count_if(width < 0),
+        "long_records": F.count_if(width > 0),
+    }
+    counted = files.records.groupBy("file_id").agg(*(n.alias(name) for name, n in counts.items()))
+    parsed = files.headers.join(counted, "file_id", "left").fillna(0, list(counts))
+    parsed = parsed.unionByName(files.broken, allowMissingColumns=True).drop("file_name")
+
+    needs = F.array(*map(text_array, REQUIRED_COLUMNS.values()))
+    required = F.try_element_at(F.map_from_arrays(text_array(REQUIRED_COLUMNS), needs), "folder")
+    status = (
+        F.when(~F.col("file_name").endswith(CSV_ENDING), "other_ending")
+        .when(F.isnotnull("reason"), F.col("reason"))
+        .when(F.size("header") == 0, "empty")
+        .when(F.size(F.array_except(required, "header")) > 0, "missing_column")
+        .when(F.col("records") == 0, "no_records")
+        .when(F.col("short_records") + F.col("long_records") > 0, "ragged")
+        .otherwise("ok")
+    )
+    version, name = F.struct("modified_at", "file_id"), ["folder", "file_name"]
+    versions = deliveries.select("file_id", *name, "modified_at")
+    versions = with_group_stats(versions, name, "file_id", {"newest": F.max(version)})
+    superseded = (version < F.col("newest")).alias("superseded")
+    return versions.join(parsed, "file_id", "left").select(
+        "file_id", *name, status.alias("status"), *counts, superseded
+    )
+
+
 def _parsed_once(records: DataFrame) -> DataFrame:
     """Store records that will be filtered: a pushed-down filter would parse each line again."""
     return materialize(records, "records")
 
 
 def _query() -> Column:
-    """A file is named after its query. The part files that Spark writes hold it in a column."""
-    is_part = F.col("file_name").rlike(r"^part-\d{5,}-") & F.array_contains("header", "query")
-    in_column = F.when(is_part, or_empty(field_named("query")))
-    return in_column.otherwise(query_from_file_name("file_name")).alias("query")
+    return query_from_file_name("file_name").alias("query")
 
 
 def _document_columns() -> list[Column]:

@@ -23,7 +23,9 @@ from skiprank.schemas import (
 )
 from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.file_formats import feature_records, numeric_columns
-from skiprank.sources.tables import locate, read_all_columns, read_table
+from skiprank.sources.ranked_files import has_query_column
+from skiprank.sources.snapshots import locate
+from skiprank.sources.tables import read_all_columns, read_table
 
 
 def read_codes(spark: SparkSession, path: str | None) -> CodeBook:
@@ -42,8 +44,9 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
         rows = spark.read.parquet(found)
         conform(rows, key, f"input {path}")
         return first_row(rows, key.names, ["position"]) if "position" in rows.columns else rows
-    files = CsvFiles.from_folder(spark, found)
-    records = feature_records(files, numeric_columns(files)).dropna(subset=key.names)
+    files = CsvFiles.from_folder(spark, found).intact(f"input {path}")
+    records = feature_records(files, numeric_columns(files), has_query_column(spark, found))
+    records = records.dropna(subset=key.names)
     place = ["record_no", "file_id"]
     types = {**FEATURE_TYPES, "position": LONG}
     typed = {name: F.col(name).try_cast(types[name]) for name in records.columns if name in types}

@@ -1,21 +1,23 @@
 """Saved models: one small table with each feature's ordinal, name, mean, scale and weight."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skiprank.functions.labels import path_label
+from skiprank.errors import InputError
 from skiprank.model import RankModel, Scaler
-from skiprank.plans.sizing import collect_settings, local_frame
+from skiprank.plans.sizing import collect_settings
 from skiprank.schemas import MODEL, NAMED_MODELS, SCALER, conform
 from skiprank.sources.snapshots import publish
 from skiprank.sources.tables import read_all_columns, read_table
 
 CURRENT_MODEL = "current"
 
+_MODELS_PER_PLAN = 100
+
 
 def save_model(spark: SparkSession, model: RankModel, folder: str) -> str:
     """Publish weights, scaler and feature order together, so that they can never disagree."""
@@ -32,25 +34,30 @@ def load_scaler(spark: SparkSession, path: str, name: str = CURRENT_MODEL) -> Sc
     return Scaler.from_rows(*_saved_rows(spark, path, name, SCALER))
 
 
-def models_table(spark: SparkSession, models: Mapping[str, RankModel]) -> DataFrame:
-    rows = ((name, *row) for name, model in models.items() for row in model.rows())
-    return local_frame(spark, rows, NAMED_MODELS)
+def save_models(models: DataFrame, folder: str) -> str:
+    """Publish a table of named models, in which each model's rows lie together in one file."""
+    writer = models.repartition("model").sortWithinPartitions("model", "ordinal").write
+    return publish(models.sparkSession, folder, writer.parquet)
 
 
-def save_models(spark: SparkSession, models: Mapping[str, RankModel], folder: str) -> str:
-    """Publish a set of named models, each in a subfolder of its own."""
-    table = models_table(spark, models).withColumn("name", path_label("model"))
-    # A partitioned write of no rows would leave no file to read the schema from.
-    writer = table.write.partitionBy("name") if models else table.write
-    return publish(spark, folder, writer.parquet)
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """A table of any number of named models, refused if one of them is incomplete."""
+    models = read_table(spark, path, NAMED_MODELS)
+    if incomplete := models.where(F.greatest(*map(F.isnull, models.columns))).first():
+        lacking = ", ".join(name for name in models.columns if incomplete[name] is None)
+        raise InputError(f"model {incomplete.model!r} of {path} lacks a feature's {lacking}")
+    return models
 
 
-def load_models(spark: SparkSession, path: str) -> dict[str, RankModel]:
-    """Load a set of named models."""
-    rows = defaultdict(list)
-    for row in collect_settings(read_table(spark, path, NAMED_MODELS), "model weights"):
-        rows[row.model].append(row)
-    return {n: RankModel.from_rows(rows[n], f"model {n!r} of {path}") for n in sorted(rows)}
+def model_batches(spark: SparkSession, path: str) -> Iterator[dict[str, RankModel]]:
+    """The named models, as many at a time as one plan can apply. There is at least one batch."""
+    rows = F.collect_list(F.struct(*MODEL.names))
+    models = read_table(spark, path, NAMED_MODELS).groupBy("model").agg(rows)
+    batch = None
+    for batch in batched(models.toLocalIterator(), _MODELS_PER_PLAN):
+        yield {name: RankModel.from_rows(own, f"model {name!r} of {path}") for name, own in batch}
+    if batch is None:
+        yield {}
 
 
 def _saved_rows(

@@ -7,18 +7,30 @@ import pytest
 from skiprank import cli
 from skiprank.errors import InputError
 from skiprank.jobs import end_to_end
-from skiprank.jobs.featurize import refresh_feature_store
+from skiprank.jobs.featurize import refresh_feature_store, repair_feature_store
 from skiprank.jobs.ingest import upsert_catalog
-from skiprank.jobs.ranking import rank_with_saved_model, standardize_features
+from skiprank.jobs.ranking import compare_on_pairs, rank_with_saved_model, standardize_features
 from skiprank.jobs.stages import Stages
 from skiprank.queries import shared_sql
 from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.clicks_sql import CLICKS_TO_TRAINING_ROWS
+from skiprank.queries.models import feature_weights
 from skiprank.queries.sheets_sql import BUILD_FEATURE_RANKINGS
 from skiprank.queries.tables import path_of, paths_of
-from skiprank.schemas import DOUBLE, FEATURES, LONG, PAIRS, STRING, VOCABULARY, diff_name, schema_of
+from skiprank.schemas import (
+    DOUBLE,
+    FEATURE_ROWS,
+    FEATURES,
+    LONG,
+    NAMED_MODELS,
+    PAIRS,
+    STRING,
+    VOCABULARY,
+    diff_name,
+    schema_of,
+)
 from skiprank.sources.inputs import read_pairs
-from skiprank.sources.models import load_model
+from skiprank.sources.models import load_model, load_models, model_batches
 from skiprank.sources.snapshots import current_path, snapshots
 from tests.support import assert_same_table, duck, published, tuples, write_table
 from tests.svm_bounds import assert_near_minimum
@@ -44,7 +56,12 @@ def assert_ranked_by(model, ranking, featurized):
 def test_each_stage_reads_what_the_one_before_wrote(spark, odd, tmp_path):
     out = tmp_path
     assert run("build-feature-rankings", sheets=path_of(odd, "sheet_rows"), output=out) == 0
-    assert run("flag-rankings", features=out / "rankings", output=out) == 0
+    # Made-up clicks on every third result.
+    (out / "click_logs").mkdir()
+    for query, shown in published(spark, out / "features").toPandas().groupby("query"):
+        if query.replace(" ", "").isalnum():
+            shown = shown.sort_values("position").assign(clicked=shown.position % 3 == 2)
+            shown.to_csv(out / f"click_logs/{query.replace(' ', '_')}.csv", index=False)
     assert run("build-preference-pairs", files=out / "click_logs", output=out) == 0
     assert run("ingest-click-files", files=out / "click_logs", output=out) == 0
     learning = {"pairs": out / "pairs", "features": out / "rankings"}
@@ -173,3 +190,41 @@ def test_a_saved_scaler_standardizes_rows_that_it_was_not_fitted_on(spark, tmp_p
     with pytest.raises(InputError, match="lacks the column.* constant"):
         fewer = write_table(tmp_path / "g.parquet", [], schema[:3])
         standardize_features(spark, f"{tmp_path}/scaler", fewer)
+
+
+def test_repairing_a_repaired_store_changes_no_value(spark, odd, tmp_path):
+    inputs = paths_of(odd, "feature_rows", "stored_pairs", "lab_catalog", "catalog_revisions")
+    first = repair_feature_store(spark, *inputs, str(tmp_path))
+    second = repair_feature_store(spark, *inputs, str(tmp_path))
+    assert tuples(second, *FEATURE_ROWS.names) == tuples(first, *FEATURE_ROWS.names)
+    assert second.where("recomputed").isEmpty() and not first.where("added").isEmpty()
+    stored = set(tuples(first, "query", "loinc_num"))
+    pairs = tuples(read_pairs(spark, inputs[1]))
+    lacking = [(n,) for n, query, *ends in pairs if any((query, e) not in stored for e in ends)]
+    assert tuples(published(spark, tmp_path / "skipped_pairs"), "pair_id") == lacking
+
+
+def test_features_may_have_any_name_and_unknown_queries_are_reported(spark, tmp_path):
+    rows = "".join(f"d{n},{n},{n % 3}\n" for n in range(12))
+    (tmp_path / "q.csv").write_text(f"loinc_num,bm25.v2,odd `name`\n{rows}")
+    pairs = [(n, "q", f"d{n + 1}", f"d{n}") for n in range(11)] + [(11, "unseen", "d1", "d0")]
+    inputs = {"pairs": write_table(tmp_path / "p.parquet", pairs, PAIRS)}
+    inputs |= {"features": tmp_path / "q.csv", "output": tmp_path / "out"}
+    assert run("build-difference-dataset", **inputs) == run("train-ranker", **inputs, grid=1) == 0
+    assert tuples(published(spark, tmp_path / "out/skipped_queries")) == [("unseen", 1)]
+    best = rank_with_saved_model(spark, f"{tmp_path}/out/model", f"{tmp_path}/q.csv", k=1)
+    assert tuples(best, "loinc_num") == [("d11",)]
+
+
+def test_any_number_of_models_is_listed_and_the_refused_are_named(spark, odd, tmp_path, caplog):
+    rows = [(f"m{n}", f, i, 0.0, 1.0, n - i) for n in range(1200) for i, f in enumerate(FEATURES)]
+    write_table(path_of(tmp_path, "rank_models"), rows, NAMED_MODELS)
+    listed = tuples(feature_weights(spark, str(tmp_path)), "model", "feature", "weight_rank")
+    assert listed == sorted((model, feature, place + 1) for model, feature, place, *_ in rows)
+    assert sum(map(len, model_batches(spark, path_of(tmp_path, "rank_models")))) == 1200
+    with pytest.raises(InputError, match="'m' .* lacks a feature's scale"):
+        incomplete = [("m", "a", 1, 0.0, None, 1.0)]
+        load_models(spark, write_table(tmp_path / "m.parquet", incomplete, NAMED_MODELS))
+
+    compare_on_pairs(spark, *paths_of(odd, "rank_models", "stored_pairs", "feature_rows"))
+    assert "model 'legacy' is refused: the features lack name_length" in caplog.text

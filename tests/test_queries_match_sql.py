@@ -4,6 +4,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skiprank import queries
 from skiprank.plans.scratch import scratch_scope
@@ -16,19 +17,29 @@ SIZE_AWARE = [
     "baseline_without_names",
     "build_feature_rankings",
     "build_preference_pairs",
+    "cascade_click_estimates",
     "catalog_search",
     "catalog_search_reranked",
     "click_list_audit",
     "click_log_pairs",
     "click_rank_metrics",
     "document_click_lift",
+    "export_ranked_files",
+    "long_text_search",
     "match_candidates",
     "merge_workbooks",
     "pair_counts",
     "position_bias_estimate",
     "rank_agreement",
+    "refresh_feature_store",
+    "repair_feature_store",
+    "republish_training_set",
+    "rerank_all_candidates",
     "sheet_audit",
     "sheet_layout",
+    "stream_click_files_upsert",
+    "stream_model_monitor",
+    "stream_preference_votes",
     "tfidf_weights",
     "top_results_churn",
 ]
@@ -39,7 +50,11 @@ def check(spark, name, folder):
     with scratch_scope(spark):
         result = STATED[name](spark, folder)
         assert_same_table(result.toArrow(), duck(folder).sql(sql_of(STATED[name])).to_arrow_table())
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert_scalable(result)
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
     assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
@@ -53,7 +68,15 @@ def check_side_by_side(request, spark, names, folder):
 
 @pytest.fixture(scope="module")
 def standard_runs(request, session, tables):
-    return check_side_by_side(request, session, STATED, tables)
+    """Here the plan of every table that a query writes on its way is inspected as well."""
+
+    def inspected_writer(rows):
+        assert_scalable(rows)
+        return DataFrameWriter(rows)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(type(session.range(0)), "write", property(inspected_writer))
+        return check_side_by_side(request, session, STATED, tables)
 
 
 @pytest.fixture(scope="module")

@@ -89,14 +89,3 @@ def test_the_position_sample_is_drawn_from_the_baseline_ranking(spark, odd):
     expected = [(*row, 0.8 / row[2] if row[2] <= 20 else 0.0) for row in ranking.fetchall()]
     assert tuples(sample.drop("sampled")) == sorted(expected)
     assert sample.where("sampled AND position > 20").isEmpty()
-
-
-def test_each_sampled_row_beats_the_unsampled_rows_above_it(spark, odd):
-    rows = clicks.position_weighted_sample(spark, odd).collect()
-    expected = [
-        (low.position, high.position, low.query, low.loinc_num, high.loinc_num, 1)
-        for low in rows
-        for high in rows
-        if low.query == high.query and high.position < low.position and low.sampled > high.sampled
-    ]
-    assert tuples(clicks.pairs_from_flagged_rankings(spark, odd)) == sorted(expected) != []

@@ -12,7 +12,6 @@ from skiprank.errors import InputError
 from skiprank.jobs import ingest
 from skiprank.jobs.featurize import export_ranked_files
 from skiprank.model import RankModel, Scaler
-from skiprank.plans.limits import FILE_ROWS
 from skiprank.queries.tables import path_of
 from skiprank.schemas import CATALOG, MODEL, PREFERENCE, UTC_TIME, conform, schema_of
 from skiprank.sources.csv_files import CsvFiles
@@ -85,16 +84,11 @@ def test_rankings_survive_the_round_trip_through_csv(spark, tmp_path):
     ]
 
 
-def test_each_query_gets_one_ordered_file_and_a_huge_list_several(spark, odd, tmp_path):
-    def positions_per_file():
-        export_ranked_files(spark, path_of(odd, "feature_rows"), str(tmp_path))
-        files = Path(current_path(spark, f"{tmp_path}/rankings")).glob("*/*.csv")
-        return sorted([int(row["position"]) for row in read_csv(file)] for file in files)
-
-    sizes = [1, 2, 2, 3, 4, 5, 6, 12, 14, 26]
-    assert positions_per_file() == [list(range(1, size + 1)) for size in sizes]
-    with settings(spark, {FILE_ROWS.key: "20"}):
-        assert positions_per_file()[-2:] == [list(range(1, 21)), list(range(21, 27))]
+def test_each_query_gets_one_ordered_file(spark, any_plan, odd, tmp_path):
+    export_ranked_files(spark, path_of(odd, "feature_rows"), str(tmp_path))
+    files = Path(current_path(spark, f"{tmp_path}/rankings")).glob("*/*.csv")
+    positions = sorted([int(row["position"]) for row in read_csv(file)] for file in files)
+    assert positions == [list(range(1, size + 1)) for size in (1, 2, 2, 3, 4, 5, 6, 12, 14, 26)]
 
 
 def test_a_csv_catalog_keeps_ids_as_text_and_finds_columns_in_any_case(spark, tmp_path):

@@ -33,6 +33,7 @@ def descend(x, cost):
     descent = Descent(cost, np.zeros(x.shape[1]))
     while not descent.done:
         descent.advance(trial_sums(x, np.ones(len(x)), descent.trials))
+    assert descent.proved
     return descent
 
 
@@ -236,6 +237,8 @@ def test_a_planted_order_is_recovered_on_unseen_queries(spark, tmp_path):
     assert [row.feature for row in trained] == ["good", "noise"]
     assert (trained[0].train_pairs, trained[0].test_pairs) == (16 * 11, 4 * 11)
     assert trained[0].test_accuracy > 0.95 and trained[0].weight > 10 * abs(trained[1].weight)
+    folds = tuples(published(spark, tmp_path / "out/training_rows"), "pair_id", "fold")
+    assert len({(pairs[pair_id][0], fold) for pair_id, fold in folds}) == 16
 
 
 def test_training_without_a_usable_pair_saves_nothing(spark, tmp_path):
