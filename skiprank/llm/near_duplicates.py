@@ -7,9 +7,9 @@ ends up either compared or in one class, yet no pair is ever listed:
 1. Equal texts become one node, and each node falls into one bucket per band.
 2. Each node goes to the block of its fullest bucket. A task compares all texts of a block as one
    matrix product and returns a spanning forest. This settles groups of copies in linear time.
-3. Buckets that still hold several classes stay open. Crowded ones are mostly held together by
-   boilerplate, so they first lose the nodes that share too little with other classes to be linked.
-   What remains is cut into blocks again, and blocks that meet in an open bucket are compared.
+3. Buckets that still hold several classes stay open, and are compared in the same way. Those too
+   crowded for one task are mostly held together by boilerplate, so they first lose the nodes that
+   share too little with other classes to be linked. What remains of them is compared in tiles.
 """
 
 from collections.abc import Iterator
@@ -111,13 +111,13 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     members = materialize(members.drop("nodes"), "buckets")
     texts = _texts_of(nodes.join(shuffled(members), "node", "left_semi"), texts)
 
-    components = connected_components(_links(_own_tiles(members, similarity), texts, similarity))
+    components = connected_components(_links(_home_tiles(members, similarity), texts, similarity))
     members, fullest = _open_buckets(_with_root(members, components))
     if fullest > similarity.block_shingles:
         members, fullest = _open_buckets(_without_strangers(members, texts, similarity))
     if not fullest:
         return components
-    links = _links(_crossing_tiles(members, similarity), texts, similarity)
+    links = _links(_bucket_tiles(members, similarity), texts, similarity)
     return connected_components(links.union(components))
 
 
@@ -134,35 +134,22 @@ def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _blocks(members: DataFrame, side: Column, similarity: Similarity) -> DataFrame:
-    """Each node's ``block``: a share of those with the same ``pivot`` and ``side``.
+def _home_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """One tile for each node: a share of those whose fullest buckets have the same pivot.
 
-    Both are taken from the node's fullest bucket, so a bucket's nodes scatter over few blocks.
+    The pivot joins every share, and so ties the tiles of one large group together.
     """
-    home = F.struct("pivot", side.alias("side"))
-    homes = members.groupBy("node", "load").agg(
-        F.min_by(home, F.struct(-F.col("crowd"), "pivot")).alias("home")
-    )
-    sized = with_group_stats(homes, ["home"], "node", {"total": F.sum("load")})
-    share = F.pmod("node", F.ceil(F.col("total") / similarity.block_shingles))
-    return sized.select("node", "home.pivot", F.xxhash64("home", share).alias("block"))
-
-
-def _own_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One tile per block. Its pivot joins it, and so ties the blocks of one group together."""
-    blocks = _blocks(members, F.lit(True), similarity)
-    tiles = blocks.select("block", F.explode(F.array("node", "pivot")))
-    return tiles.toDF("tile", "node").distinct()
+    pivot = F.min_by("pivot", F.struct(-F.col("crowd"), "pivot")).alias("pivot")
+    homes = members.groupBy("node", "load").agg(pivot)
+    sized = with_group_stats(homes, ["pivot"], "node", {"total": F.sum("load")})
+    tile = F.xxhash64("pivot", F.pmod("node", _blocks(F.col("total"), similarity)))
+    return sized.select(tile, F.explode(F.array("node", "pivot"))).toDF("tile", "node").distinct()
 
 
 def _open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
     """The members of buckets with several classes, and the load of the fullest such bucket."""
-    stats = {
-        "crowd": F.sum("load"),
-        "pivot": F.min("node"),
-        "pivot_root": F.min_by("root", "node"),
-        "mixed": F.min("root") != F.max("root"),
-    }
+    mixed = F.min("root") != F.max("root")
+    stats = {"crowd": F.sum("load"), "pivot": F.min("node"), "mixed": mixed}
     members = members.select("bucket", "node", "load", "root")
     members = with_group_stats(members, ["bucket"], "node", stats, F.col("mixed"))
     members, fullest = materialize_with(members, "open-buckets", F.max("crowd"))
@@ -187,20 +174,32 @@ def _without_strangers(members: DataFrame, texts: DataFrame, similarity: Similar
     return materialize(members.where(~crowded).unionByName(remaining), "open-buckets")
 
 
-def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """One tile for each two blocks that bring different classes to the same bucket.
+def _bucket_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which all nodes of a bucket meet, unless they are known to be of one class.
 
-    A pivot's own class is kept apart from the rest, so its blocks are not compared again.
+    Small buckets with the same pivot overlap, and share a tile as far as they fit. A crowded bucket
+    is cut into blocks that meet two by two, except for those of its largest class.
     """
-    blocks = _blocks(members, F.col("root") == F.col("pivot_root"), similarity)
-    blocks = shuffled(materialize(blocks.drop("pivot"), "blocks"))
-    roots = F.min("root").alias("low"), F.max("root").alias("high")
-    present = members.join(blocks, "node").groupBy("bucket", "block").agg(*roots)
-    other = present.toDF("bucket", "other", "other_low", "other_high")
-    differ = F.least("low", "other_low") != F.greatest("high", "other_high")
-    meetings = present.join(shuffled(other), "bucket").where(differ)
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return meetings.select(tile, "block").distinct().join(blocks, "block").drop("block")
+    crowd = F.col("crowd")
+    crowded = crowd > similarity.block_shingles
+    shared = F.xxhash64("pivot", F.pmod("bucket", _blocks(crowd * similarity.bands, similarity)))
+    whole = members.where(~crowded).select(shared.alias("tile"), "node").distinct()
+
+    classes = members.where(crowded).groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("load", "root")).alias("largest"))
+    inside, load = F.col("root") == F.col("largest.root"), F.col("largest.load")
+    inner, outer = _blocks(load, similarity), _blocks(crowd - load, similarity)
+    block = F.when(inside, outer + F.pmod("node", inner)).otherwise(F.pmod("node", outer))
+    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    tiles = F.transform(
+        partners, lambda other: F.xxhash64("bucket", F.least(block, other), block + other)
+    )
+    cut = members.join(lookup_table(largest, "largest-classes"), "bucket")
+    return whole.union(cut.select(F.explode(tiles), "node"))
+
+
+def _blocks(load: Column, similarity: Similarity) -> Column:
+    return F.ceil(load / similarity.block_shingles)
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
