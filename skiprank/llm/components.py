@@ -4,10 +4,11 @@ Neither step adds edges, and the number of rounds grows with the logarithm of a
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiprank.plans.groups import with_group_stats
+from skiprank.plans.limits import GROUP_ROWS
 from skiprank.plans.scratch import materialize
 
 
@@ -18,32 +19,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = materialize(links.select(*ends).where(F.col("node") > F.col("root")), "links")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "links")), "links")
-    return edges
+    while True:
+        settled, degree = _shape(edges)
+        if settled:
+            return edges
+        has_hubs = degree > GROUP_ROWS.get(links.sparkSession)
+        edges = materialize(_small_star(_large_star(edges, has_hubs), has_hubs), "links")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether every node that has a smaller neighbour has no other, and the greatest degree."""
     unsettled = (F.min("neighbour") < F.col("centre")) & (F.count("*") > 1)
-    nodes = _both_ways(edges).groupBy("centre").agg(unsettled.alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    nodes = _both_ways(edges).groupBy("centre")
+    nodes = nodes.agg(unsettled.alias("unsettled"), F.count("*").alias("degree"))
+    return tuple(nodes.agg(F.count_if("unsettled") == 0, F.max("degree")).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least(around: DataFrame, has_hubs: bool) -> DataFrame:
+    """Add each centre's ``least`` neighbour. Hubs take the longer, salted way."""
+    if has_hubs:
+        return with_group_stats(around, ["centre"], "neighbour", {"least": F.min("neighbour")})
+    return around.withColumn("least", F.min("neighbour").over(Window.partitionBy("centre")))
+
+
+def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand each node's greater neighbours to the least node that it knows."""
-    least = {"least": F.min("neighbour")}
-    around = with_group_stats(_both_ways(edges), ["centre"], "neighbour", least)
-    greater = around.where(F.col("neighbour") > F.col("centre"))
+    greater = _with_least(_both_ways(edges), has_hubs).where(F.col("neighbour") > F.col("centre"))
     return greater.select("neighbour", F.least("centre", "least")).toDF("node", "root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Hand each node and its smaller neighbours to the least of these."""
-    around = with_group_stats(edges, ["node"], "root", {"least": F.min("root")})
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    around = _with_least(edges.toDF("centre", "neighbour"), has_hubs)
+    moved = F.coalesce(F.nullif("neighbour", "least"), "centre")
     return around.select(moved, "least").toDF("node", "root").distinct()

@@ -36,7 +36,7 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements,
     assert (signatures(Bags(1, np.zeros(elements, int), ids, weights[1]), 4000) == right).all()
 
 
-def test_components_of_a_long_path_a_hub_and_loops(spark):
+def test_components_of_a_long_path_a_hub_and_loops(spark, any_plan):
     path = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((n, 900) for n in range(100, 300)), (50, 50), (100, 900)]
     roots = least_connected({node for link in links for node in link}, links)
