@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     A root has no row of its own, so the result is again a table of links.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = materialize(links.select(*ends).where(F.col("node") > F.col("root")), "links")
+    edges = links.select(*ends).where(F.col("node") > F.col("root"))
+    edges = materialize(edges.distinct(), "links")
     while True:
         settled, degree = _shape(edges)
         if settled:
