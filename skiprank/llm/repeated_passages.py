@@ -9,7 +9,7 @@ content:
    equal anchors, and neighbouring windows mostly share one, so they travel together as a passage.
 2. Anchors are counted. Only passages whose anchor occurs in several documents go to its shard.
 3. A shard indexes the passages of earlier documents and streams those of later ones against them.
-4. An anchor that very many documents hold is split over several shards. The windows that find no
+4. An anchor with very many passages is split over several shards. The windows that find no
    match in their own part meet in a second round, sharded by their whole content.
 
 The texts are shuffled once, into chunks of bounded size, and all three passes read that shuffle.
@@ -33,10 +33,9 @@ from skiprank.llm.run_length_index import RunLengthIndex, Strings
 from skiprank.plans.limits import task_count
 
 _INT, _LONG = pa.int32(), pa.int64()
-# An anchor is known by its shard and a 32-bit tag. ``holders`` counts the documents that have it.
-_ANCHORS = pa.schema(
-    {"shard": _INT, "chunk": _INT, "tags": pa.list_(_INT), "holders": pa.list_(_INT)}
-)
+# An anchor is known by its shard and a 32-bit tag, and counted in documents and in passages.
+_LISTS = ("tags", "documents", "passages")
+_ANCHORS = pa.schema({"shard": _INT, "chunk": _INT} | dict.fromkeys(_LISTS, pa.list_(_INT)))
 # A passage lies at ``offset`` in its chunk. A row without one is a result instead: the bits of
 # ``repeats`` tell which of the windows from that offset on are repeats.
 _PASSAGES = pa.schema(
@@ -66,7 +65,7 @@ _CHUNKS_PER_TASK = 8
 class _Layout:
     min_length: int
     shards: int
-    group_holders: int
+    group_passages: int
 
     @property
     def windows(self) -> int:
@@ -75,7 +74,7 @@ class _Layout:
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 50, chunk_bytes: int = 2**22, group_holders: int = 2000
+    docs: DataFrame, min_length: int = 50, chunk_bytes: int = 2**22, group_passages: int = 2000
 ) -> DataFrame:
     """Cut from each ``text`` the bytes covered by a repeat of at least ``min_length`` bytes.
 
@@ -86,8 +85,8 @@ def remove_repeats(
 
     A null text is empty. Rows with equal ids do not affect each other, and a null id comes after
     all others. Other columns are ignored, and an empty table gives no rows. ``chunk_bytes`` sizes
-    the work of one call, and an anchor is split into parts of about ``group_holders`` documents;
-    neither changes the result.
+    the work of one call, and an anchor is split into parts of about ``group_passages``; neither
+    changes the result.
     """
     if min_length < 1:
         raise InputError(f"a repeat must be at least one byte long, not {min_length}")
@@ -95,7 +94,7 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), content).toDF("doc_id", "bytes")
     size = texts.agg(F.sum(F.length("bytes") + min_length)).first()[0] or 0
     least = task_count(docs.sparkSession)
-    layout = _Layout(min_length, max(least, math.ceil(size / chunk_bytes)), group_holders)
+    layout = _Layout(min_length, max(least, math.ceil(size / chunk_bytes)), group_passages)
     tasks = max(least, layout.shards // _CHUNKS_PER_TASK)
     chunks = _chunked(texts, layout.shards, tasks).groupBy("chunk")
 
@@ -187,36 +186,34 @@ class _Chunk:
 
 
 def _list_anchors(layout: _Layout, rows: pa.Table) -> pa.Table:
-    """Tell each shard which of its anchors the chunk has, and in how many documents."""
+    """Tell each shard which of its anchors the chunk has, and how often."""
     slabs = [(anchor, row) for anchor, row, _, _ in _Chunk.of(rows).passages(layout)]
     if not slabs:
         return _ANCHORS.empty_table()
     anchor, row = map(np.concatenate, zip(*slabs))
     address = _address(anchor, layout)
     order = np.argsort(address, kind="stable")
-    address = address[order][changes(address[order], row[order])]
-    first, holders = runs(address)
+    address = address[order]
+    first, passages = runs(address)
+    documents = np.add.reduceat(changes(address, row[order]), first)
     chunk = np.full(len(first), rows["chunk"][0].as_py())
-    return _anchor_lists(address[first] >> 32, chunk, address[first], holders)
+    return _anchor_lists(address[first] >> 32, chunk, address[first], documents, passages)
 
 
 def _count_anchors(layout: _Layout, lists: pa.Table) -> pa.Table:
-    """Tell each chunk which of its anchors several documents hold, and how many."""
-    tags, holders = (pc.list_flatten(lists[name]).to_numpy() for name in ("tags", "holders"))
-    sizes = pc.list_value_length(lists["tags"]).to_numpy()
+    """Tell each chunk which of its anchors several documents hold, and their total counts."""
+    shard, chunk, tags, *counts = _anchor_columns(lists)
     _, anchor = np.unique(tags, return_inverse=True)
-    holders = np.minimum(np.bincount(anchor, holders), 2**31 - 1)[anchor]
-    shard, chunk = (np.repeat(lists[name].to_numpy(), sizes) for name in ("shard", "chunk"))
-    return _anchor_lists(*(column[holders > 1] for column in (shard, chunk, tags, holders)))
+    documents, passages = (np.minimum(np.bincount(anchor, n), 2**31 - 1)[anchor] for n in counts)
+    return _anchor_lists(*(c[documents > 1] for c in (shard, chunk, tags, documents, passages)))
 
 
 def _cut_passages(layout: _Layout, rows: pa.Table, shared: pa.Table) -> pa.Table:
     """The chunk's passages with a shared anchor, addressed to their shards."""
-    tags, holders = (pc.list_flatten(shared[name]).to_numpy() for name in ("tags", "holders"))
-    shards = np.repeat(shared["shard"].to_numpy(), pc.list_value_length(shared["tags"]).to_numpy())
+    shards, _, tags, _, passages = _anchor_columns(shared)
     wanted = shards.astype(np.int64) << 32 | tags.view(np.uint32)
     order = np.argsort(wanted)
-    wanted, parts = wanted[order], -(-holders[order] // layout.group_holders)
+    wanted, parts = wanted[order], -(-passages[order] // layout.group_passages)
 
     chunk, number = _Chunk.of(rows), rows["chunk"][0].as_py()
     owners = chunk.rows["doc_id"].fill_null(2**63 - 1).to_numpy()
@@ -388,6 +385,12 @@ def _anchor_lists(*columns: np.ndarray) -> pa.Table:
     return pa.table([shard[first], chunk[first], *lists], schema=_ANCHORS)
 
 
+def _anchor_columns(lists: pa.Table) -> list[np.ndarray]:
+    sizes = pc.list_value_length(lists["tags"]).to_numpy()
+    keys = (np.repeat(lists[name].to_numpy(), sizes) for name in ("shard", "chunk"))
+    return [*keys, *(pc.list_flatten(lists[name]).to_numpy() for name in _LISTS)]
+
+
 def _passage_rows(**columns: np.ndarray | pa.Array) -> pa.Table:
     nothing = pa.nulls(len(columns["shard"]))
     return pa.table({name: columns.get(name, nothing) for name in _PASSAGES.names}).cast(_PASSAGES)

@@ -60,8 +60,8 @@ def test_the_index_of_many_copies_has_few_runs():
     assert RunLengthIndex.build(strings([(0, text)] * 200)).run_count < 110
 
 
-@pytest.mark.parametrize("length, holders", [(50, 2000), (50, 3), (7, 3), (130, 5)])
-def test_spans_equal_brute_force_on_repetitive_and_odd_rows(spark, length, holders):
+@pytest.mark.parametrize("length, group", [(50, 2000), (50, 3), (7, 3), (130, 5)])
+def test_spans_equal_brute_force_on_repetitive_and_odd_rows(spark, length, group):
     chance = random.Random(length)
     original, passage = words(chance, 150), words(chance, 30)
     texts = [" ".join(edited(chance, original, chance.randrange(6))) for _ in range(30)]
@@ -74,7 +74,7 @@ def test_spans_equal_brute_force_on_repetitive_and_odd_rows(spark, length, holde
     rows = [*enumerate(texts, -5), (3, " ".join(original)), (None, twice), (None, "z" * 200)]
     rows += rows[-3:]
     docs = frame(spark, [(*row, "clashes") for row in rows], f"{DOCS}, chunk string")
-    cleaned = remove_repeats(docs, length, chunk_bytes=20_000, group_holders=holders)
+    cleaned = remove_repeats(docs, length, chunk_bytes=20_000, group_passages=group)
     found = tuples(cleaned, "doc_id", "n_bytes", "spans", "kept")
     assert found == in_order(brute_force(rows, length))
 
