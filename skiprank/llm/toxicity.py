@@ -132,6 +132,14 @@ def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
         np.array([kept[prefix + name].to_numpy() for name in _CLASSES], float)
         for prefix in ("", "all_")
     )
+    is_bigram = ~is_word & ~is_stem
+    contexts, context_of = np.unique(previous[is_bigram], return_inverse=True)
+
+    def per_context(values: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(context_of, own) for own in values[:, is_bigram]])
+
+    # A context's total is an estimate of its own, and may come out below the sum of its parts.
+    among[:, is_bigram] = np.maximum(among[:, is_bigram], per_context(count)[:, context_of])
     own_count = np.maximum(count - smoothing.discount, 0)
     own = own_count / np.maximum(among, 1)
 
@@ -144,17 +152,13 @@ def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
     word_counts = _Table.of(word[is_word], own_count[:, is_word], 0.0)
     given_up = kept["word_count"].to_numpy() - word_counts[word].sum(axis=0)
     pool = max(sum(level_totals[_WORD]) - word_counts.values.sum(), 1)
-
-    is_bigram = ~is_word & ~is_stem
-    contexts, context_of = np.unique(previous[is_bigram], return_inverse=True)
-    claimed = np.array([np.bincount(context_of, mass) for mass in own[:, is_bigram]])
     return ClassModels(
         shared=_Table.of(word[~is_stem], given_up[None, ~is_stem] / pool, 1.0),
         stems=_Table.of(word[is_stem], stem_ratio, stem_backoff),
         words=_Table.of(word[is_word], own[:, is_word], 0.0),
         word_backoff=1 - own[:, is_word].sum(axis=1, keepdims=True),
         bigrams=_Table.of(_pair(previous, word)[is_bigram], own[:, is_bigram], 0.0),
-        bigram_backoff=_Table.of(contexts, 1.0 - claimed, 1.0),
+        bigram_backoff=_Table.of(contexts, 1.0 - per_context(own), 1.0),
     )
 
 
@@ -288,7 +292,8 @@ def _bigrams(tokens: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _most_telling(expressions: DataFrame, smoothing: Smoothing) -> DataFrame:
     """The expressions that keep counts of their own."""
-    hits, trials = ([F.col(name).cast("double") for name in names] for names in (_CLASSES, _TOTALS))
+    hits = [F.col(name).cast("double") for name in _CLASSES]
+    trials = [F.greatest(count, among) for count, among in zip(hits, _TOTALS, strict=True)]
     apart = total(map(_binomial_log_likelihood, hits, trials))
     evidence = 2 * (apart - _binomial_log_likelihood(total(hits), total(trials)))
     rates = hits[0] * trials[1], hits[1] * trials[0]

@@ -51,6 +51,18 @@ def test_every_level_hands_down_exactly_the_mass_that_it_does_not_use(model):
     assert models.shared.values.min() > 0 and models.bigram_backoff.values.min() > 0
 
 
+def test_fixed_phrases_never_claim_more_than_their_context_has(spark):
+    chance = random.Random(3)
+    texts = [
+        " ".join(f"{words(chance, 1)[0]} first{phrase} second{n % 2}" for phrase in range(20))
+        for n in range(400)
+    ]
+    docs = frame(spark, list(enumerate(texts)), DOCS)
+    fitted = ToxicityModel.fit(docs, frame(spark, [(n, n % 2) for n in range(400)], LABELS))
+    backoff = fitted.models.bigram_backoff.values
+    assert backoff.shape[1] >= 20 and backoff.min() > 0
+
+
 def test_odd_rows_are_scored_and_other_columns_survive(spark, model):
     long_text = "calm " * 200_000 + "blarg " * 8000
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "y"), (3, "?!", None), (4, long_text, "z")]
