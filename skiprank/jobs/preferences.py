@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skiprank.jobs.reporting import open_files, set_aside
 from skiprank.operators.clicks import count_votes, skip_above
 from skiprank.operators.differences import mirror
-from skiprank.plans.scratch import materialize
+from skiprank.plans.scratch import materialize, side_by_side
 from skiprank.schemas import (
     CLICK_LOG,
     DOC_ID,
@@ -43,9 +43,12 @@ def build_preference_pairs(spark: SparkSession, files: str, output: str) -> Data
     logs = open_files(spark, files, CLICK_FOLDER, output)
     shown = click_records(logs).select("file_id", "position", "query", DOC_ID, "clicked")
     shown = materialize(shown, "shown")
-    _report_files_without_clicks(logs, shown, output)
     pairs = skip_above(shown, "file_id")
-    publish_csv(pairs.select(*PREFERENCE, "label"), f"{output}/pairs")
+    side_by_side(
+        spark,
+        lambda: _report_files_without_clicks(logs, shown, output),
+        lambda: publish_csv(pairs.select(*PREFERENCE, "label"), f"{output}/pairs"),
+    )
     return pairs
 
 
@@ -104,14 +107,17 @@ def build_difference_dataset(
     """
     preferences, lookup = read_pairs(spark, pairs), read_lookup(spark, features)
     usable, skipped = lookup.differences_and_unresolved(preferences)
-    skipped = set_aside(skipped, f"{output}/skipped_pairs", "pairs have no features")
-    unknown = skipped.where(F.col("reason") == "unknown_query").groupBy("query")
-    unknown = unknown.agg(F.count("*").alias("pairs"))
-    set_aside(unknown, f"{output}/skipped_queries", "queries have no features")
+
+    def report() -> None:
+        listed = set_aside(skipped, f"{output}/skipped_pairs", "pairs have no features")
+        unknown = listed.where(F.col("reason") == "unknown_query").groupBy("query")
+        unknown = unknown.agg(F.count("*").alias("pairs"))
+        set_aside(unknown, f"{output}/skipped_queries", "queries have no features")
 
     differences = list(map(diff_column, lookup.features))
     rows = mirror(usable, lookup.features)
-    publish_csv(rows.select(*differences, "label"), f"{output}/training_rows")
+    written = rows.select(*differences, "label")
+    side_by_side(spark, report, lambda: publish_csv(written, f"{output}/training_rows"))
     return rows.select("pair_id", "label", "query", *differences)
 
 

@@ -15,7 +15,7 @@ from skiprank.learning.svm import ROWS_PER_PAIR, training_set
 from skiprank.model import RankModel, Scaler
 from skiprank.operators.differences import FeatureLookup, mirror
 from skiprank.operators.sampling import FOLDS, TEST_SHARE, Holdout, fold_of, hold_out
-from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.scratch import materialize, materialize_with, side_by_side
 from skiprank.schemas import DOUBLE, LONG, PREFERENCE, diff_column, diff_name
 from skiprank.sources.inputs import read_lookup, read_pairs
 from skiprank.sources.models import save_model
@@ -105,8 +105,11 @@ def train_ranker(
     recipe = Recipe(grid, folds, test_share, split_by, seed)
     preferences = read_pairs(spark, pairs)
     trained = train(preferences, read_lookup(spark, features, feature_scope), recipe)
-    publish_table(trained.training_rows, f"{output}/training_rows")
-    publish_table(trained.search.scores(spark), f"{output}/cv_scores")
+    side_by_side(
+        spark,
+        lambda: publish_table(trained.training_rows, f"{output}/training_rows"),
+        lambda: publish_table(trained.search.scores(spark), f"{output}/cv_scores"),
+    )
     save_model(spark, trained.model, f"{output}/model")
 
     log.info("best C %s, test accuracy %s", trained.search.best_c, trained.test_accuracy)

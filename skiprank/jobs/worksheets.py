@@ -12,7 +12,7 @@ from skiprank.operators import matching
 from skiprank.operators import sheets as worksheets
 from skiprank.operators.matching import MAX_MATCHES, SPELLED_OUT_SPECIMENS, SpecimenRule
 from skiprank.operators.query_sets import MAX_QUERIES, Vocabulary, count_by_last_word
-from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.scratch import materialize, materialize_with, side_by_side
 from skiprank.plans.sizing import splittable
 from skiprank.schemas import (
     CATALOG,
@@ -52,12 +52,21 @@ def expand(
     """Choose queries, draw entries for each, and lay out those that have no original sheet."""
     chosen = Vocabulary(vocabulary).choose(max_queries, seed)
     chosen, count = materialize_with(chosen, "chosen-queries", F.count("*"))
-    drawn = matching.cap(matching.match(chosen, catalog, rule), "query", max_matches, seed)
-    drawn = materialize(drawn.select("query", *DOCUMENT_COLUMNS), "drawn-entries")
-    pool, pool_size = materialize_with(drawn.drop("query").distinct(), "pool", F.count("*"))
 
-    new = worksheets.uncovered_queries(chosen, sheet_rows).select("query")
-    last_sheet_id = sheet_rows.agg(F.max("sheet_id")).first()[0] or 0
+    def draw_entries() -> tuple[DataFrame, DataFrame, int]:
+        drawn = matching.cap(matching.match(chosen, catalog, rule), "query", max_matches, seed)
+        drawn = materialize(drawn.select("query", *DOCUMENT_COLUMNS), "drawn-entries")
+        return drawn, *materialize_with(drawn.drop("query").distinct(), "pool", F.count("*"))
+
+    def find_new() -> DataFrame:
+        return materialize(worksheets.uncovered_queries(chosen, sheet_rows).select("query"), "new")
+
+    (drawn, pool, pool_size), new, last_sheet_id = side_by_side(
+        chosen.sparkSession,
+        draw_entries,
+        find_new,
+        lambda: sheet_rows.agg(F.max("sheet_id")).first()[0] or 0,
+    )
     if shared_pool:
         laid_out = worksheets.lay_out_shared(new, pool, last_sheet_id, max(count, pool_size))
     else:
@@ -95,9 +104,13 @@ def expand_dataset(
     )
     report = count_by_last_word(expansion.chosen)
     report = report.withColumn("pool_size", F.lit(expansion.pool_size).cast("long"))
-    publish_table(report, f"{output}/report")
     log.info("the pool holds %d entries", expansion.pool_size)
-    return publish_table(expansion.sheet_rows, f"{output}/sheets")
+    _, published = side_by_side(
+        spark,
+        lambda: publish_table(report, f"{output}/report"),
+        lambda: publish_table(expansion.sheet_rows, f"{output}/sheets"),
+    )
+    return published
 
 
 def lay_out_sheets(spark: SparkSession, features: str, output: str) -> DataFrame:

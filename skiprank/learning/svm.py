@@ -16,7 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.learning.hinge import DEFAULT_TOLERANCE, Descent, sum_count, trial_sums
@@ -24,7 +24,7 @@ from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import local_frame
 from skiprank.plans.tasks import Blocks, apply_per_group, cached_blocks, split_by_size
-from skiprank.schemas import DOUBLE, LONG, STRING, diff_column, diff_name, schema_of
+from skiprank.schemas import DOUBLE, LONG, STRING, diff_column, schema_of
 
 ROWS_PER_PAIR = 2
 
@@ -122,7 +122,7 @@ def training_set(differences: DataFrame, features: Sequence[str]) -> Iterator[Tr
     """Cache each pair's scaled differences, with its ``cell`` and ``votes`` if it has them."""
     defaults = {"cell": 0, "votes": 1}
     missing = {name: F.lit(n) for name, n in defaults.items() if name not in differences.columns}
-    rows = differences.withColumns(missing).select(*defaults, *map(diff_column, features))
+    rows = differences.withColumns(missing).select(*defaults, *_numbered(features))
     # Every pass waits for its slowest task, so the pairs are dealt out evenly first.
     with cached_blocks(rows.repartition(task_count(rows.sparkSession)), _pack) as blocks:
         yield TrainingSet(blocks, features)
@@ -137,7 +137,6 @@ def fit_per_group(
     their passes.
     """
     spark = differences.sparkSession
-    columns = [diff_name(feature) for feature in features]
     schema = schema_of(
         **{key: STRING}, feature=STRING, training_rows=LONG, objective=DOUBLE, weight=DOUBLE
     )
@@ -148,8 +147,8 @@ def fit_per_group(
         return [(group, f, ROWS_PER_PAIR * pairs, objective, weight) for f, weight in weighted]
 
     def solve(table: pa.Table) -> pa.Table:
-        x = np.column_stack([table[column].to_numpy() for column in columns])
-        descent = Descent(ROWS_PER_PAIR * c, np.zeros(len(columns)))
+        x = np.column_stack([column.to_numpy() for column in table.drop_columns(key).columns])
+        descent = Descent(ROWS_PER_PAIR * c, np.zeros(len(features)))
         while not descent.done:
             descent.advance(sum(trial_sums(b, np.ones(len(b)), descent.trials) for b in _cut(x)))
         rows = report(table[key][0].as_py(), len(x), descent.objective, descent.weights.tolist())
@@ -157,7 +156,7 @@ def fit_per_group(
 
     stored = materialize(differences.select(key, *map(diff_column, features)), "grouped-pairs")
     small, large = split_by_size(stored, key, GROUP_ROWS)
-    fitted = apply_per_group(small, [key], solve, schema)
+    fitted = apply_per_group(small.select(key, *_numbered(features)), [key], solve, schema)
     if large is None:
         return fitted
     for groups in batched(large.groupBy(key).count().toLocalIterator(), _GROUPS_PER_PASS):
@@ -169,6 +168,11 @@ def fit_per_group(
     return fitted
 
 
+def _numbered(features: Sequence[str]) -> list[Column]:
+    """The differences under plain names, which is all that Spark's Arrow functions accept."""
+    return [diff_column(feature).alias(f"x{number}") for number, feature in enumerate(features)]
+
+
 def _pack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     matrix = np.column_stack([column.to_numpy() for column in batch.columns])
     for cell in np.unique(matrix[:, 0]):

@@ -13,7 +13,7 @@ from skiprank.model import RankModel
 from skiprank.operators.differences import mirror
 from skiprank.plans.groups import Groups
 from skiprank.plans.sizing import local_frame, shuffled
-from skiprank.schemas import BASELINE, DOC_ID, LONG, STRING, diff_name, schema_of
+from skiprank.schemas import BASELINE, DOC_ID, LONG, STRING, diff_column, schema_of
 
 NDCG_DEPTH = 10
 
@@ -60,7 +60,7 @@ def pair_accuracy(differences: DataFrame, models: Mapping[str, RankModel]) -> Da
 
 def gain_per_query(differences: DataFrame, model: RankModel) -> DataFrame:
     """Per query, the model's pair accuracy minus the baseline's."""
-    gain = credit(model.margin()) - credit(F.col(diff_name(BASELINE)))
+    gain = credit(model.margin()) - credit(diff_column(BASELINE))
     return differences.groupBy("query").agg(F.avg(gain).alias("gain"))
 
 
@@ -68,7 +68,7 @@ def feature_agreement(differences: DataFrame, features: tuple[str, ...]) -> Data
     """Per feature, how often the preferred document has the higher value."""
 
     def tally(feature: str) -> Column:
-        difference = F.col(diff_name(feature))
+        difference = diff_column(feature)
         return F.struct(
             F.lit(feature).alias("feature"),
             F.count("*").alias("pairs"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skiprank.functions.numbers import comparable, unsigned_zero
 from skiprank.model import RankModel
 from skiprank.plans.groups import Groups, top_k
-from skiprank.schemas import BASELINE, DOC_ID, SCORE, diff_name
+from skiprank.schemas import BASELINE, DOC_ID, SCORE, diff_name, quoted
 
 TOP_K = 10
 
@@ -62,11 +62,11 @@ def churn(
 
 def explain_leaders(features: DataFrame, model: RankModel, k: int = TOP_K) -> DataFrame:
     """What each feature adds to the score of each query's ``k`` best documents."""
-    scored = model.with_score(features).select("query", DOC_ID, SCORE, *model.features)
+    scored = model.with_score(features).select("query", DOC_ID, SCORE, *map(quoted, model.features))
     parts = (
         F.struct(
             F.lit(feature).alias("feature"),
-            F.col(feature).cast("double").alias("value"),
+            F.col(quoted(feature)).cast("double").alias("value"),
             unsigned_zero(contribution).alias("contribution"),
         )
         for feature, contribution in model.contributions().items()

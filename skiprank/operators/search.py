@@ -72,8 +72,8 @@ class TextSearch:
             (F.sqrt("commoner") / length).alias("commoner_length"),
             F.least(F.ceil(_LEVELS * F.sqrt("so_far") / length), F.lit(_LEVELS)).alias("level"),
         )
-        champions = top_k(postings, "term", [F.desc("impact"), "doc_id"], k)
-        champions = materialize(champions.drop("commoner_length", "level"), "champions")
+        impacts = postings.select("doc_id", "term", "impact")
+        champions = materialize(top_k(impacts, "term", [F.desc("impact"), "doc_id"], k), "leaders")
         seeds = champions.join(self._query_terms, "term").select("query_id", "doc_id")
         seeded = materialize(_leaders(self._scores(seeds.distinct()), k), "seeded")
 

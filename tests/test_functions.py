@@ -33,7 +33,7 @@ CASES = {
     "parse_integer": (numbers.parse_integer, {"+07": 7, "1.0": None, "9" * 20: None, "٣": None}),
     "parse_flag": (numbers.parse_flag, {"tRUE": True, "FALSE": False, "1": None, "true ": None}),
     "spelled_out_system": (
-        lambda _: STANDARD_CODES.text("system"),
+        lambda _: F.col("system_text"),
         {"Ser/Plas": "serum plasma", "BLD / x": "blood x", "Bld^BPU": "bld^bpu", " ": "", None: ""},
     ),
 }
@@ -41,6 +41,7 @@ CASES = {
 
 def apply(spark, function, values):
     rows = frame(spark, [(value,) for value in values], "system string")
+    rows = STANDARD_CODES.spell_out(rows, ["system"])
     return dict(rows.select("system", function(F.col("system"))).collect())
 
 
