@@ -52,6 +52,8 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _DESCRIBES_OTHERS = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![^\s_-])(?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits as a number. Eight already lie beyond Unicode.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # What a paragraph's parent, grandparent and further ancestors get of its points.
 _INHERITANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -78,7 +80,7 @@ def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:
 
 def main_text(html: str) -> str:
     page = _Page()
-    page.feed(html)
+    page.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     page.close()
     _mark_furniture(page)
     blocks = [block for block in page.blocks if not block.element.dropped]

@@ -178,13 +178,13 @@ class ToxicityModel:
         teach nothing, and a document labelled both ways is toxic. Without a toxic example the
         model scores every text 0.
         """
-        verdicts = (
+        judged = (
             labels.dropna(subset=["doc_id", "toxic"])
             .groupBy("doc_id")
             .agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("is_toxic"))
         )
         texts = docs.select("doc_id", readable("text").alias("text"))
-        examples = texts.join(lookup_table(verdicts, "labels"), "doc_id").drop("doc_id")
+        examples = texts.join(lookup_table(judged, "labels"), "doc_id").drop("doc_id")
         models = estimate_models(examples, smoothing)
         # A ratio lies within the logarithm of the corpus size, so the rounded values are few.
         ratio = F.round(models.log_ratio(F.col("text")), _CALIBRATION_DECIMALS).alias("ratio")

@@ -1,6 +1,8 @@
 """The article, all of it and nothing else, comes out of pages of many layouts."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from skiprank.llm.main_text import main_text, with_main_text
 from tests.support import frame, tuples
@@ -11,6 +13,9 @@ TWO = "Engineers, who had warned of it for years, now want a higher dam, and the
 NOISE = "Unrelated words, with commas, commas and more commas, that run on, and on, and on. " * 3
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(9))
 STORY = f"<h1>Flood</h1><p>{ONE}<p>{TWO}</p>"
+TAGS = "p li td tr div a article main h1 nav script svg br hr form pre ul table title b".split()
+SCRAPS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+SCRAPS += ["<p hidden>", "<div class>", "<![x", "<!--", "<?", "<", "&#xD800;", "\0", " text, here "]
 
 LAYOUTS = {
     "semantic": f"""<head><title>x</title><script>var a = "<p>{NOISE}</p>";</script><body>
@@ -45,6 +50,16 @@ def test_references_white_space_inline_tags_and_short_blocks():
     assert main_text(html) == "a&b <p> é😀 unbroken link 1 2 3 4 x y 3"
 
 
+def test_endless_character_references():
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
+@given(st.lists(st.sampled_from(SCRAPS), max_size=30))
+def test_any_tag_soup_gives_trimmed_text(scraps):
+    text = main_text("".join(scraps))
+    assert text == " ".join(text.split())
+
+
 def test_odd_rows(spark):
     furniture = f"<header><h1>Site</h1><p>Motto</p></header><nav>{LINKS}</nav>"
     pages = [(1, None), (1, None), (2, ""), (None, furniture), (3, f"<p>{ONE}" * 20_000)]
