@@ -1,172 +1,31 @@
-"""Toxicity from two Kneser-Ney word bigram models, one of toxic and one of ordinary text.
+"""Toxicity as the likelihood ratio of two language models, of toxic and of ordinary text.
 
-Each class interpolates its bigrams with its words, its words with their stems, and these with one
-backoff distribution that both classes share. That distribution is made of the counts that the
-classes give up: the discount of every expression, and the whole count of those that are too rare,
-or too evenly spread, to tell the classes apart. Such expressions are then equally likely under both
-models, so sampling noise in a large vocabulary does not drown the few telling words.
-
-All counts are continuation counts: in how many different contexts an expression was seen. A
-thousand copies of a labelled document therefore teach no more than one.
+A text's toxic minus its ordinary log-likelihood is divided by its number of words, and a logistic
+curve turns that into a probability. The models are those of ``kneser_ney``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.functions.numbers import total
-from skiprank.llm.arrays import find, starts_of
 from skiprank.llm.columns import readable
-from skiprank.llm.words import Words, in_portions
-from skiprank.plans.scratch import materialize_with
-from skiprank.plans.sizing import lookup_table, measured, shuffled
+from skiprank.llm.kneser_ney import ClassModels, Smoothing, estimate_models, terms
+from skiprank.llm.term_weights import Scorer, mean_weight_scorer
+from skiprank.plans.sizing import lookup_table
 
-_CLASSES = ("toxic", "ordinary")
-_TOTALS = ("all_toxic", "all_ordinary")
-_TOKENS = "before int, previous int, word int, stem int, is_toxic boolean"
-# Reserved words. One stands before each text, and the others name the lower levels of the model.
-_START, _WORD, _STEM, _CONTEXT = range(4)
-_STEM_LETTERS = 5
-# An expression's contexts are counted with a sketch of 32 registers.
-_CONTEXT_COUNT_ERROR = 0.2
 _CALIBRATION_DECIMALS = 3
 _CALIBRATION_STEPS = 100
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """Which expressions keep counts of their own in each class.
-
-    One class must use them ``min_ratio`` times as often as the other, with a log-likelihood ratio
-    statistic (G²) of ``min_evidence``. The ``max_expressions`` with most evidence are kept, which
-    bounds the model that is sent to the tasks; all others join the shared backoff.
-    """
-
-    discount: float = 0.75
-    min_evidence: float = 15.0
-    min_ratio: float = 5.0
-    max_expressions: int = 200_000
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A number per class for some keys, and a default for all others."""
-
-    keys: np.ndarray
-    values: np.ndarray
-    default: np.ndarray | float
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: np.ndarray | float) -> Self:
-        order = np.argsort(keys)
-        return cls(keys[order], values[:, order], default)
-
-    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        result = np.full((len(self.values), len(wanted)), self.default)
-        found, places = find(self.keys, wanted)
-        result[:, found] = self.values[:, places]
-        return result
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Both language models. In each class,
-
-    ``P(word) = words[word] + word_backoff * stems[stem] * shared[word]``, and
-    ``P(word | previous) = bigrams[previous, word] + bigram_backoff[previous] * P(word)``.
-
-    ``stems`` is the stem's probability in the class over that in both together. ``shared`` cancels
-    between the classes for a word that neither lists, so it is not stored.
-    """
-
-    shared: _Table
-    stems: _Table
-    words: _Table
-    word_backoff: np.ndarray
-    bigrams: _Table
-    bigram_backoff: _Table
-
-    def log_ratio(self, text: Column) -> Column:
-        """The toxic minus the ordinary log-likelihood, per word; null without words."""
-
-        @F.arrow_udf("double")
-        def log_ratio(texts: pa.Array) -> pa.Array:
-            ratios = np.empty(len(texts))
-            for rows, portion in in_portions(texts):
-                ratios[rows] = self._mean_log_ratios(portion)
-            return pa.array(ratios, mask=np.isnan(ratios))
-
-        # The mark keeps Spark from copying the call into a filter that follows.
-        return log_ratio.asNondeterministic()(text)
-
-    def _mean_log_ratios(self, texts: list[str]) -> np.ndarray:
-        word, stem, lengths = _word_ids(texts)
-        previous = _shifted(word, lengths)
-        alone = self.words[word] + self.word_backoff * self.stems[stem] * self.shared[word]
-        in_context = self.bigrams[_pair(previous, word)] + self.bigram_backoff[previous] * alone
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        sums = np.bincount(owner, np.log(in_context[0] / in_context[1]), len(texts))
-        return sums / np.where(lengths > 0, lengths, np.nan)
-
-
-def estimate_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
-    """Count all ``examples``, which have ``text`` and ``is_toxic``."""
-    tokens = examples.mapInArrow(_tokens, _TOKENS)
-    counts, level_totals = _lower_levels(tokens)
-    expressions = _bigrams(tokens, counts)
-    for level, totals in level_totals.items():
-        own_rows = counts.where(F.col("previous") == level)
-        expressions = expressions.union(own_rows.select("*", *map(F.lit, totals)))
-    word_count = total(map(F.col, _CLASSES)).alias("word_count")
-    words = counts.where(F.col("previous") == _WORD).select("word", word_count)
-    kept = _most_telling(expressions, smoothing).join(shuffled(words), "word", "left").toArrow()
-
-    previous, word = kept["previous"].to_numpy(), kept["word"].to_numpy()
-    is_word, is_stem = previous == _WORD, previous == _STEM
-    count, among = (
-        np.array([kept[prefix + name].to_numpy() for name in _CLASSES], float)
-        for prefix in ("", "all_")
-    )
-    is_bigram = ~is_word & ~is_stem
-    contexts, context_of = np.unique(previous[is_bigram], return_inverse=True)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(context_of, own) for own in values[:, is_bigram]])
-
-    # A context's total is an estimate of its own, and may come out below the sum of its parts.
-    among[:, is_bigram] = np.maximum(among[:, is_bigram], per_context(count)[:, context_of])
-    own_count = np.maximum(count - smoothing.discount, 0)
-    own = own_count / np.maximum(among, 1)
-
-    stem_backoff = 1 - own[:, is_stem].sum(axis=1, keepdims=True)
-    stem_pool = among[:, is_stem].sum(axis=0) - own_count[:, is_stem].sum()
-    shared_stem = (count - own_count)[:, is_stem].sum(axis=0) / stem_pool
-    together = (count.sum(axis=0) / among.sum(axis=0))[is_stem]
-    stem_ratio = (own[:, is_stem] + stem_backoff * shared_stem) / together
-
-    word_counts = _Table.of(word[is_word], own_count[:, is_word], 0.0)
-    given_up = kept["word_count"].to_numpy() - word_counts[word].sum(axis=0)
-    pool = max(sum(level_totals[_WORD]) - word_counts.values.sum(), 1)
-    return ClassModels(
-        shared=_Table.of(word[~is_stem], given_up[None, ~is_stem] / pool, 1.0),
-        stems=_Table.of(word[is_stem], stem_ratio, stem_backoff),
-        words=_Table.of(word[is_word], own[:, is_word], 0.0),
-        word_backoff=1 - own[:, is_word].sum(axis=1, keepdims=True),
-        bigrams=_Table.of(_pair(previous, word)[is_bigram], own[:, is_bigram], 0.0),
-        bigram_backoff=_Table.of(contexts, 1.0 - per_context(own), 1.0),
-    )
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The language models, and the logistic curve that turns their ratio into a probability."""
 
     models: ClassModels
+    with_log_ratio: Scorer
     slope: float
     intercept: float
 
@@ -186,11 +45,13 @@ class ToxicityModel:
         texts = docs.select("doc_id", readable("text").alias("text"))
         examples = texts.join(lookup_table(judged, "labels"), "doc_id").drop("doc_id")
         models = estimate_models(examples, smoothing)
+        with_log_ratio = mean_weight_scorer(models.log_ratio_weights(), terms)
         # A ratio lies within the logarithm of the corpus size, so the rounded values are few.
-        ratio = F.round(models.log_ratio(F.col("text")), _CALIBRATION_DECIMALS).alias("ratio")
-        histogram = examples.select(ratio, "is_toxic").groupBy("ratio", "is_toxic").count()
+        ratio = F.round("ratio", _CALIBRATION_DECIMALS).alias("ratio")
+        histogram = with_log_ratio(examples, "ratio").groupBy(ratio, "is_toxic").count()
         bins = histogram.dropna().toArrow().sort_by("ratio")
-        return cls(models, *_logistic_curve(*(column.to_numpy() for column in bins.columns)))
+        curve = _logistic_curve(*(column.to_numpy() for column in bins.columns))
+        return cls(models, with_log_ratio, *curve)
 
     def with_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that each whole ``text`` is toxic, replacing a column of that name.
@@ -198,7 +59,7 @@ class ToxicityModel:
         A text that is null or has no words scores 0. Repeated rows are scored alike.
         """
         odds_against = F.exp(-(self.slope * F.col(name) + self.intercept))
-        rated = docs.withColumn(name, self.models.log_ratio(readable("text")))
+        rated = self.with_log_ratio(docs, name)
         return rated.withColumn(name, F.coalesce(1 / (1 + odds_against), F.lit(0.0)))
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -207,109 +68,6 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _word_ids(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word, its stem, and the number of words in each text."""
-    words = Words(texts)
-    return *(words.hashes(n).astype(np.int32) for n in (None, _STEM_LETTERS)), words.counts
-
-
-def _shifted(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The word before each word of its text."""
-    before = np.roll(words, 1)
-    before[starts_of(lengths)[lengths > 0]] = _START
-    return before
-
-
-def _pair(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return previous.astype(np.int64) << 32 | word.view(np.uint32)
-
-
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
-        for rows, texts in in_portions(batch["text"]):
-            word, stem, lengths = _word_ids(texts)
-            previous = _shifted(word, lengths)
-            yield pa.record_batch(
-                [_shifted(previous, lengths), previous, word, stem, is_toxic[rows].repeat(lengths)],
-                ["before", "previous", "word", "stem", "is_toxic"],
-            )
-
-
-def _count_contexts(sightings: DataFrame) -> DataFrame:
-    """Per ``previous`` and ``word``, the number of different values of ``before`` in each class."""
-    in_class = {"toxic": F.col("is_toxic"), "ordinary": ~F.col("is_toxic")}
-    contexts = (
-        F.approx_count_distinct(F.when(belongs, F.col("before")), _CONTEXT_COUNT_ERROR).alias(name)
-        for name, belongs in in_class.items()
-    )
-    return sightings.groupBy("previous", "word").agg(*contexts)
-
-
-def _lower_levels(tokens: DataFrame) -> tuple[DataFrame, dict[int, list[int]]]:
-    """Count words, stems, what follows each word, and the bigrams of toxic text.
-
-    The second result has the sums over all words and over all stems, per class.
-    """
-    before, previous, word, stem = map(F.col, ("before", "previous", "word", "stem"))
-    levels = (
-        (F.lit(_WORD), word, previous),
-        (F.lit(_STEM), stem, F.hash(previous, word)),
-        (F.lit(_CONTEXT), previous, F.hash(before, word)),
-        (F.when(F.col("is_toxic"), previous), word, before),
-    )
-    stacked = F.stack(F.lit(len(levels)), *(column for level in levels for column in level))
-    sightings = tokens.select(stacked.alias("previous", "word", "before"), "is_toxic").dropna()
-    sums = (
-        F.zeroifnull(F.sum(F.when(previous == level, F.col(name))))
-        for level in (_WORD, _STEM)
-        for name in _CLASSES
-    )
-    counts, *totals = materialize_with(_count_contexts(sightings), "continuations", *sums)
-    return counts, {_WORD: totals[:2], _STEM: totals[2:]}
-
-
-def _bigrams(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """Count the bigrams that can make a text toxic or excuse it, with their contexts' totals.
-
-    These are the few that toxic text repeats, and all that follow a mostly toxic word.
-    """
-    previous, toxic = F.col("previous"), F.col("toxic")
-    is_context = previous == _CONTEXT
-    matters = F.when(is_context, toxic > F.col("ordinary")).otherwise(toxic > 1)
-    watched = counts.where(matters & ~previous.isin(_WORD, _STEM))
-    watched, fits = measured(watched.select(F.xxhash64(previous, "word").alias("key")), "bigrams")
-    key = F.explode(F.array(F.xxhash64(previous, "word"), F.xxhash64(F.lit(_CONTEXT), previous)))
-    if fits:
-        found = tokens.withColumn("key", key).join(F.broadcast(watched), "key", "left_semi")
-        bigrams = _count_contexts(found)
-    else:
-        counted = _count_contexts(tokens).withColumn("key", key)
-        bigrams = counted.join(shuffled(watched), "key", "left_semi").drop("key").distinct()
-    contexts = counts.where(is_context).drop("previous").toDF("previous", *_TOTALS)
-    return bigrams.join(shuffled(contexts), "previous")
-
-
-def _most_telling(expressions: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The expressions that keep counts of their own."""
-    hits = [F.col(name).cast("double") for name in _CLASSES]
-    trials = [F.greatest(count, among) for count, among in zip(hits, _TOTALS, strict=True)]
-    apart = total(map(_binomial_log_likelihood, hits, trials))
-    evidence = 2 * (apart - _binomial_log_likelihood(total(hits), total(trials)))
-    rates = hits[0] * trials[1], hits[1] * trials[0]
-    lopsided = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
-    return (
-        expressions.where(lopsided & (evidence >= smoothing.min_evidence))
-        .orderBy(evidence.desc(), "previous", "word")
-        .limit(smoothing.max_expressions)
-    )
-
-
-def _binomial_log_likelihood(hits: Column, trials: Column) -> Column:
-    outcomes = hits, trials - hits
-    return total(F.when(n > 0, n * F.log(F.try_divide(n, trials))).otherwise(0.0) for n in outcomes)
-
-
 def _logistic_curve(
     ratio: np.ndarray, is_toxic: np.ndarray, count: np.ndarray
 ) -> tuple[float, float]:

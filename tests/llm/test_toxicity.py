@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from skiprank.llm import queries
 from skiprank.llm.toxicity import ToxicityModel
+from skiprank.llm.words import Words
+from skiprank.plans.limits import BROADCAST_BYTES
 from skiprank.plans.scratch import scratch_scope
 from tests.llm.prose import DOCS, words
 from tests.support import LARGE_DATA_PLANS, frame, settings, tuples
 
 LABELS = "doc_id long, toxic int"
+NOTHING_FITS = {**LARGE_DATA_PLANS, BROADCAST_BYTES.key: "16"}
 
 
 def post(chance, *planted):
@@ -22,7 +25,7 @@ def post(chance, *planted):
     return " ".join(parts).replace("go away", "go away" if "go away" in planted else "away go")
 
 
-@pytest.fixture(scope="module", params=[{}, LARGE_DATA_PLANS], ids=["broadcast", "shuffled"])
+@pytest.fixture(scope="module", params=[{}, NOTHING_FITS], ids=["broadcast", "shuffled"])
 def model(request, session):
     chance = random.Random(1)
     posts = [(post(chance), 0) for _ in range(400)]
@@ -32,8 +35,19 @@ def model(request, session):
     posts += [(None, 1), ("", 0), (post(chance, "blarg"), None)]
     docs = [(n, text) for n, (text, _) in enumerate(posts)] + [(None, "no id")]
     labels = [(n, label) for n, (_, label) in enumerate(posts)] * 2 + [(None, 1), (-1, 1)]
-    with scratch_scope(session), settings(session, request.param):
-        return ToxicityModel.fit(frame(session, docs, DOCS), frame(session, labels, LABELS))
+    with scratch_scope(session):
+        with settings(session, request.param):
+            fitted = ToxicityModel.fit(frame(session, docs, DOCS), frame(session, labels, LABELS))
+        yield fitted
+
+
+def per_class(rows, value):
+    sums = dict(tuples(rows.groupBy("is_toxic").agg(F.sum(value))))
+    return np.array([sums[True], sums[False]])
+
+
+def least(rows, name):
+    return rows.agg(F.min(name)).first()[0]
 
 
 def test_words_stems_and_phrases_are_learned_but_not_the_filler_of_copied_posts(spark, model):
@@ -46,9 +60,39 @@ def test_words_stems_and_phrases_are_learned_but_not_the_filler_of_copied_posts(
 
 def test_every_level_hands_down_exactly_the_mass_that_it_does_not_use(model):
     models = model.models
-    assert np.allclose(models.words.values.sum(axis=1) + models.word_backoff[:, 0], 1)
-    assert np.allclose(models.bigrams.values.sum(axis=1), (1 - models.bigram_backoff.values).sum(1))
-    assert models.shared.values.min() > 0 and models.bigram_backoff.values.min() > 0
+    assert np.allclose(per_class(models.words, "own") + models.word_backoff, 1)
+    used = per_class(models.contexts, 1 - F.col("backoff"))
+    assert np.allclose(per_class(models.bigrams, "own"), used)
+    assert least(models.words, "shared") > 0 and least(models.contexts, "backoff") > 0
+
+
+def test_the_summed_weights_are_the_log_ratio_of_the_interpolated_probabilities(spark, model):
+    def lookup(rows, *names):
+        return {row[:-1]: row[-1] for row in tuples(rows, "is_toxic", *names)}
+
+    models = model.models
+    own, shared = (lookup(models.words, "word", name) for name in ("own", "shared"))
+    lifts = lookup(models.stems, "stem", "lift")
+    backoffs = lookup(models.contexts, "previous", "backoff")
+    bigrams = lookup(models.bigrams, "previous", "word", "own")
+
+    def probability(toxic, previous, word, stem):
+        lift = lifts.get((toxic, stem), models.stem_backoff[not toxic])
+        backed_off = models.word_backoff[not toxic] * lift * shared.get((toxic, word), 1)
+        alone = own.get((toxic, word), 0) + backed_off
+        return bigrams.get((toxic, previous, word), 0) + backoffs.get((toxic, previous), 1) * alone
+
+    def log_ratio(text):
+        ids, stems = (Words([text]).hashes(n).astype(np.int32).tolist() for n in (None, 5))
+        steps = zip([0, *ids], ids, stems)
+        return np.mean([np.log(probability(True, *s) / probability(False, *s)) for s in steps])
+
+    chance = random.Random(4)
+    planted = [["blarg"] * 3, ["snork1", "snorkel"], ["go away", "blarg"], ["unseen"]]
+    texts = [post(chance, *extra) for extra in planted] * 2
+    rated = model.with_log_ratio(frame(spark, list(enumerate(texts)), DOCS), "ratio")
+    ratios = [ratio for _, ratio in tuples(rated, "doc_id", "ratio")]
+    assert ratios == pytest.approx([log_ratio(text) for text in texts])
 
 
 def test_fixed_phrases_never_claim_more_than_their_context_has(spark):
@@ -59,8 +103,8 @@ def test_fixed_phrases_never_claim_more_than_their_context_has(spark):
     ]
     docs = frame(spark, list(enumerate(texts)), DOCS)
     fitted = ToxicityModel.fit(docs, frame(spark, [(n, n % 2) for n in range(400)], LABELS))
-    backoff = fitted.models.bigram_backoff.values
-    assert backoff.shape[1] >= 20 and backoff.min() > 0
+    contexts = fitted.models.contexts
+    assert contexts.where("is_toxic").count() >= 20 and least(contexts, "backoff") > 0
 
 
 def test_odd_rows_are_scored_and_other_columns_survive(spark, model):
