@@ -22,6 +22,7 @@ from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table
 
 _BITS = 64
+_WINDOWS_PER_STRETCH = 128
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,14 @@ class Overlap:
 
     Their shingles of ``width`` words, weighted by count, must have a Jaccard similarity of at least
     ``threshold``, and their fingerprints may differ in at most ``radius`` bits. At the default
-    threshold that holds for 95% of all windows, from 0.9 on for 99.9%, and for exact copies always.
+    threshold that holds for 99.4% of windows, from 0.9 on for 99.99%, and for exact copies always.
     ``blocks`` trades the size of the index against its selectivity, and changes no result.
     """
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 14
-    blocks: int = 5
+    radius: int = 17
+    blocks: int = 6
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -170,21 +171,33 @@ def _possible_starts(texts: DataFrame, items: DataFrame, overlap: Overlap) -> Da
 
 
 def _windows(suspects: DataFrame, overlap: Overlap) -> DataFrame:
-    def cut(shingles: Column) -> Column:
-        last = F.greatest(F.size(shingles) - F.col("size"), F.lit(0))
-        return F.transform(
-            F.filter("starts", lambda start: start <= last),
-            lambda start: let(
-                _units(F.slice(shingles, start + 1, "size")),
-                lambda units: F.struct(
-                    start.alias("first_word"),
-                    units.alias("units"),
-                    simhash(units).alias("fingerprint"),
-                ),
+    """A row per window, with its ``units`` and ``fingerprint``.
+
+    Windows overlap, so together they can be many times as long as their document. It is first cut
+    into stretches of a few windows, and no row holds more windows than that.
+    """
+    size, step = F.col("size"), _WINDOWS_PER_STRETCH
+
+    def stretches(shingles: Column) -> Column:
+        def stretch(starts: Column) -> Column:
+            covered = F.slice(shingles, starts[0] + 1, F.array_max(starts) - starts[0] + size)
+            inside = F.filter(starts, lambda at: (at == 0) | (at + size <= F.size(shingles)))
+            return F.struct(inside.alias("starts"), covered.alias("shingles"))
+
+        firsts = F.sequence(F.lit(1), F.size("starts"), F.lit(step))
+        return F.transform(firsts, lambda first: let(F.slice("starts", first, step), stretch))
+
+    def window(start: Column) -> Column:
+        return let(
+            _units(F.slice("shingles", start - F.get("starts", 0) + 1, size)),
+            lambda units: F.struct(
+                start.alias("first_word"), units.alias("units"), simhash(units).alias("fingerprint")
             ),
         )
 
-    return suspects.select("key", "size", F.inline(let(_shingles(overlap), cut)))
+    cut = F.when(F.size("starts") > 0, let(_shingles(overlap), stretches))
+    pieces = suspects.select("key", "size", F.inline(cut))
+    return pieces.select("key", "size", F.inline(F.transform("starts", window)))
 
 
 def _shingles(overlap: Overlap) -> Column:
@@ -204,7 +217,12 @@ def _units(shingles: Column) -> Column:
     """Number the repeats of each shingle, so that operations on the set respect the counts."""
 
     def numbered(ordered: Column) -> Column:
-        return F.transform(ordered, lambda x, at: F.xxhash64(x, at - F.array_position(ordered, x)))
+        def unit(shingle: Column, at: Column) -> Column:
+            # Only a repeat pays for the search of its first occurrence.
+            is_repeat = F.get(ordered, at - 1) == shingle
+            return F.xxhash64(shingle, F.when(is_repeat, at - F.array_position(ordered, shingle)))
+
+        return F.transform(ordered, unit)
 
     return let(F.sort_array(shingles), numbered)
 

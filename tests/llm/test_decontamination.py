@@ -69,6 +69,26 @@ def test_matches_equal_the_best_of_all_windows(spark, any_plan):
     assert tuples(matches) == expected and len(expected) > 15
 
 
+def test_copies_just_above_the_threshold_are_found_with_the_default_radius(spark):
+    chance = random.Random(4)
+    items = [words(chance, 50) for _ in range(400)]
+    copies = [words(chance, 5) + item[:25] + ["changed"] + item[26:] for item in items]
+    docs, benchmark = (
+        frame(spark, list(enumerate(map(" ".join, table))), schema)
+        for table, schema in ((copies, DOCS), (items, ITEMS))
+    )
+    assert find_items(docs, benchmark).where("contaminated").count() >= 0.98 * len(items)
+
+
+def test_the_best_of_thousands_of_windows_in_one_document_is_found(spark):
+    chance = random.Random(5)
+    item = words(chance, 60)
+    near = item[:30] + ["changed"] + item[31:]
+    docs = frame(spark, [(1, " ".join(near * 200 + item + near * 30))], DOCS)
+    found = find_items(docs, frame(spark, [(7, " ".join(item))], ITEMS))
+    assert tuples(found.select(F.inline("matches"))) == [(7, 200 * 60, 0, 1.0)]
+
+
 def test_odd_rows(spark):
     chance = random.Random(3)
     question = "Wie groß ist der höchste Berg der Alpen?"
