@@ -10,7 +10,7 @@ Whoever can read a job's plans or event logs can read its key. Small domains, su
 open to guessing by frequency, as with any pseudonyms that keep links.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,6 +28,8 @@ _ROUNDS = 10
 _FIRST_DAY = date(1900, 1, 1)
 # The 73,049 days from 1900 to 2099, as a product.
 _DAY_RADICES = (17, 4297)
+# A step of the walk between days ends it at least 39 times in 100, so no walk needs this many.
+_LONGEST_WALK = 128
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
@@ -127,21 +129,54 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.concat_ws(".", F.zip_with(octets, moved, lambda o, n: (least(o) + n).cast("string")))
 
 
-def date_format(pattern: str, layout: str) -> Format:
-    """Real days from 1900 to 2099 that match ``pattern`` and are written in Spark's ``layout``."""
+def date_format(layouts: Mapping[str, str]) -> Format:
+    """Real days from 1900 to 2099. ``layouts`` has Spark's layout for each pattern of a date.
+
+    The permutation is applied again until an early day, the 1st to the 12th, has become an early
+    day, or a later one a later one (cycle walking). So 03/04/2020 stays valid whichever part is
+    the month, and the pseudonym of 25/12/2020 is again recognised as starting with its day.
+    """
     rows, columns = _DAY_RADICES
 
-    def rewrite(value: Column, permute: Permutation) -> Column:
-        def moved(day: Column) -> Column:
-            cell = F.array(F.floor(day / columns).cast("int"), day % columns)
-            new = let(permute(cell, F.lit([rows, columns])), lambda at: at[0] * columns + at[1])
-            return F.when(day.between(0, rows * columns - 1), F.date_add(F.lit(_FIRST_DAY), new))
+    def on(day: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), day)
 
-        day = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY))
-        return F.date_format(let(day, moved), layout)
+    def is_early(day: Column) -> Column:
+        return F.dayofmonth(on(day)) <= 12
 
-    return Format("date", pattern, rewrite)
+    def walked(start: Column, permute: Permutation) -> Column:
+        def step(day: Column, taken: Column) -> Column:
+            cell = F.array(F.floor(day / columns).cast("int"), day % columns)
+            moved = let(permute(cell, F.lit([rows, columns])), lambda at: at[0] * columns + at[1])
+            return F.when((taken > 0) & (is_early(day) == is_early(start)), day).otherwise(moved)
 
+        steps = F.sequence(F.lit(0), F.lit(_LONGEST_WALK))
+        return F.when(start.between(0, rows * columns - 1), on(F.aggregate(steps, start, step)))
+
+    def rewrite(value: Column, permute: Permutation) -> Column:
+        def written(layout: Column) -> Column:
+            day = F.datediff(F.call_function("try_to_date", value, layout), F.lit(_FIRST_DAY))
+            return F.call_function("date_format", let(day, lambda d: walked(d, permute)), layout)
+
+        fitting = (F.when(_is(value, pattern), layout) for pattern, layout in layouts.items())
+        return let(F.coalesce(*fitting), written)
+
+    return Format("date", "|".join(layouts), rewrite)
+
+
+# The notations of dates. Between slashes the month comes first, unless that number is above 12.
+DATE_LAYOUTS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d?\.\d\d?\.\d{4}": "d.M.yyyy",
+    r"(?:1[3-9]|[23]\d)/\d\d/\d{4}": "dd/MM/yyyy",
+    r"(?:1[3-9]|[23]\d)/\d/\d{4}": "dd/M/yyyy",
+    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
+    rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
+    rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+}
 
 # Where several patterns match at one place, the first counts.
 FORMATS = (
@@ -152,12 +187,7 @@ FORMATS = (
     Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ -]?\(?\d\)?){7,14}", _phone),
-    date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(DATE_LAYOUTS),
 )
 
 
@@ -168,7 +198,8 @@ def pseudonymize(
 
     By default these are e-mail addresses, card, account, social security and phone numbers, IPv4
     addresses and dates. A look-alike that fails its check, such as February 30, stays as it is, and
-    so does all other text. With ``undo`` the same key turns pseudonyms back into their values.
+    so does all other text. With ``undo`` the same key turns pseudonyms back into their values; a
+    date written without leading zeros may come back with them.
 
     A null text stays null and has no kinds. All rows and other columns are kept, except that a
     column named ``pii_kinds`` is replaced.
@@ -185,7 +216,7 @@ def pseudonymize(
             return feistel(digits, radices, f"{format_.kind}|{key}", undo)
 
         result = F.struct(F.lit(format_.kind).alias("kind"), format_.rewrite(value, permute))
-        matches = value.rlike(rf"\A(?:{format_.pattern})\z")
+        matches = _is(value, format_.pattern)
         return F.when(matches, result.cast("struct<kind: string, pseudonym: string>"))
 
     def replace(value: Column) -> Column:
@@ -234,6 +265,10 @@ def feistel(digits: Column, radices: Column, key: str, undo: bool = False) -> Co
     return let(radices, permuted)
 
 
+def _is(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"\A(?:{pattern})\z")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<int>")
 

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ VALUES = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
     "February 29, 1984": "date",
     "29 February 1984": "date",
 }
@@ -90,6 +91,25 @@ def test_a_value_stays_linked_across_notations(replaced):
     assert days == {date.fromisoformat(replaced["1984-02-29"])}
 
 
+def test_days_never_collide_and_keep_their_pseudonym_whichever_part_comes_first(spark):
+    def notations(day):
+        short = f"{day.month}/{day.day}/{day.year} {day.day}.{day.month}.{day.year}"
+        day_first = f" {day:%d/%m/%Y} {day.day}/{day.month}/{day.year}" if day.day > 12 else ""
+        return f"{day} {short}{day_first}"
+
+    def numbers(text):
+        return re.sub(r"\b0", "", text)
+
+    days = [date(1900, 1, 1) + timedelta(n) for n in (*range(0, 73_049, 97), 73_048)]
+    docs = frame(spark, [(n, notations(day)) for n, day in enumerate(days)], DOCS)
+    hidden = texts(pseudonymize(docs, KEY))
+    moved = [date.fromisoformat(text[:10]) for text in hidden]
+    assert [numbers(text) for text in hidden] == [numbers(notations(day)) for day in moved]
+    assert len(set(moved)) == len(days)
+    assert [day.day > 12 for day in moved] == [day.day > 12 for day in days]
+    assert sum(old == new for old, new in zip(days, moved, strict=True)) < 2
+
+
 def test_a_long_text_round_trips_with_its_key_only(spark, replaced):
     def prose(values):
         return "é filler\n" * 50_000 + " and ".join(values) + f"; {LOOK_ALIKES}"
