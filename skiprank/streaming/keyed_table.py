@@ -1,6 +1,8 @@
 """Upserts into Parquet, one published snapshot per micro-batch."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,11 @@ _FULL, _CHANGES = "full", "changes"
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it changes.
 
-    A batch writes only those keys. After ``max_changes`` such batches one writes the whole table,
-    which bounds what a reader has to combine. It clusters the rows by a hash bucket of their key,
-    so that a later batch skips the files and pages of the buckets that it does not touch.
+    A batch writes only those keys. After ``max_changes`` such batches one combines them, and so on
+    with the combined ones, tier by tier, which bounds what a reader has to open. The whole table is
+    written again only when the changes have grown as large as it, so a row's rewrites grow with the
+    logarithm of the stream's length. Combined rows are clustered by a hash bucket of their key, so
+    that a later batch skips the buckets that it does not touch.
     """
 
     def __init__(
@@ -56,14 +60,15 @@ class KeyedTable:
             rows, tag = merge(arrived), _FULL
         stamps = F.lit(batch_id).cast(LONG).alias(_BATCH), self._bucket().alias(_BUCKET)
         stamped = rows.select(*self._schema.names, *stamps)
-        if live and tag == _FULL:
+        if live and tag != _CHANGES:
             stamped = stamped.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
         publish(self._spark, self._folder, stamped.write.parquet, tag=tag, number=batch_id)
 
     def _merged_with(
         self, live: list[Snapshot], arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, str]:
-        arrived, buckets = materialize_with(arrived, "arrived", F.collect_set(self._bucket()))
+        measures = F.collect_set(self._bucket()), F.count("*")
+        arrived, buckets, new_rows = materialize_with(arrived, "arrived", *measures)
         touched = lookup_table(arrived.select(*self._keys).distinct(), "touched-keys")
 
         def only_touched(rows: DataFrame) -> DataFrame:
@@ -71,16 +76,36 @@ class KeyedTable:
 
         earlier = self._combined(live, only_touched).select(*arrived.columns)
         changed = merge(earlier.union(arrived))
-        if len(live) <= self._max_changes:
-            return changed, _CHANGES
-        unchanged = self._combined(live).join(touched, self._keys, "left_anti")
-        return unchanged.unionByName(changed), _FULL
+        absorbed, tag = self._due_for_combining(live, new_rows)
+        if not absorbed:
+            return changed, tag
+        unchanged = self._combined(absorbed).join(touched, self._keys, "left_anti")
+        return unchanged.unionByName(changed), tag
+
+    def _due_for_combining(self, live: list[Snapshot], new_rows: int) -> tuple[list[Snapshot], str]:
+        """The newest snapshots, which the next one replaces, and that one's tag."""
+        full, *changes = live
+        per_tier = Counter(map(_tier, changes))
+        tier = next(tier for tier in count() if per_tier[tier] < max(1, self._max_changes))
+        if not tier:
+            return [], _CHANGES
+        if self._size(changes) + new_rows >= self._size([full]):
+            return live, _FULL
+        return [snapshot for snapshot in changes if _tier(snapshot) < tier], f"{_CHANGES}{tier}"
+
+    def _size(self, parts: list[Snapshot]) -> int:
+        """The number of stored rows, which Parquet tells without reading them."""
+        return self._stored(parts, None).count()
 
     def _live(self) -> list[Snapshot]:
-        """The last full snapshot and the changes since."""
-        published = snapshots(self._spark, self._folder)
-        fulls = [place for place, snapshot in enumerate(published) if snapshot.tag == _FULL]
-        return published[fulls[-1] :] if fulls else []
+        """The last full snapshot, and the changes since that no higher tier has replaced."""
+        live = []
+        for snapshot in reversed(snapshots(self._spark, self._folder)):
+            if snapshot.tag == _FULL:
+                return [snapshot, *reversed(live)]
+            if not live or _tier(snapshot) >= _tier(live[-1]):
+                live.append(snapshot)
+        return []
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self._keys), _BUCKETS)
@@ -101,3 +126,7 @@ class KeyedTable:
         stamped = T.StructType([*self._schema, *schema_of(**{_BATCH: LONG, _BUCKET: LONG})])
         rows = self._spark.read.schema(stamped).parquet(*(snapshot.path for snapshot in parts))
         return only(rows) if only else rows
+
+
+def _tier(changes: Snapshot) -> int:
+    return int(changes.tag.removeprefix(_CHANGES) or 0)

@@ -146,6 +146,20 @@ def test_a_keyed_table_replaces_changed_keys_and_rewrites_itself_now_and_then(sp
     assert tags == ["full", "changes", "changes", "full", "changes"]
 
 
+def test_small_changes_are_combined_in_tiers_and_leave_a_large_table_alone(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    schema = schema_of(key=LONG, n=LONG)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=1)
+    batches = [range(100), [1, 2], [2, 100], [3], [1], [2]]
+    for batch_id, keys in enumerate(batches):
+        table.upsert(batch_id, frame(spark, [(key, 1) for key in keys], schema), summed)
+    assert tuples(table.read()) == [(key, sum(key in b for b in batches)) for key in range(101)]
+    written = snapshots(spark, f"{tmp_path}/_batches")
+    assert [spark.read.parquet(part.path).count() for part in written] == [100, 2, 3, 1, 4, 1]
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert streams.stream_preference_votes(spark, f"{tmp_path}/in", f"{tmp_path}/out").isEmpty()
