@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,9 +48,26 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as 'has-sidebar' or 'tag-cookies' does not say what the element itself is.
-_DESCRIBES_OTHERS = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![^\s_-])(?:has|with|no)[-_]\S*")
+# Names that are written as one word, such as 'commentlist' or 'leftsidebar'.
+_FURNITURE_COMPOUND = re.compile(
+    r"(?:adsby|advert|breadcrumb|comment(?!ar[yi])|cookie|footer|kommentar|sidebar).*"
+    r"|.+(?:banner|comments|dialog|footer|menu|nav|sidebar)"
+)
+_HEADER_WORDS = frozenset("header masthead banner".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
+# A class such as 'has-sidebar', 'tag-cookies' or 'comments-open' does not say what its element is.
+_DESCRIBES_OTHERS = re.compile(
+    r"(?<!\S)(?:(?:tag|category)-\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
+    r"|(?<![^\s_-])(?:has|with|no)[-_]\S*"
+)
+# Headings that announce reader comments or other articles.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|replies|kommentare|commentaires|comentarios)"
+    r"(?: ?\(\d+\))?:?|\d+ responses?|(?:leave|add|post) a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits as a number. Eight already lie beyond Unicode.
@@ -82,6 +100,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     page.close()
+    _mark_appendices(page)
     _mark_furniture(page)
     blocks = [block for block in page.blocks if not block.element.dropped]
     _measure(page.elements, blocks)
@@ -108,6 +127,8 @@ class _Element:
     in_article: bool = False
     holds_main: bool = False
     holds_title: bool = False
+    holds_content: bool = False
+    is_teaser: bool = False
     dropped: bool = False
     chars: int = 0
     linked: int = 0
@@ -120,6 +141,10 @@ class _Element:
         lists = ("ul", "ol", "div", "section", "table")
         return self.tag in lists and self.link_density() > _MENU_LINK_DENSITY
 
+    def is_article_header(self) -> bool:
+        is_header = self.tag == "header" or bool(self.words & {"header", "headline", "title"})
+        return is_header and (self.in_article or bool(self.words & _ARTICLE_WORDS))
+
     def score(self) -> float:
         weight = (3 if self.in_article else 1) * (1.5 if self.words & _CONTENT_WORDS else 1)
         return self.points * weight * (1 - self.link_density())
@@ -131,7 +156,7 @@ class _Block:
 
     element: _Element
     text: str
-    linked: int
+    linked: int = 0
 
     @property
     def chars(self) -> int:
@@ -156,7 +181,9 @@ class _Page(HTMLParser):
         self.elements, self.blocks = [_Element("html", None)], []
         # Per open tag: its name, the block element that it lies in, and whether it hides its text.
         self._open, self._depth = [("", self.elements[0], False)], Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces = []
+        # Characters per number of block: in all finished links, and in the open one, if any.
+        self._linked, self._link = Counter(), None
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not (self._open[-1][2] and self._open[-1][0] != "p"):
@@ -168,21 +195,26 @@ class _Page(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         given = {key: value or "" for key, value in attrs}
-        names = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", names))))
+        if tag == "a":
+            self._end_link(is_closed=False)
+            self._link = Counter() if "href" in given or "name" not in given else None
+        words = _name_words(tag, given) if given else frozenset()
         _, element, hidden = self._open[-1]
         hidden |= tag in _UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
         hidden |= bool(_HIDDEN_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS:
             in_article = element.in_article or tag in ("article", "main")
             element = _Element(tag, element, words, in_article, tag == "main", tag == "h1")
+            element.holds_content = in_article or bool(words & _CONTENT_WORDS)
             self.elements.append(element)
-        elif words & _FURNITURE_WORDS and not (self._depth["pre"] or self._depth["code"]):
+        elif _names_furniture(words) and not (self._depth["pre"] or self._depth["code"]):
             hidden = True
         self._open.append((tag, element, hidden))
         self._depth[tag] += 1
 
     def handle_endtag(self, tag):
+        if tag == "a":
+            self._end_link(is_closed=True)
         if tag in _BLOCKS and not self._open[-1][2]:
             self._end_block()
         remaining = self._depth[tag] - 1
@@ -194,8 +226,8 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1][2]:
             self._pieces.append(data)
-            if self._depth["a"]:
-                self._linked += len("".join(data.split()))
+            if self._link is not None and self._depth["a"]:
+                self._link[len(self.blocks)] += len("".join(data.split()))
 
     def parse_marked_section(self, i, report=1):
         """Browsers take ``<![...]>`` for a comment, where some Python versions would raise."""
@@ -204,11 +236,34 @@ class _Page(HTMLParser):
     def close(self):
         super().close()
         self._end_block()
+        self._end_link(is_closed=False)
+        for number, block in enumerate(self.blocks):
+            block.linked = self._linked[number]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1][1], text, self._linked))
-        self._pieces, self._linked = [], 0
+            self.blocks.append(_Block(self._open[-1][1], text))
+        self._pieces = []
+
+    def _end_link(self, is_closed: bool) -> None:
+        """A link that lacks its end tag counts in its first block only."""
+        if self._link:
+            self._linked.update(self._link if is_closed else dict([min(self._link.items())]))
+        self._link = None
+
+
+def _name_words(tag: str, given: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is. A heading's id and a long label only quote text."""
+    names = [given.get(key, "") for key in ("class", "role", "itemprop")]
+    if tag not in _HEADINGS:
+        names.append(given.get("id", ""))
+    if len(label := given.get("aria-label", "").split()) <= 2:
+        names += label
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", " ".join(names)))))
+
+
+def _names_furniture(words: frozenset[str]) -> bool:
+    return bool(words & _FURNITURE_WORDS) or any(map(_FURNITURE_COMPOUND.fullmatch, words))
 
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -222,18 +277,55 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.linked += element.linked
         element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title
+        element.parent.holds_content |= element.holds_content
+
+
+def _mark_appendices(page: _Page) -> None:
+    """Mark teasers, and drop the sections whose heading announces comments or other articles.
+
+    A bare 'Comments' above plain paragraphs is taken for a section of the article itself.
+    """
+    announcing = {}
+    for block in page.blocks:
+        if block.element.tag in _HEADINGS and block.element.tag != "h1":
+            block.element.parent.is_teaser |= block.linked == block.chars
+            if _APPENDIX_HEADING.fullmatch(block.text):
+                announcing[block.element] = block.text
+    open_heading = {}
+    for element, following in pairwise([*page.elements, page.elements[0]]):
+        if element.tag in _HEADINGS and element.tag <= open_heading.get(element.parent, ""):
+            del open_heading[element.parent]
+        if element in announcing:
+            if not (announcing[element].isalpha() and following.tag in _PARAGRAPHS):
+                open_heading.setdefault(element.parent, element.tag)
+        element.dropped = element.parent in open_heading
 
 
 def _mark_furniture(page: _Page) -> None:
-    """Drop what is named like furniture, unless it turns out to wrap the article."""
+    """Drop what is named like furniture, unless it wraps the article or is the article's title."""
     _measure(page.elements, [block for block in page.blocks if block.element.tag not in _HEADINGS])
-    root = page.elements[0]
+    in_article_header = set()
     for element in page.elements[1:]:
-        has_most_text = 2 * (element.chars - element.linked) > root.chars - root.linked
-        is_header = element.tag == "header" or element.words & {"header", "masthead", "banner"}
-        wraps = element.holds_main or (element.holds_title and has_most_text and not is_header)
-        suspect = element.tag in _FURNITURE or bool(element.words & _FURNITURE_WORDS)
-        element.dropped = element.parent.dropped or (suspect and not wraps)
+        parent = element.parent
+        suspect = element.tag in _FURNITURE or _names_furniture(element.words)
+        element.dropped |= parent.dropped or (suspect and not _wraps(element, page.elements[0]))
+        if parent in in_article_header or (element.is_article_header() and not parent.dropped):
+            in_article_header.add(element)
+            element.dropped &= element.tag != "h1"
+
+
+def _wraps(suspect: _Element, root: _Element) -> bool:
+    """Whether an element that is named like furniture holds the article after all."""
+    if suspect.holds_main:
+        return True
+    if suspect.tag == "header" or suspect.words & _HEADER_WORDS:
+        return False
+    has_most_text = 2 * (suspect.chars - suspect.linked) > root.chars - root.linked
+    if suspect.holds_title:
+        is_layout = bool(suspect.words & {"layout", "wrap", "wrapper"})
+        return has_most_text or (is_layout and suspect.holds_content)
+    is_plain_form = suspect.tag == "form" and not _names_furniture(suspect.words)
+    return is_plain_form and has_most_text and suspect.holds_content and not root.holds_title
 
 
 def _whole_article(best: _Element) -> _Element:
@@ -252,8 +344,10 @@ def _whole_article(best: _Element) -> _Element:
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     def continues(sibling: _Element) -> bool:
-        if best.tag == "article" and sibling.tag != "article":
+        if best.tag == "article" and (sibling.tag != "article" or sibling.is_teaser):
             return False
+        if sibling.is_article_header() and sibling.holds_title:
+            return not best.holds_title
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
         if sibling.tag in _PARAGRAPHS or (alike and (best.words or best.tag == "section")):
             return sibling.link_density() < _PROSE_LINK_DENSITY

@@ -13,6 +13,7 @@ TWO = "Engineers, who had warned of it for years, now want a higher dam, and the
 NOISE = "Unrelated words, with commas, commas and more commas, that run on, and on, and on. " * 3
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(9))
 STORY = f"<h1>Flood</h1><p>{ONE}<p>{TWO}</p>"
+REMARK = f'<div><b>guest</b> wrote:<p>{NOISE}</p><a href="#r">Reply</a></div>'
 TAGS = "p li td tr div a article main h1 nav script svg br hr form pre ul table title b".split()
 SCRAPS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 SCRAPS += ["<p hidden>", "<div class>", "<![x", "<!--", "<?", "<", "&#xD800;", "\0", " text, here "]
@@ -35,6 +36,26 @@ LAYOUTS = {
     "unclosed": f"</b></div><![oops]><article><h1>Flood</h1><p><b>{ONE}<br><p>{TWO}",
     "bare": f"Flood<br>{ONE}\n\n{TWO}",
     "deep": "<div>" * 5000 + STORY,
+    "own header": f"<article><header><h1>Flood</h1><p>Monday</header><p>{ONE}<p>{TWO}</article>",
+    "named header": f"""<div><div class="entry-header"><h1>Flood</h1></div>
+        <div class="entry-content"><p>{ONE}<p>{TWO}</div></div>""",
+    "compound names": f"""<div>{STORY}</div><ol class="commentlist"><li><p>{NOISE}</ol>
+        <div id="leftsidebar"><p>{NOISE}</div><div class="cookiebar">{NOISE}</div>""",
+    "nameless comments": f"<div>{STORY}</div><div><h3>3 Comments</h3>{REMARK * 3}</div>",
+    "inner comments": f"<article>{STORY}<section><h2>Comments</h2>{REMARK * 2}</section></article>",
+    "state in a class": f"""<article class="comments-open"><h2>Flood</h2><p>{ONE}<p>{TWO}</article>
+        <div id="comments">{REMARK * 2}</div>""",
+    "outweighed wrapper": f"""<div class="content-sidebar-wrap"><article>{STORY}</article>
+        <div class="sidebar">{NOISE}</div></div><div id="comments">{REMARK * 3}</div>""",
+    "page in a form": f"""<form><div class="menu"><ul>{LINKS}</ul></div>
+        <div class="content"><h2>Flood</h2><p>{ONE}<p>{TWO}</div></form>""",
+    "teaser": f"""<main><article>{STORY}</article>
+        <article><h2><a href="/x">Other story</a></h2><p>{NOISE[:80]}</article></main>""",
+    "open anchor": f'<div><a name="top">{STORY}</div><div>Imprint</div>',
+    "open links": f'<a href="/">Home<a href="/news">News<article>{STORY}</article>',
+    "labelled": f"""<div>{STORY}</div><div aria-label="Advertisement"><p>{NOISE}</div>
+        <div role="alertdialog">{NOISE}</div>""",
+    "heading with a slug": f'<article><h1 id="flood-alert">Flood</h1><p>{ONE}<p>{TWO}</article>',
 }
 
 
@@ -43,6 +64,11 @@ def test_layouts(layout):
     assert main_text(LAYOUTS[layout]) == f"Flood {ONE} {TWO}"
 
 
+def test_an_article_may_have_a_section_about_comments():
+    html = f"<article><h1>Syntax</h1><p>{ONE}<h2>Comments</h2><p>{TWO}</article>"
+    assert main_text(html) == f"Syntax {ONE} Comments {TWO}"
+
+
 def test_references_white_space_inline_tags_and_short_blocks():
     html = """<article><p> a&amp;b\t&lt;p&gt;&nbsp;&#233;&#x1F600; un<i>bro</i>ken <a>link</a></p>
         <ul><li>1<li>2</ul><table><tr><td>3<td>4</table><pre>x
