@@ -62,8 +62,8 @@ class ClassModels:
 
     ``backed_off`` is ``word_backoff`` times the stem's ``lift`` times the word's ``shared``
     probability. The lift is the stem's probability in the class over that in both together, and
-    ``stem_backoff`` for a stem that is not listed. ``shared`` cancels between the classes for a word
-    that neither lists, so such words need no row.
+    ``stem_backoff`` for a stem that is not listed. ``shared`` cancels between the classes for a
+    word that neither lists, so such words need no row.
     """
 
     stems: DataFrame
