@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiprank.llm.arrays import find, runs
+from skiprank.llm.arrays import runs
 from skiprank.llm.columns import readable
 from skiprank.llm.words import in_portions
 from skiprank.plans.groups import Groups
@@ -38,8 +39,8 @@ def mean_weight_scorer(weights: DataFrame, terms: Terms) -> Scorer:
     weights, fits = measured(weights.select("key", "weight"), "weights")
     if not fits:
         return partial(_score_by_join, terms, weights, _KeyFilter(weights))
-    keys, values = (column.to_numpy() for column in weights.toArrow().sort_by("key").columns)
-    return partial(_score_in_place, terms, keys, values)
+    keys, values = (column.to_numpy() for column in weights.toArrow().columns)
+    return partial(_score_in_place, terms, pd.Index(keys), values)
 
 
 class _KeyFilter:
@@ -59,16 +60,17 @@ class _KeyFilter:
 
 
 def _score_in_place(
-    terms: Terms, keys: np.ndarray, weights: np.ndarray, docs: DataFrame, name: str
+    terms: Terms, keys: pd.Index, weights: np.ndarray, docs: DataFrame, name: str
 ) -> DataFrame:
     @F.arrow_udf("double")
     def mean_weight(texts: pa.Array) -> pa.Array:
         means, unknown = np.zeros(len(texts)), np.ones(len(texts), bool)
         for rows, portion in in_portions(texts):
             wanted, lengths = terms(portion)
-            found, places = find(keys, wanted.ravel())
+            places = keys.get_indexer(wanted.ravel())
+            found = np.flatnonzero(places >= 0)
             owner = _owners(lengths)[found % wanted.shape[1]]
-            means[rows] = np.bincount(owner, weights[places], len(portion)) / lengths.clip(1)
+            means[rows] = np.bincount(owner, weights[places[found]], len(portion)) / lengths.clip(1)
             unknown[rows.start + owner] = False
         return pa.array(means, mask=unknown)
 
