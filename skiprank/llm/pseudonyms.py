@@ -32,6 +32,35 @@ _DAY_RADICES = (17, 4297)
 _LONGEST_WALK = 128
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# The Latin letters beyond A to Z.
+_ACCENTED = "À-ɏ"
+# The first digits of payment cards. No year looks like them.
+_NETWORK = "(?:2[2-7]|[3-6])"
+# The characters of a card written as four groups of four digits, and of one group with its gap.
+_CARD_CHARS, _GROUP_CHARS = 19, 5
+
+# The countries whose account numbers have each length, from the registry of ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +76,7 @@ class Format:
 
 
 def _email(value: Column, permute: Permutation) -> Column:
-    """Letters stay letters of their case and digits digits. Punctuation and the domain stay."""
+    """A to Z stay letters of their case and digits digits. All else stays, the domain too."""
     local = F.substring_index(value, "@", 1)
     symbol = "[0-9A-Za-z]"
 
@@ -64,7 +93,8 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """A number that passes the Luhn check. Its first digit, which tells the network, stays."""
+    """A number that passes the Luhn check. The first digits, which tell the network, stay."""
+    kept = F.length(F.regexp_extract(value, rf"\A{_NETWORK}", 0))
 
     def luhn(digits: Column) -> Column:
         terms = F.transform(F.reverse(digits), lambda digit, place: digit * (place % 2 + 1))
@@ -74,12 +104,28 @@ def _card(value: Column, permute: Permutation) -> Column:
         return F.array_append(body, F.pmod(-luhn(F.array_append(body, 0)), 10))
 
     def rewritten(digits: Column) -> Column:
-        body = _permute_tail(F.slice(digits, 1, F.size(digits) - 1), F.size(digits) - 2, permute)
-        return F.when(luhn(digits) == 0, _refill(value, let(body, completed)))
+        unchecked = F.size(digits) - 1
+        body = _permute_tail(F.slice(digits, 1, unchecked), unchecked - kept, permute)
+        return F.when((kept > 0) & (luhn(digits) == 0), _refill(value, let(body, completed)))
 
     return let(_digits(value), rewritten)
 
 
+def _cards(run: Column, permute: Permutation) -> Column:
+    """One card, or all that stand among other numbers in a run of four-digit groups."""
+
+    def scan(done: Column, at: Column) -> Column:
+        card = let(F.substring(run, at + 1, _CARD_CHARS), lambda value: _card(value, permute))
+        skipped = F.substring(run, F.length(done) + 1, at - F.length(done))
+        return F.coalesce(F.when(F.length(done) <= at, F.concat(done, skipped, card)), done)
+
+    last = F.greatest(F.length(run) - _CARD_CHARS, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_GROUP_CHARS))
+    return F.aggregate(
+        starts, F.lit(""), scan, lambda done: F.when(done != "", F.overlay(run, done, 1))
+    )
+
+
 def _iban(value: Column, permute: Permutation) -> Column:
     """An account number that passes the check modulo 97. Its country and letters stay."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
@@ -106,13 +152,14 @@ def _phone(value: Column, permute: Permutation) -> Column:
 
 def _social_security_number(value: Column, permute: Permutation) -> Column:
     """Area 001 to 899 but not 666, group 01 to 99 and serial 0001 to 9999."""
-    area, group, serial = (F.split(value, "-")[n].cast("int") for n in range(3))
+    area, group, serial = (F.split(value, r"\D")[n].cast("int") for n in range(3))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     parts = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
 
     def written(new: Column) -> Column:
         new_area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
+        gap = F.substring(value, 4, 1)
+        return F.format_string("%03d%s%02d%s%04d", new_area, gap, new[1] + 1, gap, new[2] + 1)
 
     return F.when(valid, let(permute(parts, F.lit([898, 99, 9999])), written))
 
@@ -164,7 +211,7 @@ def date_format(layouts: Mapping[str, str]) -> Format:
     return Format("date", "|".join(layouts), rewrite)
 
 
-# The notations of dates. Between slashes the month comes first, unless that number is above 12.
+# The notations of dates. With slashes or hyphens the day comes first only if it is above 12.
 DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
     r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
@@ -174,16 +221,42 @@ DATE_LAYOUTS = {
     r"(?:1[3-9]|[23]\d)/\d/\d{4}": "dd/M/yyyy",
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
     r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
+    r"(?:1[3-9]|[23]\d)-\d\d-\d{4}": "dd-MM-yyyy",
+    r"\d\d-\d\d-\d{4}": "MM-dd-yyyy",
     rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
+    rf"{_MONTH} 0\d, \d{{4}}": "MMMM dd, yyyy",
     rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+    rf"0\d {_MONTH} \d{{4}}": "dd MMMM yyyy",
+    rf"{_SHORT_MONTH} [1-9]\d?, \d{{4}}": "MMM d, yyyy",
+    rf"{_SHORT_MONTH} 0\d, \d{{4}}": "MMM dd, yyyy",
+    rf"[1-9]\d? {_SHORT_MONTH} \d{{4}}": "d MMM yyyy",
+    rf"0\d {_SHORT_MONTH} \d{{4}}": "dd MMM yyyy",
 }
 
+_EMAIL = (
+    rf"[\w{_ACCENTED}.%+-]{{1,64}}+@"
+    rf"(?:[0-9A-Za-z{_ACCENTED}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}"
+)
+# A known length keeps a number that follows the account out of it. Other countries take any length.
+_IBAN = r"(?=[A-Z]{{2}}\d\d)(?:{}|{})".format(
+    "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?:\p{{Zs}}?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    r"\w{4}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?<=\d[A-Z]?)",
+)
+# A run of groups ends before the year of a date.
+_CARDS = (
+    rf"(?={_NETWORK})\d{{4}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}}"
+    r"|(?:[\p{Zs}.-]\d{4}){3}(?:[\p{Zs}.-]\d{4}(?![0-9A-Za-z]|[-/]\d\d[-/]))*+)"
+)
+
 # Where several patterns match at one place, the first counts.
 FORMATS = (
-    Format("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?<=\d[A-Z]?)", _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
+    Format("email", _EMAIL, _email),
+    Format("iban", _IBAN, _iban),
+    Format("card", _CARDS, _cards),
+    Format("ssn", r"\d{3}(?:-\d\d-| \d\d )\d{4}", _social_security_number),
     Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ -]?\(?\d\)?){7,14}", _phone),
@@ -198,8 +271,12 @@ def pseudonymize(
 
     By default these are e-mail addresses, card, account, social security and phone numbers, IPv4
     addresses and dates. A look-alike that fails its check, such as February 30, stays as it is, and
-    so does all other text. With ``undo`` the same key turns pseudonyms back into their values; a
-    date written without leading zeros may come back with them.
+    so does all other text. A run of four-digit groups is searched for cards from left to right,
+    and is listed once.
+
+    With ``undo`` the same key turns pseudonyms back into their values. A date may then gain or
+    lose leading zeros or have its month spelled out, and a group that precedes a card and could
+    itself begin one is taken for its beginning one time in ten.
 
     A null text stays null and has no kinds. All rows and other columns are kept, except that a
     column named ``pii_kinds`` is replaced.

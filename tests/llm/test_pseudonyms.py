@@ -16,12 +16,18 @@ from tests.support import frame, tuples
 KEY = "made-up key"
 VALUES = {
     "Jo.Doe+42@mail.example.com": "email",
+    "josé@bücher.example": "email",
     "4111111111111111": "card",
+    "2223 0031 2200 3222": "card",
+    "4111\xa01111\xa01111\xa01111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MU17BOMM0101101030300200000MUR": "iban",
     "123-45-6789": "ssn",
+    "123 45 6789": "ssn",
     "192.0.2.17": "ip",
     "+1 (555) 555-0142": "phone",
     "555.555.0142": "phone",
@@ -30,12 +36,15 @@ VALUES = {
     "29.02.1984": "date",
     "02/29/1984": "date",
     "29/02/1984": "date",
+    "29-02-1984": "date",
+    "02-29-1984": "date",
     "February 29, 1984": "date",
     "29 February 1984": "date",
 }
 LOOK_ALIKES = (
     "4111111111111112, x4111111111111111, 666-45-6789, 000-00-0000, 256.1.1.1, 1.2.3.4.5, "
-    "2023-02-30, 1850-01-01, DE00370400440532013000, version 2.0, a@b, 12345, 3.14159"
+    "2023-02-30, 1850-01-01, DE00370400440532013000, version 2.0, a@b, 12345, 3.14159, "
+    + " ".join(map(str, range(1990, 2030)))
 )
 
 
@@ -91,6 +100,33 @@ def test_a_value_stays_linked_across_notations(replaced):
     assert days == {date.fromisoformat(replaced["1984-02-29"])}
 
 
+def test_neighbouring_numbers_do_not_hide_a_value(spark, replaced):
+    card, other, account = "4111 1111 1111 1111", "2223 0031 2200 3222", "BE68 5390 0754 7034"
+    cases = [
+        ("in 2024 {} was used", card),
+        ("order 5512 {} 0925", card),
+        ("{} {} 1234 {} 12345", card, other, card),
+        ("{} {}", card, "1984-02-29"),
+        ("3000 " * 5000 + "0000 0000 0000 {}", card),
+        ("{} 2024", account),
+        ("to {} 100 euros", account),
+    ]
+    docs = frame(spark, [(n, text.format(*held)) for n, (text, *held) in enumerate(cases)], DOCS)
+    expected = [text.format(*map(replaced.get, held)) for text, *held in cases]
+    assert texts(pseudonymize(docs, KEY)) == expected
+
+
+def test_named_months_in_short_and_padded_notations(spark):
+    layouts = ("%Y-%m-%d", "%B %d, %Y", "%d %B %Y", "%b %d, %Y", "%d %b %Y")
+    days = [date(1984, month, 2 * month) for month in range(1, 13)]
+    docs = frame(spark, [(d.month, "; ".join(map(d.strftime, layouts))) for d in days], DOCS)
+    for day, text in zip(days, texts(pseudonymize(docs, KEY)), strict=True):
+        # 'May' is its own short form, and counts as spelled out.
+        read_as = [layout.replace("%b", "%B") if day.month == 5 else layout for layout in layouts]
+        (moved,) = set(map(datetime.strptime, text.split("; "), read_as))
+        assert moved.date() != day
+
+
 def test_days_never_collide_and_keep_their_pseudonym_whichever_part_comes_first(spark):
     def notations(day):
         short = f"{day.month}/{day.day}/{day.year} {day.day}.{day.month}.{day.year}"
