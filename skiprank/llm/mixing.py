@@ -6,8 +6,9 @@ slot goes to the released block with the earliest deadline. No deadline is then
 number t of slots every source has had more than ``w * t - 1`` and fewer than ``w * t + 1`` blocks
 (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole shares of a period, after which the schedule repeats. One period is scheduled,
-and every row finds its slot from its rank within its source.
+Weights are whole shares of a period, which may be as long as the corpus and after which the schedule
+repeats. The period is scheduled in segments, side by side, with the result of going slot by slot.
+Every row then finds its slot from its rank within its source.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,27 +17,26 @@ from pyspark.sql import functions as F
 from skiprank.errors import InputError
 from skiprank.functions.draws import DEFAULT_SEED, draw
 from skiprank.llm.columns import let
+from skiprank.plans.groups import with_ordinal
 from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize, materialize_with
-from skiprank.plans.sizing import lookup_table
+from skiprank.plans.sizing import lookup_table, shuffled
 
-# Shares may add up to this much, which allows weights in steps of 0.01%.
-MAX_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
+# The least length of a segment. Results do not depend on it.
+_SEGMENT_SLOTS = 256
 
-def damped_shares(docs: DataFrame, exponent: float = 0.5, period: int = 1000) -> DataFrame:
+
+def damped_shares(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Shares that keep small sources whole and hold back those above the mean size.
 
-    A source with r times the mean number of rows weighs ``min(r, r ** exponent)``. Sources too
-    small for a slot of the period are pooled with the null source.
+    A source with r times the mean number of rows weighs ``min(r, r ** exponent)``. Its share is
+    that weight in rows, rounded up, so every source has one of its own, the null source too.
     """
     sizes, mean = materialize_with(docs.groupBy("source").count(), "sources", F.avg("count"))
-    ratio = F.col("count") / F.lit(mean)
-    weighted = sizes.select("source", F.least(ratio, F.pow(ratio, exponent)).alias("weight"))
-    slots = F.round(F.col("weight") * period / F.lit(weighted.agg(F.sum("weight")).first()[0]), 9)
-    lanes = weighted.groupBy(F.when(slots >= 1, F.col("source")).alias("source"))
-    return lanes.agg(F.floor(F.sum(slots)).alias("share"))
+    damped = F.pow(F.col("count") / F.lit(mean), exponent) * F.lit(mean)
+    return sizes.select("source", F.least("count", F.ceil(F.round(damped, 6))).alias("share"))
 
 
 def interleave(
@@ -64,10 +64,13 @@ def interleave(
     )
     counted = _with_lane(docs.select("source", stratum.alias("stratum")), lanes)
     strata = materialize(counted.groupBy("lane", "stratum").count(), "strata")
-    timetable, period, first_gap = _timetable(strata, lanes, block_rows)
+    active, period, count, horizon = _active_lanes(strata, lanes, block_rows)
+    timetable = _timetable(active, period, count, horizon)
+    first_gap = _first_gap(active, timetable, period, count)
 
     before = F.sum("count").over(Window.partitionBy("lane").orderBy("stratum")) - F.col("count")
-    offsets = strata.select("lane", "stratum", before.alias("before")).join(lanes, "lane", "left")
+    offsets = strata.select("lane", "stratum", before.alias("before"))
+    offsets = offsets.join(shuffled(active.drop("blocks")), "lane", "left")
     order = Window.partitionBy("lane", "stratum").orderBy("lot", "tie_breaker")
     rank, share, block = F.col("rank"), F.col("share"), F.col("block")
     ranked = (
@@ -75,12 +78,12 @@ def interleave(
         .withColumn("tie_breaker", F.xxhash64(F.col("row").cast("string")))
         .withColumn("rank", F.row_number().over(order) - 1)
         .join(lookup_table(offsets, "offsets"), ["lane", "stratum"])
-        .withColumns({"rank": rank + F.col("before"), "share": F.nullif(share, F.lit(0))})
+        .withColumn("rank", rank + F.col("before"))
         .withColumn("block", F.when(F.isnotnull(share), _div(rank, block_rows)))
-        .withColumn("beat", block % share)
+        .withColumn("ticket", _ticket(block % share, period, count))
     )
     slot = _div(block, share) * period + F.col("offset")
-    return ranked.join(timetable, ["lane", "beat"], "left").select(
+    return ranked.join(timetable, "ticket", "left").select(
         "row.*",
         (share / period).alias("target_weight"),
         block,
@@ -95,71 +98,152 @@ def interleave(
 def _lanes(shares: DataFrame) -> DataFrame:
     """The ``share`` of each ``lane``, which is a source wrapped so that null can be joined on."""
     share = F.greatest(F.sum(F.col("share").cast("long")), F.lit(0)).alias("share")
-    lanes = shares.groupBy(F.struct("source").alias("lane")).agg(share)
-    lanes, count, period = materialize_with(lanes, "lanes", F.count("*"), F.sum("share"))
-    if max(count, period or 0) > MAX_PERIOD:
-        raise InputError(f"give at most {MAX_PERIOD} shares that add up to at most {MAX_PERIOD}")
-    return F.broadcast(lanes)
+    return lookup_table(shares.groupBy(F.struct("source").alias("lane")).agg(share), "lanes")
 
 
 def _with_lane(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-    listed = F.broadcast(lanes.select(F.col("lane.source").alias("listed")))
+    listed = lanes.select(F.col("lane.source").alias("listed"))
     joined = rows.join(listed, F.col("source") == F.col("listed"), "left")
     return joined.withColumn("lane", F.struct(F.col("listed").alias("source"))).drop("listed")
 
 
-def _timetable(strata: DataFrame, lanes: DataFrame, block_rows: int) -> tuple[DataFrame, int, int]:
-    """The ``offset`` in the period of each lane's every ``beat``, its n-th block of a period.
+def _active_lanes(
+    strata: DataFrame, lanes: DataFrame, block_rows: int
+) -> tuple[DataFrame, int, int, int]:
+    """The lanes with rows and a share, each with its ``number`` and its full ``blocks``.
 
-    With it come the period, and the first slot for which some lane has no full block.
+    With them come the period, their count, and how many slots of the period their rows can reach.
     """
     supply = strata.groupBy("lane").agg(_div(F.sum("count"), block_rows).alias("blocks"))
-    active = supply.join(lanes, "lane").where(F.col("share") > 0)
-    one_row = active.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "share", "blocks"))).alias("lanes"),
-        F.sum("share").alias("period"),
+    share = F.col("share")
+    active = supply.join(lanes, "lane").where(share > 0)
+    active, count, period = materialize_with(active, "active", F.count("*"), F.sum(_wide(share)))
+    count, period = max(count, 1), int(period or 1)
+    if (period + 1) * count >= 2**63:
+        raise InputError(f"{count} shares that add up to {period} overflow 64-bit integers")
+    numbered = with_ordinal(active, ["lane"], "number", at_most=count)
+    last_due = F.max(_deadline(F.least("blocks", share - 1), share, period))
+    numbered, horizon = materialize_with(numbered, "numbered", last_due)
+    return numbered, period, count, horizon or 0
+
+
+def _timetable(active: DataFrame, period: int, count: int, horizon: int) -> DataFrame:
+    """The ``ticket`` that is served at each ``offset`` of the period, up to ``horizon``."""
+    # Each lane hands at most one block to the next segment, so no step has more rows than slots.
+    length = max(_SEGMENT_SLOTS, count)
+    slots = materialize(_slots(active, period, count, horizon, length), "slots")
+    steps = F.sort_array(F.collect_list(F.struct("offset", "released"))).released.alias("steps")
+    segments = slots.repartition(task_count(active.sparkSession), "segment").groupBy("segment")
+    segments = segments.agg(steps).join(shuffled(_carried(slots, count, length)), "segment", "left")
+    served = _earliest_deadlines(F.coalesce("waiting", _no_tickets()), F.col("steps"))
+    served = segments.select("segment", F.posexplode(served).alias("step", "ticket"))
+    offset = F.col("segment") * length + F.col("step")
+    return lookup_table(served.select("ticket", offset.alias("offset")), "timetable")
+
+
+def _slots(active: DataFrame, period: int, count: int, horizon: int, length: int) -> DataFrame:
+    """Each ``offset`` with its ``segment``, the tickets ``released`` at it, and its ``room``.
+
+    No slot is idle, so the length of the queue follows from the releases alone. ``room`` is the
+    least length that it has after this or any later slot of the segment.
+    """
+    spark, share, beat = active.sparkSession, F.col("share"), F.col("beat")
+    segments = spark.range(0, -(-horizon // length), 1, task_count(spark)).toDF("segment")
+    start = F.col("segment") * length
+    borders = {"first": start, "end": F.least(start + length, F.lit(horizon))}
+    spans = segments.crossJoin(F.broadcast(active.select("number", "share"))).withColumns(
+        {name: _div(_wide(slot) * share + period - 1, period) for name, slot in borders.items()}
+    )
+    backlogs = spans.groupBy("segment").agg((F.sum("first") - start).alias("backlog"))
+    releases = (
+        spans.where(F.col("first") < F.col("end"))
+        .withColumn("beat", F.explode(F.sequence("first", F.col("end") - 1)))
+        .groupBy(_release(beat, share, period).alias("offset"))
+        .agg(F.collect_list(_ticket(beat, period, count)).alias("released"))
+    )
+    in_segment, released = Window.partitionBy("segment"), F.coalesce("released", _no_tickets())
+    growth = F.sum(F.size("released") - 1).over(in_segment.orderBy("offset"))
+    room = F.min("queued").over(in_segment.orderBy(F.desc("offset")))
+    return (
+        spark.range(horizon)
+        .toDF("offset")
+        .join(shuffled(releases), "offset", "left")
+        .withColumns({"segment": _div(F.col("offset"), length), "released": released})
+        .join(shuffled(backlogs), "segment")
+        .withColumn("queued", F.col("backlog") + growth)
+        .select("segment", "offset", "released", room.alias("room"))
+    )
+
+
+def _carried(slots: DataFrame, count: int, length: int) -> DataFrame:
+    """The tickets that are ``waiting`` when each ``segment`` begins.
+
+    Only those released before that border and due after it can be. They yield to all other tickets,
+    so whenever the queue shrinks to n, the n latest of them remain.
+    """
+    segment, last = F.col("segment"), _div(_div(F.col("ticket"), count) - 1, length)
+    lows = slots.groupBy((segment + 1).alias("border")).agg(F.min("room").alias("low"))
+    low = F.when(F.col("border") == segment + 1, F.col("room")).otherwise(F.col("low"))
+    crossings = (
+        slots.select("segment", "offset", "room", F.explode("released").alias("ticket"))
+        .where(segment < last)
+        .withColumn("border", F.explode(F.sequence(segment + 1, last)))
+        .join(shuffled(lows), "border")
+        .withColumn("room", F.min(low).over(Window.partitionBy("ticket").orderBy("border")))
+        .repartition(task_count(slots.sparkSession), "border")
     )
-    winners = _earliest_deadlines(F.col("lanes.share"), F.col("period"))
-    beats = F.transform(winners, lambda w: F.get("lanes", w.number).withField("beat", w.block))
-    slots = one_row.select("period", F.posexplode(beats).alias("offset", "beat"))
-    slots = slots.select("period", "offset", "beat.*")
 
+    def admit(waiting: Column, new: Column) -> Column:
+        latest_first = F.sort_array(F.array_append(waiting, new.ticket), asc=False)
+        return F.slice(latest_first, 1, new.room.cast("int"))
+
+    arrivals = F.sort_array(F.collect_list(F.struct("offset", "ticket", "room")))
+    waiting = F.aggregate(arrivals, _no_tickets(), admit)
+    return crossings.groupBy("border").agg(waiting).toDF("segment", "waiting")
+
+
+def _earliest_deadlines(waiting: Column, steps: Column) -> Column:
+    """The ticket that each slot serves, given the tickets that each of them releases."""
+
+    def fill(state: Column, released: Column) -> Column:
+        def award(queue: Column) -> Column:
+            won = F.array_append(state.won, F.element_at(queue, -1))
+            return F.struct(F.slice(queue, 1, F.size(queue) - 1).alias("queue"), won.alias("won"))
+
+        return let(F.sort_array(F.concat(state.queue, released), asc=False), award)
+
+    start = F.struct(waiting.alias("queue"), _no_tickets().alias("won"))
+    return F.aggregate(steps, start, fill).won
+
+
+def _first_gap(active: DataFrame, timetable: DataFrame, period: int, count: int) -> int:
+    """The first slot for which some lane has no full block."""
     blocks, share = F.col("blocks"), F.col("share")
-    gap = _div(blocks, share) * F.col("period") + F.col("offset")
-    first_gap = F.min(F.when(F.col("beat") == blocks % share, gap))
-    slots, period, first_gap = materialize_with(slots, "timetable", F.count("*"), first_gap)
-    return F.broadcast(slots.select("lane", "beat", "offset")), max(period, 1), first_gap or 0
+    lacking = active.withColumn("ticket", _ticket(blocks % share, period, count))
+    gap = _div(blocks, share) * period + F.col("offset")
+    return lacking.join(timetable, "ticket").agg(F.min(gap)).first()[0] or 0
 
 
-def _earliest_deadlines(shares: Column, period: Column) -> Column:
-    """For each slot of a period, the ``number`` of the lane that gets it, and its ``block``."""
+def _ticket(beat: Column, period: int, count: int) -> Column:
+    """A number for a lane's n-th block of a period, which sorts by deadline and then by lane."""
+    return _deadline(beat, F.col("share"), period) * count + F.col("number") - 1
 
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(share: Column, number: Column) -> Column:
-            block = F.get(state.served, number)
-            due = F.struct(_deadline(block, share, period), number.alias("number"))
-            return F.when(_release(block, share, period) <= slot, due)
 
-        def award(number: Column) -> Column:
-            served = F.transform(state.served, lambda n, lane: n + (lane == number).cast("long"))
-            won = F.struct(number.alias("number"), F.get(state.served, number).alias("block"))
-            return F.struct(served.alias("served"), F.array_append(state.won, won).alias("won"))
+def _no_tickets() -> Column:
+    return F.array().cast("array<long>")
 
-        return let(F.array_min(F.transform(shares, bid)).number, award)
 
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(shares)).alias("served"),
-        F.array().cast("array<struct<number: int, block: long>>").alias("won"),
-    )
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, fill).won
+def _release(block: Column, share: Column, period: int) -> Column:
+    return _div(_wide(block) * period, share)
 
 
-def _release(block: Column, share: Column, period: Column | int) -> Column:
-    return _div(block * period, share)
+def _deadline(block: Column, share: Column, period: int) -> Column:
+    return _div(_wide(block + 1) * period + share - 1, share)
 
 
-def _deadline(block: Column, share: Column, period: Column | int) -> Column:
-    return _div((block + 1) * period + share - 1, share)
+def _wide(number: Column) -> Column:
+    """The product of two row counts can exceed 64 bits."""
+    return number.cast("decimal(19, 0)")
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -7,8 +7,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skiprank.errors import InputError
-from skiprank.llm.mixing import MAX_PERIOD, damped_shares, interleave
+from skiprank.llm.mixing import damped_shares, interleave
 from tests.support import frame, settings, tuples
 
 DOCS = "doc_id long, source string"
@@ -60,9 +61,33 @@ def test_odd_rows_and_unlisted_absent_or_excluded_sources(spark, any_plan):
     ]
 
 
-def test_damped_shares_hold_back_large_sources_and_pool_tiny_ones(spark):
+def test_damped_shares_hold_back_large_sources_and_keep_tiny_ones_apart(spark):
     docs = corpus(spark, large=400, mean=90, x=4, y=3, z=3)
-    assert tuples(damped_shares(docs, period=30)) == [(None, 1), ("large", 20), ("mean", 9)]
+    expected = [("large", 200), ("mean", 90), ("x", 4), ("y", 3), ("z", 3)]
+    assert tuples(damped_shares(docs)) == expected
+
+
+def test_rare_and_null_sources_are_scheduled_and_kept_whole(spark):
+    docs = corpus(spark, rare=10, small=38, **{f"s{n}": 1000 for n in range(20)})
+    docs = docs.union(frame(spark, [(-n, None) for n in (1, 2, 3)], DOCS))
+    rows = tuples(corpus_pipeline.mix_sources(spark, docs, ""), "position", "source")
+    kept = Counter(source for _, source in rows)
+    assert (kept["rare"], kept["small"], kept[None]) == (10, 38, 3)
+    assert [position for position, _ in rows] == list(range(len(rows)))
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [[7001, 2503, 997, 31, 7, 3, 2, 1], [900, 333, *(1 + n % 5 for n in range(300))]],
+    ids=["long-period", "many-sources"],
+)
+def test_segments_join_up_to_the_sequential_schedule(spark, sizes):
+    shares = {f"s{n}": size for n, size in enumerate(sizes)}
+    mix = interleave(corpus(spark, **shares), frame(spark, list(shares.items()), SHARES))
+    weights = {source: Fraction(share, sum(sizes)) for source, share in shares.items()}
+    order = list(one_slot_at_a_time(weights, shares))
+    assert len(order) == sum(sizes)
+    assert tuples(mix.where("in_mix"), "position", "source") == list(enumerate(order))
 
 
 def test_a_hot_source_is_ranked_by_many_tasks(spark):
@@ -77,4 +102,4 @@ def test_an_empty_table_and_too_long_a_period(spark):
     empty = frame(spark, [], DOCS)
     assert tuples(interleave(empty, damped_shares(empty))) == []
     with pytest.raises(InputError, match="add up"):
-        interleave(empty, frame(spark, [("a", MAX_PERIOD + 1)], SHARES))
+        interleave(corpus(spark, a=1, b=1), frame(spark, [("a", 2**62), ("b", 1)], SHARES))
