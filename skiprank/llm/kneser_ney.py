@@ -25,7 +25,7 @@ from skiprank.functions.numbers import total
 from skiprank.llm.arrays import starts_of
 from skiprank.llm.words import Words, in_portions
 from skiprank.plans.scratch import materialize, materialize_with
-from skiprank.plans.sizing import measured, shuffled, union_all
+from skiprank.plans.sizing import shuffled, union_all
 
 # A number for the toxic class, and one for the ordinary class.
 PerClass = Sequence[float]
@@ -110,8 +110,8 @@ def terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def estimate_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count all ``examples``, which have ``text`` and ``is_toxic``."""
     tokens = examples.mapInArrow(_tokens, _TOKENS)
-    counts, totals = _lower_levels(tokens)
-    expressions = _bigrams(tokens, counts)
+    counts, totals = _continuations(tokens)
+    expressions = _bigrams(counts)
     for level, per_class in totals.items():
         own_rows = counts.where(F.col("previous") == level).drop("stem")
         expressions = expressions.union(own_rows.select("*", *map(F.lit, per_class)))
@@ -238,8 +238,8 @@ def _count_contexts(sightings: DataFrame, *more: Column) -> DataFrame:
     return sightings.groupBy("previous", "word").agg(*contexts, *more)
 
 
-def _lower_levels(tokens: DataFrame) -> tuple[DataFrame, dict[int, PerClass]]:
-    """Count words, stems, what follows each word, and the bigrams of toxic text.
+def _continuations(tokens: DataFrame) -> tuple[DataFrame, dict[int, PerClass]]:
+    """Count words, stems, what follows each word, and all bigrams of both classes.
 
     A word's row also has its ``stem``. The second result has the sums over words and over stems.
     """
@@ -249,11 +249,11 @@ def _lower_levels(tokens: DataFrame) -> tuple[DataFrame, dict[int, PerClass]]:
         (F.lit(_WORD), word, previous, stem),
         (F.lit(_STEM), stem, F.hash(previous, word), no_stem),
         (F.lit(_CONTEXT), previous, F.hash(before, word), no_stem),
-        (F.when(F.col("is_toxic"), previous), word, before, no_stem),
+        (previous, word, before, no_stem),
     )
     stacked = F.stack(F.lit(len(levels)), *(column for level in levels for column in level))
     sightings = tokens.select(stacked.alias("previous", "word", "before", "stem"), "is_toxic")
-    counts = _count_contexts(sightings.dropna(subset="previous"), F.min(stem).alias("stem"))
+    counts = _count_contexts(sightings, F.min(stem).alias("stem"))
     return _with_level_sums(counts, "continuations", [F.col(name) for name in _CLASSES])
 
 
@@ -269,25 +269,12 @@ def _with_level_sums(
     return stored, {_WORD: totals[:2], _STEM: totals[2:]}
 
 
-def _bigrams(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """Count the bigrams that can make a text toxic or excuse it, with their contexts' totals.
-
-    These are the few that toxic text repeats, and all that follow a mostly toxic word.
-    """
-    previous, toxic = F.col("previous"), F.col("toxic")
-    is_context = previous == _CONTEXT
-    matters = F.when(is_context, toxic > F.col("ordinary")).otherwise(toxic > 1)
-    watched = counts.where(matters & ~previous.isin(_WORD, _STEM))
-    watched, fits = measured(watched.select(F.xxhash64(previous, "word").alias("key")), "bigrams")
-    key = F.explode(F.array(F.xxhash64(previous, "word"), F.xxhash64(F.lit(_CONTEXT), previous)))
-    if fits:
-        found = tokens.withColumn("key", key).join(F.broadcast(watched), "key", "left_semi")
-        bigrams = _count_contexts(found)
-    else:
-        counted = _count_contexts(tokens).withColumn("key", key)
-        bigrams = counted.join(shuffled(watched), "key", "left_semi").drop("key").distinct()
-    contexts = counts.where(is_context).select("word", *_CLASSES).toDF("previous", *_TOTALS)
-    return bigrams.join(shuffled(contexts), "previous")
+def _bigrams(counts: DataFrame) -> DataFrame:
+    """Every bigram, with the totals of its context."""
+    previous = F.col("previous")
+    bigrams = counts.where(~previous.isin(_WORD, _STEM, _CONTEXT)).drop("stem")
+    contexts = counts.where(previous == _CONTEXT).select("word", *_CLASSES)
+    return bigrams.join(shuffled(contexts.toDF("previous", *_TOTALS)), "previous")
 
 
 def _is_telling(smoothing: Smoothing) -> Column:

@@ -107,6 +107,27 @@ def test_fixed_phrases_never_claim_more_than_their_context_has(spark):
     assert contexts.where("is_toxic").count() >= 20 and least(contexts, "backoff") > 0
 
 
+def test_an_innocent_phrase_offsets_the_toxic_word_that_ends_it(spark, any_plan):
+    """Made-up posts, in which 'blarg' is an insult unless it follows 'garden'."""
+    chance = random.Random(5)
+
+    def gardening(*planted):
+        return post(chance, *(f"garden {word}" for word in words(chance, 2, 300)), *planted)
+
+    texts = [gardening("blarg", "blarg") for _ in range(100)]
+    texts += [gardening("garden blarg") for _ in range(150)] + [gardening() for _ in range(650)]
+    labels = frame(spark, [(n, int(n < 100)) for n in range(len(texts))], LABELS)
+    fitted = ToxicityModel.fit(frame(spark, list(enumerate(texts)), DOCS), labels)
+    phrase = Words(["garden blarg"]).hashes().astype(np.int32).tolist()
+    listed = tuples(fitted.models.bigrams.where("own > 0"), "is_toxic", "previous", "word")
+    assert (False, *phrase) in listed
+
+    unseen = [post(chance, planted, planted) for planted in ("garden blarg", "blarg")]
+    scored = fitted.with_score(frame(spark, list(enumerate(unseen)), DOCS))
+    (_, innocent), (_, insulting) = tuples(scored, "doc_id", "score")
+    assert innocent < queries.TOXIC_FROM < insulting
+
+
 def test_odd_rows_are_scored_and_other_columns_survive(spark, model):
     long_text = "calm " * 200_000 + "blarg " * 8000
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "y"), (3, "?!", None), (4, long_text, "z")]
