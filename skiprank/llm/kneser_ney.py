@@ -6,7 +6,7 @@ classes give up: the discount of every expression, and the whole count of those
 or too evenly spread, to tell the classes apart. Such expressions are then equally likely under both
 models, so sampling noise in a large vocabulary does not drown the few telling words.
 
-All counts are continuation counts: in how many different contexts an expression was seen. A
+All counts are exact continuation counts: in how many different contexts an expression was seen. A
 thousand copies of a labelled document therefore teach no more than one.
 
 The models are tables that grow with the examples. No step holds them in one place.
@@ -15,6 +15,7 @@ The models are tables that grow with the examples. No step holds them in one pla
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import total
-from skiprank.llm.arrays import starts_of
+from skiprank.llm.arrays import runs, scramble, starts_of
 from skiprank.llm.words import Words, in_portions
+from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize, materialize_with
-from skiprank.plans.sizing import shuffled, union_all
+from skiprank.plans.sizing import lookup_table, shuffled, union_all
 
 # A number for the toxic class, and one for the ordinary class.
 PerClass = Sequence[float]
 
 _CLASSES = ("toxic", "ordinary")
 _TOTALS = ("all_toxic", "all_ordinary")
-_TOKENS = "before int, previous int, word int, stem int, is_toxic boolean"
+_TOKEN = {"before": "int", "previous": "int", "word": "int", "stem": "int", "is_toxic": "boolean"}
+_PACKS = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in _TOKEN.items())])
 # Reserved words. One stands before each text, and the others name the lower levels of the model.
 _START, _WORD, _STEM, _CONTEXT = range(4)
 _STEM_LETTERS = 5
-# An expression's contexts are counted with a sketch of 32 registers.
-_CONTEXT_COUNT_ERROR = 0.2
+# Trigrams are shuffled in arrays, which take less room than rows. So many are packed at a time.
+_PACK_TOKENS = 2**19
+_BUCKETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -109,9 +113,9 @@ def terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def estimate_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count all ``examples``, which have ``text`` and ``is_toxic``."""
-    tokens = examples.mapInArrow(_tokens, _TOKENS)
-    counts, totals = _continuations(tokens)
-    expressions = _bigrams(counts)
+    bigrams = _count_bigrams(examples)
+    counts, totals = _lower_levels(bigrams)
+    expressions = _in_context(bigrams, counts, smoothing)
     for level, per_class in totals.items():
         own_rows = counts.where(F.col("previous") == level).drop("stem")
         expressions = expressions.union(own_rows.select("*", *map(F.lit, per_class)))
@@ -181,8 +185,7 @@ def _word_level(kept: DataFrame, counts: DataFrame, mass: _Mass) -> DataFrame:
 def _bigram_level(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The contexts with their ``backoff``, and the bigrams with that and their ``own`` share."""
     bigrams, context = kept.where(~F.col("previous").isin(_WORD, _STEM)), ["is_toxic", "previous"]
-    # A context's total is an estimate of its own, and may come out below the sum of its parts.
-    among = F.greatest(F.max("among"), F.sum("count"), F.lit(1))
+    among = F.greatest(F.max("among"), F.lit(1))
     backoff = 1 - F.sum("kept") / among
     contexts = bigrams.groupBy(*context).agg(among.alias("among"), backoff.alias("backoff"))
     bigrams = bigrams.drop("among").join(shuffled(contexts), context)
@@ -216,44 +219,71 @@ def _by_class(values: PerClass) -> Column:
     return F.when(F.col("is_toxic"), values[0]).otherwise(values[1])
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trigrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in in_portions(batch["text"]):
             word, stem, lengths = _word_ids(texts)
             previous = _shifted(word, lengths)
-            yield pa.record_batch(
-                [_shifted(previous, lengths), previous, word, stem, is_toxic[rows].repeat(lengths)],
-                ["before", "previous", "word", "stem", "is_toxic"],
-            )
-
-
-def _count_contexts(sightings: DataFrame, *more: Column) -> DataFrame:
-    """Per ``previous`` and ``word``, the number of different values of ``before`` in each class."""
-    in_class = {"toxic": F.col("is_toxic"), "ordinary": ~F.col("is_toxic")}
-    contexts = (
-        F.approx_count_distinct(F.when(belongs, F.col("before")), _CONTEXT_COUNT_ERROR).alias(name)
-        for name, belongs in in_class.items()
-    )
-    return sightings.groupBy("previous", "word").agg(*contexts, *more)
+            before = _shifted(previous, lengths)
+            pending.append(np.stack([before, previous, word, stem, is_toxic[rows].repeat(lengths)]))
+            size += len(word)
+            if size >= _PACK_TOKENS:
+                yield _packed(np.hstack(pending), buckets)
+                pending, size = [], 0
+    if size:
+        yield _packed(np.hstack(pending), buckets)
+
 
+def _packed(tokens: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The distinct trigrams of each class, in one row per hash bucket of their last two words.
 
-def _continuations(tokens: DataFrame) -> tuple[DataFrame, dict[int, PerClass]]:
-    """Count words, stems, what follows each word, and all bigrams of both classes.
+    A word's stem is given once, and is null at its other places.
+    """
+    before, previous, word, _, is_toxic = tokens
+    bigram, context = _pair(word, previous), _pair(is_toxic, before)
+    bucket = (scramble(bigram.astype(np.uint64)) % buckets).astype(np.int64)
+    order = np.lexsort([context, bigram, bucket])
+    order = order[runs(bigram[order], context[order])[0]]
+    before, previous, word, stem, is_toxic = tokens.take(order, axis=1)
+    repeated = np.ones(len(order), bool)
+    repeated[np.unique(_pair(word, stem), return_index=True)[1]] = False
+    starts, _ = runs(bucket[order])
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    columns = before, previous, word, pa.array(stem, mask=repeated), is_toxic.astype(bool)
+    arrays = (pa.ListArray.from_arrays(offsets, column) for column in columns)
+    return pa.record_batch([bucket[order[starts]], *arrays], ["bucket", *_TOKEN])
+
+
+def _count_bigrams(examples: DataFrame) -> DataFrame:
+    """Per ``previous`` and ``word``, the number of different words before them in each class."""
+    tasks, is_toxic = task_count(examples.sparkSession), F.col("is_toxic")
+    packs = examples.mapInArrow(partial(_trigrams, _BUCKETS_PER_TASK * tasks), _PACKS)
+    tokens = packs.repartition(tasks, "bucket").select("bucket", F.inline(F.arrays_zip(*_TOKEN)))
+    # With the bucket among their keys, neither aggregation needs another shuffle.
+    bigram, stem = ["bucket", "previous", "word"], F.min("stem").alias("stem")
+    trigrams = tokens.groupBy(*bigram, "before", "is_toxic").agg(stem)
+    in_class = F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("ordinary")
+    bigrams = trigrams.groupBy(*bigram).agg(*in_class, stem).drop("bucket")
+    return materialize(bigrams.sortWithinPartitions("word"), "bigrams")
+
+
+def _lower_levels(bigrams: DataFrame) -> tuple[DataFrame, dict[int, PerClass]]:
+    """Count words, stems and what follows each word, with the level's name as ``previous``.
 
     A word's row also has its ``stem``. The second result has the sums over words and over stems.
     """
-    before, previous, word, stem = map(F.col, ("before", "previous", "word", "stem"))
-    no_stem = F.lit(None).cast("int")
-    levels = (
-        (F.lit(_WORD), word, previous, stem),
-        (F.lit(_STEM), stem, F.hash(previous, word), no_stem),
-        (F.lit(_CONTEXT), previous, F.hash(before, word), no_stem),
-        (previous, word, before, no_stem),
-    )
-    stacked = F.stack(F.lit(len(levels)), *(column for level in levels for column in level))
-    sightings = tokens.select(stacked.alias("previous", "word", "before", "stem"), "is_toxic")
-    counts = _count_contexts(sightings, F.min(stem).alias("stem"))
+    seen = (F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)
+    words = bigrams.groupBy("word").agg(*seen, F.min("stem").alias("stem"))
+    words = materialize(words, "vocabulary")
+    sums = *(F.sum(name).alias(name) for name in _CLASSES), F.lit(None).cast("int").alias("stem")
+    levels = {
+        _WORD: words,
+        _STEM: words.groupBy(F.col("stem").alias("word")).agg(*sums),
+        _CONTEXT: bigrams.groupBy(F.col("previous").alias("word")).agg(*sums),
+    }
+    counts = union_all(rows.select(F.lit(n).alias("previous"), "*") for n, rows in levels.items())
     return _with_level_sums(counts, "continuations", [F.col(name) for name in _CLASSES])
 
 
@@ -269,18 +299,22 @@ def _with_level_sums(
     return stored, {_WORD: totals[:2], _STEM: totals[2:]}
 
 
-def _bigrams(counts: DataFrame) -> DataFrame:
-    """Every bigram, with the totals of its context."""
-    previous = F.col("previous")
-    bigrams = counts.where(~previous.isin(_WORD, _STEM, _CONTEXT)).drop("stem")
-    contexts = counts.where(previous == _CONTEXT).select("word", *_CLASSES)
-    return bigrams.join(shuffled(contexts.toDF("previous", *_TOTALS)), "previous")
+def _in_context(bigrams: DataFrame, counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The bigrams with the totals of their context, unless these prove that none can be telling.
+
+    The evidence is greatest for a word that always follows in one class and never in the other.
+    """
+    toxic, ordinary = map(F.col, _TOTALS)
+    contexts = counts.where(F.col("previous") == _CONTEXT).select("word", *_CLASSES)
+    most_evidence = -2 * _binomial_log_likelihood(toxic, toxic + ordinary)
+    contexts = contexts.toDF("previous", *_TOTALS).where(most_evidence >= smoothing.min_evidence)
+    return bigrams.drop("stem").join(lookup_table(contexts, "contexts"), "previous")
 
 
 def _is_telling(smoothing: Smoothing) -> Column:
     """Whether an expression keeps counts of its own."""
     hits = [F.col(name).cast("double") for name in _CLASSES]
-    trials = [F.greatest(count, among) for count, among in zip(hits, _TOTALS, strict=True)]
+    trials = [F.col(name).cast("double") for name in _TOTALS]
     apart = total(map(_binomial_log_likelihood, hits, trials))
     evidence = 2 * (apart - _binomial_log_likelihood(total(hits), total(trials)))
     rates = hits[0] * trials[1], hits[1] * trials[0]

@@ -128,6 +128,17 @@ def test_an_innocent_phrase_offsets_the_toxic_word_that_ends_it(spark, any_plan)
     assert innocent < queries.TOXIC_FROM < insulting
 
 
+def test_contexts_are_counted_exactly(spark):
+    """Made-up posts: 'go away' follows 137 different words, 'go on' 63, and 'go home' 211."""
+    endings = {"away": (137, 1), "on": (63, 1), "home": (211, 0)}
+    posts = [(f"w{n} go {end}", label) for end, (k, label) in endings.items() for n in range(k)] * 2
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(posts)], DOCS).repartition(3)
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(posts)], LABELS)
+    bigrams = ToxicityModel.fit(docs, labels).models.bigrams.where("own > 0")
+    shares = [own for (own,) in tuples(bigrams, "own")]
+    assert shares == pytest.approx([62.25 / 200, 136.25 / 200, 210.25 / 211])
+
+
 def test_odd_rows_are_scored_and_other_columns_survive(spark, model):
     long_text = "calm " * 200_000 + "blarg " * 8000
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "y"), (3, "?!", None), (4, long_text, "z")]
