@@ -39,14 +39,12 @@ class Training:
     """How the classifier is fitted.
 
     Document frequencies come from all labelled texts. The weights are fitted on a random sample of
-    about ``examples_per_language``, always of whole texts. ``max_weights`` bounds the model that is
-    sent to the tasks: it has room for the ``max_weights / languages`` most frequent n-grams.
+    about ``examples_per_language``, always of whole texts.
     """
 
     longest_ngram: int = 3
     examples_per_language: int = 5000
     examples_per_task: int = 2000
-    max_weights: int = 2**21
     epochs: int = 3
     alpha: float = 0.3
     beta: float = 0.02
@@ -64,10 +62,10 @@ class Vocabulary:
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, count: int, size: int, longest_ngram: int) -> Self:
+    def fit(cls, texts: DataFrame, count: int, longest_ngram: int) -> Self:
         per_task = texts.mapInArrow(partial(_count_buckets, longest_ngram), "bucket long, df long")
         counted = per_task.groupBy("bucket").agg(F.sum("df").alias("df")).toArrow()
-        kept = counted.sort_by([("df", "descending"), ("bucket", "ascending")])[:size]
+        kept = counted.sort_by([("df", "descending"), ("bucket", "ascending")])
         feature_of = np.full(2**_BUCKET_BITS, -1, np.int32)
         feature_of[kept["bucket"].to_numpy()] = np.arange(len(kept))
         idf = np.log((count + 1) / (kept["df"].to_numpy() + 1)) + 1
@@ -85,11 +83,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One row of ``weights`` per feature, and one column per language."""
+    """``weights`` has one column per language, and ``row_of`` gives each feature's row.
+
+    All features that the L1 penalty left without a weight share one row of zeros.
+    """
 
     languages: tuple[str, ...]
     vocabulary: Vocabulary
     weights: np.ndarray
+    row_of: np.ndarray
     temperature: float = 1.0
 
     @classmethod
@@ -98,8 +100,7 @@ class LanguageModel:
         labelled = docs.dropna(subset=["text", "lang"]).select(readable("text"), "lang")
         labelled = labelled.toDF("text", "lang")
         sizes = dict(sorted(collect_settings(labelled.groupBy("lang").count(), "languages")))
-        room = training.max_weights // max(1, len(sizes))
-        vocabulary = Vocabulary.fit(labelled, sum(sizes.values()), room, training.longest_ngram)
+        vocabulary = Vocabulary.fit(labelled, sum(sizes.values()), training.longest_ngram)
         examples, tasks = _sample(labelled, sizes, training)
         examples.persist()
         taught, held_back = examples.where("NOT held_back"), examples.where("held_back")
@@ -107,7 +108,7 @@ class LanguageModel:
             state = np.zeros((2, len(vocabulary.idf), len(sizes)), np.float32)
             for _ in range(training.epochs):
                 state += _epoch(taught, vocabulary, state, training) / tasks
-            model = cls(tuple(sizes), vocabulary, _weights(*state, training))
+            model = cls(tuple(sizes), vocabulary, *_compacted(_weights(*state, training)))
             return replace(model, temperature=model._best_temperature(held_back))
         finally:
             examples.unpersist()
@@ -130,7 +131,7 @@ class LanguageModel:
 
     def _logits(self, text: str) -> np.ndarray:
         features, values = self.vocabulary.vector(text)
-        return (values @ self.weights.take(features, axis=0)).astype(np.float64)
+        return (values @ self.weights.take(self.row_of.take(features), axis=0)).astype(np.float64)
 
     def _predict(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
@@ -210,6 +211,12 @@ def _weights(z: np.ndarray, squares: np.ndarray, training: Training) -> np.ndarr
     return beyond_l1 / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
 
+def _compacted(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of zeros followed by the rows that have a weight, and where each row went."""
+    used = weights.any(axis=1)
+    return np.insert(weights[used], 0, 0, axis=0), np.cumsum(used, dtype=np.int32) * used
+
+
 def _epoch(
     examples: DataFrame, vocabulary: Vocabulary, state: np.ndarray, training: Training
 ) -> np.ndarray:

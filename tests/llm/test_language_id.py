@@ -52,6 +52,19 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, tiny_tables):
     assert 0 < (strong != 0).sum() < (weak != 0).sum() / 2
 
 
+def test_rare_scripts_keep_their_ngrams_among_many_languages(spark):
+    """Made-up texts: a common one with very many n-grams, 125 tiny languages, two rare ones."""
+    chance = random.Random(4)
+    common = "".join(chr(0x4E00 + chance.randrange(20_000)) for _ in range(12_000))
+    scripts = {"el": "αβγδ", "hy": "աբգդ"}
+    rare = [("".join(chance.choices(scripts[name], k=40)), name) for name in list(scripts) * 20]
+    rows = [(common, "zh")] * 30 + [("kato", f"tiny{n}") for n in range(125)] + rare[2:]
+    model = LanguageModel.fit(frame(spark, rows, DOCS))
+    found = tuples(model.with_language(frame(spark, rare[:2], DOCS)), "lang", "lang_pred")
+    assert found == [("el", "el"), ("hy", "hy")]
+    assert len(model.weights) < len(model.vocabulary.idf) / 10
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     blank = LanguageModel.fit(frame(spark, [], DOCS))
     found = blank.with_language(frame(spark, [("kato", None)], DOCS))
