@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from skiprank.jobs import featurize, ingest, preferences, ranking
 from skiprank.plans.groups import first_row
-from skiprank.plans.sizing import union_all
 from skiprank.queries.tables import load, new_output, path_of, paths_of
 from skiprank.sources import file_formats
 from skiprank.sources.csv_files import CsvFiles, delivered
-from skiprank.sources.models import model_batches
+from skiprank.sources.models import load_models
 
 
 def csv_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +60,7 @@ def feature_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_file_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved model can score which feature file, and what is missing otherwise."""
     files = _feature_files(spark, data_dir)
-    batches = model_batches(spark, path_of(data_dir, "rank_models"))
-    return union_all(file_formats.missing_features(files, models) for models in batches)
+    return file_formats.compatibility(files, load_models(spark, path_of(data_dir, "rank_models")))
 
 
 def rank_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The four kinds of CSV file as typed tables: catalog exports, rankings, click logs and pairs."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from skiprank.functions.text import or_empty, text_array
 from skiprank.model import RankModel
 from skiprank.operators.features import NEVER_FEATURES
 from skiprank.plans.groups import with_group_stats
+from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import collect_settings
+from skiprank.plans.sizing import collect_settings, shuffled
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE, quoted
 from skiprank.sources.csv_files import CsvFiles, field_at, field_named
 
@@ -134,8 +136,30 @@ def missing_features(files: CsvFiles, models: Mapping[str, RankModel]) -> DataFr
     """For each file and model, the model's features that the file's header lacks."""
     needs = F.array(*(text_array(model.features) for model in models.values()))
     by_model = F.map_from_arrays(text_array(models), needs.cast("array<array<string>>"))
+    return _lacking(files.headers.select("*", F.explode(by_model).alias("model", "needed")))
+
+
+def compatibility(files: CsvFiles, models: DataFrame) -> DataFrame:
+    """What ``missing_features`` tells, for a table of any number of named models.
+
+    The pairs of file and model are cut into a grid of tiles, so no task holds either table whole.
+    """
+    stripes = math.isqrt(4 * task_count(models.sparkSession))
+    every = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return rows.select("*", F.pmod(F.hash(key), stripes).alias(own), every.alias(other))
+
+    needed = F.sort_array(F.collect_list(F.struct("ordinal", "feature"))).feature
+    needs = tiled(models.groupBy("model").agg(needed.alias("needed")), "model", "down", "across")
+    headers = tiled(files.headers, "file_id", "across", "down")
+    return _lacking(headers.join(shuffled(needs), ["down", "across"]))
+
+
+def _lacking(pairs: DataFrame) -> DataFrame:
+    """Compare the ``header`` of a file with the features ``needed`` by a model."""
     missing = F.array_except("needed", "header")
-    return files.headers.select("*", F.explode(by_model).alias("model", "needed")).select(
+    return pairs.select(
         "model",
         "file_id",
         "file_name",

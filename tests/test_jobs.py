@@ -14,6 +14,7 @@ from skiprank.jobs.stages import Stages
 from skiprank.queries import shared_sql
 from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.clicks_sql import CLICKS_TO_TRAINING_ROWS
+from skiprank.queries.files import model_file_compatibility
 from skiprank.queries.models import feature_weights
 from skiprank.queries.sheets_sql import BUILD_FEATURE_RANKINGS
 from skiprank.queries.tables import path_of, paths_of
@@ -216,6 +217,22 @@ def test_features_may_have_any_name_and_unknown_queries_are_reported(spark, tmp_
     assert tuples(best, "loinc_num") == [("d11",)]
 
 
+def test_models_meet_the_files_as_a_table_and_stay_out_of_the_plan(spark, odd, tmp_path):
+    lacking = {f"model{n}": [f"z{n}", "absent"] for n in range(250)}
+    rows = [(m, f, i, 0.0, 1.0, 1.0) for m, names in lacking.items() for i, f in enumerate(names)]
+    write_table(path_of(tmp_path, "rank_models"), rows[::-1], NAMED_MODELS)
+    spark.read.parquet(path_of(odd, "csv_files")).write.parquet(path_of(tmp_path, "csv_files"))
+    found = model_file_compatibility(spark, str(tmp_path))
+    files = tuples(found.select("file_id").distinct())
+    expected = [(m, file, ",".join(names)) for m, names in lacking.items() for (file,) in files]
+    assert files and tuples(found, "model", "file_id", "missing_features") == sorted(expected)
+
+    def plan_lines(result):
+        return result._jdf.queryExecution().analyzed().toString().count("\n")
+
+    assert plan_lines(found) <= plan_lines(model_file_compatibility(spark, odd))
+
+
 def test_any_number_of_models_is_listed_and_the_refused_are_named(spark, odd, tmp_path, caplog):
     rows = [(f"m{n}", f, i, 0.0, 1.0, n - i) for n in range(1200) for i, f in enumerate(FEATURES)]
     write_table(path_of(tmp_path, "rank_models"), rows, NAMED_MODELS)
