@@ -9,7 +9,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skiprank.llm.collocations import collocations
 from skiprank.llm.decontamination import find_items
+from skiprank.llm.exact_duplicates import GROUP_COLUMNS, copy_groups, normalised_text
 from skiprank.llm.language_id import LanguageModel
 from skiprank.llm.main_text import with_main_text
 from skiprank.llm.mixing import damped_shares, interleave
@@ -18,6 +20,7 @@ from skiprank.llm.pseudonyms import pseudonymize
 from skiprank.llm.repeated_passages import remove_repeats
 from skiprank.llm.toxicity import ToxicityModel
 from skiprank.llm.vector_search import top_inner_products
+from skiprank.llm.whitening import Quantiser, Whitening, is_usable
 from skiprank.plans.sizing import across_cores
 
 TOXIC_FROM = 0.3
@@ -107,5 +110,40 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur at least 30 times."""
+    docs = load(spark, data_dir, "documents")
+    return collocations(docs, top=2000, max_words=4, min_count=30, subsumed_percent=80)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, the one that stays, and a digest of its text."""
+    digest = F.sha2(normalised_text(), 256).alias("text_sha256")
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", digest)
+    return copy_groups(docs).select("doc_id", *GROUP_COLUMNS, "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's first 16 whitened components, one a row, with measures of the fit."""
+    vectors = load(spark, data_dir, "embeddings").where(is_usable())
+    fit = Whitening.fit(vectors, components=16, quantiser=Quantiser(scale=64, offset=1_000_000))
+    whitened = fit.with_whitened(vectors).withColumn("deviation", fit.deviation())
+    # A plain explode would add a filter, for which Spark projects every vector a second time.
+    values = F.posexplode_outer("whitened").alias("place", "whitened")
+    return (
+        whitened.select("vec_id", "deviation", values)
+        .where(F.isnotnull("place"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fit.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(list(fit.explained)).cast("array<double>"), "place").alias("explained"),
+            F.lit(fit.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -1,4 +1,4 @@
-"""DuckDB statements that compute the results of two queries by brute force, as a check."""
+"""DuckDB statements that compute the results of some queries by brute force, as a check."""
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
@@ -43,3 +43,55 @@ SELECT doc_id,
 FROM texts LEFT JOIN bytes USING (doc_id)
 GROUP BY doc_id
 """
+
+_FOLDED = """translate(coalesce(text, ''),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        unnest(string_split_regex({_FOLDED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), words AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), places AS (
+    SELECT lang, piece_no, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT *, row_number() OVER () AS piece_no FROM words)
+), onward AS (
+    SELECT lang, list(word) OVER ahead AS words FROM places
+    WINDOW ahead AS (PARTITION BY piece_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+), counts AS MATERIALIZED (
+    SELECT lang, size, words[:size] AS words, count(*) AS f
+    FROM onward JOIN range(1, 5) AS sizes(size) ON size <= len(words)
+    GROUP BY ALL HAVING f >= 30
+), inside AS (
+    SELECT lang, words[first:last] AS words, max(f) AS longer
+    FROM counts, range(1, 4) AS firsts(first), range(2, 5) AS lasts(last)
+    WHERE first < last AND last <= size AND last - first + 1 < size
+    GROUP BY ALL
+), parts AS MATERIALIZED (
+    SELECT *, words[:cut] AS head, words[cut + 1:] AS tail
+    FROM counts JOIN range(1, 4) AS cuts(cut) ON cut < size
+), cuts AS (
+    SELECT lang, words, f AS a, l, r, (2000000::HUGEINT * f // (l + r))::BIGINT AS score
+    FROM parts
+    LEFT JOIN (SELECT lang, words AS head, f AS l FROM counts) USING (lang, head)
+    LEFT JOIN (SELECT lang, words AS tail, f AS r FROM counts) USING (lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, cut) = 1
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM cuts LEFT JOIN inside USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM words GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+EXACT_DUPLICATE_GROUPS = f"""
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = keep_id AS kept, sha256(folded) AS text_sha256
+FROM (SELECT doc_id, {_FOLDED} AS folded FROM documents)
+WINDOW equal AS (PARTITION BY folded)
+"""
