@@ -46,7 +46,7 @@ def collocations(
         raise InputError("a phrase needs at least two words and one occurrence")
     lang = F.coalesce(readable("lang"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), or_empty(readable("text")).alias("text"))
-    stripes = count_stripes(texts, max_words, min_count)
+    stripes, sizes = count_stripes(texts, max_words, min_count)
 
     totals = stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total"))
     candidates = materialize(_not_subsumed(stripes, subsumed_percent), "candidates")
@@ -56,7 +56,6 @@ def collocations(
         ranked = Groups.measure(scored, "lang").with_position(scored, order, "rank")
     else:
         ranked = top_k(scored, "lang", order, top, "rank")
-    sizes = totals.where(F.col("prefix") == "").select("lang", F.col("total").alias("n"))
     sized = ranked.join(lookup_table(sizes, "language-sizes"), "lang")
     return sized.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
@@ -66,7 +65,7 @@ def _not_subsumed(stripes: DataFrame, percent: int) -> DataFrame:
 
     Counts only fall as a phrase grows, so it is enough to look one word to either side.
     """
-    candidates = extended_phrases(stripes.where(F.col("prefix") != ""))
+    candidates = extended_phrases(stripes)
     to_the_right = stripes.select("lang", "prefix", F.array_max(F.map_values("extensions")))
     rest = F.substr("phrase", F.instr("phrase", " ") + 1).alias("phrase")
     to_the_left = candidates.select("lang", rest, "count")

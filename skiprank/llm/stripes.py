@@ -5,8 +5,9 @@ A stripe is a prefix of some words with a counter of the words that follow it (L
 and the stripes of one prefix are then merged word by word.
 
 There is one pass per length of prefix. A phrase can only be frequent if it is so without its first
-word and without its last, so a Bloom filter of the last pass's phrases spares the shuffle most
-others. Hashes only prune and route: all counts are kept under the words themselves.
+word and without its last, so from the second pass on a Bloom filter spares the shuffle most others.
+A sample tells the first pass which words are hot. Hashes and the sample only prune and route: all
+counts cover all texts, and are kept under the words themselves.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,33 +32,44 @@ STOPS = ".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(
     f"{ascii_uppercase}\t{STOPS}".encode(), f"{ascii_lowercase} {'.' * len(STOPS)}".encode()
 )
-_PARTIAL_STRIPES = "lang binary, prefix binary, shard long, counter map<binary, long>"
+# A counter travels as its words, joined by spaces, and their counts: a third of a map's size.
+_PARTIAL_STRIPES = "lang string, prefix string, shard long, words string, counts array<int>"
 _PORTION_BYTES = 2**23
+_SAMPLED_TEXTS = 5000
 # A prefix is hot if it occurs more often than one task's share of the words, divided by this.
 _HOT_DIVISOR = 16
 
 
-def count_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """The stripes of all frequent prefixes of fewer than ``max_words``, the empty one included.
+def count_stripes(texts: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The stripes of all frequent prefixes of fewer than ``max_words``, and each language's ``n``.
 
-    ``texts`` has ``lang`` and ``text``, never null. A row has the ``lang``, the ``prefix``, its
+    ``texts`` has ``lang`` and ``text``, never null. A stripe has the ``lang``, the ``prefix``, its
     ``total`` of occurrences, and as ``extensions`` the counts of the words that follow it at least
-    ``min_count`` times. The stripe of a hot prefix is split by next word into several rows, each
-    with its part of the total.
+    ``min_count`` times. That of a hot prefix is split by next word into several rows, each with its
+    part of the total. ``n`` counts all words.
     """
-    spark = texts.sparkSession
-    tasks, levels = task_count(spark), []
-    frequent = hot = ADMIT_ALL
-    for length in range(max_words):
-        merged = _merged(_partial_stripes(texts, length, frequent, hot, tasks), min_count, tasks)
-        stripes, occurrences = materialize_with(merged, "stripes", F.sum("total"))
+    spark, count = texts.sparkSession, F.col("count")
+    tasks = task_count(spark)
+
+    def one_pass(rows: DataFrame, length: int, *filters: np.ndarray) -> tuple[DataFrame, int]:
+        """The stripes, and from which count on one of their phrases is a hot prefix."""
+        merged = _merged(_partial_stripes(rows, length, *filters, tasks), min_count, tasks)
+        kept = merged if length == 1 else merged.where("wanted")
+        stripes, occurrences = materialize_with(kept, "stripes", F.sum("total"))
+        share = (occurrences or 0) // (_HOT_DIVISOR * tasks)
+        return stripes, min(share, GROUP_ROWS.get(spark) * min_count)
+
+    sample = texts.sample(min(1.0, _SAMPLED_TEXTS / max(1, texts.count())), seed=0)
+    stripes, hot_from = one_pass(sample, 0, ADMIT_ALL, ADMIT_ALL)
+    levels = []
+    for length in range(1, max_words):
+        prefixes = extended_phrases(stripes)
+        frequent = _filter_of(prefixes, length) if levels else ADMIT_ALL
+        hot = _filter_of(prefixes.where(count > hot_from), length)
+        stripes, hot_from = one_pass(texts, length, frequent, hot)
         levels.append(stripes)
-        if length + 1 < max_words:
-            phrases = extended_phrases(stripes)
-            share = (occurrences or 0) // (_HOT_DIVISOR * tasks)
-            is_hot = F.col("count") > min(share, GROUP_ROWS.get(spark) * min_count)
-            frequent, hot = (_filter_of(p, length + 1) for p in (phrases, phrases.where(is_hot)))
-    return union_all(levels)
+    sizes = levels[0].groupBy("lang").agg(F.sum("total").alias("n"))
+    return union_all(levels).where("wanted").drop("wanted"), sizes
 
 
 def extended_phrases(stripes: DataFrame) -> DataFrame:
@@ -165,30 +177,32 @@ def _count(
     shard = is_hot[prefix] * (1 + ((text.hashes >> 32) * shards >> 32).view(np.int64))[word]
     firsts, _ = runs(prefix, shard)
     bounds = np.append(firsts, len(word)).astype(np.int32)
+    words = pc.binary_join(pa.ListArray.from_arrays(bounds, text.vocabulary.take(word)), b" ")
     return pa.record_batch(
         {
-            "lang": pa.repeat(text.lang, len(firsts)),
-            "prefix": text.phrase_texts(examples[prefix[firsts]], length),
+            "lang": pa.repeat(text.lang.decode(), len(firsts)),
+            "prefix": text.phrase_texts(examples[prefix[firsts]], length).view(pa.string()),
             "shard": shard[firsts],
-            "counter": pa.MapArray.from_arrays(bounds, text.vocabulary.take(word), counts),
+            "words": words.view(pa.string()),
+            "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
         }
     )
 
 
 def _merged(partial: DataFrame, min_count: int, tasks: int) -> DataFrame:
-    """Add up the stripes word by word. Whole stripes are shuffled, once."""
+    """Add up the stripes word by word, after one shuffle. A rare prefix's is not ``wanted``."""
     stripe, word, count = ["lang", "prefix", "shard"], F.col("word"), F.col("count")
-    extension = F.when((count >= min_count) & (F.length(word) > 0), word.cast("string"))
+    extension = F.when((count >= min_count) & (word != ""), word)
     entries = F.collect_list(F.when(F.isnotnull(word), F.struct(word, count)))
     return (
         partial.repartition(tasks, *stripe)
-        .select(*stripe, F.explode("counter").alias("word", "count"))
+        .select(*stripe, "counts", F.posexplode(F.split("words", " ")).alias("place", "word"))
         .groupBy(*stripe, word)
-        .agg(F.sum(count).alias("count"))
+        .agg(F.sum(F.get("counts", "place")).alias("count"))
         .groupBy(*stripe, extension.alias("word"))
         .agg(F.sum(count).alias("count"))
         .groupBy(*stripe)
         .agg(F.sum(count).alias("total"), F.map_from_entries(entries).alias("extensions"))
-        .where((F.col("shard") > 0) | (F.col("total") >= min_count))
-        .select(F.col("lang").cast("string"), F.col("prefix").cast("string"), "total", "extensions")
+        .withColumn("wanted", (F.col("shard") > 0) | (F.col("total") >= min_count))
+        .drop("shard")
     )

@@ -85,7 +85,7 @@ def test_a_fragment_goes_at_eighty_percent_on_either_side(spark):
 
 def test_the_stripe_of_a_hot_prefix_is_split_and_keeps_its_total(spark):
     text = " ".join(f"the w{n % 500}." for n in range(1000)) + " the. the rare."
-    stripes = count_stripes(frame(spark, [("en", text)], SCHEMA), max_words=2, min_count=2)
+    stripes, _ = count_stripes(frame(spark, [("en", text)], SCHEMA), max_words=2, min_count=2)
     hot = tuples(stripes.where("prefix = 'the'").select("total", F.size("extensions")))
     assert len(hot) >= 8 and max(size for _, size in hot) < 100
     assert tuple(np.sum(hot, axis=0)) == (1002, 500)
