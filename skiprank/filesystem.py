@@ -1,24 +1,43 @@
-"""The few file operations that jobs need, through the session's Hadoop configuration."""
+"""The few file operations that jobs need: through Hadoop on the driver, through Arrow in tasks."""
 
-import re
-from collections.abc import Iterator, Sequence
-from pathlib import Path
+from collections.abc import Iterator
+from dataclasses import dataclass
+from posixpath import join
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from skiprank.errors import InputError
 from skiprank.functions.labels import CSV_ENDING
 
 # Spark and Hadoop pass over names that start like this.
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
+# Hadoop's schemes for the stores that Arrow has a client of its own for, with Arrow's schemes.
+_OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+@dataclass(frozen=True)
+class Address:
+    """A qualified path that can be sent to tasks, which have no session to open it with."""
+
+    scheme: str
+    authority: str
+    path: str
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        """The file system and the path in it. Schemes unknown to Arrow go through libhdfs."""
+        if self.scheme == "file":
+            return fs.LocalFileSystem(), self.path
+        if scheme := _OBJECT_STORES.get(self.scheme):
+            store, bucket = fs.FileSystem.from_uri(f"{scheme}://{self.authority}")
+            return store, join(bucket, self.path.lstrip("/"))
+        return fs.HadoopFileSystem(f"{self.scheme}://{self.authority}", port=0), self.path
 
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
-        self.hadoop_path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.filesystem = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -27,6 +46,10 @@ class Location:
     def is_file(self) -> bool:
         return self.filesystem.getFileStatus(self.hadoop_path).isFile()
 
+    def address(self) -> Address:
+        uri = self.filesystem.makeQualified(self.hadoop_path).toUri()
+        return Address(uri.getScheme(), uri.getAuthority() or "", uri.getPath())
+
     def children(self) -> list[str]:
         """The names in a folder; none if it does not exist."""
         if not self.exists():
@@ -41,60 +64,22 @@ class Location:
             while entries.hasNext():
                 entry = entries.next()
                 name = entry.getPath().getName()
-                if name.startswith(_HIDDEN) and not name.endswith(CSV_ENDING):
+                if name.startswith(HIDDEN) and not name.endswith(CSV_ENDING):
                     continue
                 if entry.isDirectory():
                     pending.append(entry.getPath())
                 else:
                     yield name
 
-    def hidden_files(self, ending: str) -> list[str]:
-        """The paths of the files with this ending that Spark passes over in visible folders."""
-        if self.is_file():
-            name = self.hadoop_path.getName()
-            return [str(self.hadoop_path)] * (name.startswith(_HIDDEN) and name.endswith(ending))
-        found, level = [], re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self.hadoop_path))
-        while len(self._glob(level)):
-            entries = self._glob(f"{level}/[_.]*")
-            found += [str(entry.getPath()) for entry in entries if entry.isFile()]
-            level += "/[!_.]*"
-        return [path for path in found if path.endswith(ending)]
-
-    def uri(self) -> str:
-        return self.filesystem.makeQualified(self.hadoop_path).toUri().toString()
-
-    def copy_to(self, target: "Location") -> None:
-        ends = self.filesystem, self.hadoop_path, target.filesystem, target.hadoop_path
-        self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self.filesystem.getConf())
-
-    def put_in_place_of(self, target: "Location") -> None:
-        """Make this file the new content of ``target``, in one step where the file system can."""
-        hadoop = self._jvm.org.apache.hadoop.fs
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self.filesystem.getConf())
-        context.rename(self.hadoop_path, target.hadoop_path, options)
-
-    def require_visible_names(self) -> None:
-        """Refuse a local folder in which Java, for want of a UTF-8 locale, would overlook files."""
-        encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        if self.filesystem.getScheme() != "file" or encoding == "UTF-8":
-            return
-        for path in Path(self.hadoop_path.toUri().getPath()).rglob("*"):
-            if not path.name.isascii():
-                raise InputError(f"Spark cannot see {path}; start it with LC_ALL=C.UTF-8")
-
     def signature(self) -> str:
         """A text that changes when files here are added, removed or rewritten."""
         summary = self.filesystem.getContentSummary(self.hadoop_path)
         modified = self.filesystem.getFileStatus(self.hadoop_path).getModificationTime()
         return f"{self.hadoop_path} {summary.getFileCount()} {summary.getLength()} {modified}"
 
-    def create(self, content: str = "") -> None:
-        """Create a small file, failing if it exists."""
-        stream = self.filesystem.create(self.hadoop_path, False)
-        stream.write(content.encode())
-        stream.close()
+    def create(self) -> None:
+        """Create an empty file, failing if it exists."""
+        self.filesystem.create(self.hadoop_path, False).close()
 
-    def _glob(self, pattern: str) -> Sequence:
-        return self.filesystem.globStatus(self._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+    def make_folder(self) -> None:
+        self.filesystem.mkdirs(self.hadoop_path)

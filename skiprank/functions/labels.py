@@ -12,6 +12,7 @@ from skiprank.functions.text import SPACE, strip
 BANNER = "Query:"
 CSV_ENDING = ".csv"
 SHEET_NAME_LENGTH = 31
+MAX_NAME_BYTES = 200
 
 
 def slug(query: Column | str) -> Column:
@@ -40,6 +41,32 @@ def query_from_banner(cell: Column | str) -> Column:
 
 
 def path_label(text: Column | str) -> Column:
-    """A folder name that is valid on any file system: a readable stem and a digest of the text."""
+    """A name that is valid on any file system: a readable stem and a digest of the text."""
     stem = F.substring(F.regexp_replace(slug(text), "[^a-z0-9_]", "-"), 1, 80)
     return F.concat_ws("-", stem, F.substring(F.sha2(text, 256), 1, 24))
+
+
+def is_plain_name(name: Column | str) -> Column:
+    """Whether the text can name a file as it is."""
+    return (F.octet_length(name) <= MAX_NAME_BYTES) & ~F.rlike(name, F.lit(r"[/:\p{Cc}]"))
+
+
+def slug_file_name(query: Column | str) -> Column:
+    """A valid file name for each slug: ``<slug>.csv``, or a stand-in where that cannot be."""
+    return F.when(is_plain_name(slug(query)), file_name(query)).otherwise(_stand_in(slug(query)))
+
+
+def own_file_name(query: Column | str) -> Column:
+    """A valid file name for each query, which no tool hides or takes for a pattern.
+
+    It is ``<slug>.csv`` if the query can be read back from that, which holds for at most one of the
+    queries that share a slug.
+    """
+    is_harmless = slug(query).rlike(r"\A[\p{L}\p{N}][^*?\[\]{}\\]*+\z") & is_plain_name(slug(query))
+    tells_query = F.equal_null(query_from_file_name(file_name(query)), query)
+    return F.when(is_harmless & tells_query, file_name(query)).otherwise(_stand_in(query))
+
+
+def _stand_in(text: Column | str) -> Column:
+    """No slug starts with a capital."""
+    return F.concat(F.lit("Q-"), path_label(text), F.lit(CSV_ENDING))

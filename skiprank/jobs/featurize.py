@@ -1,5 +1,6 @@
 """From worksheets to features and baseline rankings."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +19,23 @@ from skiprank.plans.scratch import materialize
 from skiprank.schemas import (
     BASELINE,
     CATALOG,
-    DOCUMENT_COLUMNS,
-    FEATURES,
+    DOCUMENT_TYPES,
+    FEATURE_TYPES,
+    LONG,
     REVISIONS,
     SHEET_ROWS,
+    STRING,
     TEXT_FIELDS,
+    schema_of,
 )
 from skiprank.sources.inputs import read_codes, read_feature_rows, read_pairs
 from skiprank.sources.ranked_files import publish_rankings, read_rankings
 from skiprank.sources.snapshots import current_path
 from skiprank.sources.tables import publish_table, read_table
 
-_FILE_COLUMNS = ("query", "position", *DOCUMENT_COLUMNS, *FEATURES)
+log = logging.getLogger(__name__)
+
+RANKING = schema_of(query=STRING, position=LONG, **DOCUMENT_TYPES, **FEATURE_TYPES)
 
 
 def rank_sheets(
@@ -40,8 +46,8 @@ def rank_sheets(
 ) -> DataFrame:
     """The candidates of each slug's last sheet, with their features and baseline position."""
     lists = _latest_lists(sheet_rows, outline, codes)
-    ranked = lists.groups.with_position(lists.with_features(baseline_fields), sheet_order(BASELINE))
-    return ranked.select("sheet_id", "row_no", "query", _slug(), *_FILE_COLUMNS[1:])
+    ranked = lists.with_features(baseline_fields, sheet_order(BASELINE))
+    return ranked.select("sheet_id", "row_no", "query", _slug(), *RANKING.names[1:])
 
 
 def build_feature_rankings(
@@ -64,19 +70,19 @@ def build_feature_rankings(
     ranked = rank_sheets(rows, checked_outline(rows, output), codes, baseline_fields)
     ranked = publish_table(ranked, f"{output}/features")
     if csv_files:
-        publish_rankings(ranked.select(*_FILE_COLUMNS), f"{output}/rankings")
+        publish_rankings(ranked.select(*RANKING.names), f"{output}/rankings")
     return ranked
 
 
 def export_ranked_files(spark: SparkSession, features: str, output: str) -> DataFrame:
     """Write stored features to ``rankings``, one CSV file per query in baseline order.
 
-    Returns what the files hold.
+    A rerun replaces the earlier files' records. Returns what the files hold.
     """
     ranked = rank(read_feature_rows(spark, features), position=BASELINE)
-    ranked = ranked.select(*_FILE_COLUMNS)
-    written = read_rankings(spark, publish_rankings(ranked, f"{output}/rankings"), ranked.schema)
-    return written.select("query", "position", _slug(), *_FILE_COLUMNS[2:])
+    publish_rankings(ranked.select(*RANKING.names), f"{output}/rankings")
+    written = read_rankings(spark, f"{output}/rankings", RANKING)
+    return written.select("query", "position", _slug(), *RANKING.names[2:])
 
 
 def refresh_feature_store(
@@ -87,7 +93,7 @@ def refresh_feature_store(
     The store starts as a copy of the feature input; later runs continue from the stored copy.
     """
     store = f"{output}/features"
-    stored = read_feature_rows(spark, store if current_path(spark, store) else features)
+    stored = _stored_features(spark, store, features)
     rows, codes = read_table(spark, sheets, SHEET_ROWS), read_codes(spark, code_phrases)
     featurized = _latest_lists(rows, checked_outline(rows, output), codes).with_features()
     fresh = upkeep.one_row_per_document(featurized)
@@ -109,8 +115,8 @@ def repair_feature_store(
     input; later runs continue from the stored copy. ``skipped_pairs`` still lack features.
     """
     store = f"{output}/features"
-    stored = read_feature_rows(spark, store if current_path(spark, store) else features)
-    preferences, codes = read_pairs(spark, pairs), read_codes(spark, code_phrases)
+    stored, codes = _stored_features(spark, store, features), read_codes(spark, code_phrases)
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
     deciding = upkeep.deciding_revisions(read_table(spark, revisions, REVISIONS))
     entries = upkeep.revised_catalog(read_table(spark, catalog, CATALOG), deciding)
     repaired = upkeep.repaired_lists(stored, preferences, materialize(entries, "catalog"), codes)
@@ -120,6 +126,14 @@ def repair_feature_store(
     return repaired
 
 
+def _stored_features(spark: SparkSession, store: str, features: str) -> DataFrame:
+    if not current_path(spark, store):
+        return read_feature_rows(spark, features)
+    if features.rstrip("/") != store:
+        log.warning("%s is not read, since the store %s exists already", features, store)
+    return read_feature_rows(spark, store)
+
+
 def _latest_lists(sheet_rows: DataFrame, outline: DataFrame, codes: CodeBook) -> CandidateLists:
     candidates = worksheets.candidates(sheet_rows, worksheets.latest_per_slug(outline))
     return CandidateLists(candidates.fillna("", list(TEXT_FIELDS)), "sheet_id", "row_no", codes)

@@ -7,29 +7,30 @@ Files with broken quoting go to ``broken_files``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skiprank.errors import InputError
 from skiprank.functions.labels import CSV_ENDING
 from skiprank.jobs.reporting import open_files, set_aside
 from skiprank.operators.upkeep import deciding_revisions, revised_catalog
 from skiprank.schemas import CATALOG, DELIVERED_FILES, DOC_ID, REVISIONS
 from skiprank.sources import file_formats as formats
 from skiprank.sources.csv_files import CsvFiles
-from skiprank.sources.listing import FolderListing
+from skiprank.sources.csv_tables import ORIGIN, CsvTable
+from skiprank.sources.listing import list_files
 from skiprank.sources.snapshots import current_path, locate
 from skiprank.sources.tables import publish_table, read_table
 
 
-def audit_files(spark: SparkSession, files: str, output: str) -> DataFrame:
+def audit_files(spark: SparkSession, files: str, output: str, table: bool = False) -> DataFrame:
     """Account in ``audit`` for every delivered file: its records, its faults and its successor.
 
     A folder is audited with its subfolders, whose names tell what kind of file each should hold.
+    It may hold files of any kind, so a Parquet ``table`` of deliveries has to be declared as such.
     """
-    found, kind = locate(spark, files)
-    if kind == "csv":
-        deliveries = FolderListing(spark, found).files().withColumn("modified_at", F.lit(0))
-        parsed = CsvFiles.from_folder(spark, found)
-    else:
-        deliveries = read_table(spark, found, DELIVERED_FILES)
+    if table:
+        deliveries = read_table(spark, files, DELIVERED_FILES)
         parsed = CsvFiles.from_contents(deliveries.where(F.col("file_name").endswith(CSV_ENDING)))
+    else:
+        deliveries, parsed = list_files(spark, files).files, CsvFiles.from_folder(spark, files)
     set_aside(parsed.broken, f"{output}/broken_files", "files have broken quoting")
     return publish_table(formats.audit(deliveries, parsed), f"{output}/audit")
 
@@ -41,6 +42,22 @@ def ingest_catalog_files(spark: SparkSession, files: str, output: str) -> DataFr
     return publish_table(records.where(F.isnotnull(DOC_ID)), f"{output}/catalog")
 
 
+def load_catalog_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Load one catalog export of any size into ``catalog``, bare quotes such as 5" included.
+
+    A quote opens quoting only as a field's first character; ``bare_quotes`` counts the others.
+    Records without an id go to ``rejected``, and fields beyond the header to ``rejected_values``.
+    """
+    if locate(spark, export)[1] != "csv":
+        raise InputError(f"input {export} holds no CSV file")
+    table = CsvTable.read(spark, export, CATALOG)
+    set_aside(table.rejects, f"{output}/rejected_values", "records have surplus fields")
+    nameless = table.rows.where(F.isnull(DOC_ID)).select(f"{ORIGIN}.*", *CATALOG.names)
+    set_aside(nameless, f"{output}/rejected", "records have no id")
+    entries = table.rows.where(F.isnotnull(DOC_ID)).select(*CATALOG.names, f"{ORIGIN}.bare_quotes")
+    return publish_table(entries, f"{output}/catalog")
+
+
 def ingest_click_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load per-query click logs into the typed table ``clicks``, with query and position."""
     records = formats.click_records(open_files(spark, files, formats.CLICK_FOLDER, output))

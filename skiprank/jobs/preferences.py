@@ -22,7 +22,8 @@ from skiprank.schemas import (
 from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.file_formats import CLICK_FOLDER, click_records
 from skiprank.sources.inputs import read_lookup, read_pairs
-from skiprank.sources.tables import publish_csv, publish_table, read_table, write_csv_in_place
+from skiprank.sources.plain_files import write_csv_in_place
+from skiprank.sources.tables import publish_table, read_table
 
 TRAINING_SET = schema_of(
     file_name=STRING,
@@ -47,7 +48,7 @@ def build_preference_pairs(spark: SparkSession, files: str, output: str) -> Data
     side_by_side(
         spark,
         lambda: _report_files_without_clicks(logs, shown, output),
-        lambda: publish_csv(pairs.select(*PREFERENCE, "label"), f"{output}/pairs"),
+        lambda: write_csv_in_place(pairs.select(*PREFERENCE, "label"), f"{output}/pairs", "pairs"),
     )
     return pairs
 
@@ -103,9 +104,10 @@ def build_difference_dataset(
     """Write each preference's unscaled feature differences, mirrored, as CSV ``training_rows``.
 
     Preferences without features go to ``skipped_pairs``, and are counted in ``skipped_queries``
-    if their whole query has none.
+    if their whole query has none. CSV records that cannot be typed go to ``rejected_values``.
     """
-    preferences, lookup = read_pairs(spark, pairs), read_lookup(spark, features)
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
+    lookup = read_lookup(spark, features)
     usable, skipped = lookup.differences_and_unresolved(preferences)
 
     def report() -> None:
@@ -116,8 +118,8 @@ def build_difference_dataset(
 
     differences = list(map(diff_column, lookup.features))
     rows = mirror(usable, lookup.features)
-    written = rows.select(*differences, "label")
-    side_by_side(spark, report, lambda: publish_csv(written, f"{output}/training_rows"))
+    written, folder = rows.select(*differences, "label"), f"{output}/training_rows"
+    side_by_side(spark, report, lambda: write_csv_in_place(written, folder, "training-rows"))
     return rows.select("pair_id", "label", "query", *differences)
 
 

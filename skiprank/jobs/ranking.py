@@ -1,27 +1,29 @@
 """Applying and comparing saved models."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skiprank.errors import InputError
 from skiprank.jobs.reporting import open_files, set_aside
-from skiprank.model import RankModel
+from skiprank.model_table import ModelTable
 from skiprank.operators.differences import FeatureLookup
 from skiprank.operators.evaluation import pair_accuracy, replay_clicks
 from skiprank.operators.features import numeric_features
-from skiprank.operators.ranking import TOP_K, best_first, leaders, rank
-from skiprank.plans.groups import top_k
-from skiprank.plans.sizing import shuffled, union_all
-from skiprank.schemas import CLICK_LOG, DOC_ID, SCORE, quoted, require_columns
+from skiprank.operators.ranking import TOP_K, best_first, interleaved, leaders, rank
+from skiprank.plans.groups import Groups, top_k
+from skiprank.plans.sizing import shuffled
+from skiprank.schemas import CLICK_LOG, DOC_ID, NAMED_MODELS, SCORE, quoted, require_columns
 from skiprank.sources.file_formats import FEATURE_FOLDER, feature_records, missing_features
 from skiprank.sources.inputs import read_features, read_pairs
-from skiprank.sources.models import CURRENT_MODEL, load_model, load_scaler, model_batches
+from skiprank.sources.models import CURRENT_MODEL, load_model, load_scaler
 from skiprank.sources.tables import publish_table, read_table
 
 log = logging.getLogger(__name__)
 
+_LOGGED_MODELS = 100
+
 
 def rank_with_saved_model(
     spark: SparkSession,
@@ -88,30 +90,50 @@ def standardize_features(
     return publish_table(rows, f"{output}/standardized") if output else rows
 
 
-def compare_on_pairs(spark: SparkSession, models: str, pairs: str, features: str) -> DataFrame:
-    """Measure every saved model's accuracy and hinge loss on stored preferences."""
-    rows = read_features(spark, features)
-    lookup = FeatureLookup.of(rows, numeric_features(rows))
-    differences = lookup.differences(read_pairs(spark, pairs))
-    measures = (pair_accuracy(differences, batch) for batch in _applicable(models, rows))
-    return union_all(measures)
+def interleave_rankings(
+    spark: SparkSession, model: str, features: str, output: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """Merge each query's learned and baseline rankings into the serving table ``interleaved``.
+
+    Every query gets two lists, one led by each ranking. Show either at random, and credit a click
+    to its row's ``source``.
+    """
+    merged = interleaved(read_features(spark, features), load_model(spark, model, model_name))
+    return publish_table(merged, f"{output}/interleaved")
+
+
+def compare_on_pairs(
+    spark: SparkSession, models: str, pairs: str, features: str, output: str | None = None
+) -> DataFrame:
+    """Measure every saved model's accuracy and hinge loss on stored preferences.
+
+    With an output folder, the models that need another feature are listed in ``refused_models``.
+    """
+    rows, preferences = read_features(spark, features), read_pairs(spark, pairs)
+    table = _applicable(models, rows, output)
+    differences = FeatureLookup.of(rows, table.features).differences(preferences)
+    return pair_accuracy(differences, table, Groups.measure(preferences, "query"))
 
 
-def compare_on_clicks(spark: SparkSession, models: str, clicks: str, features: str) -> DataFrame:
-    """Measure how high every saved model would have placed the clicks of a log."""
+def compare_on_clicks(
+    spark: SparkSession, models: str, clicks: str, features: str, output: str | None = None
+) -> DataFrame:
+    """Measure how high every saved model would have placed the clicks of a log.
+
+    With an output folder, the models that need another feature are listed in ``refused_models``.
+    """
     rows, click_log = read_features(spark, features), read_table(spark, clicks, CLICK_LOG)
-    measures = (replay_clicks(click_log, rows, batch) for batch in _applicable(models, rows))
-    return union_all(measures)
+    return replay_clicks(click_log, rows, _applicable(models, rows, output))
 
 
-def _applicable(models: str, rows: DataFrame) -> Iterator[dict[str, RankModel]]:
-    """The saved models in batches, without those that need a feature which ``rows`` lacks."""
+def _applicable(models: str, rows: DataFrame, output: str | None) -> ModelTable:
+    """The saved models, after those that need a feature which ``rows`` lacks have been reported."""
     available = numeric_features(rows)
-    for batch in model_batches(rows.sparkSession, models):
-        usable = {}
-        for name, model in batch.items():
-            if missing := [feature for feature in model.features if feature not in available]:
-                log.warning("model %r is refused: the features lack %s", name, ", ".join(missing))
-            else:
-                usable[name] = model
-        yield usable
+    if not available:
+        raise InputError("the feature input has no numeric column to use as a feature")
+    table = ModelTable.of(read_table(rows.sparkSession, models, NAMED_MODELS), available)
+    for name, missing in table.refused.orderBy("model").head(_LOGGED_MODELS):
+        log.warning("model %r is refused: the features lack %s", name, missing)
+    if output:
+        set_aside(table.refused, f"{output}/refused_models", "models need another feature")
+    return table

@@ -103,7 +103,7 @@ def train_ranker(
     scope 'query' it has the features computed for the pair's own query, which is more faithful.
     """
     recipe = Recipe(grid, folds, test_share, split_by, seed)
-    preferences = read_pairs(spark, pairs)
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
     trained = train(preferences, read_lookup(spark, features, feature_scope), recipe)
     side_by_side(
         spark,
@@ -135,7 +135,8 @@ def train_ranker(
 
 def fit_scaler(spark: SparkSession, pairs: str, features: str, output: str) -> DataFrame:
     """Fit and save a ``scaler`` on just the feature rows that the preferences name."""
-    preferences, lookup = read_pairs(spark, pairs), read_lookup(spark, features)
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
+    lookup = read_lookup(spark, features)
     scaler = Scaler.fit(lookup.named_by(preferences).rows, lookup.features)
     documents = F.lit(scaler.documents).cast(LONG).alias("documents")
     table = scaler.to_frame(spark).select("feature", "ordinal", documents, "mean", "scale")
@@ -146,7 +147,8 @@ def fit_ranker(
     spark: SparkSession, pairs: str, features: str, output: str, c: float = 1.0
 ) -> DataFrame:
     """Fit and save a ``model`` on all preferences with a given C, without holding any out."""
-    scaler, scaled = scale_pairs(read_pairs(spark, pairs), read_lookup(spark, features))
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
+    scaler, scaled = scale_pairs(preferences, read_lookup(spark, features))
     model, fit, outcome = experiments.fit_model(scaler, scaled, c)
     save_model(spark, model, f"{output}/model")
     return model.to_frame(spark).select(
@@ -174,7 +176,8 @@ def choose_c(
     ``folds`` and ``fold_weights`` hold what it takes to reproduce every returned score.
     """
     recipe = Recipe(grid, folds, seed=seed)
-    scaler, scaled = scale_pairs(read_pairs(spark, pairs), read_lookup(spark, features))
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
+    scaler, scaled = scale_pairs(preferences, read_lookup(spark, features))
     scaled = materialize(scaled.drop(*PREFERENCE), "scaled-pairs")
     fold = fold_of(scaled.select("pair_id"), recipe.folds, recipe.seed)
     with training_set(scaled.withColumn("cell", fold), scaler.features) as cached:
@@ -189,7 +192,8 @@ def ablate_fields(
     spark: SparkSession, pairs: str, features: str, output: str, c: float = 1.0
 ) -> DataFrame:
     """Refit without each text field in turn, and write each fit's ``weights``."""
-    scaler, scaled = scale_pairs(read_pairs(spark, pairs), read_lookup(spark, features))
+    preferences = read_pairs(spark, pairs, f"{output}/rejected_values")
+    scaler, scaled = scale_pairs(preferences, read_lookup(spark, features))
     scores, weights = experiments.ablate(scaled, scaler.features, c)
     publish_table(weights, f"{output}/weights")
     return scores

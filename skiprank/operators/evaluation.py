@@ -1,8 +1,6 @@
 """How well models and single features agree with what users preferred."""
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +8,17 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import NOISE, comparable, credit
 from skiprank.model import RankModel
+from skiprank.model_table import ModelTable
 from skiprank.operators.differences import mirror
 from skiprank.plans.groups import Groups
-from skiprank.plans.sizing import local_frame, shuffled
-from skiprank.schemas import BASELINE, DOC_ID, LONG, STRING, diff_column, schema_of
+from skiprank.plans.limits import task_count
+from skiprank.plans.sizing import shuffled
+from skiprank.plans.tiles import Stripes, tiled_join
+from skiprank.schemas import BASELINE, DOC_ID, diff_column, quoted
 
 NDCG_DEPTH = 10
 
-_FLAGS = "array<array<boolean>>"
+_MODEL_NO = ["block", "place"]
 
 
 def predictions(differences: DataFrame, model: RankModel) -> DataFrame:
@@ -32,13 +33,17 @@ def predictions(differences: DataFrame, model: RankModel) -> DataFrame:
     )
 
 
-def pair_accuracy(differences: DataFrame, models: Mapping[str, RankModel]) -> DataFrame:
-    """Each model's accuracy and hinge loss, from one pass over the pairs."""
-    margin = F.col("margin")
-    margins = F.array(*(model.margin() for model in models.values())).cast("array<double>")
+def pair_accuracy(differences: DataFrame, models: ModelTable, queries: Groups) -> DataFrame:
+    """Each model's accuracy and hinge loss. ``queries`` tells which queries have very many pairs.
+
+    Difference vectors and weight vectors meet in tiles. A tile holds whole queries as far as it can,
+    so it hands on only a few sums per model and query.
+    """
+    margin, vectors = F.col("margin"), Stripes(models.vectors, ["model"], models.stripes)
     per_query = (
-        differences.select("query", F.posexplode(margins).alias("model_no", "margin"))
-        .groupBy("model_no", "query")
+        tiled_join(queries.stripes(differences, "pair_id"), vectors)
+        .select("model", "query", models.margin().alias("margin"))
+        .groupBy("model", "query")
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(margin > NOISE).alias("won"),
@@ -49,13 +54,13 @@ def pair_accuracy(differences: DataFrame, models: Mapping[str, RankModel]) -> Da
     )
     counts = ["pairs", "won", "tied", "lost"]
     earned = F.col("won") + F.col("tied") / 2
-    per_model = per_query.groupBy("model_no").agg(
+    per_model = per_query.groupBy("model").agg(
         *(F.sum(name).alias(name) for name in counts),
         (F.sum(earned) / F.sum("pairs")).alias("accuracy"),
         F.avg(earned / F.col("pairs")).alias("mean_query_accuracy"),
         (F.sum("hinge") / F.sum("pairs")).alias("mean_hinge"),
     )
-    return _for_every_model(per_model, models).fillna(0, counts)
+    return models.vectors.select("model").join(per_model, "model", "left").fillna(0, counts)
 
 
 def gain_per_query(differences: DataFrame, model: RankModel) -> DataFrame:
@@ -84,23 +89,32 @@ def feature_agreement(differences: DataFrame, features: tuple[str, ...]) -> Data
     )
 
 
-def replay_clicks(
-    click_log: DataFrame, features: DataFrame, models: Mapping[str, RankModel]
-) -> DataFrame:
-    """Re-order every logged list under each model, and measure where its clicks would stand."""
-    scores = {f"score_{i}": comparable(model.score()) for i, model in enumerate(models.values())}
-    scored = features.withColumns(scores).select("query", DOC_ID, *scores).distinct()
-    lists = Groups.measure(click_log, "list_id", cost=max(1, len(models)))
+def replay_clicks(click_log: DataFrame, features: DataFrame, models: ModelTable) -> DataFrame:
+    """Re-order every logged list under each model, and measure where its clicks would stand.
+
+    The models are dealt into blocks. A document is scored once per block, in a tiled join, and a
+    list is then sorted under all models of a block at a time.
+    """
+    block = F.pmod(F.xxhash64("model"), models.stripes).alias("block")
+    members = F.sort_array(F.collect_list(F.struct("model", "terms"))).alias("models")
+    blocks = models.vectors.groupBy(block).agg(members)
+    values = F.array(*map(quoted, models.features)).cast("array<double>").alias("values")
+    key = ["query", DOC_ID]
+    documents = Stripes(features.select(*key, values), key, task_count(features.sparkSession))
+    scores = F.transform("models", lambda m: comparable(models.score(m.terms, F.col("values"))))
+    scored = tiled_join(documents, Stripes(blocks, ["block"], models.stripes))
+    scored = scored.select(*key, "block", scores.alias("scores")).distinct()
+    lists = Groups.measure(click_log, "list_id", cost=max(1, models.count))
     shown = (
         click_log.where(F.isnotnull("clicked"))
-        .join(shuffled(scored), ["query", DOC_ID])
-        .select("list_id", "position", "clicked", *scores)
+        .join(shuffled(scored), key)
+        .select("list_id", "position", "clicked", "block", "scores")
     )
 
     rank = F.col("rank")
     per_list = (
-        lists.separately(shown, partial(_click_ranks, scores=list(scores)))
-        .groupBy("list_id", "model_no")
+        lists.separately(shown, _click_ranks)
+        .groupBy("list_id", *_MODEL_NO)
         .agg(
             F.count("*").alias("clicks"),
             F.min(rank).alias("best_rank"),
@@ -110,40 +124,36 @@ def replay_clicks(
     )
     ideal_gains = list(accumulate(1 / math.log2(r + 2) for r in range(NDCG_DEPTH)))
     ideal = F.element_at(F.lit(ideal_gains), F.least("clicks", F.lit(NDCG_DEPTH)).cast("int"))
-    per_model = per_list.groupBy("model_no").agg(
+    per_model = per_list.groupBy(*_MODEL_NO).agg(
         F.count("*").alias("lists"),
         F.avg(1 / F.col("best_rank")).alias("mrr"),
         (F.sum("rank_sum") / F.sum("clicks")).alias("mean_click_rank"),
         F.avg(F.col("gain") / ideal).alias(f"ndcg_{NDCG_DEPTH}"),
     )
-    return _for_every_model(per_model, models).fillna(0, ["lists"])
+    names = blocks.select("block", F.posexplode("models.model").alias("place", "model"))
+    return names.join(per_model, _MODEL_NO, "left").drop(*_MODEL_NO).fillna(0, ["lists"])
 
 
-def _click_ranks(shown: DataFrame, lists: Groups, scores: Sequence[str]) -> DataFrame:
-    """The ``rank`` of every click in its list under each score, which ``model_no`` numbers."""
+def _click_ranks(shown: DataFrame, lists: Groups) -> DataFrame:
+    """The ``rank`` of every click in its list under the score at each ``place`` of each block."""
     shown = lists.gather(shown).distinct()
     if lists.heavy:
-        each_model = F.posexplode(F.array(*scores).cast("array<double>")).alias("model_no", "score")
-        rows = shown.select("list_id", "position", "clicked", each_model)
-        ranked = lists.with_position(rows, [F.desc("score"), "position"], "rank", ["model_no"])
+        rows = shown.select("*", F.posexplode("scores").alias("place", "score")).drop("scores")
+        ranked = lists.with_position(rows, [F.desc("score"), "position"], "rank", _MODEL_NO)
     else:
         # Sorting short lists as arrays is several times faster than sorting all their rows.
-        result = F.struct("position", "clicked", *((-F.col(n)).alias(n) for n in scores))
+        def sort_key(result: Column) -> Column:
+            worse = -F.get(result.scores, "place")
+            return F.struct(worse, result.position, result.clicked.alias("clicked"))
+
         results = F.col("results")
-        orders = (F.arrays_zip(results[n], results["position"], results["clicked"]) for n in scores)
-        flags = F.array(*(F.sort_array(order)["clicked"] for order in orders))
+        flags = F.sort_array(F.transform(results, sort_key)).clicked
         ranked = (
-            shown.groupBy("list_id")
-            .agg(F.collect_list(result).alias("results"))
-            .select("list_id", F.posexplode(flags.cast(_FLAGS)).alias("model_no", "flags"))
-            .select("list_id", "model_no", F.posexplode("flags").alias("above", "clicked"))
+            shown.groupBy("list_id", "block")
+            .agg(F.collect_list(F.struct("position", "clicked", "scores")).alias("results"))
+            .where(F.array_contains(results.clicked, True))
+            .withColumn("place", F.explode(F.sequence(F.lit(0), F.size(results[0].scores) - 1)))
+            .select("list_id", *_MODEL_NO, F.posexplode(flags).alias("above", "clicked"))
             .withColumn("rank", F.col("above") + 1)
         )
-    return ranked.where("clicked").select("list_id", "model_no", "rank")
-
-
-def _for_every_model(per_model: DataFrame, models: Mapping[str, RankModel]) -> DataFrame:
-    """Name the models, and keep those that had no rows to be measured on."""
-    schema = schema_of(model_no=LONG, model=STRING)
-    names = local_frame(per_model.sparkSession, enumerate(models), schema)
-    return names.join(per_model, "model_no", "left").drop("model_no")
+    return ranked.where("clicked").select("list_id", *_MODEL_NO, "rank")

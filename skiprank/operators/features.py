@@ -7,16 +7,16 @@ different features under different queries.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.functions.numbers import idf, total
 from skiprank.functions.text import contained_in, text_array, tokens, words
 from skiprank.operators.codes import SEARCHED, CodeBook
-from skiprank.plans.groups import Groups
+from skiprank.plans.groups import Groups, Order
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import lookup_table, shuffled
+from skiprank.plans.sizing import lookup_table
 from skiprank.schemas import (
     BASELINE,
     DOCUMENT_COLUMNS,
@@ -24,6 +24,7 @@ from skiprank.schemas import (
     SCORE,
     TEXT_FIELDS,
     count_name,
+    quoted,
     similarity_name,
 )
 
@@ -34,6 +35,7 @@ BOOKKEEPING = ("file_id", "list_id", "query_id", "sheet_id", "row_no", "position
 
 # Weighting a candidate's terms is this many times the work of ranking it.
 _WEIGHTING_COST = 4
+_NO_FIELD = -1
 
 
 def numeric_features(rows: DataFrame) -> tuple[str, ...]:
@@ -45,8 +47,9 @@ def numeric_features(rows: DataFrame) -> tuple[str, ...]:
 class CandidateLists:
     """Candidates with their ``query`` and four texts. ``key`` names a list, ``member`` a row of it.
 
-    Unless a list is heavy, one shuffle by list serves all the counting: terms are made, counted
-    and summed up again inside the task that holds the list.
+    Unless a list is heavy, one shuffle by list serves everything from the tokens to the position.
+    A heavy list is dealt out by member. Its postings are stored once, and its document frequencies
+    and its query's lengths are small aggregates of them.
     """
 
     def __init__(self, candidates: DataFrame, key: str, member: str, codes: CodeBook):
@@ -54,86 +57,106 @@ class CandidateLists:
         self._rows = materialize(codes.spell_out(candidates), "candidates")
         self.groups = Groups.measure(self._rows, key, _WEIGHTING_COST)
 
-    def with_features(self, baseline_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    def with_features(
+        self, baseline_fields: Sequence[str] = TEXT_FIELDS, order: Order = ()
+    ) -> DataFrame:
         """The candidates with a count and a similarity per field, and the baseline score.
 
-        The count is of query words found anywhere in the field, so 'in' counts for 'urine'.
+        The count is of query words found anywhere in the field, so 'in' counts for 'urine'. With
+        an ``order``, each candidate also gets its ``position`` in its list.
         """
-        texts = {similarity_name(field): [field] for field in TEXT_FIELDS}
+        texts = {similarity_name(f): [f] for f in TEXT_FIELDS} | {BASELINE: baseline_fields}
         lowered = F.array(*map(F.lower, SEARCHED.values()))
         found = F.zip_with(
             lowered,
             F.array_repeat(words(F.lower("query")), len(TEXT_FIELDS)),
             lambda text, query_words: F.size(contained_in(text, query_words)).cast("long"),
         )
-        return (
-            self._joined_with_cosines({**texts, BASELINE: baseline_fields})
-            .withColumn("_found", found)
-            .withColumns({count_name(f): F.get("_found", i) for i, f in enumerate(TEXT_FIELDS)})
-            .select(*self._columns, *FEATURES)
-        )
+
+        def compute(rows: DataFrame, lists: Groups) -> DataFrame:
+            featurized = (
+                _with_cosines(rows, lists, self._member, texts)
+                .withColumn("_found", found)
+                .withColumns({count_name(f): F.get("_found", i) for i, f in enumerate(TEXT_FIELDS)})
+                .select(*self._columns, *FEATURES)
+            )
+            return lists.with_position(featurized, order) if order else featurized
+
+        return self.groups.separately(self._rows, compute)
 
     def with_similarities(self, texts: Mapping[str, Sequence[str]]) -> DataFrame:
         """The candidates with one cosine per entry of ``texts``: a name and the fields it joins."""
-        return self._joined_with_cosines(texts).select(*self._columns, *texts)
+        compute = partial(_with_cosines, member=self._member, texts=texts)
+        return self.groups.separately(self._rows, compute).select(*self._columns, *texts)
 
     def term_weights(self, query_member: int | str) -> DataFrame:
         """Each member's unit-length weights per field. The query stands as ``query_member``."""
         weights = partial(_term_weights, member=self._member, query_member=query_member)
         return self.groups.separately(self._rows, weights)
 
-    def _joined_with_cosines(self, texts: Mapping[str, Sequence[str]]) -> DataFrame:
-        compute = partial(_cosines, member=self._member, texts=texts)
-        cosines = shuffled(self.groups.separately(self._rows, compute))
-        # A candidate without tokens has no cosine, and scores 0.
-        joined = self._rows.join(cosines, [self.groups.key, self._member], "left")
-        return joined.fillna(0.0, list(texts))
-
 
 def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
-    """One row per token. The query is the member null, with its text in every field."""
-    key = lists.key
-    documents = rows.select(key, member, F.array(*SEARCHED.values()).alias("texts"))
-    queries = rows.select(key, "query").distinct()
-    queries = queries.select(key, F.array_repeat("query", len(TEXT_FIELDS)).alias("texts"))
-    corpus = documents.unionByName(queries, allowMissingColumns=True)
+    """One row per token. The query is the member null, with its text in every field.
+
+    Each candidate has one more row, in no field and with the empty term, which carries the whole
+    ``candidate`` along so that it need not be joined back.
+    """
+    key, field, is_query = lists.key, F.col("field"), F.col("_is_query")
+    stats = {"_size": F.count("*"), "_first": F.min(member)}
     if lists.heavy:
-        sizes = rows.groupBy(key).agg((F.count("*") + 1).alias("corpus_size"))
-        corpus = lists.spread(corpus.join(lookup_table(sizes, "list-sizes"), key), member)
+        sizes = rows.groupBy(key).agg(*(value.alias(name) for name, value in stats.items()))
+        sized = lists.spread(rows.join(lookup_table(sizes, "list-sizes"), key), member)
     else:
-        corpus = lists.with_totals(lists.spread(corpus, member), {"corpus_size": F.lit(1)}, member)
+        whole_list = Window.partitionBy(key)
+        stats = {name: value.over(whole_list) for name, value in stats.items()}
+        sized = lists.spread(rows, member).withColumns(stats)
+
+    roles = F.when(F.col(member) == F.col("_first"), F.lit([False, True])).otherwise(F.lit([False]))
+    text = F.when(is_query, F.col("query")).otherwise(F.get(F.array(*SEARCHED.values()), field))
+    carried = F.struct(*(quoted(name) for name in rows.columns if name not in (key, member)))
     return (
-        corpus.select(key, member, "corpus_size", F.posexplode("texts").alias("field", "text"))
-        .select(key, member, "corpus_size", "field", F.explode(tokens("text")).alias("term"))
+        sized.withColumn("_is_query", F.explode(roles))
+        .withColumn("field", F.explode(F.lit([*range(len(TEXT_FIELDS)), _NO_FIELD])))
+        .select(
+            key,
+            F.when(~is_query, F.col(member)).alias(member),
+            (F.col("_size") + 1).alias("corpus_size"),
+            field,
+            F.when((field == _NO_FIELD) & ~is_query, carried).alias("candidate"),
+            F.explode(F.when(field == _NO_FIELD, F.lit([""])).otherwise(tokens(text))).alias("term"),
+        )
     )
 
 
 def _term_weights(
     rows: DataFrame, lists: Groups, member: str, query_member: int | str
 ) -> DataFrame:
-    counted = _tokens(rows, lists, member).fillna({member: query_member})
+    counted = _tokens(rows, lists, member).where(F.col("field") != _NO_FIELD).drop("candidate")
+    counted = counted.fillna({member: query_member})
     terms = counted.groupBy(*counted.columns).agg(F.count("*").alias("tf"))
     terms = lists.with_totals(terms, {"df": F.lit(1)}, member, ["field", "term"])
-    terms = terms.withColumn("weight", F.col("tf") * idf("df", "corpus_size"))
-    squares = {"squares": F.col("weight") * F.col("weight")}
-    return lists.with_totals(terms, squares, member, ["field", member]).select(
+    weight = F.col("tf") * idf("df", "corpus_size")
+    # One text's terms are few, however long its list is.
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(lists.key, member, "field")))
+    return terms.select(
         lists.key,
         F.get(text_array(TEXT_FIELDS), "field").alias("field_name"),
         member,
         "term",
         "tf",
         "df",
-        (F.col("weight") / F.sqrt("squares")).alias("weight"),
+        (weight / length).alias("weight"),
     )
 
 
-def _cosines(
+def _with_cosines(
     rows: DataFrame, lists: Groups, member: str, texts: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """All cosines from one table of terms: a joined text's counts are the sums of its fields'."""
     key, is_query = lists.key, F.isnull(member)
     per_field = (F.count_if(F.col("field") == i).alias(f) for i, f in enumerate(TEXT_FIELDS))
-    terms = _tokens(rows, lists, member).groupBy(key, member, "corpus_size", "term").agg(*per_field)
+    posting = key, member, "corpus_size", "term", "candidate"
+    terms = _tokens(rows, lists, member).groupBy(*posting).agg(*per_field)
     # This repeats the query in a joined text, which a cosine does not notice.
     tf = {name: total(map(F.col, fields)) for name, fields in texts.items()}
     frequencies = {f"df_{name}": (tf[name] > 0).cast("int") for name in texts}
@@ -141,16 +164,30 @@ def _cosines(
     terms = lists.with_totals(terms, frequencies, member, ["term"])
 
     rarities = {f"idf_{n}": F.when(tf[n] > 0, idf(f"df_{n}", "corpus_size")) for n in texts}
-    sums = []
+    sums = {}
     for name, fields in texts.items():
         rarity = F.col(f"idf_{name}")
         weight, query_weight = tf[name] * rarity, len(fields) * F.col("query_tf") * rarity
-        sums.append(F.sum(weight * query_weight).alias(f"dot_{name}"))
-        sums.append(F.sqrt(F.sum(weight * weight)).alias(f"length_{name}"))
-    vectors = terms.withColumns(rarities).groupBy(key, member).agg(*sums)
+        sums[f"dot_{name}"] = F.sum(weight * query_weight)
+        sums[f"length_{name}"] = F.sqrt(F.sum(weight * weight))
+    # Picking the candidate needs a sort, so the many terms are first summed up by hash.
+    vectors = (
+        terms.withColumns(rarities)
+        .groupBy(key, member, "candidate")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .groupBy(key, member)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("candidate", *sums)))
+    )
 
-    query_lengths = {f"query_{n}": F.when(is_query, F.col(f"length_{n}")) for n in texts}
+    lengths = {f"query_{n}": F.when(is_query, F.col(f"length_{n}")) for n in texts}
+    if lists.heavy:
+        own = vectors.where(is_query).withColumns(lengths).select(key, *lengths)
+        vectors = vectors.join(lookup_table(own, "query-lengths"), key)
+    else:
+        vectors = lists.with_totals(vectors, lengths, member)
     cosines = (
         F.try_divide(f"dot_{n}", F.col(f"length_{n}") * F.col(f"query_{n}")).alias(n) for n in texts
     )
-    return lists.with_totals(vectors, query_lengths, member).select(key, member, *cosines)
+    # A candidate without tokens has no cosine, and scores 0.
+    scored = vectors.where(~is_query).select(key, member, "candidate.*", *cosines)
+    return scored.fillna(0.0, list(texts))

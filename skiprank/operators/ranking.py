@@ -1,15 +1,19 @@
 """Ordering each query's documents, by the baseline or by a learned model."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import comparable, unsigned_zero
 from skiprank.model import RankModel
 from skiprank.plans.groups import Groups, top_k
-from skiprank.schemas import BASELINE, DOC_ID, SCORE, diff_name, quoted
+from skiprank.schemas import BASELINE, DOC_ID, SCORE, diff_name, quoted, require_columns
 
 TOP_K = 10
 
+_RANKINGS = ["learned", "baseline"]
+
 
 def best_first(score: str, *tie_breakers: str) -> list[Column | str]:
     """The order of every ranking: highest score first, ties by default by document id."""
@@ -23,14 +27,7 @@ def sheet_order(score: str) -> list[Column | str]:
 
 def rank(rows: DataFrame, **scores: str) -> DataFrame:
     """Rank each query's distinct rows. Each keyword names a position column and its score."""
-
-    def ranked(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.gather(part).distinct()
-        for position, score in scores.items():
-            part = groups.with_position(part, best_first(score), position)
-        return part
-
-    return Groups.measure(rows, "query").separately(rows, ranked)
+    return Groups.measure(rows, "query").separately(rows, partial(_ranked, **scores))
 
 
 def leaders(scored: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -45,6 +42,31 @@ def moves(features: DataFrame, model: RankModel) -> DataFrame:
     return ranked.withColumn("moved_up", F.col("baseline_position") - F.col("position"))
 
 
+def interleaved(features: DataFrame, model: RankModel) -> DataFrame:
+    """Each query's learned and baseline rankings merged, once with either as the ``leader``.
+
+    The rankings take turns, and one whose document is already listed loses its turn (balanced
+    interleaving; Joachims, 2003). A document is thus listed at the earlier of its two turns, and
+    sorting by that gives the list without walking through it.
+    """
+    require_columns(features, ["query", DOC_ID, BASELINE], "the feature input")
+    scored = model.with_score(features).select("query", DOC_ID, SCORE, BASELINE)
+
+    def turn(ranking: str) -> Column:
+        position, follows = F.col(f"{ranking}_position"), F.col("leader") != ranking
+        return F.struct(position.alias("at"), follows.alias("follows"), F.lit(ranking).alias("of"))
+
+    def merged(part: DataFrame, groups: Groups) -> DataFrame:
+        ranked = _ranked(part, groups, learned_position=SCORE, baseline_position=BASELINE)
+        lists = ranked.drop(SCORE, BASELINE).withColumn("leader", F.explode(F.lit(_RANKINGS)))
+        lists = lists.withColumn("turn", F.least(*map(turn, _RANKINGS)))
+        return groups.with_position(lists, ["turn.at", "turn.follows"], within=["leader"])
+
+    lists = Groups.measure(scored, "query").separately(scored, merged)
+    source, positions = F.col("turn.of").alias("source"), (f"{r}_position" for r in _RANKINGS)
+    return lists.select("query", "leader", "position", DOC_ID, source, *positions)
+
+
 def churn(
     features: DataFrame, previous: RankModel, current: RankModel, k: int = TOP_K
 ) -> DataFrame:
@@ -79,3 +101,10 @@ def rank_weights(models: DataFrame) -> DataFrame:
     """Number each model's features from the highest weight down, with their training column."""
     named = models.withColumn("diff_name", F.format_string(diff_name("%s"), "feature"))
     return Groups("model").with_position(named, [F.desc("weight"), "feature"], "weight_rank")
+
+
+def _ranked(rows: DataFrame, groups: Groups, **scores: str) -> DataFrame:
+    rows = groups.gather(rows).distinct()
+    for position, score in scores.items():
+        rows = groups.with_position(rows, best_first(score), position)
+    return rows

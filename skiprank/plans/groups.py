@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table, measured, shuffled
+from skiprank.plans.tiles import Stripes
 
 Order = Sequence[Column | str]
 
@@ -74,6 +75,13 @@ class Groups:
         columns = (self.key, member) if self.heavy else (self.key,)
         return rows.repartition(task_count(rows.sparkSession), *columns)
 
+    def stripes(self, rows: DataFrame, member: str) -> Stripes:
+        """The rows as a side of a tiled join: light groups whole, heavy ones cut by ``member``."""
+        if not self.heavy:
+            return Stripes(rows, [self.key], task_count(rows.sparkSession))
+        salted = self._salted(rows, lambda salts: F.pmod(F.xxhash64(member), salts))
+        return Stripes(salted, [self.key, _SALT], task_count(rows.sparkSession))
+
     def join(self, rows: DataFrame, side: DataFrame, member: str, how: str = "inner") -> DataFrame:
         """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated."""
         if not self.heavy:

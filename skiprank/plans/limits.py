@@ -25,6 +25,8 @@ PASS_BYTES = Limit("spark.skiprank.passBytes", 128 * 2**20)
 # A side of a join that measures more than this is shuffled instead of broadcast. The sums that
 # an iterative method fetches in one pass stay below it too.
 BROADCAST_BYTES = Limit("spark.skiprank.broadcastBytes", 32 * 2**20)
+# A CSV file is read in ranges of this many bytes, each of which a task holds in memory.
+RANGE_BYTES = Limit("spark.skiprank.rangeBytes", 8 * 2**20)
 
 
 def core_count(spark: SparkSession) -> int:

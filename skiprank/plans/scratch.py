@@ -61,6 +61,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         location.filesystem.delete(location.hadoop_path, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a hidden subfolder from which files can be moved into ``parent``, and yield its name.
+
+    Just that subfolder is removed afterwards.
+    """
+    name = f"_staged-{uuid.uuid4().hex}"
+    location = Location(spark, f"{parent}/{name}")
+    location.make_folder()
+    try:
+        yield name
+    finally:
+        location.filesystem.delete(location.hadoop_path, True)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, in the caller's scratch scope and job group."""
     inheriting = (inheritable_thread_target(spark)(step) for step in steps)

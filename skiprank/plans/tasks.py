@@ -1,13 +1,15 @@
-"""NumPy work inside Spark tasks, for iterative methods that SQL expressions cannot state."""
+"""Work inside Spark tasks that SQL expressions cannot state: iterative methods and file access."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import skiprank
@@ -28,6 +30,7 @@ cloudpickle.register_pickle_by_value(skiprank)
 Adder = Callable[[np.ndarray, np.ndarray], None]
 
 _BLOCK_SCHEMA = "width long, values binary"
+_BATCH_ROWS = 1000
 
 
 class Blocks:
@@ -92,6 +95,24 @@ def apply_per_group(
     return spread.groupBy(*keys).applyInArrow(solve, schema)
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterable[dict]], Iterable[dict]], schema: StructType
+) -> DataFrame:
+    """Hand each partition's rows to ``work``, for tables whose rows stand for files or folders."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(work(row for batch in batches for row in batch.to_pylist()), schema)
+
+    return rows.mapInArrow(task, schema)
+
+
+def in_batches(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Rows as a task returns them. A column that a row does not name is null."""
+    arrow_schema = to_arrow_schema(schema)
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+
 def _encoded(block: np.ndarray) -> pa.RecordBatch:
     values = block.astype(np.float64).tobytes()
     return pa.record_batch({"width": [block.shape[1]], "values": [values]})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.jobs import featurize, ingest, preferences, ranking
+from skiprank.jobs import data_folder, featurize, ingest, preferences, ranking
 from skiprank.plans.groups import first_row
 from skiprank.queries.tables import load, new_output, path_of, paths_of
 from skiprank.sources import file_formats
@@ -13,7 +13,7 @@ from skiprank.sources.models import load_models
 
 def csv_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its records, its faults, and whether a newer one replaces it."""
-    return ingest.audit_files(spark, path_of(data_dir, "csv_files"), new_output(spark))
+    return ingest.audit_files(spark, path_of(data_dir, "csv_files"), new_output(spark), table=True)
 
 
 def catalog_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,13 @@ def export_ranked_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurize.export_ranked_files(spark, features, new_output(spark))
 
 
+def publish_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one data folder holds per slug, published from the stored pairs and then from clicks."""
+    features, pairs, clicks = paths_of(data_dir, "feature_rows", "stored_pairs", "click_log")
+    output = new_output(spark)
+    data_folder.write_data_folder(spark, features, output, pairs=pairs)
+    return data_folder.publish_data_folder(spark, features, output, clicks=clicks)
+
+
 def _feature_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return CsvFiles.open(spark, path_of(data_dir, "csv_files"), file_formats.FEATURE_FOLDER)

@@ -2,6 +2,7 @@
 
 from skiprank.queries.shared_sql import (
     FEATURES,
+    LOG_PAIRS,
     MIRRORED_DIFFERENCES,
     SIGNS,
     TEXTS,
@@ -150,3 +151,27 @@ SELECT file_id, folder, file_name,
         AS superseded
 FROM csv_files LEFT JOIN counts USING (file_id)
 """
+
+PUBLISH_DATA_FOLDER = rf"""
+WITH {LOG_PAIRS},
+    ranked AS (
+        SELECT *, {place("query", "ranking_score_baseline")} AS position
+        FROM (SELECT DISTINCT *, replace(lower(query), ' ', '_') AS slug FROM feature_rows)
+        QUALIFY query = max(query) OVER (PARTITION BY slug)),
+    pairs AS (SELECT *, replace(lower(query), ' ', '_') AS slug FROM log_pairs),
+    rankings AS (
+        SELECT slug, arg_min(loinc_num, position) AS top_doc_id, count(*) AS documents
+        FROM ranked GROUP BY slug),
+    differences AS (
+        SELECT p.slug, 2 * count(*) AS training_rows,
+            2 * fsum({each("abs(a.@ - b.@)", FEATURES, " + ")}) AS diff_total
+        FROM pairs p JOIN ranked a ON a.slug = p.slug AND a.loinc_num = preferred_doc_id
+            JOIN ranked b ON b.slug = p.slug AND b.loinc_num = not_preferred_doc_id
+        GROUP BY p.slug)
+SELECT slug,
+    CASE WHEN documents > 0 AND strlen(slug) <= 200 AND NOT regexp_matches(slug, '[/:\p{{Cc}}]')
+        THEN slug || '.csv' END AS file_name,
+    top_doc_id, {each("coalesce(@, 0) AS @", ["documents", "pairs", "training_rows", "diff_total"])}
+FROM rankings FULL JOIN (SELECT slug, count(*) AS pairs FROM pairs GROUP BY slug) USING (slug)
+    LEFT JOIN differences USING (slug)
+"""

@@ -22,6 +22,12 @@ def rerank_all_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.moves(_features(spark, data_dir), saved_model(spark, data_dir))
 
 
+def interleave_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query's learned and baseline rankings, merged into two balanced lists to show."""
+    inputs = paths_of(data_dir, "rank_models", "feature_rows")
+    return ranking_jobs.interleave_rankings(spark, *inputs, new_output(spark))
+
+
 def top_results_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """What enters and leaves each top ten when the current model replaces the previous one."""
     previous, current = saved_model(spark, data_dir, "previous"), saved_model(spark, data_dir)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from skiprank.errors import InputError
 from skiprank.functions.labels import CSV_ENDING
-from skiprank.plans.groups import Groups
 from skiprank.plans.limits import GROUP_ROWS, task_count
-from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import across_cores, lookup_table
+from skiprank.plans.sizing import across_cores
 from skiprank.schemas import DELIVERED_FILES, conform
-from skiprank.sources.listing import FolderListing
+from skiprank.sources.csv_ranges import RecordRanges
+from skiprank.sources.listing import list_files
 from skiprank.sources.snapshots import locate
 
 BROKEN_QUOTING = "broken_quoting"
@@ -26,7 +25,9 @@ BROKEN_QUOTING = "broken_quoting"
 # Line breaks and commas end a record or a field only outside quotes. A doubled quote reads as two
 # quoted pieces side by side. Possessive repeats keep the matching linear for any length.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# A quote opens quoting only as a field's first character.
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 # Quoting is well formed if every field is wholly in quotes or has none.
 _WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"\r?|[^",\n]*+)(?:[,\n]|\z))*+\z'
 # A short record, for telling from a file's size whether it may have too many for one task.
@@ -38,9 +39,9 @@ class CsvFiles:
     """Files as three tables.
 
     ``headers`` has each file's ``file_id``, ``file_name`` and ``header``, an array that is empty
-    for an empty file. ``records`` adds each record's ``record_no``, from 1, and its ``fields``.
-    A file with a stray or unclosed quote has no certain records. It is in neither table, but in
-    ``broken``, with a ``reason``.
+    for an empty file. ``records`` adds each record's ``record_no``, from 1, its ``fields``, and the
+    number of ``bare_quotes`` in the unquoted ones. A file with a stray or unclosed quote has no
+    certain records. It is in neither table, but in ``broken``, with a ``reason``.
     """
 
     headers: DataFrame
@@ -71,24 +72,26 @@ class CsvFiles:
         return cls(headers, _body(small.union(large)), broken)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Parse files of any name and size. A large file is read in splits, by many tasks."""
-        listing = FolderListing(spark, folder, CSV_ENDING)
-        lines, names = listing.lines(), listing.files().drop("folder")
-        files = Groups.measure(lines, "file_id")
-        lines = materialize(_with_quote_state(lines, files), "csv-lines")
-        broken = lookup_table(_misquoted_files(lines), "broken-files")
-        lines = lines.join(broken, "file_id", "left_anti")
-        records = materialize(_joined_lines(lines, files), "csv-records")
-
-        header = F.coalesce(_fields(F.col("line")), F.array()).alias("header")
-        headers = (
-            names.join(broken, "file_id", "left_anti")
-            .join(records.where(F.col("record_no") == 0), "file_id", "left")
-            .select("file_id", "file_name", header)
+    def from_folder(
+        cls, spark: SparkSession, folder: str, bare_quotes: bool = False, lower_names: bool = False
+    ) -> Self:
+        """Parse files of any name and size, which executors list and read in place.
+
+        With ``bare_quotes``, a quote in an unquoted field is text instead of a stray one. With
+        ``lower_names``, the headers are lower-cased.
+        """
+        ranges = RecordRanges.of(list_files(spark, folder, CSV_ENDING), bare_quotes)
+        names = _fields(F.lower("header") if lower_names else F.col("header"))
+        headed = "file_id", "file_name", F.coalesce(names, F.array()).alias("header")
+        records = (
+            ranges.record_runs()
+            .select(*headed, "first_no", "lines")
+            .select("*", F.posexplode("lines").alias("place", "line"))
+            .withColumn("record_no", F.col("first_no") + F.col("place"))
         )
-        body = _body(files.join(records, headers, "record_no"))
-        return cls(headers, body, _with_reason(names.join(broken, "file_id")))
+        files = ranges.files()
+        headers = files.where(~F.col("broken")).select(*headed)
+        return cls(headers, _body(records), _with_reason(files.where("broken")))
 
     def intact(self, what: str) -> Self:
         """The files, for a reader that cannot do without any of them."""
@@ -136,7 +139,11 @@ def _cut(files: DataFrame) -> DataFrame:
 def _body(records: DataFrame) -> DataFrame:
     below_header = records.where(F.col("record_no") > 0)
     record_no, fields = F.col("record_no").cast("long"), _fields(F.col("line")).alias("fields")
-    return below_header.select("file_id", "file_name", "header", record_no, fields)
+    quotes = F.regexp_count(F.regexp_replace("line", _QUOTED_FIELD, ""), F.lit('"'))
+    bare = F.when(F.col("line").contains('"'), quotes).otherwise(0).cast("long")
+    return below_header.select(
+        "file_id", "file_name", "header", record_no, fields, bare.alias("bare_quotes")
+    )
 
 
 def _is_misquoted(text: Column) -> Column:
@@ -145,29 +152,3 @@ def _is_misquoted(text: Column) -> Column:
 
 def _with_reason(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", F.lit(BROKEN_QUOTING).alias("reason"))
-
-
-def _with_quote_state(lines: DataFrame, files: Groups) -> DataFrame:
-    """Whether each line ``continues`` a quoted field, and whether it leaves one ``open``."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    counted = files.with_running_totals(lines, ["place"], {"quotes": quotes})
-    state = {"continues": (F.col("quotes") - quotes) % 2 == 1, "open": F.col("quotes") % 2 == 1}
-    return counted.withColumns(state).drop("quotes")
-
-
-def _misquoted_files(lines: DataFrame) -> DataFrame:
-    """Judged line by line, before a stray quote could join the rest of its file into one record."""
-    before, after = (F.when(F.col(state), '"').otherwise("") for state in ("continues", "open"))
-    unclosed = F.count_if("open") > F.count_if("continues")
-    is_broken = F.bool_or(_is_misquoted(F.concat(before, "value", after))) | unclosed
-    return lines.groupBy("file_id").agg(is_broken.alias("broken")).where("broken").drop("broken")
-
-
-def _joined_lines(lines: DataFrame, files: Groups) -> DataFrame:
-    """Lines into numbered records."""
-    continues = F.col("continues")
-    filled = lines.where(continues | ~F.col("value").isin("", "\r"))
-    numbered = files.with_running_totals(filled, ["place"], {"starts": (~continues).cast("int")})
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    records = numbered.groupBy("file_id", (F.col("starts") - 1).alias("record_no"))
-    return records.agg(F.regexp_replace(text, r"\r\z", "").alias("line"))

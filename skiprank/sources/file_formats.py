@@ -15,7 +15,8 @@ from skiprank.operators.features import NEVER_FEATURES
 from skiprank.plans.groups import with_group_stats
 from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import collect_settings, shuffled
+from skiprank.plans.sizing import collect_settings
+from skiprank.plans.tiles import Stripes, tiled_join
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS, FEATURE_TYPES, LONG, PREFERENCE, quoted
 from skiprank.sources.csv_files import CsvFiles, field_at, field_named
 
@@ -33,6 +34,8 @@ REQUIRED_COLUMNS = {
     CLICK_FOLDER: (DOC_ID, "clicked"),
     PAIR_FOLDER: PREFERENCE,
 }
+# Of the columns that are no features, the log names those that came nearest.
+_LOGGED_COLUMNS = 20
 
 
 def catalog_records(files: CsvFiles) -> DataFrame:
@@ -111,12 +114,12 @@ def column_profile(files: CsvFiles) -> DataFrame:
 def numeric_columns(files: CsvFiles) -> list[str]:
     """The columns that hold nothing but numbers, in the order of the headers."""
     profile = column_profile(files).where(~F.col("column_name").isin("query", *NEVER_FEATURES))
-    profile = profile.select("place", "column_name", "non_numeric")
-    found = sorted(collect_settings(profile, "columns"))
-    for _, name, faults in found:
-        if faults:
-            log.warning("column %s is not a feature: %d value(s) are not numbers", name, faults)
-    return [name for _, name, faults in found if not faults]
+    profile = materialize(profile.select("place", "column_name", "non_numeric"), "columns")
+    others = profile.where(F.col("non_numeric") > 0).orderBy("non_numeric", "column_name")
+    for _, name, faults in others.head(_LOGGED_COLUMNS):
+        log.warning("column %s is not a feature: %d value(s) are not numbers", name, faults)
+    features = collect_settings(profile.where(F.col("non_numeric") == 0), "features")
+    return [name for _, name, _ in sorted(features)]
 
 
 def feature_records(
@@ -145,15 +148,9 @@ def compatibility(files: CsvFiles, models: DataFrame) -> DataFrame:
     The pairs of file and model are cut into a grid of tiles, so no task holds either table whole.
     """
     stripes = math.isqrt(4 * task_count(models.sparkSession))
-    every = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return rows.select("*", F.pmod(F.hash(key), stripes).alias(own), every.alias(other))
-
     needed = F.sort_array(F.collect_list(F.struct("ordinal", "feature"))).feature
-    needs = tiled(models.groupBy("model").agg(needed.alias("needed")), "model", "down", "across")
-    headers = tiled(files.headers, "file_id", "across", "down")
-    return _lacking(headers.join(shuffled(needs), ["down", "across"]))
+    needs = Stripes(models.groupBy("model").agg(needed.alias("needed")), ["model"], stripes)
+    return _lacking(tiled_join(Stripes(files.headers, ["file_id"], stripes), needs))
 
 
 def _lacking(pairs: DataFrame) -> DataFrame:

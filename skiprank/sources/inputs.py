@@ -16,7 +16,6 @@ from skiprank.schemas import (
     LONG,
     PAIRS,
     PREFERENCE,
-    PREFERENCE_TYPES,
     STRING,
     conform,
     schema_of,
@@ -25,7 +24,7 @@ from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.file_formats import feature_records, numeric_columns
 from skiprank.sources.ranked_files import has_query_column
 from skiprank.sources.snapshots import locate
-from skiprank.sources.tables import read_all_columns, read_table
+from skiprank.sources.tables import read_table
 
 
 def read_codes(spark: SparkSession, path: str | None) -> CodeBook:
@@ -67,17 +66,24 @@ def read_lookup(spark: SparkSession, path: str, scope: str = "query") -> Feature
     return FeatureLookup.of(rows, features, scope)
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Preferences with their ``pair_id``, which is made up for an input that has none."""
-    rows = read_all_columns(spark, path, PAIRS)
-    if "pair_id" in rows.columns:
-        return conform(rows, PAIRS, f"input {path}")
-    return with_pair_ids(conform(rows, schema_of(**PREFERENCE_TYPES), f"input {path}"))
+def read_pairs(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+    """Preferences with their ``pair_id``. Given ids are kept, and the others follow the greatest.
+
+    ``rejects`` is a folder for the CSV records whose id is no number, as in ``read_table``.
+    """
+    rows = read_table(spark, path, PAIRS, ["pair_id"], rejects)
+    if "pair_id" not in rows.columns:
+        return with_pair_ids(rows)
+    unnumbered = rows.where(F.isnull("pair_id"))
+    if unnumbered.isEmpty():
+        return rows
+    (greatest,) = rows.agg(F.max("pair_id")).first()
+    return rows.where(F.isnotnull("pair_id")).union(with_pair_ids(unnumbered, greatest or 0))
 
 
-def with_pair_ids(preferences: DataFrame) -> DataFrame:
+def with_pair_ids(preferences: DataFrame, after: int = 0) -> DataFrame:
     """Number preferences in sorted order, so that the same input always gets the same ids."""
     # Equal preferences are interchangeable; telling them apart lets a hot one span many tasks.
     copies = preferences.select(*PREFERENCE, F.monotonically_increasing_id().alias("copy"))
     numbered = with_ordinal(materialize(copies, "preferences"), [*PREFERENCE, "copy"], "pair_id")
-    return numbered.select(*PAIRS.names)
+    return numbered.withColumn("pair_id", F.col("pair_id") + after).select(*PAIRS.names)

@@ -1,58 +1,90 @@
-"""Every file of a folder and every line in them, whatever the files are called.
+"""The files of a folder as a table, listed by executors.
 
-Spark skips empty files and names that start with '_' or '.', yet a delivered file is named after
-its query, and '_urea.csv' is as good a name as any. Such files are read from scratch copies.
+Spark's own sources keep all names on the driver, and skip empty files and names that start with '_'
+or '.'. Yet there is a file per query, and '_urea.csv' is as good a name as any.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import deque
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiprank.filesystem import Location
-from skiprank.plans.scratch import scratch_folder
-from skiprank.plans.sizing import local_frame
-from skiprank.schemas import STRING, schema_of
-
-_FILE_COLUMNS = ("file_id", "file_name", "folder")
-
-
-class FolderListing:
-    """The files with some ending in a folder and its visible subfolders."""
-
-    def __init__(self, spark: SparkSession, folder: str, ending: str = ""):
-        location = Location(spark, folder)
-        location.require_visible_names()
-        reader = spark.read.options(pathGlobFilter=f"*{ending}", recursiveFileLookup=True)
-        self._spark, self._visible = spark, reader.text(folder, lineSep="\n")
-        self._hidden = [Location(spark, path) for path in location.hidden_files(ending)]
-
-    def files(self) -> DataFrame:
-        """Each file's ``file_id`` and ``file_name``, and the name of its ``folder``."""
-        uris = [*self._visible.inputFiles(), *(file.uri() for file in self._hidden)]
-        listed = local_frame(self._spark, zip(uris), schema_of(uri=STRING))
-        return listed.select(_file_id(), _segment(-1), _segment(-2)).toDF(*_FILE_COLUMNS)
-
-    def lines(self) -> DataFrame:
-        """Each line's ``file_id`` and ``value``, and a ``place`` to order it by."""
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        columns = place.alias("place"), "value"
-        lines = self._visible.select(F.col("_metadata.file_path").alias("uri"), *columns)
-        if self._hidden:
-            copies = scratch_folder(self._spark, "hidden-files")
-            for number, file in enumerate(self._hidden):
-                file.copy_to(Location(self._spark, f"{copies}/{number}"))
-            originals = ((str(number), file.uri()) for number, file in enumerate(self._hidden))
-            names = local_frame(self._spark, originals, schema_of(copy=STRING, uri=STRING))
-            copied = self._spark.read.text(copies, lineSep="\n")
-            copied = copied.select(F.col("_metadata.file_name").alias("copy"), *columns)
-            lines = lines.unionByName(copied.join(names, "copy").drop("copy"))
-        return lines.select(_file_id(), "place", "value")
-
-
-def _file_id() -> Column:
-    """A hash of the path without its scheme, which Spark spells in more than one way."""
-    return F.xxhash64(F.regexp_replace("uri", r"\A[^/]*/+", "")).alias("file_id")
-
-
-def _segment(place: int) -> Column:
-    encoded = F.split_part("uri", F.lit("/"), F.lit(place))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+from skiprank.errors import InputError
+from skiprank.filesystem import HIDDEN, Address, Location
+from skiprank.plans.limits import task_count
+from skiprank.plans.scratch import materialize_with
+from skiprank.plans.sizing import local_frame, union_all
+from skiprank.plans.tasks import map_rows
+from skiprank.schemas import LONG, STRING, UTC_TIME, schema_of
+
+# A task lists this many folders, and hands the others that it has found on to many tasks.
+FOLDERS_PER_TASK = 32
+
+# An entry without a size is a folder that is still to be listed.
+_ENTRY = schema_of(path=STRING, size=LONG, modified_at=UTC_TIME)
+
+
+@dataclass(frozen=True)
+class Listing:
+    """``count`` files of ``size`` bytes in all, whose ``path`` tasks open through ``address``.
+
+    ``files`` also has each one's ``file_id``, ``file_name``, ``size`` and ``modified_at``, and the
+    name of its ``folder``.
+    """
+
+    address: Address
+    files: DataFrame
+    count: int
+    size: int
+
+
+def list_files(spark: SparkSession, path: str, ending: str = "") -> Listing:
+    """The files with some ending in a folder and its visible subfolders, or just the named file."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise InputError(f"input {path} does not exist")
+    address, is_folder = location.address(), F.isnull("size")
+    measures = F.count_if(is_folder), F.count("size"), F.coalesce(F.sum("size"), F.lit(0))
+    pending, levels, count, size = local_frame(spark, [(None, None, None)], _ENTRY), [], 0, 0
+    while True:
+        entries = map_rows(pending, partial(_walk, address, ending), _ENTRY)
+        entries, folders, files, length = materialize_with(entries, "listing", *measures)
+        levels.append(entries.where(~is_folder))
+        count, size = count + files, size + length
+        if not folders:
+            break
+        tasks = max(task_count(spark), folders // FOLDERS_PER_TASK**2)
+        pending = entries.where(is_folder).repartition(min(folders, tasks), "path")
+    names = {
+        "file_id": F.xxhash64("path"),
+        "file_name": F.split_part("path", F.lit("/"), F.lit(-1)),
+        "folder": F.split_part("path", F.lit("/"), F.lit(-2)),
+    }
+    return Listing(address, union_all(levels).withColumns(names), count, size)
+
+
+def _walk(address: Address, ending: str, folders: Iterable[dict]) -> Iterator[dict]:
+    """List the given folders and a few below them. The path null stands for the address itself."""
+    store, root = address.connect()
+    pending = deque(folder["path"] or root for folder in folders)
+    allowance = len(pending) + FOLDERS_PER_TASK
+    while pending and allowance:
+        path, allowance = pending.popleft(), allowance - 1
+        is_file = path == root and store.get_file_info(root).is_file
+        for entry in store.get_file_info([path] if is_file else fs.FileSelector(path)):
+            name = entry.base_name
+            if entry.type == fs.FileType.Directory and not name.startswith(HIDDEN):
+                pending.append(entry.path)
+            elif entry.is_file and name.endswith(ending) and not _is_checksum(name):
+                microseconds = (entry.mtime_ns or 0) // 1000
+                yield {"path": entry.path, "size": entry.size, "modified_at": microseconds}
+    yield from ({"path": path} for path in pending)
+
+
+def _is_checksum(name: str) -> bool:
+    """Hadoop keeps such a file beside each one that it writes to a local disk."""
+    return name.startswith(".") and name.endswith(".crc")

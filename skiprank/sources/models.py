@@ -1,8 +1,5 @@
 """Saved models: one small table with each feature's ordinal, name, mean, scale and weight."""
 
-from collections.abc import Iterator
-from itertools import batched
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,14 +7,12 @@ from pyspark.sql.types import StructType
 from skiprank.errors import InputError
 from skiprank.model import RankModel, Scaler
 from skiprank.plans.sizing import collect_settings
-from skiprank.schemas import MODEL, NAMED_MODELS, SCALER, conform
+from skiprank.schemas import MODEL, NAMED_MODELS, SCALER
 from skiprank.sources.snapshots import publish
-from skiprank.sources.tables import read_all_columns, read_table
+from skiprank.sources.tables import read_table
 
 CURRENT_MODEL = "current"
 
-_MODELS_PER_PLAN = 100
-
 
 def save_model(spark: SparkSession, model: RankModel, folder: str) -> str:
     """Publish weights, scaler and feature order together, so that they can never disagree."""
@@ -49,22 +44,12 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return models
 
 
-def model_batches(spark: SparkSession, path: str) -> Iterator[dict[str, RankModel]]:
-    """The named models, as many at a time as one plan can apply. There is at least one batch."""
-    rows = F.collect_list(F.struct(*MODEL.names))
-    models = read_table(spark, path, NAMED_MODELS).groupBy("model").agg(rows)
-    batch = None
-    for batch in batched(models.toLocalIterator(), _MODELS_PER_PLAN):
-        yield {name: RankModel.from_rows(own, f"model {name!r} of {path}") for name, own in batch}
-    if batch is None:
-        yield {}
-
-
 def _saved_rows(
     spark: SparkSession, path: str, name: str, schema: StructType
 ) -> tuple[list[Row], str]:
     """The saved rows, and what to call them in an error."""
-    table, what = read_all_columns(spark, path, NAMED_MODELS), f"model {path}"
+    named = StructType([NAMED_MODELS["model"], *schema])
+    table, what = read_table(spark, path, named, ["model"]), f"model {path}"
     if "model" in table.columns:
         table, what = table.where(F.col("model") == name), f"model {name!r} of {path}"
-    return collect_settings(conform(table, schema, what), "features"), what
+    return collect_settings(table.select(*schema.names), "features"), what

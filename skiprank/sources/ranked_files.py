@@ -1,48 +1,40 @@
 """Rankings as one headed CSV file per list, top result first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skiprank.filesystem import Location
-from skiprank.functions.labels import path_label
+from skiprank.functions.labels import own_file_name
 from skiprank.plans.limits import task_count
 from skiprank.schemas import DOC_ID
-from skiprank.sources.snapshots import publish
-from skiprank.sources.tables import CSV_DIALECT
-
-# Tasks move their own files into place, instead of the job moving every list's folder in turn.
-# That is safe, because nobody reads a snapshot before it is published.
-_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-# Spark names the files, so this marker beside them declares that the query stands in a column.
-_QUERY_MARKER = "_query_in_column"
-
-
-def publish_rankings(ranked: DataFrame, folder: str) -> str:
-    """Write each query's rows to one file in ``list=<label>/``, and return the snapshot's path."""
-    spark = ranked.sparkSession
-    files = (
-        ranked.withColumn("list", path_label("query"))
-        .repartition(task_count(spark), "list")
-        .sortWithinPartitions("list", "position")
-    )
+from skiprank.sources.csv_tables import CsvTable
+from skiprank.sources.plain_files import csv_header, csv_line, replace_files
+from skiprank.sources.snapshots import MANIFEST
+
 
-    def write(path: str) -> None:
-        files.write.partitionBy("list").options(**CSV_DIALECT, **_COMMIT_IN_TASKS).csv(path)
-        Location(spark, f"{path}/{_QUERY_MARKER}").create()
+def publish_rankings(ranked: DataFrame, folder: str, file_name: Column | None = None) -> None:
+    """Write each query's rows by ``position`` to a file of its own, in place of an earlier run's.
 
-    return publish(spark, folder, write)
+    The file is ``<slug>.csv`` wherever that name tells the query, unless ``file_name`` says else.
+    """
+    name = own_file_name("query") if file_name is None else file_name
+    lines = (
+        ranked.select(name.alias("file_name"), "position", csv_line(ranked.schema).alias("line"))
+        .repartition(task_count(ranked.sparkSession), "file_name")
+        .sortWithinPartitions("file_name", "position")
+    )
+    replace_files(lines.drop("position"), folder, csv_header(ranked.columns))
 
 
 def has_query_column(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder was written by ``publish_rankings``."""
-    return Location(spark, f"{folder}/{_QUERY_MARKER}").exists()
+    """Whether the folder's rankings were written by ``publish_rankings``."""
+    return Location(spark, f"{folder}/{MANIFEST}").exists()
 
 
-def read_rankings(spark: SparkSession, snapshot: str, schema: T.StructType) -> DataFrame:
-    """Read published rankings with declared types.
+def read_rankings(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read published rankings with declared types, and with each row's ``_origin``.
 
     CSV cannot tell '' from null. Both return as null, except in the keys, which are never null.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
     keys = [name for name in schema.names if name in ("query", DOC_ID)]
-    return reader.csv(snapshot, recursiveFileLookup=True).fillna("", keys)
+    return CsvTable.read(spark, folder, schema).rows.fillna("", keys)

@@ -25,7 +25,12 @@ from skiprank.functions.labels import CSV_ENDING
 
 log = logging.getLogger(__name__)
 
+# A folder of plain files names them in this table, whose snapshot is marked once all are in place.
+MANIFEST, COMPLETE = "_manifest", "_complete"
+
 _MARKERS = "_published"
+# The format of a folder is judged by this many of its files.
+_JUDGED_FILES = 1000
 
 
 @dataclass(frozen=True, order=True)
@@ -57,16 +62,27 @@ def current_path(spark: SparkSession, path: str) -> str | None:
 
 
 def locate(spark: SparkSession, path: str) -> tuple[str, str]:
-    """The current data of an input and its format, 'csv' or 'parquet'."""
+    """The current data of an input and its format, 'csv' or 'parquet'.
+
+    A stray Parquet file among CSV files does not make their folder a Parquet table.
+    """
     found = current_path(spark, path)
     if found is None:
         raise InputError(f"input {path} does not exist")
+    manifest = current_path(spark, f"{found}/{MANIFEST}")
+    if manifest and not Location(spark, f"{manifest}/{COMPLETE}").exists():
+        raise InputError(f"input {path} is half replaced; run the job that writes it again")
+    parquet_files = 0
     for name in Location(spark, found).data_files():
         if name.endswith(CSV_ENDING):
             return found, "csv"
         if name.endswith(".parquet") or found.endswith(".parquet"):
-            return found, "parquet"
-    raise InputError(f"input {path} holds no CSV file and no Parquet file")
+            parquet_files += 1
+            if name.startswith("part-") or parquet_files == _JUDGED_FILES:
+                break
+    if not parquet_files:
+        raise InputError(f"input {path} holds no CSV file and no Parquet file")
+    return found, "parquet"
 
 
 def publish(

@@ -1,56 +1,39 @@
 """Tables stored as Parquet or as headed CSV."""
 
-import re
-import uuid
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skiprank.filesystem import Location
-from skiprank.functions.labels import CSV_ENDING
-from skiprank.plans.sizing import collect_settings
-from skiprank.schemas import STRING, conform
-from skiprank.sources.csv_files import CsvFiles, field_named
+from skiprank.errors import InputError
+from skiprank.schemas import conform
+from skiprank.sources.csv_tables import CsvTable
 from skiprank.sources.snapshots import locate, publish
 
-# RFC 4180 quoting. Spark's defaults would escape with a backslash and trim padded fields.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    # With a fixed line ending, the line breaks inside quoted fields are kept as they are.
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+log = logging.getLogger(__name__)
 
 
-def read_all_columns(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read a table as it is stored.
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    optional: Collection[str] = (),
+    rejects: str | None = None,
+) -> DataFrame:
+    """Read the schema's columns, refusing an input that mistypes one or lacks one not ``optional``.
 
-    CSV types are never guessed, since ids such as ``1975-2`` would pass for dates: the ``declared``
-    columns are found in any case and get their declared types, and the others stay text. Each file
-    is read by its own header, and a column belongs to the table if every header has it.
+    A CSV value that does not have its column's type ends the read, unless ``rejects`` names a
+    folder. All such values are then listed there, and the read goes on without their records.
     """
     found, kind = locate(spark, path)
     if kind == "parquet":
-        return spark.read.parquet(found)
-    files = CsvFiles.from_folder(spark, found).intact(f"input {path}")
-    header = F.transform(
-        "header", lambda n: F.when(F.lower(n).isin(declared.names), F.lower(n)).otherwise(n)
-    )
-    headers = files.headers.where(F.size("header") > 0).select(header).distinct()
-    first, *others = sorted(names for (names,) in collect_settings(headers, "headers")) or [[]]
-    kinds = {field.name: field.dataType for field in declared}
-    common = [name for name in first if all(name in other for other in others)]
-    columns = (field_named(name).try_cast(kinds.get(name, STRING)).alias(name) for name in common)
-    return files.records.withColumn("header", header).select(*columns)
-
-
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read exactly the schema's columns, refusing an input that lacks one or mistypes it."""
-    return conform(read_all_columns(spark, path, schema), schema, f"input {path}")
+        rows = spark.read.parquet(found)
+    else:
+        rows = _accounted_for(CsvTable.read(spark, found, schema, optional), path, rejects)
+    absent = set(optional) - set(rows.columns)
+    present = T.StructType([field for field in schema if field.name not in absent])
+    return conform(rows, present, f"input {path}")
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -59,31 +42,16 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(publish(spark, folder, rows.write.parquet))
 
 
-def publish_csv(rows: DataFrame, folder: str) -> str:
-    """Publish ``rows`` as CSV with a header in every part, and return the snapshot's path."""
-    return publish(rows.sparkSession, folder, rows.write.options(**CSV_DIALECT).csv)
-
-
-def write_csv_in_place(rows: DataFrame, folder: str, stem: str) -> None:
-    """Write headed files ``<stem>-00000.csv`` and so on straight into a folder, for any tool.
-
-    A run writes at least as many files as the runs before it, so it gives each of them new content
-    and has nothing to remove. Files of other names are not touched. All rows are staged first, and
-    each file changes in one step; a run that stops between two files is made good by the next.
-    """
-    spark, own_name = rows.sparkSession, re.compile(rf"{re.escape(stem)}-(\d+)\{CSV_ENDING}")
-    earlier = filter(None, map(own_name.fullmatch, Location(spark, folder).children()))
-    least = max((int(name[1]) + 1 for name in earlier), default=1)
-    staged = f"{folder}/_staged-{uuid.uuid4().hex}"
-    staging = Location(spark, staged)
-    try:
-        rows.write.options(**CSV_DIALECT, extension="tmp").csv(staged)
-        parts = sorted(name for name in staging.children() if name.startswith("part-"))
-        for number in range(len(parts), least):
-            parts.append(f"header-{number}")
-            Location(spark, f"{staged}/{parts[-1]}").create(",".join(rows.columns) + "\n")
-        for number, part in enumerate(parts):
-            target = Location(spark, f"{folder}/{stem}-{number:05d}{CSV_ENDING}")
-            Location(spark, f"{staged}/{part}").put_in_place_of(target)
-    finally:
-        staging.filesystem.delete(staging.hadoop_path, True)
+def _accounted_for(table: CsvTable, path: str, rejects: str | None) -> DataFrame:
+    if rejects:
+        publish_table(table.rejects, rejects)
+    if table.faulty_records:
+        first = table.rejects.orderBy("kept", "file_name", "record_no").first()
+        message = (
+            f"input {path} has {table.faulty_records} faulty record(s), such as number"
+            f" {first.record_no} of {first.file_name}: {first.value!r} is {first.reason}"
+        )
+        if not rejects and not first.kept:
+            raise InputError(message)
+        log.warning("%s", f"{message}; all are listed in {rejects}" if rejects else message)
+    return table.rows

@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import csv
 import importlib
 import importlib.util
 import math
@@ -24,6 +25,7 @@ LARGE_DATA_PLANS = {
     limits.GROUP_ROWS.key: "30",
     limits.IN_MEMORY_ROWS.key: "25",
     limits.BROADCAST_BYTES.key: "800",
+    limits.RANGE_BYTES.key: "700",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -70,6 +72,22 @@ def write_table(path: Path | str, rows: list, schema: StructType) -> str:
     return str(path)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def records_under(folder: Path) -> list[list[str]]:
+    """What a tool that knows only the folder finds: the records of all CSV files at any depth."""
+    records = []
+    for path in folder.rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += list(csv.reader(file))[1:]
+    return sorted(records)
+
+
 def published(spark: SparkSession, folder: Path | str) -> DataFrame:
     return spark.read.parquet(current_path(spark, str(folder)))
 

@@ -1,20 +1,28 @@
 """A folder of CSV files loses nothing without a word, whatever the files are called or hold."""
 
-import csv
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from skiprank.errors import InputError
-from skiprank.filesystem import Location
 from skiprank.jobs.ingest import audit_files
 from skiprank.jobs.preferences import build_preference_pairs, publish_training_set
 from skiprank.jobs.ranking import rank_feature_files
+from skiprank.plans.limits import RANGE_BYTES
 from skiprank.schemas import FEATURES, LONG, MODEL, STRING, schema_of
 from skiprank.sources.csv_files import CsvFiles
-from skiprank.sources.listing import FolderListing
-from skiprank.sources.tables import read_table, write_csv_in_place
-from tests.support import frame, published, settings, tuples, write_table
+from skiprank.sources.listing import list_files
+from skiprank.sources.tables import read_table
+from tests.support import (
+    frame,
+    published,
+    records_under,
+    settings,
+    tuples,
+    write_files,
+    write_table,
+)
 
 LOG = "loinc_num,clicked,query\n1-1,False,other\n2-2,True,other\n"
 # Made up for the tests: files that are corrupted on purpose.
@@ -25,18 +33,6 @@ BROKEN = {
 }
 
 
-def write_files(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(content)
-    return str(folder)
-
-
-def records_under(folder):
-    files = folder.rglob("*.csv")
-    return sorted(row for file in files for row in [*csv.reader(file.read_text().splitlines())][1:])
-
-
 def test_every_file_gives_its_pairs_or_is_reported(spark, tmp_path):
     logs = dict.fromkeys(["_a.csv", "deeper/.b %.csv", "part-00001-a.csv"], LOG)
     folder = write_files(tmp_path / "in", {**logs, **BROKEN, "empty.csv": "", "_empty.csv": ""})
@@ -68,6 +64,7 @@ def test_the_audit_of_a_folder_accounts_for_every_file(spark, tmp_path):
         "elsewhere/old.csv.bak": ("", "other_ending", None),
         "elsewhere/short.csv": ("a,b\n1\n", "ragged", 1),
         "pairs/part-1.csv": (LOG, "missing_column", 2),
+        "pairs/part-2.parquet": ("not Parquet", "other_ending", None),
     }
     folder = write_files(tmp_path / "in", {name: content for name, (content, *_) in files.items()})
     audit = audit_files(spark, folder, str(tmp_path))
@@ -75,14 +72,27 @@ def test_the_audit_of_a_folder_accounts_for_every_file(spark, tmp_path):
     assert tuples(found) == [(name, *expected, False) for name, (_, *expected) in files.items()]
 
 
+def test_the_audit_needs_no_csv_file_and_goes_by_the_files_times(spark, tmp_path):
+    times = {"monday": 3, "sunday": 9, "tuesday": 5}
+    folder = write_files(tmp_path / "in", {f"{day}/pairs/x.parquet": day for day in times})
+    for day, time in times.items():
+        os.utime(f"{folder}/{day}/pairs/x.parquet", (time, time))
+    audit = audit_files(spark, folder, str(tmp_path)).join(list_files(spark, folder).files, "file_id")
+    assert tuples(audit, "path", "status", "superseded") == [
+        (f"{folder}/{day}/pairs/x.parquet", "other_ending", day != "sunday") for day in times
+    ]
+    with pytest.raises(InputError, match="does not exist"):
+        audit_files(spark, f"{tmp_path}/none", str(tmp_path))
+
+
 def test_a_table_is_read_by_each_files_own_header_and_in_many_tasks(spark, tmp_path):
     large = "id,n\n" + "".join(f'"a\n{n}",{n}\n' for n in range(1, 3000))
     folder = write_files(tmp_path, {"large.csv": large, "_turned.csv": "N,extra,ID\n0,x,b\n"})
     schema = schema_of(n=LONG, id=STRING)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with settings(spark, {RANGE_BYTES.key: "500"}):
         rows = tuples(read_table(spark, folder, schema))
-        tasks = FolderListing(spark, f"{folder}/large.csv").lines().select(F.spark_partition_id())
-        assert tasks.distinct().count() > 5
+        records = CsvFiles.from_folder(spark, f"{folder}/large.csv").records
+        assert records.select(F.spark_partition_id()).distinct().count() > 5
     assert rows == [(0, "b"), *((n, f"a\n{n}") for n in range(1, 3000))]
     assert tuples(read_table(spark, f"{folder}/_turned.csv", schema)) == [(0, "b")]
     with pytest.raises(InputError, match="lacks the column.* extra"):
@@ -111,19 +121,3 @@ def test_a_training_set_is_plain_csv_and_skipped_pairs_are_reported(spark, tmp_p
         ["_q.csv", "3", "1", f"{sign}1", " q", *[f"{sign}2.0"] * 9] for sign in ("-", "")
     ]
     assert tuples(published(spark, out / "_reports/skipped_pairs")) == [("_q.csv", 3, 2, " q")]
-
-
-def test_a_rerun_in_place_replaces_its_own_rows_even_after_a_stop(spark, tmp_path, monkeypatch):
-    def stop_after_one(staged, target):
-        put_in_place(staged, target)
-        raise KeyboardInterrupt
-
-    put_in_place = Location.put_in_place_of
-    folder = write_files(tmp_path, {"mine.csv": "id\nkept\n"})
-    write_csv_in_place(spark.range(0, 40, 1, 4), folder, "rows")
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Location, "put_in_place_of", stop_after_one)
-        write_csv_in_place(spark.range(50, 60, 1, 2), folder, "rows")
-    write_csv_in_place(spark.range(70, 72, 1, 2), folder, "rows")
-    assert records_under(tmp_path) == [["70"], ["71"], ["kept"]]
-    assert spark.read.csv(folder, header=True).count() == 3

@@ -4,16 +4,18 @@ import math
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skiprank.operators.codes import STANDARD_CODES, CodeBook, count_unknown_codes, normalized_texts
 from skiprank.operators.features import CandidateLists, numeric_features
 from skiprank.operators.search import TextSearch
+from skiprank.plans.limits import GROUP_ROWS
 from skiprank.queries.search import approx_catalog_search
 from skiprank.queries.search_sql import CATALOG_SEARCH, CATALOG_SIMILARITIES
 from skiprank.queries.tables import load
 from skiprank.schemas import LONG, STRING, TEXT_FIELDS, schema_of
-from tests.support import assert_same_table, duck, frame, tuples
+from tests.support import assert_same_table, duck, frame, settings, tuples
 
 
 def test_counts_and_similarities_of_a_worked_example(spark):
@@ -46,6 +48,30 @@ def test_empty_and_repeated_texts_belong_to_the_corpus(spark, any_plan):
     assert [cosine for _, cosine in scored] == pytest.approx(expected)
 
 
+def candidate_lists(spark, size):
+    rows = [(1, n, "glucose in blood", f"glucose {n}", "", "Bld", None) for n in range(size)]
+    schema = schema_of(list=LONG, row=LONG, query=STRING, **dict.fromkeys(TEXT_FIELDS, STRING))
+    return CandidateLists(frame(spark, rows, schema), "list", "row", STANDARD_CODES)
+
+
+def test_ordinary_lists_take_one_shuffle_from_their_tokens_to_their_positions(spark):
+    ranked = candidate_lists(spark, 50).with_features(order=["row"])
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_long_lists_terms_are_written_once(spark, monkeypatch):
+    def noting(rows):
+        written.append(rows.columns)
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting))
+    for compute in (lambda lists: lists.term_weights(-1), CandidateLists.with_features):
+        written = []
+        with settings(spark, {GROUP_ROWS.key: "30"}):
+            compute(candidate_lists(spark, 50))
+        assert sum({"row", "term"} <= set(columns) for columns in written) == 1
+
+
 def test_numeric_columns_are_features_unless_they_only_keep_the_books(spark):
     schema = "loinc_num long, b double, position long, clicked int, note string, a int"
     assert numeric_features(frame(spark, [], schema)) == ("b", "a")

@@ -11,6 +11,7 @@ from skiprank.jobs.featurize import refresh_feature_store, repair_feature_store
 from skiprank.jobs.ingest import upsert_catalog
 from skiprank.jobs.ranking import compare_on_pairs, rank_with_saved_model, standardize_features
 from skiprank.jobs.stages import Stages
+from skiprank.model_table import ModelTable
 from skiprank.queries import shared_sql
 from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.clicks_sql import CLICKS_TO_TRAINING_ROWS
@@ -31,7 +32,7 @@ from skiprank.schemas import (
     schema_of,
 )
 from skiprank.sources.inputs import read_pairs
-from skiprank.sources.models import load_model, load_models, model_batches
+from skiprank.sources.models import load_model, load_models
 from skiprank.sources.snapshots import current_path, snapshots
 from tests.support import assert_same_table, duck, published, tuples, write_table
 from tests.svm_bounds import assert_near_minimum
@@ -238,7 +239,7 @@ def test_any_number_of_models_is_listed_and_the_refused_are_named(spark, odd, tm
     write_table(path_of(tmp_path, "rank_models"), rows, NAMED_MODELS)
     listed = tuples(feature_weights(spark, str(tmp_path)), "model", "feature", "weight_rank")
     assert listed == sorted((model, feature, place + 1) for model, feature, place, *_ in rows)
-    assert sum(map(len, model_batches(spark, path_of(tmp_path, "rank_models")))) == 1200
+    assert ModelTable.of(load_models(spark, path_of(tmp_path, "rank_models")), FEATURES).count == 1200
     with pytest.raises(InputError, match="'m' .* lacks a feature's scale"):
         incomplete = [("m", "a", 1, 0.0, None, 1.0)]
         load_models(spark, write_table(tmp_path / "m.parquet", incomplete, NAMED_MODELS))

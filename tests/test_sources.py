@@ -3,7 +3,6 @@
 import csv
 import random
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from skiprank.errors import InputError
 from skiprank.jobs import ingest
 from skiprank.jobs.featurize import export_ranked_files
 from skiprank.model import RankModel, Scaler
+from skiprank.plans.limits import RANGE_BYTES
 from skiprank.queries.tables import path_of
 from skiprank.schemas import CATALOG, MODEL, PREFERENCE, UTC_TIME, conform, schema_of
 from skiprank.sources.csv_files import CsvFiles
@@ -67,7 +67,7 @@ def test_files_in_a_folder_do_too_when_read_in_splits(spark, any_plan, awkward_f
     for name, (text, _) in awkward_files.items():
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     (tmp_path / "other.csv.bak").write_text("x\n1\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with settings(spark, {RANGE_BYTES.key: "1500"}):
         check_records(CsvFiles.open(spark, str(tmp_path), "any"), awkward_files)
 
 
@@ -75,10 +75,10 @@ def test_rankings_survive_the_round_trip_through_csv(spark, tmp_path):
     chance = random.Random(5)
     rows = [(f"q{n % 3}", n // 3 + 1, awkward_text(chance), chance.random()) for n in range(900)]
     ranked = frame(spark, rows, "query string, position long, text string, score double")
-    snapshot = publish_rankings(ranked.orderBy("score"), str(tmp_path))
+    publish_rankings(ranked.orderBy("score"), str(tmp_path))
     expected = sorted((query, place, text or None, score) for query, place, text, score in rows)
-    assert tuples(read_rankings(spark, snapshot, ranked.schema)) == expected
-    in_files = [row for file in sorted(Path(snapshot).glob("*/*.csv")) for row in read_csv(file)]
+    assert tuples(read_rankings(spark, str(tmp_path), ranked.schema), *ranked.columns) == expected
+    in_files = [row for file in sorted(tmp_path.glob("*.csv")) for row in read_csv(file)]
     assert [(row["query"], int(row["position"]), row["text"] or None) for row in in_files] == [
         row[:3] for row in expected
     ]
@@ -86,7 +86,7 @@ def test_rankings_survive_the_round_trip_through_csv(spark, tmp_path):
 
 def test_each_query_gets_one_ordered_file(spark, any_plan, odd, tmp_path):
     export_ranked_files(spark, path_of(odd, "feature_rows"), str(tmp_path))
-    files = Path(current_path(spark, f"{tmp_path}/rankings")).glob("*/*.csv")
+    files = tmp_path.glob("rankings/*.csv")
     positions = sorted([int(row["position"]) for row in read_csv(file)] for file in files)
     assert positions == [list(range(1, size + 1)) for size in (1, 2, 2, 3, 4, 5, 6, 12, 14, 26)]
 
