@@ -1,36 +1,112 @@
-"""A join on "this text contains that one" that runs as an equi-join."""
+"""A join on "this text contains that one" that runs as an equi-join.
+
+Joining on ``contains`` would compare every text with every needle. Here a needle's key, its anchor,
+is one of its substrings, and a text offers all its distinct substrings of the lengths that anchors
+have. The whole needle is then checked against the whole text. Which substring is the anchor thus
+changes only the cost, and it is the one that the fewest texts offer.
+
+A needle such as 'in' has no rare substring, and very many queries have it. Unless the needles can be
+broadcast, the texts and needles of such an anchor meet in a grid of tiles.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.plans.scratch import materialize_with
-from skiprank.plans.sizing import fits_broadcast, lookup_table, shuffled
+from skiprank.plans.sizing import fits_broadcast, lookup_table, measured
+from skiprank.plans.tiles import Stripes, tiled_join
+from skiprank.schemas import quoted
+
+# Up to this many needles cause fewer false meetings than counting would cost; they use their start.
+FEW_NEEDLES = 1000
 
+# Substrings are counted in a sample, as dense as it takes to see a hot one this many times.
+_SIGHTINGS = 1000
+_TILES_PER_TASK = 4
 _START_LENGTH = 4
 
 
 def containment_join(
-    texts: DataFrame, text: str, needles: DataFrame, needle: str, anchor_length: int
+    texts: DataFrame,
+    text: str,
+    needles: DataFrame,
+    needle: str,
+    anchor_length: int,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each row of ``texts`` and each row of ``needles`` that it contains literally.
 
-    Joining on ``contains`` would compare every text with every needle. Here a needle's key is its
-    start, at most ``anchor_length`` characters, and a text offers its distinct substrings of the
-    lengths that keys have. The whole needle is then checked against the whole text, so the length
-    affects only the cost: longer anchors mean more substrings but fewer false meetings.
+    Only rows that agree in the columns ``within`` ever meet. Anchors have at most ``anchor_length``
+    characters: longer ones mean more substrings but fewer false meetings.
     """
-    anchor = F.substring(needle, 1, anchor_length)
-    anchored = needles.where(F.col(needle).isNotNull()).withColumn("_anchor", anchor)
-    measures = fits_broadcast(anchored), F.collect_set(F.length("_anchor"))
-    anchored, fits, lengths = materialize_with(anchored, "needles", *measures)
-    lengths = sorted(lengths) or [anchor_length]
-    substrings = F.array_distinct(F.concat(*(_substrings(text, length) for length in lengths)))
-    offers = texts.withColumn("_anchor", F.explode(substrings))
-    if fits:
-        met = offers.join(F.broadcast(anchored), "_anchor")
+    needles, length = needles.where(F.isnotnull(needle)), F.length(needle)
+    lengths = F.collect_set(F.least(length, F.lit(anchor_length)))
+    measures = fits_broadcast(needles), F.count_if(length > anchor_length), lengths
+    needles, fits, with_choice, lengths = materialize_with(needles, "needles", *measures)
+    substrings = F.concat(*(_substrings(text, n) for n in sorted(lengths) or [anchor_length]))
+    key, offer = [*within, "_anchor"], F.explode(F.array_distinct(substrings)).alias("_anchor")
+
+    if fits and with_choice <= FEW_NEEDLES:
+        anchored = needles.withColumn("_anchor", F.substring(needle, 1, anchor_length))
     else:
-        met = _plausible(offers, anchored).join(shuffled(anchored), "_anchor")
-    return met.where(F.contains(text, needle)).drop("_anchor")
+        fraction = min(1.0, _SIGHTINGS / GROUP_ROWS.get(texts.sparkSession))
+        sighted = texts.sample(fraction, seed=0).select(*within, offer).groupBy(*key)
+        frequencies = sighted.agg((F.count("*") / fraction).alias("_offers"))
+        anchored = with_rarest_anchor(needles, needle, anchor_length, frequencies)
+        anchored, fits = measured(anchored, "anchored-needles")
+
+    offers = texts.select("*", offer)
+    met = offers.join(F.broadcast(anchored), key) if fits else _in_tiles(offers, anchored, key)
+    return met.where(F.contains(text, needle)).drop("_anchor", "_offers")
+
+
+def with_rarest_anchor(
+    needles: DataFrame, needle: str, anchor_length: int, frequencies: DataFrame
+) -> DataFrame:
+    """Add the ``_anchor`` with the fewest ``_offers`` in ``frequencies``, and that number.
+
+    Any other columns of ``frequencies`` are those in which a text and a needle must agree.
+    """
+    within = frequencies.drop("_anchor", "_offers").columns
+    has_choice = F.length(needle) > anchor_length
+    choices = F.when(has_choice, _substrings(needle, anchor_length)).otherwise(F.array(needle))
+    rarest = F.min(F.struct(F.coalesce("_offers", F.lit(0.0)).alias("_offers"), "_anchor"))
+    chosen = (
+        needles.select(*within, needle)
+        .distinct()
+        .withColumn("_anchor", F.explode(choices))
+        .join(lookup_table(frequencies, "substring-counts"), [*within, "_anchor"], "left")
+        .groupBy(*within, needle)
+        .agg(rarest.alias("_rarest"))
+        .select(*within, needle, "_rarest.*")
+    )
+    return needles.join(lookup_table(chosen, "anchors"), [*within, needle])
+
+
+def _in_tiles(offers: DataFrame, anchored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each anchor as many tiles as its meetings need, shaped to repeat the fewest rows."""
+    spark, texts, needles = offers.sparkSession, F.col("texts"), F.col("needles")
+    most = F.lit(_TILES_PER_TASK * task_count(spark))
+    tiles = F.least(F.ceil(texts * needles / GROUP_ROWS.get(spark)), most)
+    text_stripes = F.least(F.ceil(F.sqrt(tiles * texts / needles)), tiles)
+    shape = {"_text_stripes": text_stripes, "_needle_stripes": F.ceil(tiles / text_stripes)}
+    hot = (
+        anchored.groupBy(*key)
+        .agg(F.greatest(F.max("_offers"), F.lit(1)).alias("texts"), F.count("*").alias("needles"))
+        .where(tiles > 1)
+        .select(*key, *(count.alias(name) for name, count in shape.items()))
+    )
+    hot = lookup_table(hot, "hot-anchors")
+
+    def striped(rows: DataFrame, count: str) -> Stripes:
+        by = list(map(quoted, rows.columns))
+        return Stripes(rows.join(hot, key, "left"), by, F.coalesce(count, F.lit(1)))
+
+    sides = map(striped, (_plausible(offers, anchored), anchored), shape)
+    return tiled_join(*sides, key).drop(*shape)
 
 
 def _plausible(offers: DataFrame, anchored: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from skiprank.functions.text import (
     text_map,
 )
 from skiprank.operators.containment import containment_join
-from skiprank.plans.groups import top_k
-from skiprank.plans.sizing import across_cores
+from skiprank.plans.groups import Groups, top_k
+from skiprank.plans.sizing import across_cores, measured
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS
 
 # The specimens that are searched, each with its abbreviation in the catalog.
 SPECIMENS = {"blood": "bld", "serum": "ser", "plasma": "plas", "urine": "ur"}
 MAX_MATCHES = 50
 
-_KEYWORD_ANCHOR = 3
+_ANCHOR_LENGTH = 3
 
 
 @dataclass(frozen=True)
@@ -53,30 +53,45 @@ def match(
     """One row per row of ``queries`` and entry that matches it.
 
     An entry matches when its system contains the query's last word or that word's abbreviation,
-    and its component contains any of the query's keywords. All tests ignore case.
+    and its component contains any of the query's keywords. All tests ignore case. The specimen is
+    part of the join's key, so a keyword never meets the entries of other specimens.
     """
-    specimen = last_word(F.lower("query"))
-    wanted = queries.select("*", F.posexplode(keywords("query")).alias("_place", "_keyword"))
-    wanted = wanted.withColumns(
-        {
-            "_specimen": specimen,
-            "_abbreviation": rule.abbreviation(specimen),
-            "_earlier_keywords": F.slice(keywords("query"), 1, F.col("_place")),
-        }
-    )
-    entries = catalog.select(*DOCUMENT_COLUMNS).where(rule.admits("system"))
-    entries = across_cores(entries, DOC_ID).withColumns(
-        {"_system": F.lower("system"), "_component": F.lower("component")}
-    )
+    asking = queries.where(F.size(keywords("query")) > 0)
+    asking = asking.withColumn("_specimen", last_word(F.lower("query")))
+    wanted = asking.select("*", F.posexplode(keywords("query")).alias("_place", "_keyword"))
+    wanted = wanted.withColumn("_earlier_keywords", F.slice(keywords("query"), 1, F.col("_place")))
+    entries = entries_by_specimen(catalog, asking.select("_specimen").distinct(), rule)
+    entries = entries.withColumn("_component", F.lower("component"))
     return (
-        containment_join(entries, "_component", wanted, "_keyword", _KEYWORD_ANCHOR)
-        .where(F.contains("_system", "_specimen") | F.contains("_system", "_abbreviation"))
+        containment_join(entries, "_component", wanted, "_keyword", _ANCHOR_LENGTH, ["_specimen"])
         # An entry arrives once per keyword that it contains. Keeping the first saves a shuffle.
         .where(~contains_any("_component", "_earlier_keywords"))
         .select(*queries.columns, *DOCUMENT_COLUMNS)
     )
 
 
+def entries_by_specimen(catalog: DataFrame, specimens: DataFrame, rule: SpecimenRule) -> DataFrame:
+    """Each admitted entry, once for every ``_specimen`` that its system holds in either spelling.
+
+    Systems repeat a great deal, so only the distinct ones are searched.
+    """
+    entries = catalog.select(*DOCUMENT_COLUMNS)
+    systems = entries.select("system").distinct().where(rule.admits("system"))
+    spelling = F.explode(F.array("_specimen", rule.abbreviation(F.col("_specimen"))))
+    held = containment_join(
+        systems.withColumn("_system", F.lower("system")),
+        "_system",
+        specimens.withColumn("_spelling", spelling),
+        "_spelling",
+        _ANCHOR_LENGTH,
+    )
+    held, fits = measured(held.select("system", "_specimen").distinct(), "specimens")
+    if fits:
+        return across_cores(entries.join(F.broadcast(held), "system"), DOC_ID)
+    entries = entries.where(F.isnotnull("system") & rule.admits("system"))
+    return Groups.measure(entries, "system").join(entries, held, DOC_ID)
+
+
 def cap(
     matches: DataFrame, key: str, limit: int = MAX_MATCHES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
