@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skiprank import queries
 from skiprank.errors import InputError
 from skiprank.jobs import (
+    data_folder,
     end_to_end,
     featurize,
     ingest,
@@ -46,6 +47,7 @@ JOBS = (
     end_to_end.catalog_to_trained_ranker,
     ingest.audit_files,
     ingest.ingest_catalog_files,
+    ingest.load_catalog_export,
     ingest.ingest_click_files,
     ingest.ingest_pair_files,
     ingest.ingest_feature_files,
@@ -57,6 +59,7 @@ JOBS = (
     featurize.refresh_feature_store,
     featurize.repair_feature_store,
     preferences.publish_training_set,
+    data_folder.publish_data_folder,
     preferences.pair_click_log,
     preferences.clicks_to_training_rows,
     training.fit_scaler,
@@ -65,6 +68,7 @@ JOBS = (
     training.ablate_fields,
     ranking.rank_feature_files,
     ranking.standardize_features,
+    ranking.interleave_rankings,
     ranking.compare_on_pairs,
     ranking.compare_on_clicks,
     streams.stream_click_ingest,
@@ -73,6 +77,7 @@ JOBS = (
     streams.stream_model_monitor,
     streams.stream_click_files_upsert,
     streams.stream_top_results,
+    streams.stream_catalog_index,
     streams.stream_online_ranker,
     query,
 )

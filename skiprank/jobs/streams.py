@@ -7,8 +7,11 @@ Started again on the same output, it goes on with the files that have come since
 from pyspark.sql import DataFrame, SparkSession
 
 from skiprank.operators.ranking import TOP_K
-from skiprank.sources.inputs import read_features
+from skiprank.schemas import CATALOG
+from skiprank.sources.inputs import read_codes, read_features
 from skiprank.sources.models import load_model
+from skiprank.sources.tables import read_table
+from skiprank.streaming.catalog_index import CatalogIndex
 from skiprank.streaming.click_archive import ClickArchive
 from skiprank.streaming.click_sinks import DailyClickRates, ModelMonitor, PreferenceVotes
 from skiprank.streaming.online_ranker import OnlineRanker
@@ -88,6 +91,24 @@ def stream_top_results(
     return follow(spark, features, sink, files_per_batch, every)
 
 
+def stream_catalog_index(
+    spark: SparkSession,
+    catalog: str,
+    revisions: str,
+    output: str,
+    code_phrases: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Index the catalog's terms once, and keep the ``index`` current as revisions arrive.
+
+    Revisions without an id go to ``rejected``. Returns the postings with their frequencies.
+    """
+    index = CatalogIndex(spark, output, read_codes(spark, code_phrases))
+    index.start_from(read_table(spark, catalog, CATALOG))
+    return follow(spark, revisions, index, files_per_batch, every)
+
+
 def stream_online_ranker(
     spark: SparkSession,
     pairs: str,

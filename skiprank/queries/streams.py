@@ -40,6 +40,12 @@ def stream_top_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_top_results(spark, *inputs, new_output(spark))
 
 
+def stream_catalog_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's term index after all streamed revisions, with term and document frequencies."""
+    *inputs, phrases = paths_of(data_dir, "lab_catalog", "catalog_revisions", "code_phrases")
+    return streams.stream_catalog_index(spark, *inputs, new_output(spark), phrases)
+
+
 def stream_online_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model after it has been updated with all streamed preferences."""
     inputs = paths_of(data_dir, "stored_pairs", "feature_rows", "rank_models")

@@ -1,8 +1,9 @@
 """DuckDB statements of what the streaming jobs have stored once all rows have arrived."""
 
+from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.files_sql import BUILD_PREFERENCE_PAIRS
 from skiprank.queries.models_sql import RANK_WITH_SAVED_MODEL
-from skiprank.queries.shared_sql import LOG_PAIRS, SCORES, both_ends, credit
+from skiprank.queries.shared_sql import LOG_PAIRS, SCORES, both_ends, credit, spelled, tokens
 
 STREAM_CLICK_INGEST = """
 SELECT DISTINCT list_id, position, query, loinc_num, clicked, shown_at, logged_at,
@@ -43,3 +44,11 @@ FROM ({BUILD_PREFERENCE_PAIRS}) JOIN newest USING (file_id)
 """
 
 STREAM_TOP_RESULTS = f"SELECT * EXCLUDE (long_common_name) FROM ({RANK_WITH_SAVED_MODEL})"
+
+STREAM_CATALOG_INDEX = f"""
+WITH merged AS ({CATALOG_UPSERT}),
+    terms AS (SELECT unnest({tokens("combined_text")}) AS term, loinc_num FROM {spelled("merged")})
+SELECT term, loinc_num, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+    ln((1 + (SELECT count(*) FROM merged)) / (1 + df)) + 1 AS idf
+FROM terms GROUP BY term, loinc_num
+"""

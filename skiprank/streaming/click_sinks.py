@@ -24,7 +24,7 @@ from skiprank.schemas import (
     schema_of,
 )
 from skiprank.streaming.click_archive import ClickArchive, ListArchive
-from skiprank.streaming.keyed_table import KeyedTable
+from skiprank.streaming.stored_table import StoredTable
 
 
 class DailyClickRates:
@@ -38,7 +38,7 @@ class DailyClickRates:
         schema = schema_of(
             shown_day=DATE, query=STRING, shown=LONG, clicks=LONG, click_rate=DOUBLE, late_rows=LONG
         )
-        self._table = KeyedTable(spark, f"{folder}/rates", schema, ["shown_day", "query"])
+        self._table = StoredTable(spark, f"{folder}/rates", schema, ["query"], day="shown_day")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("late")
@@ -71,7 +71,7 @@ class PreferenceVotes:
         self.folder = folder
         self._archive = ListArchive(spark, folder)
         schema = schema_of(**PREFERENCE_TYPES, votes=LONG, last_logged_at=UTC_TIME)
-        self._table = KeyedTable(spark, f"{folder}/votes", schema, PREFERENCE)
+        self._table = StoredTable(spark, f"{folder}/votes", schema, PREFERENCE)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         logged_at = F.greatest("preferred_logged_at", "not_preferred_logged_at")
@@ -103,7 +103,7 @@ class ModelMonitor:
         self._archive = ListArchive(spark, folder)
         # Credits are multiples of a half, so their sums are exact in any order.
         schema = schema_of(shown_day=DATE, pairs=LONG, model_credit=DOUBLE, baseline_credit=DOUBLE)
-        self._table = KeyedTable(spark, f"{folder}/days", schema, ["shown_day"])
+        self._table = StoredTable(spark, f"{folder}/days", schema, ["shown_day"], day="shown_day")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         day, pairs = F.col("preferred_shown_at").cast(DATE), F.col("pairs")

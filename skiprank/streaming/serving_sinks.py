@@ -22,7 +22,7 @@ from skiprank.schemas import (
 )
 from skiprank.sources.csv_files import CsvFiles, delivered
 from skiprank.sources.file_formats import CLICK_FOLDER, click_records
-from skiprank.streaming.keyed_table import KeyedTable
+from skiprank.streaming.stored_table import StoredTable
 
 _VERSION = ["file_name", "modified_at", "file_id"]
 
@@ -36,7 +36,7 @@ class TopResults:
         self.input_schema = schema_of(query=STRING, loinc_num=STRING, **features)
         self._model, self._k = model, k
         schema = schema_of(query=STRING, position=LONG, loinc_num=STRING, ranking_score=DOUBLE)
-        self._table = KeyedTable(spark, f"{folder}/top_results", schema, ["query"])
+        self._table = StoredTable(spark, f"{folder}/top_results", schema, ["query"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         scored = self._model.with_score(batch).select("query", DOC_ID, SCORE)
@@ -66,7 +66,7 @@ class NewestFilePairs:
             label=LONG,
             modified_at=UTC_TIME,
         )
-        self._table = KeyedTable(spark, f"{folder}/pairs", schema, ["file_name"])
+        self._table = StoredTable(spark, f"{folder}/pairs", schema, ["file_name"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         files = delivered(batch, CLICK_FOLDER)

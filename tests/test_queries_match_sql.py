@@ -25,11 +25,14 @@ SIZE_AWARE = [
     "click_rank_metrics",
     "document_click_lift",
     "export_ranked_files",
+    "interleave_rankings",
     "long_text_search",
     "match_candidates",
     "merge_workbooks",
+    "model_pair_accuracy",
     "pair_counts",
     "position_bias_estimate",
+    "publish_data_folder",
     "rank_agreement",
     "refresh_feature_store",
     "repair_feature_store",

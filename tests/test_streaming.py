@@ -14,17 +14,18 @@ from skiprank.errors import InputError
 from skiprank.jobs import streams
 from skiprank.queries import streams_sql
 from skiprank.queries.pairs_sql import BUILD_DIFFERENCE_DATASET
-from skiprank.queries.tables import load, path_of, paths_of, saved_model
-from skiprank.schemas import FEATURES, LONG, STRING, diff_name, schema_of
+from skiprank.queries.tables import code_book, load, path_of, paths_of, saved_model
+from skiprank.schemas import FEATURES, LONG, REVISIONS, diff_name, schema_of
 from skiprank.sources.models import load_model
 from skiprank.sources.snapshots import snapshots
+from skiprank.streaming.catalog_index import CatalogIndex
 from skiprank.streaming.click_archive import ClickArchive
 from skiprank.streaming.click_sinks import DailyClickRates, ModelMonitor, PreferenceVotes
-from skiprank.streaming.keyed_table import KeyedTable
 from skiprank.streaming.online_ranker import OnlineRanker
 from skiprank.streaming.runner import follow
 from skiprank.streaming.serving_sinks import NewestFilePairs, TopResults
-from tests.support import assert_same_table, duck, frame, tuples
+from skiprank.streaming.stored_table import StoredTable
+from tests.support import assert_same_table, duck, frame, settings, tuples, write_table
 from tests.svm_bounds import lower_bound
 
 # For each sink: the table it follows, what else it takes, and what it must hold in the end.
@@ -36,6 +37,7 @@ SINKS = {
     NewestFilePairs: ("csv_files", [], streams_sql.STREAM_CLICK_FILES_UPSERT),
     TopResults: ("feature_rows", ["model"], streams_sql.STREAM_TOP_RESULTS),
 }
+COUNTS = schema_of(key=LONG, n=LONG)
 
 
 class FailsAfterWriting:
@@ -90,6 +92,10 @@ def test_ten_batches_with_late_rows_read_only_the_days_they_touch(spark, tiny_ta
             file.write_bytes(b"not a Parquet file")
         pq.write_table(batch, tmp_path / f"{number}.parquet")
         votes.update(spark.read.parquet(f"{tmp_path}/{number}.parquet"), number)
+        if number == 6:
+            # A restart, after which Spark hands in the last batch again.
+            votes = PreferenceVotes(spark, str(tmp_path))
+            votes.update(spark.read.parquet(f"{tmp_path}/{number}.parquet"), number)
         for file, content in untouched.items():
             file.write_bytes(content)
     assert len(untouched) > 20
@@ -132,32 +138,61 @@ def test_a_small_batch_does_not_cost_a_refit(spark, odd, tmp_path):
     assert list(after.weight) == list(before.weight) and after.pairs[0] == before.pairs[0] + 1
 
 
-def test_a_keyed_table_replaces_changed_keys_and_rewrites_itself_now_and_then(spark, tmp_path):
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def counter(spark, folder):
+    """A table that counts keys, and a function that hands it a batch of them."""
+    table = StoredTable(spark, str(folder), COUNTS, ["key"])
 
-    schema = schema_of(key=STRING, n=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=2)
+    def count(batch_id, keys):
+        ones = frame(spark, [(key, 1) for key in keys], COUNTS)
+        table.upsert(batch_id, ones, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+
+    return table, count
+
+
+def test_a_stored_table_is_plain_parquet_and_a_batch_rewrites_only_its_files(spark, tmp_path):
+    table, count = counter(spark, tmp_path)
     assert tuples(table.read()) == []
-    for batch_id, keys in [(0, "ab"), (1, "b"), (1, "b"), (2, ""), (3, "bc"), (4, "c")]:
-        table.upsert(batch_id, frame(spark, [(key, 1) for key in keys], schema), summed)
-    assert tuples(table.read()) == [("a", 1), ("b", 3), ("c", 2)]
-    tags = [snapshot.tag for snapshot in snapshots(spark, f"{tmp_path}/_batches")]
-    assert tags == ["full", "changes", "changes", "full", "changes"]
-
-
-def test_small_changes_are_combined_in_tiers_and_leave_a_large_table_alone(spark, tmp_path):
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    schema = schema_of(key=LONG, n=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=1)
-    batches = [range(100), [1, 2], [2, 100], [3], [1], [2]]
-    for batch_id, keys in enumerate(batches):
-        table.upsert(batch_id, frame(spark, [(key, 1) for key in keys], schema), summed)
-    assert tuples(table.read()) == [(key, sum(key in b for b in batches)) for key in range(101)]
-    written = snapshots(spark, f"{tmp_path}/_batches")
-    assert [spark.read.parquet(part.path).count() for part in written] == [100, 2, 3, 1, 4, 1]
+    count(0, range(100))
+    before = list(tmp_path.glob("*.parquet"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        for batch_id, keys in [(1, [7]), (1, [7]), (2, []), (3, [7])]:
+            count(batch_id, keys)
+    expected = [(key, 3 if key == 7 else 1) for key in range(100)]
+    assert tuples(table.read()) == expected
+    stored = pq.read_table(tmp_path).to_pandas()
+    assert sorted(zip(stored.key, stored.n, strict=True)) == expected
+    rewritten = [file for file in before if set(pq.read_table(file)["batch_id"].to_pylist()) != {0}]
+    assert len(before) > 1 and len(rewritten) == 1
+
+
+def test_a_batch_that_stopped_between_two_files_is_completed_by_its_replay(spark, tmp_path):
+    _, count = counter(spark, tmp_path)
+    count(0, range(100))
+    unreached = {file: file.read_bytes() for file in sorted(tmp_path.glob("*.parquet"))[::2]}
+    count(1, range(50))
+    for file, content in unreached.items():
+        file.write_bytes(content)
+    restarted, count = counter(spark, tmp_path)
+    count(1, range(50))
+    assert tuples(restarted.read()) == [(key, 1 + (key < 50)) for key in range(100)]
+    with pytest.raises(InputError, match="lacks the batches"):
+        counter(spark, tmp_path / "lost")[1](2, [1])
+
+
+def test_the_catalog_index_follows_revisions_in_any_order_and_over_a_stop(spark, odd, tmp_path):
+    def make_sink():
+        index = CatalogIndex(spark, f"{tmp_path}/out", code_book(spark, odd))
+        index.start_from(load(spark, odd, "lab_catalog"))
+        return index
+
+    feed = tuples(load(spark, odd, "catalog_revisions"))
+    nameless = [(-n, *feed[0][1:3], None, *feed[0][4:]) for n in (3, 2, 1)]
+    revisions = write_table(tmp_path / "revisions.parquet", feed + nameless * 2, REVISIONS)
+    result = follow_with_a_stop(spark, revisions, f"{tmp_path}/in", make_sink, 0.3)
+    expected = duck(odd).sql(streams_sql.STREAM_CATALOG_INDEX).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    assert tuples(make_sink().result(["blood"])) == tuples(result.where("term = 'blood'")) != []
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected").drop("batch_id")) == nameless
 
 
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
