@@ -12,6 +12,8 @@ import numpy as np
 
 from skiprank.llm.arrays import ranges
 
+SCORE_LIMIT = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class BitSlicedIndex:
@@ -32,20 +34,26 @@ class BitSlicedIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row and inner product of each query's ``k`` best rows among those it is allowed.
 
-        Rows that tie at the boundary are taken in the order of the index.
+        Rows that tie at the boundary are taken in the order of the index. The choice is exact for
+        products of any size, but those beyond ``SCORE_LIMIT`` are returned as that.
         """
-        sums, constants = self._weighted_sums(queries)
+        sums = self._weighted_sums(queries)
         above, tied = _top_rows(sums, bitmap(allowed), k)
         tied_query, tied_row = _set_bits(tied)
         taken = ranges(0, _count(tied)) < (k - _count(above))[tied_query]
         query, row = np.hstack([_set_bits(above), (tied_query[taken], tied_row[taken])])
 
-        digits = sums[:64, query, row // 64] >> (row % 64).view(np.uint64) & 1
-        values = (digits << np.arange(len(digits), dtype=np.uint64)[:, None]).sum(axis=0)
-        # Both terms may wrap around, but a score that fits in 64 bits comes out exact.
-        return query, row, values.view(np.int64) + constants[query]
-
-    def _weighted_sums(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        digits = sums[:, query, row // 64] >> (row % 64).view(np.uint64) & 1
+        # Python's integers take over where those of 64 bits might wrap around.
+        largest = 2 ** len(self.slices) - 1
+        bound = np.abs(queries).astype(float) @ (np.abs(self.lowest) + 2.0 * largest)
+        kind = np.int64 if bound.max() < 2.0**62 else object
+        weights, places = queries.astype(kind), np.arange(len(digits)).astype(kind)
+        constants = weights @ self.lowest.astype(kind) + np.minimum(weights, 0).sum(axis=1) * largest
+        scores = (digits.astype(kind) << places[:, None]).sum(axis=0) + constants[query]
+        return query, row, scores.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
+
+    def _weighted_sums(self, queries: np.ndarray) -> np.ndarray:
         """Every row's score for every query as slices, less a constant per query.
 
         A weight multiplies by shifting and adding. A negative one takes the column's complement,
@@ -65,8 +73,7 @@ class BitSlicedIndex:
             if most := has_bit.sum(axis=1).max():
                 chosen = np.sort(np.where(has_bit, term_of, 2 * dimensions))[:, :most]
                 sums = _add(sums, _add_all(terms.take(chosen.T, axis=1)))
-        constants = queries @ self.lowest + np.minimum(queries, 0).sum(axis=1) * (2**digits - 1)
-        return sums, constants
+        return sums
 
 
 def bitmap(flags: np.ndarray) -> np.ndarray:

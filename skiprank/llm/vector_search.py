@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiprank.llm.arrays import changes, portions, ranges
-from skiprank.llm.bit_slices import BitSlicedIndex
+from skiprank.llm.bit_slices import SCORE_LIMIT, BitSlicedIndex
 from skiprank.plans.groups import top_k
 from skiprank.plans.limits import task_count
 from skiprank.plans.tasks import apply_per_group
@@ -23,6 +23,8 @@ _INDEX = "block long, ids array<long>, lowest array<long>, slices binary"
 _HITS = "query_id long, vec_id long, score long"
 # The queries that are summed together touch about this many bytes of bitmaps.
 _WORKING_BYTES = 2**22
+# Blocks are made smaller to keep all cores busy, but not smaller than this.
+_LEAST_BLOCK_ROWS = 4096
 
 
 def top_inner_products(
@@ -32,32 +34,31 @@ def top_inner_products(
     scale: float = 64,
     skip_own: bool = True,
     block_values: int = 2**20,
-    batch_queries: int = 512,
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts
     as ``floor(scale * x)``, and the score is the integer inner product. Ties go to the smaller id.
-    With ``skip_own`` a query does not find its own id. A block holds about ``block_values``
-    components, and a task searches it for about ``batch_queries`` queries at a time.
+    With ``skip_own`` a query does not find its own id. A block of candidates and a batch of queries
+    each hold up to about ``block_values`` components.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    its squared length is 2**62 or more, so that scores could overflow. Shorter vectors are padded
-    with zeros. Of the rows that share an id, the one with the least vector stands for all. An
-    empty table on either side gives no rows.
+    A row takes no part if its id or vector is null, or if a component is null or not finite.
+    Shorter vectors are padded with zeros. Of the rows that share an id, the one with the least
+    vector stands for all. An empty table on either side gives no rows. The search fails if a
+    quantised component exceeds 62 bits, or a score that is to be returned exceeds 63.
     """
     queries, candidates = _quantised(queries, scale), _quantised(candidates, scale)
     rows, longest = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = longest or 1
-    blocks = max(1, math.ceil(rows / max(64, block_values // dimensions)))
-    batches = max(1, math.ceil(queries.count() / batch_queries))
+    tasks, side = task_count(candidates.sparkSession), max(64, block_values // dimensions)
+    blocks = max(1, math.ceil(rows / side), min(2 * tasks, rows // _LEAST_BLOCK_ROWS))
+    batches = max(1, math.ceil(queries.count() / side))
 
     dealt = candidates.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
     index = _indexed(dealt, dimensions).withColumn("batch", _each_of(batches))
     queries = queries.withColumn("batch", F.pmod(F.xxhash64("id"), batches))
     queries = queries.withColumn("block", _each_of(blocks))
 
-    tasks = task_count(index.sparkSession)
     index, queries = (
         side.repartition(tasks, "block", "batch").groupBy("block", "batch")
         for side in (index, queries)
@@ -66,17 +67,20 @@ def top_inner_products(
         lambda block, batch: _search_block(block, batch, k, skip_own), _HITS
     )
     best = top_k(hits, "query_id", [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    overflow = F.raise_error(F.format_string("a score of query %d exceeds 63 bits", "query_id"))
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(overflow)
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
 
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    # Null, infinite and not-a-number components all fail this comparison too.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda squares, x: squares + x * x) < 2.0**62
-    return vectors.where(F.isnotnull("vec_id") & usable).select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
-    )
+    def whole(x: Column) -> Column:
+        overflow = F.raise_error(F.format_string("vector %s exceeds 62 bits a component", "vec_id"))
+        return F.when(F.abs(x * scale) < 2.0**62, F.floor(x * scale)).otherwise(overflow)
+
+    components = F.col("embedding").cast("array<double>")
+    usable = F.isnotnull("vec_id") & F.forall(components, lambda x: F.abs(x) < math.inf)
+    vector = F.transform(components, whole).alias("vector")
+    return vectors.where(usable).select(F.col("vec_id").cast("long").alias("id"), vector)
 
 
 def _each_of(count: int) -> Column:

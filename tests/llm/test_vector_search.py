@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from skiprank.llm import queries
 from skiprank.llm.bit_slices import BitSlicedIndex
@@ -30,7 +31,7 @@ def test_many_blocks_with_odd_rows_equal_brute_force(spark):
     chance = random.Random(1)
     usable = {n: [chance.randrange(-40, 40) / 128 for _ in range(4)] for n in range(200)}
     usable |= {n: usable[0] for n in range(200, 300)} | {300: [], 310: [0.5], -10: [2.0**20] * 4}
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 400)]
     rows += [(None, [1.0]), (10, usable[10]), (20, [9.0])]
     vectors = frame(spark, [(*row, "clashes") for row in rows], SCHEMA)
@@ -46,10 +47,24 @@ def test_many_blocks_with_odd_rows_equal_brute_force(spark):
             sorted(set(usable) - {query}, key=lambda n: (-score(query, n), n))[:5], 1
         )
     ]
-    found = top_inner_products(vectors, vectors, k=5, block_values=256, batch_queries=100)
+    found = top_inner_products(vectors, vectors, k=5, block_values=256)
     assert tuples(found) == expected
 
 
+def test_large_vectors_take_part_and_only_a_real_overflow_fails(spark):
+    def search(query, k, *candidates):
+        vectors = frame(spark, [(n, v, None) for n, v in enumerate([query, *candidates])], SCHEMA)
+        return tuples(top_inner_products(vectors.where("vec_id = 0"), vectors, k), "vec_id", "score")
+
+    assert search([1.0, 1.0], 1, [4e7, 0.0], [2.0, 2.0]) == [(1, 64 * 64 * 40_000_000)]
+    large = 2.0**40
+    assert search([large, large], 1, [large, -large], [-large, -large]) == [(1, 0)]
+    with pytest.raises(SparkRuntimeException, match="score of query 0 exceeds"):
+        search([large], 1, [large])
+    with pytest.raises(SparkRuntimeException, match="vector 1 exceeds"):
+        search([1.0], 1, [1e30])
+
+
 def test_few_or_no_candidates(spark):
     two = frame(spark, [(1, [1.0], None), (2, [-1.0], None)], SCHEMA)
     assert tuples(top_inner_products(two.limit(1), two, skip_own=False)) == [
