@@ -8,7 +8,8 @@ number t of slots every source has had more than ``w * t - 1`` and fewer than ``
 
 Weights are whole shares of a period, which may be as long as the corpus and after which the schedule
 repeats. The period is scheduled in segments, side by side, with the result of going slot by slot.
-Every row then finds its slot from its rank within its source.
+The work per slot grows with the logarithm of the number of sources. Every row then finds its slot
+from its rank within its source.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skiprank.errors import InputError
 from skiprank.functions.draws import DEFAULT_SEED, draw
-from skiprank.llm.columns import let
+from skiprank.llm.priority_queues import serve_least_first
 from skiprank.plans.groups import with_ordinal
 from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize, materialize_with
@@ -131,89 +132,68 @@ def _timetable(active: DataFrame, period: int, count: int, horizon: int) -> Data
     """The ``ticket`` that is served at each ``offset`` of the period, up to ``horizon``."""
     # Each lane hands at most one block to the next segment, so no step has more rows than slots.
     length = max(_SEGMENT_SLOTS, count)
-    slots = materialize(_slots(active, period, count, horizon, length), "slots")
-    steps = F.sort_array(F.collect_list(F.struct("offset", "released"))).released.alias("steps")
-    segments = slots.repartition(task_count(active.sparkSession), "segment").groupBy("segment")
-    segments = segments.agg(steps).join(shuffled(_carried(slots, count, length)), "segment", "left")
-    served = _earliest_deadlines(F.coalesce("waiting", _no_tickets()), F.col("steps"))
-    served = segments.select("segment", F.posexplode(served).alias("step", "ticket"))
-    offset = F.col("segment") * length + F.col("step")
-    return lookup_table(served.select("ticket", offset.alias("offset")), "timetable")
+    events = materialize(_events(active, period, count, horizon, length), "events")
+    carried = _carried(events, count, length).withColumn("time", F.col("queue") * length)
+    served = serve_least_first(events.drop("room").unionByName(carried), length + count)
+    return lookup_table(served.select("ticket", F.col("time").alias("offset")), "timetable")
 
 
-def _slots(active: DataFrame, period: int, count: int, horizon: int, length: int) -> DataFrame:
-    """Each ``offset`` with its ``segment``, the tickets ``released`` at it, and its ``room``.
+def _events(active: DataFrame, period: int, count: int, horizon: int, length: int) -> DataFrame:
+    """Every slot and every release of a ``ticket``, at its ``time``. Each segment is a ``queue``.
 
     No slot is idle, so the length of the queue follows from the releases alone. ``room`` is the
     least length that it has after this or any later slot of the segment.
     """
     spark, share, beat = active.sparkSession, F.col("share"), F.col("beat")
-    segments = spark.range(0, -(-horizon // length), 1, task_count(spark)).toDF("segment")
-    start = F.col("segment") * length
+    cell, time, is_slot = F.col("id"), F.col("time"), F.isnull("ticket")
+    start = F.col("queue") * length
     borders = {"first": start, "end": F.least(start + length, F.lit(horizon))}
-    spans = segments.crossJoin(F.broadcast(active.select("number", "share"))).withColumns(
-        {name: _div(_wide(slot) * share + period - 1, period) for name, slot in borders.items()}
+    spans = (
+        spark.range(0, -(-horizon // length) * count, 1, task_count(spark))
+        .select(_div(cell, count).alias("queue"), (cell % count + 1).alias("number"))
+        .join(lookup_table(active.select("number", "share"), "lane-shares"), "number")
+        .withColumns({n: _div(_wide(at) * share + period - 1, period) for n, at in borders.items()})
     )
-    backlogs = spans.groupBy("segment").agg((F.sum("first") - start).alias("backlog"))
+    backlogs = spans.groupBy("queue").agg((F.sum("first") - start).alias("backlog"))
     releases = (
         spans.where(F.col("first") < F.col("end"))
         .withColumn("beat", F.explode(F.sequence("first", F.col("end") - 1)))
-        .groupBy(_release(beat, share, period).alias("offset"))
-        .agg(F.collect_list(_ticket(beat, period, count)).alias("released"))
+        .select(_release(beat, share, period), _ticket(beat, period, count))
+        .toDF("time", "ticket")
     )
-    in_segment, released = Window.partitionBy("segment"), F.coalesce("released", _no_tickets())
-    growth = F.sum(F.size("released") - 1).over(in_segment.orderBy("offset"))
-    room = F.min("queued").over(in_segment.orderBy(F.desc("offset")))
+    in_segment = Window.partitionBy("queue")
+    growth = F.sum(F.when(is_slot, -1).otherwise(1)).over(in_segment.orderBy(time))
+    room = F.min("queued").over(in_segment.orderBy(time.desc()))
     return (
-        spark.range(horizon)
-        .toDF("offset")
-        .join(shuffled(releases), "offset", "left")
-        .withColumns({"segment": _div(F.col("offset"), length), "released": released})
-        .join(shuffled(backlogs), "segment")
+        releases.unionByName(spark.range(horizon).toDF("time"), allowMissingColumns=True)
+        .withColumn("queue", _div(time, length))
+        .join(shuffled(backlogs), "queue")
         .withColumn("queued", F.col("backlog") + growth)
-        .select("segment", "offset", "released", room.alias("room"))
+        .select("queue", time, "ticket", room.alias("room"))
     )
 
 
-def _carried(slots: DataFrame, count: int, length: int) -> DataFrame:
-    """The tickets that are ``waiting`` when each ``segment`` begins.
+def _carried(events: DataFrame, count: int, length: int) -> DataFrame:
+    """Each ``ticket`` that is waiting when the segment of a ``queue`` begins.
 
     Only those released before that border and due after it can be. They yield to all other tickets,
-    so whenever the queue shrinks to n, the n latest of them remain.
+    so whenever the queue shrinks to n, the n latest of them remain. That is again a queue: the
+    places at the border are given out from the last, each to the latest ticket with that much room.
     """
-    segment, last = F.col("segment"), _div(_div(F.col("ticket"), count) - 1, length)
-    lows = slots.groupBy((segment + 1).alias("border")).agg(F.min("room").alias("low"))
+    segment, last = F.col("queue"), _div(_div(F.col("ticket"), count) - 1, length)
+    lows = events.groupBy((segment + 1).alias("border")).agg(F.min("room").alias("low"))
     low = F.when(F.col("border") == segment + 1, F.col("room")).otherwise(F.col("low"))
-    crossings = (
-        slots.select("segment", "offset", "room", F.explode("released").alias("ticket"))
-        .where(segment < last)
+    claim, place = (-F.col("room"), -F.col("ticket")), (-F.col("place").cast("long"), F.lit(None))
+    contests = (
+        events.where(segment < last)
         .withColumn("border", F.explode(F.sequence(segment + 1, last)))
         .join(shuffled(lows), "border")
         .withColumn("room", F.min(low).over(Window.partitionBy("ticket").orderBy("border")))
-        .repartition(task_count(slots.sparkSession), "border")
+        .withColumn("place", F.row_number().over(Window.partitionBy("border").orderBy("ticket")))
+        .select("border", F.stack(F.lit(2), *claim, *place))
+        .toDF("queue", "time", "ticket")
     )
-
-    def admit(waiting: Column, new: Column) -> Column:
-        latest_first = F.sort_array(F.array_append(waiting, new.ticket), asc=False)
-        return F.slice(latest_first, 1, new.room.cast("int"))
-
-    arrivals = F.sort_array(F.collect_list(F.struct("offset", "ticket", "room")))
-    waiting = F.aggregate(arrivals, _no_tickets(), admit)
-    return crossings.groupBy("border").agg(waiting).toDF("segment", "waiting")
-
-
-def _earliest_deadlines(waiting: Column, steps: Column) -> Column:
-    """The ticket that each slot serves, given the tickets that each of them releases."""
-
-    def fill(state: Column, released: Column) -> Column:
-        def award(queue: Column) -> Column:
-            won = F.array_append(state.won, F.element_at(queue, -1))
-            return F.struct(F.slice(queue, 1, F.size(queue) - 1).alias("queue"), won.alias("won"))
-
-        return let(F.sort_array(F.concat(state.queue, released), asc=False), award)
-
-    start = F.struct(waiting.alias("queue"), _no_tickets().alias("won"))
-    return F.aggregate(steps, start, fill).won
+    return serve_least_first(contests, count).select("queue", (-F.col("ticket")).alias("ticket"))
 
 
 def _first_gap(active: DataFrame, timetable: DataFrame, period: int, count: int) -> int:
@@ -229,10 +209,6 @@ def _ticket(beat: Column, period: int, count: int) -> Column:
     return _deadline(beat, F.col("share"), period) * count + F.col("number") - 1
 
 
-def _no_tickets() -> Column:
-    return F.array().cast("array<long>")
-
-
 def _release(block: Column, share: Column, period: int) -> Column:
     return _div(_wide(block) * period, share)
 

@@ -1,7 +1,9 @@
 """The mix is the earliest-deadline schedule, and never strays a block from the weights."""
 
+import heapq
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skiprank.errors import InputError
+from skiprank.llm import priority_queues, queries
 from skiprank.llm.mixing import damped_shares, interleave
 from tests.support import frame, settings, tuples
 
@@ -90,6 +93,42 @@ def test_segments_join_up_to_the_sequential_schedule(spark, sizes):
     assert tuples(mix.where("in_mix"), "position", "source") == list(enumerate(order))
 
 
+def test_halved_queues_serve_what_a_heap_serves(spark, monkeypatch):
+    monkeypatch.setattr(priority_queues, "SHORT_QUEUE", 8)
+    chance, events, expected = random.Random(1), [], []
+    for queue in range(20):
+        own = [(chance.randrange(60), ticket) for ticket in range(chance.randrange(60))]
+        own += [(time, None) for time in chance.sample(range(60), chance.randrange(60))]
+        waiting, events = [], events + [(queue, *event) for event in own]
+        for time, ticket in sorted(own, key=lambda event: (event[0], event[1] is None)):
+            if ticket is not None:
+                heapq.heappush(waiting, ticket)
+            elif waiting:
+                expected.append((queue, time, heapq.heappop(waiting)))
+    events = frame(spark, events, "queue long, time long, ticket long")
+    assert tuples(priority_queues.serve_least_first(events, 60)) == expected
+
+
+def test_thousands_of_sources_get_the_sequential_schedule(spark):
+    shares = {f"s{n:04}": 1 + n % 4 + 3000 * (n == 7) for n in range(3000)}
+    period, released = sum(shares.values()), defaultdict(list)
+    for source, share in shares.items():
+        for block in range(share):
+            released[block * period // share].append((-(-(block + 1) * period // share), source))
+    waiting, order = [], []
+    for slot in range(period):
+        for block in released[slot]:
+            heapq.heappush(waiting, block)
+        order.append((slot, heapq.heappop(waiting)[1]))
+    mix = interleave(corpus(spark, **shares), frame(spark, list(shares.items()), SHARES))
+    assert tuples(mix.where("in_mix"), "position", "source") == order
+
+
+def test_the_query_gives_every_document_its_own_position(spark, tiny_tables):
+    positions = tuples(queries.source_schedule(spark, tiny_tables).dropna(subset="slot"), "position")
+    assert len(set(positions)) == queries.load(spark, tiny_tables, "documents").count()
+
+
 def test_a_hot_source_is_ranked_by_many_tasks(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
