@@ -3,13 +3,18 @@
 Each paragraph earns points for its length and its commas, and passes them to its ancestors, less
 with every level. A container's points are discounted by the share of its text that is in links.
 The best container is kept, together with the siblings that look like its continuation.
+
+An element's class and id weigh its points. A name that says what it is, such as 'sidebar', leaves it
+none while the page has other prose. A name that only hints, such as 'social-impact', leaves it a
+tenth, and what the element holds then decides whether it stays in the article.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +30,7 @@ _CONTAINERS = frozenset(
     "ul ol dl table thead tbody tfoot tr td th hr".split()
 )
 _BLOCKS = _PARAGRAPHS | _FURNITURE | _CONTAINERS
+_TABLE_ROWS = frozenset("thead tbody tfoot tr th".split())
 _UNSEEN = frozenset(
     "title script style noscript template svg iframe object video audio canvas "
     "button select textarea".split()
@@ -40,14 +46,17 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that speak against an element, and for it.
+# Words in a class, id or role that speak against an element.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
+    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog disqus "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "footer gdpr masthead menu modal nav navbar navigation newsletter pager pagination popup "
+    "promo replies reply sidebar signup sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words that do so by themselves, but only hint when other words stand beside them.
+_AMBIGUOUS_WORDS = frozenset("alert foot header notice related share sharing social".split())
+# Page builders call every box a widget, the article's too.
+_HINT_WORDS = _AMBIGUOUS_WORDS | {"widget"}
 # Names that are written as one word, such as 'commentlist' or 'leftsidebar'.
 _FURNITURE_COMPOUND = re.compile(
     r"(?:adsby|advert|breadcrumb|comment(?!ar[yi])|cookie|footer|kommentar|sidebar).*"
@@ -58,7 +67,7 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as 'has-sidebar', 'tag-cookies' or 'comments-open' does not say what its element is.
 _DESCRIBES_OTHERS = re.compile(
-    r"(?<!\S)(?:(?:tag|category)-\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
+    r"(?<!\S)(?:(?:tag|category)-\S*|\S*[-_](?:open|closed|enabled|disabled|free)(?!\S))"
     r"|(?<![^\s_-])(?:has|with|no)[-_]\S*"
 )
 # Headings that announce reader comments or other articles.
@@ -69,15 +78,20 @@ _APPENDIX_HEADING = re.compile(
     re.IGNORECASE,
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = re.compile(r"[.!?…。！？]\W{0,2}\Z")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits as a number. Eight already lie beyond Unicode.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # What a paragraph's parent, grandparent and further ancestors get of its points.
 _INHERITANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_HINTED_WEIGHT = 0.1
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.7
 _PROSE_LINK_DENSITY = 0.25
+# A block is prose from the first length on if it ends like a sentence, and from the second anyway.
+_SENTENCE_CHARS, _PROSE_CHARS = 20, 80
+_NAME_CHARS = 30
 
 
 def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:
@@ -87,6 +101,7 @@ def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:
     are left out. Character references are decoded, and all white space becomes single spaces. The
     text is empty if the html is null or holds no article. Unclosed and stray tags are tolerated.
     Each row is handled by itself where it is read, so repeated rows stay and nothing is shuffled.
+    An empty table gives no rows.
     """
 
     @F.arrow_udf("string")
@@ -102,6 +117,7 @@ def main_text(html: str) -> str:
     page.close()
     _mark_appendices(page)
     _mark_furniture(page)
+    _mark_remarks(page)
     blocks = [block for block in page.blocks if not block.element.dropped]
     _measure(page.elements, blocks)
     for block in blocks:
@@ -114,16 +130,24 @@ def main_text(html: str) -> str:
     for element in page.elements:
         if element.parent in kept and not element.is_link_list():
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.element in kept)
+    article = [block for block in blocks if block.element in kept]
+    harmless = best.doubts | _house_words(article)
+    return " ".join(block.text for block in article if block.element.doubts <= harmless)
 
 
 @dataclass(eq=False)
 class _Element:
-    """A block element. ``chars`` and ``linked`` count the text below it, and that in links."""
+    """A block element. ``chars``, ``linked`` and ``prose`` count the text and blocks below it.
+
+    ``names`` has the words of each of its classes and roles, and ``slug`` those of its id.
+    ``doubts`` are the words that hint against it or an ancestor. ``ends`` are its first two blocks
+    and its last two.
+    """
 
     tag: str
     parent: "_Element | None"
-    words: frozenset[str] = frozenset()
+    names: tuple[frozenset[str], ...] = ()
+    slug: frozenset[str] = frozenset()
     in_article: bool = False
     holds_main: bool = False
     holds_title: bool = False
@@ -132,7 +156,13 @@ class _Element:
     dropped: bool = False
     chars: int = 0
     linked: int = 0
+    prose: int = 0
     points: float = 0.0
+    doubts: frozenset[str] = frozenset()
+    ends: list["_Block"] = field(default_factory=list)
+
+    def __post_init__(self):
+        self.words = self.slug.union(*self.names)
 
     def link_density(self) -> float:
         return self.linked / max(self.chars, 1)
@@ -145,26 +175,39 @@ class _Element:
         is_header = self.tag == "header" or bool(self.words & {"header", "headline", "title"})
         return is_header and (self.in_article or bool(self.words & _ARTICLE_WORDS))
 
+    def weight(self) -> float:
+        return _HINTED_WEIGHT if self.doubts else 1
+
     def score(self) -> float:
-        weight = (3 if self.in_article else 1) * (1.5 if self.words & _CONTENT_WORDS else 1)
-        return self.points * weight * (1 - self.link_density())
+        bonus = (3 if self.in_article else 1) * (1.5 if self.words & _CONTENT_WORDS else 1)
+        return self.points * bonus * (1 - self.link_density())
 
 
 @dataclass
 class _Block:
-    """A run of text between block tags."""
+    """A run of text between block tags. A ``lead_in`` is a few marked-up words at its start."""
 
     element: _Element
     text: str
+    number: int
+    lead_in: bool
     linked: int = 0
 
     @property
     def chars(self) -> int:
         return len(self.text) - self.text.count(" ")
 
+    @property
+    def is_prose(self) -> bool:
+        if self.element.tag in _HEADINGS or self.linked > _MENU_LINK_DENSITY * len(self.text):
+            return False
+        is_sentence = _SENTENCE_END.search(self.text[-3:])
+        return len(self.text) >= (_SENTENCE_CHARS if is_sentence else _PROSE_CHARS)
+
     def pass_points(self) -> None:
         commas = sum(map(self.text.count, ",，、،"))
         points = min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + commas
+        points *= self.element.weight()
         ancestor = self.element.parent if self.element.tag in _PARAGRAPHS else self.element
         for part in _INHERITANCE:
             if ancestor is None:
@@ -179,8 +222,10 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [_Element("html", None)], []
-        # Per open tag: its name, the block element that it lies in, and whether it hides its text.
-        self._open, self._depth = [("", self.elements[0], False)], Counter()
+        # Per open tag: its name, the block element that it lies in, whether it hides its text, and
+        # whether it lies in an inline element that is named like furniture.
+        self._open, self._depth = [("", self.elements[0], False, False)], Counter()
+        # The current block's texts, each with that last flag and its innermost tag.
         self._pieces = []
         # Characters per number of block: in all finished links, and in the open one, if any.
         self._linked, self._link = Counter(), None
@@ -191,25 +236,25 @@ class _Page(HTMLParser):
             while self._open[-1][1].tag in ("p", *_ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._open[-1][1].tag)
         if tag == "br":
-            self._pieces.append(" ")
+            self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         given = {key: value or "" for key, value in attrs}
         if tag == "a":
             self._end_link(is_closed=False)
             self._link = Counter() if "href" in given or "name" not in given else None
-        words = _name_words(tag, given) if given else frozenset()
-        _, element, hidden = self._open[-1]
+        names, slug = _names(tag, given) if given else ((), frozenset())
+        _, element, hidden, suspect = self._open[-1]
         hidden |= tag in _UNSEEN or "hidden" in given or given.get("aria-hidden") == "true"
         hidden |= bool(_HIDDEN_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS:
             in_article = element.in_article or tag in ("article", "main")
-            element = _Element(tag, element, words, in_article, tag == "main", tag == "h1")
-            element.holds_content = in_article or bool(words & _CONTENT_WORDS)
+            element = _Element(tag, element, names, slug, in_article, tag == "main", tag == "h1")
+            element.holds_content = in_article or bool(element.words & _CONTENT_WORDS)
             self.elements.append(element)
-        elif _names_furniture(words) and not (self._depth["pre"] or self._depth["code"]):
-            hidden = True
-        self._open.append((tag, element, hidden))
+        elif (names or slug) and not (self._depth["pre"] or self._depth["code"]):
+            suspect |= any(_names_furniture(name) or name & _AMBIGUOUS_WORDS for name in (*names, slug))
+        self._open.append((tag, element, hidden, suspect))
         self._depth[tag] += 1
 
     def handle_endtag(self, tag):
@@ -224,9 +269,10 @@ class _Page(HTMLParser):
             self._depth[self._open.pop()[0]] -= 1
 
     def handle_data(self, data):
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            if self._link is not None and self._depth["a"]:
+        tag, _, hidden, suspect = self._open[-1]
+        if not hidden:
+            self._pieces.append((data, suspect, tag))
+            if self._link is not None and self._depth["a"] and not suspect:
                 self._link[len(self.blocks)] += len("".join(data.split()))
 
     def parse_marked_section(self, i, report=1):
@@ -239,10 +285,17 @@ class _Page(HTMLParser):
         self._end_link(is_closed=False)
         for number, block in enumerate(self.blocks):
             block.linked = self._linked[number]
+            block.element.ends.append(block)
+        for element in reversed(self.elements[1:]):
+            element.ends.sort(key=lambda block: block.number)
+            del element.ends[2:-2]
+            element.parent.ends += element.ends
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1][1], text))
+        if self._pieces and (text := " ".join(_running_text(self._pieces).split())):
+            first, _, tag = next(piece for piece in self._pieces if piece[0].strip())
+            lead_in = bool(tag) and tag not in _BLOCKS and len(first) < min(_NAME_CHARS, len(text))
+            self.blocks.append(_Block(self._open[-1][1], text, len(self.blocks), lead_in))
         self._pieces = []
 
     def _end_link(self, is_closed: bool) -> None:
@@ -252,29 +305,70 @@ class _Page(HTMLParser):
         self._link = None
 
 
-def _name_words(tag: str, given: dict[str, str]) -> frozenset[str]:
-    """The words that say what an element is. A heading's id and a long label only quote text."""
-    names = [given.get(key, "") for key in ("class", "role", "itemprop")]
-    if tag not in _HEADINGS:
-        names.append(given.get("id", ""))
+def _running_text(pieces: Iterable[tuple[str, bool, str]]) -> str:
+    """A block's text, without the suspect inline elements that are no part of a sentence."""
+    runs = groupby(pieces, lambda piece: piece[1])
+    runs = [("".join(piece[0] for piece in run), suspect) for suspect, run in runs]
+    padded, kept = [("", False), *runs, ("", False)], []
+    for (before, _), (text, suspect), (after, _) in zip(padded, runs, padded[2:]):
+        if suspect:
+            before, after = before.rstrip()[-3:], after.lstrip()[:1]
+            is_begun = before and not _SENTENCE_END.search(before)
+            if not is_begun and not (after.islower() or after in tuple(",.;:")):
+                continue
+        kept.append(text)
+    return "".join(kept)
+
+
+def _names(tag: str, given: dict[str, str]) -> tuple[tuple[frozenset[str], ...], frozenset[str]]:
+    """The words of each name, and of the id. A heading's id and a long label only quote text."""
+
+    def words(name: str) -> frozenset[str]:
+        return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", name))))
+
+    names = " ".join(given.get(key, "") for key in ("class", "role", "itemprop")).split()
     if len(label := given.get("aria-label", "").split()) <= 2:
         names += label
-    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", " ".join(names)))))
+    slug = words("" if tag in _HEADINGS else given.get("id", ""))
+    return tuple(filter(None, map(words, names))), slug
 
 
-def _names_furniture(words: frozenset[str]) -> bool:
-    return bool(words & _FURNITURE_WORDS) or any(map(_FURNITURE_COMPOUND.fullmatch, words))
+def _names_furniture(name: frozenset[str]) -> bool:
+    if name & _FURNITURE_WORDS or (name & _AMBIGUOUS_WORDS and name <= _HINT_WORDS):
+        return True
+    return any(map(_FURNITURE_COMPOUND.fullmatch, name))
+
+
+def _telling_names(element: _Element) -> tuple[frozenset[str], ...]:
+    """Its names and its id, unless that is the slug of its heading or of a section of prose."""
+    slug = element.slug
+    if element.prose and element.link_density() < _PROSE_LINK_DENSITY and len(slug) > 1:
+        first = element.ends[0]
+        is_quoted = first.element.tag in _HEADINGS and all(w in first.text.lower() for w in slug)
+        is_topic = element.tag == "section" and not _names_furniture(slug)
+        if is_topic or (is_quoted and (element.in_article or not _names_furniture(slug))):
+            return element.names
+    return *element.names, slug
+
+
+def _house_words(article: list[_Block]) -> set[str]:
+    """The hints that say nothing, because half of the article's prose stands under them."""
+    prose = [block for block in article if block.is_prose]
+    counts = Counter(word for block in prose for word in block.element.doubts)
+    return {word for word, count in counts.items() if 2 * count >= len(prose)}
 
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
-        element.chars = element.linked = 0
+        element.chars = element.linked = element.prose = 0
     for block in blocks:
         block.element.chars += block.chars
         block.element.linked += block.linked
+        block.element.prose += block.is_prose
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.linked += element.linked
+        element.parent.prose += element.prose
         element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title
         element.parent.holds_content |= element.holds_content
@@ -302,16 +396,84 @@ def _mark_appendices(page: _Page) -> None:
 
 
 def _mark_furniture(page: _Page) -> None:
-    """Drop what is named like furniture, unless it wraps the article or is the article's title."""
+    """Drop or doubt what is named like furniture, but not the article's own headings and lead.
+
+    On a page that has no other prose and no article element, several paragraphs outweigh a name.
+    """
+    root, *elements = page.elements
     _measure(page.elements, [block for block in page.blocks if block.element.tag not in _HEADINGS])
-    in_article_header = set()
+    appendices = {element for element in elements if element.dropped}
+    for names_prevail in (True, False):
+        in_header = set()
+        for element in elements:
+            parent, names = element.parent, _telling_names(element)
+            is_named = element.tag not in _TABLE_ROWS and any(map(_names_furniture, names))
+            is_named &= names_prevail or element.prose < 2 or "comments" in element.words
+            is_furniture = element.tag in _FURNITURE or is_named
+            hints = _HINT_WORDS & frozenset().union(*names)
+            if element.tag in _TABLE_ROWS or ((is_furniture or hints) and _wraps(element, root)):
+                is_furniture, hints = False, frozenset()
+            element.dropped = element in appendices or parent.dropped or is_furniture
+            element.doubts = parent.doubts | hints
+
+            is_own_header = element.is_article_header() and (parent in in_header or not parent.dropped)
+            if is_own_header or (parent in in_header and not is_furniture and not hints):
+                in_header.add(element)
+                element.doubts = parent.doubts
+                is_text = element.tag in _HEADINGS or (element.tag == "p" and element.prose > 0)
+                element.dropped &= not is_text or element in appendices
+        if any(e.in_article for e in elements if not e.dropped) or _has_prose(page):
+            return
+
+
+def _has_prose(page: _Page) -> bool:
+    return any(block.is_prose and not block.element.dropped for block in page.blocks)
+
+
+def _mark_remarks(page: _Page) -> None:
+    """Drop reader comments that no name gives away: after the prose, like boxes with a signature.
+
+    Apart from the article any short line or lead-in is one. Within it, all must end in one word,
+    such as 'wrote:' or 'Reply'.
+    """
+    alike = defaultdict(list)
     for element in page.elements[1:]:
-        parent = element.parent
-        suspect = element.tag in _FURNITURE or _names_furniture(element.words)
-        element.dropped |= parent.dropped or (suspect and not _wraps(element, page.elements[0]))
-        if parent in in_article_header or (element.is_article_header() and not parent.dropped):
-            in_article_header.add(element)
-            element.dropped &= element.tag != "h1"
+        if element.tag in ("div", "li", "article") and element.ends and not element.dropped:
+            alike[element.parent, element.tag, element.names[:1]].append(element)
+    if not (repeated := [boxes for boxes in alike.values() if len(boxes) > 1]):
+        return
+    blocks = [block for block in page.blocks if not block.element.dropped]
+    opening = next((block for block in blocks if block.is_prose), None)
+    _measure(page.elements, blocks)
+    for boxes in repeated:
+        signatures, first = list(map(_signatures, boxes)), boxes[0].ends[0]
+        if not (opening and opening.number < first.number and all(signatures)):
+            continue
+        thread, prose = boxes, sum(box.prose for box in boxes)
+        while (outer := thread[0].parent).prose == prose and not outer.holds_title:
+            thread = [outer]
+        is_apart = thread is not boxes and outer is not opening.element.parent
+        is_apart &= outer.tag != "article" and not (outer.parent and outer.parent.in_article)
+        if prose and (set.intersection(*signatures) or (is_apart and _is_headed(thread[0]))):
+            before = page.blocks[thread[0].ends[0].number - 1].element
+            before.dropped |= before.tag in _HEADINGS and before.parent is outer
+            for element in thread:
+                element.dropped = not element.holds_title
+    for element in page.elements[1:]:
+        element.dropped |= element.parent.dropped
+
+
+def _signatures(box: _Element) -> set[str]:
+    """The last words of a box's short outer lines, and a lead-in; none if it has a heading."""
+    if _is_headed(box):
+        return set()
+    lines = (block for block in box.ends if not _SENTENCE_END.search(block.text[-3:]))
+    found = {block.text.split()[-1] for block in lines if not block.is_prose and len(box.ends) > 1}
+    return found | {box.ends[0].text} if box.ends[0].lead_in else found
+
+
+def _is_headed(element: _Element) -> bool:
+    return element.ends[0].element.tag in _HEADINGS
 
 
 def _wraps(suspect: _Element, root: _Element) -> bool:
@@ -324,7 +486,7 @@ def _wraps(suspect: _Element, root: _Element) -> bool:
     if suspect.holds_title:
         is_layout = bool(suspect.words & {"layout", "wrap", "wrapper"})
         return has_most_text or (is_layout and suspect.holds_content)
-    is_plain_form = suspect.tag == "form" and not _names_furniture(suspect.words)
+    is_plain_form = suspect.tag == "form" and not any(map(_names_furniture, _telling_names(suspect)))
     return is_plain_form and has_most_text and suspect.holds_content and not root.holds_title
 
 
@@ -342,6 +504,11 @@ def _whole_article(best: _Element) -> _Element:
     return best
 
 
+def _are_sections(one: _Element, other: _Element) -> bool:
+    """Whether both are sections of one kind, whatever their ids."""
+    return one.tag == other.tag == "section" and one.names == other.names
+
+
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     def continues(sibling: _Element) -> bool:
         if best.tag == "article" and (sibling.tag != "article" or sibling.is_teaser):
@@ -349,8 +516,10 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
         if sibling.is_article_header() and sibling.holds_title:
             return not best.holds_title
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
-        if sibling.tag in _PARAGRAPHS or (alike and (best.words or best.tag == "section")):
+        if sibling.tag in _PARAGRAPHS or (alike and best.words) or _are_sections(sibling, best):
             return sibling.link_density() < _PROSE_LINK_DENSITY
-        return sibling.score() >= _SIBLING_SHARE * best.score() and not sibling.is_link_list()
+        needed = _SIBLING_SHARE * best.score() * sibling.weight() / best.weight()
+        is_trusted = sibling.doubts <= best.doubts and not sibling.is_link_list()
+        return is_trusted and sibling.score() >= needed
 
     return {best, *(e for e in elements if e.parent is best.parent and continues(e))}

@@ -1,9 +1,13 @@
 """The article, all of it and nothing else, comes out of pages of many layouts."""
 
+import re
+from html import unescape
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from skiprank.llm import queries
 from skiprank.llm.main_text import main_text, with_main_text
 from tests.support import frame, tuples
 
@@ -56,6 +60,23 @@ LAYOUTS = {
     "labelled": f"""<div>{STORY}</div><div aria-label="Advertisement"><p>{NOISE}</div>
         <div role="alertdialog">{NOISE}</div>""",
     "heading with a slug": f'<article><h1 id="flood-alert">Flood</h1><p>{ONE}<p>{TWO}</article>',
+    "blog widget": f"""<div class="widget Blog"><h3>Flood</h3><p>{ONE}<p>{TWO}</div>
+        <div class="sidebar"><div class="widget Text">{NOISE}</div></div><div>Imprint</div>""",
+    "page builder": f"""<article><h1>Flood</h1><div class="elementor-widget-container"><p>{ONE}</div>
+        <div class="share-this">Tell your friends about it.</div>
+        <div class="elementor-widget-container"><p>{TWO}</div></article>""",
+    "free of adverts": f"""<article><h1>Flood</h1>
+        <div class="article-body ad-free"><p>{ONE}<p>{TWO}</div></article>""",
+    "topics as ids": f"""<div><h1>Flood</h1><section id="social-impact"><p>{ONE}</section>
+        <section id="related-work"><p>{TWO}</section></div>""",
+    "hinted box": f'<div>{STORY}</div><div class="related-things"><p>{NOISE}<p>{NOISE}</div>',
+    "misnamed wrapper": f'<div class="sidebar-right"><h2>Flood</h2><p>{ONE}<p>{TWO}</div>Imprint',
+    "lead in the header": f"""<article><header><h2>Flood</h2><p>By A. Writer<p>{ONE}
+        <div class="share"><p>{NOISE}</div></header><p>{TWO}</article>""",
+    "discussion": f"<div>{STORY}</div><div><h3>Discussion</h3>{REMARK * 3}</div>",
+    "inner discussion": f"<article>{STORY}<h2>Your views</h2>{REMARK * 2}</article>",
+    "signed remarks": f"""<div>{STORY}</div><div><h3>Discussion</h3>
+        <ul><li><b>ann</b> {NOISE}<li><p>bob, 3 May<p>{NOISE}</ul></div>""",
 }
 
 
@@ -69,6 +90,38 @@ def test_an_article_may_have_a_section_about_comments():
     assert main_text(html) == f"Syntax {ONE} Comments {TWO}"
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<p>See <a class="related-link" href="/r">the report</a> too.', "See the report too."),
+        ('<p>It fell. <span class="ad">Buy boats</span> It rose.', "It fell. It rose."),
+        ('<table><tr class="header"><th>Year<tr><td>1990</table>', "Year 1990"),
+        (f'<div id="cookie-recipes"><h2>Cookie recipes</h2><p>{ONE}</div>', f"Cookie recipes {ONE}"),
+        (f"<div><p>Step 1<p>{ONE}</div><div><p>Step 2<p>{TWO}</div>", f"Step 1 {ONE} Step 2 {TWO}"),
+        (f"<h2>Why</h2><ul><li><b>Rain</b> {ONE}<li><b>Dam</b> {TWO}", f"Why Rain {ONE} Dam {TWO}"),
+    ],
+    ids=["link", "advert", "table", "slug", "steps", "list"],
+)
+def test_what_an_element_holds_outweighs_its_name_or_its_likeness(html, text):
+    assert main_text(f"<article>{STORY}{html}</article>") == f"Flood {ONE} {TWO} {text}"
+
+
+def test_a_page_of_nothing_but_notices_has_no_text():
+    assert main_text(f'<div id="cookie-notice"><h2>Cookie notice</h2><p>{NOISE}</div>') == ""
+    assert main_text(f'<article></article><div class="sidebar"><p>{ONE}<p>{TWO}</div>') == ""
+
+
+def test_the_query_gives_the_text_of_each_sample_pages_article_element(spark, tables):
+    def article(page):
+        inside = re.search("<article>(.*)</article>", page, re.S)[1]
+        spaced = re.sub("</?(?:h1|p|br)>", " ", inside)
+        return " ".join(unescape(re.sub("<[^>]*>", "", spaced)).split())
+
+    pages = tuples(queries.load(spark, tables, "pages"), "page_id", "html")
+    found = tuples(queries.page_articles(spark, tables), "page_id", "text")
+    assert found == [(page_id, article(page)) for page_id, page in pages]
+
+
 def test_references_white_space_inline_tags_and_short_blocks():
     html = """<article><p> a&amp;b\t&lt;p&gt;&nbsp;&#233;&#x1F600; un<i>bro</i>ken <a>link</a></p>
         <ul><li>1<li>2</ul><table><tr><td>3<td>4</table><pre>x
