@@ -39,7 +39,7 @@ class Training:
     """How the classifier is fitted.
 
     Document frequencies come from all labelled texts. The weights are fitted on a random sample of
-    about ``examples_per_language``, always of whole texts.
+    about ``examples_per_language`` distinct texts, always whole.
     """
 
     longest_ngram: int = 3
@@ -96,11 +96,16 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> Self:
-        """Learn from ``text`` and ``lang`` alone. Rows in which either is null teach nothing."""
+        """Learn from ``text`` and ``lang`` alone. Rows in which either is null teach nothing.
+
+        The copies of a text are one example, however many they are.
+        """
         labelled = docs.dropna(subset=["text", "lang"]).select(readable("text"), "lang")
         labelled = labelled.toDF("text", "lang")
-        sizes = dict(sorted(collect_settings(labelled.groupBy("lang").count(), "languages")))
-        vocabulary = Vocabulary.fit(labelled, sum(sizes.values()), training.longest_ngram)
+        counts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")), F.count("*"))
+        counts = sorted(collect_settings(counts, "languages"))
+        sizes, rows = {lang: texts for lang, texts, _ in counts}, sum(rows for *_, rows in counts)
+        vocabulary = Vocabulary.fit(labelled, rows, training.longest_ngram)
         examples, tasks = _sample(labelled, sizes, training)
         examples.persist()
         taught, held_back = examples.where("NOT held_back"), examples.where("held_back")
@@ -118,7 +123,7 @@ class LanguageModel:
 
         They replace columns of these names. A text that is null or has no letter is 'und' with
         score 0, and so is every text if no language was learned. Ties go to the lesser name, and
-        repeated rows are predicted alike.
+        repeated rows are predicted alike. An empty table gives no rows.
         """
 
         @F.arrow_udf("lang_pred string, score double")

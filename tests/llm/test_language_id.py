@@ -46,6 +46,20 @@ def test_odd_rows(spark, noisy_model):
     assert found[0][0] == "ki" and found[1:] == [("und", 0.0)] * 4
 
 
+def test_an_empty_table_gives_no_rows(spark, noisy_model):
+    assert tuples(noisy_model.with_language(frame(spark, [], DOCS))) == []
+
+
+def test_copies_of_one_text_do_not_crowd_out_the_other_examples(spark):
+    chance = random.Random(5)
+    rows = [(sentence(chance, language), language) for language in list(SYLLABLES) * 60]
+    copies = spark.range(40_000).select(F.lit("ok"), F.lit("ka"))
+    docs = frame(spark, rows[60:], DOCS).union(copies)
+    model = LanguageModel.fit(docs, Training(examples_per_language=100))
+    found = tuples(model.with_language(frame(spark, rows[:60], DOCS)), "lang", "lang_pred")
+    assert all(language == predicted for language, predicted in found)
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, tiny_tables):
     docs = queries.load(spark, tiny_tables, "documents")
     weak, strong = (LanguageModel.fit(docs, Training(l1=l1, epochs=1)).weights for l1 in (0, 0.1))
