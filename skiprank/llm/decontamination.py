@@ -3,13 +3,14 @@
 Every window of a document that is as long as an item is a potential copy of it. A window's 64-bit
 SimHash is looked up in a multi-index of the items' fingerprints (Norouzi, Punjani and Fleet, "Fast
 Search in Hamming Space with Multi-Index Hashing", 2012), and what is found within the radius is
-verified by the exact weighted Jaccard similarity of the word shingles.
+verified by the exact weighted similarity of the word shingles.
 
 Nearly all windows of a corpus are too poor in benchmark shingles to reach the threshold with any
 item. One pass proves that from the shingles' positions, and only the other windows are
 fingerprinted. The corpus is read twice, and is not shuffled while the benchmark can be broadcast.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -18,20 +19,28 @@ from pyspark.sql import functions as F
 
 from skiprank.functions.text import or_empty
 from skiprank.llm.columns import let
-from skiprank.plans.scratch import materialize
+from skiprank.plans.scratch import materialize_with
 from skiprank.plans.sizing import lookup_table
 
 _BITS = 64
 _WINDOWS_PER_STRETCH = 128
+# The Unicode blocks of scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+)
 
 
 @dataclass(frozen=True)
 class Overlap:
     """When a window counts as a copy of an item.
 
-    Their shingles of ``width`` words, weighted by count, must have a Jaccard similarity of at least
-    ``threshold``, and their fingerprints may differ in at most ``radius`` bits. At the default
-    threshold that holds for 99.4% of windows, from 0.9 on for 99.99%, and for exact copies always.
+    Each of the window's shingles of ``width`` words that the item has too weighs as many words as it
+    adds to those before it, and together they must weigh ``threshold`` of the item's words. A changed
+    word thus costs about one word, where it would cost ``width`` shingles of equal weight. An item of
+    fewer words is one shingle, and so must occur exactly.
+
+    The fingerprints, which are of the words, may differ in at most ``radius`` bits.
     ``blocks`` trades the size of the index against its selectivity, and changes no result.
     """
 
@@ -45,13 +54,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """Add to each row of ``docs`` its ``matches`` in the benchmark, and ``contaminated``.
 
     A match has the ``item_id``, the ``first_word`` (from 0) of the item's most similar window, the
-    fingerprints' ``distance`` and the ``similarity``; of equally similar windows the first counts.
+    fingerprints' ``distance`` and the ``similarity``; of equally similar windows the first with
+    the most common shingles counts.
     ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``.
 
-    Case and punctuation are ignored, and a document shorter than the item is one window. Texts that
-    are null or shorter than one shingle match nothing, on either side. All rows and columns are
-    kept, null ids and repeated rows too, but columns with the two new names are replaced. Against
-    an empty benchmark every document is clean.
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. A text
+    of any length is searched whole, and one shorter than the item is one window. Texts that are
+    null or have no word match nothing, on either side. All rows and columns are kept, null ids and
+    repeated rows too, but columns with the two new names are replaced. An empty table gives no
+    rows, and against an empty benchmark every document is clean.
     """
     rows = docs.drop("matches", "contaminated").select(F.struct("*").alias("row"), _key())
     found = rows.join(lookup_table(_matches(docs, benchmark, overlap), "matches"), "key", "left")
@@ -117,25 +128,28 @@ def _key() -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """An item's ``size`` is its number of words."""
+    width = _width(overlap)
     items = (
-        benchmark.select("item_id", _shingles(overlap).alias("shingles"))
-        .withColumns({"size": F.size("shingles"), "item_units": _units(F.col("shingles"))})
-        .withColumn("item_print", simhash(F.col("item_units")))
-    )
-    items = materialize(items, "items").where(F.col("size") > 0)
-    texts = docs.select(_key(), "text")
-    suspects = texts.join(lookup_table(_possible_starts(texts, items, overlap), "starts"), "key")
-    near = within_radius(
-        _windows(suspects, overlap), items.select("size", "item_print").distinct(), overlap
+        benchmark.select("item_id", _words().alias("item_words"))
+        .withColumn("size", F.size("item_words"))
+        .withColumn("item_print", simhash(F.col("item_words")))
+        .withColumn("item_units", _units(_shingles(F.col("item_words"), width)))
     )
-
-    common = F.size(F.array_intersect("units", "item_units"))
-    similarity = let(common, lambda n: n / (F.size("units") + F.col("size") - n))
+    items, widths = materialize_with(items, "items", F.collect_set(F.nullif(width, F.lit(0))))
+    items, texts = items.where(F.col("size") > 0), docs.select(_key(), "text")
+    starts = _possible_starts(texts, items, sorted(widths) or [overlap.width], overlap)
+    windows = _windows(texts.join(lookup_table(starts, "starts"), "key"))
+    near = within_radius(windows, items.select("size", "item_print").distinct(), overlap)
+
+    units = _units(_shingles(F.col("words"), width))
+    common = let(units, lambda own: _common(own, F.col("item_units"), width))
     match = F.struct("item_id", "first_word", "distance", "similarity")
-    best = F.max_by(match, F.struct("similarity", -F.col("first_word"), -F.col("distance")))
+    best = F.max_by(match, F.struct("weight", "found", -F.col("first_word"), -F.col("distance")))
     return (
-        near.join(lookup_table(items.drop("shingles"), "items"), ["size", "item_print"])
-        .withColumn("similarity", similarity)
+        near.join(lookup_table(items.drop("item_words"), "items"), ["size", "item_print"])
+        .select("*", F.inline(F.array(common)))
+        .withColumn("similarity", F.col("weight") / F.col("size"))
         .groupBy("key", "item_id")
         .agg(best.alias("match"))
         .where(F.col("match.similarity") >= overlap.threshold)
@@ -144,87 +158,120 @@ def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFra
     )
 
 
-def _possible_starts(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+def _possible_starts(
+    texts: DataFrame, items: DataFrame, widths: Sequence[int], overlap: Overlap
+) -> DataFrame:
     """Per document and item ``size``, the ``starts`` of the windows that could be similar enough.
 
-    Such a window holds at least ``threshold * size`` shingles of items of that size.
+    In such a window the shingles of items of that size span at least ``threshold * size`` words.
     """
-    known = items.select(F.explode("shingles").alias("shingle"), "size").distinct()
-    hits, size = F.col("hits"), F.col("size")
+    hits, size, width = F.col("hits"), F.col("size"), _width(overlap)
+    known = items.select(F.explode(_shingles(F.col("item_words"), width)).alias("shingle"), size)
     needed = F.greatest(F.ceil(size * overlap.threshold - 1e-9), F.lit(1)).cast("int")
 
-    def starting_with(first: Column) -> Column:
-        """The windows whose first hit is the one of this number, and that reach enough others."""
-        after_previous = F.coalesce(F.get(hits, first - 1) + 1, F.lit(0))
-        earliest = F.greatest(F.get(hits, first + needed - 1) - size + 1, after_previous)
-        return _numbers(earliest, F.get(hits, first))
+    def starting_with(hit: Column, number: Column) -> Column:
+        """The windows whose first hit is this one, and that reach another far enough from it."""
+        far = F.filter(F.slice(hits, number + 1, needed), lambda at: at + width >= hit + needed)
+        after_previous = F.coalesce(F.get(hits, number - 1) + 1, F.lit(0))
+        reaching = F.coalesce(F.get(far, 0) + width - size, hit + 1)
+        return let(F.greatest(reaching, after_previous), lambda earliest: _numbers(earliest, hit))
 
-    starts = F.flatten(F.transform(_numbers(F.lit(0), F.size(hits) - needed), starting_with))
+    of_each_width = let(_words(), lambda words: F.array(*(_shingles(words, n) for n in widths)))
     return (
-        texts.select("key", F.posexplode(_shingles(overlap)).alias("position", "shingle"))
-        .join(lookup_table(known, "shingles"), "shingle")
+        texts.select("key", F.explode_outer(of_each_width).alias("shingles"))
+        .select("key", F.posexplode("shingles").alias("position", "shingle"))
+        .join(lookup_table(known.distinct(), "shingles"), "shingle")
         .groupBy("key", "size")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
-        .where(F.size(hits) >= needed)
-        .select("key", "size", starts.alias("starts"))
+        .where(F.size(hits) * width >= needed)
+        .select("key", "size", F.flatten(F.transform(hits, starting_with)).alias("starts"))
     )
 
 
-def _windows(suspects: DataFrame, overlap: Overlap) -> DataFrame:
-    """A row per window, with its ``units`` and ``fingerprint``.
+def _windows(suspects: DataFrame) -> DataFrame:
+    """A row per window, with its ``words`` and ``fingerprint``.
 
     Windows overlap, so together they can be many times as long as their document. It is first cut
     into stretches of a few windows, and no row holds more windows than that.
     """
     size, step = F.col("size"), _WINDOWS_PER_STRETCH
 
-    def stretches(shingles: Column) -> Column:
+    def stretches(words: Column) -> Column:
         def stretch(starts: Column) -> Column:
-            covered = F.slice(shingles, starts[0] + 1, F.array_max(starts) - starts[0] + size)
-            inside = F.filter(starts, lambda at: (at == 0) | (at + size <= F.size(shingles)))
-            return F.struct(inside.alias("starts"), covered.alias("shingles"))
+            covered = F.slice(words, starts[0] + 1, F.array_max(starts) - starts[0] + size)
+            inside = F.filter(starts, lambda at: (at == 0) | (at + size <= F.size(words)))
+            return F.struct(inside.alias("starts"), covered.alias("stretch"))
 
         firsts = F.sequence(F.lit(1), F.size("starts"), F.lit(step))
         return F.transform(firsts, lambda first: let(F.slice("starts", first, step), stretch))
 
     def window(start: Column) -> Column:
         return let(
-            _units(F.slice("shingles", start - F.get("starts", 0) + 1, size)),
-            lambda units: F.struct(
-                start.alias("first_word"), units.alias("units"), simhash(units).alias("fingerprint")
+            F.slice("stretch", start - F.get("starts", 0) + 1, size),
+            lambda words: F.struct(
+                start.alias("first_word"), words.alias("words"), simhash(words).alias("fingerprint")
             ),
         )
 
-    cut = F.when(F.size("starts") > 0, let(_shingles(overlap), stretches))
+    cut = F.when(F.size("starts") > 0, let(_words(), stretches))
     pieces = suspects.select("key", "size", F.inline(cut))
     return pieces.select("key", "size", F.inline(F.transform("starts", window)))
 
 
-def _shingles(overlap: Overlap) -> Column:
-    """A hash of every run of words in ``text``, in order."""
+def _width(overlap: Overlap) -> Column:
+    return F.least("size", F.lit(overlap.width))
 
-    def hashed(words: Column) -> Column:
-        return F.transform(
-            _numbers(F.lit(0), F.size(words) - overlap.width),
-            lambda first: F.xxhash64(*(F.get(words, first + n) for n in range(overlap.width))),
-        )
 
+def _words() -> Column:
+    """A hash of every word in ``text``, in order."""
     folded = F.replace(F.lower(or_empty("text")), F.lit("ß"), F.lit("ss"))
-    return let(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), hashed)
+    # Ruling out ASCII first spares most characters the test of every block.
+    spaced = F.regexp_replace(folded, rf"[\P{{ASCII}}&&[{_UNSPACED}]]\p{{M}}*+", " $0 ")
+    words = F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _shingles(words: Column, width: Column | int) -> Column:
+    """A hash of every run of words, in order. It is the same for either kind of width."""
+
+    def hashed(first: Column) -> Column:
+        if isinstance(width, int):
+            return F.xxhash64(*(F.get(words, first + n) for n in range(width)))
+        return F.xxhash64(F.slice(words, first + 1, width))
+
+    return F.transform(_numbers(F.lit(0), F.size(words) - width), hashed)
 
 
 def _units(shingles: Column) -> Column:
     """Number the repeats of each shingle, so that operations on the set respect the counts."""
 
-    def numbered(ordered: Column) -> Column:
+    def numbered(all_: Column) -> Column:
         def unit(shingle: Column, at: Column) -> Column:
-            # Only a repeat pays for the search of its first occurrence.
-            is_repeat = F.get(ordered, at - 1) == shingle
-            return F.xxhash64(shingle, F.when(is_repeat, at - F.array_position(ordered, shingle)))
+            earlier = at - F.size(F.array_remove(F.slice(all_, 1, at), shingle))
+            return let(earlier, lambda n: F.when(n > 0, F.xxhash64(shingle, n)).otherwise(shingle))
+
+        repeats = F.size(F.array_distinct(all_)) < F.size(all_)
+        return F.when(repeats, F.transform(all_, unit)).otherwise(all_)
+
+    return let(shingles, numbered)
+
+
+def _common(units: Column, item_units: Column, width: Column) -> Column:
+    """How many of a window's shingles are ``found`` in the item, and their ``weight`` in words."""
+
+    def state(found: Column, gap: Column, weight: Column) -> Column:
+        return F.struct(found.alias("found"), gap.alias("gap"), weight.alias("weight"))
+
+    def weighed(common: Column) -> Column:
+        def step(so_far: Column, unit: Column) -> Column:
+            found, gap, weight = so_far.found, so_far.gap, so_far.weight
+            hit = state(found + 1, F.lit(1), weight + F.least(gap, width))
+            return F.when(F.get(common, found) == unit, hit).otherwise(state(found, gap + 1, weight))
 
-        return F.transform(ordered, unit)
+        return F.aggregate(units, state(F.lit(0), width, F.lit(0)), step)
 
-    return let(F.sort_array(shingles), numbered)
+    # The intersection keeps the window's order.
+    return let(F.array_intersect(units, item_units), weighed)
 
 
 def _numbers(first: Column, last: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from skiprank.llm import queries
 from skiprank.llm.decontamination import (
     Overlap,
     drop_contaminated,
@@ -12,7 +13,7 @@ from skiprank.llm.decontamination import (
     simhash,
     within_radius,
 )
-from tests.llm.prose import DOCS, edited, shingles, weighted_jaccard, words
+from tests.llm.prose import DOCS, edited, shingles, split, words
 from tests.support import frame, in_order, tuples
 
 ITEMS = "item_id long, text string"
@@ -22,6 +23,17 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
+def similarity(window, item):
+    """The share of the item's length that the window's words in common shingles make up."""
+    width = min(len(item), 5)
+    unused, covered = shingles(item, width), set()
+    for at in range(len(window) - width + 1):
+        if unused[shingle := tuple(window[at : at + width])]:
+            unused[shingle] -= 1
+            covered.update(range(at, at + width))
+    return len(covered) / len(item)
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     a, b, c = (signed(random.Random(seed).getrandbits(64)) for seed in range(3))
     features = frame(spark, [([a, b, c],)], "features array<long>")
@@ -47,6 +59,7 @@ def test_all_fingerprints_within_the_radius_are_found_once(spark, overlap):
 def test_matches_equal_the_best_of_all_windows(spark, any_plan):
     chance = random.Random(2)
     items = [words(chance, size) for size in (5, 14, 40, 40, 90)] + [words(chance, 4) * 10]
+    items.append(words(chance, 3))
     texts = [items[4][3:], items[2] + items[3] + items[2], items[5][:12] + words(chance, 40)]
     for _ in range(80):
         copy = edited(chance, chance.choice(items), chance.randrange(3))[chance.randrange(4) :]
@@ -57,7 +70,7 @@ def test_matches_equal_the_best_of_all_windows(spark, any_plan):
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             windows = [text[at : at + len(item)] for at in range(max(1, len(text) - len(item) + 1))]
-            scores = [weighted_jaccard(shingles(window), shingles(item)) for window in windows]
+            scores = [similarity(window, item) for window in windows]
             if max(scores) >= 0.8:
                 expected.append((doc_id, item_id, scores.index(max(scores)), max(scores)))
     docs, benchmark = (
@@ -67,6 +80,8 @@ def test_matches_equal_the_best_of_all_windows(spark, any_plan):
     found = find_items(docs, benchmark, Overlap(radius=23, blocks=8))
     matches = found.select("doc_id", F.inline("matches")).drop("distance")
     assert tuples(matches) == expected and len(expected) > 15
+    by_default = find_items(docs, benchmark).select("doc_id", F.explode("matches.item_id"))
+    assert tuples(by_default) == [match[:2] for match in expected]
 
 
 def test_copies_just_above_the_threshold_are_found_with_the_default_radius(spark):
@@ -80,6 +95,40 @@ def test_copies_just_above_the_threshold_are_found_with_the_default_radius(spark
     assert find_items(docs, benchmark).where("contaminated").count() >= 0.98 * len(items)
 
 
+def test_the_sample_items_are_found_after_an_edit(spark, tables):
+    chance, benchmark, copies = random.Random(6), queries.load(spark, tables, "benchmark"), []
+    for _, text in tuples(benchmark, "item_id", "text"):
+        for removed, added in ((1, ["changed"]), (0, ["inserted"]), (1, [])):
+            copy = text.split()
+            at = chance.randrange(len(copy))
+            copy[at : at + removed] = added
+            copies.append((len(copies), " ".join(words(chance, 9) + copy + words(chance, 9))))
+    found = find_items(frame(spark, copies, DOCS), benchmark).where("contaminated")
+    assert found.count() >= 0.9 * len(copies)
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Moby Dick?", "世界上最高的山峰是哪一座，它位于哪两个国家的边界上？"]
+    texts = [f"Quiz: {items[0].upper()} Melville.", f"请回答{items[1]}答案如下"]
+    texts += [texts[1].replace("位", "处"), "Who wrote Moby?", "世界上最高的山峰"]
+    docs = frame(spark, list(enumerate(texts)), DOCS)
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    found = tuples(find_items(docs, benchmark), "doc_id", "matches.item_id")
+    assert [held for _, held in found] == [[0], [1], [1], [], []]
+    assert tuples(find_items(docs.limit(0), benchmark)) == []
+
+
+def test_the_query_finds_every_document_that_holds_an_item_word_for_word(spark, tables):
+    def spaced(table, key):
+        rows = tuples(queries.load(spark, tables, table), key, "text")
+        return {number: f" {' '.join(split(text))} " for number, text in rows}
+
+    items, docs = spaced("benchmark", "item_id").values(), spaced("documents", "doc_id")
+    expected = [(number,) for number, text in docs.items() if any(item in text for item in items)]
+    found = queries.benchmark_contamination(spark, tables).where("similarity = 1")
+    assert tuples(found, "doc_id") == expected != []
+
+
 def test_the_best_of_thousands_of_windows_in_one_document_is_found(spark):
     chance = random.Random(5)
     item = words(chance, 60)
@@ -97,7 +146,7 @@ def test_odd_rows(spark):
     leaked = [(1, question.upper(), "d"), (None, "!! ".join(question.split()), "e")]
     leaked.append((5, f"{book} {question}", "f"))
     docs = frame(spark, clean + leaked, f"{DOCS}, matches string")
-    benchmark = frame(spark, [(None, question)] * 2 + [(2, None), (3, "too short")], ITEMS)
+    benchmark = frame(spark, [(None, question)] * 2 + [(2, None), (3, "much too short")], ITEMS)
     assert tuples(drop_contaminated(docs, benchmark)) == in_order(clean)
 
 
