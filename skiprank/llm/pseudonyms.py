@@ -25,6 +25,10 @@ from skiprank.llm.columns import let
 Permutation = Callable[[Column, Column], Column]
 
 _ROUNDS = 10
+# A match that fails its check may hide a value, so the text is searched again, up to so many times.
+_SEARCHES = 4
+# Two noncharacters. The first bars a match from starting after it, unless the second escapes it.
+_BAR, _ESCAPE = chr(0xFDD0), chr(0xFDD1)
 _FIRST_DAY = date(1900, 1, 1)
 # The 73,049 days from 1900 to 2099, as a product.
 _DAY_RADICES = (17, 4297)
@@ -32,7 +36,7 @@ _DAY_RADICES = (17, 4297)
 _LONGEST_WALK = 128
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sept?|Oct|Nov|Dec)"
 # The Latin letters beyond A to Z.
 _ACCENTED = "À-ɏ"
 # The first digits of payment cards. No year looks like them.
@@ -150,6 +154,12 @@ def _phone(value: Column, permute: Permutation) -> Column:
     return _refill(value, let(_digits(value), rewritten))
 
 
+def _national_phone(value: Column, permute: Permutation) -> Column:
+    """All digits change but the zero that the area code starts with."""
+    moved = let(_digits(value), lambda digits: _permute_tail(digits, F.size(digits) - 1, permute))
+    return _refill(value, moved)
+
+
 def _social_security_number(value: Column, permute: Permutation) -> Column:
     """Area 001 to 899 but not 666, group 01 to 99 and serial 0001 to 9999."""
     area, group, serial = (F.split(value, r"\D")[n].cast("int") for n in range(3))
@@ -202,7 +212,8 @@ def date_format(layouts: Mapping[str, str]) -> Format:
 
     def rewrite(value: Column, permute: Permutation) -> Column:
         def written(layout: Column) -> Column:
-            day = F.datediff(F.call_function("try_to_date", value, layout), F.lit(_FIRST_DAY))
+            usual = F.regexp_replace(value, r"Sept\b", "Sep")
+            day = F.datediff(F.call_function("try_to_date", usual, layout), F.lit(_FIRST_DAY))
             return F.call_function("date_format", let(day, lambda d: walked(d, permute)), layout)
 
         fitting = (F.when(_is(value, pattern), layout) for pattern, layout in layouts.items())
@@ -231,6 +242,8 @@ DATE_LAYOUTS = {
     rf"{_SHORT_MONTH} 0\d, \d{{4}}": "MMM dd, yyyy",
     rf"[1-9]\d? {_SHORT_MONTH} \d{{4}}": "d MMM yyyy",
     rf"0\d {_SHORT_MONTH} \d{{4}}": "dd MMM yyyy",
+    rf"{_SHORT_MONTH}\. \d\d?, \d{{4}}": "MMM. d, yyyy",
+    rf"\d\d? {_SHORT_MONTH}\. \d{{4}}": "d MMM. yyyy",
 }
 
 _EMAIL = (
@@ -259,6 +272,7 @@ FORMATS = (
     Format("ssn", r"\d{3}(?:-\d\d-| \d\d )\d{4}", _social_security_number),
     Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
+    Format("phone", r"\(0\d{1,4}\) ?\d{3,4}[ .-]?\d{3,4}", _national_phone),
     Format("phone", r"\+[1-9](?:[ -]?\(?\d\)?){7,14}", _phone),
     date_format(DATE_LAYOUTS),
 )
@@ -271,21 +285,21 @@ def pseudonymize(
 
     By default these are e-mail addresses, card, account, social security and phone numbers, IPv4
     addresses and dates. A look-alike that fails its check, such as February 30, stays as it is, and
-    so does all other text. A run of four-digit groups is searched for cards from left to right,
-    and is listed once.
+    so does all other text, but a value that begins inside the look-alike is still found. A run of
+    four-digit groups is searched for cards from left to right, and is listed once.
 
     With ``undo`` the same key turns pseudonyms back into their values. A date may then gain or
     lose leading zeros or have its month spelled out, and a group that precedes a card and could
     itself begin one is taken for its beginning one time in ten.
 
     A null text stays null and has no kinds. All rows and other columns are kept, except that a
-    column named ``pii_kinds`` is replaced.
+    column named ``pii_kinds`` is replaced. An empty table gives no rows.
     """
     if not key:
         raise InputError("pseudonyms need a key")
-    # A value does not touch letters or digits, except that a time may follow a date.
+    # A value does not touch letters or digits, except that a time or an extension may follow.
     pattern = "|".join(format_.pattern for format_ in formats)
-    pattern = rf"(?<![0-9A-Za-z])(?:{pattern})(?!(?!T\d\d:)[0-9A-Za-z])"
+    pattern = rf"(?<![0-9A-Za-z{_BAR}])(?:{pattern})(?!(?!T\d\d:|(?:x|ext\.?)\d)[0-9A-Za-z])"
     text = F.col("text")
 
     def attempt(value: Column, format_: Format) -> Column:
@@ -297,22 +311,39 @@ def pseudonymize(
         return F.when(matches, result.cast("struct<kind: string, pseudonym: string>"))
 
     def replace(value: Column) -> Column:
-        return let(
-            F.coalesce(*(attempt(value, format_) for format_ in formats)),
-            lambda new: F.struct(
+        def told(new: Column) -> Column:
+            is_valid = F.isnotnull(new.pseudonym)
+            return F.struct(
                 F.coalesce(new.pseudonym, value).alias("text"),
-                F.when(F.isnotnull(new.pseudonym), new.kind).alias("kind"),
-            ),
-        )
-
-    def outcome(values: Column) -> Column:
-        rewritten = F.when(F.size(values) > 0, _refill(text, values.text, pattern)).otherwise(text)
-        return F.struct(rewritten.alias("text"), F.array_compact(values.kind).alias("pii_kinds"))
-
-    # Every value holds a digit or an at sign, and most texts hold neither.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
-    values = F.transform(F.coalesce(found, F.array()), replace)
-    both = docs.withColumn("pii_kinds", let(values, outcome))
+                F.when(is_valid, value).otherwise(F.concat(F.lit(_BAR), value)).alias("barred"),
+                F.when(is_valid, new.kind).alias("kind"),
+            )
+
+        return let(F.coalesce(*(attempt(value, format_) for format_ in formats)), told)
+
+    def search(state: Column, number: Column) -> Column:
+        """Replace the values, or bar the failed matches and leave the kinds null to try again."""
+
+        def outcome(values: Column) -> Column:
+            is_final = (number == _SEARCHES) | F.forall(values.kind, lambda kind: kind.isNotNull())
+            pieces = F.when(is_final, values.text).otherwise(values.barred)
+            rewritten = F.when(F.size(values) > 0, _refill(state.text, pieces, pattern))
+            kinds = F.when(is_final, F.array_compact(values.kind))
+            return _outcome(rewritten.otherwise(state.text), kinds)
+
+        # Every value holds a digit or an at sign, and most texts hold neither.
+        found = F.regexp_extract_all(state.text, F.lit(pattern), 0)
+        values = F.transform(F.when(state.text.rlike("[0-9@]"), found).otherwise(F.array()), replace)
+        return F.when(F.isnull(state.pii_kinds), let(values, outcome)).otherwise(state)
+
+    def unbarred(state: Column) -> Column:
+        plain = F.regexp_replace(state.text, f"({_BAR}){_ESCAPE}|{_BAR}", "$1")
+        has_bars = state.text.contains(_BAR)
+        return _outcome(F.when(has_bars, plain).otherwise(state.text), state.pii_kinds)
+
+    unsearched = _outcome(F.replace(text, F.lit(_BAR), F.lit(_BAR + _ESCAPE)), F.lit(None))
+    searched = F.aggregate(F.sequence(F.lit(1), F.lit(_SEARCHES)), unsearched, search, unbarred)
+    both = docs.withColumn("pii_kinds", searched)
     return both.withColumns({name: F.col("pii_kinds")[name] for name in ("text", "pii_kinds")})
 
 
@@ -342,6 +373,10 @@ def feistel(digits: Column, radices: Column, key: str, undo: bool = False) -> Co
     return let(radices, permuted)
 
 
+def _outcome(text: Column, kinds: Column) -> Column:
+    return F.struct(text.alias("text"), kinds.cast("array<string>").alias("pii_kinds"))
+
+
 def _is(value: Column, pattern: str) -> Column:
     return value.rlike(rf"\A(?:{pattern})\z")
 

@@ -5,6 +5,8 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 """
 
 import logging
+import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from skiprank.plans.sizing import across_cores
 
 TOXIC_FROM = 0.3
 PSEUDONYM_KEY_SETTING = "spark.skiprank.pseudonymSecret"
-_TRIAL_KEY = "public key for trial runs"
+PSEUDONYM_KEY_VARIABLE = "SKIPRANK_PSEUDONYM_SECRET"
 
 _log = logging.getLogger(__name__)
 
@@ -35,11 +37,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's secret for pseudonyms, or with a warning a public one."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    """The secret for pseudonyms, from the session or else from the driver's environment.
+
+    Without one, the session gets a random secret. Its pseudonyms are then safe, but match those of
+    no other session and cannot be undone later.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
     if not key:
-        _log.warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_KEY_SETTING)
-    return key or _TRIAL_KEY
+        _log.warning("%s is not set; pseudonyms hold for this session only", PSEUDONYM_KEY_SETTING)
+        key = secrets.token_hex()
+        spark.conf.set(PSEUDONYM_KEY_SETTING, key)
+    return key
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skiprank.errors import InputError
+from skiprank.llm import queries
 from skiprank.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.prose import DOCS
 from tests.support import frame, tuples
@@ -32,6 +33,7 @@ VALUES = {
     "+1 (555) 555-0142": "phone",
     "555.555.0142": "phone",
     "+44 20 7946 0958": "phone",
+    "(020) 7946 0958": "phone",
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
@@ -108,6 +110,9 @@ def test_neighbouring_numbers_do_not_hide_a_value(spark, replaced):
         ("{} {} 1234 {} 12345", card, other, card),
         ("{} {}", card, "1984-02-29"),
         ("3000 " * 5000 + "0000 0000 0000 {}", card),
+        ("ref AB12 {}", card),
+        ("ref BE12 {} " + chr(0xFDD0) + chr(0xFDD1) + chr(0xFDD0) + "{}", card, other),
+        ("call {}x12", "555.555.0142"),
         ("{} 2024", account),
         ("to {} 100 euros", account),
     ]
@@ -127,6 +132,22 @@ def test_named_months_in_short_and_padded_notations(spark):
         assert moved.date() != day
 
 
+def test_a_month_may_be_cut_short_with_a_full_stop(spark):
+    (text,) = texts(pseudonymize(frame(spark, [(1, "Sept. 5, 1984; 1984-09-05")], DOCS), KEY))
+    (moved,) = set(map(datetime.strptime, text.split("; "), ("%b. %d, %Y", "%Y-%m-%d")))
+    assert moved != datetime(1984, 9, 5)
+
+
+def test_without_a_secret_each_session_draws_its_own(spark, tables, monkeypatch):
+    monkeypatch.delenv(queries.PSEUDONYM_KEY_VARIABLE, raising=False)
+    one, other = spark.newSession(), spark.newSession()
+    assert queries.pseudonym_key(one) == queries.pseudonym_key(one) != queries.pseudonym_key(other)
+    hidden = queries.pseudonymized_documents(one, tables).toArrow()
+    assert sum(hidden["n_replaced"].to_pylist()) > 0
+    restored = pseudonymize(one.createDataFrame(hidden), queries.pseudonym_key(one), undo=True)
+    assert texts(restored) == texts(queries.load(one, tables, "documents"))
+
+
 def test_days_never_collide_and_keep_their_pseudonym_whichever_part_comes_first(spark):
     def notations(day):
         short = f"{day.month}/{day.day}/{day.year} {day.day}.{day.month}.{day.year}"
@@ -161,5 +182,6 @@ def test_odd_rows(spark):
     rows = [(None, "clean"), (1, None), (1, None), (2, "")]
     docs = frame(spark, [(*row, 0) for row in rows], f"{DOCS}, pii_kinds int")
     assert tuples(pseudonymize(docs, KEY)) == [(*row, []) for row in rows]
+    assert tuples(pseudonymize(docs.limit(0), KEY)) == []
     with pytest.raises(InputError, match="key"):
         pseudonymize(docs, "")
