@@ -59,7 +59,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words are compared without case and punctuation, and a text of fewer words than a shingle is
     one shingle. Texts without words are duplicates only if they are equal, null counting as empty.
     Ids may repeat or be null; ``class_id`` is null only if no row of the class has an id. Columns
-    other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
+    other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows. A text of any
+    length is compared whole.
     """
     nodes = docs.select("doc_id", _node().alias("node"))
     classed = nodes.join(_shared_classes(docs, similarity), "node", "left")

@@ -86,7 +86,7 @@ def remove_repeats(
     A null text is empty. Rows with equal ids do not affect each other, and a null id comes after
     all others. Other columns are ignored, and an empty table gives no rows. ``chunk_bytes`` sizes
     the work of one call, and an anchor is split into parts of about ``group_passages``; neither
-    changes the result.
+    changes the result. A text of any length is searched whole.
     """
     if min_length < 1:
         raise InputError(f"a repeat must be at least one byte long, not {min_length}")

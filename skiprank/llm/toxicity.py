@@ -56,7 +56,8 @@ class ToxicityModel:
     def with_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that each whole ``text`` is toxic, replacing a column of that name.
 
-        A text that is null or has no words scores 0. Repeated rows are scored alike.
+        A text that is null or has no words scores 0. Repeated rows are scored alike, and an empty
+        table gives no rows.
         """
         odds_against = F.exp(-(self.slope * F.col(name) + self.intercept))
         rated = self.with_log_ratio(docs, name)

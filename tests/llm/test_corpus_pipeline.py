@@ -25,10 +25,11 @@ def folder_with(path, **tables):
 
 @pytest.fixture
 def planted(spark, tmp_path):
-    """Made-up documents: 100 clean, 30 with an insult, two copies, a leak, a date and odd rows."""
+    """Made-up texts: 100 clean, one very long, 30 insults, 2 copies, a leak, a date, odd rows."""
     chance = random.Random(1)
     item = words(chance, 20)
     texts = [words(chance, 100, 500) for _ in range(100)]
+    texts[2] = words(chance, 100_000, 500)
     texts += [words(chance, 30, 500) + ["blarg"] for _ in range(30)]
     texts += [texts[0], edited(chance, texts[1], 1), words(chance, 50) + item]
     texts += [[*words(chance, 30), "May 1, 1990"]]
