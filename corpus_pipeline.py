@@ -44,7 +44,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, for as long as every source can keep its target weight."""
+    """The documents in training order, for as long as every source can keep its target weight.
+
+    The columns of the schedule, such as ``position``, replace any of the same names.
+    """
     mix = interleave(docs, damped_shares(docs)).where("in_mix")
     return mix.drop("in_mix").orderBy("position")
 
