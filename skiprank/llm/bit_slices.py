@@ -49,7 +49,8 @@ class BitSlicedIndex:
         bound = np.abs(queries).astype(float) @ (np.abs(self.lowest) + 2.0 * largest)
         kind = np.int64 if bound.max() < 2.0**62 else object
         weights, places = queries.astype(kind), np.arange(len(digits)).astype(kind)
-        constants = weights @ self.lowest.astype(kind) + np.minimum(weights, 0).sum(axis=1) * largest
+        complements = np.minimum(weights, 0).sum(axis=1) * largest
+        constants = weights @ self.lowest.astype(kind) + complements
         scores = (digits.astype(kind) << places[:, None]).sum(axis=0) + constants[query]
         return query, row, scores.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
 

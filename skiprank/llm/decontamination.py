@@ -35,10 +35,10 @@ _UNSPACED = (
 class Overlap:
     """When a window counts as a copy of an item.
 
-    Each of the window's shingles of ``width`` words that the item has too weighs as many words as it
-    adds to those before it, and together they must weigh ``threshold`` of the item's words. A changed
-    word thus costs about one word, where it would cost ``width`` shingles of equal weight. An item of
-    fewer words is one shingle, and so must occur exactly.
+    Each of the window's shingles of ``width`` words that the item has too weighs as many words as
+    it adds to those before it, and together they must weigh ``threshold`` of the item's words. A
+    changed word thus costs about one word, where it would cost ``width`` shingles of equal weight.
+    An item of fewer words is one shingle, and so must occur exactly.
 
     The fingerprints, which are of the words, may differ in at most ``radius`` bits.
     ``blocks`` trades the size of the index against its selectivity, and changes no result.
@@ -266,7 +266,8 @@ def _common(units: Column, item_units: Column, width: Column) -> Column:
         def step(so_far: Column, unit: Column) -> Column:
             found, gap, weight = so_far.found, so_far.gap, so_far.weight
             hit = state(found + 1, F.lit(1), weight + F.least(gap, width))
-            return F.when(F.get(common, found) == unit, hit).otherwise(state(found, gap + 1, weight))
+            miss = state(found, gap + 1, weight)
+            return F.when(F.get(common, found) == unit, hit).otherwise(miss)
 
         return F.aggregate(units, state(F.lit(0), width, F.lit(0)), step)
 

@@ -4,8 +4,8 @@ Each paragraph earns points for its length and its commas, and passes them to it
 with every level. A container's points are discounted by the share of its text that is in links.
 The best container is kept, together with the siblings that look like its continuation.
 
-An element's class and id weigh its points. A name that says what it is, such as 'sidebar', leaves it
-none while the page has other prose. A name that only hints, such as 'social-impact', leaves it a
+An element's class and id weigh its points. A name that says what it is, such as 'sidebar', leaves
+it none while the page has other prose. A name that only hints, such as 'social-impact', leaves it a
 tenth, and what the element holds then decides whether it stays in the article.
 """
 
@@ -253,7 +253,8 @@ class _Page(HTMLParser):
             element.holds_content = in_article or bool(element.words & _CONTENT_WORDS)
             self.elements.append(element)
         elif (names or slug) and not (self._depth["pre"] or self._depth["code"]):
-            suspect |= any(_names_furniture(name) or name & _AMBIGUOUS_WORDS for name in (*names, slug))
+            words = slug.union(*names)
+            suspect |= _names_furniture(words) or bool(words & _AMBIGUOUS_WORDS)
         self._open.append((tag, element, hidden, suspect))
         self._depth[tag] += 1
 
@@ -416,8 +417,9 @@ def _mark_furniture(page: _Page) -> None:
             element.dropped = element in appendices or parent.dropped or is_furniture
             element.doubts = parent.doubts | hints
 
-            is_own_header = element.is_article_header() and (parent in in_header or not parent.dropped)
-            if is_own_header or (parent in in_header and not is_furniture and not hints):
+            is_within = parent in in_header
+            is_header = element.is_article_header() and (is_within or not parent.dropped)
+            if is_header or (is_within and not is_furniture and not hints):
                 in_header.add(element)
                 element.doubts = parent.doubts
                 is_text = element.tag in _HEADINGS or (element.tag == "p" and element.prose > 0)
@@ -486,7 +488,7 @@ def _wraps(suspect: _Element, root: _Element) -> bool:
     if suspect.holds_title:
         is_layout = bool(suspect.words & {"layout", "wrap", "wrapper"})
         return has_most_text or (is_layout and suspect.holds_content)
-    is_plain_form = suspect.tag == "form" and not any(map(_names_furniture, _telling_names(suspect)))
+    is_plain_form = suspect.tag == "form" and not _names_furniture(suspect.words)
     return is_plain_form and has_most_text and suspect.holds_content and not root.holds_title
 
 

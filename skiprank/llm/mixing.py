@@ -6,10 +6,10 @@ slot goes to the released block with the earliest deadline. No deadline is then
 number t of slots every source has had more than ``w * t - 1`` and fewer than ``w * t + 1`` blocks
 (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole shares of a period, which may be as long as the corpus and after which the schedule
-repeats. The period is scheduled in segments, side by side, with the result of going slot by slot.
-The work per slot grows with the logarithm of the number of sources. Every row then finds its slot
-from its rank within its source.
+Weights are whole shares of a period, which may be as long as the corpus and after which the
+schedule repeats. The period is scheduled in segments, side by side, with the result of going slot
+by slot. The work per slot grows with the logarithm of the number of sources. Every row then finds
+its slot from its rank within its source.
 """
 
 from pyspark.sql import Column, DataFrame, Window

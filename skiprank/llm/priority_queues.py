@@ -38,8 +38,8 @@ def serve_least_first(events: DataFrame, most_tickets: int) -> DataFrame:
             if done % _HALVINGS_PER_SHUFFLE == 0 or not bit:
                 events = events.repartition(tasks, "queue", "part")
 
-    event = F.struct("time", is_slot.alias("is_slot"), "ticket")
-    queues = events.groupBy("queue", "part").agg(F.sort_array(F.collect_list(event)).alias("events"))
+    in_time = F.sort_array(F.collect_list(F.struct("time", is_slot.alias("is_slot"), "ticket")))
+    queues = events.groupBy("queue", "part").agg(in_time.alias("events"))
     times = F.filter("events", lambda event: event.is_slot).time.alias("time")
     served = F.inline(F.arrays_zip(times, _played(F.col("events.ticket")).alias("ticket")))
     return queues.select("queue", served).where(F.isnotnull("ticket"))

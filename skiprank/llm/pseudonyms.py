@@ -333,7 +333,8 @@ def pseudonymize(
 
         # Every value holds a digit or an at sign, and most texts hold neither.
         found = F.regexp_extract_all(state.text, F.lit(pattern), 0)
-        values = F.transform(F.when(state.text.rlike("[0-9@]"), found).otherwise(F.array()), replace)
+        found = F.when(state.text.rlike("[0-9@]"), found).otherwise(F.array())
+        values = F.transform(found, replace)
         return F.when(F.isnull(state.pii_kinds), let(values, outcome)).otherwise(state)
 
     def unbarred(state: Column) -> Column:

@@ -62,7 +62,8 @@ LAYOUTS = {
     "heading with a slug": f'<article><h1 id="flood-alert">Flood</h1><p>{ONE}<p>{TWO}</article>',
     "blog widget": f"""<div class="widget Blog"><h3>Flood</h3><p>{ONE}<p>{TWO}</div>
         <div class="sidebar"><div class="widget Text">{NOISE}</div></div><div>Imprint</div>""",
-    "page builder": f"""<article><h1>Flood</h1><div class="elementor-widget-container"><p>{ONE}</div>
+    "page builder": f"""<article><h1>Flood</h1>
+        <div class="elementor-widget-container"><p>{ONE}</div>
         <div class="share-this">Tell your friends about it.</div>
         <div class="elementor-widget-container"><p>{TWO}</div></article>""",
     "free of adverts": f"""<article><h1>Flood</h1>
@@ -96,7 +97,7 @@ def test_an_article_may_have_a_section_about_comments():
         ('<p>See <a class="related-link" href="/r">the report</a> too.', "See the report too."),
         ('<p>It fell. <span class="ad">Buy boats</span> It rose.', "It fell. It rose."),
         ('<table><tr class="header"><th>Year<tr><td>1990</table>', "Year 1990"),
-        (f'<div id="cookie-recipes"><h2>Cookie recipes</h2><p>{ONE}</div>', f"Cookie recipes {ONE}"),
+        (f'<div id="cookie-dough"><h2>Cookie dough</h2><p>{ONE}</div>', f"Cookie dough {ONE}"),
         (f"<div><p>Step 1<p>{ONE}</div><div><p>Step 2<p>{TWO}</div>", f"Step 1 {ONE} Step 2 {TWO}"),
         (f"<h2>Why</h2><ul><li><b>Rain</b> {ONE}<li><b>Dam</b> {TWO}", f"Why Rain {ONE} Dam {TWO}"),
     ],

@@ -125,7 +125,7 @@ def test_thousands_of_sources_get_the_sequential_schedule(spark):
 
 
 def test_the_query_gives_every_document_its_own_position(spark, tiny_tables):
-    positions = tuples(queries.source_schedule(spark, tiny_tables).dropna(subset="slot"), "position")
+    positions = tuples(queries.source_schedule(spark, tiny_tables).select("position").dropna())
     assert len(set(positions)) == queries.load(spark, tiny_tables, "documents").count()
 
 

@@ -54,7 +54,8 @@ def test_many_blocks_with_odd_rows_equal_brute_force(spark):
 def test_large_vectors_take_part_and_only_a_real_overflow_fails(spark):
     def search(query, k, *candidates):
         vectors = frame(spark, [(n, v, None) for n, v in enumerate([query, *candidates])], SCHEMA)
-        return tuples(top_inner_products(vectors.where("vec_id = 0"), vectors, k), "vec_id", "score")
+        found = top_inner_products(vectors.where("vec_id = 0"), vectors, k)
+        return tuples(found, "vec_id", "score")
 
     assert search([1.0, 1.0], 1, [4e7, 0.0], [2.0, 2.0]) == [(1, 64 * 64 * 40_000_000)]
     large = 2.0**40
