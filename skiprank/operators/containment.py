@@ -5,8 +5,8 @@ is one of its substrings, and a text offers all its distinct substrings of the l
 have. The whole needle is then checked against the whole text. Which substring is the anchor thus
 changes only the cost, and it is the one that the fewest texts offer.
 
-A needle such as 'in' has no rare substring, and very many queries have it. Unless the needles can be
-broadcast, the texts and needles of such an anchor meet in a grid of tiles.
+A needle such as 'in' has no rare substring, and very many queries have it. Unless the needles can
+be broadcast, the texts and needles of such an anchor meet in a grid of tiles.
 """
 
 from collections.abc import Sequence

@@ -36,8 +36,8 @@ def predictions(differences: DataFrame, model: RankModel) -> DataFrame:
 def pair_accuracy(differences: DataFrame, models: ModelTable, queries: Groups) -> DataFrame:
     """Each model's accuracy and hinge loss. ``queries`` tells which queries have very many pairs.
 
-    Difference vectors and weight vectors meet in tiles. A tile holds whole queries as far as it can,
-    so it hands on only a few sums per model and query.
+    Difference vectors and weight vectors meet in tiles. A tile holds whole queries as far as it
+    can, so it hands on only a few sums per model and query.
     """
     margin, vectors = F.col("margin"), Stripes(models.vectors, ["model"], models.stripes)
     per_query = (

@@ -113,6 +113,7 @@ def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
 
     roles = F.when(F.col(member) == F.col("_first"), F.lit([False, True])).otherwise(F.lit([False]))
     text = F.when(is_query, F.col("query")).otherwise(F.get(F.array(*SEARCHED.values()), field))
+    terms = F.when(field == _NO_FIELD, F.lit([""])).otherwise(tokens(text))
     carried = F.struct(*(quoted(name) for name in rows.columns if name not in (key, member)))
     return (
         sized.withColumn("_is_query", F.explode(roles))
@@ -123,7 +124,7 @@ def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
             (F.col("_size") + 1).alias("corpus_size"),
             field,
             F.when((field == _NO_FIELD) & ~is_query, carried).alias("candidate"),
-            F.explode(F.when(field == _NO_FIELD, F.lit([""])).otherwise(tokens(text))).alias("term"),
+            F.explode(terms).alias("term"),
         )
     )
 

@@ -34,7 +34,8 @@ WITH rankers AS (FROM (VALUES ('learned'), ('baseline')) v(name)),
     visits AS (
         SELECT query, l.name AS leader, loinc_num, s.name AS source,
             position AS learned_position, baseline_position,
-            2 * if(s.name = 'learned', position, baseline_position) + (s.name <> l.name)::INT AS turn
+            2 * if(s.name = 'learned', position, baseline_position)
+                + if(s.name = l.name, 0, 1) AS turn
         FROM ({RERANK_ALL_CANDIDATES}), rankers l, rankers s),
     listed AS (FROM visits QUALIFY turn = min(turn) OVER (PARTITION BY query, leader, loinc_num))
 SELECT query, leader, row_number() OVER (PARTITION BY query, leader ORDER BY turn) AS position,

@@ -1,10 +1,10 @@
 """Numbered records from CSV files of any size, read in place by byte ranges.
 
 A range cannot know by itself whether it begins inside a quoted field, which is why Spark gives a
-file with quoted line breaks to a single task. Here a first pass reads each range both ways and keeps
-a few numbers. A window over those tells which way is true, and with it where each range's first
-record begins and what its number is. A second pass cuts the records out. Only one row per range is
-ever shuffled or stored.
+file with quoted line breaks to a single task. Here a first pass reads each range both ways and
+keeps a few numbers. A window over those tells which way is true, and with it where each range's
+first record begins and what its number is. A second pass cuts the records out. Only one row per
+range is ever shuffled or stored.
 """
 
 import codecs

@@ -28,9 +28,9 @@ class CsvTable:
     """The ``rows`` that could be typed, and ``rejects`` for the ``faulty_records``.
 
     Each row's ``_origin`` has its ``file_name``, ``record_no`` and number of ``bare_quotes``. The
-    rejects have one row per lost value, with ``file_name``, ``record_no``, ``column_name``, ``value``
-    and ``reason``, and tell whether the record is ``kept``. It is not if a value has the wrong type
-    ('not_bigint' and so on), but it is if it has filled fields beyond its header ('surplus_fields').
+    rejects have one row per lost value, with ``file_name``, ``record_no``, ``column_name``,
+    ``value`` and ``reason``, and tell whether the record is ``kept``. A value of the wrong type
+    ('not_bigint' and so on) costs the record; fields beyond the header ('surplus_fields') do not.
     """
 
     rows: DataFrame
@@ -50,7 +50,7 @@ class CsvTable:
         fields = _merged_fields(files.intact(f"input {path}"), schema, optional, f"input {path}")
         origin = F.struct("file_name", "record_no", "bare_quotes").alias(ORIGIN)
         surplus = F.array_join(F.slice("fields", F.size("header") + 1, F.size("fields")), ",")
-        texts = (field_named(field.name.lower()).alias(f"text_{n}") for n, field in enumerate(fields))
+        texts = (field_named(f.name.lower()).alias(f"text_{n}") for n, f in enumerate(fields))
         records = files.records.select(origin, surplus.alias("surplus"), *texts)
 
         has_surplus = F.btrim("surplus", F.lit(",")) != ""
@@ -67,8 +67,9 @@ class CsvTable:
 
         listed = F.array_compact(_FAULTS)
         rejects = typed.select(f"{ORIGIN}.file_name", f"{ORIGIN}.record_no", F.inline(listed))
-        rows = typed.where(F.isnull(_FAULTS) | F.array_min(listed.kept)) if faulty_records else typed
-        return cls(rows.drop(_FAULTS), rejects, faulty_records)
+        if faulty_records:
+            typed = typed.where(F.isnull(_FAULTS) | F.array_min(listed.kept))
+        return cls(typed.drop(_FAULTS), rejects, faulty_records)
 
 
 def _merged_fields(
@@ -89,6 +90,8 @@ def _merged_fields(
     return [field for field, is_there in found if is_there or field.name not in optional]
 
 
-def _fault(holds: Column, name: str | None, text: Column, reason: str, kept: bool = False) -> Column:
+def _fault(
+    holds: Column, name: str | None, text: Column, reason: str, kept: bool = False
+) -> Column:
     named = F.lit(name).cast(STRING).alias("column_name"), text.alias("value")
     return F.when(holds, F.struct(*named, F.lit(reason).alias("reason"), F.lit(kept).alias("kept")))

@@ -45,7 +45,8 @@ class CatalogIndex:
         if self._started.exists():
             return
         unrevised = {name: F.lit(None).cast(kind) for name, kind in _VERSION_TYPES.items()}
-        entries = across_cores(catalog, DOC_ID).withColumns({**unrevised, "withdrawn": F.lit(False)})
+        unrevised["withdrawn"] = F.lit(False)
+        entries = across_cores(catalog, DOC_ID).withColumns(unrevised)
         self._index.upsert(_BEFORE_THE_STREAM, self._postings(entries), lambda postings: postings)
         self._started.create()
 

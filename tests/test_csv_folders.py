@@ -77,7 +77,8 @@ def test_the_audit_needs_no_csv_file_and_goes_by_the_files_times(spark, tmp_path
     folder = write_files(tmp_path / "in", {f"{day}/pairs/x.parquet": day for day in times})
     for day, time in times.items():
         os.utime(f"{folder}/{day}/pairs/x.parquet", (time, time))
-    audit = audit_files(spark, folder, str(tmp_path)).join(list_files(spark, folder).files, "file_id")
+    audit = audit_files(spark, folder, str(tmp_path))
+    audit = audit.join(list_files(spark, folder).files, "file_id")
     assert tuples(audit, "path", "status", "superseded") == [
         (f"{folder}/{day}/pairs/x.parquet", "other_ending", day != "sunday") for day in times
     ]

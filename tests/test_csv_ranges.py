@@ -70,7 +70,8 @@ def test_records_do_not_depend_on_where_ranges_are_cut(spark, tmp_path, monkeypa
         for name, text in sorted(files.items())
         for numbered in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
     ]
-    assert tuples(parsed.headers, "file_name", "header") == [(n, h) for n, at, h in expected if not at]
+    headers = [(name, fields) for name, number, fields in expected if not number]
+    assert tuples(parsed.headers, "file_name", "header") == headers
     records = tuples(parsed.records, "file_name", "record_no", "fields")
     assert records == [record for record in expected if record[1]]
 

@@ -239,7 +239,8 @@ def test_any_number_of_models_is_listed_and_the_refused_are_named(spark, odd, tm
     write_table(path_of(tmp_path, "rank_models"), rows, NAMED_MODELS)
     listed = tuples(feature_weights(spark, str(tmp_path)), "model", "feature", "weight_rank")
     assert listed == sorted((model, feature, place + 1) for model, feature, place, *_ in rows)
-    assert ModelTable.of(load_models(spark, path_of(tmp_path, "rank_models")), FEATURES).count == 1200
+    models = load_models(spark, path_of(tmp_path, "rank_models"))
+    assert ModelTable.of(models, FEATURES).count == 1200
     with pytest.raises(InputError, match="'m' .* lacks a feature's scale"):
         incomplete = [("m", "a", 1, 0.0, None, 1.0)]
         load_models(spark, write_table(tmp_path / "m.parquet", incomplete, NAMED_MODELS))
