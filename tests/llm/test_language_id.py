@@ -1,10 +1,13 @@
 """Languages are recognised in unseen texts, with sparse weights and honest probabilities."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from skiprank.functions.draws import draw
 from skiprank.llm import queries
 from skiprank.llm.language_id import LanguageModel, Training
 from tests.support import frame, tuples
@@ -46,6 +49,40 @@ def test_odd_rows(spark, noisy_model):
     assert found[0][0] == "ki" and found[1:] == [("und", 0.0)] * 4
 
 
+def test_the_model_equals_a_plain_one_on_unhashed_ngrams(spark):
+    def ngrams(text):
+        spaced = f" {text} "
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    def vector(text):
+        raw = {g: (1 + math.log(n)) * idf[g] for g, n in ngrams(text).items() if g in idf}
+        return {gram: value / math.hypot(*raw.values()) for gram, value in raw.items()}
+
+    def weight(cell):
+        pull = math.copysign(max(abs(z[cell]) - training.l1, 0), -z[cell])
+        return pull / ((training.beta + math.sqrt(squares[cell])) / training.alpha + training.l2)
+
+    def chances(values):
+        odds = [math.exp(sum(v * weight((g, k)) for g, v in values.items())) for k in range(3)]
+        return [own / sum(odds) for own in odds]
+
+    chance, training, z, squares = random.Random(6), Training(), Counter(), Counter()
+    rows = [(sentence(chance, language, 3), language) for language in list(SYLLABLES) * 9]
+    docs, unseen = frame(spark, rows[3:], DOCS), sorted(rows[:3])
+    df = Counter(gram for text, _ in rows[3:] for gram in ngrams(text))
+    idf = {gram: math.log((len(rows[3:]) + 1) / (n + 1)) + 1 for gram, n in df.items()}
+    for text, language in docs.orderBy(draw(training.seed, "order", "text")).collect() * 3:
+        for k, own in enumerate(chances(vector(text))):
+            for gram, value in vector(text).items():
+                gradient, old = value * (own - (list(SYLLABLES)[k] == language)), squares[gram, k]
+                slowing = (math.sqrt(old + gradient**2) - math.sqrt(old)) / training.alpha
+                z[gram, k] += gradient - slowing * weight((gram, k))
+                squares[gram, k] += gradient**2
+    found = tuples(LanguageModel.fit(docs).with_language(frame(spark, unseen, DOCS)))
+    expected = [max(chances(vector(text))) for text, _ in unseen]
+    assert [score for *_, score in found] == pytest.approx(expected, rel=1e-3)
+
+
 def test_an_empty_table_gives_no_rows(spark, noisy_model):
     assert tuples(noisy_model.with_language(frame(spark, [], DOCS))) == []
 

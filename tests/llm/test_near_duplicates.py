@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from skiprank.llm import queries
 from skiprank.llm.components import connected_components
 from skiprank.llm.dart_minhash import NO_DART, signatures
 from skiprank.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
@@ -92,3 +93,10 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert tuples(duplicate_classes(frame(spark, [], DOCS))) == []
+
+
+def test_the_query_keeps_one_document_of_each_class_and_no_two_equal_texts(spark, tiny_tables):
+    classes = queries.near_duplicate_classes(spark, tiny_tables)
+    rows = classes.join(queries.load(spark, tiny_tables, "documents"), "doc_id").toPandas()
+    assert sorted(rows[rows.keep].doc_id) == sorted(set(rows.class_id))
+    assert rows[rows.keep].text.is_unique and not rows.keep.all()

@@ -1,5 +1,6 @@
 """Pseudonyms keep formats and links, are valid, and can be undone with the key alone."""
 
+import hashlib
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
@@ -74,6 +75,23 @@ def test_the_network_permutes_its_whole_domain(spark):
     assert sum(old == new for old, new in moved) < 6
 
 
+def test_the_network_equals_a_plain_one(spark):
+    def permuted(digits):
+        for step in range(1, 11):
+            other_half = digits[(step + 1) % 2 :: 2]
+            for place in range(step % 2, len(digits), 2):
+                message = "|".join(map(str, [KEY, step, place, *radices, *other_half]))
+                shift = int(hashlib.sha256(message.encode()).hexdigest()[:15], 16)
+                digits[place] = (digits[place] + shift) % radices[place]
+        return digits
+
+    radices = [26, 10, 10, 4297, 3]
+    values = [[n * 7 % radix for radix in radices] for n in range(50)]
+    rows = frame(spark, [(value,) for value in values], "digits array<int>")
+    moved = rows.select("digits", feistel(F.col("digits"), F.lit(radices), KEY))
+    assert tuples(moved) == sorted((value, permuted(value.copy())) for value in values)
+
+
 def test_every_value_changes_within_its_layout(replaced):
     def layout(text):
         return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))

@@ -11,6 +11,7 @@ from skiprank.llm.toxicity import ToxicityModel
 from skiprank.llm.words import Words
 from skiprank.plans.limits import BROADCAST_BYTES
 from skiprank.plans.scratch import scratch_scope
+from tests.llm.plain_kneser_ney import PlainModels
 from tests.llm.prose import DOCS, words
 from tests.support import LARGE_DATA_PLANS, frame, settings, tuples
 
@@ -95,6 +96,22 @@ def test_the_summed_weights_are_the_log_ratio_of_the_interpolated_probabilities(
     assert ratios == pytest.approx([log_ratio(text) for text in texts])
 
 
+def test_the_ratios_equal_those_of_models_counted_in_plain_python(spark):
+    chance = random.Random(5)
+    posts = [(post(chance), 0) for _ in range(200)]
+    posts += [(post(chance, insult), 1) for insult in ("blarg", "go away") for _ in range(30)]
+    posts += [(post(chance, f"snork{ending}"), 1) for ending in range(20)]
+    docs, labels = (list(enumerate(column)) for column in zip(*posts, strict=True))
+    fitted = ToxicityModel.fit(frame(spark, docs, DOCS), frame(spark, labels, LABELS))
+    plain = PlainModels([(text.split(), toxic) for text, toxic in posts])
+
+    texts = [post(chance, extra) for extra in ("blarg", "snorkel", "go away", "unseen")]
+    rated = fitted.with_log_ratio(frame(spark, list(enumerate(texts)), DOCS), "ratio")
+    ratios = [ratio for _, ratio in tuples(rated, "doc_id", "ratio")]
+    assert ratios == pytest.approx([plain.log_ratio(text.split()) for text in texts])
+    assert tuples(fitted.with_score(frame(spark, [], DOCS))) == []
+
+
 def test_fixed_phrases_never_claim_more_than_their_context_has(spark):
     chance = random.Random(3)
     texts = [
