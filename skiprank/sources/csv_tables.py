@@ -80,9 +80,12 @@ def _merged_fields(
         raise InputError(f"{what} is CSV, which cannot hold the column(s) {', '.join(nested)}")
     required = text_array(name.lower() for name in schema.names if name not in optional)
     lacking = F.array_except(required, "header").alias("names")
-    unfit = F.min(F.when(F.size(lacking) > 0, F.struct("file_name", lacking)))
+    fault = F.when(F.size(lacking) > 0, F.struct("file_name", lacking))
+    is_headed = F.size("header") > 0
+    # An empty file adds nothing to a table, but cannot be one.
+    unfit = F.when(F.bool_or(is_headed), F.min(F.when(is_headed, fault))).otherwise(F.min(fault))
     anywhere = (F.bool_or(F.array_contains("header", name.lower())) for name in schema.names)
-    unfit, *present = files.headers.where(F.size("header") > 0).agg(unfit, *anywhere).first()
+    unfit, *present = files.headers.agg(unfit, *anywhere).first()
     if unfit:
         names = ", ".join(unfit.names)
         raise InputError(f"{what} lacks the column(s) {names} in {unfit.file_name}")

@@ -124,6 +124,7 @@ def test_a_catalog_export_loads_with_its_bare_quotes(spark, tmp_path):
     "content, complaint",
     [
         (None, "does not exist"),
+        ("\n", "lacks the column.* loinc_num"),
         ("LOINC_NUM,COMPONENT,SYSTEM,PROPERTY\n", "lacks the column.* long_common_name in export"),
         # Made up for the test: exports that are corrupted on purpose.
         (EXPORT_HEADER + '1-1,"never closed,,,\n', "broken quoting in export"),
