@@ -62,6 +62,7 @@ JOBS = (
     data_folder.publish_data_folder,
     preferences.pair_click_log,
     preferences.clicks_to_training_rows,
+    preferences.estimate_strengths,
     training.fit_scaler,
     training.fit_ranker,
     training.choose_c,

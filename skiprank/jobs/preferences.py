@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiprank.jobs.reporting import open_files, set_aside
+from skiprank.learning.strengths import fit_strengths
 from skiprank.operators.clicks import count_votes, skip_above
 from skiprank.operators.differences import mirror
+from skiprank.operators.votes import tally
 from skiprank.plans.scratch import materialize, side_by_side
 from skiprank.schemas import (
     CLICK_LOG,
@@ -133,6 +135,18 @@ def clicks_to_training_rows(
     return publish_table(rows, f"{output}/training_rows")
 
 
+def estimate_strengths(spark: SparkSession, pairs: str, output: str) -> DataFrame:
+    """Write ``strengths``: a consensus for each document under each query, from wins and losses.
+
+    Queries whose fit did not reach its tolerance are listed in ``unsettled_queries``.
+    """
+    tallies = tally(read_pairs(spark, pairs, f"{output}/rejected_values"))
+    fitted = publish_table(fit_strengths(tallies), f"{output}/strengths")
+    unsettled = fitted.where(~F.col("settled")).select("query").distinct()
+    set_aside(unsettled, f"{output}/unsettled_queries", "queries have unsettled strengths")
+    return fitted.drop("settled")
+
+
 def _report_files_without_clicks(logs: CsvFiles, shown: DataFrame, output: str) -> None:
     clicked = shown.where("clicked").select("file_id").distinct()
     silent = logs.headers.select("file_id", "file_name").join(clicked, "file_id", "left_anti")

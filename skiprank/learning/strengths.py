@@ -8,8 +8,6 @@ A query that fits in a task is solved by Newton steps. A larger one takes Newman
 halved so that all documents can move at once, and with momentum while a document keeps its course.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,27 +19,25 @@ from skiprank.plans.scratch import materialize, materialize_with
 from skiprank.plans.tasks import apply_per_group, split_by_size
 from skiprank.schemas import DOC_ID
 
-log = logging.getLogger(__name__)
-
 # A fit ends when every document's expected wins are within this share of its actual wins.
 TOLERANCE = 0.005
 
 _MOMENTUM = 0.7
 _MAX_ITERATIONS = 2000
-_UNSETTLED = "the strengths of %s have not settled; the last ones are returned"
 # The largest logarithm of a strength at which two strengths can still be added and divided.
 _LOG_RANGE = 350
 # Along a long chain of one-sided votes exact strengths leave that range. This many further
 # imaginary games per real win pull them in, and move expected wins by no more than this share.
 _PULL = 0.004
 _LONGEST_STEP = 2.0
-_SCHEMA = f"query string, {DOC_ID} string, wins long, losses long, strength double"
+_SCHEMA = f"query string, {DOC_ID} string, wins long, losses long, strength double, settled boolean"
 
 
 def fit_strengths(tallies: DataFrame) -> DataFrame:
     """Wins, losses and strength per query and document, from the tallies of ``votes.tally``.
 
-    A query is fitted in memory if it fits there, and by joins otherwise.
+    A query is fitted in memory if it fits there, and by joins otherwise. If its steps run out
+    before the tolerance is met, it gets the last strengths, with rows that are not ``settled``.
     """
     tallies = materialize(tallies.select("query", "doc_a", "doc_b", "a_wins", "b_wins"), "tallies")
     small, large = split_by_size(tallies, "query")
@@ -71,30 +67,30 @@ def _fit_in_memory(records: pa.Table) -> pa.Table:
     won, lost = records["won"].to_numpy(), records["lost"].to_numpy()
     wins, losses = (np.bincount(own, counts).astype(np.int64) for counts in (won, lost))
     for pull in (0, _PULL):
-        logs = _log_strengths(own, other, won + lost, wins, 1 + pull * wins)
+        logs, settled = _log_strengths(own, other, won + lost, wins, 1 + pull * wins)
         if np.abs(logs).max() <= _LOG_RANGE:
             break
     query = pa.repeat(records["query"][0], len(documents))
     columns = [query, documents, wins, losses, np.exp(logs.clip(-2 * _LOG_RANGE, 2 * _LOG_RANGE))]
-    return pa.table(columns, ["query", DOC_ID, "wins", "losses", "strength"])
+    columns.append(pa.repeat(settled, len(documents)))
+    return pa.table(columns, ["query", DOC_ID, "wins", "losses", "strength", "settled"])
 
 
 def _log_strengths(
     own: np.ndarray, other: np.ndarray, games: np.ndarray, wins: np.ndarray, imaginary: np.ndarray
-) -> np.ndarray:
+) -> tuple[np.ndarray, bool]:
     """Newton steps, shortened so that no gap between two opponents changes too much at once."""
     logs = np.zeros(len(wins))
     for _ in range(_MAX_ITERATIONS):
         lead = np.tanh((logs[own] - logs[other]) / 2)
         excess = np.bincount(own, games * (1 + lead) / 2) - wins + imaginary * np.tanh(logs / 2)
         if np.all(np.abs(excess) <= TOLERANCE * (wins + 1)):
-            return logs
+            return logs, True
         # The imaginary games take a parabola that lies above their loss, so any step is safe there.
         anchoring = imaginary / np.maximum(np.abs(logs), 2)
         step = _solve(own, other, games * (1 - lead * lead) / 4, anchoring, excess)
         logs -= step / max(1, np.abs(step[own] - step[other]).max() / _LONGEST_STEP)
-    log.warning(_UNSETTLED, "a query")
-    return logs
+    return logs, False
 
 
 def _solve(
@@ -132,7 +128,7 @@ def _fit_by_joins(records: DataFrame) -> DataFrame:
     up, down = (F.sum(r) + i for r, i in zip(real, imaginary, strict=True))
     step = F.log(F.col("up") / F.col("down")) / 2
     next_velocity = step + F.when(velocity * step > 0, _MOMENTUM * velocity).otherwise(0.0)
-    worst_error = F.max(F.abs(F.col("up") - F.col("down")) / (F.col("wins") + 1))
+    imbalance = F.abs(F.col("up") - F.col("down")) / (F.col("wins") + 1)
 
     state = records.select("own.*").distinct().toDF(*document)
     state = state.withColumns({"strength": F.lit(1.0), "velocity": F.lit(0.0)})
@@ -149,7 +145,7 @@ def _fit_by_joins(records: DataFrame) -> DataFrame:
                 down.alias("down"),
             )
         )
-        balances, error = materialize_with(balances, "strengths", worst_error)
+        balances, error = materialize_with(balances, "strengths", F.max(imbalance))
         if error <= TOLERANCE:
             break
         state = balances.select(
@@ -157,6 +153,5 @@ def _fit_by_joins(records: DataFrame) -> DataFrame:
             (strength * F.exp(next_velocity)).alias("strength"),
             next_velocity.alias("velocity"),
         )
-    else:
-        log.warning(_UNSETTLED, "the largest queries")
-    return balances.select(*document, "wins", "losses", "strength")
+    settled = (imbalance <= TOLERANCE).alias("settled")
+    return balances.select(*document, "wins", "losses", "strength", settled)

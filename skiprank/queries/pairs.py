@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skiprank.jobs import preferences, training
 from skiprank.learning.experiments import scale_pairs
-from skiprank.learning.strengths import fit_strengths
 from skiprank.operators import votes
 from skiprank.operators.chains import shortest_chains
 from skiprank.operators.cycles import cycle_groups
@@ -28,7 +27,8 @@ def pair_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """A consensus strength for each document under each query, from wins and losses alone."""
-    return fit_strengths(votes.tally(_pairs(spark, data_dir)))
+    inputs = paths_of(data_dir, "stored_pairs")
+    return preferences.estimate_strengths(spark, *inputs, new_output(spark))
 
 
 def preference_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

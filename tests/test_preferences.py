@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from skiprank.jobs.preferences import estimate_strengths
 from skiprank.learning.strengths import fit_strengths
 from skiprank.operators import votes
 from skiprank.operators.chains import shortest_chains
@@ -12,7 +13,7 @@ from skiprank.operators.clicks import skip_above
 from skiprank.operators.cycles import cycle_groups
 from skiprank.queries.pairs import preference_strengths
 from skiprank.schemas import PREFERENCE, PREFERENCE_TYPES, schema_of
-from tests.support import duck, frame, tuples
+from tests.support import duck, frame, published, tuples
 
 PREFERENCES = schema_of(**PREFERENCE_TYPES)
 
@@ -96,6 +97,13 @@ def test_strengths_explain_the_wins_of_the_standard_pairs(spark, tables):
     assert_balanced(preference_strengths(spark, tables).collect(), contests(tables))
 
 
+def test_queries_whose_steps_run_out_are_listed(spark, any_plan, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("skiprank.learning.strengths._MAX_ITERATIONS", 1)
+    fitted = estimate_strengths(spark, f"{odd}/stored_pairs.parquet", str(tmp_path))
+    uneven = tuples(fitted.where("wins <> losses").select("query").distinct())
+    assert tuples(published(spark, tmp_path / "unsettled_queries")) == uneven != []
+
+
 def test_strengths_settle_on_a_chain_of_one_sided_votes(spark):
     rows = [("q", f"d{n}", f"d{n + 1}") for n in range(20)] * 300
     assert_balanced(fit_strengths(votes.tally(frame(spark, rows, PREFERENCES))).collect(), rows)
@@ -105,7 +113,7 @@ def test_strengths_settle_on_a_chain_of_one_sided_votes(spark):
 def test_strengths_settle_on_a_long_chain_of_very_many_votes(spark, links, count):
     tallies = [("q", f"d{n:03d}", f"d{n + 1:03d}", count, 0) for n in range(links)]
     schema = "query string, doc_a string, doc_b string, a_wins long, b_wins long"
-    fitted = tuples(fit_strengths(frame(spark, tallies, schema)))
+    fitted = tuples(fit_strengths(frame(spark, tallies, schema)).drop("settled"))
     for place, (_, _, wins, _, own) in enumerate(fitted):
         others = [fitted[n][-1] for n in (place - 1, place + 1) if 0 <= n <= links]
         expected = 2 * own / (own + 1) + sum(count * (own / (own + other)) for other in others)
