@@ -22,6 +22,7 @@ from skiprank.functions.text import text_array
 from skiprank.llm.arrays import runs
 from skiprank.llm.columns import readable
 from skiprank.llm.words import letters
+from skiprank.plans.limits import task_count
 from skiprank.plans.sizing import collect_settings
 
 UNDETERMINED = "und"
@@ -186,7 +187,7 @@ def _count_buckets(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _sample(
     labelled: DataFrame, sizes: dict[str, int], training: Training
 ) -> tuple[DataFrame, int]:
-    """The examples in random order, and over how many tasks they are dealt.
+    """The examples, each with its ``learner`` and a ``lot`` to order it by, and how many learn.
 
     Draws depend on the text, so its copies are one example and never straddle the two uses.
     """
@@ -200,8 +201,8 @@ def _sample(
     )
     expected = sum(min(count, training.examples_per_language) for count in sizes.values())
     tasks = max(1, math.ceil(expected / training.examples_per_task))
-    dealt = examples.distinct().repartition(tasks, F.pmod("lot", tasks * 64))
-    return dealt.sortWithinPartitions("lot", "label"), tasks
+    dealt = examples.distinct().withColumn("learner", F.pmod(F.shiftright("lot", 32), tasks))
+    return dealt.repartition(max(tasks, task_count(dealt.sparkSession)), "learner"), tasks
 
 
 def _each_example(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
@@ -225,11 +226,11 @@ def _compacted(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _epoch(
     examples: DataFrame, vocabulary: Vocabulary, state: np.ndarray, training: Training
 ) -> np.ndarray:
-    """The sum of what each task's pass over its examples adds to the state."""
+    """The sum of what each learner's pass over its examples adds to the state."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = state.copy()
-        for text, label in _each_example(batches):
+    def learn(share: pa.Table) -> pa.Table:
+        own, ordered = state.copy(), share.sort_by([("lot", "ascending"), ("label", "ascending")])
+        for text, label in _each_example(ordered.to_batches()):
             features, values = vocabulary.vector(text)
             z, squares = own.take(features, axis=1)
             weights = _weights(z, squares, training)
@@ -241,9 +242,9 @@ def _epoch(
             own[0, features] = z + gradient - slowing * weights
         change = (own - state).reshape(2, -1)
         cells = np.flatnonzero(change.any(axis=0))
-        yield pa.record_batch([cells, *change[:, cells]], ["cell", "z", "squares"])
+        return pa.table([cells, *change[:, cells]], ["cell", "z", "squares"])
 
-    changes = examples.mapInArrow(learn, "cell long, z float, squares float")
+    changes = examples.groupBy("learner").applyInArrow(learn, "cell long, z float, squares float")
     cells, *sums = changes.groupBy("cell").sum("z", "squares").toArrow().columns
     total = np.zeros((2, state[0].size), np.float32)
     total[:, cells.to_numpy()] = [column.to_numpy() for column in sums]
