@@ -3,26 +3,30 @@
 A document of strength s beats one of strength t with chance s / (s + t). One imaginary win and
 one imaginary loss against strength 1 keep unbeaten and winless documents finite.
 
-A query that fits in a task is solved by Newton steps. A larger one takes Newman's update
-("Efficient computation of rankings from pairwise comparisons", 2023), which needs only two joins,
-halved so that all documents can move at once, and with momentum while a document keeps its course.
+A query that fits in a task is solved by Newton steps. A larger one takes Newton steps within four
+directions: Newman's update ("Efficient computation of rankings from pairwise comparisons", 2023),
+the last step, and a shift and a stretch of all logarithms, which local updates are slowest to find.
+The curvature along them comes from the same two joins as the gradient.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skiprank.functions.numbers import total
 from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.sizing import measured
 from skiprank.plans.tasks import apply_per_group, split_by_size
 from skiprank.schemas import DOC_ID
 
 # A fit ends when every document's expected wins are within this share of its actual wins.
 TOLERANCE = 0.005
 
-_MOMENTUM = 0.7
 _MAX_ITERATIONS = 2000
 # The largest logarithm of a strength at which two strengths can still be added and divided.
 _LOG_RANGE = 350
@@ -30,6 +34,8 @@ _LOG_RANGE = 350
 # imaginary games per real win pull them in, and move expected wins by no more than this share.
 _PULL = 0.004
 _LONGEST_STEP = 2.0
+# The joins know only a loose bound on how much a step changes a gap, and so allow it more.
+_LONGEST_BOUND = 2 * _LONGEST_STEP
 _SCHEMA = f"query string, {DOC_ID} string, wins long, losses long, strength double, settled boolean"
 
 
@@ -51,16 +57,6 @@ def _from_both_sides(tallies: DataFrame) -> DataFrame:
     return tallies.select("query", F.inline(F.array(*(F.struct(*s).cast(record) for s in sides))))
 
 
-def _surprises(
-    won: Column | int, lost: Column | int, own: Column, other: Column | int
-) -> tuple[Column, Column]:
-    """Wins and losses, each weighted by how unlikely it was.
-
-    Their difference is actual minus expected wins, so they balance at the fitted strengths.
-    """
-    return won * other / (own + other), lost * own / (own + other)
-
-
 def _fit_in_memory(records: pa.Table) -> pa.Table:
     documents = pc.unique(records[DOC_ID])
     own, other = (pc.index_in(records[n], documents).to_numpy() for n in (DOC_ID, "opponent"))
@@ -114,44 +110,113 @@ def _solve(
 
 
 def _fit_by_joins(records: DataFrame) -> DataFrame:
-    def node(end: str) -> Column:
-        return F.struct("query", F.col(end).alias("document"))
-
-    ends = node(DOC_ID).alias("own"), node("opponent").alias("opponent")
+    """Starting over would be costly here, so the strengths are pulled in from the first step."""
+    ends = _node(DOC_ID).alias("own"), _node("opponent").alias("opponent")
     records = materialize(records.select(*ends, "won", "lost"), "records")
     # Both ends have the same hubs, but each join needs them under its own column.
-    own_hubs, opposing_hubs = (Groups.measure(records, end) for end in ("own", "opponent"))
-    document = ["query", DOC_ID]
-    strength, velocity = F.col("strength"), F.col("velocity")
-    real = _surprises(F.col("won"), F.col("lost"), strength, F.col("other"))
-    imaginary = _surprises(1, 1, strength, 1)
-    up, down = (F.sum(r) + i for r, i in zip(real, imaginary, strict=True))
-    step = F.log(F.col("up") / F.col("down")) / 2
-    next_velocity = step + F.when(velocity * step > 0, _MOMENTUM * velocity).otherwise(0.0)
-    imbalance = F.abs(F.col("up") - F.col("down")) / (F.col("wins") + 1)
-
-    state = records.select("own.*").distinct().toDF(*document)
-    state = state.withColumns({"strength": F.lit(1.0), "velocity": F.lit(0.0)})
+    hubs = [Groups.measure(records, end) for end in ("own", "opponent")]
+    state = records.select("own.*").distinct().toDF("query", DOC_ID)
+    queries = Groups.measure(state, "query")
+    state = state.withColumns({"log": F.lit(0.0), "last": F.lit(0.0)})
+    step = total(F.col("mix")[place] * way for place, way in enumerate(_directions()))
+
     for _ in range(_MAX_ITERATIONS):
-        opponents = state.select(node(DOC_ID), "strength").toDF("opponent", "other")
-        facing = opposing_hubs.join(records, opponents, "own")
-        balances = (
-            own_hubs.join(facing, state.withColumn("own", node(DOC_ID)), "opponent")
-            .groupBy(*state.columns)
-            .agg(
-                F.sum("won").alias("wins"),
-                F.sum("lost").alias("losses"),
-                up.alias("up"),
-                down.alias("down"),
-            )
-        )
-        balances, error = materialize_with(balances, "strengths", F.max(imbalance))
-        if error <= TOLERANCE:
+        balances = _balances(records, state, *hubs)
+        balances, settled = materialize_with(balances, "strengths", F.bool_and("settled"))
+        if settled:
             break
-        state = balances.select(
-            *document,
-            (strength * F.exp(next_velocity)).alias("strength"),
-            next_velocity.alias("velocity"),
-        )
-    settled = (imbalance <= TOLERANCE).alias("settled")
-    return balances.select(*document, "wins", "losses", "strength", settled)
+        mixes, fits = measured(_newton_mixes(balances), "mixes")
+        if fits:
+            state = balances.join(F.broadcast(mixes), "query")
+        else:
+            state = queries.join(balances, mixes, DOC_ID)
+        moved = (F.col("log") + step).alias("log")
+        state = state.select("query", DOC_ID, moved, step.alias("last"))
+    clipped = F.least(F.greatest("log", F.lit(-2 * _LOG_RANGE)), F.lit(2 * _LOG_RANGE))
+    strength = F.exp(clipped).alias("strength")
+    return balances.select("query", DOC_ID, "wins", "losses", strength, "settled")
+
+
+def _balances(records: DataFrame, state: DataFrame, own: Groups, opposing: Groups) -> DataFrame:
+    """One pass over the games, with the sums that each document's step needs.
+
+    ``up`` and ``down`` are its wins and losses, each weighted by how unlikely it was, and balance
+    at the fitted strengths. ``ties`` and ``anchoring`` are the curvature of its real and imaginary
+    games. Of its lead in ``log`` and in the ``last`` step it keeps the curved sum and the widest.
+    """
+    log, wins = F.col("log"), F.col("wins")
+    opponents = state.select(_node(DOC_ID), F.struct("log", "last")).toDF("opponent", "other")
+    facing = opposing.join(records, opponents, "own")
+    games = own.join(facing, state.withColumn("own", _node(DOC_ID)), "opponent")
+
+    leads = {name: F.col(name) - F.col("other")[name] for name in ("log", "last")}
+    winning, losing = _chance(leads["log"]), _chance(-leads["log"])
+    ties = (F.col("won") + F.col("lost")) * winning * losing
+    sums = games.groupBy(*state.columns).agg(
+        F.sum("won").alias("wins"),
+        F.sum("lost").alias("losses"),
+        F.sum(F.col("won") * losing).alias("up"),
+        F.sum(F.col("lost") * winning).alias("down"),
+        F.sum(ties).alias("ties"),
+        *(F.sum(ties * lead).alias(f"curved_{name}") for name, lead in leads.items()),
+        *(F.max(lead).alias(f"widest_{name}") for name, lead in leads.items()),
+    )
+    imaginary = 1 + _PULL * wins
+    anchored = {
+        "up": F.col("up") + imaginary * _chance(-log),
+        "down": F.col("down") + imaginary * _chance(log),
+        "anchoring": imaginary / F.greatest(F.abs(log), F.lit(2)),
+    }
+    settled = F.abs(F.col("up") - F.col("down")) <= TOLERANCE * (wins + 1)
+    return sums.withColumns(anchored).withColumn("settled", settled)
+
+
+def _directions() -> list[Column]:
+    return [F.log(F.col("up") / F.col("down")), F.col("last"), F.lit(1.0), F.col("log")]
+
+
+def _newton_mixes(balances: DataFrame) -> DataFrame:
+    """Per query, the ``mix`` of ``_directions`` that is its next step; zeros once it is settled.
+
+    Only the curvature along the first direction itself would need another pass. Twice the diagonal
+    bounds a Laplacian, and stands in for it.
+    """
+    directions = _directions()
+    update, size = directions[0], len(directions)
+    real = [2 * F.col("ties") * update, F.col("curved_last"), F.lit(0.0), F.col("curved_log")]
+    images = [part + F.col("anchoring") * way for part, way in zip(real, directions, strict=True)]
+    cells = combinations_with_replacement(range(size), 2)
+    curvature = [F.sum(directions[row] * images[column]) for row, column in cells]
+    moving = (~F.bool_and("settled")).cast("int")
+    slopes = [moving * F.sum(way * (F.col("up") - F.col("down"))) for way in directions]
+    widest = [F.max(update) - F.min(update), F.max("widest_last"), F.lit(0.0), F.max("widest_log")]
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array) -> pa.Array:
+        values = sums.flatten().to_numpy().reshape(len(sums), -1)
+        mixes = _shortened_solutions(*np.split(values, [size, 2 * size], axis=1))
+        return pa.array(mixes.tolist(), pa.list_(pa.float64()))
+
+    sums = balances.groupBy("query").agg(F.array(*slopes, *widest, *curvature).alias("sums"))
+    return sums.select("query", solve("sums").alias("mix"))
+
+
+def _shortened_solutions(slopes: np.ndarray, widest: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Solve a small system per row, given by its upper triangle. Directions may be dependent."""
+    count, size = slopes.shape
+    matrices, (row, column) = np.zeros((count, size, size)), np.triu_indices(size)
+    matrices[:, row, column] = matrices[:, column, row] = upper
+    units = np.sqrt(matrices.diagonal(axis1=1, axis2=2).clip(0))
+    units[units == 0] = 1
+    inverses = np.linalg.pinv(matrices / units[:, None] / units[..., None], 1e-10, hermitian=True)
+    mixes = np.einsum("qij,qj->qi", inverses, slopes / units) / units
+    reach = (np.abs(mixes) * widest).sum(axis=1, keepdims=True)
+    return mixes / np.maximum(1, reach / _LONGEST_BOUND)
+
+
+def _node(end: str) -> Column:
+    return F.struct("query", F.col(end).alias("document"))
+
+
+def _chance(lead: Column) -> Column:
+    return 1 / (1 + F.exp(-lead))

@@ -11,9 +11,10 @@ from skiprank.operators import votes
 from skiprank.operators.chains import shortest_chains
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.cycles import cycle_groups
+from skiprank.plans.limits import IN_MEMORY_ROWS
 from skiprank.queries.pairs import preference_strengths
 from skiprank.schemas import PREFERENCE, PREFERENCE_TYPES, schema_of
-from tests.support import duck, frame, published, tuples
+from tests.support import duck, frame, published, settings, tuples
 
 PREFERENCES = schema_of(**PREFERENCE_TYPES)
 
@@ -109,6 +110,16 @@ def test_strengths_settle_on_a_chain_of_one_sided_votes(spark):
     assert_balanced(fit_strengths(votes.tally(frame(spark, rows, PREFERENCES))).collect(), rows)
 
 
+def test_joins_settle_a_chain_in_few_steps(spark, monkeypatch):
+    monkeypatch.setattr("skiprank.learning.strengths._MAX_ITERATIONS", 50)
+    rows = [("q", f"d{n}", f"d{n + 1}") for n in range(20)] * 300
+    rows += [("short", "a", "b"), ("short", "b", "c")]
+    with settings(spark, {IN_MEMORY_ROWS.key: "1"}):
+        fitted = fit_strengths(votes.tally(frame(spark, rows, PREFERENCES))).collect()
+    assert all(row.settled for row in fitted)
+    assert_balanced(fitted, rows)
+
+
 @pytest.mark.parametrize("links, count", [(150, 100_000), (400, 1_000_000)])
 def test_strengths_settle_on_a_long_chain_of_very_many_votes(spark, links, count):
     tallies = [("q", f"d{n:03d}", f"d{n + 1:03d}", count, 0) for n in range(links)]
