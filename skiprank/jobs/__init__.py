@@ -1,4 +1,5 @@
 """Entry points that read paths, publish their outputs and return their main result.
 
-Each job publishes into named subfolders of its ``output`` folder; see ``sources.snapshots``.
+Each job publishes into named subfolders of its ``output`` folder; see ``sources.plain_files`` and
+``sources.snapshots``.
 """

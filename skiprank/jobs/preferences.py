@@ -25,7 +25,7 @@ from skiprank.sources.csv_files import CsvFiles
 from skiprank.sources.file_formats import CLICK_FOLDER, click_records
 from skiprank.sources.inputs import read_lookup, read_pairs
 from skiprank.sources.plain_files import write_csv_in_place
-from skiprank.sources.tables import publish_table, read_table
+from skiprank.sources.tables import publish_table, read_table, replace_table
 
 TRAINING_SET = schema_of(
     file_name=STRING,
@@ -97,7 +97,7 @@ def read_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_click_log(spark: SparkSession, clicks: str, output: str) -> DataFrame:
     """Turn a click log with many lists per query into the table ``pairs``."""
-    return publish_table(skip_above(read_table(spark, clicks, CLICK_LOG)), f"{output}/pairs")
+    return replace_table(skip_above(read_table(spark, clicks, CLICK_LOG)), f"{output}/pairs")
 
 
 def build_difference_dataset(

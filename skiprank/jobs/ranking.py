@@ -18,7 +18,7 @@ from skiprank.schemas import CLICK_LOG, DOC_ID, NAMED_MODELS, SCORE, quoted, req
 from skiprank.sources.file_formats import FEATURE_FOLDER, feature_records, missing_features
 from skiprank.sources.inputs import read_features, read_pairs
 from skiprank.sources.models import CURRENT_MODEL, load_model, load_scaler
-from skiprank.sources.tables import publish_table, read_table
+from skiprank.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def rank_with_saved_model(
         shown = (DOC_ID, "long_common_name", SCORE)
         require_columns(scored, shown, f"input {features}")
         ranked = leaders(scored.select("query", *shown), k).select("query", "position", *shown)
-    return publish_table(ranked, f"{output}/ranking") if output else ranked
+    return replace_table(ranked, f"{output}/ranking") if output else ranked
 
 
 def rank_feature_files(
@@ -74,7 +74,7 @@ def rank_feature_files(
     usable = scored.dropna(subset=[DOC_ID, SCORE])
     best = top_k(usable, "file_id", best_first(SCORE, DOC_ID, "record_no"), k)
     best = best.select("file_id", "position", "query", "record_no", DOC_ID, SCORE)
-    return publish_table(best, f"{output}/ranking")
+    return replace_table(best, f"{output}/ranking")
 
 
 def standardize_features(
@@ -87,7 +87,7 @@ def standardize_features(
     saved = load_scaler(spark, scaler)
     rows = saved.standardize(read_features(spark, features))
     rows = rows.select("query", DOC_ID, *map(quoted, saved.features)).distinct()
-    return publish_table(rows, f"{output}/standardized") if output else rows
+    return replace_table(rows, f"{output}/standardized") if output else rows
 
 
 def interleave_rankings(
@@ -99,7 +99,7 @@ def interleave_rankings(
     to its row's ``source``.
     """
     merged = interleaved(read_features(spark, features), load_model(spark, model, model_name))
-    return publish_table(merged, f"{output}/interleaved")
+    return replace_table(merged, f"{output}/interleaved")
 
 
 def compare_on_pairs(

@@ -25,7 +25,7 @@ from skiprank.schemas import (
     schema_of,
 )
 from skiprank.sources.inputs import read_features
-from skiprank.sources.tables import publish_table, read_table
+from skiprank.sources.tables import publish_table, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,8 @@ def expand_dataset(
     log.info("the pool holds %d entries", expansion.pool_size)
     _, published = side_by_side(
         spark,
-        lambda: publish_table(report, f"{output}/report"),
-        lambda: publish_table(expansion.sheet_rows, f"{output}/sheets"),
+        lambda: replace_table(report, f"{output}/report"),
+        lambda: replace_table(expansion.sheet_rows, f"{output}/sheets"),
     )
     return published
 
@@ -117,7 +117,7 @@ def lay_out_sheets(spark: SparkSession, features: str, output: str) -> DataFrame
     """Write each stored query's candidates to ``sheets``, for review or for featurizing again."""
     schema = schema_of(query=STRING, **DOCUMENT_TYPES)
     documents = conform(read_features(spark, features), schema, f"input {features}")
-    return publish_table(worksheets.lay_out(documents), f"{output}/sheets")
+    return replace_table(worksheets.lay_out(documents), f"{output}/sheets")
 
 
 def merge_workbooks(
@@ -143,7 +143,7 @@ def ingest_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
     """Parse raw sheet rows into ``candidates``; unusable sheets go to ``rejected_sheets``."""
     rows = read_table(spark, sheets, SHEET_ROWS)
     candidates = worksheets.candidates(rows, checked_outline(rows, output))
-    return publish_table(candidates, f"{output}/candidates")
+    return replace_table(candidates, f"{output}/candidates")
 
 
 def checked_outline(sheet_rows: DataFrame, output: str) -> DataFrame:

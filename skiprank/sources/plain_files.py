@@ -1,4 +1,4 @@
-"""CSV files under fixed, plain names, which any tool can read and a rerun replaces.
+"""CSV and Parquet files under fixed, plain names, which any tool can read and a rerun replaces.
 
     pairs/pairs-00000.csv
     pairs/pairs-00001.csv
@@ -6,14 +6,14 @@
 
 Tasks first write all files to a hidden folder of the run, so a failure up to then changes nothing.
 The names are then entered in the manifest, and tasks move each file into place in one step. An
-earlier file for which the run has no records keeps just its header; nothing is removed. A file that
-the manifest does not name is never touched. A run that stops among the moves is made good by the
-next, and until then jobs refuse to read the folder. One run at a time may write to a folder.
+earlier file for which the run has no records keeps just its header or schema; nothing is removed. A
+file that the manifest does not name is never touched. A run that stops among the moves is made good
+by the next, and until then jobs refuse to read the folder. One run at a time may write to a folder.
 """
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -21,13 +21,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skiprank.errors import InputError
-from skiprank.filesystem import Address, Location
+from skiprank.filesystem import HIDDEN, Address, Location
 from skiprank.functions.labels import CSV_ENDING
 from skiprank.functions.text import or_empty
 from skiprank.plans.scratch import staging_folder
@@ -39,6 +41,7 @@ from skiprank.sources.snapshots import COMPLETE, MANIFEST, current_path, publish
 # A text is quoted if it is empty or holds one of these characters (RFC 4180).
 _SPECIAL = '",\r\n'
 _MOVES_PER_TASK = 1000
+_PARQUET_ENDING = ".parquet"
 _LINES = schema_of(file_name=STRING, line=STRING)
 _STAGED = schema_of(file_name=STRING, staged=STRING, occupied=BOOLEAN)
 
@@ -52,6 +55,24 @@ def write_csv_in_place(rows: DataFrame, folder: str, stem: str) -> None:
         replace_files(local_frame(rows.sparkSession, nothing, _LINES), folder, header)
 
 
+def write_parquet_in_place(rows: DataFrame, folder: str) -> None:
+    """Write a table as ``part-00000.parquet`` and so on.
+
+    Readers take the whole folder for the table, so one that holds any foreign file is refused.
+    """
+    spark, blank = rows.sparkSession, pa.BufferOutputStream()
+    pq.ParquetWriter(blank, to_arrow_schema(rows.schema)).close()
+
+    def stage(address: Address, staging: str) -> DataFrame:
+        rows.write.mode("append").parquet(f"{folder}/{staging}")
+        parts, present = _visible_names(address, staging), set(_visible_names(address))
+        staged = {f"part-{n:05d}{_PARQUET_ENDING}": part for n, part in enumerate(parts)}
+        files = ((name, staged.get(name), name in present) for name in present.union(staged))
+        return local_frame(spark, files, _STAGED)
+
+    _replace(spark, folder, stage, _PARQUET_ENDING, blank.getvalue().to_pybytes())
+
+
 def csv_header(names: Sequence[str]) -> str:
     fields = ('"' + n.replace('"', '""') + '"' if set(n) & set(_SPECIAL) else n for n in names)
     return ",".join(fields) + "\n"
@@ -79,39 +100,74 @@ def replace_files(lines: DataFrame, folder: str, header: str) -> int:
     ``lines`` has two columns: a file's name, and a line of it. All lines of a file must follow one
     another in one partition. If a name is taken by a foreign file, nothing is replaced.
     """
-    spark, manifest = lines.sparkSession, f"{folder}/{MANIFEST}"
+    blank = header.encode()
+
+    def stage(address: Address, staging: str) -> DataFrame:
+        write = partial(_stage, address, staging, blank)
+        return lines.toDF(*_LINES.names).mapInArrow(write, _STAGED)
+
+    return _replace(lines.sparkSession, folder, stage, CSV_ENDING, blank)
+
+
+def _replace(
+    spark: SparkSession,
+    folder: str,
+    stage: Callable[[Address, str], DataFrame],
+    ending: str,
+    blank: bytes,
+) -> int:
+    """Put the files that ``stage`` writes in place. ``blank`` is a file without records.
+
+    The manifest is JSON, so that no search for the table's files at any depth takes it for one.
+    """
     if snapshots(spark, folder):
         raise InputError(f"{folder} holds the snapshots of a table; choose another output")
     address, seen = Location(spark, folder).address(), Observation()
+    manifest = f"{folder}/{MANIFEST}"
+
+    def entries(path: str) -> DataFrame:
+        return spark.read.json(path, _STAGED[:2], mode="FAILFAST")
 
     def claim(files: DataFrame, path: str) -> None:
-        foreign = F.min(F.when(F.col("occupied") & F.isnull("own"), F.col("file_name")))
-        counts = F.count("*").alias("files"), F.count("staged").alias("written")
-        files = files.observe(seen, foreign.alias("foreign"), *counts)
-        files.select("file_name", "staged").write.parquet(path)
-        if name := seen.get["foreign"]:
-            raise InputError(f"{folder} already holds {name}, which no earlier run wrote")
+        name = F.col("file_name")
+        files.observe(
+            seen,
+            F.min(F.when(F.col("occupied") & F.isnull("own"), name)).alias("foreign"),
+            F.min(F.when(F.col("own") & ~name.endswith(ending), name)).alias("other_format"),
+            F.count("*").alias("files"),
+            F.count("staged").alias("written"),
+        ).select("file_name", "staged").write.json(path)
+        if found := seen.get["foreign"]:
+            raise InputError(f"{folder} already holds {found}, which no earlier run wrote")
+        if found := seen.get["other_format"]:
+            raise InputError(f"{folder} holds {found}, of another format; choose another output")
 
     with staging_folder(spark, folder) as staging:
-        stage = partial(_stage, address, staging, header)
-        files = lines.toDF(*_LINES.names).mapInArrow(stage, _STAGED)
+        files = stage(address, staging)
         if earlier := current_path(spark, manifest):
-            own = spark.read.parquet(earlier).select("file_name", F.lit(True).alias("own"))
+            own = entries(earlier).select("file_name", F.lit(True).alias("own"))
             files = files.join(own, "file_name", "full")
         else:
-            files = files.withColumn("own", F.lit(None))
+            files = files.withColumn("own", F.lit(None).cast(BOOLEAN))
         entered = publish(spark, manifest, partial(claim, files))
-        moves = spark.read.schema(_STAGED[:2]).parquet(entered)
+        moves = entries(entered)
         if seen.get["files"] > _MOVES_PER_TASK:
             moves = moves.repartition(math.ceil(seen.get["files"] / _MOVES_PER_TASK), "file_name")
-        moves = map_rows(moves, partial(_move, address, staging, header), _STAGED)
+        moves = map_rows(moves, partial(_move, address, staging, blank), _STAGED)
         moves.write.format("noop").mode("append").save()
         Location(spark, f"{entered}/{COMPLETE}").create()
     return seen.get["written"]
 
 
+def _visible_names(address: Address, *inside: str) -> list[str]:
+    """The names in a table's folder, which has about as many as its write had tasks."""
+    store, root = address.connect()
+    entries = store.get_file_info(fs.FileSelector("/".join((root, *inside))))
+    return sorted(entry.base_name for entry in entries if not entry.base_name.startswith(HIDDEN))
+
+
 def _stage(
-    address: Address, staging: str, header: str, batches: Iterator[pa.RecordBatch]
+    address: Address, staging: str, header: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every attempt of a task writes under new names, and only the successful one's are moved."""
     store, root = address.connect()
@@ -125,13 +181,13 @@ def _stage(
     return in_batches((written(*file) for file in files), _STAGED)
 
 
-def _move(address: Address, staging: str, header: str, files: Iterable[dict]) -> Iterator[dict]:
+def _move(address: Address, staging: str, blank: bytes, files: Iterable[dict]) -> Iterator[dict]:
     """A repeated task finds some of its files moved already, and leaves them."""
     store, root = address.connect()
     for file in files:
         target, staged = _inside(root, file["file_name"]), file["staged"]
         if not staged and store.get_file_info(target).is_file:
-            staged = _new_file(store, f"{root}/{staging}", header, [])
+            staged = _new_file(store, f"{root}/{staging}", blank, [])
         if staged:
             source = _inside(f"{root}/{staging}", staged)
             if store.get_file_info(source).is_file or not store.get_file_info(target).is_file:
@@ -149,10 +205,10 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
             yield name, data[start:end]
 
 
-def _new_file(store: fs.FileSystem, folder: str, header: str, pieces: Iterable[pa.Buffer]) -> str:
+def _new_file(store: fs.FileSystem, folder: str, start: bytes, pieces: Iterable[pa.Buffer]) -> str:
     name = uuid.uuid4().hex
     with store.open_output_stream(f"{folder}/{name}") as file:
-        file.write(header.encode())
+        file.write(start)
         for piece in pieces:
             file.write(piece)
     return name

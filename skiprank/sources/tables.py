@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from skiprank.errors import InputError
 from skiprank.schemas import conform
 from skiprank.sources.csv_tables import CsvTable
+from skiprank.sources.plain_files import write_parquet_in_place
 from skiprank.sources.snapshots import locate, publish
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,16 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(publish(spark, folder, rows.write.parquet))
 
 
+def replace_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``folder`` a plain Parquet table of just these rows, and return them as read from there.
+
+    The result is valid until the table is replaced again. A store that is its own next input needs
+    ``publish_table``, which keeps the earlier version readable over a stop.
+    """
+    write_parquet_in_place(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _accounted_for(table: CsvTable, path: str, rejects: str | None) -> DataFrame:
     if rejects:
         publish_table(table.rejects, rejects)

@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from skiprank.errors import InputError
 from skiprank.filesystem import Location
 from skiprank.jobs.data_folder import publish_data_folder
 from skiprank.jobs.preferences import build_preference_pairs
+from skiprank.jobs.worksheets import expand_dataset
+from skiprank.queries.tables import paths_of
 from skiprank.schemas import FEATURE_ROWS, LONG, PAIRS, schema_of
 from skiprank.sources import plain_files
 from skiprank.sources.plain_files import write_csv_in_place
 from skiprank.sources.ranked_files import publish_rankings
-from skiprank.sources.tables import publish_table, read_table
+from skiprank.sources.tables import publish_table, read_table, replace_table
 from tests.support import frame, published, records_under, tuples, write_files, write_table
 
 
@@ -68,13 +72,63 @@ def test_a_foreign_file_or_table_is_never_replaced(spark, tmp_path):
         write_csv_in_place(spark.range(1), f"{tmp_path}/table", "rows")
 
 
+def test_every_reader_finds_just_the_last_parquet_rows(spark, tmp_path):
+    def table(*bounds):
+        others = "array(string(id), null) cells", "timestamp_ntz'2024-05-01 10:00' at"
+        return spark.range(*bounds).selectExpr("id", *others)
+
+    for rows in (table(0, 40, 1, 4), table(70, 73, 1, 2), table(5).where("false"), table(3)):
+        expected = tuples(rows)
+        assert tuples(replace_table(rows, str(tmp_path))) == expected
+        assert tuples(read_table(spark, str(tmp_path), rows.schema)) == expected
+        assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == expected
+        assert sorted(duckdb.sql(f"FROM '{tmp_path}/**/*.parquet'").fetchall()) == expected
+        assert pq.read_table(tmp_path).num_rows == len(expected)
+
+
+def test_a_stopped_parquet_run_is_refused_until_the_next(spark, tmp_path, monkeypatch):
+    def only_one(rows, work, schema):
+        map_rows(rows.where("file_name = 'part-00003.parquet'"), work, schema).collect()
+        raise KeyboardInterrupt
+
+    map_rows, folder = plain_files.map_rows, str(tmp_path)
+    replace_table(spark.range(0, 4, 1, 2), folder)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(plain_files, "map_rows", only_one)
+        replace_table(spark.range(50, 54, 1, 4), folder)
+    with pytest.raises(InputError, match="half replaced"):
+        read_table(spark, folder, schema_of(id=LONG))
+    assert tuples(replace_table(spark.range(7, 8, 1, 1), folder)) == [(7,)]
+
+
+def test_a_parquet_table_shares_its_folder_with_nothing(spark, tmp_path):
+    write_table(tmp_path / "theirs/mine.parquet", [(9,)], schema_of(id=LONG))
+    with pytest.raises(InputError, match="mine.parquet, which no earlier run wrote"):
+        replace_table(spark.range(1), f"{tmp_path}/theirs")
+    assert tuples(spark.read.parquet(f"{tmp_path}/theirs")) == [(9,)]
+    write_csv_in_place(spark.range(1), f"{tmp_path}/csv", "rows")
+    with pytest.raises(InputError, match="another format"):
+        replace_table(spark.range(1), f"{tmp_path}/csv")
+    replace_table(spark.range(1), f"{tmp_path}/parquet")
+    with pytest.raises(InputError, match="another format"):
+        write_csv_in_place(spark.range(1), f"{tmp_path}/parquet", "rows")
+
+
+def test_sheets_that_are_expanded_again_are_there_once(spark, odd, tmp_path):
+    inputs = paths_of(odd, "query_vocab", "lab_catalog", "sheet_rows")
+    first = tuples(expand_dataset(spark, *inputs, str(tmp_path)), "sheet_id", "row_no")
+    expand_dataset(spark, *inputs, str(tmp_path))
+    found = duckdb.sql(f"SELECT sheet_id, row_no FROM '{tmp_path}/sheets/**/*.parquet'").fetchall()
+    assert sorted(found) == first != []
+
+
 def test_a_repeated_task_leaves_the_files_that_it_has_moved(spark, tmp_path):
     address = Location(spark, write_files(tmp_path, {"_staged/1": "id\n1\n"})).address()
     for _ in range(2):
-        list(plain_files._move(address, "_staged", "id\n", [{"file_name": "a.csv", "staged": "1"}]))
+        list(plain_files._move(address, "_staged", b"", [{"file_name": "a.csv", "staged": "1"}]))
     assert records_under(tmp_path) == [["1"]]
     with pytest.raises(InputError, match="not the name of a file"):
-        list(plain_files._move(address, "_staged", "", [{"file_name": "../a.csv", "staged": None}]))
+        list(plain_files._move(address, "_staged", b"", [{"file_name": "../a", "staged": None}]))
 
 
 def test_no_rows_leave_a_header_and_a_null_is_no_empty_line(spark, tmp_path):
