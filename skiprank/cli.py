@@ -18,13 +18,14 @@ from skiprank.jobs import (
     ingest,
     preferences,
     ranking,
+    search,
     streams,
     training,
     worksheets,
 )
 from skiprank.plans.scratch import scratch_scope
 from skiprank.session import build_session
-from skiprank.sources.tables import publish_table
+from skiprank.sources.tables import replace_table
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
     if name not in known:
         raise InputError(f"there is no query {name}; choose one of {', '.join(known)}")
     result = known[name](spark, tables)
-    return publish_table(result, output) if output else result
+    return replace_table(result, output) if output else result
 
 
 JOBS = (
@@ -72,6 +73,8 @@ JOBS = (
     ranking.interleave_rankings,
     ranking.compare_on_pairs,
     ranking.compare_on_clicks,
+    search.search_catalog,
+    search.search_stored_index,
     streams.stream_click_ingest,
     streams.stream_daily_click_rates,
     streams.stream_preference_votes,

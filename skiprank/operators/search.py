@@ -10,16 +10,18 @@ just the terms it shares with the query at hand. Summing over those terms,
 where ``squares`` belongs to the document, and ``gain`` and ``discount`` to the query's term.
 """
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiprank.functions.numbers import NOISE, idf
 from skiprank.functions.text import text_array, tokens
-from skiprank.operators.codes import SEARCHED, CodeBook
+from skiprank.operators.codes import SEARCHED, CodeBook, combined_text
 from skiprank.operators.ranking import TOP_K, best_first
 from skiprank.plans.groups import Groups, top_k
 from skiprank.plans.limits import BROADCAST_BYTES, task_count
-from skiprank.plans.scratch import materialize
+from skiprank.plans.scratch import materialize, side_by_side
 from skiprank.plans.sizing import across_cores, lookup_table, measured, shuffled
 from skiprank.schemas import DOC_ID, TEXT_FIELDS
 
@@ -32,18 +34,44 @@ _MEETING_SHARE = 0.8
 
 
 class TextSearch:
-    """Search the ``text`` of documents with a ``doc_id`` for queries (``query_id``, ``query``)."""
-
-    def __init__(self, documents: DataFrame, text: Column | str, queries: DataFrame):
-        self._corpus_size = F.lit(documents.count() + 1).cast("long")
-        asked = _term_counts(queries, "query_id", "query")
-        vocabulary = _vocabulary(across_cores(documents, "doc_id"), text, asked)
-        vocabulary, fits = measured(vocabulary, "vocabulary")
-        # With a document's rows in one task, counting and scoring its terms need no shuffle.
-        documents = documents.repartition(task_count(documents.sparkSession), "doc_id")
-        postings = _with_frequencies(_term_counts(documents, "doc_id", text), vocabulary, fits)
-        self._documents = materialize(self._document_vectors(postings), "document-vectors")
-        self._query_terms = lookup_table(self._query_vectors(asked, vocabulary), "query-terms")
+    """Search a collection of ``size`` documents for queries (``query_id``, ``query``).
+
+    ``postings`` has one row per ``doc_id`` and ``term``, with the count ``tf``. They are read twice
+    and shuffled once. All later steps know a term by its number in the stored vocabulary.
+    """
+
+    def __init__(self, postings: DataFrame, size: int, queries: DataFrame):
+        self._corpus_size = F.lit(size + 1).cast("long")
+        postings = postings.select("doc_id", F.col("term").alias("spelling"), "tf")
+        asked = queries.select("query_id", F.explode(tokens("query")).alias("spelling"))
+        asked = asked.groupBy(*asked.columns).agg(F.count("*").alias("tf"))
+        vocabulary, fits = measured(_vocabulary(postings, asked), "vocabulary")
+        documents = self._document_vectors(_with_frequencies(postings, vocabulary, fits))
+        self._documents, self._query_terms = side_by_side(
+            queries.sparkSession,
+            lambda: materialize(documents, "document-vectors"),
+            lambda: lookup_table(self._query_vectors(asked, vocabulary), "query-terms"),
+        )
+
+    @classmethod
+    def of_texts(cls, documents: DataFrame, text: Column | str, queries: DataFrame) -> Self:
+        """Search the ``text`` of rows with a ``doc_id``. Rows that share an id are one document.
+
+        Each text is tokenized once, and its terms are counted within its own row.
+        """
+        counted = _counted_terms(across_cores(documents, "doc_id"), text)
+        counted = materialize(counted, "counted-terms")
+        size, ids = counted.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        postings = counted.select("doc_id", F.inline("terms"))
+        if ids < size:
+            postings = postings.groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
+        return cls(postings, size, queries)
+
+    @classmethod
+    def of_catalog(cls, catalog: DataFrame, codes: CodeBook, queries: DataFrame) -> Self:
+        """Search the entries' combined texts, with their codes spelled out."""
+        entries = codes.spell_out(catalog.withColumnRenamed(DOC_ID, "doc_id"))
+        return cls.of_texts(entries, combined_text(), queries)
 
     def exhaustive(self, k: int = TOP_K) -> DataFrame:
         """Each query's ``k`` best documents, from scoring all that share a term with it."""
@@ -75,10 +103,10 @@ class TextSearch:
         impacts = postings.select("doc_id", "term", "impact")
         champions = materialize(top_k(impacts, "term", [F.desc("impact"), "doc_id"], k), "leaders")
         seeds = champions.join(self._query_terms, "term").select("query_id", "doc_id")
-        seeded = materialize(_leaders(self._scores(seeds.distinct()), k), "seeded")
+        seeded = materialize(_leaders(self._scores(_distinct_pairs(seeds)), k), "seeded")
 
         essential, fits = measured(self._essential_terms(champions, seeded, k, quality), "terms")
-        postings = postings.withColumn("grade", F.struct("term", "level"))
+        postings = postings.withColumn("grade", _grade())
         if fits:
             met = postings.join(F.broadcast(essential), "grade")
         else:
@@ -86,7 +114,7 @@ class TextSearch:
         rest = F.least(F.col("commoner_length") * F.col("rest_length"), "rest_impact")
         enough = F.sum(F.col("gain") * F.col("impact")) + F.min(rest) > F.max("bar")
         others = met.groupBy("query_id", "doc_id").agg(enough.alias("enough")).where("enough")
-        return others.drop("enough").union(seeded.select("query_id", "doc_id")).distinct()
+        return _distinct_pairs(others.drop("enough").union(seeded.select("query_id", "doc_id")))
 
     def _rarities(self) -> tuple[Column, Column]:
         """A term's inverse document frequency if the query lacks it, and if the query has it."""
@@ -100,7 +128,8 @@ class TextSearch:
         """
         alone, lessened = (F.col("tf") * rarity for rarity in self._rarities())
         own = F.when(F.col("asked"), lessened * lessened)
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "term")
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("df"), "spelling")
+        postings = postings.repartition(task_count(postings.sparkSession), "doc_id")
         postings = postings.withColumn("so_far", F.sum(own).over(commonest_first))
         entry = F.struct("term", "tf", "so_far", (F.col("so_far") - own).alias("commoner"))
         vectors = postings.groupBy("doc_id").agg(
@@ -115,9 +144,10 @@ class TextSearch:
         alone, lessened = self._rarities()
         weight = F.col("tf") * lessened
         unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("query_id")))
-        vectors = asked.join(vocabulary.where("asked"), "term").select(
+        vectors = asked.join(vocabulary.where("asked"), "spelling").select(
             "query_id",
             "term",
+            "spelling",
             "df",
             unit.alias("unit"),
             (unit * lessened).alias("gain"),
@@ -135,7 +165,7 @@ class TextSearch:
         last = F.col("position") == k
         ceilings = champions.where(last).select("term", "impact")
         bar = ((F.col("score") - 2 * NOISE) / quality).alias("bar")
-        commonest_first = Window.partitionBy("query_id").orderBy(F.desc("df"), "term")
+        commonest_first = Window.partitionBy("query_id").orderBy(F.desc("df"), "spelling")
         impact, square = F.col("gain") * F.col("impact"), F.col("unit") * F.col("unit")
         meeting = _MEETING_SHARE * F.col("bar")
         lowest = F.floor(_LEVELS * meeting / F.sqrt("squares")) + 1
@@ -149,7 +179,7 @@ class TextSearch:
             .withColumn("level", F.explode(F.sequence(lowest, F.lit(_LEVELS))))
             .select(
                 "query_id",
-                F.struct("term", "level").alias("grade"),
+                _grade().alias("grade"),
                 "gain",
                 "bar",
                 (F.col("impacts") - impact).alias("rest_impact"),
@@ -158,12 +188,14 @@ class TextSearch:
         )
 
     def _scores(self, candidates: DataFrame) -> DataFrame:
-        """The exact cosine of each ``query_id`` and ``doc_id`` in ``candidates``."""
-        terms = F.arrays_zip("shared.term", "shared.tf").alias("terms")
+        """The exact cosine of each pair in ``candidates``, by looking up just its query's terms."""
+        counts = F.map_from_arrays("shared.term", "shared.tf").alias("counts")
+        documents = self._documents.select("doc_id", "squares", counts)
+        tf = F.coalesce(F.try_element_at("counts", F.col("term")), F.lit(0))
         return _cosines(
-            candidates.join(shuffled(self._documents.select("doc_id", "squares", terms)), "doc_id")
-            .select("query_id", "doc_id", "squares", F.inline("terms"))
-            .join(self._query_terms, ["query_id", "term"])
+            candidates.join(self._query_terms, "query_id")
+            .join(shuffled(documents), "doc_id")
+            .withColumn("tf", tf)
         )
 
 
@@ -184,20 +216,33 @@ def term_statistics(catalog: DataFrame, codes: CodeBook) -> DataFrame:
     )
 
 
-def _term_counts(texts: DataFrame, key: str, text: Column | str) -> DataFrame:
-    terms = texts.select(key, F.explode(tokens(text)).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count("*").alias("tf"))
+def _counted_terms(documents: DataFrame, text: Column | str) -> DataFrame:
+    """Each row's ``terms`` with their ``tf``, which are the runs in its sorted tokens."""
+    ordered, ends = F.col("ordered"), F.col("ends")
+
+    def end_of_run(token: Column, place: Column) -> Column:
+        return F.when(~token.eqNullSafe(F.get(ordered, place + 1)), place)
 
+    def entry(end: Column, run: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.struct(F.get(ordered, end).alias("term"), length.cast("long").alias("tf"))
 
-def _vocabulary(documents: DataFrame, text: Column | str, asked: DataFrame) -> DataFrame:
-    """Document frequencies. Most terms occur once, and are left out unless a query has them."""
-    held = F.explode(F.array_distinct(tokens(text)))
     return (
-        documents.select(held.alias("term"), F.lit(False).alias("asked"))
-        .union(asked.select("term", F.lit(True)))
-        .groupBy("term")
+        documents.select("doc_id", F.sort_array(tokens(text)).alias("ordered"))
+        .withColumn("ends", F.array_compact(F.transform(ordered, end_of_run)))
+        .select("doc_id", F.transform(ends, entry).alias("terms"))
+    )
+
+
+def _vocabulary(postings: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each term's number and ``df``. Most occur once, and are left out unless a query has them."""
+    return (
+        postings.select("spelling", F.lit(False).alias("asked"))
+        .union(asked.select("spelling", F.lit(True)))
+        .groupBy("spelling")
         .agg(F.count_if(~F.col("asked")).alias("df"), F.bool_or("asked").alias("asked"))
         .where((F.col("df") > 1) | F.col("asked"))
+        .withColumn("term", F.monotonically_increasing_id())
     )
 
 
@@ -207,15 +252,26 @@ def _with_frequencies(postings: DataFrame, vocabulary: DataFrame, fits: bool) ->
     That part covers nearly all postings and every hot term, so only rare terms are shuffled.
     """
     if fits:
-        found = postings.join(F.broadcast(vocabulary), "term", "left")
+        found = postings.join(F.broadcast(vocabulary), "spelling", "left")
     else:
         room = max(1, BROADCAST_BYTES.get(postings.sparkSession) // _TERM_BYTES)
-        common = lookup_table(vocabulary.orderBy(F.desc("df"), "term").limit(room), "common-terms")
-        rare = postings.join(common, "term", "left_anti").join(vocabulary, "term", "left")
-        found = postings.join(common, "term").unionByName(rare)
+        common = vocabulary.orderBy(F.desc("df"), "spelling").limit(room)
+        common = lookup_table(common, "common-terms")
+        rare = postings.join(common, "spelling", "left_anti").join(vocabulary, "spelling", "left")
+        found = postings.join(common, "spelling").unionByName(rare)
     return found.fillna({"df": 1, "asked": False})
 
 
+def _grade() -> Column:
+    """A term and a level as one number."""
+    return F.col("term") * (_LEVELS + 1) + F.col("level")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs keep all tasks, since scoring them is far more work than their size tells."""
+    return pairs.repartition(task_count(pairs.sparkSession), "doc_id").distinct()
+
+
 def _cosines(shared_terms: DataFrame) -> DataFrame:
     tf = F.col("tf")
     dot = F.sum(tf * F.col("gain"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skiprank.operators.codes import combined_text
 from skiprank.operators.features import CandidateLists
 from skiprank.operators.matching import match
 from skiprank.operators.ranking import TOP_K, best_first
@@ -25,7 +24,7 @@ def approx_catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten prose documents most similar to each passage, by the same weighting."""
     passages = load(spark, data_dir, "benchmark").toDF("query_id", "query")
-    found = TextSearch(load(spark, data_dir, "documents"), "text", passages).pruned()
+    found = TextSearch.of_texts(load(spark, data_dir, "documents"), "text", passages).pruned()
     return found.withColumnRenamed("query_id", "item_id")
 
 
@@ -42,6 +41,5 @@ def catalog_search_reranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog_search(spark: SparkSession, data_dir: str) -> TextSearch:
-    entries = load(spark, data_dir, "lab_catalog").withColumnRenamed(DOC_ID, "doc_id")
-    entries = code_book(spark, data_dir).spell_out(entries)
-    return TextSearch(entries, combined_text(), load(spark, data_dir, "search_queries"))
+    entries, queries = (load(spark, data_dir, name) for name in ("lab_catalog", "search_queries"))
+    return TextSearch.of_catalog(entries, code_book(spark, data_dir), queries)

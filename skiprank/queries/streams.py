@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skiprank.jobs import streams
+from skiprank.jobs import search, streams
 from skiprank.queries.tables import new_output, path_of, paths_of
 
 
@@ -46,6 +46,14 @@ def stream_catalog_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_catalog_index(spark, *inputs, new_output(spark), phrases)
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query's ten most similar entries of the revised catalog, read from its stored index."""
+    *inputs, phrases = paths_of(data_dir, "lab_catalog", "catalog_revisions", "code_phrases")
+    index = new_output(spark)
+    streams.stream_catalog_index(spark, *inputs, index, phrases)
+    return search.search_stored_index(spark, index, *paths_of(data_dir, "search_queries"))
+
+
 def stream_online_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model after it has been updated with all streamed preferences."""
     inputs = paths_of(data_dir, "stored_pairs", "feature_rows", "rank_models")

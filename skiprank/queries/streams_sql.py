@@ -3,7 +3,8 @@
 from skiprank.queries.catalog_sql import CATALOG_UPSERT
 from skiprank.queries.files_sql import BUILD_PREFERENCE_PAIRS
 from skiprank.queries.models_sql import RANK_WITH_SAVED_MODEL
-from skiprank.queries.shared_sql import LOG_PAIRS, SCORES, both_ends, credit, spelled, tokens
+from skiprank.queries.search_sql import similarities
+from skiprank.queries.shared_sql import LOG_PAIRS, SCORES, both_ends, credit, place, spelled, tokens
 
 STREAM_CLICK_INGEST = """
 SELECT DISTINCT list_id, position, query, loinc_num, clicked, shown_at, logged_at,
@@ -52,3 +53,13 @@ SELECT term, loinc_num, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
     ln((1 + (SELECT count(*) FROM merged)) / (1 + df)) + 1 AS idf
 FROM terms GROUP BY term, loinc_num
 """
+
+_REVISED_SIMILARITIES = similarities(
+    f"WITH merged AS ({CATALOG_UPSERT}) SELECT loinc_num, combined_text FROM {spelled('merged')}",
+    "SELECT query_id, query FROM search_queries",
+)
+
+SEARCH_STORED_INDEX = f"""
+SELECT q AS query_id, {place("q", "score", "d")} AS position, d AS loinc_num, score
+FROM ({_REVISED_SIMILARITIES}) QUALIFY position <= 10
+"""

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skiprank.errors import InputError
 from skiprank.filesystem import Location
 from skiprank.functions.numbers import idf
 from skiprank.functions.text import tokens
@@ -23,6 +24,7 @@ from skiprank.streaming.stored_table import StoredTable
 _VERSION_TYPES = {"revised_at": UTC_TIME, "revision_id": LONG}
 _POSTINGS = schema_of(term=STRING, loinc_num=STRING, **_VERSION_TYPES, withdrawn=BOOLEAN, tf=LONG)
 _BEFORE_THE_STREAM = -1
+_STARTED = "_catalog_indexed"
 
 
 class CatalogIndex:
@@ -36,8 +38,8 @@ class CatalogIndex:
 
     def __init__(self, spark: SparkSession, folder: str, codes: CodeBook):
         self.folder = folder
-        self._codes, self._started = codes, Location(spark, f"{folder}/_catalog_indexed")
-        self._index = StoredTable(spark, f"{folder}/index", _POSTINGS, [DOC_ID], order=["term"])
+        self._codes, self._started = codes, Location(spark, f"{folder}/{_STARTED}")
+        self._index = _index_table(spark, folder)
         self._rejected = StoredTable(spark, f"{folder}/rejected", REVISIONS, ["revision_id"])
 
     def start_from(self, catalog: DataFrame) -> None:
@@ -57,11 +59,10 @@ class CatalogIndex:
     def result(self, terms: Sequence[str] | None = None) -> DataFrame:
         """The postings of all terms or of some, with ``tf``, ``df`` and ``idf``."""
         rows, term = self._index.read(), F.col("term")
-        entries = rows.where(term.isNull() & ~F.col("withdrawn")).count()
         postings = rows.where(term.isNotNull() if terms is None else term.isin(*terms))
         postings = postings.select("term", DOC_ID, "tf")
         counted = with_group_stats(postings, ["term"], DOC_ID, {"df": F.count("*")})
-        return counted.withColumn("idf", idf("df", F.lit(entries)))
+        return counted.withColumn("idf", idf("df", F.lit(_entry_count(rows))))
 
     def _postings(self, entries: DataFrame) -> DataFrame:
         own = tokens(F.when(~F.col("withdrawn"), combined_text()))
@@ -70,6 +71,23 @@ class CatalogIndex:
         return terms.groupBy(*terms.columns).agg(F.count("term").alias("tf"))
 
 
+def stored_postings(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The ``doc_id``, ``term`` and ``tf`` that a ``CatalogIndex`` holds, and how many entries."""
+    if not Location(spark, f"{folder}/{_STARTED}").exists():
+        raise InputError(f"input {folder} holds no finished index of a catalog")
+    rows = _index_table(spark, folder).read()
+    postings = rows.where(F.isnotnull("term")).select(F.col(DOC_ID).alias("doc_id"), "term", "tf")
+    return postings, _entry_count(rows)
+
+
+def _index_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/index", _POSTINGS, [DOC_ID], order=["term"])
+
+
+def _entry_count(rows: DataFrame) -> int:
+    return rows.where(F.isnull("term") & ~F.col("withdrawn")).count()
+
+
 def _of_latest_revision(postings: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(DOC_ID).orderBy(*map(F.desc_nulls_last, _VERSION_TYPES))
     ranked = postings.withColumn("_age", F.rank().over(latest_first))

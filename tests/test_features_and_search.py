@@ -98,7 +98,7 @@ def test_pruning_at_full_quality_loses_nothing(spark, any_plan):
         sizes = (chance.randint(1, longest) for _ in range(count))
         return list(enumerate(" ".join(chance.choices(words, weights, k=size)) for size in sizes))
 
-    search = TextSearch(
+    search = TextSearch.of_texts(
         frame(spark, texts(600, 12), "doc_id long, text string"),
         "text",
         frame(spark, texts(40, 8), "query_id long, query string"),
@@ -106,10 +106,21 @@ def test_pruning_at_full_quality_loses_nothing(spark, any_plan):
     assert_same_table(search.pruned(3).toArrow(), search.exhaustive(3).toArrow())
 
 
+def test_rows_that_share_an_id_are_searched_as_one_document(spark):
+    def found(documents):
+        texts = frame(spark, documents, "doc_id long, text string")
+        queries = frame(spark, [(1, "urea blood")], "query_id long, query string")
+        return TextSearch.of_texts(texts, "text", queries).pruned().toArrow()
+
+    apart = [(1, "urea in serum"), (1, "Urea urea in"), (2, "blood"), (3, None)]
+    joined = [(1, "urea in serum Urea urea in"), (2, "blood"), (3, None), (4, "")]
+    assert_same_table(found(apart), found(joined))
+
+
 def test_long_queries_are_scored_against_few_documents(spark, tables):
     passages = load(spark, tables, "benchmark").toDF("query_id", "query")
     documents = load(spark, tables, "documents")
-    candidates = TextSearch(documents, "text", passages).candidates()
+    candidates = TextSearch.of_texts(documents, "text", passages).candidates()
     assert candidates.count() < 0.2 * passages.count() * documents.count()
 
 
