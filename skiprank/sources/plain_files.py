@@ -9,13 +9,15 @@ The names are then entered in the manifest, and tasks move each file into place
 earlier file for which the run has no records keeps just its header or schema; nothing is removed. A
 file that the manifest does not name is never touched. A run that stops among the moves is made good
 by the next, and until then jobs refuse to read the folder. One run at a time may write to a folder.
+
+A CSV file may be staged in pieces by many tasks. The task that moves it only joins their bytes.
 """
 
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,15 +37,18 @@ from skiprank.functions.text import or_empty
 from skiprank.plans.scratch import staging_folder
 from skiprank.plans.sizing import local_frame
 from skiprank.plans.tasks import in_batches, map_rows
-from skiprank.schemas import BOOLEAN, STRING, quoted, schema_of
+from skiprank.schemas import BOOLEAN, LONG, STRING, quoted, schema_of
 from skiprank.sources.snapshots import COMPLETE, MANIFEST, current_path, publish, snapshots
 
 # A text is quoted if it is empty or holds one of these characters (RFC 4180).
 _SPECIAL = '",\r\n'
 _MOVES_PER_TASK = 1000
+_COPY_BYTES = 2**23
 _PARQUET_ENDING = ".parquet"
 _LINES = schema_of(file_name=STRING, line=STRING)
+# ``staged`` names a file's pieces in their order, between spaces.
 _STAGED = schema_of(file_name=STRING, staged=STRING, occupied=BOOLEAN)
+_STAGED_PIECE = T.StructType([*_STAGED, *schema_of(piece=LONG)])
 
 
 def write_csv_in_place(rows: DataFrame, folder: str, stem: str) -> None:
@@ -94,17 +99,23 @@ def csv_line(columns: Iterable[T.StructField]) -> Column:
     return F.concat(F.concat_ws(",", *map(or_empty, fields)), F.lit("\n"))
 
 
-def replace_files(lines: DataFrame, folder: str, header: str) -> int:
+def replace_files(lines: DataFrame, folder: str, header: str, in_pieces: bool = False) -> int:
     """Make the folder's own files hold just these lines, and return how many files got some.
 
-    ``lines`` has two columns: a file's name, and a line of it. All lines of a file must follow one
-    another in one partition. If a name is taken by a foreign file, nothing is replaced.
+    ``lines`` has two columns: a file's name, and a line of it. ``in_pieces`` adds a third, the
+    number of the file's piece. All lines of a file, or of a piece, must follow one another in one
+    partition. If a name is taken by a foreign file, nothing is replaced.
     """
-    blank = header.encode()
+    numbered = lines if in_pieces else lines.select("*", F.lit(0))
+    numbered, blank = numbered.toDF(*_LINES.names, "piece"), header.encode()
 
     def stage(address: Address, staging: str) -> DataFrame:
-        write = partial(_stage, address, staging, blank)
-        return lines.toDF(*_LINES.names).mapInArrow(write, _STAGED)
+        pieces = numbered.mapInArrow(partial(_stage, address, staging, blank), _STAGED_PIECE)
+        if not in_pieces:
+            return pieces
+        in_order = F.sort_array(F.collect_list(F.struct("piece", "staged"))).staged
+        whole = F.array_join(in_order, " "), F.bool_or("occupied")
+        return pieces.groupBy("file_name").agg(*whole).toDF(*_STAGED.names)
 
     return _replace(lines.sparkSession, folder, stage, CSV_ENDING, blank)
 
@@ -172,45 +183,59 @@ def _stage(
     """Every attempt of a task writes under new names, and only the successful one's are moved."""
     store, root = address.connect()
 
-    def written(name: str, pieces: Iterable[tuple[str, pa.Buffer]]) -> dict:
+    def written(key: tuple[str, int], runs: Iterable[tuple[tuple[str, int], pa.Buffer]]) -> dict:
+        name, piece = key
         occupied = store.get_file_info(_inside(root, name)).type != fs.FileType.NotFound
-        staged = _new_file(store, f"{root}/{staging}", header, map(itemgetter(1), pieces))
-        return {"file_name": name, "staged": staged, "occupied": occupied}
+        staged = _new_file(store, f"{root}/{staging}", header, map(itemgetter(1), runs))
+        return {"file_name": name, "staged": staged, "occupied": occupied, "piece": piece}
 
-    files = groupby(_pieces(batches), itemgetter(0))
-    return in_batches((written(*file) for file in files), _STAGED)
+    pieces = groupby(_runs(batches), itemgetter(0))
+    return in_batches((written(*piece) for piece in pieces), _STAGED_PIECE)
 
 
 def _move(address: Address, staging: str, blank: bytes, files: Iterable[dict]) -> Iterator[dict]:
     """A repeated task finds some of its files moved already, and leaves them."""
     store, root = address.connect()
+    aside = f"{root}/{staging}"
     for file in files:
-        target, staged = _inside(root, file["file_name"]), file["staged"]
-        if not staged and store.get_file_info(target).is_file:
-            staged = _new_file(store, f"{root}/{staging}", blank, [])
-        if staged:
-            source = _inside(f"{root}/{staging}", staged)
+        target, pieces = _inside(root, file["file_name"]), (file["staged"] or "").split()
+        if len(pieces) == 1:
+            source = _inside(aside, *pieces)
             if store.get_file_info(source).is_file or not store.get_file_info(target).is_file:
                 store.move(source, target)
+        elif pieces or store.get_file_info(target).is_file:
+            records = _contents(store, (_inside(aside, piece) for piece in pieces), len(blank))
+            store.move(f"{aside}/{_new_file(store, aside, blank, records)}", target)
         yield file
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The bytes of each run of lines that go to one file. Arrow holds them side by side."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+    """The bytes of each run of lines that go to one piece. Arrow holds them side by side."""
     for batch in filter(len, batches):
-        names, lines = pc.run_end_encode(batch.column(0)), batch.column(1).cast(pa.large_binary())
+        keys, lines = batch.select(["file_name", "piece"]), batch["line"].cast(pa.large_binary())
+        ends = np.union1d(*(pc.run_end_encode(key).run_ends for key in keys.columns))
+        names, pieces = keys.take(ends - 1).to_pydict().values()
         _, offsets, data = lines.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[lines.offset + np.append(0, names.run_ends)]
-        for name, start, end in zip(names.values.to_pylist(), bounds[:-1], bounds[1:], strict=True):
-            yield name, data[start:end]
+        bounds = np.frombuffer(offsets, np.int64)[lines.offset + np.append(0, ends)]
+        for name, piece, (start, end) in zip(names, pieces, pairwise(bounds), strict=True):
+            yield (name, piece), data[start:end]
+
+
+def _contents(store: fs.FileSystem, paths: Iterable[str], skipped: int) -> Iterator[pa.Buffer]:
+    """What the files hold after their first ``skipped`` bytes, a bounded portion at a time."""
+    for path in paths:
+        with store.open_input_file(path) as file:
+            file.seek(skipped)
+            while portion := file.read_buffer(_COPY_BYTES):
+                yield portion
 
 
-def _new_file(store: fs.FileSystem, folder: str, start: bytes, pieces: Iterable[pa.Buffer]) -> str:
+def _new_file(store: fs.FileSystem, folder: str, start: bytes, rest: Iterable[pa.Buffer]) -> str:
     name = uuid.uuid4().hex
     with store.open_output_stream(f"{folder}/{name}") as file:
         file.write(start)
-        for piece in pieces:
-            file.write(piece)
+        for portion in rest:
+            file.write(portion)
     return name
 
 

@@ -1,11 +1,12 @@
 """Rankings as one headed CSV file per list, top result first."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.filesystem import Location
 from skiprank.functions.labels import own_file_name
-from skiprank.plans.limits import task_count
+from skiprank.plans.limits import GROUP_ROWS, task_count
 from skiprank.schemas import DOC_ID
 from skiprank.sources.csv_tables import CsvTable
 from skiprank.sources.plain_files import csv_header, csv_line, replace_files
@@ -16,14 +17,17 @@ def publish_rankings(ranked: DataFrame, folder: str, file_name: Column | None =
     """Write each query's rows by ``position`` to a file of its own, in place of an earlier run's.
 
     The file is ``<slug>.csv`` wherever that name tells the query, unless ``file_name`` says else.
+    A long list is sorted and written by many tasks, each of which takes a stretch of positions.
     """
-    name = own_file_name("query") if file_name is None else file_name
+    spark, name = ranked.sparkSession, own_file_name("query") if file_name is None else file_name
+    piece = F.floor(F.col("position") / GROUP_ROWS.get(spark))
     lines = (
-        ranked.select(name.alias("file_name"), "position", csv_line(ranked.schema).alias("line"))
-        .repartition(task_count(ranked.sparkSession), "file_name")
+        ranked.select(name, csv_line(ranked.schema), piece, "position")
+        .toDF("file_name", "line", "piece", "position")
+        .repartition(task_count(spark), "file_name", "piece")
         .sortWithinPartitions("file_name", "position")
     )
-    replace_files(lines.drop("position"), folder, csv_header(ranked.columns))
+    replace_files(lines.drop("position"), folder, csv_header(ranked.columns), in_pieces=True)
 
 
 def has_query_column(spark: SparkSession, folder: str) -> bool:

@@ -13,13 +13,23 @@ from skiprank.filesystem import Location
 from skiprank.jobs.data_folder import publish_data_folder
 from skiprank.jobs.preferences import build_preference_pairs
 from skiprank.jobs.worksheets import expand_dataset
+from skiprank.plans.limits import GROUP_ROWS
 from skiprank.queries.tables import paths_of
 from skiprank.schemas import FEATURE_ROWS, LONG, PAIRS, schema_of
 from skiprank.sources import plain_files
 from skiprank.sources.plain_files import write_csv_in_place
 from skiprank.sources.ranked_files import publish_rankings
+from skiprank.sources.snapshots import current_path
 from skiprank.sources.tables import publish_table, read_table, replace_table
-from tests.support import frame, published, records_under, tuples, write_files, write_table
+from tests.support import (
+    frame,
+    published,
+    records_under,
+    settings,
+    tuples,
+    write_files,
+    write_table,
+)
 
 
 def names_in(folder):
@@ -149,6 +159,32 @@ def test_rankings_have_plain_names_and_a_dropped_query_loses_its_records(spark,
     assert len(records_under(tmp_path)) == spark.read.csv(str(tmp_path), header=True).count() == 20
 
 
+def test_a_long_ranking_is_written_in_pieces_and_ends_as_one_ordered_file(spark, tmp_path):
+    def lists(longest):
+        rows = [("long", n) for n in range(longest, 0, -1)] + [("short", 2), ("short", 1)]
+        return frame(spark, rows, "query string, position long")
+
+    small = {GROUP_ROWS.key: "50", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
+    for longest, pieces in ((999, 20), (120, 3)):
+        with settings(spark, small):
+            publish_rankings(lists(longest), str(tmp_path))
+        records = "".join(f"long,{n}\n" for n in range(1, longest + 1))
+        assert (tmp_path / "long.csv").read_text() == "query,position\n" + records
+        assert (tmp_path / "short.csv").read_text() == "query,position\nshort,1\nshort,2\n"
+        assert names_in(tmp_path) == ["_manifest", "long.csv", "short.csv"]
+        manifest = spark.read.json(current_path(spark, f"{tmp_path}/_manifest"))
+        assert tuples(manifest.select(F.size(F.split("staged", " ")))) == [(1,), (pieces,)]
+
+
+def test_a_repeated_task_joins_the_pieces_just_once(spark, tmp_path):
+    pieces = {"_staged/1": "id\n1\n", "_staged/2": "id\n2\n"}
+    address = Location(spark, write_files(tmp_path, pieces)).address()
+    file = {"file_name": "a.csv", "staged": "2 1"}
+    for _ in range(2):
+        list(plain_files._move(address, "_staged", b"id\n", [file]))
+    assert (tmp_path / "a.csv").read_text() == "id\n2\n1\n"
+
+
 def test_rebuilt_pairs_are_there_once(spark, tmp_path):
     logs = write_files(tmp_path / "in", {"q.csv": "loinc_num,clicked\na,false\nb,true\n"})
     for _ in range(2):
