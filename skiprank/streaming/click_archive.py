@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.filesystem import Location
-from skiprank.plans.sizing import local_frame
+from skiprank.plans.scratch import materialize, materialize_with
+from skiprank.plans.sizing import fits_broadcast, local_frame, shuffled
 from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, STRING, schema_of
 
 LATE_AFTER_HOURS = 24
@@ -21,8 +22,8 @@ _UNDATED_PARTITIONS = 64
 class ClickArchive:
     """A plain Parquet table, partitioned by ``log_day``, to which batches append their new rows.
 
-    A repeated row falls into the same partition as its original, so a batch is checked against just
-    the partitions that it touches. The same check makes a replayed or half-written batch harmless.
+    A repeated row has the partition and the list of its original, so a batch is checked against
+    just the lists that it touches. The same check makes a replayed or half-written batch harmless.
     """
 
     input_schema = CLICK_LOG
@@ -41,36 +42,59 @@ class ClickArchive:
         return self._read().drop("batch_id")
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch, and return the partitions that it touches.
+        """Store the batch, and return all rows that its lists now have in the touched partitions.
 
         Each row has the ``batch_id`` that first brought it.
         """
         deadline = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), "shown_at")
-        partition = self._partition
         rows = batch.withColumns(
             {
-                partition: self._partition_of_row(),
+                self._partition: self._partition_of_row(),
                 "late": F.col("logged_at") > deadline,
                 "batch_id": F.lit(batch_id).cast(LONG),
             }
         )
-        (touched,) = rows.agg(F.collect_set(F.col(partition).cast(STRING))).first()
-        new = rows.distinct().join(self._read(touched), ["list_id", "position"], "left_anti")
+        if not self._folders():
+            self._append(rows.distinct())
+            return self._read()
+        known, touched = self._stored_lists(rows)
+        # The join and the removal of repeats share one shuffle.
+        self._append(rows.join(shuffled(known), ["list_id", "position"], "left_anti").distinct())
+        # A file holds one batch, so the statistics of the earlier ones spare reading them again.
+        brought = self._read(touched).where(F.col("batch_id") == batch_id)
+        return known.where(F.col("batch_id") != batch_id).unionByName(brought)
+
+    def _stored_lists(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The stored rows of a batch's lists, and the partitions that it touches.
+
+        Those are scanned once, and shuffled only if the batch has too many lists for a broadcast.
+        """
+        lists = rows.select(F.col(self._partition).cast(STRING), "list_id").distinct()
+        measures = fits_broadcast(lists.select("list_id")), F.collect_set(self._partition)
+        lists, fits, touched = materialize_with(lists, "touched-lists", *measures)
+        lists = F.broadcast(lists) if fits else shuffled(lists)
+        known = self._read(touched).join(lists, "list_id", "left_semi")
+        return materialize(known, "known-rows"), touched
+
+    def _append(self, new: DataFrame) -> None:
+        partition = self._partition
         files = new.hint("rebalance", partition).sortWithinPartitions(partition, "list_id")
         # Under a shared attempt number, a commit would also take in what a killed run had staged.
         writer = files.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(partition).parquet(self._table, mode="append")
-        return self._read(touched)
 
     def _partition_of_row(self) -> Column:
         return F.col("logged_at").cast(DATE)
 
+    def _folders(self) -> set[str]:
+        names = Location(self._spark, self._table).children()
+        return {name for name in names if name.startswith(f"{self._partition}=")}
+
     def _read(self, only: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of some without even listing the others' files."""
-        prefix = f"{self._partition}="
-        stored = {n for n in Location(self._spark, self._table).children() if n.startswith(prefix)}
+        stored = self._folders()
         if only is not None:
-            stored &= {prefix + value for value in only}
+            stored &= {f"{self._partition}={value}" for value in only}
         if not stored:
             return local_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._table)

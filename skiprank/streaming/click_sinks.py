@@ -8,7 +8,6 @@ from skiprank.model import RankModel
 from skiprank.operators.clicks import skip_above
 from skiprank.operators.differences import FeatureLookup
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import splittable
 from skiprank.schemas import (
     BASELINE,
     CLICK_LOG,
@@ -138,10 +137,5 @@ class ModelMonitor:
 
 def _new_pairs(archive: ListArchive, batch: DataFrame, batch_id: int, carry: str) -> DataFrame:
     """The preferences that this batch completes: those whose later row it brought."""
-    days = archive.land(batch, batch_id)
-    if batch_id == 0:
-        return skip_above(days, carry=[carry])
-    touched = splittable(days.where(F.col("batch_id") == batch_id).select("list_id").distinct())
-    lists = materialize(days.join(touched, "list_id", "left_semi"), "lists")
-    pairs = skip_above(lists, carry=["batch_id", carry])
+    pairs = skip_above(archive.land(batch, batch_id), carry=["batch_id", carry])
     return pairs.where(F.greatest("preferred_batch_id", "not_preferred_batch_id") == batch_id)

@@ -19,7 +19,7 @@ from skiprank.schemas import FEATURES, LONG, REVISIONS, diff_name, schema_of
 from skiprank.sources.models import load_model
 from skiprank.sources.snapshots import snapshots
 from skiprank.streaming.catalog_index import CatalogIndex
-from skiprank.streaming.click_archive import ClickArchive
+from skiprank.streaming.click_archive import ClickArchive, ListArchive
 from skiprank.streaming.click_sinks import DailyClickRates, ModelMonitor, PreferenceVotes
 from skiprank.streaming.online_ranker import OnlineRanker
 from skiprank.streaming.runner import follow
@@ -103,6 +103,19 @@ def test_ten_batches_with_late_rows_read_only_the_days_they_touch(spark, tiny_ta
     assert_same_table(votes.result().toArrow(), expected)
 
 
+def test_a_batch_is_answered_with_just_its_own_lists(spark, any_plan, tiny_tables, tmp_path):
+    log, archive = load(spark, tiny_tables, "click_log"), ListArchive(spark, str(tmp_path))
+    is_touched, position = F.col("list_id") % 50 == 0, F.col("position")
+    archive.update(log.where(~is_touched | (position != 2)), 0)
+    batch = log.where(is_touched & (position <= 2))
+    lists = log.distinct().join(batch.select("list_id").distinct(), "list_id")
+    expected = tuples(lists.select("list_id", position, (position == 2).cast(LONG)))
+    assert len({row[0] for row in expected}) > 1
+    for _ in ("first delivery", "replay"):
+        assert tuples(archive.land(batch, 1), "list_id", "position", "batch_id") == expected
+    assert archive.result().count() == log.distinct().count()
+
+
 def test_what_a_killed_write_left_behind_is_not_landed(spark, odd, tmp_path):
     batch = load(spark, odd, "click_log")
     ClickArchive(spark, f"{tmp_path}/first").update(batch, 0)
