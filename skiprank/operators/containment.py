@@ -10,6 +10,8 @@ be broadcast, the texts and needles of such an anchor meet in a grid of tiles.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,25 +44,48 @@ def containment_join(
     Only rows that agree in the columns ``within`` ever meet. Anchors have at most ``anchor_length``
     characters: longer ones mean more substrings but fewer false meetings.
     """
-    needles, length = needles.where(F.isnotnull(needle)), F.length(needle)
-    lengths = F.collect_set(F.least(length, F.lit(anchor_length)))
-    measures = fits_broadcast(needles), F.count_if(length > anchor_length), lengths
-    needles, fits, with_choice, lengths = materialize_with(needles, "needles", *measures)
-    substrings = F.concat(*(_substrings(text, n) for n in sorted(lengths) or [anchor_length]))
-    key, offer = [*within, "_anchor"], F.explode(F.array_distinct(substrings)).alias("_anchor")
-
-    if fits and with_choice <= FEW_NEEDLES:
-        anchored = needles.withColumn("_anchor", F.substring(needle, 1, anchor_length))
-    else:
-        fraction = min(1.0, _SIGHTINGS / GROUP_ROWS.get(texts.sparkSession))
-        sighted = texts.sample(fraction, seed=0).select(*within, offer).groupBy(*key)
-        frequencies = sighted.agg((F.count("*") / fraction).alias("_offers"))
-        anchored = with_rarest_anchor(needles, needle, anchor_length, frequencies)
-        anchored, fits = measured(anchored, "anchored-needles")
-
-    offers = texts.select("*", offer)
-    met = offers.join(F.broadcast(anchored), key) if fits else _in_tiles(offers, anchored, key)
-    return met.where(F.contains(text, needle)).drop("_anchor", "_offers")
+    return Needles.of(needles, needle, anchor_length).found_in(texts, text, within)
+
+
+@dataclass(frozen=True)
+class Needles:
+    """The needles' side of ``containment_join``, which can be prepared before the texts are known.
+
+    ``with_choice`` counts those that are longer than an anchor, and ``lengths`` are their anchors'.
+    """
+
+    rows: DataFrame
+    needle: str
+    anchor_length: int
+    fits_broadcast: bool
+    with_choice: int
+    lengths: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, needle: str, anchor_length: int) -> Self:
+        rows, length = rows.where(F.isnotnull(needle)), F.length(needle)
+        lengths = F.collect_set(F.least(length, F.lit(anchor_length)))
+        measures = fits_broadcast(rows), F.count_if(length > anchor_length), lengths
+        rows, *sizes = materialize_with(rows, "needles", *measures)
+        return cls(rows, needle, anchor_length, *sizes)
+
+    def found_in(self, texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
+        needle, length = self.needle, self.anchor_length
+        substrings = F.concat(*(_substrings(text, n) for n in sorted(self.lengths) or [length]))
+        key, offer = [*within, "_anchor"], F.explode(F.array_distinct(substrings)).alias("_anchor")
+
+        if self.fits_broadcast and self.with_choice <= FEW_NEEDLES:
+            anchored, fits = self.rows.withColumn("_anchor", F.substring(needle, 1, length)), True
+        else:
+            fraction = min(1.0, _SIGHTINGS / GROUP_ROWS.get(texts.sparkSession))
+            sighted = texts.sample(fraction, seed=0).select(*within, offer).groupBy(*key)
+            frequencies = sighted.agg((F.count("*") / fraction).alias("_offers"))
+            anchored = with_rarest_anchor(self.rows, needle, length, frequencies)
+            anchored, fits = measured(anchored, "anchored-needles")
+
+        offers = texts.select("*", offer)
+        met = offers.join(F.broadcast(anchored), key) if fits else _in_tiles(offers, anchored, key)
+        return met.where(F.contains(text, needle)).drop("_anchor", "_offers")
 
 
 def with_rarest_anchor(

@@ -15,8 +15,9 @@ from skiprank.functions.text import (
     text_array,
     text_map,
 )
-from skiprank.operators.containment import containment_join
+from skiprank.operators.containment import Needles, containment_join
 from skiprank.plans.groups import Groups, top_k
+from skiprank.plans.scratch import side_by_side
 from skiprank.plans.sizing import across_cores, measured
 from skiprank.schemas import DOC_ID, DOCUMENT_COLUMNS
 
@@ -60,10 +61,14 @@ def match(
     asking = asking.withColumn("_specimen", last_word(F.lower("query")))
     wanted = asking.select("*", F.posexplode(keywords("query")).alias("_place", "_keyword"))
     wanted = wanted.withColumn("_earlier_keywords", F.slice(keywords("query"), 1, F.col("_place")))
-    entries = entries_by_specimen(catalog, asking.select("_specimen").distinct(), rule)
+    entries, needles = side_by_side(
+        queries.sparkSession,
+        lambda: entries_by_specimen(catalog, asking.select("_specimen").distinct(), rule),
+        lambda: Needles.of(wanted, "_keyword", _ANCHOR_LENGTH),
+    )
     entries = entries.withColumn("_component", F.lower("component"))
     return (
-        containment_join(entries, "_component", wanted, "_keyword", _ANCHOR_LENGTH, ["_specimen"])
+        needles.found_in(entries, "_component", within=["_specimen"])
         # An entry arrives once per keyword that it contains. Keeping the first saves a shuffle.
         .where(~contains_any("_component", "_earlier_keywords"))
         .select(*queries.columns, *DOCUMENT_COLUMNS)
