@@ -132,14 +132,20 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable vector's first 16 whitened components, one a row, with measures of the fit."""
+    """Every usable vector's first 16 whitened components, one a row, with measures of the fit.
+
+    A ``deviation`` that does not fit in a long is null, and stands in ``large_deviation`` instead.
+    """
     vectors = load(spark, data_dir, "embeddings").where(is_usable())
     fit = Whitening.fit(vectors, components=16, quantiser=Quantiser(scale=64, offset=1_000_000))
-    whitened = fit.with_whitened(vectors).withColumn("deviation", fit.deviation())
+    deviation = F.col("deviation").try_cast("long")
+    large = F.when(deviation.isNull(), F.col("deviation")).alias("large_deviation")
     # A plain explode would add a filter, for which Spark projects every vector a second time.
     values = F.posexplode_outer("whitened").alias("place", "whitened")
     return (
-        whitened.select("vec_id", "deviation", values)
+        fit.with_whitened(vectors)
+        .select("vec_id", deviation.alias("deviation"), large, "whitened")
+        .select("vec_id", "deviation", "large_deviation", values)
         .where(F.isnotnull("place"))
         .select(
             "vec_id",
@@ -149,6 +155,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             "whitened",
             F.get(F.lit(list(fit.explained)).cast("array<double>"), "place").alias("explained"),
             F.lit(fit.identity_error).alias("identity_error"),
+            "large_deviation",
         )
     )
 

@@ -27,6 +27,8 @@ MAX_DIMENSIONS = 4096
 _LIMB_BITS, _BLOCK_ROWS = 20, 2**13
 # Tasks hand in their sums as digits of this size, which leaves Spark room to add them as longs.
 _DIGIT_BITS = 32
+# Spark's widest exact number.
+_DEVIATION = pa.decimal128(38, 0)
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,8 @@ class Quantiser:
 
     def overflows(self) -> Column:
         """Whether an entry is so large that a difference of two might not fit in 64 bits."""
-        return F.exists(_entries(), lambda c: F.abs(c * self.scale) + abs(self.offset) >= 2.0**62)
+        largest = F.greatest(F.array_max(_entries()), -F.array_min(_entries()), F.lit(0.0))
+        return largest * abs(self.scale) + abs(self.offset) >= 2.0**62
 
 
 @dataclass(frozen=True)
@@ -92,49 +95,50 @@ class Whitening:
         fitted = cls(quantiser, count, tuple(sums), axes, variances, explained)
         if not roots:
             return fitted
-        covariance = _covariance(vectors.select(fitted._whitened(F.col("vector"))), len(roots))
+        whitened = vectors.select(fitted._measures(F.col("vector")).whitened.alias("whitened"))
+        covariance = _covariance(whitened, len(roots))
         return replace(fitted, identity_error=float(np.abs(covariance - np.eye(len(roots))).max()))
 
-    def with_whitened(self, rows: DataFrame, name: str = "whitened") -> DataFrame:
-        """Add each row's whitened vector, in place of any column of that name.
+    def with_whitened(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``whitened`` vector and ``deviation``, in place of columns of those names.
 
-        All rows are kept, repeated ones too, and none is shuffled. The vector is null where the fit
+        The deviation is the squared distance from the mean, times ``count ** 2``. That outgrows a
+        long in a large fit, so it is an exact decimal, and null only beyond 38 digits.
+
+        All rows are kept, repeated ones too, and none is shuffled. Both are null where the fit
         would pass over or refuse the embedding. Entries beyond the fit's dimensions are ignored.
         """
-        return rows.withColumn(name, self._whitened(self.quantiser.vector(len(self.sums))))
-
-    def deviation(self) -> Column:
-        """The exact squared distance from the mean, times ``count ** 2``; null beyond a long."""
-        whole, rest = (F.lit(part.tolist()).cast("array<long>") for part in self._mean())
-        vector, count = self.quantiser.vector(len(self.sums)), F.lit(self.count)
-        scaled = F.zip_with(vector, whole, lambda x, mean: F.try_multiply(x - mean, count))
-        gaps = F.zip_with(scaled, rest, lambda x, mean: F.try_subtract(x, mean))
-        zero = F.lit(0).cast("long")
-        return F.aggregate(gaps, zero, lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+        measures = self._measures(self.quantiser.vector(len(self.sums)))
+        return rows.withColumns({name: measures[name] for name in ("whitened", "deviation")})
 
     def _mean(self) -> tuple[np.ndarray, np.ndarray]:
         """Each dimension's sum as a multiple of ``count``, and the remainder."""
         parts = [divmod(total, self.count) for total in self.sums]
         return tuple(np.array(parts, np.int64).reshape(-1, 2).T)
 
-    def _whitened(self, vector: Column) -> Column:
-        whole, rest = self._mean()
-        fraction, axes = rest / max(self.count, 1), self.components.T / np.sqrt(self.variances)
+    def _measures(self, vector: Column) -> Column:
+        count, (whole, rest) = self.count, self._mean()
+        fraction, axes = rest / max(count, 1), self.components.T / np.sqrt(self.variances)
 
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
+        @F.arrow_udf(f"whitened array<double>, deviation decimal({_DEVIATION.precision}, 0)")
+        def measure(vectors: pa.Array) -> pa.Array:
             # The integers are centred first, so that a large mean takes no digits from the doubles.
-            values = (_matrix(vectors.drop_null(), len(whole)) - whole - fraction) @ axes
-            lengths = vectors.is_valid().to_numpy(zero_copy_only=False) * axes.shape[1]
-            offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, values.ravel(), mask=vectors.is_null())
+            centred = _matrix(vectors.drop_null(), len(whole)) - whole
+            offsets = np.arange(len(centred) + 1, dtype=np.int32) * axes.shape[1]
+            whitened = pa.ListArray.from_arrays(offsets, ((centred - fraction) @ axes).ravel())
+            present = vectors.is_valid().to_numpy(zero_copy_only=False)
+            places = pa.array(np.cumsum(present) - 1, mask=~present)
+            columns = whitened.take(places), _deviations(centred, count, rest).take(places)
+            return pa.StructArray.from_arrays(columns, ["whitened", "deviation"])
 
-        return project(vector)
+        return measure(vector)
 
 
 def is_usable() -> Column:
     """Whether ``embedding`` is there, with all entries present and finite."""
-    return F.forall(_entries(), lambda entry: F.abs(entry) < math.inf).eqNullSafe(True)
+    # A search that finds nothing gives null, not false, if the array holds a null.
+    nan, high, low = (F.array_contains(_entries(), c) for c in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
 
 
 def exact_moments(vectors: DataFrame, dimensions: int) -> np.ndarray:
@@ -172,6 +176,19 @@ def _covariance(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
 
 
+def _deviations(centred: np.ndarray, count: int, rest: np.ndarray) -> pa.Array:
+    """Each row's exact sum of ``(count * centred - rest) ** 2``.
+
+    The square is multiplied out, so that the sums over the dimensions usually stay within 64 bits.
+    """
+    largest = int(np.abs(centred).max(initial=0))
+    if largest * max(largest, count) * len(rest) >= 2**63:
+        centred = centred.astype(object)
+    squares, products = ((centred * other).sum(axis=1).astype(object) for other in (centred, rest))
+    sums = count * (count * squares - 2 * products) + sum(part**2 for part in rest.tolist())
+    return pa.array(np.where(sums < 10**_DEVIATION.precision, sums, None).tolist(), _DEVIATION)
+
+
 def _entries() -> Column:
     return F.col("embedding").cast("array<double>")
 

@@ -95,7 +95,19 @@ def test_equal_eigenvalues_and_a_huge_mean_still_whiten(spark):
     *whitened, missing = (row.whitened for row in fit.with_whitened(vectors).collect())
     assert missing is None and fit.explained == (1 / 6,) * 4 and fit.identity_error < 1e-12
     np.testing.assert_allclose(np.cov(np.transpose(whitened), bias=True), np.eye(4), atol=1e-12)
-    assert tuples(vectors.select(fit.deviation()).distinct()) == [(None,), (144,)]
+    assert tuples(fit.with_whitened(vectors), "deviation") == [(None,)] + [(144,)] * 12
+
+
+def test_deviations_stay_exact_in_a_fit_on_very_many_vectors(spark):
+    count, sums = 10**12 + 1, (3 * 10**12 + 77, -(10**13) - 5)
+    fit = Whitening(Quantiser(scale=1), count, sums, np.eye(2), (1.0, 1.0), (0.5, 0.5))
+    vectors = [[3.0, -10.0], [-40.0, 25.0], [9e6, 1.0], [1e15, 0.0]]
+    exact = [sum((count * int(x) - s) ** 2 for x, s in zip(v, sums, strict=True)) for v in vectors]
+    expected = [(n, value if value < 10**38 else None) for n, value in enumerate(exact)]
+    for size in (2, 4):
+        measured = fit.with_whitened(frame(spark, list(enumerate(vectors[:size])), SCHEMA))
+        assert tuples(measured, "vec_id", "deviation") == expected[:size]
+    assert measured._jdf.queryExecution().executedPlan().toString().count("measure(") == 1
 
 
 @pytest.mark.parametrize("vectors", [[], [None], [[]], [[1.0, 2.0]] * 3])
@@ -103,9 +115,10 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert tuples(run_query(spark, list(enumerate(vectors)), tmp_path)) == []
 
 
-def test_a_deviation_beyond_a_long_is_null_and_an_entry_beyond_it_is_refused(spark, tmp_path):
+def test_a_deviation_beyond_a_long_stands_apart_and_such_an_entry_is_refused(spark, tmp_path):
     result = run_query(spark, [(1, [1e12]), (2, [-1e12])], tmp_path)
     assert tuples(result, "deviation", "whitened") == [(None, -1.0), (None, 1.0)]
+    assert tuples(result, "large_deviation") == [((128 * 10**12) ** 2,)] * 2
     with pytest.raises(InputError, match="62 bits"):
         Whitening.fit(frame(spark, [(1, [1e30])], SCHEMA))
 
