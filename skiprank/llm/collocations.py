@@ -40,7 +40,8 @@ def collocations(
 
     Only ``lang`` and ``text`` are read, so other columns may have any name. A null language is
     'und', a null text is empty, and repeated rows count each time. A text of any length is counted
-    whole, by one task. An empty table, or a language without candidates, gives no rows.
+    whole, by one task, some pieces at a time. An empty table, or a language without candidates,
+    gives no rows.
     """
     if max_words < 2 or min_count < 1:
         raise InputError("a phrase needs at least two words and one occurrence")

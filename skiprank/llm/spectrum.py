@@ -4,6 +4,7 @@ The characteristic polynomial is found modulo many primes, each by a reduction t
 (Cohen, "A Course in Computational Algebraic Number Theory", 1993), and put together by Chinese
 remaindering. Its roots are isolated with integers alone, and each one's null space is found by
 inverse iteration in long decimals. Tasks share out the primes, the roots and the null spaces.
+The number of primes grows with the matrix's side, so the work grows with its fourth power.
 """
 
 import decimal

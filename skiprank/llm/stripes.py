@@ -10,7 +10,8 @@ A sample tells the first pass which words are hot. Hashes and the sample only pr
 counts cover all texts, and are kept under the words themselves.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -32,6 +33,7 @@ STOPS = ".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(
     f"{ascii_uppercase}\t{STOPS}".encode(), f"{ascii_lowercase} {'.' * len(STOPS)}".encode()
 )
+_STOP = re.compile(f"[{re.escape(STOPS)}]".encode())
 # A counter travels as its words, joined by spaces, and their counts: a third of a map's size.
 _PARTIAL_STRIPES = "lang string, prefix string, shard long, words string, counts array<int>"
 _PORTION_BYTES = 2**23
@@ -80,14 +82,14 @@ def extended_phrases(stripes: DataFrame) -> DataFrame:
 
 
 class _Words:
-    """The words of some texts of one language, as places in a vocabulary that is sorted by hash.
+    """The words of some text of one language, as places in a vocabulary that is sorted by hash.
 
     The vocabulary starts with the empty word, which stands for all that is not worth counting
     apart. ``room`` tells for each word how many its piece has from it on.
     """
 
-    def __init__(self, lang: bytes, texts: Sequence[bytes]):
-        codes = np.frombuffer(b".".join([b"", *texts, b""]).translate(_FOLD), np.uint8)
+    def __init__(self, lang: bytes, text: bytes):
+        codes = np.frombuffer((b".%b." % text).translate(_FOLD), np.uint8)
         is_stop = codes == ord(".")
         in_word = ~is_stop & (codes != ord(" "))
         before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
@@ -129,7 +131,20 @@ def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
         order, sizes = np.argsort(numbers), pc.binary_length(texts).to_numpy().astype(np.int64)
         for rows in np.split(order, runs(numbers[order])[0][1:]):
             for portion in portions(sizes[rows], _PORTION_BYTES):
-                yield _Words(langs[rows[0]].as_py(), texts.take(rows[portion]).to_pylist())
+                joined = b".".join(texts.take(rows[portion]).to_pylist())
+                yield from (_Words(langs[rows[0]].as_py(), part) for part in _parts(joined))
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    """Cut a very long text at stops, since counting takes many times its size in memory."""
+    start = 0
+    while len(text) - start > 2 * _PORTION_BYTES:
+        stop = _STOP.search(text, start + _PORTION_BYTES)
+        if not stop:
+            break
+        yield text[start : stop.start()]
+        start = stop.end()
+    yield text[start:]
 
 
 def _as_bytes(rows: DataFrame, text: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skiprank.llm import queries
 from skiprank.llm.bloom import BloomFilter, admits
 from skiprank.llm.collocations import _weakest_cuts, collocations
-from skiprank.llm.stripes import count_stripes
+from skiprank.llm.stripes import _parts, count_stripes
 from skiprank.plans.limits import BROADCAST_BYTES
 from tests.support import assert_same_table, duck, frame, settings, sql_of, tuples
 
@@ -76,6 +76,13 @@ def test_a_saturated_filter_and_a_short_list_change_no_count(spark, odd_rows):
     assert found == brute_force(odd_rows, 5, top=7)
 
 
+def test_a_very_long_text_is_counted_in_parts_with_the_same_result(spark, odd_rows, monkeypatch):
+    monkeypatch.setattr("skiprank.llm.stripes._PORTION_BYTES", 2000)
+    assert max(map(len, _parts(b"one two, three\n" * 5000))) <= 4000
+    found = tuples(collocations(frame(spark, odd_rows, SCHEMA), top=None, min_count=3))
+    assert found == brute_force(odd_rows, 3)
+
+
 def test_a_fragment_goes_at_eighty_percent_on_either_side(spark):
     texts = ["a b c."] * 8 + ["a b."] * 2 + ["b c."] * 3 + ["x y z."] * 4 + ["y z."] + ["x y."] * 2
     docs = frame(spark, [("en", text) for text in texts], SCHEMA)
