@@ -30,6 +30,9 @@ def read_table(
     found, kind = locate(spark, path)
     if kind == "parquet":
         rows = spark.read.parquet(found)
+        if not set(optional) <= set(rows.columns):
+            # That schema is of one file, and others may have the column.
+            rows = spark.read.parquet(found, mergeSchema=True)
     else:
         rows = _accounted_for(CsvTable.read(spark, found, schema, optional), path, rejects)
     absent = set(optional) - set(rows.columns)

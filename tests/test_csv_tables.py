@@ -5,11 +5,11 @@ import pytest
 from skiprank.errors import InputError
 from skiprank.jobs.preferences import build_difference_dataset
 from skiprank.plans import sizing
-from skiprank.schemas import BOOLEAN, DOUBLE, LONG, PREFERENCE, SHEET_ROWS, STRING, schema_of
+from skiprank.schemas import BOOLEAN, DOUBLE, LONG, PAIRS, PREFERENCE, SHEET_ROWS, STRING, schema_of
 from skiprank.sources.csv_tables import CsvTable
 from skiprank.sources.inputs import read_features, read_pairs
 from skiprank.sources.tables import read_table
-from tests.support import published, tuples, write_files
+from tests.support import published, tuples, write_files, write_table
 
 PAIR_HEADER = ",".join(PREFERENCE)
 
@@ -27,6 +27,13 @@ def test_given_ids_survive_a_file_that_lacks_them(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("plain, numbered", ["ab", "ba"])
+def test_given_ids_also_survive_a_parquet_file_that_lacks_them(spark, tmp_path, plain, numbered):
+    write_table(tmp_path / f"{plain}.parquet", [("q", "a", "c")], PAIRS[1:])
+    write_table(tmp_path / f"{numbered}.parquet", [(70, "q", "a", "b")], PAIRS)
+    assert tuples(read_pairs(spark, str(tmp_path))) == [(70, "q", "a", "b"), (71, "q", "a", "c")]
+
+
 def test_every_failed_cast_and_surplus_field_is_listed(spark, tmp_path):
     files = {
         "a.csv": "n,x,flag\n1,0.5,TRUE\nx9,much,true\n3,,\n4,1,false,,\n5,1,false,,more\n",
