@@ -7,14 +7,15 @@ different features under different queries.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.functions.numbers import idf, total
-from skiprank.functions.text import contained_in, text_array, tokens, words
+from skiprank.functions.text import contained_in, or_empty, text_array, tokens, words
 from skiprank.operators.codes import SEARCHED, CodeBook
 from skiprank.plans.groups import Groups, Order
+from skiprank.plans.limits import GROUP_ROWS
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table
 from skiprank.schemas import (
@@ -35,7 +36,10 @@ BOOKKEEPING = ("file_id", "list_id", "query_id", "sheet_id", "row_no", "position
 
 # Weighting a candidate's terms is this many times the work of ranking it.
 _WEIGHTING_COST = 4
+# A candidate's terms take about the memory of this many plain rows.
+_TERM_ROWS = 20
 _NO_FIELD = -1
+_PART = "_part"
 
 
 def numeric_features(rows: DataFrame) -> tuple[str, ...]:
@@ -48,8 +52,8 @@ class CandidateLists:
     """Candidates with their ``query`` and four texts. ``key`` names a list, ``member`` a row of it.
 
     Unless a list is heavy, one shuffle by list serves everything from the tokens to the position.
-    A heavy list is dealt out by member. Its postings are stored once, and its document frequencies
-    and its query's lengths are small aggregates of them.
+    A heavy list is cut into parts, which are weighted as light lists are. The parts exchange only
+    their document frequencies, so no candidate's terms leave their task.
     """
 
     def __init__(self, candidates: DataFrame, key: str, member: str, codes: CodeBook):
@@ -95,31 +99,50 @@ class CandidateLists:
         return self.groups.separately(self._rows, weights)
 
 
-def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
-    """One row per token. The query is the member null, with its text in every field.
+def _in_parts(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
+    """Give the candidates of heavy lists their list's ``_size`` and a part that a task can hold."""
+    if not lists.heavy:
+        return rows
+    sizes = rows.groupBy(lists.key).agg(F.count("*").alias("_size"))
+    parts = F.ceil(F.col("_size") * _TERM_ROWS / GROUP_ROWS.get(rows.sparkSession))
+    sized = rows.join(lookup_table(sizes, "list-sizes"), lists.key)
+    return sized.withColumn(_PART, F.pmod(F.xxhash64(member), parts))
+
+
+def _part_key(lists: Groups) -> list[str]:
+    """The columns that name what stays in one task: a light list, or a part of a heavy one."""
+    return [lists.key, _PART] if lists.heavy else [lists.key]
+
+
+def _tokens(
+    rows: DataFrame, lists: Groups, member: str, elsewhere: DataFrame | None = None
+) -> DataFrame:
+    """One row per token. In each part, the query is the member null with its text in every field.
 
     Each candidate has one more row, in no field and with the empty term, which carries the whole
-    ``candidate`` along so that it need not be joined back.
+    ``candidate`` along so that it need not be joined back. For the same reason, the rows of
+    ``elsewhere`` travel with the candidates, and become terms of the member null in no field.
     """
-    key, field, is_query = lists.key, F.col("field"), F.col("_is_query")
-    stats = {"_size": F.count("*"), "_first": F.min(member)}
-    if lists.heavy:
-        sizes = rows.groupBy(key).agg(*(value.alias(name) for name, value in stats.items()))
-        sized = lists.spread(rows.join(lookup_table(sizes, "list-sizes"), key), member)
-    else:
-        whole_list = Window.partitionBy(key)
-        stats = {name: value.over(whole_list) for name, value in stats.items()}
-        sized = lists.spread(rows, member).withColumns(stats)
+    part, field, is_query = _part_key(lists), F.col("field"), F.col("_is_query")
+    carried = F.struct(*map(quoted, rows.drop(*part, member, "_size").columns))
+    fields, own_term, counts = F.lit([*range(len(TEXT_FIELDS)), _NO_FIELD]), F.lit(""), []
+    if elsewhere is not None:
+        rows = rows.unionByName(elsewhere, allowMissingColumns=True)
+        fields = F.when(F.isnull("_term"), fields).otherwise(F.lit([_NO_FIELD]))
+        own_term, counts = or_empty("_term"), elsewhere.drop(*part, "_term").columns
+    stats = {"_first": F.min(member)} | ({} if lists.heavy else {"_size": F.count("*")})
+    stats = {name: value.over(Window.partitionBy(*part)) for name, value in stats.items()}
+    sized = lists.spread(rows, part, _TERM_ROWS).withColumns(stats)
 
     roles = F.when(F.col(member) == F.col("_first"), F.lit([False, True])).otherwise(F.lit([False]))
     text = F.when(is_query, F.col("query")).otherwise(F.get(F.array(*SEARCHED.values()), field))
-    terms = F.when(field == _NO_FIELD, F.lit([""])).otherwise(tokens(text))
-    carried = F.struct(*(quoted(name) for name in rows.columns if name not in (key, member)))
+    terms = F.when(field == _NO_FIELD, F.array(own_term)).otherwise(tokens(text))
     return (
         sized.withColumn("_is_query", F.explode(roles))
-        .withColumn("field", F.explode(F.lit([*range(len(TEXT_FIELDS)), _NO_FIELD])))
+        .withColumn("field", F.explode(fields))
         .select(
-            key,
+            *part,
+            *counts,
             F.when(~is_query, F.col(member)).alias(member),
             (F.col("_size") + 1).alias("corpus_size"),
             field,
@@ -132,9 +155,13 @@ def _tokens(rows: DataFrame, lists: Groups, member: str) -> DataFrame:
 def _term_weights(
     rows: DataFrame, lists: Groups, member: str, query_member: int | str
 ) -> DataFrame:
-    counted = _tokens(rows, lists, member).where(F.col("field") != _NO_FIELD).drop("candidate")
+    counted = _tokens(_in_parts(rows, lists, member), lists, member)
+    counted = counted.where(F.col("field") != _NO_FIELD).drop("candidate")
     counted = counted.fillna({member: query_member})
     terms = counted.groupBy(*counted.columns).agg(F.count("*").alias("tf"))
+    if lists.heavy:
+        # Every part has the query's terms.
+        terms = terms.drop(_PART).distinct()
     terms = lists.with_totals(terms, {"df": F.lit(1)}, member, ["field", "term"])
     weight = F.col("tf") * idf("df", "corpus_size")
     # One text's terms are few, however long its list is.
@@ -150,21 +177,54 @@ def _term_weights(
     )
 
 
+def _per_field() -> list[Column]:
+    return [F.count_if(F.col("field") == i).alias(f) for i, f in enumerate(TEXT_FIELDS)]
+
+
+def _summed_over(group: Sequence[str], values: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: F.sum(value).over(Window.partitionBy(*group)) for name, value in values.items()}
+
+
+def _counted_elsewhere(
+    rows: DataFrame, lists: Groups, member: str, holds: Mapping[str, Column]
+) -> DataFrame:
+    """For each part's terms: how many candidates of its list's other parts hold them, if any do."""
+    own = (F.count_if(F.isnotnull(member) & held).alias(name) for name, held in holds.items())
+    all_parts = Window.partitionBy(lists.key, "_term")
+    counts = (
+        _tokens(rows, lists, member)
+        .groupBy(*_part_key(lists), member, "term")
+        .agg(*_per_field())
+        .groupBy(*_part_key(lists), F.col("term").alias("_term"))
+        .agg(*own)
+    )
+    return (
+        lists.spread(counts, [lists.key, "_term"])
+        .withColumns({name: F.sum(name).over(all_parts) - F.col(name) for name in holds})
+        .where(total(map(F.col, holds)) > 0)
+    )
+
+
 def _with_cosines(
     rows: DataFrame, lists: Groups, member: str, texts: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """All cosines from one table of terms: a joined text's counts are the sums of its fields'."""
-    key, is_query = lists.key, F.isnull(member)
-    per_field = (F.count_if(F.col("field") == i).alias(f) for i, f in enumerate(TEXT_FIELDS))
-    posting = key, member, "corpus_size", "term", "candidate"
-    terms = _tokens(rows, lists, member).groupBy(*posting).agg(*per_field)
+    rows, part, is_query = _in_parts(rows, lists, member), _part_key(lists), F.isnull(member)
     # This repeats the query in a joined text, which a cosine does not notice.
     tf = {name: total(map(F.col, fields)) for name, fields in texts.items()}
-    frequencies = {f"df_{name}": (tf[name] > 0).cast("int") for name in texts}
+    holds = {f"_df_{name}": tf[name] > 0 for name in texts}
+    frequencies = {name: held.cast("int") for name, held in holds.items()}
+    elsewhere, received = None, []
+    if lists.heavy:
+        elsewhere = _counted_elsewhere(rows, lists, member, holds)
+        received = [F.sum(name).alias(name) for name in holds]
+        frequencies = {name: own + F.coalesce(name, F.lit(0)) for name, own in frequencies.items()}
     frequencies["query_tf"] = F.when(is_query, F.col(TEXT_FIELDS[0]))
-    terms = lists.with_totals(terms, frequencies, member, ["term"])
+    posting = *part, member, "corpus_size", "term", "candidate"
+    terms = _tokens(rows, lists, member, elsewhere).groupBy(*posting).agg(*_per_field(), *received)
+    terms = terms.withColumns(_summed_over([*part, "term"], frequencies))
 
-    rarities = {f"idf_{n}": F.when(tf[n] > 0, idf(f"df_{n}", "corpus_size")) for n in texts}
+    rarities = {f"idf_{n}": F.when(tf[n] > 0, idf(f"_df_{n}", "corpus_size")) for n in texts}
     sums = {}
     for name, fields in texts.items():
         rarity = F.col(f"idf_{name}")
@@ -174,21 +234,17 @@ def _with_cosines(
     # Picking the candidate needs a sort, so the many terms are first summed up by hash.
     vectors = (
         terms.withColumns(rarities)
-        .groupBy(key, member, "candidate")
+        .groupBy(*part, member, "candidate")
         .agg(*(value.alias(name) for name, value in sums.items()))
-        .groupBy(key, member)
+        .groupBy(*part, member)
         .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("candidate", *sums)))
     )
 
     lengths = {f"query_{n}": F.when(is_query, F.col(f"length_{n}")) for n in texts}
-    if lists.heavy:
-        own = vectors.where(is_query).withColumns(lengths).select(key, *lengths)
-        vectors = vectors.join(lookup_table(own, "query-lengths"), key)
-    else:
-        vectors = lists.with_totals(vectors, lengths, member)
+    vectors = vectors.withColumns(_summed_over(part, lengths))
     cosines = (
         F.try_divide(f"dot_{n}", F.col(f"length_{n}") * F.col(f"query_{n}")).alias(n) for n in texts
     )
     # A candidate without tokens has no cosine, and scores 0.
-    scored = vectors.where(~is_query).select(key, member, "candidate.*", *cosines)
+    scored = vectors.where(~is_query).select(lists.key, member, "candidate.*", *cosines)
     return scored.fillna(0.0, list(texts))

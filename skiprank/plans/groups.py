@@ -6,13 +6,13 @@ sample of the key column; the methods then split just those groups, with identic
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiprank.plans.limits import GROUP_ROWS, task_count
+from skiprank.plans.limits import GROUP_ROWS, task_count, tasks_to_hold
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table, measured, shuffled
 from skiprank.plans.tiles import Stripes
@@ -32,11 +32,13 @@ class Groups:
     """A grouping column, never null, and whether any of its groups has too many rows for a task.
 
     ``heavy_keys`` is the table of those groups. Without it, ``heavy`` speaks for all groups.
+    ``size`` estimates the rows of all groups together, and is 0 if they were not measured.
     """
 
     key: str
     heavy: bool = False
     heavy_keys: DataFrame | None = None
+    size: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, cost: int = 1) -> Self:
@@ -47,8 +49,13 @@ class Groups:
         limit = max(1, GROUP_ROWS.get(rows.sparkSession) // cost)
         fraction = min(1.0, _SIGHTINGS / limit)
         sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        keys = sizes.where(F.col("count") > limit * fraction).select(F.col(key).alias(_HEAVY_KEY))
-        return cls(key) if keys.isEmpty() else cls(key, True, lookup_table(keys, "heavy-keys"))
+        is_heavy = F.col("count") > limit * fraction
+        sampled, any_heavy = sizes.agg(F.sum("count"), F.bool_or(is_heavy)).first()
+        size = round((sampled or 0) / fraction)
+        if not any_heavy:
+            return cls(key, size=size)
+        keys = sizes.where(is_heavy).select(F.col(key).alias(_HEAVY_KEY))
+        return cls(key, True, lookup_table(keys, "heavy-keys"), size)
 
     def separately(
         self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]
@@ -59,8 +66,9 @@ class Groups:
         """
         if self.heavy_keys is None:
             return compute(rows, self)
-        light = compute(self._with_heavy_keys(rows, "left_anti"), Groups(self.key))
-        heavy = compute(self._with_heavy_keys(rows, "left_semi"), Groups(self.key, heavy=True))
+        all_heavy = replace(self, heavy_keys=None)
+        light = compute(self._with_heavy_keys(rows, "left_anti"), replace(all_heavy, heavy=False))
+        heavy = compute(self._with_heavy_keys(rows, "left_semi"), all_heavy)
         return light.unionByName(heavy)
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -70,10 +78,9 @@ class Groups:
         """
         return rows if self.heavy else rows.repartition(self.key)
 
-    def spread(self, rows: DataFrame, member: str) -> DataFrame:
-        """Use every core: light groups stay whole, and heavy ones are dealt out by ``member``."""
-        columns = (self.key, member) if self.heavy else (self.key,)
-        return rows.repartition(task_count(rows.sparkSession), *columns)
+    def spread(self, rows: DataFrame, by: Sequence[str], cost: int = 1) -> DataFrame:
+        """Deal the rows out to every core, and to enough tasks if each becomes ``cost`` rows."""
+        return rows.repartition(self._tasks(rows, cost), *by)
 
     def stripes(self, rows: DataFrame, member: str) -> Stripes:
         """The rows as a side of a tiled join: light groups whole, heavy ones cut by ``member``."""
@@ -128,7 +135,17 @@ class Groups:
         self, rows: DataFrame, order: Order, name: str = "position", within: Sequence[str] = ()
     ) -> DataFrame:
         """Number each group's rows from 1. ``order`` must leave no ties."""
-        return self.with_running_totals(rows, order, {name: F.lit(1)}, within)
+
+        def compute(part: DataFrame, groups: Groups) -> DataFrame:
+            if groups.heavy:
+                return _sliced_positions(part, [self.key, *within], order, name, self._tasks(part))
+            return groups.with_running_totals(part, order, {name: F.lit(1)}, within)
+
+        return self.separately(materialize(rows, "unordered") if self.heavy else rows, compute)
+
+    def _tasks(self, rows: DataFrame, cost: int = 1) -> int:
+        spark = rows.sparkSession
+        return max(task_count(spark), tasks_to_hold(spark, self.size * cost))
 
     def _with_heavy_keys(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.heavy_keys, F.col(self.key) == F.col(_HEAVY_KEY), how)
@@ -231,3 +248,24 @@ def _sliced_running_totals(
         .withColumns({name: F.col(name) + F.col("_before")[name] for name in totals})
         .drop(_SLICE, "_before")
     )
+
+
+def _sliced_positions(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, tasks: int
+) -> DataFrame:
+    """The same for counting rows, which a sorted slice does without being shuffled again."""
+    ranged = rows.repartitionByRange(tasks, *group, *order)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(ranged.sortWithinPartitions(*group, *order).withColumns(places), "slices")
+    so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE))
+    piece = [*group, _SLICE]
+    shifts = (
+        sliced.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+        .select(*piece, (so_far - F.col("_last")).alias("_shift"))
+    )
+    return (
+        sliced.join(lookup_table(shifts, "slice-shifts"), piece)
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop(_SLICE, "_shift")
+    )

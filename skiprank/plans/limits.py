@@ -1,5 +1,6 @@
 """Sizes at which a job changes its plan. They never change a result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ class Limit:
 
 # A group with more rows than this is split over many tasks.
 GROUP_ROWS = Limit("spark.skiprank.groupRows", 100_000)
+# A table of known size is shuffled into as many tasks as give each about this many rows.
+TASK_ROWS = Limit("spark.skiprank.taskRows", 500_000)
 # A query's preference graph is solved in a task's memory only up to this many edges.
 IN_MEMORY_ROWS = Limit("spark.skiprank.inMemoryRows", 500_000)
 # An iterative method gives each task about this much of its cached rows to sum.
@@ -36,3 +39,8 @@ def core_count(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its work is much greater than its input."""
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_to_hold(spark: SparkSession, rows: int) -> int:
+    """The fewest tasks that can each keep their share of so many rows in memory."""
+    return max(1, math.ceil(rows / TASK_ROWS.get(spark)))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from skiprank.operators.codes import STANDARD_CODES, CodeBook, count_unknown_codes, normalized_texts
 from skiprank.operators.features import CandidateLists, numeric_features
+from skiprank.operators.ranking import best_first
 from skiprank.operators.search import TextSearch
 from skiprank.plans.limits import GROUP_ROWS
 from skiprank.queries.search import approx_catalog_search
 from skiprank.queries.search_sql import CATALOG_SEARCH, CATALOG_SIMILARITIES
 from skiprank.queries.tables import load
-from skiprank.schemas import LONG, STRING, TEXT_FIELDS, schema_of
+from skiprank.schemas import BASELINE, LONG, STRING, TEXT_FIELDS, schema_of
 from tests.support import assert_same_table, duck, frame, settings, tuples
 
 
@@ -65,11 +66,43 @@ def test_a_long_lists_terms_are_written_once(spark, monkeypatch):
         return DataFrameWriter(rows)
 
     monkeypatch.setattr(type(spark.range(0)), "write", property(noting))
-    for compute in (lambda lists: lists.term_weights(-1), CandidateLists.with_features):
+    writes = {lambda lists: lists.term_weights(-1): 1, CandidateLists.with_features: 0}
+    for compute, times in writes.items():
         written = []
         with settings(spark, {GROUP_ROWS.key: "30"}):
             compute(candidate_lists(spark, 50))
-        assert sum({"row", "term"} <= set(columns) for columns in written) == 1
+        assert sum({"row", "term"} <= set(columns) for columns in written) == times
+
+
+def test_a_long_lists_terms_are_never_shuffled(spark):
+    with settings(spark, {GROUP_ROWS.key: "30"}):
+        plan = candidate_lists(spark, 50).with_features()._jdf.queryExecution().executedPlan()
+    shuffles = [line for line in plan.toString().splitlines() if "Exchange hash" in line]
+    assert shuffles and not [line for line in shuffles if " row#" in line or " term#" in line]
+
+
+def test_a_list_in_parts_has_the_features_of_the_whole_list(spark):
+    chance, words = random.Random(3), ["glucose", "in", "blood", "urea", "C", *map(str, range(90))]
+
+    def text():
+        return " ".join(chance.choices(words[: chance.choice([5, 95])], k=chance.randrange(5)))
+
+    asked = [(1, 150, "glucose in glucose unseen"), (2, 60, "?"), (3, 9, "urea")]
+    rows = [
+        (key, n, query, text(), text() or None, text(), text())
+        for key, size, query in asked
+        for n in range(size)
+    ]
+    schema = schema_of(list=LONG, row=LONG, query=STRING, **dict.fromkeys(TEXT_FIELDS, STRING))
+
+    def ranked():
+        candidates = frame(spark, rows + rows[::7], schema)
+        lists = CandidateLists(candidates, "list", "row", STANDARD_CODES)
+        return lists.with_features(order=best_first(BASELINE, "row")).toArrow()
+
+    whole = ranked()
+    with settings(spark, {GROUP_ROWS.key: "200"}):
+        assert_same_table(ranked(), whole)
 
 
 def test_numeric_columns_are_features_unless_they_only_keep_the_books(spark):
