@@ -83,23 +83,25 @@ def faulty_lists(click_log: DataFrame) -> DataFrame:
         "unknown_clicks": F.sum("unknown"),
         "repeated_documents": F.sum("shown") - F.count("*"),
     }
-    rows = click_log.select("list_id", "query", DOC_ID, "position", "clicked")
-    return (
-        Groups.measure(rows, "list_id")
-        .gather(rows)
-        .groupBy(*rows.columns)
-        .count()
-        .groupBy("list_id", "query", DOC_ID)
-        .agg(
-            F.count("*").alias("shown"),
-            F.sum("count").alias("rows"),
-            F.max("position").alias("depth"),
-            F.count_if(F.isnull("clicked")).alias("unknown"),
+
+    def audit(rows: DataFrame, lists: Groups) -> DataFrame:
+        return (
+            lists.gather(rows)
+            .groupBy(*rows.columns)
+            .count()
+            .groupBy("list_id", "query", DOC_ID)
+            .agg(
+                F.count("*").alias("shown"),
+                F.sum("count").alias("rows"),
+                F.max("position").alias("depth"),
+                F.count_if(F.isnull("clicked")).alias("unknown"),
+            )
+            .groupBy("list_id", "query")
+            .agg(F.sum("shown").alias("shown"), *(n.alias(name) for name, n in faults.items()))
         )
-        .groupBy("list_id", "query")
-        .agg(F.sum("shown").alias("shown"), *(n.alias(name) for name, n in faults.items()))
-        .where(F.greatest(*faults) > 0)
-    )
+
+    shown = click_log.select("list_id", "query", DOC_ID, "position", "clicked")
+    return Groups.measure(shown, "list_id").separately(shown, audit).where(F.greatest(*faults) > 0)
 
 
 def exposures(click_log: DataFrame, *by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiprank.plans.limits import GROUP_ROWS, task_count, tasks_to_hold
+from skiprank.plans.limits import GROUP_ROWS, outgrows_cores, task_count, tasks_to_hold
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table, measured, shuffled
 from skiprank.plans.tiles import Stripes
@@ -74,9 +74,15 @@ class Groups:
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once, so that the per-group steps that follow need no shuffle.
 
+        A large table gets its tasks by its rows. Spark would merge them by their compressed bytes,
+        which are a small part of what the rows take in a task's hash tables and sorts.
         With heavy groups it does nothing, and each step shuffles on its own, finer, key.
         """
-        return rows if self.heavy else rows.repartition(self.key)
+        if self.heavy:
+            return rows
+        if outgrows_cores(rows.sparkSession, self.size):
+            return self.spread(rows, [self.key])
+        return rows.repartition(self.key)
 
     def spread(self, rows: DataFrame, by: Sequence[str], cost: int = 1) -> DataFrame:
         """Deal the rows out to every core, and to enough tasks if each becomes ``cost`` rows."""

@@ -44,3 +44,8 @@ def task_count(spark: SparkSession) -> int:
 def tasks_to_hold(spark: SparkSession, rows: int) -> int:
     """The fewest tasks that can each keep their share of so many rows in memory."""
     return max(1, math.ceil(rows / TASK_ROWS.get(spark)))
+
+
+def outgrows_cores(spark: SparkSession, rows: int) -> bool:
+    """Whether one task per core, which adaptive execution aims for, is too few for the rows."""
+    return tasks_to_hold(spark, rows) > core_count(spark)
