@@ -16,7 +16,7 @@ MAX_NAME_BYTES = 200
 
 
 def slug(query: Column | str) -> Column:
-    return F.translate(F.lower(query), " ", "_")
+    return F.replace(F.lower(query), F.lit(" "), F.lit("_"))
 
 
 def file_name(query: Column | str) -> Column:

@@ -5,6 +5,7 @@ in a click log the number is the rank. So the files are read as text and cut up
 Every value stays text until a caller parses it. Empty lines are not records.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -73,25 +74,33 @@ class CsvFiles:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, bare_quotes: bool = False, lower_names: bool = False
+        cls,
+        spark: SparkSession,
+        folder: str,
+        bare_quotes: bool = False,
+        lower_names: bool = False,
+        from_header: Mapping[str, Column] | None = None,
     ) -> Self:
         """Parse files of any name and size, which executors list and read in place.
 
         With ``bare_quotes``, a quote in an unquoted field is text instead of a stray one. With
-        ``lower_names``, the headers are lower-cased.
+        ``lower_names``, the headers are lower-cased. ``from_header`` adds columns to the records
+        that depend only on their header, without computing them for each record.
         """
+        from_header = dict(from_header or {})
         ranges = RecordRanges.of(list_files(spark, folder, CSV_ENDING), bare_quotes)
         names = _fields(F.lower("header") if lower_names else F.col("header"))
         headed = "file_id", "file_name", F.coalesce(names, F.array()).alias("header")
         records = (
             ranges.record_runs()
             .select(*headed, "first_no", "lines")
+            .withColumns(from_header)
             .select("*", F.posexplode("lines").alias("place", "line"))
             .withColumn("record_no", F.col("first_no") + F.col("place"))
         )
         files = ranges.files()
         headers = files.where(~F.col("broken")).select(*headed)
-        return cls(headers, _body(records), _with_reason(files.where("broken")))
+        return cls(headers, _body(records, *from_header), _with_reason(files.where("broken")))
 
     def intact(self, what: str) -> Self:
         """The files, for a reader that cannot do without any of them."""
@@ -136,13 +145,13 @@ def _cut(files: DataFrame) -> DataFrame:
     return headed.select("file_id", "file_name", "header", lines.alias("record_no", "line"))
 
 
-def _body(records: DataFrame) -> DataFrame:
+def _body(records: DataFrame, *carried: str) -> DataFrame:
     below_header = records.where(F.col("record_no") > 0)
     record_no, fields = F.col("record_no").cast("long"), _fields(F.col("line")).alias("fields")
     quotes = F.regexp_count(F.regexp_replace("line", _QUOTED_FIELD, ""), F.lit('"'))
     bare = F.when(F.col("line").contains('"'), quotes).otherwise(0).cast("long")
     return below_header.select(
-        "file_id", "file_name", "header", record_no, fields, bare.alias("bare_quotes")
+        "file_id", "file_name", "header", record_no, fields, bare.alias("bare_quotes"), *carried
     )
 
 

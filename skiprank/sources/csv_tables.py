@@ -7,6 +7,8 @@ in Spark, so there may be any number of different ones.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from skiprank.errors import InputError
 from skiprank.functions.text import text_array
 from skiprank.plans.scratch import materialize_with
 from skiprank.schemas import STRING
-from skiprank.sources.csv_files import CsvFiles, field_named
+from skiprank.sources.csv_files import CsvFiles, field_at
 
 ORIGIN = "_origin"
 _FAULTS = "_faults"
@@ -46,22 +48,33 @@ class CsvTable:
         An ``optional`` column is there if any file has it, and null in the rows of the others. A
         file that lacks another column, or has an unclosed quote, is refused by name.
         """
-        files = CsvFiles.from_folder(spark, path, bare_quotes=True, lower_names=True)
+        places = (F.array_position("header", name.lower()) - 1 for name in schema.names)
+        layout = {"places": F.array(*places).cast("array<int>"), "width": F.size("header")}
+        files = CsvFiles.from_folder(
+            spark, path, bare_quotes=True, lower_names=True, from_header=layout
+        )
         fields = _merged_fields(files.intact(f"input {path}"), schema, optional, f"input {path}")
         origin = F.struct("file_name", "record_no", "bare_quotes").alias(ORIGIN)
-        surplus = F.array_join(F.slice("fields", F.size("header") + 1, F.size("fields")), ",")
-        texts = (field_named(f.name.lower()).alias(f"text_{n}") for n, f in enumerate(fields))
-        records = files.records.select(origin, surplus.alias("surplus"), *texts)
+        width, length = F.col("width"), F.size("fields")
+        surplus = F.when(length > width, F.array_join(F.slice("fields", width + 1, length), ","))
+        own_places = (F.get("places", schema.names.index(field.name)) for field in fields)
+        texts = (field_at(place).alias(f"text_{n}") for n, place in enumerate(own_places))
+        # As columns of their own, the values are parsed once however often they are tested.
+        types = enumerate(field.dataType for field in fields)
+        casts = {f"value_{n}": F.col(f"text_{n}").try_cast(kind) for n, kind in types}
+        records = files.records.select(origin, surplus.alias("surplus"), *texts).withColumns(casts)
 
         has_surplus = F.btrim("surplus", F.lit(",")) != ""
-        values, faults = [], [_fault(has_surplus, None, F.col("surplus"), "surplus_fields", True)]
+        values, checks = [], [has_surplus]
+        faults = [_fault(has_surplus, None, F.col("surplus"), "surplus_fields", True)]
         for number, field in enumerate(fields):
-            text = F.col(f"text_{number}")
-            value, reason = text.try_cast(field.dataType), f"not_{field.dataType.simpleString()}"
+            text, value = F.col(f"text_{number}"), F.col(f"value_{number}")
             values.append(value.alias(field.name))
             if field.dataType != STRING:
-                faults.append(_fault(text.isNotNull() & value.isNull(), field.name, text, reason))
-        found = F.when(F.coalesce(*faults).isNotNull(), F.array(*faults)).alias(_FAULTS)
+                is_lost, kind = value.isNull() & text.isNotNull(), field.dataType.simpleString()
+                checks.append(is_lost)
+                faults.append(_fault(is_lost, field.name, text, f"not_{kind}"))
+        found = F.when(reduce(or_, checks), F.array(*faults)).alias(_FAULTS)
         typed = records.select(*values, ORIGIN, found)
         typed, faulty_records = materialize_with(typed, "csv-table", F.count(_FAULTS))
 

@@ -16,9 +16,9 @@ A CSV file may be staged in pieces by many tasks. The task that moves it only jo
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,10 @@ _STAGED_PIECE = T.StructType([*_STAGED, *schema_of(piece=LONG)])
 
 def write_csv_in_place(rows: DataFrame, folder: str, stem: str) -> None:
     """Write a table as ``<stem>-00000.csv`` and so on, a file per partition and at least one."""
-    name = F.format_string(f"%s-%05d{CSV_ENDING}", F.lit(stem), F.spark_partition_id())
+    # A format string would be parsed again for every row.
+    number = F.spark_partition_id().cast(STRING)
+    padded = F.lpad(number, F.greatest(F.length(number), F.lit(5)), "0")
+    name = F.concat(F.lit(f"{stem}-"), padded, F.lit(CSV_ENDING))
     header = csv_header(rows.columns)
     if not replace_files(rows.select(name, csv_line(rows.schema)), folder, header):
         nothing = [(f"{stem}-00000{CSV_ENDING}", "")]
@@ -91,7 +94,8 @@ def csv_line(columns: Iterable[T.StructField]) -> Column:
         if isinstance(column.dataType, (T.NumericType, T.BooleanType)):
             return text
         enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(rf"\A[^{_SPECIAL}]++\z"), text).otherwise(enclosed)
+        needs_quotes = reduce(or_, map(text.contains, _SPECIAL), text == "")
+        return F.when(needs_quotes, enclosed).otherwise(text)
 
     fields = list(map(written, columns))
     if len(fields) == 1:

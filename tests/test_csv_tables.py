@@ -1,6 +1,7 @@
 """Files with differing headers merge into one table, and every value that is lost is reported."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skiprank.errors import InputError
 from skiprank.jobs.preferences import build_difference_dataset
@@ -14,6 +15,19 @@ from tests.support import published, tuples, write_files, write_table
 PAIR_HEADER = ",".join(PREFERENCE)
 
 
+def test_a_record_is_parsed_once_and_never_searches_its_header(spark, tmp_path, monkeypatch):
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return DataFrameWriter(rows)
+
+    plans, folder = [], write_files(tmp_path, {"a.csv": "x,n\n0.5,1\n", "b.csv": "N,X\n2,1.5\n"})
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting))
+    table = CsvTable.read(spark, folder, schema_of(n=LONG, x=DOUBLE))
+    assert tuples(table.rows, "n", "x") == [(1, 0.5), (2, 1.5)]
+    per_record, _ = plans[-1].split("Generate posexplode")
+    assert per_record.count("try_cast") == 2 and "array_position" not in per_record
+
+
 def test_given_ids_survive_a_file_that_lacks_them(spark, tmp_path):
     files = {
         "numbered.csv": f"pair_id,{PAIR_HEADER}\n70,q,a,b\n,q,c,d\n3,q,b,a\n",

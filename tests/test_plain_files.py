@@ -217,3 +217,12 @@ def test_a_data_folder_looks_pairs_up_by_slug_and_reports_what_it_leaves_out(spa
     ]
     with pytest.raises(InputError, match="either stored pairs or a click log"):
         publish_data_folder(spark, features, str(out))
+
+
+def test_texts_are_quoted_without_a_regular_expression(spark):
+    texts = ["plain é", "", None, 'a"b', "a,b", "a\rb", "a\n"]
+    rows = frame(spark, list(enumerate(texts)), "n long, text string")
+    line = plain_files.csv_line(rows.schema)
+    written = "".join(text for (text,) in tuples(rows.select(line.alias("line"))))
+    assert written == '0,plain é\n1,""\n2,\n3,"a""b"\n4,"a,b"\n5,"a\rb"\n6,"a\n"\n'
+    assert "rlike" not in str(line).lower()
