@@ -57,14 +57,19 @@ def count_votes(pairs: DataFrame) -> DataFrame:
 
 def signal_per_query(click_log: DataFrame) -> DataFrame:
     """Lists, clicks and preferences per query. Pairs are counted without being made."""
-    lists = Groups.measure(click_log, "list_id")
-    rows = lists.gather(click_log.select("list_id", "position", "query", "clicked")).distinct()
     skips = {"skips_above": F.col("clicked").eqNullSafe(False).cast("int")}
     pairs = F.when(F.col("clicked"), F.col("skips_above")).otherwise(0)
+
+    def per_list(rows: DataFrame, lists: Groups) -> DataFrame:
+        return (
+            lists.with_running_totals(lists.gather(rows).distinct(), ["position"], skips)
+            .groupBy("list_id", "query")
+            .agg(F.count_if("clicked").alias("clicks"), F.sum(pairs).alias("pairs"))
+        )
+
     return (
-        lists.with_running_totals(rows, ["position"], skips)
-        .groupBy("list_id", "query")
-        .agg(F.count_if("clicked").alias("clicks"), F.sum(pairs).alias("pairs"))
+        Groups.measure(click_log, "list_id")
+        .separately(click_log.select("list_id", "position", "query", "clicked"), per_list)
         .groupBy("query")
         .agg(
             F.count("*").alias("lists"),

@@ -13,6 +13,7 @@ from tests.support import settings
 
 CLICK_QUERIES = [
     "click_list_audit",
+    "pair_counts",
 ]
 SHUFFLE_BY_LIST = r"Exchange \w+partitioning\([^)]*list_id#[^)]*, (\d+)\), REPARTITION_BY_NUM"
 
