@@ -148,13 +148,18 @@ def cascade_estimates(click_log: DataFrame) -> DataFrame:
     A result is examined unless it lies below its list's last click, and that click satisfied
     (Chapelle and Zhang's simplified dynamic Bayesian network, 2009). Rates are not smoothed.
     """
-    lists = Groups.measure(click_log, "list_id")
     known = click_log.where(F.isnotnull("clicked"))
-    rows = lists.gather(known.select("list_id", "position", "query", DOC_ID, "clicked")).distinct()
-    ends = known.where("clicked").groupBy("list_id").agg(F.max("position").alias("last_click"))
     position, last_click = F.col("position"), F.col("last_click")
+
+    def with_last_click(rows: DataFrame, lists: Groups) -> DataFrame:
+        # Both sides are gathered alike, so that the join shuffles neither again.
+        clicks = lists.gather(rows.where("clicked").select("list_id", "position"))
+        ends = clicks.groupBy("list_id").agg(F.max("position").alias("last_click"))
+        return lists.join(lists.gather(rows).distinct(), ends, "position", "left")
+
     counts = (
-        lists.join(rows, ends, "position", "left")
+        Groups.measure(click_log, "list_id")
+        .separately(known.select("list_id", position, "query", DOC_ID, "clicked"), with_last_click)
         .groupBy("query", DOC_ID)
         .agg(
             F.count("*").alias("shown"),
