@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiprank.plans.limits import GROUP_ROWS, outgrows_cores, task_count, tasks_to_hold
+from skiprank.plans.limits import GROUP_ROWS, outgrows_cores, task_count, tasks_for
 from skiprank.plans.scratch import materialize
 from skiprank.plans.sizing import lookup_table, measured, shuffled
 from skiprank.plans.tiles import Stripes
@@ -86,7 +86,7 @@ class Groups:
 
     def spread(self, rows: DataFrame, by: Sequence[str], cost: int = 1) -> DataFrame:
         """Deal the rows out to every core, and to enough tasks if each becomes ``cost`` rows."""
-        return rows.repartition(self._tasks(rows, cost), *by)
+        return rows.repartition(tasks_for(rows.sparkSession, self.size * cost), *by)
 
     def stripes(self, rows: DataFrame, member: str) -> Stripes:
         """The rows as a side of a tiled join: light groups whole, heavy ones cut by ``member``."""
@@ -144,15 +144,11 @@ class Groups:
 
         def compute(part: DataFrame, groups: Groups) -> DataFrame:
             if groups.heavy:
-                return _sliced_positions(part, [self.key, *within], order, name, self._tasks(part))
+                return _sliced_positions(part, [self.key, *within], order, name, self.size)
             return groups.with_running_totals(part, order, {name: F.lit(1)}, within)
 
         return self.separately(materialize(rows, "unordered") if self.heavy else rows, compute)
 
-    def _tasks(self, rows: DataFrame, cost: int = 1) -> int:
-        spark = rows.sparkSession
-        return max(task_count(spark), tasks_to_hold(spark, self.size * cost))
-
     def _with_heavy_keys(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.heavy_keys, F.col(self.key) == F.col(_HEAVY_KEY), how)
 
@@ -257,10 +253,10 @@ def _sliced_running_totals(
 
 
 def _sliced_positions(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, tasks: int
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, size: int
 ) -> DataFrame:
     """The same for counting rows, which a sorted slice does without being shuffled again."""
-    ranged = rows.repartitionByRange(tasks, *group, *order)
+    ranged = rows.repartitionByRange(tasks_for(rows.sparkSession, size), *group, *order)
     places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     sliced = materialize(ranged.sortWithinPartitions(*group, *order).withColumns(places), "slices")
     so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE))

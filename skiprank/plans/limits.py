@@ -46,6 +46,11 @@ def tasks_to_hold(spark: SparkSession, rows: int) -> int:
     return max(1, math.ceil(rows / TASK_ROWS.get(spark)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core and to hold so many rows."""
+    return max(task_count(spark), tasks_to_hold(spark, rows))
+
+
 def outgrows_cores(spark: SparkSession, rows: int) -> bool:
     """Whether one task per core, which adaptive execution aims for, is too few for the rows."""
     return tasks_to_hold(spark, rows) > core_count(spark)

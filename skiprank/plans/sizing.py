@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skiprank.errors import InputError
 from skiprank.functions.numbers import total
-from skiprank.plans.limits import BROADCAST_BYTES, core_count
+from skiprank.plans.limits import BROADCAST_BYTES, core_count, outgrows_cores, tasks_for
 from skiprank.plans.scratch import materialize_with
 
 # Templates, column names and a model's weights configure a job and become literals in its plan.
@@ -87,6 +87,15 @@ def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if files >= cores else rows.repartition(cores, *keys)
 
 
+def in_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Prepare about ``size`` rows for a join or an aggregate on ``keys``, in tasks that hold them.
+
+    A table that the cores can hold at once is left to Spark.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(tasks_for(spark, size), *keys) if outgrows_cores(spark, size) else rows
+
+
 def _value_bytes(field: T.StructField) -> Column:
     slot = F.lit(16).cast("long")
     if isinstance(field.dataType, (T.StringType, T.ArrayType, T.MapType, T.StructType)):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skiprank.filesystem import Location
-from skiprank.plans.scratch import materialize, materialize_with
-from skiprank.plans.sizing import fits_broadcast, local_frame, shuffled
+from skiprank.plans.limits import outgrows_cores, tasks_for
+from skiprank.plans.scratch import materialize_with
+from skiprank.plans.sizing import fits_broadcast, in_tasks, local_frame, shuffled
 from skiprank.schemas import BOOLEAN, CLICK_LOG, DATE, LONG, STRING, schema_of
 
 LATE_AFTER_HOURS = 24
@@ -17,6 +18,7 @@ LATE_AFTER_HOURS = 24
 # Lists without a time of showing are kept in runs of neighbouring ids, dealt over a few partitions.
 _UNDATED_RUN_BITS = 16
 _UNDATED_PARTITIONS = 64
+_ROW_KEY = ["list_id", "position"]
 
 
 class ClickArchive:
@@ -54,18 +56,19 @@ class ClickArchive:
                 "batch_id": F.lit(batch_id).cast(LONG),
             }
         )
+        size = batch.count()
         if not self._folders():
-            self._append(rows.distinct())
+            self._append(rows, size)
             return self._read()
-        known, touched = self._stored_lists(rows)
-        # The join and the removal of repeats share one shuffle.
-        self._append(rows.join(shuffled(known), ["list_id", "position"], "left_anti").distinct())
+        known, known_size, touched = self._stored_lists(rows)
+        rows, stored = (in_tasks(side, size + known_size, *_ROW_KEY) for side in (rows, known))
+        self._append(rows.join(shuffled(stored), _ROW_KEY, "left_anti"), size)
         # A file holds one batch, so the statistics of the earlier ones spare reading them again.
         brought = self._read(touched).where(F.col("batch_id") == batch_id)
         return known.where(F.col("batch_id") != batch_id).unionByName(brought)
 
-    def _stored_lists(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The stored rows of a batch's lists, and the partitions that it touches.
+    def _stored_lists(self, rows: DataFrame) -> tuple[DataFrame, int, list[str]]:
+        """The stored rows of a batch's lists, their number, and the partitions that it touches.
 
         Those are scanned once, and shuffled only if the batch has too many lists for a broadcast.
         """
@@ -74,11 +77,18 @@ class ClickArchive:
         lists, fits, touched = materialize_with(lists, "touched-lists", *measures)
         lists = F.broadcast(lists) if fits else shuffled(lists)
         known = self._read(touched).join(lists, "list_id", "left_semi")
-        return materialize(known, "known-rows"), touched
+        return *materialize_with(known, "known-rows", F.count("*")), touched
 
-    def _append(self, new: DataFrame) -> None:
+    def _append(self, new: DataFrame, size: int) -> None:
+        """Store each of at most ``size`` rows once."""
         partition = self._partition
-        files = new.hint("rebalance", partition).sortWithinPartitions(partition, "list_id")
+        if outgrows_cores(self._spark, size):
+            # Even ranges bring repeats together, and give a task few partitions to write to.
+            tasks = tasks_for(self._spark, size)
+            files = new.repartitionByRange(tasks, partition, *_ROW_KEY).distinct()
+        else:
+            files = new.distinct().hint("rebalance", partition)
+        files = files.sortWithinPartitions(partition, "list_id")
         # Under a shared attempt number, a commit would also take in what a killed run had staged.
         writer = files.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(partition).parquet(self._table, mode="append")

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrameWriter
 
 from skiprank import queries
 from skiprank.plans.limits import GROUP_ROWS, TASK_ROWS, task_count
-from skiprank.queries.tables import path_of
-from tests.support import settings
+from skiprank.queries.tables import load, path_of
+from skiprank.streaming.click_archive import ClickArchive
+from tests.support import settings, tuples
 
 CLICK_QUERIES = [
     "click_list_audit",
     "pair_counts",
     "cascade_click_estimates",
+    "stream_daily_click_rates",
 ]
 SHUFFLE_BY_LIST = r"Exchange \w+partitioning\([^)]*list_id#[^)]*, (\d+)\), REPARTITION_BY_NUM"
 
@@ -33,3 +35,13 @@ def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, m
         noting(queries.by_name()[name](spark, tiny_tables))
     counts = [int(count) for plan in plans for count in re.findall(SHUFFLE_BY_LIST, plan)]
     assert counts and all(needed / 2 < count < needed * 2 for count in counts)
+
+
+def test_large_batches_that_overlap_land_each_row_once(spark, odd, tmp_path):
+    log, archive = load(spark, odd, "click_log"), ClickArchive(spark, str(tmp_path))
+    early = log.where("position % 2 = 1")
+    rows_per_task = max(1, log.count() // (2 * task_count(spark)))
+    with settings(spark, {TASK_ROWS.key: str(rows_per_task)}):
+        for batch, number in [(early.union(early), 0), (log.union(log), 1), (log, 1)]:
+            archive.update(batch, number)
+    assert tuples(archive.result(), *log.columns) == tuples(log.distinct())
