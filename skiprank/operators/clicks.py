@@ -12,32 +12,37 @@ from pyspark.sql import functions as F
 from skiprank.operators.sampling import ASSUMED_CURVE, PositionCurve
 from skiprank.plans.groups import Groups
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import lookup_table
+from skiprank.plans.sizing import in_tasks, lookup_table
 from skiprank.schemas import DOC_ID, PREFERENCE
 
 # A list's pairs grow with the square of its length, so long lists are split early.
 _PAIRING_COST = 50
 
 
-def skip_above(shown: DataFrame, key: str = "list_id", carry: Sequence[str] = ()) -> DataFrame:
+def skip_above(
+    shown: DataFrame, key: str = "list_id", carry: Sequence[str] = (), by_preference: bool = False
+) -> DataFrame:
     """Each click beats every result skipped above it in the same list (Joachims, 2002).
 
     ``shown`` has the list's ``key``, ``position``, ``query``, the document and ``clicked``. Columns
-    named in ``carry`` are kept for both ends, as ``preferred_*`` and ``not_preferred_*``.
+    named in ``carry`` are kept for both ends, as ``preferred_*`` and ``not_preferred_*``. A caller
+    that merges equal preferences asks for them ``by_preference``, which bounds its tasks too.
     """
-    lists = Groups.measure(shown, key, _PAIRING_COST)
-    known = shown.where(F.isnotnull(DOC_ID))
 
     def end(rows: DataFrame, side: str, *shared: str) -> DataFrame:
         own = {"position": "position", DOC_ID: "doc_id"} | {name: name for name in carry}
         renamed = (F.col(name).alias(f"{side}_{suffix}") for name, suffix in own.items())
-        return lists.gather(rows.select(key, *shared, *renamed)).distinct()
+        return rows.select(key, *shared, *renamed)
 
-    clicks = end(known.where("clicked"), "preferred", "query")
-    skips = end(known.where(~F.col("clicked")), "not_preferred")
+    def paired(rows: DataFrame, lists: Groups) -> DataFrame:
+        clicks = lists.gather(end(rows.where("clicked"), "preferred", "query")).distinct()
+        skips = lists.gather(end(rows.where(~F.col("clicked")), "not_preferred")).distinct()
+        return lists.join(skips, clicks, "not_preferred_position")
+
+    all_lists = Groups.measure(shown, key, _PAIRING_COST)
     carried = (f"{side}_{name}" for name in carry for side in ("preferred", "not_preferred"))
-    return (
-        lists.join(skips, clicks, "not_preferred_position")
+    pairs = (
+        all_lists.separately(shown.where(F.isnotnull(DOC_ID)), paired)
         .where(F.col("not_preferred_position") < F.col("preferred_position"))
         .select(
             key,
@@ -48,6 +53,7 @@ def skip_above(shown: DataFrame, key: str = "list_id", carry: Sequence[str] = ()
             *carried,
         )
     )
+    return in_tasks(pairs, all_lists.size, *PREFERENCE) if by_preference else pairs
 
 
 def count_votes(pairs: DataFrame) -> DataFrame:

@@ -137,5 +137,5 @@ class ModelMonitor:
 
 def _new_pairs(archive: ListArchive, batch: DataFrame, batch_id: int, carry: str) -> DataFrame:
     """The preferences that this batch completes: those whose later row it brought."""
-    pairs = skip_above(archive.land(batch, batch_id), carry=["batch_id", carry])
+    pairs = skip_above(archive.land(batch, batch_id), carry=["batch_id", carry], by_preference=True)
     return pairs.where(F.greatest("preferred_batch_id", "not_preferred_batch_id") == batch_id)

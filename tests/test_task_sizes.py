@@ -18,10 +18,14 @@ CLICK_QUERIES = [
     "cascade_click_estimates",
     "stream_daily_click_rates",
 ]
-SHUFFLE_BY_LIST = r"Exchange \w+partitioning\([^)]*list_id#[^)]*, (\d+)\), REPARTITION_BY_NUM"
+# These also merge equal preferences.
+VOTING_QUERIES = [
+    "stream_model_monitor",
+]
+SIZED_SHUFFLE = r"Exchange \w+partitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM"
 
 
-@pytest.mark.parametrize("name", CLICK_QUERIES)
+@pytest.mark.parametrize("name", CLICK_QUERIES + VOTING_QUERIES)
 def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, monkeypatch, name):
     def noting(rows):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
@@ -33,8 +37,10 @@ def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, m
     # With a lower limit for groups, the sample is dense enough to size so small a log.
     with settings(spark, {TASK_ROWS.key: str(size // needed), GROUP_ROWS.key: "30000"}):
         noting(queries.by_name()[name](spark, tiny_tables))
-    counts = [int(count) for plan in plans for count in re.findall(SHUFFLE_BY_LIST, plan)]
-    assert counts and all(needed / 2 < count < needed * 2 for count in counts)
+    shuffles = re.findall(SIZED_SHUFFLE, "".join(plans))
+    for key in ["list_id#", "preferred_doc_id#"] if name in VOTING_QUERIES else ["list_id#"]:
+        counts = [int(count) for keys, count in shuffles if key in keys]
+        assert counts and all(needed / 2 < count < needed * 2 for count in counts)
 
 
 def test_large_batches_that_overlap_land_each_row_once(spark, odd, tmp_path):
