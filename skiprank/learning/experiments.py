@@ -179,7 +179,7 @@ def fit_debiased(
 ) -> DataFrame:
     """Fit on logged clicks, each weighted by how unlikely its position was to be clicked."""
     weight = curve.inverse_rate(F.col("preferred_position"))
-    preferences = skip_above(click_log).groupBy(*PREFERENCE)
+    preferences = skip_above(click_log, by_preference=True).groupBy(*PREFERENCE)
     preferences = preferences.agg(F.count("*").alias("pairs"), F.sum(weight).alias("votes"))
     scaled = scaler.scale_differences(lookup.differences(preferences)).drop(*PREFERENCE)
     scaled, count = materialize_with(scaled, "weighted-pairs", F.sum("pairs"))

@@ -21,6 +21,7 @@ CLICK_QUERIES = [
 # These also merge equal preferences.
 VOTING_QUERIES = [
     "stream_model_monitor",
+    "ranksvm_debiased_clicks",
 ]
 SIZED_SHUFFLE = r"Exchange \w+partitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM"
 
