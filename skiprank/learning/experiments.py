@@ -198,7 +198,7 @@ def backtest_weekly(click_log: DataFrame, lookup: FeatureLookup, scaler: Scaler)
     day = F.col("preferred_shown_at").cast("date")
     monday = F.unix_date(day) - F.weekday(day)
     preferences = (
-        skip_above(click_log, carry=["shown_at"])
+        skip_above(click_log, carry=["shown_at"], by_preference=True)
         .where(day.isNotNull())
         .groupBy(*PREFERENCE, monday.alias("cell"))
         .agg(F.count("*").alias("votes"))

@@ -22,6 +22,7 @@ CLICK_QUERIES = [
 VOTING_QUERIES = [
     "stream_model_monitor",
     "ranksvm_debiased_clicks",
+    "ranksvm_weekly_backtest",
 ]
 SIZED_SHUFFLE = r"Exchange \w+partitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM"
 
