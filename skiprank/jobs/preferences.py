@@ -130,7 +130,8 @@ def clicks_to_training_rows(
 ) -> DataFrame:
     """Write ``training_rows``: a click log's distinct preferences, mirrored, with their votes."""
     click_log, lookup = read_table(spark, clicks, CLICK_LOG), read_lookup(spark, features)
-    rows = mirror(lookup.differences(count_votes(skip_above(click_log))), lookup.features)
+    votes = count_votes(skip_above(click_log, by_preference=True))
+    rows = mirror(lookup.differences(votes), lookup.features)
     rows = rows.select(*PREFERENCE, "label", "votes", *map(diff_column, lookup.features))
     return publish_table(rows, f"{output}/training_rows")
 
