@@ -17,6 +17,7 @@ CLICK_QUERIES = [
     "pair_counts",
     "cascade_click_estimates",
     "stream_daily_click_rates",
+    "stream_click_ingest",
 ]
 # These also merge equal preferences.
 VOTING_QUERIES = [
