@@ -18,6 +18,7 @@ CLICK_QUERIES = [
     "cascade_click_estimates",
     "stream_daily_click_rates",
     "stream_click_ingest",
+    "click_log_pairs",
 ]
 # These also merge equal preferences.
 VOTING_QUERIES = [
