@@ -18,7 +18,17 @@ from skiprank.operators.query_sets import MAX_QUERIES
 from skiprank.operators.ranking import sheet_order
 from skiprank.operators.sampling import flag_as_clicked
 from skiprank.plans.groups import Groups
-from skiprank.schemas import CATALOG, CLICK_LOG, DOC_ID, FEATURES, SCORE, SHEET_ROWS, VOCABULARY
+from skiprank.plans.sizing import in_tasks
+from skiprank.schemas import (
+    CATALOG,
+    CLICK_LOG,
+    DOC_ID,
+    FEATURES,
+    PREFERENCE,
+    SCORE,
+    SHEET_ROWS,
+    VOCABULARY,
+)
 from skiprank.sources.inputs import read_codes, read_feature_rows, with_pair_ids
 from skiprank.sources.tables import publish_table, read_table
 
@@ -47,10 +57,12 @@ def clicks_to_reranked_sheets(
         scaled = scaler.scale_differences(training_rows.where(F.col("label") == 1))
         return fit_model(scaler, scaled, c)[0]
 
+    def differences() -> DataFrame:
+        votes = count_votes(in_tasks(pairs, pairs.count(), *PREFERENCE))
+        return mirror(lookup.differences(votes), FEATURES)
+
     pairs = stages.table("pairs", lambda: skip_above(click_log))
-    training_rows = stages.table(
-        "training_rows", lambda: mirror(lookup.differences(count_votes(pairs)), FEATURES)
-    )
+    training_rows = stages.table("training_rows", differences)
     model = stages.model(learn)
     featurized = _featurize(stages, sheet_rows, codes, output)
     return stages.table("ranking", lambda: _rerank(featurized, model))

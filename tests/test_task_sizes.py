@@ -1,5 +1,6 @@
 """A larger click log is given more tasks, instead of more rows per task."""
 
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from skiprank import queries
 from skiprank.plans.limits import GROUP_ROWS, TASK_ROWS, task_count
+from skiprank.queries.clicks import click_log_pairs
 from skiprank.queries.tables import load, path_of
 from skiprank.streaming.click_archive import ClickArchive
 from tests.support import settings, tuples
@@ -19,8 +21,9 @@ CLICK_QUERIES = [
     "stream_daily_click_rates",
     "stream_click_ingest",
     "click_log_pairs",
+    "clicks_to_reranked_sheets",
 ]
-# These also merge equal preferences.
+# These also merge equal preferences as they are made.
 VOTING_QUERIES = [
     "stream_model_monitor",
     "ranksvm_debiased_clicks",
@@ -31,24 +34,38 @@ VOTING_QUERIES = [
 SIZED_SHUFFLE = r"Exchange \w+partitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM"
 
 
-@pytest.mark.parametrize("name", CLICK_QUERIES + VOTING_QUERIES)
-def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, monkeypatch, name):
+def sized_shuffles(spark, name, folder, rows_per_task):
+    """The keys and task counts of the shuffles in a query's result and in all that it writes."""
+
     def noting(rows):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return DataFrameWriter(rows)
 
-    plans, needed = [], 2 * task_count(spark)
-    size = pq.read_table(path_of(tiny_tables, "click_log")).num_rows
-    monkeypatch.setattr(type(spark.range(0)), "write", property(noting))
     # With a lower limit for groups, the sample is dense enough to size so small a log.
-    with settings(spark, {TASK_ROWS.key: str(size // needed), GROUP_ROWS.key: "30000"}):
-        noting(queries.by_name()[name](spark, tiny_tables))
-    shuffles = re.findall(SIZED_SHUFFLE, "".join(plans))
+    plans, limits = [], {TASK_ROWS.key: str(rows_per_task), GROUP_ROWS.key: "30000"}
+    with pytest.MonkeyPatch.context() as patched, settings(spark, limits):
+        patched.setattr(type(spark.range(0)), "write", property(noting))
+        noting(queries.by_name()[name](spark, folder))
+    return re.findall(SIZED_SHUFFLE, "".join(plans))
+
+
+@pytest.mark.parametrize("name", CLICK_QUERIES + VOTING_QUERIES)
+def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, name):
+    needed, size = 2 * task_count(spark), len(pq.read_table(path_of(tiny_tables, "click_log")))
+    shuffles = sized_shuffles(spark, name, tiny_tables, size // needed)
     for key in ["list_id#", "preferred_doc_id#"] if name in VOTING_QUERIES else ["list_id#"]:
         counts = [int(count) for keys, count in shuffles if key in keys]
         assert counts and all(needed / 2 < count < needed * 2 for count in counts)
 
 
+def test_stored_pairs_are_merged_in_as_many_tasks_as_hold_them(spark, tiny_tables):
+    pairs = click_log_pairs(spark, tiny_tables).count()
+    rows_per_task = pairs // (2 * task_count(spark))
+    shuffles = sized_shuffles(spark, "clicks_to_reranked_sheets", tiny_tables, rows_per_task)
+    counts = {int(count) for keys, count in shuffles if "preferred_doc_id#" in keys}
+    assert counts == {math.ceil(pairs / rows_per_task)}
+
+
 def test_large_batches_that_overlap_land_each_row_once(spark, odd, tmp_path):
     log, archive = load(spark, odd, "click_log"), ClickArchive(spark, str(tmp_path))
     early = log.where("position % 2 = 1")
