@@ -77,7 +77,7 @@ class PreferenceVotes:
         votes = _new_pairs(self._archive, batch, batch_id, "logged_at").select(
             *PREFERENCE, F.lit(1).alias("votes"), logged_at.alias("last_logged_at")
         )
-        self._table.upsert(batch_id, self._summed(votes), self._summed)
+        self._table.upsert(batch_id, self._summed(votes), self._summed, by_key=True)
 
     def result(self) -> DataFrame:
         return self._table.read()

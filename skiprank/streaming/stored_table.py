@@ -9,8 +9,9 @@ Every row lies in the file that its key hashes to, and any tool can read the fol
 import math
 from collections.abc import Callable, Collection, Sequence
 
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +19,7 @@ from skiprank.errors import InputError
 from skiprank.filesystem import HIDDEN, Location
 from skiprank.plans.limits import task_count
 from skiprank.plans.scratch import materialize_with, staging_folder
-from skiprank.plans.sizing import local_frame
+from skiprank.plans.sizing import in_tasks, local_frame
 from skiprank.schemas import LONG
 
 _BATCH, _FILE = "batch_id", "file"
@@ -52,14 +53,20 @@ class StoredTable:
         return self._rows().drop(_BATCH)
 
     def upsert(
-        self, batch_id: int, arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
+        self,
+        batch_id: int,
+        arrived: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        by_key: bool = False,
     ) -> None:
         """Store what ``merge`` makes of ``arrived`` and the rows that share their files.
 
         ``merge`` must leave every key at least one row, and the rows of an untouched key unchanged.
+        A caller whose keys have few rows each asks for them ``by_key``, in tasks that hold them.
         """
         may_repeat, self._last_batch = self._last_batch != batch_id - 1, None
-        bucket = F.pmod(F.xxhash64(*self._keys), self._buckets(batch_id)).cast("int")
+        buckets = self._buckets(batch_id)
+        bucket = F.pmod(F.xxhash64(*self._keys), buckets).cast("int")
         numbered = F.format_string("%05d.parquet", bucket)
         file = F.concat_ws("-", F.lit("rows"), *self._day, numbered).alias(_FILE)
         if self._files():
@@ -69,23 +76,41 @@ class StoredTable:
                 touched = set(touched) - set(written.agg(F.collect_set(file)).first()[0])
                 arrived = arrived.where(file.isin(*touched))
             arrived = self._rows(touched).select(*arrived.columns).union(arrived)
+            if by_key:
+                arrived = in_tasks(arrived, arrived.count(), *self._keys)
         stamp = F.lit(batch_id).cast(LONG).alias(_BATCH)
-        self._replace(merge(arrived).select(*self._schema.names, stamp, file), bucket)
+        self._replace(merge(arrived).select(*self._schema.names, stamp, file), bucket, buckets)
         self._last_batch = batch_id
 
-    def _replace(self, rows: DataFrame, bucket: Column) -> None:
+    def _replace(self, rows: DataFrame, bucket: Column, buckets: int) -> None:
         """Write the files aside, and then move each into place in one step."""
-        tasks = task_count(self._spark)
-        task = bucket + F.pmod(F.hash(*self._day), tasks) if self._day else bucket
-        files = rows.repartitionById(tasks, task).sortWithinPartitions(_FILE, *self._order)
+        writer = self._writer(rows, bucket, buckets).option("maxRecordsPerFile", 0)
         store, root = Location(self._spark, self._folder).address().connect()
         with staging_folder(self._spark, self._folder) as staging:
-            files.write.partitionBy(_FILE).parquet(f"{self._folder}/{staging}/files")
+            writer.parquet(f"{self._folder}/{staging}/files")
             for part in store.get_file_info(fs.FileSelector(f"{root}/{staging}", recursive=True)):
-                if part.base_name.startswith("part-"):
-                    name = part.path.split("/")[-2].removeprefix(f"{_FILE}=")
+                if part.base_name.startswith("part-") and (name := self._name_of(store, part)):
                     store.move(part.path, f"{root}/{name}")
 
+    def _writer(self, rows: DataFrame, bucket: Column, buckets: int) -> DataFrameWriter:
+        """A task with just one file need not sort by file, and so need not hold the file's rows."""
+        if not self._day:
+            files = rows.drop(_FILE).repartitionById(buckets, bucket)
+            return (files.sortWithinPartitions(*self._order) if self._order else files).write
+        tasks = task_count(self._spark)
+        files = rows.repartitionById(tasks, bucket + F.pmod(F.hash(*self._day), tasks))
+        return files.sortWithinPartitions(_FILE, *self._order).write.partitionBy(_FILE)
+
+    def _name_of(self, store: fs.FileSystem, part: fs.FileInfo) -> str | None:
+        """The file that a written part replaces, if any."""
+        if self._day:
+            return part.path.split("/")[-2].removeprefix(f"{_FILE}=")
+        task = int(part.base_name.split("-")[1])
+        # The first task writes a part even if the batch does not touch its bucket.
+        if task == 0 and not pq.read_metadata(part.path, filesystem=store).num_rows:
+            return None
+        return f"rows-{task:05d}.parquet"
+
     def _buckets(self, batch_id: int) -> int:
         for name in Location(self._spark, self._folder).children():
             if name.startswith(_BUCKETS_MARKER):

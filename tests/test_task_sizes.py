@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from skiprank.plans.limits import GROUP_ROWS, TASK_ROWS, task_count
 from skiprank.queries.clicks import click_log_pairs
 from skiprank.queries.tables import load, path_of
 from skiprank.streaming.click_archive import ClickArchive
+from skiprank.streaming.click_sinks import PreferenceVotes
 from tests.support import settings, tuples
 
 CLICK_QUERIES = [
@@ -49,6 +51,33 @@ def sized_shuffles(spark, name, folder, rows_per_task):
     return re.findall(SIZED_SHUFFLE, "".join(plans))
 
 
+@contextmanager
+def written_plans(spark, rows_per_task):
+    """Gathers the plans of all that the block writes."""
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    plans, limits = [], {TASK_ROWS.key: str(rows_per_task)}
+    with pytest.MonkeyPatch.context() as patched, settings(spark, limits):
+        patched.setattr(type(spark.range(0)), "write", property(noting))
+        yield plans
+
+
+def made_up_log(spark, lists, length):
+    """A log made up for the tests: every list has its own query, and a click at position 2."""
+    return spark.range(lists * length).selectExpr(
+        f"id div {length} AS list_id",
+        f"id % {length} + 1 AS position",
+        "concat('query ', list_id) AS query",
+        "concat('doc ', position) AS loinc_num",
+        "position = 2 AS clicked",
+        "TIMESTAMP_NTZ '2024-05-01 10:00:00' AS shown_at",
+        "TIMESTAMP_NTZ '2024-05-01 10:00:05' AS logged_at",
+    )
+
+
 @pytest.mark.parametrize("name", CLICK_QUERIES + VOTING_QUERIES)
 def test_the_log_is_shuffled_into_as_many_tasks_as_hold_it(spark, tiny_tables, name):
     needed, size = 2 * task_count(spark), len(pq.read_table(path_of(tiny_tables, "click_log")))
@@ -74,3 +103,34 @@ def test_large_batches_that_overlap_land_each_row_once(spark, odd, tmp_path):
         for batch, number in [(early.union(early), 0), (log.union(log), 1), (log, 1)]:
             archive.update(batch, number)
     assert tuples(archive.result(), *log.columns) == tuples(log.distinct())
+
+
+def test_the_vote_table_is_written_without_holding_a_files_rows(spark, tmp_path):
+    votes = PreferenceVotes(spark, str(tmp_path))
+    with written_plans(spark, TASK_ROWS.default) as plans:
+        votes.update(made_up_log(spark, 100, 2), 0)
+    after_the_last_shuffle, _ = plans[-1].split("Exchange", 1)
+    assert "Sort" not in after_the_last_shuffle
+    assert tuples(votes.result(), "query", "votes") == sorted((f"query {n}", 1) for n in range(100))
+
+
+def test_stored_votes_are_merged_in_as_many_tasks_as_hold_them(spark, tmp_path):
+    lists = 20 * task_count(spark)
+    log, votes = made_up_log(spark, lists, 2), PreferenceVotes(spark, str(tmp_path))
+    votes.update(log, 0)
+    with written_plans(spark, 10) as plans:
+        votes.update(log.withColumn("list_id", log.list_id + lists), 1)
+    merges = re.findall(r"hashpartitioning\(query#[^)]*, (\d+)\), (\w+)", plans[-1])
+    assert merges == [(str(2 * lists // 10), "REPARTITION_BY_NUM")]
+    expected = sorted((f"query {n}", 2) for n in range(lists))
+    assert tuples(votes.result(), "query", "votes") == expected
+
+
+def test_votes_in_untouched_files_stay_whatever_the_size_of_a_part(spark, tmp_path):
+    log, votes = made_up_log(spark, 100, 2), PreferenceVotes(spark, str(tmp_path))
+    again = log.where("list_id < 2").withColumn("list_id", log.list_id + 100)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        votes.update(log, 0)
+        votes.update(again, 1)
+    expected = sorted((f"query {n}", 1 + (n < 2)) for n in range(100))
+    assert tuples(votes.result(), "query", "votes") == expected
