@@ -71,11 +71,17 @@ class ClickArchive:
         """The stored rows of a batch's lists, their number, and the partitions that it touches.
 
         Those are scanned once, and shuffled only if the batch has too many lists for a broadcast.
+        Either way they pass by a hash table of list ids, so no task holds or sorts them.
         """
         lists = rows.select(F.col(self._partition).cast(STRING), "list_id").distinct()
         measures = fits_broadcast(lists.select("list_id")), F.collect_set(self._partition)
-        lists, fits, touched = materialize_with(lists, "touched-lists", *measures)
-        lists = F.broadcast(lists) if fits else shuffled(lists)
+        lists, fits, touched, size = materialize_with(
+            lists, "touched-lists", *measures, F.count("*")
+        )
+        if fits:
+            lists = F.broadcast(lists)
+        else:
+            lists = in_tasks(lists, size, "list_id").hint("shuffle_hash")
         known = self._read(touched).join(lists, "list_id", "left_semi")
         return *materialize_with(known, "known-rows", F.count("*")), touched
 

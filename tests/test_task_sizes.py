@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skiprank import queries
-from skiprank.plans.limits import GROUP_ROWS, TASK_ROWS, task_count
+from skiprank.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, task_count
 from skiprank.queries.clicks import click_log_pairs
 from skiprank.queries.tables import load, path_of
 from skiprank.streaming.click_archive import ClickArchive
@@ -134,3 +134,15 @@ def test_votes_in_untouched_files_stay_whatever_the_size_of_a_part(spark, tmp_pa
         votes.update(again, 1)
     expected = sorted((f"query {n}", 1 + (n < 2)) for n in range(100))
     assert tuples(votes.result(), "query", "votes") == expected
+
+
+def test_a_batch_of_many_lists_finds_their_stored_rows_without_sorting_them(spark, tmp_path):
+    lists = 20 * task_count(spark)
+    log, archive = made_up_log(spark, lists, 3), ClickArchive(spark, str(tmp_path))
+    archive.update(log.where("position > 1"), 0)
+    with settings(spark, {BROADCAST_BYTES.key: "0"}), written_plans(spark, 10) as plans:
+        archive.update(log.where("position < 3"), 1)
+    (lookup,) = (plan for plan in plans if "LeftSemi" in plan)
+    assert "Sort" not in lookup
+    assert re.findall(r"hashpartitioning\(list_id#\w+, (\d+)\)", lookup) == [str(lists // 10)] * 2
+    assert tuples(archive.result(), *log.columns) == tuples(log)
