@@ -35,9 +35,12 @@ def skip_above(
         return rows.select(key, *shared, *renamed)
 
     def paired(rows: DataFrame, lists: Groups) -> DataFrame:
-        clicks = lists.gather(end(rows.where("clicked"), "preferred", "query")).distinct()
-        skips = lists.gather(end(rows.where(~F.col("clicked")), "not_preferred")).distinct()
-        return lists.join(skips, clicks, "not_preferred_position")
+        clicks = end(rows.where("clicked"), "preferred", "query")
+        skips = end(rows.where(~F.col("clicked")), "not_preferred")
+        clicks = lists.gather(clicks, "preferred_position").distinct()
+        skips = lists.gather(skips, "not_preferred_position").distinct()
+        click_count = clicks.count() if lists.heavy else 0
+        return lists.join(skips, clicks, "not_preferred_position", side_size=click_count)
 
     all_lists = Groups.measure(shown, key, _PAIRING_COST)
     carried = (f"{side}_{name}" for name in carry for side in ("preferred", "not_preferred"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skiprank.plans.limits import GROUP_ROWS, outgrows_cores, task_count, tasks_for
 from skiprank.plans.scratch import materialize
-from skiprank.plans.sizing import lookup_table, measured, shuffled
+from skiprank.plans.sizing import in_tasks, lookup_table, measured, shuffled
 from skiprank.plans.tiles import Stripes
 
 Order = Sequence[Column | str]
@@ -48,7 +48,7 @@ class Groups:
         """
         limit = max(1, GROUP_ROWS.get(rows.sparkSession) // cost)
         fraction = min(1.0, _SIGHTINGS / limit)
-        sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+        sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
         is_heavy = F.col("count") > limit * fraction
         sampled, any_heavy = sizes.agg(F.sum("count"), F.bool_or(is_heavy)).first()
         size = round((sampled or 0) / fraction)
@@ -71,15 +71,16 @@ class Groups:
         heavy = compute(self._with_heavy_keys(rows, "left_semi"), all_heavy)
         return light.unionByName(heavy)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, member: str | None = None) -> DataFrame:
         """Shuffle by the key once, so that the per-group steps that follow need no shuffle.
 
         A large table gets its tasks by its rows. Spark would merge them by their compressed bytes,
         which are a small part of what the rows take in a task's hash tables and sorts.
-        With heavy groups it does nothing, and each step shuffles on its own, finer, key.
+        Heavy groups are dealt out by ``member`` as well. Without one they stay as they are, and
+        each step shuffles on its own, finer, key.
         """
         if self.heavy:
-            return rows
+            return in_tasks(rows, self.size, self.key, member) if member else rows
         if outgrows_cores(rows.sparkSession, self.size):
             return self.spread(rows, [self.key])
         return rows.repartition(self.key)
@@ -95,12 +96,20 @@ class Groups:
         salted = self._salted(rows, lambda salts: F.pmod(F.xxhash64(member), salts))
         return Stripes(salted, [self.key, _SALT], task_count(rows.sparkSession))
 
-    def join(self, rows: DataFrame, side: DataFrame, member: str, how: str = "inner") -> DataFrame:
-        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated."""
+    def join(
+        self, rows: DataFrame, side: DataFrame, member: str, how: str = "inner", side_size: int = 0
+    ) -> DataFrame:
+        """Join on the key. A heavy group is salted by ``member``, and its ``side`` repeated.
+
+        Given the side's number of rows, heavy groups get enough tasks to hold those repeats too.
+        """
         if not self.heavy:
             return rows.join(shuffled(side), self.key, how)
         salted = self._salted(rows, lambda salts: F.pmod(F.xxhash64(member), salts))
         repeated = self._salted(side, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+        if side_size:
+            size = self.size + side_size * _salts(rows)
+            salted, repeated = (in_tasks(end, size, self.key, _SALT) for end in (salted, repeated))
         return salted.join(shuffled(repeated), [self.key, _SALT], how).drop(_SALT)
 
     def with_totals(
@@ -214,8 +223,12 @@ def with_ordinal(
     return plan(one_group, ["_all"], order, {name: F.lit(1)}).drop("_all")
 
 
+def _salts(rows: DataFrame) -> int:
+    return min(_MAX_SALTS, 4 * task_count(rows.sparkSession))
+
+
 def _salt_count(rows: DataFrame) -> Column:
-    return F.lit(min(_MAX_SALTS, 4 * task_count(rows.sparkSession))).cast("long")
+    return F.lit(_salts(rows)).cast("long")
 
 
 def _sums(totals: Mapping[str, Column]) -> list[Column]:

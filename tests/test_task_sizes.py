@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skiprank import queries
+from skiprank.operators.clicks import skip_above
 from skiprank.plans.limits import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, task_count
 from skiprank.queries.clicks import click_log_pairs
 from skiprank.queries.tables import load, path_of
@@ -146,3 +147,17 @@ def test_a_batch_of_many_lists_finds_their_stored_rows_without_sorting_them(spar
     assert "Sort" not in lookup
     assert re.findall(r"hashpartitioning\(list_id#\w+, (\d+)\)", lookup) == [str(lists // 10)] * 2
     assert tuples(archive.result(), *log.columns) == tuples(log)
+
+
+def test_very_long_lists_are_paired_in_as_many_tasks_as_hold_them(spark):
+    needed = 2 * task_count(spark)
+    log = made_up_log(spark, 2, 25 * needed)
+    with settings(spark, {TASK_ROWS.key: "100", GROUP_ROWS.key: "1000"}):
+        pairs = skip_above(log.union(log))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan
+    shuffles = re.findall(SIZED_SHUFFLE, plan)
+    assert [int(count) for keys, count in shuffles if "position#" in keys] == [needed] * 2
+    assert [int(count) > needed for keys, count in shuffles if "_salt#" in keys] == [True] * 2
+    positions = "list_id", "preferred_position", "not_preferred_position"
+    assert tuples(pairs, *positions) == [(0, 2, 1), (1, 2, 1)]
